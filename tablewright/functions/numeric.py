@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.constants import constant_array
+
 Bound = Column | float | None
 
 # Differences below this come from floating-point arithmetic rather than from the data.
@@ -82,15 +83,10 @@ def bin_equal_width(value: Column, low: float, high: float, labels: Sequence[str
 
 def level_code(level: Column, levels: Sequence[str]) -> Column:
     """The place of ``level`` in an ordered list, from 1; null if it is not listed."""
-    place = F.array_position(F.lit(list(levels)), level).cast("int")
+    place = F.array_position(constant_array(levels, "string"), level).cast("int")
     return F.when(place > 0, place)
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient of two whole numbers to 19 decimals, for rounding without binary error; null for a zero divisor."""
     return F.try_divide(numerator.cast("decimal(19,0)"), denominator.cast("decimal(18,0)"))
-
-
-def integer_array(values: Iterable[int]) -> Column:
-    """A constant array of thousands of integers, sent as one literal instead of one by one."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,14 +22,6 @@ def clean_text(text: Column) -> Column:
     return F.lower(trim(text))
 
 
-def map_values(key: Column, mapping: Mapping[Any, Any], default: Any = None) -> Column:
-    """The entry of ``mapping`` for ``key``, else ``default``, which may be a value or a column."""
-    if not mapping:
-        return F.lit(default)
-    entries = F.create_map(*[F.lit(part) for entry in mapping.items() for part in entry])
-    return F.coalesce(F.try_element_at(entries, key), F.lit(default))
-
-
 def format_text(template: str, *values: Column | str) -> Column:
     """Fill each ``%s`` of ``template`` with a column; a null prints as nothing."""
     literals = template.split("%s")

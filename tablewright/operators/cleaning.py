@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.cells import MISSING_MARKERS, present
+from tablewright.functions.constants import map_values
 from tablewright.functions.names import quoted
-from tablewright.functions.text import clean_text, map_values
+from tablewright.functions.text import clean_text
 from tablewright.operators.aggregates import concat_ordered
 from tablewright.operators.columns import text_columns
 from tablewright.operators.distribution import Distribution

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tablewright.functions.names import column
 from tablewright.operators.ordering import RANGE, cut_into_ranges, running_totals
-from tablewright.operators.reshape import melt_as
+from tablewright.operators.reshape import melt
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -42,7 +42,7 @@ class Distribution:
     @classmethod
     def of_columns(cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
         """The distributions of several numeric columns from one scan, grouped by ``variable`` and ``by``."""
-        return cls.of(melt_as(rows, columns, "double", by, name="variable"), "value", ["variable", *by])
+        return cls.of(melt(rows, columns, by, name="variable", data_type="double"), "value", ["variable", *by])
 
     @property
     def counts(self) -> DataFrame:

@@ -14,8 +14,8 @@ from tablewright.functions.cells import present, to_boolean, to_number
 from tablewright.functions.dates import DATE_LAYOUTS, bare_date_text, best_reading, date_readings, guess_date, to_date
 from tablewright.functions.names import quoted
 from tablewright.operators.joins import lookup, measured
-from tablewright.operators.reshape import for_every_column, map_columns, melt
-from tablewright.workspace import spread, stash
+from tablewright.operators.reshape import for_every_column, map_columns, melt, scan_cells
+from tablewright.workspace import stash
 
 MIN_RATIO = 0.8
 MIN_NUMBERS = 5
@@ -31,10 +31,6 @@ def _read_date(cell: Column, layout: str) -> Column:
     return F.when(F.octet_length(cell).between(len("1/1/2000"), len("31/12/2000")), to_date(cell, layout))
 
 
-def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return melt(spread(rows.select(*map(quoted, columns))), columns)
-
-
 def _first_layout(layouts: Iterable[str], enough: Column) -> Column:
     return F.coalesce(*[F.when(F.count(quoted(layout)) >= enough, layout) for layout in layouts])
 
@@ -63,7 +59,7 @@ def infer_types(
     """
     cell = F.col("value")
     layouts = [*DATE_LAYOUTS, MIXED_LAYOUT] if mixed_dates else list(DATE_LAYOUTS)
-    readings = _cells(rows, columns).select(
+    readings = scan_cells(rows, columns).select(
         "column_name",
         present(cell).isNotNull().alias("is_present"),
         to_boolean(cell).isNotNull().alias("is_boolean"),
@@ -129,7 +125,7 @@ def cast_columns(rows: DataFrame, types: Iterable[Row]) -> DataFrame:
 def infer_numeric_strict(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast to double each of ``columns`` in which every non-null cell is a number; the others stay text."""
     cell = F.col("value")
-    strays = _cells(rows, columns).groupBy("column_name").agg((F.count(cell) - F.count(to_number(cell))).alias("n"))
+    strays = scan_cells(rows, columns).groupBy("column_name").agg((F.count(cell) - F.count(to_number(cell))).alias("n"))
     text = {found.column_name for found in strays.where("n > 0").collect()}
     return map_columns(rows, [name for name in columns if name not in text], to_number)
 
@@ -141,7 +137,7 @@ def parse_dates(rows: DataFrame, columns: Sequence[str], min_ratio: float = MIN_
     """
     dates = [_read_date(F.col("value"), layout).alias(layout) for layout in DATE_LAYOUTS]
     layout = _first_layout(DATE_LAYOUTS, F.lit(Decimal(str(min_ratio))) * F.count("*"))
-    layouts = dict(_cells(rows, columns).select("column_name", *dates).groupBy("column_name").agg(layout).collect())
+    layouts = dict(scan_cells(rows, columns).select("column_name", *dates).groupBy("column_name").agg(layout).collect())
     return rows.withColumns(
         {
             name: to_date(F.col(quoted(name)), layouts[name]) if layouts.get(name) else F.lit(None).cast("date")

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.constants import constant_array
 from tablewright.functions.names import column
-from tablewright.functions.numeric import integer_array
 from tablewright.workspace import estimated_bytes, stash
 
 BROADCAST_SETTING = "spark.tablewright.broadcastBytes"
@@ -57,7 +57,7 @@ def lookup(
     if fits_broadcast(table):
         table = F.broadcast(table)
     elif max(pieces := _pieces_per_slot(rows if keys_from is None else keys_from, keys)) > 1:
-        pieces_of = integer_array(pieces)
+        pieces_of = constant_array(pieces, "bigint")
         copies = pieces_of[_slot([F.col(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()])]
         table = table.withColumn("_match_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         # The task number is the salt: unlike a random one it survives a retry, unlike a row hash it splits copies.

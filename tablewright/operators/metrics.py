@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import column
 from tablewright.operators.joins import join_chain
 from tablewright.operators.ordering import row_ids
-from tablewright.operators.reshape import for_every_column, literal_rows, melt_as
+from tablewright.operators.reshape import for_every_column, literal_rows, melt
 from tablewright.workspace import stash
 
 _SCORES = ("precision", "recall", "f1")
@@ -20,7 +20,7 @@ _SCORES = ("precision", "recall", "f1")
 
 def regression_metrics(rows: DataFrame, actual: str, predictors: Sequence[str]) -> DataFrame:
     """Per ``predictor`` column, ``rmse``, ``mae`` and ``r2`` on the ``n`` rows that have it and the actual value."""
-    pairs = melt_as(rows, predictors, "double", [actual], name="predictor", value="_predicted").dropna()
+    pairs = melt(rows, predictors, [actual], name="predictor", value="_predicted", data_type="double").dropna()
     truth = column(actual)
     error = truth - F.col("_predicted")
     unexplained = F.try_divide(F.avg(error * error), F.var_pop(truth))

@@ -12,9 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.constants import constant_array
 from tablewright.functions.names import column
-from tablewright.functions.numeric import integer_array
-from tablewright.workspace import stash
+from tablewright.workspace import file_count, stash
 
 Order = Sequence[Column | str]
 
@@ -44,10 +44,10 @@ def _numbered_ranges(rows: DataFrame, order: Order, name: str) -> DataFrame:
     placed = stash(placed.withColumn(name, F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(column(name), _PLACE_BITS).cast("int")
     number = column(name).bitwiseAND(2**_PLACE_BITS - 1) + 1
-    if len(placed.inputFiles()) > 1:
+    if file_count(placed) > 1:
         sizes = dict(placed.groupBy(part).count().collect())
         offsets = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0)
-        number += integer_array(offsets)[part]
+        number += constant_array(offsets, "bigint")[part]
     return placed.withColumns({RANGE: part, name: number})
 
 
@@ -76,7 +76,7 @@ def running_totals(ranged: DataFrame, order: Order, weights: Sequence[str], by:
 
     ``ranged`` comes from ``cut_into_ranges`` with the same ``order`` and ``by``.
     """
-    if len(ranged.inputFiles()) <= 1:
+    if file_count(ranged) <= 1:
         return _totals_within(ranged.coalesce(1), by, order, weights).drop(RANGE)
 
     # Groups are contiguous, so at most two per range reach into another range: that bounds the broadcast.

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.cells import present
+from tablewright.functions.constants import map_values
 from tablewright.functions.names import quoted
 from tablewright.functions.numeric import exact_ratio
-from tablewright.functions.text import format_text, map_values
+from tablewright.functions.text import format_text
 from tablewright.operators.aggregates import concat_ordered
 from tablewright.operators.columns import numeric_columns
 from tablewright.operators.distribution import Distribution
 from tablewright.operators.ordering import ascending, descending, number_lines, top_per_group
-from tablewright.operators.reshape import for_every_column, melt, melt_as
-from tablewright.workspace import spread
+from tablewright.operators.reshape import for_every_column, melt, scan_cells
 
 # How a null is printed in a list of top values.
 NULL_LABEL = "nan"
@@ -25,8 +25,8 @@ NULL_LABEL = "nan"
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per column, worst first: ``n_rows``, ``n_missing`` and ``missing_rate``."""
     nulls = [f"count(1) - count({quoted(name)}) AS {quoted(name)}" for name in rows.columns]
-    counts = melt(rows.selectExpr("count(1) AS _rows", *nulls), rows.columns, ["_rows"], value="n_missing")
-    profile = counts.selectExpr(
+    counts = rows.selectExpr("count(1) AS _rows", *nulls)
+    profile = melt(counts, rows.columns, ["_rows"], value="n_missing", data_type="bigint").selectExpr(
         "column_name", "_rows AS n_rows", "n_missing", "try_divide(n_missing, _rows) AS missing_rate"
     )
     return profile.sortWithinPartitions(descending("n_missing"), "column_name")
@@ -48,7 +48,7 @@ def value_counts(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), markers: Collection[str] = ()
 ) -> DataFrame:
     """The frequency ``n`` of each ``value`` of each column, as text and null included. ``markers`` count as null."""
-    cells = melt_as(spread(rows.select(*map(quoted, [*by, *columns]))), columns, "string", by)
+    cells = scan_cells(rows, columns, by)
     value = present(F.col("value"), markers) if markers else F.col("value")
     return cells.groupBy(*by, "column_name", value.alias("value")).agg(F.count("*").alias("n"))
 

@@ -6,6 +6,7 @@ cells, keeps the plan and its generated code small however many columns there ar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -16,29 +17,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.functions.constants import constant_array
 from tablewright.functions.names import column, quoted
+from tablewright.workspace import is_parquet_scan, spread
 
 # Above this many columns, one expression per column compiles to a method too large for the JVM to optimize.
 MAX_SEPARATE_EXPRESSIONS = 10
+COLUMNS_PER_SCAN = 16
 
 
 def melt(
-    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "column_name", value: str = "value"
+    rows: DataFrame,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
+    name: str = "column_name",
+    value: str = "value",
+    data_type: str = "string",
 ) -> DataFrame:
-    """One row per row and listed column: the ``keep`` columns, the column's name and its value."""
-    if not columns:
-        nothing = F.lit(None)
-        return rows.select(*keep, nothing.cast("string").alias(name), nothing.cast("string").alias(value)).limit(0)
-    return rows.unpivot([quoted(kept) for kept in keep], [quoted(listed) for listed in columns], name, value)
-
-
-def melt_as(
-    rows: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = (), **names: str
-) -> DataFrame:
-    """``melt`` for columns of mixed types, which are first cast to ``data_type``."""
-    casts = [f"CAST({quoted(listed)} AS {data_type}) AS {quoted(listed)}" for listed in columns]
-    long = melt(rows.selectExpr(*map(quoted, keep), *casts), columns, keep, **names)
-    return long if columns else long.withColumn(long.columns[-1], F.lit(None).cast(data_type))
+    """One row per row and listed column: the ``keep`` columns, the column's name, and its value as ``data_type``."""
+    # Not ``unpivot``: Spark fails to compile the generated code of any sizeable expression that follows one.
+    cells = ", ".join(f"CAST({quoted(listed)} AS {data_type})" for listed in columns)
+    kept = [quoted(other) for other in keep]
+    long = rows.selectExpr(*kept, f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (_place, {value})")
+    return long.select(*kept, F.get(constant_array(columns, "string"), "_place").alias(name), value)
+
+
+def scan_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``melt`` as text, arranged for work on every cell of a table that may be very wide.
+
+    Parquet is read as several scans of a few columns each. They run side by side, read no byte twice, and keep each
+    generated method small enough for the JVM to optimize.
+    """
+    scans = math.ceil(len(columns) / COLUMNS_PER_SCAN)
+    if scans > 1 and is_parquet_scan(rows):
+        return stack(melt(rows, columns[first::scans], keep) for first in range(scans))
+    return melt(spread(rows.selectExpr(*map(quoted, [*keep, *columns]))), columns, keep)
 
 
 def map_columns(rows: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]) -> DataFrame:

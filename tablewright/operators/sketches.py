@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tablewright.functions.cells import MISSING_MARKERS, present
-from tablewright.functions.names import column, quoted
+from tablewright.functions.names import column
 from tablewright.operators.joins import lookup
 from tablewright.operators.profiling import top_values, value_counts
-from tablewright.operators.reshape import for_every_column, literal_rows, melt
-from tablewright.workspace import spread, stash
+from tablewright.operators.reshape import for_every_column, literal_rows, scan_cells
+from tablewright.workspace import stash
 
 # 2^14 registers per column give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -25,8 +25,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _present_cells(rows: DataFrame, columns: Sequence[str], markers: Collection[str]) -> DataFrame:
-    cells = melt(spread(rows.select(*map(quoted, columns))), columns)
-    return cells.where(present(F.col("value"), markers).isNotNull())
+    return scan_cells(rows, columns).where(present(F.col("value"), markers).isNotNull())
 
 
 def approx_distinct(rows: DataFrame, columns: Sequence[str], markers: Collection[str] = MISSING_MARKERS) -> DataFrame:

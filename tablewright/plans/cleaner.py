@@ -25,7 +25,7 @@ from tablewright.operators.columns import require_columns, standardize_names, te
 from tablewright.operators.inference import MIN_RATIO, cast_columns, infer_types
 from tablewright.operators.outliers import FENCE_FACTOR, cap_iqr
 from tablewright.operators.profiling import null_profile
-from tablewright.operators.reshape import literal_rows, melt_as, stack
+from tablewright.operators.reshape import literal_rows, melt, stack
 from tablewright.sources.csv_files import LINE, read_csv_text, write_csv
 from tablewright.sources.tables import write_parquet
 from tablewright.workspace import spread, stash, together
@@ -73,7 +73,7 @@ class CleanTable:
         def of_kind(kind: str) -> DataFrame:
             columns = [name for name, found in self.kinds.items() if found == kind]
             data_type, value = ("double", "number_value") if kind == "number" else ("string", "text_value")
-            return melt_as(self.rows, columns, data_type, [LINE], value=value).withColumn("kind", F.lit(kind))
+            return melt(self.rows, columns, [LINE], value=value, data_type=data_type).withColumn("kind", F.lit(kind))
 
         return stack(map(of_kind, KINDS)).select(LINE, "column_name", "kind", "number_value", "text_value")
 

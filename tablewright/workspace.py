@@ -63,6 +63,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that ``rows`` is read from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only filters and projects Parquet files, so that some of its columns cost only their share."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
     """Give idle cores a share of an input that lies in only a few files, ahead of costly per-row work.
 
@@ -72,7 +85,7 @@ def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
     size = estimated_bytes(rows)
     parts = max(min(cores, size // MIN_TASK_BYTES), at_least)
     split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
-    if size >= cores * split_bytes or parts <= max(len(rows.inputFiles()), 1):
+    if size >= cores * split_bytes or parts <= max(file_count(rows), 1):
         return rows
     return rows.repartition(parts)
 
