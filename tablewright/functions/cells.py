@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import sys
+import math
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -34,19 +34,13 @@ def to_number(cell: Column, decimal_comma: bool = False) -> Column:
     ``0x1p3`` are not, although a plain cast accepts them. With ``decimal_comma``, ``1,234`` is 1.234.
     """
     point = "[.,]" if decimal_comma else r"\."
-    plain = rf"\A-?+\d{{1,30}}+(?:{point}\d*+)?+\z"
-    general = rf"\A{_PADDING}([+-]?+(?:\d++{point}?+\d*+|{point}\d++)(?:[eE][+-]?+\d++)?+){_PADDING}\z"
-
-    def value(digits: Column) -> Column:
-        return (F.replace(digits, F.lit(","), F.lit(".")) if decimal_comma else digits).try_cast("double")
-
-    # Nearly every number is plain, and so needs neither trimming nor a check for overflow.
-    unusual = value(F.regexp_extract(cell, general, 1))
-    number = F.when(cell.rlike(plain), value(cell)).when(
-        cell.rlike(general), F.when(F.abs(unusual) <= sys.float_info.max, unusual)
-    )
-    # Adding zero turns a negative zero into zero.
-    return number + 0.0
+    plain = rf"\A\d++{point}?+\d*+\z"
+    general = rf"\A{_PADDING}[+-]?+(?:\d++{point}?+\d*+|{point}\d++)(?:[eE][+-]?+\d++)?+{_PADDING}\z"
+    # Nearly every number is plain, and so is spared the trimming.
+    digits = F.when(cell.rlike(plain), cell).when(cell.rlike(general), trim(cell))
+    number = (F.replace(digits, F.lit(","), F.lit(".")) if decimal_comma else digits).try_cast("double")
+    # The remainder leaves a finite number alone and turns an overflow into NaN; adding zero drops the sign of -0.
+    return F.nanvl(number % math.inf + 0.0, F.lit(None))
 
 
 def to_boolean(cell: Column, yes: Collection[str] = YES_WORDS, no: Collection[str] = NO_WORDS) -> Column:

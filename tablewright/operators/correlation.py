@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, distinct_names, quoted
@@ -26,8 +26,8 @@ IDENTIFIER_NAMES = ("id", "identifier")
 MIN_DISTINCT_VALUES = 3
 
 _MOMENTS = (
-    "i int, j int, n bigint, mean_x double, mean_y double, xx double, yy double, xy double, "
-    "low_x double, high_x double, low_y double, high_y double"
+    "i int, j int, n bigint, centre_x double, centre_y double, mean_x double, mean_y double, "
+    "xx double, yy double, xy double, low_x double, high_x double, low_y double, high_y double"
 )
 
 
@@ -71,16 +71,14 @@ def correlation_matrix(
     vectors = spread(rows.select(*map(quoted, columns))).select(cells.cast("array<double>").alias("cells"))
     partial = vectors.mapInArrow(lambda batches: _pair_moments(batches, width), _MOMENTS)
 
-    pair = Window.partitionBy("i", "j")
-    n = F.col("n")
-    offsets = {
-        f"d{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-        for side in "xy"
-    }
+    # A task's means are relative to its own centres. They move to common ones, and then to the overall means.
+    pair = "OVER (PARTITION BY i, j)"
+    means = {f"mean_{side}": F.expr(f"centre_{side} - min(centre_{side}) {pair} + mean_{side}") for side in "xy"}
+    offsets = {f"d{side}": F.expr(f"mean_{side} - sum(n * mean_{side}) {pair} / sum(n) {pair}") for side in "xy"}
     xy, xx, yy = (F.expr(f"sum({a}{b} + n * d{a} * d{b})") for a, b in ("xy", "xx", "yy"))
     both_vary = F.expr("min(low_x) < max(high_x) AND min(low_y) < max(high_y)")
-    merged = partial.withColumns(offsets).groupBy("i", "j")
-    merged = merged.agg(F.sum(n).alias("n"), _coefficient(xy, xx, yy, both_vary).alias("r"))
+    merged = partial.withColumns(means).withColumns(offsets).groupBy("i", "j")
+    merged = merged.agg(F.sum("n").alias("n"), _coefficient(xy, xx, yy, both_vary).alias("r"))
     upper = listed.withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")})
     return upper.join(merged, ["i", "j"], "left").select("var1", "var2", "n", "r").fillna(0, "n")
 
@@ -108,7 +106,7 @@ def _pair_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 
     i, j = np.nonzero(np.triu(count))
     n, x, y = count[i, j], total[i, j], total[j, i]
-    figures = [i.astype("int32"), j.astype("int32"), n.astype("int64"), centre[i] + x / n, centre[j] + y / n]
+    figures = [i.astype("int32"), j.astype("int32"), n.astype("int64"), centre[i], centre[j], x / n, y / n]
     figures += [squares[i, j] - x * x / n, squares[j, i] - y * y / n, products[i, j] - x * y / n]
     figures += [low[i, j], high[i, j], low[j, i], high[j, i]]
     yield pa.record_batch(figures, names=[field.split()[0] for field in _MOMENTS.split(", ")])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tablewright.functions.names import column
-from tablewright.operators.ordering import RANGE, cut_into_ranges, running_totals
+from tablewright.operators.ordering import SORT_KEY, cut_into_ranges, running_totals, with_sort_key
 from tablewright.operators.reshape import melt
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -37,7 +37,7 @@ class Distribution:
         # Unknown values get no weight instead of being filtered, which would evaluate a parsed value twice.
         counts = rows.groupBy(*by, column(value)).agg(F.sum(F.when(known, column(weight) if weight else 1)).alias("n"))
         counts = counts.withColumnRenamed(value, "value").where("n > 0")
-        return cls(cut_into_ranges(counts, ["value"], by), list(by))
+        return cls(cut_into_ranges(*with_sort_key(counts, "value"), by), list(by))
 
     @classmethod
     def of_columns(cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
@@ -47,7 +47,7 @@ class Distribution:
     @property
     def counts(self) -> DataFrame:
         """One row per group and ``value``, with its frequency ``n``."""
-        return self.ranged.drop(RANGE)
+        return self.ranged.select(*self.by, "value", "n")
 
     def only(self, groups: Column) -> Distribution:
         """The groups that meet a condition on the group columns."""
@@ -57,9 +57,13 @@ class Distribution:
         """The same values in coarser groups."""
         return self if list(by) == self.by else Distribution.of(self.counts, "value", by, weight="n")
 
-    def positions(self) -> DataFrame:
+    def positions(self, needed: str = "true") -> DataFrame:
         """``counts`` with ``n_before``, the number of smaller values in the group, and the group's ``n_total``."""
-        return running_totals(self.ranged, ["value"], ["n"], self.by)
+        return self._totals(self.ranged, ["n"], needed)
+
+    def _totals(self, ranged: DataFrame, weights: Sequence[str], needed: str = "true") -> DataFrame:
+        order = [name for name in (SORT_KEY, "value") if name in ranged.columns]
+        return running_totals(ranged, order, weights, self.by, needed).drop(SORT_KEY)
 
     def ranks(self) -> DataFrame:
         """The ``rank`` of each value in its group: the mean of the positions, from 1, that its copies take."""
@@ -68,12 +72,13 @@ class Distribution:
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
         """Per group, its size ``n`` and one named column per share, interpolated linearly between neighbours."""
         quantiles = [interpolated_quantile(share).alias(name) for name, share in shares.items()]
-        return self.positions().groupBy(*self.by).agg(F.max("n_total").alias("n"), *quantiles)
+        needed = " OR ".join(holds for share in shares.values() for holds in _holds_neighbours(share))
+        return self.positions(needed).groupBy(*self.by).agg(F.max("n_total").alias("n"), *quantiles)
 
     def summary(self) -> DataFrame:
         """Per group: size, distinct values, mean, sample deviation, extremes, quartiles and the lowest mode."""
         value, n = F.col("value"), F.col("n")
-        totals = running_totals(self.ranged.withColumn("mass", value * n), ["value"], ["n", "mass"], self.by)
+        totals = self._totals(self.ranged.withColumn("mass", value * n), ["n", "mass"])
         mean = F.col("mass_total") / F.col("n_total")
         varies = F.count("*") > 1
         squares = F.when(varies, F.sum(n * F.pow(value - mean, 2))).otherwise(0.0)
@@ -93,12 +98,19 @@ class Distribution:
 
 def interpolated_quantile(share: float) -> Column:
     """Aggregate the rows of ``Distribution.positions`` into one quantile, exactly so for decimal values."""
+    below, above = (f"max(IF({holds}, value, NULL))" for holds in _holds_neighbours(share))
+    return F.expr(f"{below} + ({above} - {below}) * ((max(n_total) - 1) * {_exact(share):f}BD % 1)")
+
+
+def _exact(share: float) -> Decimal:
+    """``share`` to six decimals. In binary, a position such as 100 * 0.29 would miss the whole number that it is."""
     if not 0 <= share <= 1:
         raise ValueError(f"A quantile's share must be between 0 and 1, not {share}")
-    # In decimal arithmetic a position such as 100 * 0.29 is a whole number, which in binary it is not.
-    position = f"(n_total - 1) * {Decimal(str(share)):f}BD"
-    below, above = (
-        f"max(IF({place} >= n_before AND {place} < n_before + n, value, NULL))"
-        for place in (f"floor({position})", f"ceil({position})")
-    )
-    return F.expr(f"{below} + ({above} - {below}) * ((max(n_total) - 1) * {Decimal(str(share)):f}BD % 1)")
+    return Decimal(str(round(share, 6)))
+
+
+def _holds_neighbours(share: float) -> list[str]:
+    """The conditions under which a value's copies take the position just below, and just above, the quantile's."""
+    part, whole = _exact(share).as_integer_ratio()
+    places = [f"((n_total - 1) * {part} + {rounding}) div {whole}" for rounding in (0, whole - 1)]
+    return [f"({place} >= n_before AND {place} < n_before + n)" for place in places]

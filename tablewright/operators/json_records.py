@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from tablewright.functions.markup import REPLACEMENT_CHARACTER, xml_name, xml_text
-from tablewright.functions.names import distinct_names
 from tablewright.operators.documents import split_documents
 from tablewright.operators.ordering import row_ids
 
-# The most columns that Spark's CSV reader accepts by default.
-MAX_FLAT_COLUMNS = 20_480
+MAX_FLAT_COLUMNS = 1_000_000
 
 _HALF_PAIR = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
 
@@ -118,13 +116,11 @@ def number_paths(records: DataFrame, leaves: str) -> DataFrame:
     return row_ids(paths, ["path"], "column_no").withColumn("column_no", F.col("column_no").cast("int"))
 
 
-def widen_leaves(records: DataFrame, leaves: str, paths: DataFrame) -> DataFrame:
-    """One text column per row of ``number_paths``, null where a record lacks the path. No shuffle is needed.
+def header_of(paths: DataFrame) -> list[str]:
+    """The rows of ``number_paths`` as the header of a wide table.
 
-    Raises ``ValueError`` if there are more paths than a table can have columns; the long form has no such limit.
+    Raises ``ValueError`` if there are more than any such table could have; one row per leaf has no such limit.
     """
-    names = [found.path for found in paths.orderBy("column_no").limit(MAX_FLAT_COLUMNS + 1).collect()]
-    if len(names) > MAX_FLAT_COLUMNS:
+    if paths.count() > MAX_FLAT_COLUMNS:
         raise ValueError(f"The records have over {MAX_FLAT_COLUMNS} distinct paths")
-    values = F.col(leaves)
-    return records.select([values[path].alias(name) for path, name in zip(names, distinct_names(names))])
+    return sorted(found.path for found in paths.collect())

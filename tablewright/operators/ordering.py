@@ -11,6 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tablewright.functions.constants import constant_array
 from tablewright.functions.names import column
@@ -19,9 +20,12 @@ from tablewright.workspace import file_count, stash
 Order = Sequence[Column | str]
 
 RANGE = "_range"
+SORT_KEY = "_sort_key"
 
 # ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+# Spark holds a decimal of up to this many digits in a long, and a longer one in an object.
+_COMPACT_DIGITS = 18
 
 
 def ascending(name: str) -> Column:
@@ -34,6 +38,17 @@ def descending(name: str) -> Column:
     return column(name).desc_nulls_first()
 
 
+def with_sort_key(rows: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
+    """``rows`` and the columns by which they sort fastest into the order of ``name``.
+
+    Long decimals are slow to compare, so the nearest double goes first as ``SORT_KEY`` and leaves them only the ties.
+    """
+    data_type = rows.schema[name].dataType
+    if isinstance(data_type, DecimalType) and data_type.precision > _COMPACT_DIGITS:
+        return rows.withColumn(SORT_KEY, column(name).cast("double")), [SORT_KEY, name]
+    return rows, [name]
+
+
 def row_ids(rows: DataFrame, order: Order, name: str = "row_id") -> DataFrame:
     """Number all rows 1, 2, 3 and so on in ``order``, which must not have ties. Takes one shuffle."""
     return _numbered_ranges(rows, order, name).drop(RANGE)
@@ -56,10 +71,26 @@ def average_rank(rows: DataFrame, value: str, key: str, name: str = "average_ran
 
     ``key`` must be unique: it lets the copies of one frequent value spread over many ranges.
     """
-    numbered = _numbered_ranges(rows, [ascending(value), key], name).withColumn("_ties", F.lit(1))
-    rank = column(name) - F.col("_ties_before") + (F.col("_ties_total") - 1) / 2
-    tied = running_totals(numbered, [key], ["_ties"], by=[value])
-    return tied.select(*map(column, rows.columns), F.when(column(value).isNotNull(), rank).alias(name))
+    keyed, by_value = with_sort_key(rows.where(column(value).isNotNull()), value)
+    numbered = _numbered_ranges(keyed, [*by_value, key], "_place")
+    place = F.col("_place")
+    middle = (F.min(place) + F.max(place)) / 2
+
+    # Only a range's lowest and highest value can continue in another range, which bounds the broadcast.
+    early, late = (F.struct(*by_value, (sign * place).alias("_turn"), place) for sign in (1, -1))
+    ends = numbered.groupBy(RANGE).agg(F.array(F.min(early), F.min(late), F.max(early), F.max(late)).alias("ends"))
+    shared = ends.select(F.inline("ends")).groupBy(value).agg(middle.alias("_shared"))
+
+    ties = Window.partitionBy(RANGE, *by_value)
+    within = (F.min(place).over(ties) + F.max(place).over(ties)) / 2
+    ranked = _by_range(numbered).withColumn("_within", within).join(F.broadcast(shared), value, "left")
+    ranked = ranked.select(*map(column, rows.columns), F.coalesce("_shared", "_within").alias(name))
+    return ranked.unionByName(rows.where(column(value).isNull()), allowMissingColumns=True)
+
+
+def _by_range(ranged: DataFrame) -> DataFrame:
+    """Each range in one task. Ranges are equal in size, so dealing them out by number balances better than hashing."""
+    return ranged.repartitionById(max(file_count(ranged), 1), RANGE)
 
 
 def cut_into_ranges(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
@@ -71,30 +102,30 @@ def cut_into_ranges(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Da
     return stash(ranged.withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
-def running_totals(ranged: DataFrame, order: Order, weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def running_totals(
+    ranged: DataFrame, order: Order, weights: Sequence[str], by: Sequence[str] = (), needed: str = "true"
+) -> DataFrame:
     """Add ``WEIGHT_before``, the sum over the group's earlier rows, and ``WEIGHT_total``, the sum over all of them.
 
-    ``ranged`` comes from ``cut_into_ranges`` with the same ``order`` and ``by``.
+    ``ranged`` comes from ``cut_into_ranges`` with the same ``order`` and ``by``. ``needed`` selects rows by their
+    weights and totals. It must hold for a stretch of rows, taken as one row, whenever it holds for any of them: whole
+    ranges are then skipped before they are shuffled.
     """
     if file_count(ranged) <= 1:
-        return _totals_within(ranged.coalesce(1), by, order, weights).drop(RANGE)
+        return _totals_within(ranged.coalesce(1), by, order, weights).drop(RANGE).where(needed)
 
     # Groups are contiguous, so at most two per range reach into another range: that bounds the broadcast.
     subtotals = ranged.groupBy(RANGE, *by).agg(*[F.sum(weight).alias(weight) for weight in weights])
     subtotals = _totals_within(subtotals.withColumn("_pieces", F.lit(1)), by, [RANGE], [*weights, "_pieces"])
-    links = subtotals.where("_pieces_total > 1").select(
-        F.struct(RANGE, *by).alias("_piece"),
-        *[F.col(f"{weight}_before").alias(f"_earlier_{weight}") for weight in weights],
-        *[F.col(f"{weight}_total").alias(f"_all_{weight}") for weight in weights],
-    )
-    same_piece = [F.col(key).eqNullSafe(F.col("_piece")[key]) for key in (RANGE, *by)]
-    linked = _totals_within(ranged, [RANGE, *by], order, weights).join(F.broadcast(links), same_piece, "left")
+    links = subtotals.where("_pieces_total > 1").select(F.struct("*", F.expr(needed).alias("_needed")).alias("_link"))
+    same_piece = [F.col(key).eqNullSafe(F.col("_link")[key]) for key in (RANGE, *by)]
+    linked = ranged.join(F.broadcast(links), same_piece, "left").where("_link._needed IS NOT FALSE")
+    local = _totals_within(_by_range(linked), [RANGE, *by], order, weights)
+    totals = {}
     for weight in weights:
-        before, total, earlier, whole = f"{weight}_before", f"{weight}_total", f"_earlier_{weight}", f"_all_{weight}"
-        linked = linked.withColumns(
-            {before: F.col(before) + F.coalesce(earlier, F.lit(0)), total: F.coalesce(whole, total)}
-        ).drop(earlier, whole)
-    return linked.drop(RANGE, "_piece")
+        totals[f"{weight}_before"] = F.expr(f"{weight}_before + coalesce(_link.{weight}_before, 0)")
+        totals[f"{weight}_total"] = F.expr(f"coalesce(_link.{weight}_total, {weight}_total)")
+    return local.withColumns(totals).drop(RANGE, "_link").where(needed)
 
 
 def _totals_within(rows: DataFrame, by: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:

@@ -12,13 +12,13 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.json_records import (
     View,
     fields_view,
+    header_of,
     leaves_view,
     number_paths,
     parse_json_files,
-    widen_leaves,
     xml_view,
 )
-from tablewright.sources.csv_files import write_csv
+from tablewright.sources.csv_files import write_csv, write_maps_as_csv
 from tablewright.sources.formats import Exports
 from tablewright.sources.tables import read_table
 from tablewright.sources.xml_files import INDENT, write_xml_elements
@@ -51,10 +51,12 @@ def convert_users(files: DataFrame, output: str) -> DataFrame:
     }
     parsed = _parse(files, views)
     records, exports = accepted_records(parsed), Exports(output, ENVELOPE, RECORD)
+    header = header_of(number_paths(records, "leaves"))
     together(
         files.sparkSession,
         lambda: write_csv(rejected_files(parsed), f"{output}/rejected.csv"),
-        lambda: exports.write_csv(widen_leaves(records, "leaves", number_paths(records, "leaves"))),
+        lambda: write_maps_as_csv(records, exports.path("csv"), "leaves", header),
+        lambda: write_maps_as_csv(records, exports.path("csv", compact=True), "leaves", header, header=False),
         lambda: exports.write_json(records.select("fields.*")),
         lambda: write_xml_elements(records.select(F.concat(F.lit(INDENT), "indented")), exports.path("xml"), ENVELOPE),
         lambda: write_xml_elements(records.select("compact"), exports.path("xml", compact=True), ENVELOPE),
@@ -73,7 +75,7 @@ def flatten_users(files: DataFrame, output: str) -> DataFrame:
     """Replace ``users.csv`` in ``output`` by a column per path in any record, and return one row per leaf."""
     records = accepted_records(_parse(files, {"leaves": leaves_view()}))
     paths = number_paths(records, "leaves")
-    write_csv(widen_leaves(records, "leaves", paths), f"{output}/users.csv")
+    write_maps_as_csv(records, f"{output}/users.csv", "leaves", header_of(paths))
     leaves = records.select("file_id", "record_no", F.explode("leaves").alias("path", "value"))
     return lookup(leaves, paths, "path").select("file_id", "record_no", "path", "column_no", "value")
 

@@ -12,7 +12,7 @@ from tablewright.operators.ordering import ascending, number_within
 from tablewright.plans.debt.tables import TOTAL_TYPE, DebtTables
 from tablewright.sources.json_files import read_json, write_json
 from tablewright.sources.tables import Warehouse
-from tablewright.workspace import scratch_folder, spread
+from tablewright.workspace import scratch_folder, spread, stash
 
 COMPONENT_ORDER = ("date", "type_id", "component_id")
 
@@ -31,15 +31,14 @@ def _parties(tables: DebtTables) -> DataFrame:
     )
 
 
-def _described_components(tables: DebtTables) -> DataFrame:
-    named = join_chain(
-        spread(tables.components),
-        (tables.names("type_id", "type"), "type_id"),
-        (tables.names("currency_id", "currency"), "currency_id"),
-    )
+def _described_components(tables: DebtTables, cases: DataFrame) -> DataFrame:
+    """The components of ``cases`` with their texts. Those of other cases, however many, are never gathered."""
+    listed = lookup(spread(tables.components), cases.select("case_id"), "case_id", "left_semi")
+    types, currencies = tables.names("type_id", "type"), tables.names("currency_id", "currency")
     amount, day = format_amount(F.col("amount"), 6), format_day(F.col("date"))
-    text = format_text("%s, [%s, %s], %s", "type", amount, "currency", day)
-    return named.select("case_id", *COMPONENT_ORDER, "amount", text.alias("component"))
+    text = format_text("%s, [%s, %s], %s", "type", amount, "currency", day).alias("component")
+    named = join_chain(listed, (types, "type_id"), (currencies, "currency_id"))
+    return named.select("case_id", *COMPONENT_ORDER, "amount", text)
 
 
 def ledger(tables: DebtTables) -> DataFrame:
@@ -48,21 +47,21 @@ def ledger(tables: DebtTables) -> DataFrame:
     Only cases and components whose references all resolve appear, and the total adds up across currencies. A case's
     list is one value and so has to fit one task; ``ledger_lines`` holds the same texts without that limit.
     """
+    cases = stash(_parties(tables), "parties")
     claims = (
-        _described_components(tables)
+        _described_components(tables, cases)
         .groupBy("case_id")
         .agg(
             F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"),
             collect_ordered(F.col("component"), COMPONENT_ORDER).alias("components"),
         )
     )
-    return _parties(tables).join(claims, "case_id")
+    return cases.join(claims, "case_id")
 
 
 def ledger_lines(tables: DebtTables) -> DataFrame:
     """The ledger's components as rows, each with its place ``line`` in its case's list, for cases of any size."""
-    cases = _parties(tables).select("case_id")
-    listed = lookup(_described_components(tables), cases, "case_id", "left_semi", keys_from=tables.components)
+    listed = _described_components(tables, stash(_parties(tables).select("case_id"), "cases"))
     numbered = number_within(listed, ["case_id"], [ascending(name) for name in COMPONENT_ORDER], "line")
     return numbered.select("case_id", "line", "component_id", "component")
 

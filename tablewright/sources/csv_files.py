@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.cells import MISSING_MARKERS
+from tablewright.functions.constants import constant_array
 from tablewright.functions.names import quoted
 from tablewright.operators.cleaning import normalize_nulls
 from tablewright.operators.columns import require_columns, text_columns
@@ -18,6 +21,7 @@ from tablewright.operators.inference import infer_numeric_strict
 from tablewright.operators.joins import lookup, measured
 from tablewright.operators.ordering import Order, cut_into_ranges, running_totals
 from tablewright.sources import filesystem
+from tablewright.sources.text_files import write_framed
 from tablewright.workspace import stash, together
 
 # The column that gives the source order of a file's rows.
@@ -32,24 +36,51 @@ _MAX_ORDERED_FILES = 100_000
 
 
 def write_csv(
-    rows: DataFrame, path: str, header: bool = True, columns: Sequence[str] | None = None, keep_empty: bool = False
+    rows: DataFrame,
+    path: str,
+    header: bool = True,
+    columns: Sequence[str] | None = None,
+    keep_empty: bool = False,
+    rows_per_file: int = 0,
 ) -> None:
-    """Replace ``path`` by CSV files with minimal quoting.
+    """Replace ``path`` by CSV files with minimal quoting: one per task, or more to keep to ``rows_per_file``.
 
     Null is written as nothing. So is the empty text, unless ``keep_empty`` has it written as ``""``.
     """
     chosen = rows if columns is None else rows.select(*map(quoted, columns))
-    writer = chosen.write.mode("overwrite").options(**WRITE_OPTIONS)
+    writer = chosen.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
     writer.csv(path, header=header, emptyValue='""' if keep_empty else "")
 
 
-def write_sorted_csv(rows: DataFrame, path: str, order: Order) -> None:
+def write_sorted_csv(rows: DataFrame, path: str, order: Order, columns: Sequence[str] | None = None) -> None:
     """Write headed CSV files that, taken in name order, hold ``rows`` in ``order``. Each task sorts one range."""
     if rows.sparkSession._jconf.numShufflePartitions() > _MAX_ORDERED_FILES:
         ordered = rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     else:
         ordered = rows.orderBy(*order)
-    write_csv(ordered, path, keep_empty=True)
+    write_csv(ordered, path, columns=columns, keep_empty=True)
+
+
+def write_maps_as_csv(rows: DataFrame, path: str, maps: str, keys: Sequence[str], header: bool = True) -> None:
+    """Write a column of text ``maps`` as CSV with one field per key, empty where a row lacks it.
+
+    The keys never become Spark columns, so there can be very many of them and they may differ in case alone.
+    """
+    fields = rows.select(F.transform_values(maps, lambda _, text: _quoted_field(text)).alias("fields"))
+    line = F.array_join(F.transform(constant_array(keys, "string"), lambda key: F.col("fields")[key]), ",", "")
+    # Readers skip a blank line, so a lone empty field is written as a quoted one.
+    lines = fields.select(F.regexp_replace(line, r"\A\z", '""') if len(keys) == 1 else line)
+    if header:
+        titles = io.StringIO()
+        csv.writer(titles).writerow(keys)
+        write_framed(lines, path, opening=titles.getvalue().removesuffix("\r\n"))
+    else:
+        lines.write.mode("overwrite").text(path)
+
+
+def _quoted_field(text: Column) -> Column:
+    quote = F.lit('"')
+    return F.when(text.rlike('[",\\r\\n]'), F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
 
 
 def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> None:

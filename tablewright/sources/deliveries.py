@@ -10,15 +10,19 @@ from pyspark.sql.types import StructType
 
 from tablewright.sources import filesystem
 from tablewright.sources.csv_files import READ_OPTIONS, write_csv
-from tablewright.workspace import scratch_folder, spread
+from tablewright.workspace import scratch_folder, useful_tasks
 
 REPLAY_BATCHES = 3
 
 
+def _rows_per_file(rows: DataFrame, files: int) -> int:
+    return math.ceil(rows.count() / files) if files > 1 else 0
+
+
 def deliver_csv(rows: DataFrame) -> str:
     """Write ``rows`` as headed CSV files in a scratch folder, and return that folder."""
     folder = scratch_folder(rows.sparkSession, "delivery")
-    write_csv(spread(rows), folder)
+    write_csv(rows, folder, rows_per_file=_rows_per_file(rows, useful_tasks(rows)))
     return folder
 
 
@@ -36,11 +40,11 @@ class Inbox:
         """A scratch inbox that holds all of ``rows`` and hands them out over several batches."""
         spark = rows.sparkSession
         folder = scratch_folder(spark, "inbox")
-        parts = spread(rows, at_least=batches)
+        rows_per_file = _rows_per_file(rows, batches * useful_tasks(rows, share=1 / batches))
         if file_format == "csv":
-            write_csv(parts, folder)
+            write_csv(rows, folder, rows_per_file=rows_per_file)
         else:
-            parts.write.format(file_format).save(folder)
+            rows.write.format(file_format).save(folder, maxRecordsPerFile=rows_per_file)
         files = len(filesystem.matching(spark, f"{folder}/part-*"))
         return cls(folder, rows.schema, file_format, math.ceil(files / batches))
 

@@ -24,14 +24,14 @@ def write_text(lines: DataFrame, path: str, text: Column | str, order: Order = (
     filesystem.copy_file(lines.sparkSession, part, path)
 
 
-def write_framed(records: DataFrame, path: str, opening: str, closing: str, separator: str = "") -> None:
+def write_framed(records: DataFrame, path: str, opening: str, closing: str | None = None, separator: str = "") -> None:
     """Replace ``path`` by part files that each hold their share of a one-column frame between two fixed texts.
 
     Records stream through in their order, each on a new line and all but a file's last followed by ``separator``.
     """
 
-    def lines(*texts: str) -> pa.RecordBatch:
-        return pa.record_batch({"line": pa.array(texts, pa.string())})
+    def lines(*texts: str | None) -> pa.RecordBatch:
+        return pa.record_batch({"line": pa.array(texts, pa.string()).drop_null()})
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -76,18 +77,23 @@ def is_parquet_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
-def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
-    """Give idle cores a share of an input that lies in only a few files, ahead of costly per-row work.
+def useful_tasks(rows: DataFrame, share: float = 1.0) -> int:
+    """How many tasks ``rows``, or a ``share`` of them, can keep busy, up to the number of cores."""
+    worthwhile = int(share * min(estimated_bytes(rows), sys.maxsize)) // MIN_TASK_BYTES
+    return max(min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism), 1)
 
-    An input that fills the cluster by itself comes back untouched, so large tables are never shuffled for this.
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give idle cores a share of an input that only a few tasks can read, ahead of costly per-row work.
+
+    An input that occupies the cluster by itself comes back untouched, so large tables are never shuffled for this.
     """
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism, at_least)
-    size = estimated_bytes(rows)
-    parts = max(min(cores, size // MIN_TASK_BYTES), at_least)
-    split_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
-    if size >= cores * split_bytes or parts <= max(file_count(rows), 1):
-        return rows
-    return rows.repartition(parts)
+    spark, wanted, size = rows.sparkSession, useful_tasks(rows), estimated_bytes(rows)
+    readers = max(file_count(rows), size // spark._jconf.filesMaxPartitionBytes(), 1)
+    if 2 * readers < wanted and size > spark._jconf.filesOpenCostInBytes() and is_parquet_scan(rows):
+        # Spark splits such a file, but only the splits in which a row group starts get rows. Asking reads no column.
+        readers = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(wanted) if 2 * readers < wanted else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,15 +1,20 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results, and for working out expected ones without Spark."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+MISSING = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None"]
 
 
 def sql_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -57,3 +62,48 @@ def values(rows: DataFrame, name: str | None = None) -> list[Any]:
 def part_texts(path: str | Path) -> list[str]:
     """The content of each part file of an output, in name order."""
     return [part.read_bytes().decode() for part in sorted(Path(path).glob("part-*"))]
+
+
+def read_report(path: str | Path) -> pd.DataFrame:
+    """A headed CSV output."""
+    return pd.concat([pd.read_csv(part) for part in sorted(Path(path).glob("part-*"))], ignore_index=True)
+
+
+def raw_table(folder: str, name: str) -> pd.DataFrame:
+    """A raw text table in the order of its ``line_no``, with missing markers as ``None``."""
+    rows = pd.read_parquet(f"{folder}/{name}.parquet").sort_values("line_no").set_index("line_no")
+    return rows.where(~rows.isin(MISSING), None)
+
+
+def plain_number(cell: str | None) -> float | None:
+    """The finite number that a cell spells."""
+    text = re.sub(r"^[^\S\x1c-\x1f]+|[^\S\x1c-\x1f]+\Z", "", cell or "")
+    spelled = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+    return float(text) if spelled and math.isfinite(float(text)) else None
+
+
+def plain_flag(cell: str | None) -> bool | None:
+    """What a yes/no word means."""
+    words = dict.fromkeys("yes y true si sí 1".split(), True) | dict.fromkeys("no n false 0".split(), False)
+    return words.get((cell or "").lower())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
