@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.columns import MissingColumnsError
-from tablewright.plans import cleaner
+from tablewright.plans import cleaner, figures
 from tablewright.plans.complaints import incremental, warehouse
 from tablewright.plans.complaints.source import read_complaints
 from tablewright.plans.conversion import books, export, users
@@ -25,8 +25,8 @@ from tablewright.plans.survey import behavior, diabetes, exploration, sleep, sle
 from tablewright.plans.survey.source import read_survey
 from tablewright.session import build_session
 from tablewright.sources import json_files
-from tablewright.sources.csv_files import write_csv
-from tablewright.sources.databases import Database
+from tablewright.sources.csv_files import read_csv, write_csv
+from tablewright.sources.databases import Database, DatabaseWarehouse
 from tablewright.sources.deliveries import Inbox
 from tablewright.sources.tables import Warehouse
 from tablewright.sources.text_files import read_documents
@@ -37,7 +37,10 @@ from tablewright.streaming.survey import profile_columns, track_respondents
 
 OPTIONS = {
     "--key": {"action": "append", "default": [], "help": "a column that identifies rows and is not cleaned"},
-    "--schema": {"required": True, "help": "the catalog schema that gets the tables"},
+    "--by": {"required": True, "help": "the column whose classes are compared"},
+    "--measure": {"action": "append", "default": [], "help": "a numeric column to show; by default all that vary"},
+    "--bins": {"type": int, "help": "the number of histogram bins; by default chosen from the data"},
+    "--schema": {"default": "tablewright", "help": "the catalog schema that gets the tables"},
     "--keep-going": {"action": "store_true", "help": "load the other tables when one fails"},
     "--connection": {"help": "a local JSON file of JDBC properties, such as user and password"},
     "--layout": {"choices": json_files.LAYOUTS, "default": "compact", "help": "how the JSON is laid out"},
@@ -69,6 +72,11 @@ class Call(argparse.Namespace):
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.schema, self.output)
 
+    def database(self, address: str) -> Database | None:
+        """The database at ``address``, unless that is a path."""
+        properties = json.loads(Path(self.connection).read_text()) if self.connection else {}
+        return Database(address, properties) if address.startswith("jdbc:") else None
+
     def read(self, reader: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         return reader(self.spark, self.source)
 
@@ -109,13 +117,16 @@ def _log_stream(summary: str, job: Callable[..., StreamingQuery]) -> Job:
 
 
 def _load_collections(call: Call) -> None:
-    properties = json.loads(Path(call.connection).read_text()) if call.connection else {}
-    source = Database(call.source, properties) if call.source.startswith("jdbc:") else call.source
-    failed = snapshot.load_snapshot(source, call.warehouse, call.keep_going).failed
+    failed = snapshot.load_snapshot(call.database(call.source) or call.source, call.warehouse, call.keep_going).failed
     if failed:
         raise SystemExit(f"Not loaded: {', '.join(failed)}")
 
 
+def _load_complaints(call: Call) -> None:
+    database = call.database(call.output)
+    warehouse.load_csv(call.source, DatabaseWarehouse(call.spark, database) if database else call.warehouse)
+
+
 def _merge_complaints(call: Call) -> None:
     incremental.IncrementalStar(call.spark, call.output).merge(call.read(read_complaints), call.number)
 
@@ -131,6 +142,11 @@ JOBS = {
         ["--key"],
     ),
     "explore": Job("profile the columns of the survey CSV", _on_files(exploration.explore_csv)),
+    "figures": Job(
+        "write the tables behind the usual figures of any headed CSV",
+        lambda call: figures.write_figure_tables(call.read(read_csv), call.output, call.by, call.measure, call.bins),
+        ["--by", "--measure", "--bins"],
+    ),
     "behavior-cohort": Job("build the behaviour cohort from the survey CSV", _on_files(behavior.write_cohort)),
     "behavior-models": Job("analyse a written behaviour cohort", _on_files(behavior.analyse_cohort)),
     "sleep-cohort": Job("build the sleep cohort from the survey CSV", _on_files(sleep.write_cohort)),
@@ -175,9 +191,9 @@ JOBS = {
     ),
     "sorted-components": Job("export all components in one order", _on_debts(amounts.write_sorted_components)),
     "load-complaints": Job(
-        "load the complaints CSV into a star schema",
-        lambda call: warehouse.load_csv(call.source, call.warehouse),
-        ["--schema"],
+        "load the complaints CSV into a star schema, in a folder or at a JDBC address",
+        _load_complaints,
+        ["--schema", "--connection"],
     ),
     "merge-complaints": Job("merge one CSV delivery into a stored star schema", _merge_complaints, ["--number"]),
     "convert-users": Job("convert JSON user files", _on_rows(users.convert_users, read_documents)),

@@ -15,8 +15,8 @@ ILLEGAL_XML_CHARACTERS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 REPLACEMENT_CHARACTER = "\ufffd"
 
 _ASCII_XML_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*")
-_NEEDS_ESCAPE = re.compile(rf"[&<>\r]|{ILLEGAL_XML_CHARACTERS}")
-_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_NEEDS_ESCAPE = re.compile(rf"[&<>\r\n]|{ILLEGAL_XML_CHARACTERS}")
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"}
 
 
 def xml_name(name: str) -> str:
@@ -34,8 +34,12 @@ def _parses_as_tag(name: str) -> bool:
 
 
 def xml_text(text: str) -> str:
-    """``text`` escaped so that an XML parser gives it back unchanged."""
-    return _NEEDS_ESCAPE.sub(lambda found: _ESCAPES.get(found[0], REPLACEMENT_CHARACTER), text)
+    """``text`` on one line, escaped so that an XML parser gives it back unchanged."""
+    return _NEEDS_ESCAPE.sub(_escape, text)
+
+
+def _escape(found: re.Match[str]) -> str:
+    return _ESCAPES.get(found[0], REPLACEMENT_CHARACTER)
 
 
 def json_safe(value: Column, data_type: T.DataType) -> Column:

@@ -122,6 +122,7 @@ def split_distribution(long: DataFrame, splits: Sequence[str], overall: bool = T
 def scatter_points(rows: DataFrame, x: str, y: str, by: str) -> DataFrame:
     """Every distinct complete point of a class, with the ``n`` rows on it and their ``share`` of the class."""
     complete = column(by).isNotNull() & column(x).isNotNull() & column(y).isNotNull()
-    points = stash(rows.groupBy(by, x, y).agg(F.count_if(complete).alias("n")).where("n > 0"), "points")
-    sizes = measured(points.groupBy(by).agg(F.sum("n").alias("size")))
+    counts = rows.groupBy(*map(column, (by, x, y))).agg(F.count_if(complete).alias("n"))
+    points = stash(counts.where("n > 0"), "points")
+    sizes = measured(points.groupBy(column(by)).agg(F.sum("n").alias("size")))
     return lookup(points, sizes, by).withColumn("share", F.col("n") / F.col("size")).drop("size")

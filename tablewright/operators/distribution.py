@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tablewright.functions.names import column
-from tablewright.operators.ordering import SORT_KEY, cut_into_ranges, running_totals, with_sort_key
+from tablewright.operators.ordering import SORT_KEY, cut_aggregate_into_ranges, running_totals, with_sort_key
 from tablewright.operators.reshape import melt
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -37,7 +37,7 @@ class Distribution:
         # Unknown values get no weight instead of being filtered, which would evaluate a parsed value twice.
         counts = rows.groupBy(*by, column(value)).agg(F.sum(F.when(known, column(weight) if weight else 1)).alias("n"))
         counts = counts.withColumnRenamed(value, "value").where("n > 0")
-        return cls(cut_into_ranges(*with_sort_key(counts, "value"), by), list(by))
+        return cls(cut_aggregate_into_ranges(*with_sort_key(counts, "value"), by), list(by))
 
     @classmethod
     def of_columns(cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:

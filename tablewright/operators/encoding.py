@@ -54,7 +54,7 @@ def build_dimensions(rows: DataFrame, columns: Sequence[str], order: str, known:
     names = cells.groupBy("dimension", "name").agg(F.min(order).alias("first_seen"))
     if known is not None:
         names = names.join(known, ["dimension", "name"], "left_anti")
-    numbered = number_within(names, ["dimension"], ["first_seen"], "id")
+    numbered = number_within(names, ["dimension"], ["first_seen"], "id", aggregated=True)
     if known is not None:
         ends = measured(known.groupBy("dimension").agg(F.max("id").alias("last_id")))
         numbered = lookup(numbered, ends, "dimension", "left").withColumn("id", F.expr("id + coalesce(last_id, 0)"))

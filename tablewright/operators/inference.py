@@ -24,15 +24,27 @@ PLAUSIBLE_YEARS = (1900, 2100)
 # The layout of a column whose dates have to be guessed one by one.
 MIXED_LAYOUT = "mixed"
 
+_LONGEST_DATE = len("31/12/2000")
+
 
 def _read_date(cell: Column, layout: str) -> Column:
-    if layout == MIXED_LAYOUT:
-        return guess_date(cell)
-    return F.when(F.octet_length(cell).between(len("1/1/2000"), len("31/12/2000")), to_date(cell, layout))
+    return guess_date(cell) if layout == MIXED_LAYOUT else to_date(cell, layout)
+
+
+def _stand_in(cell: Column, tokens: Collection[str]) -> Column:
+    """A short text that gets the same votes as ``cell``. A long cell can only be a token, a number or free text."""
+    is_number = to_number(cell, decimal_comma=True).isNotNull()
+    long = F.when(cell.isin(*tokens), cell).when(~is_number, "text").when(cell.contains(","), "2,5").otherwise("2.5")
+    return F.when(F.octet_length(cell) > _LONGEST_DATE, long).otherwise(cell)
+
+
+def _votes(condition: str) -> Column:
+    """The number of cells, among counted texts, that meet a condition."""
+    return F.expr(f"sum(IF({condition}, count, 0))")
 
 
 def _first_layout(layouts: Iterable[str], enough: Column) -> Column:
-    return F.coalesce(*[F.when(F.count(quoted(layout)) >= enough, layout) for layout in layouts])
+    return F.coalesce(*[F.when(_votes(f"{quoted(layout)} IS NOT NULL") >= enough, layout) for layout in layouts])
 
 
 def infer_types(
@@ -44,8 +56,9 @@ def infer_types(
     mixed_dates: bool = False,
     tokens: Collection[str] = (),
 ) -> DataFrame:
-    """One row per text column with its ``kind`` and the votes behind it, from one scan that shuffles only the votes.
+    """One row per text column with its ``kind`` and the votes behind it, from one scan.
 
+    Equal texts are counted first and then read once; long ones are replaced by a stand-in and so never shuffled.
     The kind is the first that applies:
 
     - ``boolean``: every present cell is a yes/no word, which includes 0/1 columns and empty ones;
@@ -59,8 +72,11 @@ def infer_types(
     """
     cell = F.col("value")
     layouts = [*DATE_LAYOUTS, MIXED_LAYOUT] if mixed_dates else list(DATE_LAYOUTS)
-    readings = scan_cells(rows, columns).select(
+    text = (cell if mixed_dates else _stand_in(cell, tokens)).alias("value")
+    texts = scan_cells(rows, columns).groupBy("column_name", text).count()
+    readings = texts.select(
         "column_name",
+        "count",
         present(cell).isNotNull().alias("is_present"),
         to_boolean(cell).isNotNull().alias("is_boolean"),
         to_number(cell, decimal_comma=True).isNotNull().alias("is_number"),
@@ -69,21 +85,21 @@ def infer_types(
         *[F.year(_read_date(cell, layout)).alias(layout) for layout in layouts],
     )
     ratio = F.lit(Decimal(str(min_ratio)))
-    layout = _first_layout(layouts, ratio * (F.count("*") if count_missing else F.count_if("is_present")))
-    n_dates = F.coalesce(
-        *[
-            F.when((layout == name) & F.every(F.col(quoted(name)).between(*PLAUSIBLE_YEARS)), F.count(quoted(name)))
-            for name in layouts
-        ]
-    )
+    layout = _first_layout(layouts, ratio * _votes("true" if count_missing else "is_present"))
+
+    def plausible_dates(name: str) -> Column:
+        earliest, latest = PLAUSIBLE_YEARS
+        plausible = (F.min(quoted(name)) >= earliest) & (F.max(quoted(name)) <= latest)
+        return F.when((layout == name) & plausible, _votes(f"{quoted(name)} IS NOT NULL"))
+
     counts = {
-        "n_rows": F.count("*"),
-        "n_present": F.count_if("is_present"),
-        "n_booleans": F.count_if("is_boolean"),
-        "n_numbers": F.count_if("is_number"),
-        "n_strict_numbers": F.count_if(F.col("is_number") & ~F.col("has_comma")),
-        "n_tokens": F.count_if(F.col("is_present") & F.col("is_token")),
-        "n_dates": n_dates,
+        "n_rows": _votes("true"),
+        "n_present": _votes("is_present"),
+        "n_booleans": _votes("is_boolean"),
+        "n_numbers": _votes("is_number"),
+        "n_strict_numbers": _votes("is_number AND NOT has_comma"),
+        "n_tokens": _votes("is_present AND is_token"),
+        "n_dates": F.coalesce(*map(plausible_dates, layouts)),
     }
     votes = readings.groupBy("column_name").agg(layout.alias("layout"), *[c.alias(name) for name, c in counts.items()])
     enough_numbers = F.greatest(ratio * F.col("n_rows" if count_missing else "n_present"), F.lit(min_numbers))
@@ -135,9 +151,12 @@ def parse_dates(rows: DataFrame, columns: Sequence[str], min_ratio: float = MIN_
 
     Cells that do not fit their column's layout become null, and so does a whole column that no layout fits.
     """
-    dates = [_read_date(F.col("value"), layout).alias(layout) for layout in DATE_LAYOUTS]
-    layout = _first_layout(DATE_LAYOUTS, F.lit(Decimal(str(min_ratio))) * F.count("*"))
-    layouts = dict(scan_cells(rows, columns).select("column_name", *dates).groupBy("column_name").agg(layout).collect())
+    cell = F.col("value")
+    short = F.when(F.octet_length(cell) <= _LONGEST_DATE, cell).alias("value")
+    texts = scan_cells(rows, columns).groupBy("column_name", short).count()
+    dates = texts.withColumns({layout: to_date(cell, layout) for layout in DATE_LAYOUTS})
+    layout = _first_layout(DATE_LAYOUTS, F.lit(Decimal(str(min_ratio))) * _votes("true"))
+    layouts = dict(dates.groupBy("column_name").agg(layout).collect())
     return rows.withColumns(
         {
             name: to_date(F.col(quoted(name)), layouts[name]) if layouts.get(name) else F.lit(None).cast("date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.constants import constant_array
 from tablewright.functions.names import column
-from tablewright.workspace import estimated_bytes, stash
+from tablewright.workspace import estimated_bytes, input_bytes, stash
 
 BROADCAST_SETTING = "spark.tablewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
@@ -22,8 +22,9 @@ MIN_PIECE_ROWS = 100
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is known to be small enough to copy to every executor."""
-    return estimated_bytes(table) <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Whether ``table`` can be copied to every executor, both by its estimate and by the files that it comes from."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return estimated_bytes(table) <= limit and input_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import repeat
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
@@ -22,6 +23,7 @@ from tablewright.operators.ordering import row_ids
 
 MAX_FLAT_COLUMNS = 1_000_000
 
+_WHOLE_NUMBER = re.compile(r"-?\d{1,19}")
 _HALF_PAIR = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
 
 
@@ -59,39 +61,49 @@ def _refuse(constant: str) -> None:
 
 def _scalar_text(value: str | bool | None) -> str | None:
     """A leaf as text. Half of a surrogate pair, which JSON can spell but UTF-8 cannot, is replaced."""
-    if value is None:
-        return None
-    text = str(value)
-    return text if text.isascii() else _HALF_PAIR.sub(REPLACEMENT_CHARACTER, text)
+    if isinstance(value, str):
+        return value if value.isascii() else _HALF_PAIR.sub(REPLACEMENT_CHARACTER, value)
+    return None if value is None else str(value)
 
 
 def fields_view(shape: str) -> View:
     """The strings and integers named by a nested ``shape``. Whatever is absent or of another type is null."""
-    return View(f"struct<{shape}>", partial(_project, wanted=StructType.fromDDL(shape)))
+    return View(f"struct<{shape}>", _reader(StructType.fromDDL(shape)))
 
 
-def _project(value: Any, wanted: DataType) -> Any:
-    if isinstance(wanted, StringType):
-        return _scalar_text(value) if type(value) is str else None
+def _reader(wanted: DataType) -> Callable[[Any], Any]:
     if isinstance(wanted, StructType):
-        members = value if isinstance(value, dict) else {}
-        return {field.name: _project(members.get(field.name), field.dataType) for field in wanted.fields}
-    if isinstance(wanted, LongType):
-        whole = isinstance(value, _Number) and re.fullmatch(r"-?\d{1,19}", value)
-        return int(value) if whole and -(2**63) <= int(value) < 2**63 else None
+        return partial(_as_struct, [(field.name, _reader(field.dataType)) for field in wanted])
+    if isinstance(wanted, (StringType, LongType)):
+        return _as_string if isinstance(wanted, StringType) else _as_integer
     raise TypeError(f"A shape holds structs, strings and bigints, not {wanted.simpleString()}")
 
 
+def _as_struct(readers: Sequence[tuple[str, Callable[[Any], Any]]], value: Any) -> dict[str, Any]:
+    members = value if isinstance(value, dict) else {}
+    return {name: read(members.get(name)) for name, read in readers}
+
+
+def _as_string(value: Any) -> str | None:
+    return _scalar_text(value) if type(value) is str else None
+
+
+def _as_integer(value: Any) -> int | None:
+    whole = isinstance(value, _Number) and _WHOLE_NUMBER.fullmatch(value)
+    return int(value) if whole and -(2**63) <= int(value) < 2**63 else None
+
+
 def leaves_view() -> View:
     """Every scalar or null of a record as text, by a path such as ``address.geo.lat`` or ``tags.0``."""
-    return View("map<string,string>", lambda record: list(dict(_leaves(record, "")).items()))
+    return View("map<string,string>", lambda record: list(_leaves(record, "", {}).items()))
 
 
-def _leaves(container: dict | list, stem: str) -> list[tuple[str, str | None]]:
-    found = []
+def _leaves(container: dict | list, stem: str, found: dict[str, str | None]) -> dict[str, str | None]:
     for key, value in container.items() if isinstance(container, dict) else enumerate(container):
-        path = stem + _scalar_text(key)
-        found += _leaves(value, path + ".") if isinstance(value, (dict, list)) else [(path, _scalar_text(value))]
+        if isinstance(value, (dict, list)):
+            _leaves(value, f"{stem}{key}.", found)
+        else:
+            found[_scalar_text(f"{stem}{key}")] = _scalar_text(value)
     return found
 
 
@@ -100,13 +112,19 @@ def xml_view(tag: str, indent: str = "") -> View:
     return View("string", partial(_element, tag=tag, margin="\n" + indent if indent else "", indent=indent))
 
 
+def without_indentation(element: Column) -> Column:
+    """The compact form of an indented ``xml_view``. Line breaks within texts are escaped there, and so are kept."""
+    return F.regexp_replace(element, r"\n\s*", "")
+
+
 def _element(value: Any, tag: str, margin: str, indent: str) -> str:
-    if isinstance(value, (dict, list)) and value:
-        inner = margin + indent
-        children = value.items() if isinstance(value, dict) else (("item", entry) for entry in value)
-        content = "".join(inner + _element(child, xml_name(key), inner, indent) for key, child in children) + margin
+    if not isinstance(value, (dict, list)):
+        content = xml_text(_scalar_text(value) or "")
     else:
-        content = "" if isinstance(value, (dict, list)) else xml_text(_scalar_text(value) or "")
+        inner = margin + indent
+        children = value.items() if isinstance(value, dict) else zip(repeat("item"), value)
+        elements = [_element(child, xml_name(key), inner, indent) for key, child in children]
+        content = f"{inner}{inner.join(elements)}{margin}" if elements else ""
     return f"<{tag}>{content}</{tag}>" if content else f"<{tag}/>"
 
 

@@ -77,9 +77,8 @@ def average_rank(rows: DataFrame, value: str, key: str, name: str = "average_ran
     middle = (F.min(place) + F.max(place)) / 2
 
     # Only a range's lowest and highest value can continue in another range, which bounds the broadcast.
-    early, late = (F.struct(*by_value, (sign * place).alias("_turn"), place) for sign in (1, -1))
-    ends = numbered.groupBy(RANGE).agg(F.array(F.min(early), F.min(late), F.max(early), F.max(late)).alias("ends"))
-    shared = ends.select(F.inline("ends")).groupBy(value).agg(middle.alias("_shared"))
+    ends = numbered.groupBy(RANGE).agg(F.explode(F.array(F.min(value), F.max(value))).alias(value))
+    shared = numbered.join(F.broadcast(ends), value, "left_semi").groupBy(value).agg(middle.alias("_shared"))
 
     ties = Window.partitionBy(RANGE, *by_value)
     within = (F.min(place).over(ties) + F.max(place).over(ties)) / 2
@@ -102,6 +101,15 @@ def cut_into_ranges(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Da
     return stash(ranged.withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
+def cut_aggregate_into_ranges(totals: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """``cut_into_ranges`` for the result of an aggregation, which is often small however large its input was.
+
+    It is computed once and stored. If Spark found it small enough for one task, it already is one range.
+    """
+    stored = stash(totals.withColumn(RANGE, F.lit(0)), "totals")
+    return stored if file_count(stored) <= 1 else cut_into_ranges(stored, order, by)
+
+
 def running_totals(
     ranged: DataFrame, order: Order, weights: Sequence[str], by: Sequence[str] = (), needed: str = "true"
 ) -> DataFrame:
@@ -112,7 +120,7 @@ def running_totals(
     ranges are then skipped before they are shuffled.
     """
     if file_count(ranged) <= 1:
-        return _totals_within(ranged.coalesce(1), by, order, weights).drop(RANGE).where(needed)
+        return _totals_within(ranged.coalesce(1), [RANGE, *by], order, weights).drop(RANGE).where(needed)
 
     # Groups are contiguous, so at most two per range reach into another range: that bounds the broadcast.
     subtotals = ranged.groupBy(RANGE, *by).agg(*[F.sum(weight).alias(weight) for weight in weights])
@@ -139,10 +147,13 @@ def _totals_within(rows: DataFrame, by: Sequence[str], order: Order, weights: Se
     return rows.withColumns(totals)
 
 
-def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``, however large a group is."""
-    ranged = cut_into_ranges(rows, order, by).withColumn("_rows", F.lit(1))
-    counted = running_totals(ranged, order, ["_rows"], by)
+def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str, aggregated: bool = False) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, however large a group is.
+
+    ``aggregated`` says that ``rows`` come straight from an aggregation; see ``cut_aggregate_into_ranges``.
+    """
+    ranged = (cut_aggregate_into_ranges if aggregated else cut_into_ranges)(rows, order, by)
+    counted = running_totals(ranged.withColumn("_rows", F.lit(1)), order, ["_rows"], by)
     return counted.withColumn(name, F.col("_rows_before") + 1).drop("_rows", "_rows_before", "_rows_total")
 
 

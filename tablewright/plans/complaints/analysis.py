@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import MISSING_MARKERS, to_boolean, to_number
 from tablewright.functions.dates import to_date
+from tablewright.functions.names import quoted
 from tablewright.functions.numeric import level_code
 from tablewright.functions.text import clean_text
 from tablewright.operators import profiling, sketches
@@ -16,7 +17,6 @@ from tablewright.operators.distribution import Distribution
 from tablewright.operators.encoding import build_dimensions, find_levels, one_hot
 from tablewright.operators.headers import name_headers
 from tablewright.operators.inference import guess_dates, parse_dates
-from tablewright.operators.reshape import cell_array
 from tablewright.plans.cleaner import clean_csv
 from tablewright.plans.complaints.source import complaint_columns, complaints_csv, complaints_table
 from tablewright.sources.csv_files import LINE
@@ -96,10 +96,8 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded, indicators = one_hot(spread(complaints_table(spark, data_dir)), levels)
     wide = write_parquet(encoded, scratch_folder(spark, "encoded"))
     codes = [level_code(F.col(name), levels[name]).alias(f"{role}_code") for role, name in ENCODED_COLUMNS.items()]
-    flags = [
-        F.array_join(cell_array(indicators[name]).cast("array<int>").cast("array<string>"), "").alias(f"{role}_flags")
-        for role, name in ENCODED_COLUMNS.items()
-    ]
+    digits = {name: [F.expr(f"IF({quoted(added)}, '1', '0')") for added in indicators[name]] for name in columns}
+    flags = [F.concat_ws("", *digits[name]).alias(f"{role}_flags") for role, name in ENCODED_COLUMNS.items()]
     return wide.select(LINE, *codes, *flags)
 
 

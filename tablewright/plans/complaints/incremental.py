@@ -44,6 +44,9 @@ class IncrementalStar:
         done = self.counts.last_version()
         if done is not None and number <= done:
             return
+        begun = self.dimensions.last_version()
+        if begun not in (done, number):
+            raise ValueError(f"Delivery {begun} was stopped half-way; merge it again before delivery {number}")
         require_columns(delivery, LINE, "complaint_id", "date_received")
         rows = fact_columns(delivery)
         new_names = build_dimensions(rows, list(SURROGATE_KEYS), LINE, known=self.dimensions.read(before=number))

@@ -17,6 +17,7 @@ from tablewright.operators.ordering import row_ids
 from tablewright.operators.reshape import stack
 from tablewright.plans.complaints.source import complaint_columns, complaints_csv, read_complaints
 from tablewright.sources.csv_files import LINE
+from tablewright.sources.databases import DatabaseWarehouse
 from tablewright.sources.tables import Warehouse
 from tablewright.workspace import stash, together
 
@@ -25,6 +26,7 @@ logger = logging.getLogger(__name__)
 STAGING = "stg_consumer_complaints"
 FACT = "fact_complaint"
 COUNTS = "agg_complaints_by_product_channel"
+VIOLATIONS = "rpt_complaint_id_violations"
 
 # The names under which a source may have the columns that become dimensions.
 SOURCE_NAMES = {"product": ("product", "product_name"), "channel": ("submitted_via",)}
@@ -93,7 +95,7 @@ def complaint_id_violations(rows: DataFrame) -> DataFrame:
     return violations.select("first_line", "complaint_id", "problem", "n_rows", "last_line")
 
 
-def store_star(star: Star, warehouse: Warehouse) -> Star:
+def store_star(star: Star, warehouse: Warehouse | DatabaseWarehouse) -> Star:
     """Check the dimensions, replace them and the fact table, and return the star with the stored fact."""
     check_dimensions(star.dimensions)
     tables = {FACT: star.fact} | {f"dim_{name}": one_dimension(star.dimensions, name) for name in SURROGATE_KEYS}
@@ -101,26 +103,28 @@ def store_star(star: Star, warehouse: Warehouse) -> Star:
     return Star(star.dimensions, fact)
 
 
-def stage_csv(source: str, warehouse: Warehouse) -> DataFrame:
+def stage_csv(source: str, warehouse: Warehouse | DatabaseWarehouse) -> DataFrame:
     """Replace the staging table by headed CSV files, unless they lack a required column. No value is changed."""
     rows = read_complaints(warehouse.spark, source)
     require_columns(rows, *SOURCE_NAMES.values())
     return warehouse.replace(STAGING, rows)
 
 
-def load_csv(source: str, warehouse: Warehouse) -> DataFrame:
-    """Replace all five tables from headed CSV files, and return the stored counts.
+def load_csv(source: str, warehouse: Warehouse | DatabaseWarehouse) -> DataFrame:
+    """Replace staging, both dimensions, the fact and the counts from headed CSV files, and return the stored counts.
 
     The CSV is parsed once, into staging. Every table is a function of the source alone and is replaced whole, so
-    running again after a stop leaves them consistent. Repeated and missing complaint ids are logged, not dropped.
+    running again after a stop leaves them consistent. Rows with a repeated or missing complaint id stay in the fact,
+    and those ids are listed in a report table.
     """
     star = store_star(build_star(stage_csv(source, warehouse)), warehouse)
-    problems = complaint_id_violations(star.fact).groupBy("problem").agg(F.sum("n_rows"))
-    counts, found = together(
-        warehouse.spark, lambda: warehouse.replace(COUNTS, count_complaints(star)), problems.collect
+    counts, n_violations = together(
+        warehouse.spark,
+        lambda: warehouse.replace(COUNTS, count_complaints(star)),
+        lambda: warehouse.replace(VIOLATIONS, complaint_id_violations(star.fact)).count(),
     )
-    for problem, n_rows in sorted(found):
-        logger.warning("%d rows of %s have a %s complaint_id", n_rows, FACT, problem)
+    if n_violations:
+        logger.warning("%d complaint ids are repeated or missing; see %s", n_violations, VIOLATIONS)
     return counts
 
 

@@ -16,6 +16,7 @@ from tablewright.operators.json_records import (
     leaves_view,
     number_paths,
     parse_json_files,
+    without_indentation,
     xml_view,
 )
 from tablewright.sources.csv_files import write_csv, write_maps_as_csv
@@ -43,23 +44,18 @@ def convert_users(files: DataFrame, output: str) -> DataFrame:
 
     ``files`` has a ``file_id`` and a ``body`` per JSON file, and each is parsed once for all outputs.
     """
-    views = {
-        "fields": fields_view(SHAPE),
-        "leaves": leaves_view(),
-        "compact": xml_view(RECORD),
-        "indented": xml_view(RECORD, INDENT),
-    }
-    parsed = _parse(files, views)
+    parsed = _parse(files, {"fields": fields_view(SHAPE), "leaves": leaves_view(), "xml": xml_view(RECORD, INDENT)})
     records, exports = accepted_records(parsed), Exports(output, ENVELOPE, RECORD)
     header = header_of(number_paths(records, "leaves"))
+    indented, compact = F.concat(F.lit(INDENT), "xml"), without_indentation(F.col("xml"))
     together(
         files.sparkSession,
         lambda: write_csv(rejected_files(parsed), f"{output}/rejected.csv"),
         lambda: write_maps_as_csv(records, exports.path("csv"), "leaves", header),
         lambda: write_maps_as_csv(records, exports.path("csv", compact=True), "leaves", header, header=False),
         lambda: exports.write_json(records.select("fields.*")),
-        lambda: write_xml_elements(records.select(F.concat(F.lit(INDENT), "indented")), exports.path("xml"), ENVELOPE),
-        lambda: write_xml_elements(records.select("compact"), exports.path("xml", compact=True), ENVELOPE),
+        lambda: write_xml_elements(records.select(indented), exports.path("xml"), ENVELOPE),
+        lambda: write_xml_elements(records.select(compact), exports.path("xml", compact=True), ENVELOPE),
     )
     return records.select("file_id", "record_no", "fields.*").selectExpr(
         "* EXCEPT (address, company)",

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.cells import MISSING_MARKERS
-from tablewright.operators.cleaning import duplicate_conflicts, fill_nulls, medians, modes, normalize_nulls
-from tablewright.operators.profiling import constant_columns, distinct_profile
+from tablewright.operators.cleaning import (
+    drop_sparse_columns,
+    duplicate_conflicts,
+    fill_nulls,
+    medians,
+    modes,
+    normalize_nulls,
+)
+from tablewright.operators.inference import infer_numeric_strict
+from tablewright.operators.profiling import constant_columns, distinct_profile, table_shape
+from tablewright.operators.reshape import stack
 from tablewright.plans.cleaner import audit_stages, clean_csv, type_and_deduplicate
 from tablewright.plans.survey.source import CYCLE, RESPONDENT, answer_columns, parse_answers, survey_csv, survey_table
 from tablewright.sources.csv_files import LINE
-from tablewright.workspace import scratch_folder, together
+from tablewright.workspace import scratch_folder, spread, stash, together
 
 IMPUTED_MEASURES = ("bmi", "totchol", "testosterone")
 IMPUTED_CATEGORIES = ("education", "maritalstatus")
@@ -30,6 +39,14 @@ def survey_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_stages(spark, type_and_deduplicate(survey_table(spark, data_dir), keys=["id"]).stages)
 
 
+def survey_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and gaps of the strictly typed answers, with ``all`` columns and with only the ``dense`` ones."""
+    answers = normalize_nulls(survey_table(spark, data_dir).drop(LINE, "id"))
+    typed = stash(infer_numeric_strict(spread(answers), answers.columns), "typed")
+    versions = {"all": typed, "dense": drop_sparse_columns(typed)}
+    return stack(table_shape(rows).select(F.lit(name).alias("columns"), "*") for name, rows in versions.items())
+
+
 def impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three measures filled with their median and two categories with their mode, with ``n_filled`` per row."""
     rows = parse_answers(survey_table(spark, data_dir), numbers=IMPUTED_MEASURES, texts=IMPUTED_CATEGORIES)

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from tablewright.operators.cleaning import normalize_nulls
 from tablewright.operators.columns import require_columns, text_columns
 from tablewright.operators.inference import infer_numeric_strict
 from tablewright.operators.joins import lookup, measured
-from tablewright.operators.ordering import Order, cut_into_ranges, running_totals
+from tablewright.operators.ordering import Order, cut_aggregate_into_ranges, running_totals
 from tablewright.sources import filesystem
 from tablewright.sources.text_files import write_framed
 from tablewright.workspace import stash, together
@@ -66,10 +66,10 @@ def write_maps_as_csv(rows: DataFrame, path: str, maps: str, keys: Sequence[str]
 
     The keys never become Spark columns, so there can be very many of them and they may differ in case alone.
     """
-    fields = rows.select(F.transform_values(maps, lambda _, text: _quoted_field(text)).alias("fields"))
-    line = F.array_join(F.transform(constant_array(keys, "string"), lambda key: F.col("fields")[key]), ",", "")
+    texts = F.transform(constant_array(keys, "string"), lambda key: F.col(maps)[key])
+    line = F.array_join(F.transform(texts, _quoted_field), ",", "")
     # Readers skip a blank line, so a lone empty field is written as a quoted one.
-    lines = fields.select(F.regexp_replace(line, r"\A\z", '""') if len(keys) == 1 else line)
+    lines = rows.select(F.regexp_replace(line, r"\A\z", '""') if len(keys) == 1 else line)
     if header:
         titles = io.StringIO()
         csv.writer(titles).writerow(keys)
@@ -142,7 +142,7 @@ def number_records(scan: DataFrame, name: str) -> DataFrame:
     stretch = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias("_stretch")
     counted = stash(scan.select("*", stretch, F.monotonically_increasing_id().alias("_counter")), "records")
     sizes = counted.groupBy("_stretch").agg(F.count("*").alias("n"), F.min("_counter").alias("first"))
-    starts = running_totals(cut_into_ranges(sizes, ["_stretch"]), ["_stretch"], ["n"])
+    starts = running_totals(cut_aggregate_into_ranges(sizes, ["_stretch"]), ["_stretch"], ["n"])
     shifts = measured(starts.selectExpr("_stretch", "n_before + 1 - first AS _shift"))
     place = (F.col("_counter") + F.col("_shift")).alias(name)
     return lookup(counted, shifts, "_stretch").select(place, *map(quoted, scan.columns))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 import tempfile
 import threading
 import uuid
@@ -12,6 +11,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.sources import filesystem
 
@@ -19,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Stored bytes below which a task costs more to launch than to run.
 MIN_TASK_BYTES = 128 * 1024
+# A shuffle only pays for itself if it multiplies the busy cores by this much.
+MIN_GAIN = 4
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _run_folders_lock = threading.Lock()
@@ -60,10 +62,16 @@ def stash(rows: DataFrame, label: str = "rows") -> DataFrame:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size of ``rows``: the stored size of files, and a generous guess for anything joined."""
+    """The planner's size of ``rows``: its columns' share of the files, and a generous guess after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that ``rows`` is computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+
+
 def file_count(rows: DataFrame) -> int:
     """The number of files that ``rows`` is read from, without fetching their names."""
     return len(rows._jdf.inputFiles())
@@ -79,7 +87,7 @@ def is_parquet_scan(rows: DataFrame) -> bool:
 
 def useful_tasks(rows: DataFrame, share: float = 1.0) -> int:
     """How many tasks ``rows``, or a ``share`` of them, can keep busy, up to the number of cores."""
-    worthwhile = int(share * min(estimated_bytes(rows), sys.maxsize)) // MIN_TASK_BYTES
+    worthwhile = int(share * min(estimated_bytes(rows), input_bytes(rows))) // MIN_TASK_BYTES
     return max(min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism), 1)
 
 
@@ -88,12 +96,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
     An input that occupies the cluster by itself comes back untouched, so large tables are never shuffled for this.
     """
-    spark, wanted, size = rows.sparkSession, useful_tasks(rows), estimated_bytes(rows)
+    spark, wanted, size = rows.sparkSession, useful_tasks(rows), input_bytes(rows)
     readers = max(file_count(rows), size // spark._jconf.filesMaxPartitionBytes(), 1)
-    if 2 * readers < wanted and size > spark._jconf.filesOpenCostInBytes() and is_parquet_scan(rows):
+    if wanted >= MIN_GAIN * readers and size > spark._jconf.filesOpenCostInBytes() and is_parquet_scan(rows):
         # Spark splits such a file, but only the splits in which a row group starts get rows. Asking reads no column.
         readers = rows.select(F.spark_partition_id()).distinct().count()
-    return rows.repartition(wanted) if 2 * readers < wanted else rows
+    return rows.repartition(wanted) if wanted >= MIN_GAIN * readers else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

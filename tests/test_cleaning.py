@@ -78,6 +78,14 @@ def test_the_first_kind_that_fits_wins(frame):
     assert kinds(min_numbers=9)["eight"] == "text"
 
 
+def test_long_cells_vote_as_themselves(frame):
+    padded = ["1" * 30, " " * 40 + "2", "3e+0000000001", "4", "5"]
+    rows = _text_table(frame, {"a": padded, "b": [*padded[:4], "1234567890,5"], "c": ["desconocido", "x" * 99, *"123"]})
+    found = inference.infer_types(rows, rows.columns, tokens=["desconocido"])
+    expected = [("number", True, 5, 0), ("number", False, 5, 0), ("text", False, 3, 1)]
+    assert_same_rows(found.select("kind", "strictly_numeric", "n_numbers", "n_tokens"), expected)
+
+
 def test_strict_inference_needs_every_cell(frame):
     rows = _text_table(frame, {"a": ["1", None], "b": ["1", "1,5"]})
     assert_same_rows(inference.infer_numeric_strict(rows, ["a", "b"]), [(1.0, "1"), (None, "1,5")])

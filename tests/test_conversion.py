@@ -52,7 +52,7 @@ def test_leaves_keep_their_spelling_and_the_last_repeat_wins(files, tmp_path):
 
 
 def test_converting_users(files, tmp_path):
-    good = '{"users": [{"id": 7, "name": "", "phone": 5, "address": "x", "tags": ["a<", null]},'
+    good = r'{"users": [{"id": 7, "name": "", "phone": 5, "address": "\n ", "tags": ["a<", null]},'
     good += r' {"id": 1.0, "Name": "b,\n\""}]}'
     broken = [None, "", '[{"id": 1}', '{"members": []}', '[{"id": 1}, 2]', '[{"id": NaN}]', "[] []", "[" * 100_000]
     for _ in range(2):
@@ -61,7 +61,7 @@ def test_converting_users(files, tmp_path):
     assert sorted(read_report(tmp_path / "rejected.csv").file_id) == list(range(3, 11))
 
     header = ["Name", "address", "id", "name", "phone", "tags.0", "tags.1"]
-    table = [["", "x", "7", "", "5", "a<", ""], ['b,\n"', "", "1.0", "", "", "", ""]]
+    table = [["", "\n ", "7", "", "5", "a<", ""], ['b,\n"', "", "1.0", "", "", "", ""]]
     for name, lines in {"users.csv": [header, *table], "users.min.csv": table}.items():
         assert list(csv.reader(io.StringIO(max(part_texts(tmp_path / name), key=len)))) == lines
     for name in ("users", "users.min"):
@@ -69,6 +69,7 @@ def test_converting_users(files, tmp_path):
         assert [record["address"]["geo"] for record in records] == [{"lat": None, "lng": None}] * 2
         roots = [ElementTree.fromstring(part) for part in part_texts(tmp_path / f"{name}.xml")]
         assert {root.tag for root in roots} == {"users"}
+        assert [address.text for root in roots for address in root.iter("address")] == ["\n "]
         assert [item.text for root in roots for item in root.findall("user/tags/item")] == ["a<", None]
 
 

@@ -132,6 +132,8 @@ def test_merged_deliveries_keep_ids_and_the_latest_version(spark, frame, tmp_pat
     stop_at(stopped_table)
     with pytest.raises(OSError, match="made up"):
         star.merge(second, 2)
+    with pytest.raises(ValueError, match="Delivery 2 was stopped"):
+        star.merge(first, 3)
     for delivery, number in [(second, 2), (second, 2), (first, 3)]:
         star.merge(delivery, number)
 

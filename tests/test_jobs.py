@@ -10,9 +10,12 @@ import pytest
 
 from tablewright.cli import main
 from tablewright.operators.columns import MissingColumnsError
+from tablewright.plans.complaints.incremental import IncrementalStar
 from tablewright.plans.debt import agencies, snapshot, sql
 from tablewright.plans.debt.tables import SCHEMAS, DebtTables
+from tablewright.sources.databases import Database
 from tablewright.sources.tables import Warehouse
+from tablewright.streaming.complaints import counts_table
 from tests.support import assert_same_rows, part_texts, read_report, sql_result
 
 
@@ -54,6 +57,12 @@ def test_exploration_tables(run, survey_csv):
     assert list(read_report(output / "shape.csv").iloc[0, :2]) == [400, 74]
 
 
+def test_figure_tables_of_any_csv(run, tmp_path):
+    (tmp_path / "in.csv").write_text("id,kind,body.fat,pulse rate\n1,a,1,60\n2,a,2,70\n3,b,4,80\n4,,4,80\n")
+    sizes = _report_sizes(run("figures", tmp_path / "in.csv", "--by", "kind", "--bins", "3"))
+    assert sizes == {"histograms": 6, "densities": 400, "boxes": 4, "correlation_matrix": 2, "scatter_pulse_rate": 3}
+
+
 def test_the_behavior_study(run, survey_csv):
     cohort = run("behavior-cohort", survey_csv)
     assert list(read_report(cohort / "constant_columns.csv").column_name) == ["sexever"]
@@ -162,6 +171,37 @@ def test_a_complaints_file_without_ids_gets_them(spark, run, tmp_path):
     assert spark.table("keyless.stg_consumer_complaints").columns == ["line_no", "product", "submitted_via", "note"]
 
 
+def test_the_star_can_be_loaded_into_a_database(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Complaint ID,Product,Submitted via\n7,b,web\n7,b,web\n")
+    database = Database.embedded(spark)
+    assert main(["load-complaints", str(tmp_path / "in.csv"), database.url]) == 0
+    assert_same_rows(database.read_table(spark, "agg_complaints_by_product_channel"), [(1, "b", 1, "web", 2)])
+    assert_same_rows(database.read_table(spark, "rpt_complaint_id_violations"), [(1, "7", "repeated", 2, 2)])
+
+
+def test_collections_can_be_loaded_from_a_database(spark, run, data_dir):
+    database, tables = Database.embedded(spark), DebtTables.in_folder(spark, data_dir)
+    for name in SCHEMAS:
+        database.replace_table(tables.read(name), name)
+    loaded = DebtTables.in_folder(spark, str(run("load-collections", database.url, "--schema", "from_database")))
+    for name in SCHEMAS:
+        assert_same_rows(loaded.read(name), tables.read(name).collect())
+
+
+def test_streams_and_merges_from_the_command_line(spark, run, data_dir, tmp_path):
+    inbox, log = tmp_path / "inbox", tmp_path / "log"
+    for folder, text in {inbox: "product_name,submitted_via\na,web\n", log: "proceso,estado,fecha\n"}.items():
+        folder.mkdir()
+        (folder / "1.csv").write_text(text)
+    output = run("stream-complaints", inbox, "--format=csv", "--columns=product_name string, submitted_via string")
+    assert_same_rows(counts_table(spark, str(output)).read(), [("a", "web", 1)])
+    assert (run("stream-cases", log, "--format=csv", "--tables", data_dir) / "cases").is_dir()
+
+    (tmp_path / "in.csv").write_text("Line No,Complaint ID,Product,Submitted via,Date received\n5,7,b,web,\n")
+    output = run("merge-complaints", tmp_path / "in.csv", "--number", "1")
+    assert_same_rows(IncrementalStar(spark, str(output)).fact.read(), [("7", 5, 1, 1, None)])
+
+
 def test_a_complaints_file_without_dimensions_replaces_nothing(spark, tmp_path, capsys):
     (tmp_path / "in.csv").write_text("Issue\nx\n")
     assert main(["load-complaints", str(tmp_path / "in.csv"), str(tmp_path / "out"), "--schema", "unloaded"]) == 1

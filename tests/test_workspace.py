@@ -21,11 +21,14 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         workspace.scratch_folder(spark, "rows")
 
 
-def test_only_an_input_that_few_tasks_can_read_is_spread(spark):
-    rows = spark.range(400_000, numPartitions=1).selectExpr("xxhash64(id) AS x")
-    one_file, many_files = workspace.stash(rows), workspace.stash(rows.repartition(24))
-    assert workspace.spread(many_files) is many_files
-    assert ("Exchange" in physical_plan(workspace.spread(one_file))) == (spark.sparkContext.defaultParallelism > 2)
+def test_only_an_input_that_few_tasks_can_read_is_spread(spark, tmp_path):
+    rows = spark.range(2_000_000, numPartitions=1).selectExpr("xxhash64(id) AS x")
+    rows.write.option("parquet.block.size", 2**20).parquet(str(tmp_path / "row_groups"))
+    for readable in (workspace.stash(rows.repartition(64)), spark.read.parquet(str(tmp_path / "row_groups"))):
+        with settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
+            assert workspace.spread(readable) is readable
+    one_row_group = workspace.spread(workspace.stash(rows))
+    assert ("Exchange" in physical_plan(one_row_group)) == (spark.sparkContext.defaultParallelism >= 4)
 
 
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
