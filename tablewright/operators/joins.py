@@ -57,16 +57,25 @@ def lookup(
     ]
     if fits_broadcast(table):
         table = F.broadcast(table)
-    elif max(pieces := _pieces_per_slot(rows if keys_from is None else keys_from, keys)) > 1:
-        pieces_of = constant_array(pieces, "bigint")
-        copies = pieces_of[_slot([F.col(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()])]
-        table = table.withColumn("_match_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        # The task number is the salt: unlike a random one it survives a retry, unlike a row hash it splits copies.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % pieces_of[_slot([column(key) for key in keys])])
-        equal.append(F.col("_salt") == F.col("_match_salt"))
+    elif not rows.isStreaming:
+        pieces = _pieces_per_slot(rows if keys_from is None else keys_from, keys)
+        if max(pieces) > 1:
+            rows, table = _salted(rows, table, twins, pieces)
+            equal.append(F.col("_salt") == F.col("_match_salt"))
     return rows.join(table, equal, how).drop("_salt", "_match_salt", *twins.values())
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, twins: Mapping[str, str], pieces: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Each of ``rows`` in one of its slot's pieces, and each row of ``table`` copied to all of them."""
+    pieces_of = constant_array(pieces, "bigint")
+    copies = pieces_of[_slot([F.col(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()])]
+    # The task number is the salt: unlike a random one it survives a retry, and unlike a row hash it splits copies.
+    salt = F.spark_partition_id() % pieces_of[_slot([column(key) for key in twins])]
+    return rows.withColumn("_salt", salt), table.withColumn("_match_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+
+
 def _slot(key: Sequence[Column]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(KEY_SLOTS)).cast("int")
 

@@ -15,9 +15,10 @@ from tablewright.plans.complaints.warehouse import FACT_SOURCES, SURROGATE_KEYS,
 from tablewright.sources.csv_files import LINE
 from tablewright.sources.deliveries import REPLAY_BATCHES
 from tablewright.sources.keyed_table import KeyedTable
-from tablewright.workspace import scratch_folder, stash, together
+from tablewright.workspace import columnar, scratch_folder, stash, together
 
 _FACT = "complaint_id string, line_no bigint, product_id bigint, channel_id bigint, date_received string"
+_SET_ASIDE = "line_no bigint, product string, channel string, date_received string"
 _COUNTS = "product_id bigint, channel_id bigint, complaints_count bigint"
 _DIMENSIONS = "dimension string, id bigint, name string"
 
@@ -30,9 +31,9 @@ class IncrementalStar:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.dimensions = KeyedTable(spark, f"{folder}/dimensions", _DIMENSIONS, ["dimension", "name"])
+        self.dimensions = KeyedTable(spark, f"{folder}/dimensions", _DIMENSIONS, ["dimension", "id"], append_only=True)
         self.fact = KeyedTable(spark, f"{folder}/fact", _FACT, ["complaint_id"])
-        self.set_aside = KeyedTable(spark, f"{folder}/set_aside", _FACT, [LINE])
+        self.set_aside = KeyedTable(spark, f"{folder}/set_aside", _SET_ASIDE, [LINE])
         self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, list(SURROGATE_KEYS.values()))
 
     def merge(self, delivery: DataFrame, number: int) -> None:
@@ -48,26 +49,23 @@ class IncrementalStar:
         if begun not in (done, number):
             raise ValueError(f"Delivery {begun} was stopped half-way; merge it again before delivery {number}")
         require_columns(delivery, LINE, "complaint_id", "date_received")
-        rows = fact_columns(delivery)
-        new_names = build_dimensions(rows, list(SURROGATE_KEYS), LINE, known=self.dimensions.read(before=number))
-        self.dimensions.upsert(new_names, number)
-        facts = stash(to_fact(rows, self.dimensions.read(before=number + 1)), "delivery")
-        changes, _ = together(
+        rows = columnar(fact_columns(delivery))
+        known = self.dimensions.read(before=number)
+        changes, *_ = together(
             self.spark,
-            lambda: self._newer_than_stored(facts.where("complaint_id IS NOT NULL"), number),
-            lambda: self.set_aside.upsert(facts.where("complaint_id IS NULL"), number),
+            lambda: self._newer_than_stored(rows.where("complaint_id IS NOT NULL"), number),
+            lambda: self.dimensions.upsert(build_dimensions(rows, list(SURROGATE_KEYS), LINE, known), number),
+            lambda: self.set_aside.upsert(rows.where("complaint_id IS NULL"), number),
         )
-        self.fact.upsert(changes, number)
-        moves = changes.selectExpr(
-            "stack(2, product_id, channel_id, 1L, stored.product_id, stored.channel_id, -1L)"
-            " AS (product_id, channel_id, complaints_count)"
-        )
-        self.counts.add(moves.dropna(), number)
+        facts = self.fact.upsert(to_fact(changes, self.dimensions.read(before=number + 1)), number)
+        added = facts.selectExpr("product_id", "channel_id", "1L AS complaints_count")
+        replaced = changes.selectExpr("stored.product_id", "stored.channel_id", "-1L AS complaints_count")
+        self.counts.add(added.unionByName(replaced).dropna(), number)
 
-    def _newer_than_stored(self, facts: DataFrame, number: int) -> DataFrame:
+    def _newer_than_stored(self, rows: DataFrame, number: int) -> DataFrame:
         """Each complaint's latest row, if it is later than the ``stored`` one that it then replaces."""
-        latest = dedup_by_key(facts, ["complaint_id"], LINE, keep="last")
-        stored = self.fact.read(before=number, matching=facts).select("complaint_id", F.struct("*").alias("stored"))
+        latest = dedup_by_key(rows, ["complaint_id"], LINE, keep="last")
+        stored = self.fact.read(before=number, matching=rows).select("complaint_id", F.struct("*").alias("stored"))
         newer = latest.join(stored, "complaint_id", "left").where("stored IS NULL OR line_no > stored.line_no")
         return stash(newer, "changes")
 

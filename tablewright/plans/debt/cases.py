@@ -10,11 +10,13 @@ from tablewright.operators.aggregates import collect_ordered
 from tablewright.operators.joins import anti_join, join_chain, join_roles, lookup
 from tablewright.operators.ordering import ascending, number_within
 from tablewright.plans.debt.tables import TOTAL_TYPE, DebtTables
-from tablewright.sources.json_files import read_json, write_json
+from tablewright.sources.json_files import write_json
 from tablewright.sources.tables import Warehouse
-from tablewright.workspace import scratch_folder, spread, stash
+from tablewright.workspace import scratch_folder, spread, stash, together
 
 COMPONENT_ORDER = ("date", "type_id", "component_id")
+# The most components in one record of the ledger, about six megabytes of text.
+PAGE_SIZE = 100_000
 
 
 def _parties(tables: DebtTables) -> DataFrame:
@@ -31,47 +33,61 @@ def _parties(tables: DebtTables) -> DataFrame:
     )
 
 
-def _described_components(tables: DebtTables, cases: DataFrame) -> DataFrame:
-    """The components of ``cases`` with their texts. Those of other cases, however many, are never gathered."""
-    listed = lookup(spread(tables.components), cases.select("case_id"), "case_id", "left_semi")
+def _named_components(tables: DebtTables) -> DataFrame:
     types, currencies = tables.names("type_id", "type"), tables.names("currency_id", "currency")
+    return join_chain(tables.components, (types, "type_id"), (currencies, "currency_id"))
+
+
+def _claims(components: DataFrame) -> DataFrame:
     amount, day = format_amount(F.col("amount"), 6), format_day(F.col("date"))
-    text = format_text("%s, [%s, %s], %s", "type", amount, "currency", day).alias("component")
-    named = join_chain(listed, (types, "type_id"), (currencies, "currency_id"))
-    return named.select("case_id", *COMPONENT_ORDER, "amount", text)
+    text = format_text("%s, [%s, %s], %s", "type", amount, "currency", day)
+    return components.groupBy("case_id", "page").agg(
+        F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"),
+        collect_ordered(text, COMPONENT_ORDER).alias("components"),
+    )
 
 
-def ledger(tables: DebtTables) -> DataFrame:
+def ledger_pages(tables: DebtTables, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each case with its parties, their countries, both agencies, its total and the ordered list of its components.
 
-    Only cases and components whose references all resolve appear, and the total adds up across currencies. A case's
-    list is one value and so has to fit one task; ``ledger_lines`` holds the same texts without that limit.
+    Only cases and components whose references all resolve appear, and the total adds up across currencies. A case
+    with more than ``page_size`` components continues over several rows, numbered by ``page``, each with the case's
+    whole total. So no task gathers more than a page, however much of the table one case holds.
     """
-    cases = stash(_parties(tables), "parties")
-    claims = (
-        _described_components(tables, cases)
-        .groupBy("case_id")
-        .agg(
-            F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"),
-            collect_ordered(F.col("component"), COMPONENT_ORDER).alias("components"),
-        )
+    components = _named_components(tables)
+    sizes = components.groupBy("case_id").agg(F.count("*").alias("n"), F.sum("amount").alias("case_total"))
+    cases, long_cases = together(
+        components.sparkSession,
+        lambda: stash(_parties(tables), "parties"),
+        lambda: stash(sizes.where(F.col("n") > page_size).drop("n"), "long-cases"),
     )
-    return cases.join(claims, "case_id")
+    if long_cases.isEmpty():
+        return cases.join(_claims(spread(components).withColumn("page", F.lit(1))), "case_id")
+
+    short, long = (lookup(components, long_cases, "case_id", how) for how in ("left_anti", "left_semi"))
+    numbered = number_within(long, ["case_id"], [ascending(name) for name in COMPONENT_ORDER], "line")
+    paged = _claims(numbered.withColumn("page", F.expr(f"int((line - 1) div {page_size}) + 1")))
+    headed = lookup(paged, stash(cases.join(long_cases, "case_id"), "parties"), "case_id", keys_from=components)
+    long_pages = headed.withColumn("total_amount", F.col("case_total").cast(TOTAL_TYPE)).drop("case_total")
+    return cases.join(_claims(short.withColumn("page", F.lit(1))), "case_id").unionByName(long_pages)
 
 
-def ledger_lines(tables: DebtTables) -> DataFrame:
-    """The ledger's components as rows, each with its place ``line`` in its case's list, for cases of any size."""
-    listed = _described_components(tables, stash(_parties(tables).select("case_id"), "cases"))
-    numbered = number_within(listed, ["case_id"], [ascending(name) for name in COMPONENT_ORDER], "line")
-    return numbered.select("case_id", "line", "component_id", "component")
+def join_pages(pages: DataFrame) -> DataFrame:
+    """One row per case with its complete list. That list is one value, so each case has to fit a task for this."""
+    continued = stash(pages.where("page = 2").select("case_id"), "long-cases")
+    if continued.isEmpty():
+        return pages.drop("page")
+    heading = pages.drop("page", "components").columns
+    whole_list = F.flatten(collect_ordered(F.col("components"), ["page"])).alias("components")
+    joined = lookup(pages, continued, "case_id", "left_semi").groupBy(heading).agg(whole_list)
+    return lookup(pages, continued, "case_id", "left_anti").drop("page").unionByName(joined)
 
 
 def write_ledger(tables: DebtTables, output: str, layout: str = "compact") -> DataFrame:
-    """Replace ``ledger.json`` in ``output`` by files that hold the ledger in case order, and return what they hold."""
-    records = ledger(tables)
-    path = f"{output}/ledger.json"
-    write_json(records.orderBy("case_id"), path, layout)
-    return read_json(records.sparkSession, path, records.schema, layout)
+    """Replace ``ledger.json`` in ``output`` by files that hold ``ledger_pages`` in case order, and return the pages."""
+    pages = stash(ledger_pages(tables), "ledger")
+    write_json(pages.orderBy("case_id", "page"), f"{output}/ledger.json", layout)
+    return pages
 
 
 def features(tables: DebtTables) -> DataFrame:
@@ -103,13 +119,13 @@ def store_features(tables: DebtTables, warehouse: Warehouse) -> DataFrame:
 
 
 def case_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the ledger as JSON to a scratch folder and return what the export holds."""
-    return write_ledger(DebtTables.in_folder(spark, data_dir), scratch_folder(spark, "ledger"))
+    """Export the ledger as JSON to a scratch folder, and return it with one row per case."""
+    return join_pages(write_ledger(DebtTables.in_folder(spark, data_dir), scratch_folder(spark, "ledger")))
 
 
-def case_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ledger_lines`` of the tables in ``data_dir``."""
-    return ledger_lines(DebtTables.in_folder(spark, data_dir))
+def case_ledger_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger in pages of a hundred components, as a screen or a letter shows it."""
+    return ledger_pages(DebtTables.in_folder(spark, data_dir), page_size=100)
 
 
 def closed_unpaid_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ _LEDGER = f"""{CASE_FACTS},
 listed AS (
     SELECT r.id AS case_id, creditor.party_name AS creditor_name, creditor.country AS creditor_country,
            debtor.party_name AS debtor_name, debtor.country AS debtor_country, sender.notas_conf AS sender_agency,
-           r.agency AS receiver_agency, c.id AS component_id, monto,
+           r.agency AS receiver_agency, monto,
            row_number() OVER (PARTITION BY r.id ORDER BY fecha NULLS LAST, tipo, c.id) AS line,
            concat(t.nombre_es, ', [', {amount_text("monto")}, ', ', d.nombre_es, '], ', strftime(fecha, '%d-%m-%Y'))
                AS component
@@ -108,10 +108,13 @@ listed AS (
     JOIN componentes c ON proceso = r.id JOIN catalogos t ON t.id = tipo JOIN catalogos d ON d.id = divisa
 )"""
 CASE_LEDGER = f"""{_LEDGER}
-SELECT * EXCLUDE (component_id, monto, line, component), sum(monto) AS total_amount,
+SELECT * EXCLUDE (monto, line, component), sum(monto) AS total_amount,
        list(component ORDER BY line) AS components
 FROM listed GROUP BY ALL"""
-CASE_LEDGER_LINES = f"{_LEDGER} SELECT case_id, line, component_id, component FROM listed"
+CASE_LEDGER_PAGES = f"""{_LEDGER}
+SELECT * EXCLUDE (monto, line, component), list(component ORDER BY line) AS components
+FROM (SELECT *, ceil(line / 100)::INT AS page, sum(monto) OVER (PARTITION BY case_id) AS total_amount FROM listed)
+GROUP BY ALL"""
 
 _CLAIMS = "(SELECT proceso AS id, count(*) AS n, sum(monto) AS total_amount FROM componentes GROUP BY ALL)"
 CASE_FEATURES = f"""{CASE_FACTS}

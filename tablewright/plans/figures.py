@@ -13,6 +13,7 @@ from tablewright.operators.columns import drop_incomplete, require_columns
 from tablewright.operators.correlation import correlation_candidates, correlation_matrix, square_matrix
 from tablewright.operators.distribution import Distribution
 from tablewright.sources.csv_files import LINE, write_reports
+from tablewright.workspace import columnar
 
 
 def write_figure_tables(
@@ -23,6 +24,7 @@ def write_figure_tables(
     ``columns`` default to the numeric ones that are neither flags nor identifiers. Boxes and points are split ``by`` a
     class, and the first column is scattered against each of the others.
     """
+    rows = columnar(rows)
     columns = list(columns or correlation_candidates(rows.drop(LINE, by)))
     require_columns(rows, by, *columns)
     overall = Distribution.of_columns(rows, columns)

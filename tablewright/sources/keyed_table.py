@@ -26,12 +26,15 @@ class KeyedTable:
     An upsert writes only its own rows, so its cost follows the batch and not the table; a read takes each key's
     latest row. After ``max_versions`` folders, the next upsert writes a full snapshot. A version counts only once its
     marker is there, and writing it again replaces it. Superseded folders are left in place for running readers.
+
+    A table is ``append_only`` if no key is ever written twice, and reading it then needs no shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    append_only: bool = False
     max_versions: int = 16
 
     def last_version(self) -> int | None:
@@ -44,12 +47,7 @@ class KeyedTable:
         rows = self._stored(versions)
         if matching is not None:
             rows = rows.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        latest = dedup_by_key(rows, self.keys, "version", keep="last") if len(versions) > 1 else rows
-        return latest.select(*self._columns)
-
-    def keys_before(self, version: int) -> DataFrame:
-        """The keys stored before ``version``, some possibly more than once. Unlike ``read``, this needs no shuffle."""
-        return self._stored(self._versions_in_use(version)).select(*self.keys)
+        return (self._latest(rows) if len(versions) > 1 else rows).select(*self._columns)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows``, which have distinct keys, as ``version``, and return the stored copy of them."""
@@ -58,7 +56,7 @@ class KeyedTable:
             return self._write(rows, version, CHANGES)
         changes = stash(rows.select(*self._columns), "changes")
         both = self._stored(earlier).unionByName(changes.withColumn("version", F.lit(version)))
-        self.replace(dedup_by_key(both, self.keys, "version", keep="last"), version)
+        self.replace(self._latest(both), version)
         return changes
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
@@ -80,6 +78,9 @@ class KeyedTable:
     def _columns(self) -> list[str]:
         return self._struct.names
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows if self.append_only else dedup_by_key(rows, self.keys, "version", keep="last")
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 

@@ -32,7 +32,7 @@ def cases_table(spark: SparkSession, output: str) -> KeyedTable:
 def track_cases(tables: DebtTables, inbox: Inbox, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each case's entry count, first payment, default flag and latest status; of one day, the highest status."""
     spark = tables.statuses.sparkSession
-    entries = rename_log(inbox.stream(spark)).where("case_id IS NOT NULL").join(tables.statuses, "status_id")
+    entries = lookup(rename_log(inbox.stream(spark)).where("case_id IS NOT NULL"), tables.statuses, "status_id")
     latest = F.max(F.when(F.col("date").isNotNull(), F.struct("date", "status_id")))
     cases = entries.groupBy("case_id").agg(
         F.count("*").alias("n_entries"),
@@ -72,7 +72,7 @@ def track_closing_times(tables: DebtTables, inbox: Inbox, output: str, every: st
         moves = lookup(moves, tables.agencies.select("agency_id"), "agency_id")
         together(spark, lambda: spans.upsert(changes, batch), lambda: totals.add(moves, batch))
 
-    payments = rename_log(inbox.stream(spark)).join(tables.statuses.where("is_paid"), "status_id", "left_semi")
+    payments = lookup(rename_log(inbox.stream(spark)), tables.statuses.where("is_paid"), "status_id", "left_semi")
     return start(payments, store, output, every)
 
 
@@ -94,19 +94,20 @@ def count_by_month(tables: DebtTables, inbox: Inbox, output: str, every: str | N
     """
     spark = tables.statuses.sparkSession
     key = ["month_start", "status_class", "case_id"]
-    counted = KeyedTable(spark, f"{output}/counted", "month_start date, status_class string, case_id bigint", key)
+    schema = "month_start date, status_class string, case_id bigint"
+    counted = KeyedTable(spark, f"{output}/counted", schema, key, append_only=True)
     months = monthly_table(spark, output)
 
     def store(entries: DataFrame, batch: int) -> None:
         activity = stash(entries.groupBy(*key).agg(F.count("*").alias("n_entries")), "activity")
         touched = F.col("month_start").between(*activity.agg(F.min("month_start"), F.max("month_start")).collect()[0])
-        earlier = counted.keys_before(batch).where(touched)
+        earlier = counted.read(before=batch).where(touched)
         new_cases = counted.upsert(activity.where("case_id IS NOT NULL").join(earlier, key, "left_anti"), batch)
         amounts = activity.unionByName(new_cases.withColumn("n_cases", F.lit(1)), allowMissingColumns=True)
         months.add(amounts.fillna(0, ["n_entries", "n_cases"]), batch)
 
     classes = tables.statuses.select("status_id", "status_class").where("status_class IS NOT NULL")
-    dated = rename_log(inbox.stream(spark)).where("date IS NOT NULL").join(classes, "status_id")
+    dated = lookup(rename_log(inbox.stream(spark)).where("date IS NOT NULL"), classes, "status_id")
     return start(dated.withColumn("month_start", F.trunc("date", "month")), store, output, every)
 
 

@@ -64,7 +64,7 @@ def profile_columns(spark: SparkSession, inbox: Inbox, output: str, every: str |
 
 
 def stream_survey_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the survey as deliveries in no particular order, and return the final table of respondents."""
+    """Replay the survey as deliveries, and return the final table of respondents."""
     output = scratch_folder(spark, "respondents")
     inbox = Inbox.replaying(survey_table(spark, data_dir).select(LINE, *INPUT_COLUMNS))
     track_respondents(spark, inbox, output).awaitTermination()

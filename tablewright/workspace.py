@@ -85,6 +85,11 @@ def is_parquet_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
+def columnar(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is cheap to read several times: as they are if from Parquet, otherwise stored once."""
+    return rows if is_parquet_scan(rows) else stash(rows)
+
+
 def useful_tasks(rows: DataFrame, share: float = 1.0) -> int:
     """How many tasks ``rows``, or a ``share`` of them, can keep busy, up to the number of cores."""
     worthwhile = int(share * min(estimated_bytes(rows), input_bytes(rows))) // MIN_TASK_BYTES

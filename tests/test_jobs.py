@@ -11,12 +11,13 @@ import pytest
 from tablewright.cli import main
 from tablewright.operators.columns import MissingColumnsError
 from tablewright.plans.complaints.incremental import IncrementalStar
-from tablewright.plans.debt import agencies, snapshot, sql
+from tablewright.plans.debt import agencies, cases, snapshot, sql
 from tablewright.plans.debt.tables import SCHEMAS, DebtTables
 from tablewright.sources.databases import Database
 from tablewright.sources.tables import Warehouse
 from tablewright.streaming.complaints import counts_table
-from tests.support import assert_same_rows, part_texts, read_report, sql_result
+from tablewright.workspace import stash
+from tests.support import assert_same_rows, assert_same_table, part_texts, read_report, settings, sql_result
 
 
 @pytest.fixture
@@ -136,12 +137,19 @@ def test_an_empty_section_says_so(frame, tmp_path):
     assert list(json.loads((tmp_path / "agency_report.json").read_text()).values()) == [[], [], []]
 
 
-def test_the_ledger_is_in_case_order(run, rough_dir, as_if_large):
-    parts = part_texts(run("case-ledger", rough_dir, "--layout", "indented") / "ledger.json")
+def test_the_ledger_is_in_case_order(spark, run, rough_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = part_texts(run("case-ledger", rough_dir, "--layout", "indented") / "ledger.json")
     found = [(record["case_id"], record["components"]) for part in parts for record in json.loads(part)]
     assert len(parts) > 1 and found == sorted((row[0], row[-1]) for row in sql_result(sql.CASE_LEDGER, rough_dir)[1])
 
 
+def test_pages_join_up_to_the_ledger(spark, rough_dir):
+    pages = stash(cases.ledger_pages(DebtTables.in_folder(spark, rough_dir), page_size=3))
+    assert pages.selectExpr("max(size(components))").collect() == [(3,)]
+    assert_same_table(cases.join_pages(pages).toArrow(), sql_result(sql.CASE_LEDGER, rough_dir))
+
+
 def test_a_load_stops_at_a_failing_table_unless_told_to_go_on(spark, data_dir, tmp_path):
     source, warehouse = tmp_path / "source", Warehouse(spark, "failing_load", str(tmp_path / "warehouse"))
     source.mkdir()
