@@ -142,7 +142,7 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> Linea
     if 0 in sizes:
         return LinearModel.of(features, None)
     # MLlib averages the loss, so the same minimum needs the penalty divided by the number of rows.
-    estimator = LogisticRegression(regParam=1 / sum(sizes), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-10)
+    estimator = LogisticRegression(regParam=1 / sum(sizes), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-7)
     fitted = estimator.fit(with_feature_vector(train, features, label))
     return LinearModel.of(features, [fitted.intercept, *fitted.coefficients])
 
@@ -150,7 +150,7 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> Linea
 def refine_logistic(model: LinearModel, train: DataFrame, label: str) -> LinearModel:
     """One Newton step from a ``fit_logistic`` result, for when the coefficients themselves are reported.
 
-    The optimizer stops at about seven correct digits; the step doubles them at the cost of one scan.
+    The optimizer stops at about six correct digits; the step doubles them at the cost of one scan.
     """
     if model.intercept is None:
         return model

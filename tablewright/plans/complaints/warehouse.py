@@ -151,7 +151,7 @@ def complaints_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaints_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``complaint_id_violations`` of the complaints in ``data_dir``."""
+    """The repeated and missing complaint ids, which keep that column from being the fact's primary key."""
     return complaint_id_violations(complaint_columns(spark, data_dir, "complaint_id"))
 
 

@@ -45,5 +45,5 @@ def convert_books(files: DataFrame, output: str) -> DataFrame:
 
 
 def books_convert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``convert_books`` on the catalogs in ``data_dir``, into a scratch folder."""
+    """Convert the catalogs to CSV, JSON and XML in a scratch folder, and return each book's six fields."""
     return convert_books(read_table(spark, data_dir, "book_files"), scratch_folder(spark, "books"))

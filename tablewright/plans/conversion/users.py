@@ -85,17 +85,17 @@ def write_users_xml(files: DataFrame, output: str) -> DataFrame:
 
 
 def users_convert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``convert_users`` on the user files in ``data_dir``, into a scratch folder."""
+    """Convert the user files to CSV, JSON and XML in a scratch folder, and return the fifteen selected fields."""
     return convert_users(read_table(spark, data_dir, "user_files"), scratch_folder(spark, "users"))
 
 
 def users_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``flatten_users`` on the user files in ``data_dir``, into a scratch folder."""
+    """Flatten the user files, whatever keys they have, to a scratch CSV, and return every leaf with its path."""
     return flatten_users(read_table(spark, data_dir, "user_files"), scratch_folder(spark, "users"))
 
 
 def users_to_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``write_users_xml`` on the user files in ``data_dir``, into a scratch folder."""
+    """Write the user files' records as XML to a scratch folder, and return each record's element."""
     return write_users_xml(read_table(spark, data_dir, "user_files"), scratch_folder(spark, "users"))
 
 

@@ -126,7 +126,7 @@ def top_agencies_unpaid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agency_closing_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``closing_spread`` of the tables in ``data_dir``."""
+    """The quartiles, whiskers and outlying cases that each agency's mean closing time hides."""
     return closing_spread(DebtTables.in_folder(spark, data_dir))
 
 

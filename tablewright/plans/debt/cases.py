@@ -129,7 +129,7 @@ def case_ledger_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_unpaid_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``written_off`` of the tables in ``data_dir``."""
+    """The cases that were closed without full payment, as a list for following up."""
     return written_off(DebtTables.in_folder(spark, data_dir))
 
 

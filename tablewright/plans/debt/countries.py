@@ -143,27 +143,27 @@ def read_country_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def defaults_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``defaults_ranking`` of the tables in ``data_dir``."""
+    """Where collection fails most: countries by their debtors in default, with the amount at stake."""
     return defaults_ranking(DebtTables.in_folder(spark, data_dir))
 
 
 def closing_delay_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``delay_ranking`` of the tables in ``data_dir``."""
+    """Where debtors are slowest: countries by the mean days until a case is paid in full."""
     return delay_ranking(DebtTables.in_folder(spark, data_dir))
 
 
 def top_components_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``leading_component_types`` of the tables in ``data_dir``."""
+    """What is most often owed in each debtor country."""
     return leading_component_types(DebtTables.in_folder(spark, data_dir))
 
 
 def defaults_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``defaults_per_currency`` of the tables in ``data_dir``."""
+    """Each debtor country's claimed and defaulted amounts, without adding one currency to another."""
     return defaults_per_currency(DebtTables.in_folder(spark, data_dir))
 
 
 def country_debt_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``flows_between_countries`` of the tables in ``data_dir``."""
+    """How cases end for each pair of creditor's and debtor's country."""
     return flows_between_countries(DebtTables.in_folder(spark, data_dir))
 
 

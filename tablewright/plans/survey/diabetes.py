@@ -67,7 +67,9 @@ def write_view(spark: SparkSession, source: str, output: str) -> DataFrame:
     """From survey CSV files, replace ``features.csv`` and ``scaling.parquet`` in ``output``; return the view."""
     view, scaler = build_view(read_survey(spark, source, INPUT_COLUMNS))
     path = f"{output}/features.csv"
-    together(spark, lambda: write_csv(view, path), lambda: scaler.save(spark, f"{output}/scaling.parquet"))
+    together(
+        spark, lambda: write_csv(view, path, keep_empty=True), lambda: scaler.save(spark, f"{output}/scaling.parquet")
+    )
     return read_view(spark, path)
 
 
@@ -200,7 +202,7 @@ def diabetes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diabetes_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``compare_models`` on the view of the survey in ``data_dir``."""
+    """Three classifiers' scores for every row of the view, to compare them on one shared hold-out."""
     view, _ = build_view(survey_table(spark, data_dir))
     return compare_models(view, scratch_folder(spark, "diabetes-comparison"))
 

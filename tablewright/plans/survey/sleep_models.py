@@ -155,10 +155,10 @@ def sleep_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sleep_burden_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``classify_burden`` on the cohort of the survey in ``data_dir``."""
+    """Each cohort member's chance of a high mental-health burden, learned from sleep, age and gender."""
     return classify_burden(_cohort(spark, data_dir), scratch_folder(spark, "sleep-burden"))
 
 
 def sleep_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``segment_cohort`` on the cohort of the survey in ``data_dir``."""
+    """The cohort in four segments of similar sleep, age and bad days."""
     return segment_cohort(_cohort(spark, data_dir), scratch_folder(spark, "sleep-segments"))

@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM interprets methods above 8,000 bytes, which whole-stage code for a wide table easily exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs repeat the same few stages many times; these let them share compiled, and so warmed-up, code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,7 +37,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
-        """A new warehouse that lasts as long as the application."""
+        """A new warehouse whose files last as long as the application."""
         folder = scratch_folder(spark, label)
         return cls(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder)
 

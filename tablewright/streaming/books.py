@@ -53,7 +53,7 @@ def conversion_status(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_books_convert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the catalogs in several batches, and return the final ``conversion_status``."""
+    """Replay the catalogs in several batches, and return what became of each file."""
     output = scratch_folder(spark, "catalogs")
     convert_catalogs(spark, Inbox.replaying(read_table(spark, data_dir, "book_files")), output).awaitTermination()
     return conversion_status(spark, output)

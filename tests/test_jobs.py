@@ -13,6 +13,7 @@ from tablewright.operators.columns import MissingColumnsError
 from tablewright.plans.complaints.incremental import IncrementalStar
 from tablewright.plans.debt import agencies, cases, snapshot, sql
 from tablewright.plans.debt.tables import SCHEMAS, DebtTables
+from tablewright.plans.survey import diabetes
 from tablewright.sources.databases import Database
 from tablewright.sources.tables import Warehouse
 from tablewright.streaming.complaints import counts_table
@@ -102,6 +103,12 @@ def test_the_diabetes_study(run, survey_csv):
     assert len(scores) > 300 and scores.probability.between(0, 1).all()
 
 
+def test_a_blank_gender_stays_an_empty_text_in_the_written_view(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(",".join(diabetes.INPUT_COLUMNS) + "\nyes, ,0,20,1,100,7,5,no\n")
+    (row,) = diabetes.write_view(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")).collect()
+    assert (row.gender, row.age_z, row.bmi_ageratio_z, row.alcohol_cat) == ("", None, None, "medio")
+
+
 def test_country_documents(run, rough_dir):
     run("country-reports", rough_dir)
     output = run("country-reports", rough_dir)
