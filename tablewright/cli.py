@@ -7,6 +7,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 from typing import Any, NamedTuple
@@ -23,11 +24,12 @@ from tablewright.plans.debt import agencies, amounts, cases, countries, snapshot
 from tablewright.plans.debt.tables import SCHEMAS, DebtTables
 from tablewright.plans.survey import behavior, diabetes, exploration, sleep, sleep_models
 from tablewright.plans.survey.source import read_survey
-from tablewright.session import build_session
+from tablewright.session import build_session, sized_shuffles
 from tablewright.sources import json_files
 from tablewright.sources.csv_files import read_csv, write_csv
 from tablewright.sources.databases import Database, DatabaseWarehouse
 from tablewright.sources.deliveries import Inbox
+from tablewright.sources.filesystem import stored_bytes
 from tablewright.sources.tables import Warehouse
 from tablewright.sources.text_files import read_documents
 from tablewright.streaming import status_log
@@ -229,11 +231,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     call = build_parser().parse_args(arguments, namespace=Call())
+    job = JOBS[call.job]
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
     call.spark = SparkSession.getActiveSession() or build_session(f"tablewright {call.job}")
+    # A database has no size on disk, and what a stream will receive cannot be told from its first files.
+    measurable = not call.source.startswith("jdbc:") and "--every" not in job.options
     try:
-        JOBS[call.job].run(call)
+        with sized_shuffles(call.spark, stored_bytes(call.spark, call.source)) if measurable else nullcontext():
+            job.run(call)
     except (FileNotFoundError, MissingColumnsError) as problem:
         print(problem, file=sys.stderr)
         return 1

@@ -19,8 +19,10 @@ from tablewright.operators.json_records import (
     without_indentation,
     xml_view,
 )
+from tablewright.operators.nested import flatten, select_nested
 from tablewright.sources.csv_files import write_csv, write_maps_as_csv
 from tablewright.sources.formats import Exports
+from tablewright.sources.json_files import read_json_records, write_json
 from tablewright.sources.tables import read_table
 from tablewright.sources.xml_files import INDENT, write_xml_elements
 from tablewright.workspace import scratch_folder, stash, together
@@ -33,6 +35,7 @@ SHAPE = """
     address struct<street string, suite string, city string, zipcode string, geo struct<lat string, lng string>>,
     company struct<name string, catchPhrase string, bs string>
 """
+CONTACT_SHAPE = "id bigint, name string, email string, address struct<city string>, company struct<name string>"
 
 
 def _parse(files: DataFrame, views: Mapping[str, View]) -> DataFrame:
@@ -84,6 +87,14 @@ def write_users_xml(files: DataFrame, output: str) -> DataFrame:
     return records.select("file_id", "record_no", F.regexp_count("xml", F.lit("<[^/]")).alias("n_elements"), "xml")
 
 
+def contact_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Each user's name, email, city and company in flat columns, from JSON files that all follow ``SHAPE``.
+
+    The converted JSON does, so it can be read by Spark's own typed reader with no Python in between.
+    """
+    return flatten(select_nested(read_json_records(spark, path, ENVELOPE, SHAPE), CONTACT_SHAPE))
+
+
 def users_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the user files to CSV, JSON and XML in a scratch folder, and return the fifteen selected fields."""
     return convert_users(read_table(spark, data_dir, "user_files"), scratch_folder(spark, "users"))
@@ -102,3 +113,11 @@ def users_to_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user files that no conversion accepts, each with the reason."""
     return rejected_files(parse_json_files(read_table(spark, data_dir, "user_files"), ENVELOPE, {}))
+
+
+def users_contact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the users' selected fields as JSON to a scratch folder, and read a flat contact list from that."""
+    parsed = parse_json_files(read_table(spark, data_dir, "user_files"), ENVELOPE, {"fields": fields_view(SHAPE)})
+    path = scratch_folder(spark, "users")
+    write_json(accepted_records(parsed).select("fields.*"), path, "compact")
+    return contact_sheet(spark, path)

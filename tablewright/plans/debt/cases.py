@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import format_amount, format_day, format_text
 from tablewright.operators.aggregates import collect_ordered
+from tablewright.operators.columns import select_by_type
 from tablewright.operators.joins import anti_join, join_chain, join_roles, lookup
 from tablewright.operators.ordering import ascending, number_within
+from tablewright.operators.profiling import describe_numeric
 from tablewright.plans.debt.tables import TOTAL_TYPE, DebtTables
 from tablewright.sources.json_files import write_json
 from tablewright.sources.tables import Warehouse
@@ -136,3 +138,10 @@ def closed_unpaid_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the case features in a scratch warehouse and return the stored table."""
     return store_features(DebtTables.in_folder(spark, data_dir), Warehouse.scratch(spark, "cases"))
+
+
+def case_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a typical case looks like: the distribution of log entries, components, amount and days to payment."""
+    measures = select_by_type(features(DebtTables.in_folder(spark, data_dir)).drop("case_id"))
+    figures = ["n", "missing_pct", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
+    return describe_numeric(stash(measures, "measures")).select("column_name", *figures)

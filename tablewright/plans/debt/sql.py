@@ -122,6 +122,16 @@ SELECT id AS case_id, n_entries, coalesce(n, 0) AS n_components, total_amount, s
        days AS days_to_paid, in_default, if(paid, 'paid', if(cerrado, 'closed_unpaid', 'open')) AS outcome
 FROM facts LEFT JOIN {_CLAIMS} USING (id)"""
 
+CASE_FEATURE_SUMMARY = f"""
+SELECT column_name, count(x) AS n, 100 * (count(*) - n) / count(*) AS missing_pct, avg(x) AS mean,
+       stddev_samp(x) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+       quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+FROM (
+    SELECT unnest(['n_entries', 'n_components', 'total_amount', 'days_to_paid']) AS column_name,
+           unnest([n_entries, n_components, total_amount::DOUBLE, days_to_paid]) AS x
+    FROM ({CASE_FEATURES})
+) GROUP BY 1"""
+
 CLOSED_UNPAID_CASES = f"""{CASE_FACTS}
 SELECT id AS case_id, receptor AS agency_id, start_date, coalesce(n, 0) AS n_components, total_amount
 FROM facts LEFT JOIN {_CLAIMS} USING (id) WHERE cerrado AND NOT paid"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed input grows several times over in a shuffle, so this much of it makes a partition that a task can sort.
+INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(
     app_name: str = "tablewright", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,3 +37,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def sized_shuffles(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Run a job on ``input_bytes`` with a fitting number of shuffle partitions, unless the user has chosen one."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    partitions = max(input_bytes // INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, min(partitions, MAX_SHUFFLE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

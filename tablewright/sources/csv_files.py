@@ -27,8 +27,9 @@ from tablewright.workspace import stash, together
 # The column that gives the source order of a file's rows.
 LINE = "line_no"
 
-# Spark's defaults escape quotes by a backslash, trim values, and take every line break for the end of a record.
-READ_OPTIONS = {"escape": '"', "multiLine": True, "mode": "FAILFAST"}
+# By default Spark escapes quotes by a backslash, trims values, loses NUL characters within quotes, and takes every line
+# break for the end of a record.
+READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True, "mode": "FAILFAST"}
 WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Part files are numbered with five digits, so only this many sort by name as they do by number.

@@ -25,6 +25,12 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Input not found: {', '.join(absent)}")
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files in and under the paths that match a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(path) or [])
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, hadoop_path = _resolve(spark, path)

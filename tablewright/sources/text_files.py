@@ -13,6 +13,9 @@ from tablewright.operators.ordering import Order
 from tablewright.sources import filesystem
 from tablewright.workspace import scratch_folder
 
+# Most JSON and XML readers hold a whole document in memory, so no document gets more records than this.
+RECORDS_PER_FILE = 50_000
+
 
 def write_text(lines: DataFrame, path: str, text: Column | str, order: Order = ()) -> None:
     """Replace the single UTF-8 file ``path`` by one line per row, in ``order``. For reports that people read."""
@@ -24,7 +27,14 @@ def write_text(lines: DataFrame, path: str, text: Column | str, order: Order = (
     filesystem.copy_file(lines.sparkSession, part, path)
 
 
-def write_framed(records: DataFrame, path: str, opening: str, closing: str | None = None, separator: str = "") -> None:
+def write_framed(
+    records: DataFrame,
+    path: str,
+    opening: str,
+    closing: str | None = None,
+    separator: str = "",
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
     """Replace ``path`` by part files that each hold their share of a one-column frame between two fixed texts.
 
     Records stream through in their order, each on a new line and all but a file's last followed by ``separator``.
@@ -34,21 +44,30 @@ def write_framed(records: DataFrame, path: str, opening: str, closing: str | Non
         return pa.record_batch({"line": pa.array(texts, pa.string()).drop_null()})
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for texts in (batch.column(0).cast(pa.string()) for batch in batches if batch.num_rows):
-            yield lines(opening if last is None else last + separator)
-            yield pa.record_batch({"line": pc.binary_join_element_wise(texts[:-1], separator, "")})
-            last = texts[-1].as_py()
-        if last is not None:
-            yield lines(last, closing)
+        # The latest record is held back until it is known whether its file goes on.
+        held, written = None, 0
+        for batch in batches:
+            texts = batch.column(0).cast(pa.string())
+            while len(texts):
+                room = records_per_file - written % records_per_file
+                taken, texts = texts[:room], texts[room:]
+                if held is None:
+                    yield lines(opening)
+                else:
+                    yield lines(held, closing, opening) if room == records_per_file else lines(held + separator)
+                yield pa.record_batch({"line": pc.binary_join_element_wise(taken[:-1], separator, "")})
+                held, written = taken[-1].as_py(), written + len(taken)
+        if held is not None:
+            yield lines(held, closing)
         elif TaskContext.get().partitionId() == 0:
             yield lines(opening, closing)
 
     framed = records.toDF("line").mapInArrow(frame, "line string")
-    framed.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    rows_per_file = records_per_file + lines(opening, closing).num_rows
+    framed.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).text(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: its path as ``file_id`` and its bytes as ``body``, for a parser to decode."""
+    """One row per file that is not empty: its path as ``file_id`` and its bytes as ``body``, for a parser to decode."""
     filesystem.require(spark, path)
     return spark.read.format("binaryFile").load(path).selectExpr("path AS file_id", "content AS body")

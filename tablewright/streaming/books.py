@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +14,8 @@ from tablewright.sources.deliveries import Inbox
 from tablewright.sources.json_files import read_json, write_json
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import read_table
-from tablewright.streaming.runner import start
-from tablewright.workspace import scratch_folder, stash, together
+from tablewright.streaming.runner import replay, start
+from tablewright.workspace import stash, together
 
 _BOOK = ", ".join(["file_id bigint", "record_no int", *(f"{name} string" for name in FIELDS)])
 
@@ -54,6 +56,5 @@ def conversion_status(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_books_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the catalogs in several batches, and return what became of each file."""
-    output = scratch_folder(spark, "catalogs")
-    convert_catalogs(spark, Inbox.replaying(read_table(spark, data_dir, "book_files")), output).awaitTermination()
+    output = replay(read_table(spark, data_dir, "book_files"), partial(convert_catalogs, spark))
     return conversion_status(spark, output)

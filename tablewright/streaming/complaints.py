@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,7 @@ from tablewright.operators.cleaning import normalize_nulls
 from tablewright.plans.complaints.source import complaints_table
 from tablewright.sources.deliveries import Inbox
 from tablewright.sources.keyed_table import KeyedTable
-from tablewright.streaming.runner import start
-from tablewright.workspace import scratch_folder
+from tablewright.streaming.runner import replay, start
 
 
 def counts_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -29,6 +30,5 @@ def count_complaints(spark: SparkSession, inbox: Inbox, output: str, every: str
 
 def stream_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the complaints as CSV deliveries, and return the final counts."""
-    output = scratch_folder(spark, "complaint-counts")
-    count_complaints(spark, Inbox.replaying(complaints_table(spark, data_dir), "csv"), output).awaitTermination()
+    output = replay(complaints_table(spark, data_dir), partial(count_complaints, spark), "csv")
     return counts_table(spark, output).read()

@@ -7,6 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.session import sized_shuffles
+from tablewright.sources.deliveries import Inbox
+from tablewright.workspace import input_bytes, scratch_folder
+
 
 def start(
     stream: DataFrame, store: Callable[[DataFrame, int], object], output: str, every: str | None = None
@@ -18,3 +22,11 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
     return writer.trigger(**trigger).foreachBatch(store).start()
+
+
+def replay(rows: DataFrame, job: Callable[[Inbox, str], StreamingQuery], file_format: str = "parquet") -> str:
+    """Run a streaming ``job`` over a stored table, delivered in several batches, and return its scratch output."""
+    output = scratch_folder(rows.sparkSession, "replay")
+    with sized_shuffles(rows.sparkSession, input_bytes(rows)):
+        job(Inbox.replaying(rows, file_format), output).awaitTermination()
+    return output

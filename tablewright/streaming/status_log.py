@@ -6,6 +6,7 @@ Every job here reduces a batch to one row per key within each task first, so a c
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tablewright.operators.joins import lookup
 from tablewright.plans.debt.tables import DebtTables, rename_log
 from tablewright.sources.deliveries import Inbox
 from tablewright.sources.keyed_table import KeyedTable
-from tablewright.streaming.runner import start
-from tablewright.workspace import scratch_folder, stash, together
+from tablewright.streaming.runner import replay, start
+from tablewright.workspace import stash, together
 
 
 def cases_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -112,9 +113,8 @@ def count_by_month(tables: DebtTables, inbox: Inbox, output: str, every: str | N
 
 
 def _replay(job: Callable[[DebtTables, Inbox, str], StreamingQuery], spark: SparkSession, data_dir: str) -> str:
-    tables, output = DebtTables.in_folder(spark, data_dir), scratch_folder(spark, "status-log")
-    job(tables, Inbox.replaying(tables.read("bitacora")), output).awaitTermination()
-    return output
+    tables = DebtTables.in_folder(spark, data_dir)
+    return replay(tables.read("bitacora"), partial(job, tables))
 
 
 def stream_case_status(spark: SparkSession, data_dir: str) -> DataFrame:

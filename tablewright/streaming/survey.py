@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +17,7 @@ from tablewright.plans.survey.source import RESPONDENT, survey_table
 from tablewright.sources.csv_files import LINE
 from tablewright.sources.deliveries import Inbox
 from tablewright.sources.keyed_table import KeyedTable
-from tablewright.streaming.runner import start
-from tablewright.workspace import scratch_folder
+from tablewright.streaming.runner import replay, start
 
 
 def respondents_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -65,15 +66,13 @@ def profile_columns(spark: SparkSession, inbox: Inbox, output: str, every: str |
 
 def stream_survey_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the survey as deliveries, and return the final table of respondents."""
-    output = scratch_folder(spark, "respondents")
-    inbox = Inbox.replaying(survey_table(spark, data_dir).select(LINE, *INPUT_COLUMNS))
-    track_respondents(spark, inbox, output).awaitTermination()
+    output = replay(survey_table(spark, data_dir).select(LINE, *INPUT_COLUMNS), partial(track_respondents, spark))
     return respondents_table(spark, output).read()
 
 
 def stream_survey_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the survey as deliveries, and return the final profile."""
-    survey, output = survey_table(spark, data_dir), scratch_folder(spark, "profile")
-    profile_columns(spark, Inbox.replaying(survey), output).awaitTermination()
+    survey = survey_table(spark, data_dir)
+    output = replay(survey, partial(profile_columns, spark))
     counts = ["n_rows", "n_missing", "n_numbers"]
     return for_every_column(profile_table(spark, output).read(), text_columns(survey), zero=counts)

@@ -116,6 +116,10 @@ def test_the_sample_users_against_a_plain_reading(spark, larger_data_dir):
     assert sorted(values(users.users_rejected_files(spark, larger_data_dir), "file_id")) == sorted(rejected)
     fields = [(file_id, place, *map(leaves.get, USER_PATHS)) for file_id, place, leaves in flat]
     assert_same_rows(users.users_convert(spark, larger_data_dir), fields)
+    contact = ["address.city", "company.name", "email", "id", "name"]
+    sheet = users.users_contact_sheet(spark, larger_data_dir)
+    assert sheet.columns == contact
+    assert_same_rows(sheet, [list(map(leaves.get, contact)) for _, _, leaves in flat])
 
     paths = sorted({path for _, _, leaves in flat for path in leaves})
     cells = [

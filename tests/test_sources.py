@@ -31,7 +31,7 @@ def out(tmp_path):
 
 
 def test_csv_keeps_every_text(spark, frame, out):
-    texts = [*_awkward_texts('"\\,\n\r\t #aé😀'), "", None, "x" * 200_000]
+    texts = [*_awkward_texts('"\\,\n\r\t\x00 #aé😀', count=3000), "", None, "x" * 200_000]
     rows = frame("a string, id int, b string", *[(text, place, text) for place, text in enumerate(texts)])
     csv_files.write_csv(rows, out, keep_empty=True)
     assert_same_rows(csv_files.read_csv_typed(spark, out, rows.schema), rows.collect())
@@ -93,6 +93,15 @@ def test_every_json_part_is_an_array_and_the_parts_keep_the_order(spark, out, si
     assert [record["id"] for part in part_texts(out) for record in json.loads(part)] == list(range(size))
 
 
+@pytest.mark.parametrize(("size", "expected"), [(6, [3, 3]), (10, [3, 3, 3, 1])])
+def test_a_tasks_records_are_cut_into_complete_documents(spark, out, size, expected):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        records = spark.range(size, numPartitions=1).selectExpr("string(id)")
+        text_files.write_framed(records, out, "[", "]", ",", records_per_file=3)
+    documents = list(map(json.loads, part_texts(out)))
+    assert list(map(len, documents)) == expected and sum(documents, []) == list(range(size))
+
+
 def test_json_records_come_from_an_array_or_an_envelope(spark, tmp_path):
     (tmp_path / "a.json").write_text(' [{"id": 1},\n {"id": 2}]')
     (tmp_path / "b.json").write_text('{"page": 1, "users": [{"id": 3}]}')

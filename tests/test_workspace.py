@@ -4,6 +4,7 @@ import pytest
 
 from tablewright import workspace
 from tablewright.plans.debt.agencies import top_agencies_paid
+from tablewright.session import sized_shuffles
 from tests.support import physical_plan, settings
 
 
@@ -31,6 +32,17 @@ def test_only_an_input_that_few_tasks_can_read_is_spread(spark, tmp_path):
     assert ("Exchange" in physical_plan(one_row_group)) == (spark.sparkContext.defaultParallelism >= 4)
 
 
+@pytest.mark.parametrize(("chosen", "size", "expected"), [(None, 2**40, 2**14), (None, 10**14, 10**5), (7, 2**40, 7)])
+def test_shuffles_are_sized_from_the_input_unless_the_user_did(spark, chosen, size, expected):
+    name = "spark.sql.shuffle.partitions"
+    with settings(spark, {name: chosen or 1}):
+        if chosen is None:
+            spark.conf.unset(name)
+        with sized_shuffles(spark, size):
+            assert int(spark.conf.get(name)) == expected
+        assert spark.conf.get(name, None) == (chosen and str(chosen))
+
+
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert workspace.together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
