@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.columns import MissingColumnsError
 from tablewright.plans import cleaner, figures
 from tablewright.plans.complaints import incremental, warehouse
-from tablewright.plans.complaints.source import read_complaints
 from tablewright.plans.conversion import books, export, users
 from tablewright.plans.debt import agencies, amounts, cases, countries, snapshot
 from tablewright.plans.debt.tables import SCHEMAS, DebtTables
@@ -130,7 +129,11 @@ def _load_complaints(call: Call) -> None:
 
 
 def _merge_complaints(call: Call) -> None:
-    incremental.IncrementalStar(call.spark, call.output).merge(call.read(read_complaints), call.number)
+    incremental.IncrementalStar(call.spark, call.output).merge_csv(call.source, call.number)
+
+
+def _stream_books(call: Call) -> None:
+    convert_catalogs(call.spark, Inbox.of_documents(call.source), call.output, call.every).awaitTermination()
 
 
 def _score_screening(call: Call) -> None:
@@ -208,7 +211,7 @@ JOBS = {
     "stream-complaints": _stream("count arriving complaints by product and channel", count_complaints),
     "stream-respondents": _stream("keep each respondent's first row", track_respondents),
     "stream-profile": _stream("keep a profile of the arriving survey's columns", profile_columns),
-    "stream-books": _stream("convert arriving book catalogs", convert_catalogs),
+    "stream-books": Job("convert arriving XML book catalogs", _stream_books, ["--every"]),
     "stream-cases": _log_stream("track each case's status from the arriving log", status_log.track_cases),
     "stream-agencies": _log_stream("track each agency's closing time", status_log.track_closing_times),
     "stream-months": _log_stream("count log entries and cases by month", status_log.count_by_month),

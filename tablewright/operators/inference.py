@@ -139,9 +139,10 @@ def cast_columns(rows: DataFrame, types: Iterable[Row]) -> DataFrame:
 
 
 def infer_numeric_strict(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast to double each of ``columns`` in which every non-null cell is a number; the others stay text."""
+    """Cast to double each of ``columns`` in which every present cell is a number; the others stay text."""
     cell = F.col("value")
-    strays = scan_cells(rows, columns).groupBy("column_name").agg((F.count(cell) - F.count(to_number(cell))).alias("n"))
+    texts = scan_cells(rows, columns).select("column_name", _stand_in(cell, ()).alias("value")).distinct()
+    strays = texts.groupBy("column_name").agg((F.count(present(cell)) - F.count(to_number(cell))).alias("n"))
     text = {found.column_name for found in strays.where("n > 0").collect()}
     return map_columns(rows, [name for name in columns if name not in text], to_number)
 

@@ -32,6 +32,14 @@ def null_profile(rows: DataFrame) -> DataFrame:
     return profile.sortWithinPartitions(descending("n_missing"), "column_name")
 
 
+def missing_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The figures of ``null_profile`` for raw text columns, in which a missing marker counts like a null."""
+    missing = F.count_if(present(F.col("value")).isNull()).alias("n_missing")
+    counts = scan_cells(rows, columns).groupBy("column_name").agg(F.count("*").alias("n_rows"), missing)
+    profile = for_every_column(counts, columns, zero=["n_rows", "n_missing"])
+    return profile.withColumn("missing_rate", F.try_divide("n_missing", "n_rows"))
+
+
 def table_shape(rows: DataFrame) -> DataFrame:
     """One row: the numbers of rows, of columns, of numeric and other columns, and of null cells."""
     n_numeric = len(numeric_columns(rows))
@@ -58,15 +66,18 @@ def distinct_profile(
 ) -> DataFrame:
     """Per column and group: ``n_rows``, ``n_null``, and the exact number of distinct values without and with null."""
     columns = [name for name in rows.columns if name not in by] if columns is None else columns
-    figures = {
-        "n_rows": F.sum("n"),
-        "n_null": F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)),
-        "n_distinct": F.count("value"),
-        "n_distinct_with_null": F.count("*"),
-    }
-    counts = value_counts(rows, columns, by, markers)
-    profile = counts.groupBy(*by, "column_name").agg(*[figure.alias(name) for name, figure in figures.items()])
-    return profile if by else for_every_column(profile, columns, zero=list(figures))
+    profile = distinct_figures(value_counts(rows, columns, by, markers), by)
+    return profile if by else for_every_column(profile, columns, zero=profile.columns[1:])
+
+
+def distinct_figures(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The figures of ``distinct_profile`` from ``value_counts``."""
+    return counts.groupBy(*by, "column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        F.count("*").alias("n_distinct_with_null"),
+    )
 
 
 def constant_columns(profile: DataFrame, count_null: bool = False, protect: Collection[str] = ()) -> DataFrame:

@@ -6,13 +6,16 @@ partitioned and ordered, and so can change between runs or after a lost executor
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.constants import map_values
 from tablewright.functions.draws import draw, uniform
 from tablewright.functions.names import column
-from tablewright.operators.joins import lookup
-from tablewright.operators.ordering import number_within, rank_top
+from tablewright.operators.joins import lookup, measured
+from tablewright.operators.ordering import rank_top, row_ids
 from tablewright.operators.reshape import stack
 from tablewright.workspace import stash
 
@@ -43,24 +46,24 @@ def oversample(rows: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED)
     Each class fills the ``slot`` numbers from 1 to that size, its own rows first and then those marked ``is_redraw``.
     ``key`` must be unique.
     """
-    slotted = stash(number_within(rows.where(column(label).isNotNull()), [label], [key], "slot"), "slots")
-    sizes = slotted.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()
+    numbered = row_ids(rows.where(column(label).isNotNull()), [label, key], "_row")
+    sizes = numbered.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has over {MAX_CLASSES} classes")
+    # Each class is one stretch of the row numbers, so a slot or a draw is an offset into its stretch.
+    starts = dict(zip((value for value, _ in sizes), accumulate((size for _, size in sizes), initial=0)))
+    slot = F.col("_row") - map_values(column(label), starts, 0)
+    originals = numbered.withColumns({"slot": slot, "is_redraw": F.lit(False)})
     largest = max((size for _, size in sizes), default=0)
     smaller = {value: size for value, size in sizes if size < largest}
-    originals = slotted.withColumn("is_redraw", F.lit(False))
     if not smaller:
-        return originals
-
-    def draws(value: object, size: int) -> DataFrame:
-        name = F.lit(value).cast(rows.schema[label].dataType)
-        source = F.pmod(draw(seed, name, F.col("id")), F.lit(size)) + 1
-        return rows.sparkSession.range(size + 1, largest + 1).select(
-            name.alias(label), source.alias("slot"), F.col("id").alias("_new_slot")
-        )
-
-    sources = slotted.where(column(label).isin(*smaller))
-    redrawn = lookup(stack(draws(value, size) for value, size in smaller.items()), sources, [label, "slot"])
-    redrawn = redrawn.withColumns({"slot": F.col("_new_slot"), "is_redraw": F.lit(True)}).drop("_new_slot")
-    return originals.unionByName(redrawn)
+        return originals.drop("_row")
+
+    def draws(start: int, size: int) -> DataFrame:
+        drawn = start + F.pmod(draw(seed, F.lit(start), F.col("slot")), F.lit(size)) + 1
+        slots = rows.sparkSession.range(size + 1, largest + 1).toDF("slot")
+        return slots.withColumns({"_row": drawn, "is_redraw": F.lit(True)})
+
+    sources = measured(numbered.where(column(label).isin(*smaller)))
+    redrawn = lookup(stack(draws(starts[value], size) for value, size in smaller.items()), sources, "_row")
+    return originals.unionByName(redrawn).drop("_row")

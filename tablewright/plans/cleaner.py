@@ -147,7 +147,7 @@ def clean_csv(
     spark: SparkSession, source: str, output: str, keys: Sequence[str] = (), rules: CleaningRules = CleaningRules()
 ) -> CleanTable:
     """Clean headed CSV files, replacing ``clean.parquet``, ``clean.csv`` and ``audit.csv`` in ``output``."""
-    raw = read_csv_text(spark, source, rename=standardize_names, numbered=True, markers=())
+    raw = read_csv_text(spark, source, rename=standardize_names, first_line=1, markers=())
     require_columns(raw, *keys)
     table = clean_table(raw, keys, rules)
     stored = write_parquet(table.rows, f"{output}/clean.parquet")

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tablewright.operators.cleaning import dedup_by_key
 from tablewright.operators.columns import require_columns
 from tablewright.operators.encoding import build_dimensions
-from tablewright.plans.complaints.source import complaint_columns
+from tablewright.plans.complaints.source import complaint_columns, read_complaints
 from tablewright.plans.complaints.warehouse import FACT_SOURCES, SURROGATE_KEYS, fact_columns, named_counts, to_fact
 from tablewright.sources.csv_files import LINE
 from tablewright.sources.deliveries import REPLAY_BATCHES
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.workspace import columnar, scratch_folder, stash, together
 
+LINES_PER_DELIVERY = 10**12
+
 _FACT = "complaint_id string, line_no bigint, product_id bigint, channel_id bigint, date_received string"
 _SET_ASIDE = "line_no bigint, product string, channel string, date_received string"
 _COUNTS = "product_id bigint, channel_id bigint, complaints_count bigint"
@@ -62,6 +64,10 @@ class IncrementalStar:
         replaced = changes.selectExpr("stored.product_id", "stored.channel_id", "-1L AS complaints_count")
         self.counts.add(added.unionByName(replaced).dropna(), number)
 
+    def merge_csv(self, source: str, number: int) -> None:
+        """``merge`` for headed CSV files. Files without line numbers get some that follow all earlier deliveries'."""
+        self.merge(read_complaints(self.spark, source, first_line=number * LINES_PER_DELIVERY + 1), number)
+
     def _newer_than_stored(self, rows: DataFrame, number: int) -> DataFrame:
         """Each complaint's latest row, if it is later than the ``stored`` one that it then replaces."""
         latest = dedup_by_key(rows, ["complaint_id"], LINE, keep="last")

@@ -27,6 +27,6 @@ def complaints_csv(spark: SparkSession, data_dir: str) -> str:
     return deliver_csv(rows.toDF(*[name.replace("_", " ").title() for name in rows.columns]))
 
 
-def read_complaints(spark: SparkSession, path: str) -> DataFrame:
+def read_complaints(spark: SparkSession, path: str, first_line: int = 1) -> DataFrame:
     """Headed CSV files as text under SQL-safe names, with missing markers as null and a ``line_no``."""
-    return read_csv_text(spark, path, rename=sql_safe_names, numbered=True)
+    return read_csv_text(spark, path, rename=sql_safe_names, first_line=first_line)

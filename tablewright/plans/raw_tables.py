@@ -7,14 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.cleaning import normalize_nulls
 from tablewright.operators.columns import text_columns
 from tablewright.operators.inference import infer_types
-from tablewright.operators.profiling import null_profile
+from tablewright.operators.profiling import missing_profile
 from tablewright.operators.reshape import stack
 from tablewright.operators.sketches import approx_distinct
 from tablewright.sources.tables import read_table
-from tablewright.workspace import spread
 
 RAW_TABLES = ("health_survey", "complaints")
 
@@ -39,4 +37,4 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of missing cells in each raw text column."""
-    return _per_table(spark, data_dir, lambda rows, texts: null_profile(normalize_nulls(spread(rows.select(texts)))))
+    return _per_table(spark, data_dir, missing_profile)

@@ -41,8 +41,8 @@ def survey_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and gaps of the strictly typed answers, with ``all`` columns and with only the ``dense`` ones."""
-    answers = normalize_nulls(survey_table(spark, data_dir).drop(LINE, "id"))
-    typed = stash(infer_numeric_strict(spread(answers), answers.columns), "typed")
+    answers = survey_table(spark, data_dir).drop(LINE, "id")
+    typed = stash(normalize_nulls(infer_numeric_strict(spread(answers), answers.columns)), "typed")
     versions = {"all": typed, "dense": drop_sparse_columns(typed)}
     return stack(table_shape(rows).select(F.lit(name).alias("columns"), "*") for name, rows in versions.items())
 

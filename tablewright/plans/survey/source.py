@@ -31,7 +31,7 @@ def survey_csv(spark: SparkSession, data_dir: str, columns: Sequence[str] | None
 
 def read_survey(spark: SparkSession, path: str, columns: Sequence[str] | None = None, strict: bool = True) -> DataFrame:
     """The raw survey from headed CSV files, in the shape of ``survey_table``."""
-    rows = read_csv_text(spark, path, columns, strict, markers=(), rename=standardize_names, numbered=True)
+    rows = read_csv_text(spark, path, columns, strict, markers=(), rename=standardize_names, first_line=1)
     return rows.withColumn("id", present(F.col("id")).cast("long")) if "id" in rows.columns else rows
 
 

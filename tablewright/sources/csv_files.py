@@ -108,13 +108,13 @@ def read_csv_text(
     strict: bool = True,
     markers: Collection[str] = MISSING_MARKERS,
     rename: Callable[[DataFrame], DataFrame] | None = None,
-    numbered: bool = False,
+    first_line: int | None = None,
     multiline: bool = True,
 ) -> DataFrame:
     """Read CSV files that share a header, every column as text, with empty fields and ``markers`` as null.
 
     ``rename`` tidies the headers first. Of ``columns``, absent ones are an error if ``strict`` and skipped if not.
-    ``numbered`` provides ``line_no``: the files' own column of that name, or else each record's place in them.
+    ``first_line`` provides a ``line_no``: the files' own column of that name, or else the records counted from there.
     A file that may have line breaks within values is read by one task; without ``multiline`` large files are split.
     """
     filesystem.require(spark, path)
@@ -122,10 +122,12 @@ def read_csv_text(
     rows = rename(raw) if rename else raw
     if columns is not None:
         wanted = require_columns(rows, *columns) if strict else columns
-        wanted = dict.fromkeys([LINE, *wanted] if numbered else wanted)
+        wanted = dict.fromkeys(wanted if first_line is None else [LINE, *wanted])
         rows = rows.select([quoted(name) for name in wanted if name in rows.columns])
-    if numbered:
-        rows = rows.withColumn(LINE, F.col(LINE).cast("long")) if LINE in rows.columns else number_records(rows, LINE)
+    if first_line is not None and LINE in rows.columns:
+        rows = rows.withColumn(LINE, F.col(LINE).cast("long"))
+    elif first_line is not None:
+        rows = number_records(rows, LINE, first_line)
     return normalize_nulls(rows, markers) if markers else rows
 
 
@@ -135,8 +137,8 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     return infer_numeric_strict(rows, text_columns(rows))
 
 
-def number_records(scan: DataFrame, name: str) -> DataFrame:
-    """Put each record's place, from 1, in front of a file scan: files count in name order, records in file order.
+def number_records(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Put each record's number in front of a file scan: files count in name order, and records in file order.
 
     The records are not shuffled. Each task counts through its stretch of a file, and only the stretches are sorted.
     """
@@ -144,6 +146,6 @@ def number_records(scan: DataFrame, name: str) -> DataFrame:
     counted = stash(scan.select("*", stretch, F.monotonically_increasing_id().alias("_counter")), "records")
     sizes = counted.groupBy("_stretch").agg(F.count("*").alias("n"), F.min("_counter").alias("first"))
     starts = running_totals(cut_aggregate_into_ranges(sizes, ["_stretch"]), ["_stretch"], ["n"])
-    shifts = measured(starts.selectExpr("_stretch", "n_before + 1 - first AS _shift"))
+    shifts = measured(starts.selectExpr("_stretch", f"{start} + n_before - first AS _shift"))
     place = (F.col("_counter") + F.col("_shift")).alias(name)
     return lookup(counted, shifts, "_stretch").select(place, *map(quoted, scan.columns))

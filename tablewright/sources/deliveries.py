@@ -1,4 +1,4 @@
-"""Handing a stored table, unchanged, to the jobs that read files, as in a backfill."""
+"""Files as they arrive for a job, and a stored table handed over, unchanged, as such files for a backfill."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.sources import filesystem
 from tablewright.sources.csv_files import READ_OPTIONS, write_csv
+from tablewright.sources.text_files import DOCUMENT_COLUMNS
 from tablewright.workspace import scratch_folder, useful_tasks
 
 REPLAY_BATCHES = 3
@@ -28,13 +29,19 @@ def deliver_csv(rows: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet or headed CSV files arrive, and how many of them one batch may take."""
+    """A folder in which Parquet files, headed CSV files or documents arrive, and how many one batch may take."""
 
     folder: str
     schema: StructType | str
     file_format: str = "parquet"
     files_per_batch: int | None = None
 
+    @classmethod
+    def of_documents(cls, folder: str, files_per_batch: int | None = None) -> Inbox:
+        """An inbox of whole files, each arriving as in ``read_documents``."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return cls(folder, schema, "binaryFile", files_per_batch)
+
     @classmethod
     def replaying(cls, rows: DataFrame, file_format: str = "parquet", batches: int = REPLAY_BATCHES) -> Inbox:
         """A scratch inbox that holds all of ``rows`` and hands them out over several batches."""
@@ -55,4 +62,5 @@ class Inbox:
             reader = reader.options(**READ_OPTIONS, header=True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(self.folder)
+        rows = reader.load(self.folder)
+        return rows.selectExpr(*DOCUMENT_COLUMNS) if self.file_format == "binaryFile" else rows

@@ -16,6 +16,8 @@ from tablewright.workspace import scratch_folder
 # Most JSON and XML readers hold a whole document in memory, so no document gets more records than this.
 RECORDS_PER_FILE = 50_000
 
+DOCUMENT_COLUMNS = ("path AS file_id", "content AS body")
+
 
 def write_text(lines: DataFrame, path: str, text: Column | str, order: Order = ()) -> None:
     """Replace the single UTF-8 file ``path`` by one line per row, in ``order``. For reports that people read."""
@@ -70,4 +72,4 @@ def write_framed(
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file that is not empty: its path as ``file_id`` and its bytes as ``body``, for a parser to decode."""
     filesystem.require(spark, path)
-    return spark.read.format("binaryFile").load(path).selectExpr("path AS file_id", "content AS body")
+    return spark.read.format("binaryFile").load(path).selectExpr(*DOCUMENT_COLUMNS)

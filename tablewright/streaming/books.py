@@ -17,12 +17,10 @@ from tablewright.sources.tables import read_table
 from tablewright.streaming.runner import replay, start
 from tablewright.workspace import stash, together
 
-_BOOK = ", ".join(["file_id bigint", "record_no int", *(f"{name} string" for name in FIELDS)])
 
-
-def files_table(spark: SparkSession, output: str) -> KeyedTable:
+def files_table(spark: SparkSession, output: str, id_type: str) -> KeyedTable:
     """Every file that was handled; a rejected one has the reason as ``error``."""
-    return KeyedTable(spark, f"{output}/files", "file_id bigint, error string", ["file_id"])
+    return KeyedTable(spark, f"{output}/files", f"file_id {id_type}, error string", ["file_id"])
 
 
 def convert_catalogs(spark: SparkSession, inbox: Inbox, output: str, every: str | None = None) -> StreamingQuery:
@@ -30,7 +28,8 @@ def convert_catalogs(spark: SparkSession, inbox: Inbox, output: str, every: str
 
     Files that are not well-formed are set aside whole, in the same way, under ``rejected``.
     """
-    handled = files_table(spark, output)
+    arrivals = inbox.stream(spark)
+    handled = files_table(spark, output, dict(arrivals.dtypes)["file_id"])
 
     def store(files: DataFrame, batch: int) -> None:
         parsed = stash(parse_catalogs(files), "books")
@@ -42,16 +41,17 @@ def convert_catalogs(spark: SparkSession, inbox: Inbox, output: str, every: str
         )
         handled.upsert(parsed.where("coalesce(record_no, 1) = 1"), batch)
 
-    return start(inbox.stream(spark), store, output, every)
+    return start(arrivals, store, output, every)
 
 
-def conversion_status(spark: SparkSession, output: str) -> DataFrame:
+def conversion_status(spark: SparkSession, output: str, id_type: str = "bigint") -> DataFrame:
     """Per handled file: its ``status``, the books that the output holds for it, and how many lack a field."""
     incomplete = F.array_contains(F.array(*FIELDS), "")
-    books = read_json(spark, f"{output}/books", _BOOK)
+    books = read_json(spark, f"{output}/books", ", ".join([f"file_id {id_type}", *map("{} string".format, FIELDS)]))
     counts = books.groupBy("file_id").agg(F.count("*").alias("n_books"), F.count_if(incomplete).alias("n_incomplete"))
-    files = files_table(spark, output).read().selectExpr("file_id", "nvl2(error, 'rejected', 'converted') AS status")
-    return files.join(counts, "file_id", "left").fillna(0, ["n_books", "n_incomplete"])
+    files = files_table(spark, output, id_type).read()
+    statuses = files.selectExpr("file_id", "nvl2(error, 'rejected', 'converted') AS status")
+    return statuses.join(counts, "file_id", "left").fillna(0, ["n_books", "n_incomplete"])
 
 
 def stream_books_convert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tablewright.plans.debt.tables import SCHEMAS, DebtTables
 from tablewright.plans.survey import diabetes
 from tablewright.sources.databases import Database
 from tablewright.sources.tables import Warehouse
+from tablewright.streaming.books import conversion_status
 from tablewright.streaming.complaints import counts_table
 from tablewright.workspace import stash
 from tests.support import assert_same_rows, assert_same_table, part_texts, read_report, settings, sql_result
@@ -212,9 +213,21 @@ def test_streams_and_merges_from_the_command_line(spark, run, data_dir, tmp_path
     assert_same_rows(counts_table(spark, str(output)).read(), [("a", "web", 1)])
     assert (run("stream-cases", log, "--format=csv", "--tables", data_dir) / "cases").is_dir()
 
-    (tmp_path / "in.csv").write_text("Line No,Complaint ID,Product,Submitted via,Date received\n5,7,b,web,\n")
-    output = run("merge-complaints", tmp_path / "in.csv", "--number", "1")
-    assert_same_rows(IncrementalStar(spark, str(output)).fact.read(), [("7", 5, 1, 1, None)])
+    for number, records in enumerate(["8,b,web,\n7,b,web,\n", "7,a,web,\n"]):
+        (tmp_path / "in.csv").write_text("Complaint ID,Product,Submitted via,Date received\n" + records)
+        output = run("merge-complaints", tmp_path / "in.csv", "--number", str(number))
+    fact = IncrementalStar(spark, str(output)).fact.read()
+    assert_same_rows(fact.select("complaint_id", "product_id"), [("8", 1), ("7", 2)])
+
+
+def test_catalog_files_are_converted_as_they_arrive(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    # The catalogs, one of them cut short, are made up for the test.
+    for name, body in {"a.xml": "<book/>", "b.xml": "<book"}.items():
+        (tmp_path / "inbox" / name).write_text(body)
+        output = run("stream-books", tmp_path / "inbox")
+    status = conversion_status(spark, str(output), id_type="string")
+    assert_same_rows(status.drop("file_id"), [("converted", 1, 1), ("rejected", 0, 0)])
 
 
 def test_a_complaints_file_without_dimensions_replaces_nothing(spark, tmp_path, capsys):

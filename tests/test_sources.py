@@ -61,7 +61,7 @@ def test_records_are_numbered_through_files_and_their_splits(spark, tmp_path, at
     for name, numbers in {"b": range(31, 900), "a": range(1, 31), "c": range(900, 905)}.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "\n".join(map(str, numbers)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = csv_files.read_csv_text(spark, str(tmp_path), numbered=True, multiline=multiline)
+        rows = csv_files.read_csv_text(spark, str(tmp_path), first_line=1, multiline=multiline)
         assert_same_rows(rows, [(number, str(number)) for number in range(1, 905)])
 
 
