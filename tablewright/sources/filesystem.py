@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,10 +48,26 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def _make_new_folder(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Refusing a path that exists ensures that only what was made here is ever removed."""
     system, hadoop_path = _resolve(spark, path)
     if system.exists(hadoop_path):
         raise FileExistsError(path)
     system.mkdirs(hadoop_path)
-    system.deleteOnExit(hadoop_path)
+    return system, hadoop_path
+
+
+def make_application_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes away when the application ends."""
+    system, made = _make_new_folder(spark, path)
+    system.deleteOnExit(made)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder that goes away when the block ends."""
+    system, made = _make_new_folder(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(made, True)

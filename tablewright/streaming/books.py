@@ -47,7 +47,8 @@ def convert_catalogs(spark: SparkSession, inbox: Inbox, output: str, every: str
 def conversion_status(spark: SparkSession, output: str, id_type: str = "bigint") -> DataFrame:
     """Per handled file: its ``status``, the books that the output holds for it, and how many lack a field."""
     incomplete = F.array_contains(F.array(*FIELDS), "")
-    books = read_json(spark, f"{output}/books", ", ".join([f"file_id {id_type}", *map("{} string".format, FIELDS)]))
+    fields = ", ".join(f"{name} string" for name in FIELDS)
+    books = read_json(spark, f"{output}/books", f"file_id {id_type}, {fields}")
     counts = books.groupBy("file_id").agg(F.count("*").alias("n_books"), F.count_if(incomplete).alias("n_incomplete"))
     files = files_table(spark, output, id_type).read()
     statuses = files.selectExpr("file_id", "nvl2(error, 'rejected', 'converted') AS status")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.session import sized_shuffles
 from tablewright.sources.deliveries import Inbox
-from tablewright.workspace import input_bytes, scratch_folder
+from tablewright.workspace import input_bytes, scratch_folder, step
 
 
 def start(
@@ -19,9 +19,14 @@ def start(
 
     The stream looks for files ``every`` so often, such as ``"1 minute"``; by default it takes what is there and ends.
     """
+
+    def store_batch(rows: DataFrame, batch: int) -> None:
+        with step(rows.sparkSession):
+            store(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
-    return writer.trigger(**trigger).foreachBatch(store).start()
+    return writer.trigger(**trigger).foreachBatch(store_batch).start()
 
 
 def replay(rows: DataFrame, job: Callable[[Inbox, str], StreamingQuery], file_format: str = "parquet") -> str:

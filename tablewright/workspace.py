@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,7 @@ MIN_GAIN = 4
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _run_folders_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -32,13 +35,28 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path that every executor can reach. It is removed when the application ends."""
+    """A fresh path that every executor can reach. It is removed when the application, or a ``step``, ends."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that an endless stream does not pile them up."""
+    with filesystem.temporary_folder(spark, scratch_folder(spark, "step")) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
+def _run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     run = (spark.sparkContext.applicationId, shared)
     with _run_folders_lock:
         if run not in _run_folders:
             _run_folders[run] = _make_run_folder(spark, shared)
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[run]
 
 
 def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
@@ -46,7 +64,7 @@ def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     parent = shared.rstrip("/") if shared else f"file:{tempfile.gettempdir()}"
     folder = f"{parent}/tablewright-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
+    filesystem.make_application_folder(spark, folder)
     return folder
 
 
@@ -112,5 +130,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -5,6 +5,7 @@ import pytest
 from tablewright import workspace
 from tablewright.plans.debt.agencies import top_agencies_paid
 from tablewright.session import sized_shuffles
+from tablewright.sources import filesystem
 from tests.support import physical_plan, settings
 
 
@@ -14,6 +15,21 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert "Range" not in physical_plan(stored)
 
 
+def test_a_step_removes_its_own_results_and_no_others(spark):
+    earlier = workspace.stash(spark.range(1))
+    with workspace.step(spark):
+        (own,) = workspace.together(spark, lambda: workspace.stash(spark.range(1)))
+        assert filesystem.matching(spark, own.inputFiles()[0])
+    assert not filesystem.matching(spark, own.inputFiles()[0])
+    assert earlier.count() == workspace.stash(spark.range(1)).count() == 1
+
+
+def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError), filesystem.temporary_folder(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.tablewright.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
