@@ -50,6 +50,18 @@ def step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as soon as it ends. For loops that store the result of every round."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     run = (spark.sparkContext.applicationId, shared)
@@ -79,6 +91,15 @@ def stash(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stash_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str = "result") -> DataFrame:
+    """``stash`` what ``compute`` returns, and remove the intermediate results that it stored on the way."""
+    path = scratch_folder(spark, label)
+    with step(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size of ``rows``: its columns' share of the files, and a generous guess after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
