@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tablewright.workspace import is_local, settings
+
 # No result depends on these settings; any session will do.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,6 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep a row per case or respondent for ever, which the default store would hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM interprets methods above 8,000 bytes, which whole-stage code for a wide table easily exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs repeat the same few stages many times; these let them share compiled, and so warmed-up, code.
@@ -27,6 +34,11 @@ DEFAULT_SETTINGS = {
 # Compressed input grows several times over in a shuffle, so this much of it makes a partition that a task can sort.
 INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
 MAX_SHUFFLE_PARTITIONS = 100_000
+# On a cluster, shuffles start this fine unless something better is known. Spark merges what turns out small.
+CLUSTER_PARTITIONS = 8_192
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def build_session(
@@ -36,19 +48,17 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    chosen = spark.conf.get(_PARTITIONS, None) or spark.conf.get(_INITIAL_PARTITIONS, None)
+    if not chosen and not is_local(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, CLUSTER_PARTITIONS)
+    return spark
 
 
 @contextmanager
 def sized_shuffles(spark: SparkSession, input_bytes: int) -> Iterator[None]:
     """Run a job on ``input_bytes`` with a fitting number of shuffle partitions, unless the user has chosen one."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
     partitions = max(input_bytes // INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
-    spark.conf.set(setting, min(partitions, MAX_SHUFFLE_PARTITIONS))
-    try:
+    fitting = dict.fromkeys([_PARTITIONS, _INITIAL_PARTITIONS], str(min(partitions, MAX_SHUFFLE_PARTITIONS)))
+    with settings(spark, {} if spark.conf.get(_PARTITIONS, None) else fitting):
         yield
-    finally:
-        spark.conf.unset(setting)
