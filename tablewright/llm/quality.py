@@ -94,7 +94,7 @@ class QualityModel:
 
 
 def fit_quality(examples: DataFrame, max_lines: int = 50_000, seed: int = 0) -> QualityModel:
-    """Learn from the rows of ``examples`` whose ``label`` is 1, good, or 0. Copies of a ``text`` count once.
+    """Learn from the rows of ``examples`` whose ``label`` is 1, good, or 0. Near copies of a ``text`` count about once.
 
     Spark describes the lines of a random sample of the texts, and the field is fitted on at most ``max_lines`` of them.
     A line takes the label of its document. The documents are laid end to end, so that the field also meets changes

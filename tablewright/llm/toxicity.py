@@ -24,7 +24,7 @@ from tablewright.llm.columns import pack, per_text, unpack
 from tablewright.llm.optimize import minimize, sigmoid
 from tablewright.llm.training import training_sample
 from tablewright.llm.words import Words, chunks, hash_sequences, ngram_columns
-from tablewright.workspace import spread, stash, step, together
+from tablewright.workspace import short_lived_shuffles, spread, stash, step, together
 
 DISCOUNT = 0.75
 # The G statistic from which an n-gram gets its own division; chance exceeds it about once in 10,000.
@@ -100,14 +100,14 @@ def fit_toxicity(
     max_ngrams: int = 2_000_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the rows of ``examples`` whose ``label`` is 1, toxic, or 0. Copies of a ``text`` count once.
+    """Learn from the rows of ``examples`` whose ``label`` is 1, toxic, or 0. Near copies of a ``text`` count about once.
 
     Each class is sampled down to about ``class_bytes`` of text, which Spark counts. The model lists the n-grams seen
     at least ``min_count`` times, or as many more as it takes to guarantee at most ``max_ngrams`` of each length; the
     counts of the others go to their backoff. Without toxic examples every text scores 0, and with nothing else 1.
     """
     spark = examples.sparkSession
-    with step(spark):
+    with step(spark), short_lived_shuffles(spark):
         sample = spread(stash(training_sample(examples, class_bytes, seed), "sample"))
         model = ToxicityModel(_estimate(_listed_ngrams(_document_counts(sample, order), order, min_count, max_ngrams)))
         # Rounding leaves a few thousand distinct values at most, since the evidence is a mean of bounded terms.

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.columns import whole_text
+from tablewright.llm.columns import per_text, whole_text
+from tablewright.llm.words import shingles
 from tablewright.operators.joins import lookup
 
+SHINGLE_WORDS = 5
 _DRAWS = 1 << 40
 
 
@@ -23,13 +27,23 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
 
 
 def training_sample(examples: DataFrame, class_bytes: int, seed: int) -> DataFrame:
-    """The distinct ``text`` and ``label`` pairs, thinned to about ``class_bytes`` of text for each label, 0 and 1.
+    """Rows of ``text`` and ``label``, thinned to about ``class_bytes`` of text for each label, 0 and 1.
 
-    Each row has the number that was drawn for it as ``draw``. It depends on the text alone, so reruns agree.
+    Each row has the number that was drawn for it as ``draw``. It depends on the text alone, so reruns agree. Of the
+    texts with one label and one MinHash only one stays: the wording of a much-copied text must not pass for a trait of
+    its class.
     """
     label = F.col("label")
     rows = examples.select(whole_text().alias("text"), label.try_cast("int").alias("label")).where(label.isin(0, 1))
     sizes = dict(rows.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
     shares = [min(class_bytes / sizes.get(value, 1), 1.0) for value in (0, 1)]
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAWS)) / _DRAWS / F.lit(shares)[label]
-    return rows.withColumn("draw", draw).where("draw < 1").distinct()
+    drawn = rows.withColumn("draw", draw).where("draw < 1").withColumn("family", per_text(lambda: _min_hash, "long"))
+    return drawn.groupBy("label", "family").agg(F.min(F.struct("draw", "text")).alias("it")).select("label", "it.*")
+
+
+def _min_hash(texts: pa.Array) -> np.ndarray:
+    owners, hashes = shingles(texts, SHINGLE_WORDS)
+    smallest = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, owners, hashes.view(np.int64))
+    return smallest
