@@ -12,15 +12,16 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bounds_of, changes, expand, from_lists, to_lists
 from tablewright.operators.ordering import top_per_group
 from tablewright.workspace import stash
 
-# The most bytes of vectors that a block of hubs can need.
+# The most bytes that the members of a block of hubs can need, and what a member needs beside its vector.
 BLOCK_BYTES = 96 << 20
+_MEMBER_BYTES = 200
 # How many of the other members of a hub are proposed to each in one round.
 PROPOSALS = 6
 _HUBS_AT_A_TIME = 64
@@ -32,14 +33,12 @@ def random_nodes(draw: Column, count: int, size: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(count)), lambda turn: F.pmod(F.xxhash64(draw, turn), F.lit(size)))
 
 
-def build_graph(nodes: DataFrame, size: int, vector_bytes: int, degree: int, max_rounds: int, settled: float) -> DataFrame:
+def build_graph(nodes: DataFrame, size: int, blocks: int, degree: int, max_rounds: int, settled: float) -> DataFrame:
     """Each ``node`` with its ``degree`` nearest found, nearest first, as ``links`` and squared ``distances``.
 
     ``nodes`` has a ``vector`` for each ``node`` from 0 to ``size`` - 1. The rounds end when one renews no more than the
     share ``settled`` of the links.
     """
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(size * 2 * degree * vector_bytes / BLOCK_BYTES), min(cores, size // 1_000 + 1))
     graph = nodes.select(
         "node",
         random_nodes(F.col("node"), degree, size).alias("links"),
@@ -48,16 +47,16 @@ def build_graph(nodes: DataFrame, size: int, vector_bytes: int, degree: int, max
     )
     for turn in range(max_rounds):
         memberships = neighbourhoods(graph, degree, F.xxhash64("hub", "node", F.lit(turn)))
-        memberships = memberships.groupBy("node", _block_of("hub", blocks)).agg(
+        memberships = memberships.groupBy("node", block_of("hub", blocks)).agg(
             F.collect_list(2 * F.col("hub") + F.col("fresh").cast("long")).alias("hubs")
         )
         bounds = graph.select("node", F.get("distances", degree - 1).alias("bound"))
         members = memberships.join(nodes.select("node", "vector"), "node").join(bounds, "node")
-        proposals = _per_block(members, blocks).applyInArrow(lambda block: _compare(block, degree), _GRAPH)
+        proposals = per_block(members, blocks).applyInArrow(lambda block: _compare(block, degree), _GRAPH)
 
         known = graph.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False)))
-        met = known.unionByName(proposals).select("*", _block_of("node", blocks))
-        graph = stash(_per_block(met, blocks).applyInArrow(lambda block: _keep_nearest(block, degree), _GRAPH), "graph")
+        met = known.unionByName(proposals).select("*", block_of("node", blocks))
+        graph = stash(per_block(met, blocks).applyInArrow(lambda block: _keep_nearest(block, degree), _GRAPH), "graph")
         if (graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0) <= settled * size * degree:
             break
     return graph
@@ -74,11 +73,19 @@ def neighbourhoods(graph: DataFrame, degree: int, preference: Column) -> DataFra
     return top_per_group(ends, ["hub"], ["reverse", preference, "node"], 2 * degree)
 
 
-def _block_of(name: str, blocks: int) -> Column:
-    return (F.col(name) % blocks).cast("int").alias("block")
+def block_count(spark: SparkSession, size: int, vector_bytes: int, degree: int) -> int:
+    """Enough blocks for ``size`` nodes that each fits a task, and that the cores have work if there is enough."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // 1_000 + 1)
+    return max(math.ceil(size * 2 * degree * (vector_bytes + _MEMBER_BYTES) / BLOCK_BYTES), busy_cores)
 
 
-def _per_block(rows: DataFrame, blocks: int):
+def block_of(name: str, blocks: int) -> Column:
+    """The ``block`` of the number in column ``name``."""
+    return F.pmod(name, F.lit(blocks)).cast("int").alias("block")
+
+
+def per_block(rows: DataFrame, blocks: int) -> GroupedData:
+    """Each ``block`` in a task of its own. Blocks are equal in size, so dealing them by number beats hashing."""
     return rows.repartitionById(blocks, "block").groupBy("block")
 
 

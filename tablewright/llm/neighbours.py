@@ -1,7 +1,6 @@
 """Approximate nearest neighbours by Euclidean distance: greedy search on an NN-descent graph.
 
-The graph and the vectors stay distributed. All queries walk it together, each hop being a join: a query keeps the
-nearest nodes that it has met, visits the links of those that it has not left yet, and is done when there are none.
+The graph and the vectors stay distributed, both while the index is built and while it is searched.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import from_lists
-from tablewright.llm.neighbour_graph import build_graph, neighbourhoods, random_nodes
-from tablewright.operators.joins import lookup
+from tablewright.llm.graph_walk import walk
+from tablewright.llm.neighbour_graph import block_count, build_graph, neighbourhoods, random_nodes
 from tablewright.operators.ordering import row_ids, top_per_group
 from tablewright.workspace import short_lived_shuffles, stash, stash_result
 
@@ -27,11 +26,12 @@ AUDITED_QUERIES = 100
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The ``vec_id`` and ``vector`` of the rows with an id and an ``embedding`` that is finite throughout and not zero."""
+    """The ``vec_id`` and ``vector`` of the rows with an id and an ``embedding`` that is all finite and not zero."""
     single = rows.schema["embedding"].dataType.simpleString() == "array<float>"
-    vectors = rows.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector"))
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector")
     finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))
-    return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda part: part != 0))
+    usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda part: part != 0)
+    return rows.select("vec_id", vector).where(usable)
 
 
 def _distance(one: str, other: str) -> Column:
@@ -41,11 +41,12 @@ def _distance(one: str, other: str) -> Column:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``nodes`` has one row per distinct ``vector``: its number as ``node``, its smallest ``ids``, and its ``links``."""
+    """``nodes`` has a row per distinct ``vector``: its number as ``node``, its smallest ``ids``, and its ``links``."""
 
     nodes: DataFrame
     size: int
     dimensions: int
+    blocks: int
     k: int
 
     @classmethod
@@ -56,26 +57,28 @@ class NeighbourIndex:
 
         Equal vectors are one node, however many there are: only their ``k`` + 1 smallest ids can ever be an answer.
         """
-        vectors = usable_vectors(rows)
+        spark, vectors = rows.sparkSession, usable_vectors(rows)
         commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-        dimensions = commonest.length if commonest else 0
-        vector_bytes = dimensions * (4 if vectors.schema["vector"].dataType.simpleString() == "array<float>" else 8)
+        dimensions, count = commonest or (0, 0)
+        part_bytes = 4 if vectors.schema["vector"].dataType.simpleString() == "array<float>" else 8
+        blocks = block_count(spark, count, dimensions * part_bytes, degree)
 
         def link() -> DataFrame:
-            copies = top_per_group(vectors.where(F.size("vector") == dimensions).distinct(), ["vector"], ["vec_id"], k + 1)
-            distinct = stash(copies.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
-            nodes = row_ids(distinct, [F.xxhash64("vector"), F.col("ids")[0]], "node").withColumn("node", F.col("node") - 1)
-            size = max(nodes.count(), 1)
-            graph = build_graph(nodes, size, vector_bytes, degree, max_rounds, settled)
-            near = neighbourhoods(graph, degree, F.col("distances")).groupBy("hub").agg(F.collect_set("node").alias("links"))
-            far = random_nodes(-1 - F.col("hub"), LONG_LINKS, size)
-            return nodes.join(near.select(F.col("hub").alias("node"), F.array_union("links", far).alias("links")), "node")
-
-        with short_lived_shuffles(rows.sparkSession):
-            nodes = stash_result(rows.sparkSession, link, "index")
-        return cls(nodes, nodes.count(), dimensions, k)
-
-    def search(self, queries: DataFrame, beam: int = 160, recall: float = 0.95) -> DataFrame:
+            fitting = vectors.where(F.size("vector") == dimensions).distinct()
+            copies = top_per_group(fitting, ["vector"], ["vec_id"], k + 1).groupBy("vector")
+            distinct = stash(copies.agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
+            nodes = row_ids(distinct, [F.col("ids")[0], F.xxhash64("vector")], "node")
+            nodes, size = nodes.withColumn("node", F.col("node") - 1), max(nodes.count(), 1)
+            graph = build_graph(nodes, size, blocks, degree, max_rounds, settled)
+            links = F.array_union(F.collect_set("node"), random_nodes(-1 - F.col("hub"), LONG_LINKS, size))
+            linked = neighbourhoods(graph, degree, F.col("distances")).groupBy("hub").agg(links)
+            return nodes.join(linked.toDF("node", "links"), "node")
+
+        with short_lived_shuffles(spark):
+            nodes = stash_result(spark, link, "index")
+        return cls(nodes, nodes.count(), dimensions, blocks, k)
+
+    def search(self, queries: DataFrame, beam: int = 256, recall: float = 0.95) -> DataFrame:
         """Each query's ``k`` nearest found but itself: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
 
         ``queries`` has ``vec_id`` and ``embedding``; those that could not be indexed get no rows, and of several with
@@ -84,68 +87,51 @@ class NeighbourIndex:
         A query keeps its ``beam`` nearest nodes. The beam is doubled until a sample of the queries, compared with a
         full scan, reaches ``recall``.
         """
-        spark = queries.sparkSession
 
         def answer() -> DataFrame:
-            asked = usable_vectors(queries).where(F.size("vector") == self.dimensions)
-            asked = stash(asked.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("target")), "queries")
-            audited = stash(asked.orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES), "audited")
-            truth = stash(self._ranked(self._measured(self._scan(audited), audited)), "truth")
-            width = max(beam, self.k + 1)
+            usable = usable_vectors(queries).where(F.size("vector") == self.dimensions)
+            asked = usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("target"))
+            asked = stash(asked.withColumn("query", F.monotonically_increasing_id()), "queries")
+            audited = asked.orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES).toArrow()
+            truth = stash(self._ranked(self._scan(audited), asked), "truth")
+            width, wanted = max(beam, self.k + 1), recall * truth.count()
             while True:
-                found = stash(self._ranked(self._walk(asked, width)), "found")
-                hits = truth.join(found, ["query_id", "vec_id"], "left_semi").count()
-                if hits >= recall * truth.count() or width >= self.size:
+                beams = walk(self.nodes, self._starts(asked, width), width, self.blocks)
+                found = stash(self._ranked(beams, asked), "found")
+                if width >= self.size or truth.join(found, ["query_id", "vec_id"], "left_semi").count() >= wanted:
                     return found
                 width *= 2
 
-        with short_lived_shuffles(spark):
-            return stash_result(spark, answer, "neighbours")
-
-    def _walk(self, asked: DataFrame, width: int) -> DataFrame:
-        """The ``width`` nearest nodes that each query meets, starting from as many random ones and its own, if any."""
-        # Nodes are numbered in hash order, so consecutive ones are a random choice without repeats.
-        first = F.pmod(F.xxhash64("query_id"), F.lit(max(self.size, 1)))
-        entries = F.transform(F.sequence(first, first + min(width, self.size)), lambda node: node % max(self.size, 1))
-        own = asked.join(self.nodes, F.xxhash64("target") == F.xxhash64("vector")).select("query_id", "node")
-        reached = asked.select("query_id", F.explode(entries).alias("node")).unionByName(own)
-        met = self._measured(reached.distinct(), asked).withColumn("left", F.lit(False))
-        while True:
-            kept = stash(top_per_group(met, ["query_id"], ["distance", "first_id", "node"], width).drop("seq"), "beam")
-            if kept.where("NOT left").isEmpty():
-                return kept
-            links = kept.where("NOT left").join(self.nodes.select("node", "links"), "node")
-            visits = links.select("query_id", "links").unionByName(kept[["query_id", "node"]], allowMissingColumns=True)
-            unseen = F.array_except(F.flatten(F.collect_list("links")), F.collect_list("node"))
-            reached = visits.groupBy("query_id").agg(F.explode(unseen).alias("node"))
-            met = kept.withColumn("left", F.lit(True))
-            met = met.unionByName(self._measured(reached, asked).withColumn("left", F.lit(False)))
-
-    def _measured(self, reached: DataFrame, asked: DataFrame) -> DataFrame:
-        """Pairs of ``query_id`` and ``node`` with their ``distance``, and the node's smallest id."""
-        vectors = self.nodes.select("node", "vector", F.col("ids")[0].alias("first_id"))
-        pairs = lookup(reached.join(vectors, "node"), asked, "query_id", keys_from=asked)
-        return pairs.select("query_id", "node", "first_id", _distance("target", "vector").alias("distance"))
-
-    def _ranked(self, met: DataFrame) -> DataFrame:
-        nearest = top_per_group(met, ["query_id"], ["distance", "first_id", "node"], 2 * (self.k + 1))
-        rows = nearest.join(self.nodes.select("node", F.explode("ids").alias("vec_id")), "node").where("vec_id != query_id")
-        rows = rows.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
+        with short_lived_shuffles(queries.sparkSession):
+            return stash_result(queries.sparkSession, answer, "neighbours")
+
+    def _starts(self, asked: DataFrame, count: int) -> DataFrame:
+        """Each query sets out from ``count`` evenly spaced nodes, and from that with its own vector if there is one."""
+        size = max(self.size, 1)
+        turns, first = min(count, size), F.pmod(F.xxhash64("query_id"), F.lit(size))
+        spaced = F.transform(F.sequence(F.lit(1), F.lit(turns).cast("long")), lambda n: (first + n * (size // turns)) % size)
+        own = self.nodes.groupBy(F.xxhash64("vector").alias("digest")).agg(F.min("node").alias("own"))
+        placed = asked.join(own, F.xxhash64("target") == F.col("digest"), "left")
+        return placed.select("query", "target", F.array_compact(F.array_append(spaced, F.col("own"))).alias("nodes"))
+
+    def _ranked(self, beams: DataFrame, asked: DataFrame) -> DataFrame:
+        """The answers that the first ``nodes`` of each list for a ``query`` give."""
+        nearest = beams.select("query", F.explode(F.slice("nodes", 1, 2 * (self.k + 1))).alias("node"))
+        pairs = nearest.join(self.nodes, "node").join(asked, "query")
+        rows = pairs.select("query_id", _distance("target", "vector").alias("distance"), F.explode("ids").alias("vec_id"))
+        rows = rows.where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
         ranked = top_per_group(rows, ["query_id"], ["distance", "vec_id"], self.k)
         return ranked.select("query_id", F.col("seq").alias("rank"), "vec_id", "distance")
 
-    def _scan(self, audited: DataFrame) -> DataFrame:
-        """For a bounded number of queries, the nodes that are among their nearest within any batch of the index."""
-        held, count = audited.toArrow(), self.k + 1
-        ids, targets = held["query_id"].combine_chunks(), from_lists(held["target"])[1].astype(float)
+    def _scan(self, audited: pa.Table) -> DataFrame:
+        """For each of a bounded number of queries, its nearest ``nodes`` within every batch of the index."""
+        count, targets = self.k + 1, list(zip(audited["query"].to_pylist(), audited["target"].to_pylist()))
 
         def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                batch = batch.sort_by("first_id")
-                vectors = from_lists(batch["vector"])[1].reshape(len(batch), -1)
-                for query, target in enumerate(targets.reshape(-1, vectors.shape[1])):
-                    rows = np.argsort(np.square(vectors - target).sum(axis=1), kind="stable")[:count]
-                    yield pa.record_batch([ids.take([query] * len(rows)), batch["node"].take(rows)], ["query_id", "node"])
-
-        vectors = self.nodes.select("node", "vector", F.col("ids")[0].alias("first_id"))
-        return vectors.mapInArrow(nearest, f"query_id {audited.schema['query_id'].dataType.simpleString()}, node long")
+                nodes, vectors = batch["node"].to_numpy(), from_lists(batch["vector"])[1].reshape(len(batch), -1)
+                for query, target in targets:
+                    order = np.lexsort((nodes, np.square(vectors - np.array(target)).sum(axis=1)))
+                    yield pa.record_batch({"query": [query], "nodes": [nodes[order[:count]]]})
+
+        return self.nodes.select("node", "vector").mapInArrow(nearest, "query long, nodes array<long>")

@@ -23,7 +23,7 @@ def recall(found, points):
 
 def test_descent_turns_random_links_into_nearest_neighbours(frame):
     points = np.random.default_rng(0).normal(size=(3_000, 6))
-    graph = build_graph(frame("node long, vector array<double>", *enumerate(points.tolist())), 3_000, 48, 12, 12, 0.01)
+    graph = build_graph(frame("node long, vector array<double>", *enumerate(points.tolist())), 3_000, 3, 12, 12, 0.01)
     found = [len({other for other, _ in true_neighbours(points, row.node, 12)} & set(row.links)) for row in graph.collect()]
     assert len(found) == 3_000 and np.mean(found) / 12 >= 0.97
 
