@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal, localcontext
 
 import pandas as pd
 from pyspark.sql import Column
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 
 SMALLEST_P = 1e-300
 
-# From this many degrees of freedom on, the normal limit is more accurate than differences of log-gamma values.
-_NORMAL_LIMIT = 2_000_000
-
 
 def two_sided_p(r: float, n: int) -> float:
     """The chance of a coefficient at least as large as ``r`` among ``n`` unrelated pairs, by Student's t.
@@ -24,22 +22,27 @@ def two_sided_p(r: float, n: int) -> float:
         return 0.0
     if explained == 0:
         return 1.0
-    log_unexplained = math.log1p(-explained)
-    if n - 2 >= _NORMAL_LIMIT:
-        p = math.erfc(math.sqrt(-(half_freedom - 0.25) * log_unexplained))
-    else:
-        log_beta = math.lgamma(half_freedom) + math.lgamma(0.5) - math.lgamma(half_freedom + 0.5)
-        front = math.exp(half_freedom * log_unexplained + 0.5 * math.log(explained) - log_beta)
+    logs = half_freedom * math.log1p(-explained) + 0.5 * math.log(explained) - _log_beta_with_half(half_freedom)
+    # Among very many pairs 1 - r² is so close to 1 that a double would lose most of r².
+    with localcontext(prec=50):
+        x, a, b = Decimal(explained), Decimal(half_freedom), Decimal("0.5")
         if explained > 1.5 / (half_freedom + 2.5):
-            p = front * _beta_fraction(1 - explained, half_freedom, 0.5)
+            p = math.exp(logs) * float(_beta_fraction(1 - x, a, b))
         else:
-            p = 1 - front * _beta_fraction(explained, 0.5, half_freedom)
+            p = 1 - math.exp(logs) * float(_beta_fraction(x, b, a))
     return p if p >= SMALLEST_P else 0.0
 
 
-def _beta_fraction(x: float, a: float, b: float, depth: int = 400) -> float:
+def _log_beta_with_half(a: float) -> float:
+    """The logarithm of B(a, 1/2), by Stirling's series further up. Subtracting log-gammas would cancel their digits."""
+    z = a + 20
+    series = math.log(z) / 2 - 1 / (8 * z) + 1 / (192 * z**3) - 1 / (640 * z**5) + 17 / (14336 * z**7)
+    return math.log(math.pi) / 2 - series + sum(math.log1p(0.5 / (a + step)) for step in range(20))
+
+
+def _beta_fraction(x: Decimal, a: Decimal, b: Decimal, depth: int = 400) -> Decimal:
     """The continued fraction of the incomplete beta function (Abramowitz and Stegun 26.5.8), from its tail up."""
-    tail = 1.0
+    tail = Decimal(1)
     for m in range(depth, -1, -1):
         even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
         odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))

@@ -14,6 +14,7 @@ from tablewright.functions.numeric import TOLERANCE, zero_below
 from tablewright.operators.distribution import Distribution
 from tablewright.operators.joins import lookup, measured
 from tablewright.operators.outliers import tukey_outliers
+from tablewright.operators.reshape import for_each_number
 from tablewright.workspace import stash
 
 SMALLEST_DENSITY = 1e-12
@@ -57,7 +58,8 @@ def histogram(
         shown = lookup(values.counts.select(*values.by).distinct(), edges, shared, nulls_match=True)
     else:
         shown = edges
-    empty = shown.withColumn("bin_no", F.explode(F.sequence(F.lit(1), "bins"))).withColumn("n", F.lit(0))
+    empty = for_each_number(shown, F.lit(1), F.col("bins"), "bin_no")
+    empty = empty.withColumns({"bin_no": F.col("bin_no").cast("int"), "n": F.lit(0)})
     bin_low = low + (F.col("bin_no") - 1) * width
     bin_high = F.when(F.col("bin_no") < F.col("bins"), low + F.col("bin_no") * width).otherwise(high)
     return (

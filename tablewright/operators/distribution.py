@@ -72,7 +72,7 @@ class Distribution:
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
         """Per group, its size ``n`` and one named column per share, interpolated linearly between neighbours."""
         quantiles = [interpolated_quantile(share).alias(name) for name, share in shares.items()]
-        needed = " OR ".join(holds for share in shares.values() for holds in _holds_neighbours(share))
+        needed = holds_quantile(*shares.values())
         return self.positions(needed).groupBy(*self.by).agg(F.max("n_total").alias("n"), *quantiles)
 
     def summary(self) -> DataFrame:
@@ -102,6 +102,11 @@ def interpolated_quantile(share: float) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * ((max(n_total) - 1) * {_exact(share):f}BD % 1)")
 
 
+def holds_quantile(*shares: float) -> str:
+    """The condition under which a row of ``Distribution.positions``, or a stretch of them, is needed for a quantile."""
+    return " OR ".join(holds for share in shares for holds in _holds_neighbours(share))
+
+
 def _exact(share: float) -> Decimal:
     """``share`` to six decimals. In binary, a position such as 100 * 0.29 would miss the whole number that it is."""
     if not 0 <= share <= 1:

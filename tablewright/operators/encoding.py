@@ -3,34 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, distinct_names
 from tablewright.operators.joins import lookup, measured
 from tablewright.operators.ordering import number_within, row_ids
 from tablewright.operators.reshape import melt
+from tablewright.workspace import stash
 
-# Each level becomes a column, and Spark cannot plan tables much wider than this.
-MAX_INDICATORS = 10_000
+# Spark plans much wider tables only slowly.
+INDICATORS_PER_BLOCK = 500
 
 
-def ordinal_encode(rows: DataFrame, name: str, code: str) -> DataFrame:
+def ordinal_encode(rows: DataFrame, name: str, code: str, levels: DataFrame | None = None) -> DataFrame:
     """Add ``code``, the place from 1 of each value of column ``name`` among its sorted distinct values.
 
-    A null stays null. For categories with an order of their own, such as bins, see ``level_code``.
+    ``levels`` from ``find_levels`` give those places instead. A null or unknown value gets null. For categories with an
+    order of their own, such as bins, see ``level_code``.
     """
-    levels = row_ids(rows.select(column(name)).dropna().distinct(), [column(name)], code)
-    return lookup(rows, levels.withColumn(code, column(code).cast("int")), name, "left")
+    if levels is None:
+        codes = row_ids(rows.select(column(name)).dropna().distinct(), [column(name)], code)
+    else:
+        codes = levels.where(F.col("column_name") == name).select("level", "code").toDF(name, code)
+    return lookup(rows, codes.withColumn(code, column(code).cast("int")), name, "left")
 
 
-def find_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct texts of each column in code-point order. Raises ``ValueError`` if they cannot all be columns."""
-    found = melt(rows, columns).dropna().distinct().orderBy("value").limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(columns)} have over {MAX_INDICATORS} levels; use ordinal codes instead")
-    return {name: [level for owner, level in found if owner == name] for name in columns}
+def find_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct text of each column: ``column_name``, ``level``, and its place in code-point order as ``code``."""
+    levels = melt(rows, columns, value="level").dropna().distinct()
+    return stash(number_within(levels, ["column_name"], ["level"], "code", aggregated=True), "levels")
+
+
+def indicator_flags(code: Column, n_levels: int) -> Column:
+    """The indicators of an ordinal ``code`` as a text of one 0 or 1 per level. A null gives only zeros."""
+    zeros = partial(F.repeat, F.lit("0"))
+    return F.coalesce(F.concat(zeros(code - 1), F.lit("1"), zeros(n_levels - code)), zeros(n_levels))
+
+
+def write_one_hot(
+    rows: DataFrame, levels: DataFrame, key: str, folder: str, block_size: int = INDICATORS_PER_BLOCK
+) -> list[str]:
+    """Write ``rows`` with a boolean ``COLUMN_CODE_LEVEL`` for each of any number of ``levels``; return the paths.
+
+    The table is cut into blocks of ``block_size`` indicators, ``block-N.parquet``, that join on ``key``. The first
+    has the original columns too. Only one block's levels are in memory at a time.
+    """
+    numbered, paths = row_ids(levels, ["column_name", "code"], "place"), []
+    for block, start in enumerate(range(0, max(numbered.count(), 1), block_size)):
+        wanted = numbered.where(F.col("place").between(start + 1, start + block_size)).collect()
+        wanted.sort(key=lambda found: found.place)
+        names = distinct_names([*rows.columns, *(f"{each.column_name}_{each.code}_{each.level}" for each in wanted)])
+        flags = [column(found.column_name).eqNullSafe(found.level) for found in wanted]
+        kept = [key] if block else rows.columns
+        paths.append(f"{folder}/block-{block}.parquet")
+        wide = rows.select(*map(column, kept), *flags).toDF(*kept, *names[len(rows.columns) :])
+        wide.write.parquet(paths[-1], "overwrite")
+    return paths
 
 
 def one_hot(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> tuple[DataFrame, dict[str, list[str]]]:

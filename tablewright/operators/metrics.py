@@ -33,18 +33,20 @@ def regression_metrics(rows: DataFrame, actual: str, predictors: Sequence[str])
     return for_every_column(scores, predictors, zero=["n"], name="predictor")
 
 
-def _pair_counts(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
-    pairs = rows.select(column(actual).alias("actual"), column(predicted).alias("predicted")).dropna()
-    return pairs.groupBy("actual", "predicted").agg(F.count("*").alias("n"))
+def _pair_counts(rows: DataFrame, actual: str, predicted: str, weight: str | None) -> DataFrame:
+    pairs = rows.select(column(actual), column(predicted), column(weight) if weight else F.lit(1))
+    return pairs.toDF("actual", "predicted", "n").dropna().groupBy("actual", "predicted").agg(F.sum("n").alias("n"))
 
 
-def confusion_matrix(rows: DataFrame, actual: str, predicted: str, labels: Sequence[Any] | None = None) -> DataFrame:
+def confusion_matrix(
+    rows: DataFrame, actual: str, predicted: str, labels: Sequence[Any] | None = None, weight: str | None = None
+) -> DataFrame:
     """The count ``n`` for every cell of ``actual`` by ``predicted``, empty cells included.
 
-    The cells are those of ``labels``, or else of all labels seen on either side.
+    The cells are those of ``labels``, or else of all labels seen on either side. A row counts ``weight`` times.
     """
     spark = rows.sparkSession
-    counts = _pair_counts(rows, actual, predicted)
+    counts = _pair_counts(rows, actual, predicted, weight)
     if labels is not None:
         empty = literal_rows(spark, product(labels, labels, [0]), counts.schema)
     else:
@@ -58,16 +60,16 @@ def confusion_matrix(rows: DataFrame, actual: str, predicted: str, labels: Seque
     return counts.unionByName(empty).groupBy("actual", "predicted").agg(F.sum("n").alias("n"))
 
 
-def classification_report(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
+def classification_report(rows: DataFrame, actual: str, predicted: str, weight: str | None = None) -> DataFrame:
     """Precision, recall, F1 and support per ``label``, then their macro and weighted means and the accuracy.
 
-    ``row_kind`` tells these apart. A score of 0 over 0 is 0.
+    ``row_kind`` tells these apart. A score of 0 over 0 is 0. A row counts ``weight`` times.
     """
 
     def share(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    sides = _pair_counts(rows, actual, predicted).selectExpr(
+    sides = _pair_counts(rows, actual, predicted, weight).selectExpr(
         "stack(2, actual, n, 0L, IF(actual = predicted, n, 0L), predicted, 0L, n, 0L)"
         " AS (label, support, claimed, hits)"
     )

@@ -3,31 +3,25 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from decimal import Decimal
-from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.functions.names import column
 from tablewright.functions.numeric import TOLERANCE, clip
-from tablewright.operators.distribution import QUARTILES, Distribution, interpolated_quantile
+from tablewright.operators.distribution import QUARTILES, Distribution, holds_quantile, interpolated_quantile
 from tablewright.operators.joins import lookup, measured
-from tablewright.workspace import stash
+from tablewright.operators.ordering import RANGE
+from tablewright.operators.reshape import stack
+from tablewright.workspace import stash, stash_result
 
 FENCE_FACTOR = 1.5
 MIN_VALUES_TO_CAP = 5
 MIN_COVERAGE_TO_CAP = 0.8
 WINSOR_SHARES = (0.01, 0.99)
 
-# A group with at most this many distinct values, some tens of megabytes, is trimmed within one task.
-MAX_VALUES_PER_TASK = 1_000_000
-
 
 def fences(factor: float = FENCE_FACTOR) -> dict[str, Column]:
     """``fence_low`` and ``fence_high`` from the columns ``q1`` and ``q3``; exact if those are decimals."""
@@ -103,102 +97,50 @@ def cap_within_groups(
     )
 
 
-def trim_until_stable(
-    rows: DataFrame,
-    value: str,
-    by: Sequence[str],
-    factor: float = FENCE_FACTOR,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def trim_until_stable(rows: DataFrame, value: str, by: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
     """Remove each group's values outside the fences, again and again until the fences of the rest remove nothing.
 
     Gives ``n``, ``n_kept``, ``n_trims`` and the range ``min_kept`` to ``max_kept`` per group. What is kept is always
-    one stretch of the sorted values, so they are sorted once and each trim only moves the two ends. Groups measured
-    to fit a task do all their trims there; larger ones are trimmed together by scans of their stored positions.
+    one stretch of the sorted values, so they are sorted into ranges once and each trim only moves the two ends. It
+    reads the ranges that hold a quartile or a fence, and takes all others by their subtotals.
     """
-    counts = rows.dropna(subset=[value]).groupBy(*by, column(value).alias("value")).agg(F.count("*").alias("n"))
-    counts = stash(counts, "counts")
-    large = stash(counts.groupBy(*by).count().where(F.col("count") > max_values_per_task).select(*by), "groups")
-    if large.isEmpty():
-        return _trim_within_tasks(counts, by, factor)
-    small_groups = lookup(counts, large, by, "left_anti", nulls_match=True)
-    large_groups = Distribution.of(lookup(counts, large, by, "left_semi", nulls_match=True), "value", by, weight="n")
-    return _trim_within_tasks(small_groups, by, factor).unionByName(_trim_by_scans(large_groups, factor))
-
-
-def _untrimmed(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by).agg(
-        F.sum("n").alias("n"),
-        F.sum("n").alias("n_kept"),
-        F.lit(0).alias("n_trims"),
-        F.min("value").alias("min_kept"),
-        F.max("value").alias("max_kept"),
-    )
+    return stash_result(rows.sparkSession, lambda: _trim(Distribution.of(rows, value, by), factor), "trimmed")
 
 
-def _trim_within_tasks(counts: DataFrame, by: Sequence[str], factor: float) -> DataFrame:
-    schema = _untrimmed(counts, by).schema
-    arrow_schema = to_arrow_schema(schema)
+def _trim(values: Distribution, factor: float) -> DataFrame:
+    by, shares = values.by, {name: QUARTILES[name] for name in ("q1", "q3")}
+    ends = {"low": F.col("value"), "high": F.col("value"), RANGE: F.spark_partition_id()}
+    detail = stash(values.positions().drop("n_total").withColumns(ends).drop("value"), "positions")
+    totals = [F.min("n_before"), F.sum("n"), F.min("low"), F.max("high")]
+    subtotals = stash(detail.groupBy(RANGE, *by).agg(*totals).toDF(RANGE, *by, "n_before", "n", "low", "high"))
 
-    def trim(group: pa.Table) -> pa.Table:
-        group = group.sort_by("value")
-        values = group["value"].combine_chunks()
-        before = np.concatenate([[0], np.cumsum(group["n"].to_numpy())])
-        first, end, trims = _stable_stretch(values, before, Fraction(str(factor)))
-        key = [group[name][0].as_py() for name in by]
-        figures = [before[-1], before[end] - before[first], trims, values[first].as_py(), values[end - 1].as_py()]
-        return pa.table([[cell] for cell in key + figures], schema=arrow_schema)
+    def pieces(groups: DataFrame, in_detail: str) -> DataFrame:
+        """The values of ``groups``: one by one in the ranges that are needed ``in_detail``, else a range at a time."""
 
-    return counts.groupBy(*by).applyInArrow(trim, schema)
+        def placed(rows: DataFrame) -> DataFrame:
+            return lookup(rows, groups, by, nulls_match=True).withColumn("n_before", F.expr("n_before - start"))
 
+        needed = placed(subtotals).where(in_detail).select(RANGE).distinct().collect()
+        opened = F.col(RANGE).isin([number for (number,) in needed])
+        return placed(detail.where(opened).unionByName(subtotals.where(~opened)))
 
-def _stable_stretch(values: pa.Array, before: np.ndarray, factor: Fraction) -> tuple[int, int, int]:
-    """The slice of the sorted distinct ``values`` that survives, and the number of trims that removed something."""
-
-    def exact(value: pa.Scalar) -> Fraction:
-        return Fraction(value.as_py())
-
-    def at(position: Fraction) -> Fraction:
-        neighbours = np.searchsorted(before, [math.floor(position), math.ceil(position)], side="right") - 1
-        below, above = (exact(values[place]) for place in neighbours)
-        return below + (above - below) * (position % 1)
-
-    stretch, trims = (0, len(values)), 0
+    state = [*by, "size", "n_total", "n_trims", "min_kept", "max_kept", "start"]
+    untrimmed = [F.sum("n"), F.sum("n"), F.lit(0), F.min("low"), F.max("high"), F.min("n_before")]
+    moving, stable = stash(subtotals.groupBy(*by).agg(*untrimmed).toDF(*state), "groups"), []
     while True:
-        start, stop = (int(before[end]) for end in stretch)
-        q1, q3 = (at(start + Fraction(quarters, 4) * (stop - start - 1)) for quarters in (1, 3))
-        low, high = q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)
-        kept = bisect_left(values, low, *stretch, key=exact), bisect_right(values, high, *stretch, key=exact)
-        if kept == stretch:
-            return *stretch, trims
-        stretch, trims = kept, trims + 1
-
-
-def _trim_by_scans(values: Distribution, factor: float) -> DataFrame:
-    by = values.by
-    positions = stash(values.positions().drop("n_total"), "positions")
-    state = stash(_untrimmed(positions, by).withColumns({"start": F.lit(0).cast("long"), "moving": F.lit(True)}))
-    while not (moving := state.where("moving")).isEmpty():
-        stretches = moving.select(*by, "start", F.col("n_kept").alias("n_total"))
-        kept = (
-            lookup(positions, stretches, by, nulls_match=True)
-            .withColumn("n_before", F.col("n_before") - F.col("start"))
-            .where("n_before >= 0 AND n_before < n_total")
-        )
-        quartiles = kept.groupBy(*by).agg(*[interpolated_quantile(at).alias(name) for name, at in QUARTILES.items()])
+        middles = pieces(moving, holds_quantile(*shares.values())).withColumnRenamed("low", "value").groupBy(*state)
+        quartiles = middles.agg(*[interpolated_quantile(share).alias(name) for name, share in shares.items()])
         bounds = stash(quartiles.withColumns(fences(factor)), "fences")
-        within = lookup(kept, bounds, by, nulls_match=True).where("value BETWEEN fence_low AND fence_high")
-        remaining = within.groupBy(*by).agg(
-            F.struct(
-                F.min(F.col("start") + F.col("n_before")).alias("start"),
-                F.sum("n").alias("n_kept"),
-                F.min("value").alias("min_kept"),
-                F.max("value").alias("max_kept"),
-            ).alias("next")
-        )
-        shrank = F.coalesce(F.col("next.n_kept") < F.col("n_kept"), F.lit(False))
-        moved = {name: F.coalesce(f"next.{name}", name) for name in ("start", "n_kept", "min_kept", "max_kept")}
-        state = lookup(state, stash(remaining), by, "left", nulls_match=True)
-        state = state.withColumns({**moved, "moving": shrank, "n_trims": F.col("n_trims") + shrank.cast("int")})
-        state = stash(state.drop("next"))
-    return state.drop("start", "moving")
+
+        within = "{0} >= fence_low AND {0} >= min_kept AND {1} <= fence_high AND {1} <= max_kept".format
+        inside = within("low", "high")
+        left = pieces(bounds, f"{within('high', 'low')} AND NOT ({inside})").groupBy(*state)
+        figures = {"n": "sum", "low": "min", "high": "max", "n_before": "min"}
+        left = left.agg(*[F.expr(f"{how}({name}) FILTER (WHERE {inside}) AS {name}") for name, how in figures.items()])
+        left = stash(left, "groups")
+
+        stable.append(left.where("(n < n_total) IS NOT TRUE"))
+        moving = left.where("n < n_total").select(*by, "size", "n", F.col("n_trims") + 1, "low", "high", "n_before")
+        moving = moving.toDF(*state)
+        if moving.isEmpty():
+            return stack(stable).select(*state[:-1]).withColumnsRenamed({"size": "n", "n_total": "n_kept"})

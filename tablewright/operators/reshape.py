@@ -24,6 +24,7 @@ from tablewright.workspace import is_parquet_scan, spread
 # Above this many columns, one expression per column compiles to a method too large for the JVM to optimize.
 MAX_SEPARATE_EXPRESSIONS = 10
 COLUMNS_PER_SCAN = 16
+NUMBERS_PER_CHUNK = 1 << 18
 
 
 def melt(
@@ -74,6 +75,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def for_each_number(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every ``name`` from ``first`` up to ``last``. A long run is made in chunks by many tasks."""
+    chunks = F.when(first <= last, F.sequence(first.cast("long"), last.cast("long"), F.lit(NUMBERS_PER_CHUNK)))
+    dealt = rows.withColumn(name, F.explode(chunks)).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    chunk_end = F.least(column(name) + NUMBERS_PER_CHUNK - 1, last)
+    return dealt.withColumn(name, F.explode(F.sequence(column(name), chunk_end)))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A handful of rows that the caller already holds, such as one per column, as a frame of known size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

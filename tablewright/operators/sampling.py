@@ -6,24 +6,18 @@ partitioned and ordered, and so can change between runs or after a lost executor
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.constants import map_values
 from tablewright.functions.draws import draw, uniform
 from tablewright.functions.names import column
-from tablewright.operators.joins import lookup, measured
+from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import rank_top, row_ids
-from tablewright.operators.reshape import stack
+from tablewright.operators.reshape import for_each_number
 from tablewright.workspace import stash
 
 DEFAULT_SEED = 42
 
-# Each class adds a branch to the plan.
-MAX_CLASSES = 1_000
-
 
 def sample_rows(rows: DataFrame, n: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows, or all if there are fewer, drawn without replacement and numbered as ``seq``."""
@@ -47,23 +41,12 @@ def oversample(rows: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED)
     ``key`` must be unique.
     """
     numbered = row_ids(rows.where(column(label).isNotNull()), [label, key], "_row")
-    sizes = numbered.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has over {MAX_CLASSES} classes")
     # Each class is one stretch of the row numbers, so a slot or a draw is an offset into its stretch.
-    starts = dict(zip((value for value, _ in sizes), accumulate((size for _, size in sizes), initial=0)))
-    slot = F.col("_row") - map_values(column(label), starts, 0)
-    originals = numbered.withColumns({"slot": slot, "is_redraw": F.lit(False)})
-    largest = max((size for _, size in sizes), default=0)
-    smaller = {value: size for value, size in sizes if size < largest}
-    if not smaller:
-        return originals.drop("_row")
-
-    def draws(start: int, size: int) -> DataFrame:
-        drawn = start + F.pmod(draw(seed, F.lit(start), F.col("slot")), F.lit(size)) + 1
-        slots = rows.sparkSession.range(size + 1, largest + 1).toDF("slot")
-        return slots.withColumns({"_row": drawn, "is_redraw": F.lit(True)})
-
-    sources = measured(numbered.where(column(label).isin(*smaller)))
-    redrawn = lookup(stack(draws(starts[value], size) for value, size in smaller.items()), sources, "_row")
-    return originals.unionByName(redrawn).drop("_row")
+    classes = numbered.groupBy(label).agg((F.min("_row") - 1).alias("_start"), F.count("*").alias("_size"))
+    classes, start, size = stash(classes, "classes"), F.col("_start"), F.col("_size")
+    originals = lookup(numbered, classes, label).withColumns({"slot": F.col("_row") - start, "is_redraw": F.lit(False)})
+
+    slots = for_each_number(classes, size + 1, F.lit(classes.agg(F.max(size)).first()[0] or 0), "slot")
+    draws = slots.select((start + F.pmod(draw(seed, start, F.col("slot")), size) + 1).alias("_row"), "slot")
+    redrawn = lookup(draws, numbered, "_row").withColumn("is_redraw", F.lit(True))
+    return originals.drop("_start", "_size").unionByName(redrawn).drop("_row")

@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import MISSING_MARKERS, to_boolean, to_number
 from tablewright.functions.dates import to_date
-from tablewright.functions.names import quoted
-from tablewright.functions.numeric import level_code
 from tablewright.functions.text import clean_text
 from tablewright.operators import profiling, sketches
 from tablewright.operators.cleaning import dedup_by_key, normalize_nulls
 from tablewright.operators.columns import text_columns
 from tablewright.operators.distribution import Distribution
-from tablewright.operators.encoding import build_dimensions, find_levels, one_hot
+from tablewright.operators.encoding import build_dimensions, find_levels, indicator_flags, ordinal_encode, write_one_hot
 from tablewright.operators.headers import name_headers
 from tablewright.operators.inference import guess_dates, parse_dates
 from tablewright.plans.cleaner import clean_csv
 from tablewright.plans.complaints.source import complaint_columns, complaints_csv, complaints_table
 from tablewright.sources.csv_files import LINE
-from tablewright.sources.tables import write_parquet
+from tablewright.sources.tables import read_table
 from tablewright.workspace import scratch_folder, spread, stash
 
 DATE_COLUMNS = ("date_received", "date_sent", "date_closed")
+TYPED_DATE_COLUMNS = ("date_incident", "date_account_opened", "date_followup")
 # Columns with too many distinct values to count exactly at little cost.
 SKETCHED_COLUMNS = ("company", "issue", "zip_code")
 ENCODED_COLUMNS = {"product": "product_name", "channel": "submitted_via"}
@@ -73,6 +72,13 @@ def guess_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select(LINE, "column_name", "text", "date", "form", "ambiguous")
 
 
+def hand_typed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date that was typed by hand on a complaint form, read by its own form since no layout prevails there."""
+    cells = normalize_nulls(read_table(spark, data_dir, "complaint_dates"))
+    guesses = guess_dates(cells, TYPED_DATE_COLUMNS, keep=[LINE])
+    return guesses.select(LINE, "column_name", "text", "date", "form", "ambiguous")
+
+
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distinct values and the five most frequent values of every text column."""
     complaints = complaints_table(spark, data_dir)
@@ -89,16 +95,17 @@ def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complaints with an indicator column per product and channel, and return each row's codes and flags.
 
-    The flags spell the stored indicators as a 0 or 1 per level, which gives the result a fixed schema.
+    The flags spell the indicators as a 0 or 1 per level, which gives the result a fixed schema.
     """
     columns = list(ENCODED_COLUMNS.values())
-    levels = find_levels(complaint_columns(spark, data_dir, *columns), columns)
-    encoded, indicators = one_hot(spread(complaints_table(spark, data_dir)), levels)
-    wide = write_parquet(encoded, scratch_folder(spark, "encoded"))
-    codes = [level_code(F.col(name), levels[name]).alias(f"{role}_code") for role, name in ENCODED_COLUMNS.items()]
-    digits = {name: [F.expr(f"IF({quoted(added)}, '1', '0')") for added in indicators[name]] for name in columns}
-    flags = [F.concat_ws("", *digits[name]).alias(f"{role}_flags") for role, name in ENCODED_COLUMNS.items()]
-    return wide.select(LINE, *codes, *flags)
+    coded = complaint_columns(spark, data_dir, *columns)
+    levels = find_levels(coded, columns)
+    write_one_hot(spread(complaints_table(spark, data_dir)), levels, LINE, scratch_folder(spark, "encoded"))
+    sizes, flags = dict(levels.groupBy("column_name").count().collect()), {}
+    for role, name in ENCODED_COLUMNS.items():
+        coded = ordinal_encode(coded, name, f"{role}_code", levels)
+        flags[f"{role}_flags"] = indicator_flags(F.col(f"{role}_code"), sizes.get(name, 0))
+    return coded.drop(*columns).withColumns(flags)
 
 
 def standardize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

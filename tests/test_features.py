@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import encoding, metrics, sampling
 from tablewright.operators.scaling import Scaler
@@ -34,14 +34,30 @@ def test_ordinal_codes_follow_code_points(frame, at_any_size):
 
 def test_every_level_gets_its_own_indicator(frame):
     rows = frame("x string", "a.b", "A.b", None)
-    wide, added = encoding.one_hot(rows, encoding.find_levels(rows, ["x"]))
+    wide, added = encoding.one_hot(rows, {"x": ["A.b", "a.b"]})
     assert added == {"x": ["x_A.b", "x_a.b_2"]}
     assert_same_rows(wide, [("a.b", False, True), ("A.b", True, False), (None, False, False)])
 
 
-def test_too_many_levels_are_refused_rather_than_pooled(spark):
-    with pytest.raises(ValueError, match="levels"):
-        encoding.find_levels(spark.range(encoding.MAX_INDICATORS + 1), ["id"])
+def test_any_number_of_levels_gets_codes_and_flags(spark):
+    rows = spark.range(10_001).selectExpr("format_string('%05d', id) AS x")
+    coded = encoding.ordinal_encode(rows, "x", "code", encoding.find_levels(rows, ["x"])).where("x = '09999'")
+    assert coded.select("code", encoding.indicator_flags(F.col("code"), 10_001)).first() == (10_000, "0" * 9_999 + "10")
+
+
+def test_indicators_are_written_in_blocks_that_join_on_the_key(spark, frame, tmp_path):
+    rows = frame("line int, x string", (1, "a"), (2, "A"), (3, "b.c"), (4, None))
+    paths = encoding.write_one_hot(rows, encoding.find_levels(rows, ["x"]), "line", str(tmp_path), block_size=2)
+    first, second = map(spark.read.parquet, paths)
+    assert (first.columns, second.columns) == (["line", "x", "x_1_A", "x_2_a"], ["line", "x_3_b.c"])
+    expected = [(line, x, x == "A", x == "a", x == "b.c") for line, x in rows.collect()]
+    assert_same_rows(first.join(second, "line"), expected)
+
+
+def test_oversampling_takes_any_number_of_classes(spark):
+    rows = spark.range(3_002).selectExpr("id", "least(id, 2999) AS label")
+    sizes = sampling.oversample(rows, "label", "id").groupBy("label").agg(F.sort_array(F.collect_list("slot")))
+    assert values(sizes) == [[1, 2, 3]] * 3_000
 
 
 def test_dimension_ids_follow_first_appearance_and_never_change(frame, at_any_size):

@@ -7,9 +7,11 @@ from statistics import quantiles
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import charts, correlation, outliers
 from tablewright.operators.distribution import Distribution
+from tablewright.operators.reshape import for_each_number
 from tests.support import assert_same_rows, values
 
 
@@ -89,8 +91,7 @@ def test_winsorizing_keeps_nulls(frame):
     assert_same_rows(clipped, [(0.1, None), (9.9, None), (None, None)])
 
 
-@pytest.mark.parametrize("max_values_per_task", [1_000, 20])
-def test_trimming_in_tasks_and_by_scans_equals_repeating_the_rule(frame, max_values_per_task):
+def test_trimming_equals_repeating_the_rule(frame, at_any_size):
     chance = random.Random(6)
     groups = {
         1: [round(Decimal(chance.lognormvariate(0, 1.2)), 6) for _ in range(150)],
@@ -109,7 +110,7 @@ def test_trimming_in_tasks_and_by_scans_equals_repeating_the_rule(frame, max_val
             kept, trims = fewer, trims + 1
         expected.append((group, len(amounts), len(kept), trims, min(kept), max(kept)))
     rows = frame("g int, x decimal(20,6)", (1, None), *[(group, x) for group, xs in groups.items() for x in xs])
-    assert_same_rows(outliers.trim_until_stable(rows, "x", ["g"], max_values_per_task=max_values_per_task), expected)
+    assert_same_rows(outliers.trim_until_stable(rows, "x", ["g"]), expected)
 
 
 @pytest.fixture
@@ -160,3 +161,12 @@ def test_two_rows_are_too_few_to_test(frame):
 def test_flags_and_identifiers_are_no_candidates(frame):
     rows = frame("ID int, flag int, x double, name string", (1, 0, 1.0, "a"), (2, 1, 2.0, "b"), (3, 1, 4.0, "c"))
     assert correlation.correlation_candidates(rows) == ["x"]
+
+
+def test_a_stray_value_spreads_its_many_bins_over_several_tasks(frame):
+    made = for_each_number(frame("last int", 10**7, 0), F.lit(1), F.col("last"), "n")
+    assert made.agg(F.count("*"), F.sum("n")).first() == (10**7, 10**7 * (10**7 + 1) // 2)
+    assert made.select(F.spark_partition_id()).distinct().count() > 1
+    numbers = [*map(float, range(8)), 2e6]
+    bins = charts.histogram(Distribution.of_columns(frame("x double", *numbers), ["x"]))
+    assert bins.agg(F.count("*"), F.sum("n")).first() == (len(np.histogram_bin_edges(numbers, "fd")) - 1, 9)
