@@ -19,10 +19,9 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from tablewright.functions.markup import REPLACEMENT_CHARACTER, xml_name, xml_text
 from tablewright.operators.documents import split_documents
+from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import row_ids
 
-MAX_FLAT_COLUMNS = 1_000_000
-
 _WHOLE_NUMBER = re.compile(r"-?\d{1,19}")
 _HALF_PAIR = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
 
@@ -134,11 +133,7 @@ def number_paths(records: DataFrame, leaves: str) -> DataFrame:
     return row_ids(paths, ["path"], "column_no").withColumn("column_no", F.col("column_no").cast("int"))
 
 
-def header_of(paths: DataFrame) -> list[str]:
-    """The rows of ``number_paths`` as the header of a wide table.
-
-    Raises ``ValueError`` if there are more than any such table could have; one row per leaf has no such limit.
-    """
-    if paths.count() > MAX_FLAT_COLUMNS:
-        raise ValueError(f"The records have over {MAX_FLAT_COLUMNS} distinct paths")
-    return sorted(found.path for found in paths.collect())
+def numbered_leaves(records: DataFrame, leaves: str, paths: DataFrame) -> DataFrame:
+    """One row per leaf with the ``column_no`` that ``number_paths`` gave it. A record without any has one of nulls."""
+    cells = records.select("file_id", "record_no", F.explode_outer(leaves).alias("path", "value"))
+    return lookup(cells, paths, "path", "left").select("file_id", "record_no", "path", "column_no", "value")

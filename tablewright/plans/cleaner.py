@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.cells import MISSING_MARKERS
-from tablewright.functions.names import quoted
+from tablewright.functions.names import quoted, standard_name
 from tablewright.operators.cleaning import (
     GENDER_SYNONYMS,
     MAX_NULL_SHARE,
@@ -21,14 +21,14 @@ from tablewright.operators.cleaning import (
     normalize_categories,
     normalize_nulls,
 )
-from tablewright.operators.columns import require_columns, standardize_names, text_columns
+from tablewright.operators.columns import require_columns, text_columns
 from tablewright.operators.inference import MIN_RATIO, cast_columns, infer_types
 from tablewright.operators.outliers import FENCE_FACTOR, cap_iqr
 from tablewright.operators.profiling import null_profile
 from tablewright.operators.reshape import literal_rows, melt, stack
 from tablewright.sources.csv_files import LINE, read_csv_text, write_csv
 from tablewright.sources.tables import write_parquet
-from tablewright.workspace import spread, stash, together
+from tablewright.workspace import spread, stash, step, together
 
 logger = logging.getLogger(__name__)
 
@@ -116,9 +116,8 @@ def type_and_deduplicate(raw: DataFrame, keys: Sequence[str], rules: CleaningRul
 
     kept = spread(raw.select([quoted(name) for name in raw.columns if name in (LINE, *keys, *dense)]))
     typed = cast_columns(kept, [types[name] for name in dense])
-    typed = normalize_nulls(typed, columns=[name for name in keys if name in text_columns(raw)])
     texts = [name for name in dense if kinds[name] == "text"]
-    typed = stash(normalize_nulls(typed, (*MISSING_MARKERS, *rules.null_tokens), texts), "typed")
+    typed = normalize_nulls(typed, (*MISSING_MARKERS, *rules.null_tokens), texts)
 
     numbers = [name for name in dense if kinds[name] == "number"]
     distinct = stash(dedup_rows(impute_median(typed, numbers), LINE), "distinct")
@@ -147,13 +146,14 @@ def clean_csv(
     spark: SparkSession, source: str, output: str, keys: Sequence[str] = (), rules: CleaningRules = CleaningRules()
 ) -> CleanTable:
     """Clean headed CSV files, replacing ``clean.parquet``, ``clean.csv`` and ``audit.csv`` in ``output``."""
-    raw = read_csv_text(spark, source, rename=standardize_names, first_line=1, markers=())
-    require_columns(raw, *keys)
-    table = clean_table(raw, keys, rules)
-    stored = write_parquet(table.rows, f"{output}/clean.parquet")
+    with step(spark):
+        raw = read_csv_text(spark, source, rename=standard_name, first_line=1, markers=())
+        require_columns(raw, *keys)
+        table = clean_table(raw, keys, rules)
+        stored = write_parquet(table.rows, f"{output}/clean.parquet")
     together(
         spark,
-        lambda: write_csv(stored, f"{output}/clean.csv"),
+        lambda: write_csv(stored, f"{output}/clean.csv", keep_empty=True),
         lambda: write_csv(audit_stages(spark, table.stages).coalesce(1), f"{output}/audit.csv"),
     )
     first, last = table.stages[0], table.stages[-1]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.names import safe_name
 from tablewright.operators.cleaning import normalize_nulls
-from tablewright.operators.columns import sql_safe_names
 from tablewright.sources.csv_files import LINE, read_csv_text
 from tablewright.sources.deliveries import deliver_csv
 from tablewright.sources.tables import read_table
@@ -29,4 +29,4 @@ def complaints_csv(spark: SparkSession, data_dir: str) -> str:
 
 def read_complaints(spark: SparkSession, path: str, first_line: int = 1) -> DataFrame:
     """Headed CSV files as text under SQL-safe names, with missing markers as null and a ``line_no``."""
-    return read_csv_text(spark, path, rename=sql_safe_names, first_line=first_line)
+    return read_csv_text(spark, path, rename=safe_name, first_line=first_line)

@@ -12,22 +12,23 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.json_records import (
     View,
     fields_view,
-    header_of,
     leaves_view,
     number_paths,
+    numbered_leaves,
     parse_json_files,
     without_indentation,
     xml_view,
 )
-from tablewright.operators.nested import flatten, select_nested
-from tablewright.sources.csv_files import write_csv, write_maps_as_csv
+from tablewright.operators.nested import flatten
+from tablewright.sources.csv_files import sparse_csv_lines, write_csv, write_csv_lines
 from tablewright.sources.formats import Exports
-from tablewright.sources.json_files import read_json_records, write_json
+from tablewright.sources.json_files import json_records
 from tablewright.sources.tables import read_table
 from tablewright.sources.xml_files import INDENT, write_xml_elements
-from tablewright.workspace import scratch_folder, stash, together
+from tablewright.workspace import scratch_folder, spread, stash, together
 
 ENVELOPE, RECORD = "users", "user"
+RECORD_KEY = ("file_id", "record_no")
 
 # The selected fields, nested as the JSON output has them.
 SHAPE = """
@@ -49,13 +50,18 @@ def convert_users(files: DataFrame, output: str) -> DataFrame:
     """
     parsed = _parse(files, {"fields": fields_view(SHAPE), "leaves": leaves_view(), "xml": xml_view(RECORD, INDENT)})
     records, exports = accepted_records(parsed), Exports(output, ENVELOPE, RECORD)
-    header = header_of(number_paths(records, "leaves"))
     indented, compact = F.concat(F.lit(INDENT), "xml"), without_indentation(F.col("xml"))
+
+    def write_flattened() -> None:
+        paths = number_paths(records, "leaves")
+        lines = stash(sparse_csv_lines(numbered_leaves(records, "leaves", paths), RECORD_KEY, paths.count()), "lines")
+        write_csv_lines(lines, exports.path("csv"), paths)
+        write_csv_lines(lines, exports.path("csv", compact=True))
+
     together(
         files.sparkSession,
         lambda: write_csv(rejected_files(parsed), f"{output}/rejected.csv"),
-        lambda: write_maps_as_csv(records, exports.path("csv"), "leaves", header),
-        lambda: write_maps_as_csv(records, exports.path("csv", compact=True), "leaves", header, header=False),
+        write_flattened,
         lambda: exports.write_json(records.select("fields.*")),
         lambda: write_xml_elements(records.select(indented), exports.path("xml"), ENVELOPE),
         lambda: write_xml_elements(records.select(compact), exports.path("xml", compact=True), ENVELOPE),
@@ -74,9 +80,9 @@ def flatten_users(files: DataFrame, output: str) -> DataFrame:
     """Replace ``users.csv`` in ``output`` by a column per path in any record, and return one row per leaf."""
     records = accepted_records(_parse(files, {"leaves": leaves_view()}))
     paths = number_paths(records, "leaves")
-    write_maps_as_csv(records, f"{output}/users.csv", "leaves", header_of(paths))
-    leaves = records.select("file_id", "record_no", F.explode("leaves").alias("path", "value"))
-    return lookup(leaves, paths, "path").select("file_id", "record_no", "path", "column_no", "value")
+    leaves = numbered_leaves(records, "leaves", paths)
+    write_csv_lines(sparse_csv_lines(leaves, RECORD_KEY, paths.count()), f"{output}/users.csv", paths)
+    return leaves.where("path IS NOT NULL")
 
 
 def write_users_xml(files: DataFrame, output: str) -> DataFrame:
@@ -87,12 +93,25 @@ def write_users_xml(files: DataFrame, output: str) -> DataFrame:
     return records.select("file_id", "record_no", F.regexp_count("xml", F.lit("<[^/]")).alias("n_elements"), "xml")
 
 
-def contact_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Each user's name, email, city and company in flat columns, from JSON files that all follow ``SHAPE``.
+def contact_sheet(files: DataFrame) -> DataFrame:
+    """Each user's name, email, city and company in flat columns. Files that hold no array of objects are skipped."""
+    records = spread(files).select(json_records(F.col("body").cast("string"), ENVELOPE, CONTACT_SHAPE).alias("users"))
+    all_objects = F.forall("users", lambda user: user.isNotNull())
+    return flatten(records.select(F.inline(F.when(all_objects, F.col("users")))))
+
+
+def losses(files: DataFrame) -> DataFrame:
+    """Each rejected file with its ``error``, the user ids still legible in it, and how many no accepted file has.
 
-    The converted JSON does, so it can be read by Spark's own typed reader with no Python in between.
+    A file with ``n_users_lost`` is worth asking for again; the others are damaged copies, or held nothing.
     """
-    return flatten(select_nested(read_json_records(spark, path, ENVELOPE, SHAPE), CONTACT_SHAPE))
+    parsed = _parse(files, {"fields": fields_view("id bigint")})
+    accepted = stash(accepted_records(parsed).select("fields.id", F.lit(True).alias("found")).distinct(), "ids")
+    legible = F.regexp_extract_all(F.col("body").cast("string"), F.lit(r'"id"\s*:\s*(-?\d{1,18})\s*[,}]'), 1)
+    named = files.join(rejected_files(parsed), "file_id")
+    named = named.select("file_id", "error", F.explode_outer(F.array_distinct(legible.cast("array<long>"))).alias("id"))
+    checked = lookup(stash(named, "ids"), accepted, "id", "left").groupBy("file_id", "error")
+    return checked.agg(F.count("id").alias("n_users"), (F.count("id") - F.count("found")).alias("n_users_lost"))
 
 
 def users_convert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +130,10 @@ def users_to_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user files that no conversion accepts, each with the reason."""
-    return rejected_files(parse_json_files(read_table(spark, data_dir, "user_files"), ENVELOPE, {}))
+    """The user files that no conversion accepts, each with the reason and the users that are lost with it."""
+    return losses(read_table(spark, data_dir, "user_files"))
 
 
 def users_contact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the users' selected fields as JSON to a scratch folder, and read a flat contact list from that."""
-    parsed = parse_json_files(read_table(spark, data_dir, "user_files"), ENVELOPE, {"fields": fields_view(SHAPE)})
-    path = scratch_folder(spark, "users")
-    write_json(accepted_records(parsed).select("fields.*"), path, "compact")
-    return contact_sheet(spark, path)
+    """A flat contact list of all users, read from the files by Spark's own JSON parser."""
+    return contact_sheet(read_table(spark, data_dir, "user_files"))

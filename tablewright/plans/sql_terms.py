@@ -139,7 +139,7 @@ def cleaning_steps(table: str, key: str) -> str:
     return f"""
     WITH {column_types(cells(table, "line_no", key))},
     typed AS (
-        SELECT line_no, {present(f"{key}::VARCHAR")} AS row_key, column_name, kind,
+        SELECT line_no, {key} AS row_key, column_name, kind,
                if(kind = 'number', x, NULL) AS number_value,
                CASE kind WHEN 'text' THEN text WHEN 'boolean' THEN flag::VARCHAR
                          WHEN 'date' THEN (CASE date_layout {day} END)::VARCHAR END AS text_value

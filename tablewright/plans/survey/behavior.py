@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.cells import to_boolean
 from tablewright.functions.numeric import bin_by_edges, null_outside_range, null_when
 from tablewright.functions.text import indicator, trim
-from tablewright.operators.charts import box_stats, histogram
+from tablewright.operators.charts import box_stats, histogram, split_distribution
 from tablewright.operators.cleaning import dedup_by_key
 from tablewright.operators.columns import drop_incomplete
 from tablewright.operators.correlation import correlation_matrix, correlation_tests, square_matrix
@@ -17,19 +19,28 @@ from tablewright.operators.linear_models import fit_linear
 from tablewright.operators.metrics import regression_metrics
 from tablewright.operators.outliers import winsorize
 from tablewright.operators.profiling import constant_columns, distinct_profile
+from tablewright.operators.reshape import melt
 from tablewright.operators.sampling import train_test_split
 from tablewright.operators.scaling import Scaler
 from tablewright.operators.trees import fit_tree
-from tablewright.plans.survey.source import CYCLE, RESPONDENT, parse_answers, read_survey, survey_csv, survey_table
+from tablewright.plans.survey.source import (
+    CYCLE,
+    RESPONDENT,
+    parse_answers,
+    read_survey,
+    survey_csv,
+    survey_table,
+    with_stored_ids,
+)
 from tablewright.sources.csv_files import LINE, read_csv_typed, write_reports
 from tablewright.sources.deliveries import deliver_csv
-from tablewright.workspace import scratch_folder, stash, together
+from tablewright.workspace import columnar, scratch_folder, stash, together
 
 ONSET = "sexage"
 COUNTS = ("sexnumpartnlife", "sexnumpartyear")
 INPUT_COLUMNS = (*RESPONDENT, "gender", "age", "sexever", ONSET, *COUNTS)
 COHORT_SCHEMA = (
-    "line_no bigint, surveyyr string, id bigint, gender string, age double, sexever boolean, sexage double, "
+    "line_no bigint, surveyyr string, id string, gender string, age double, sexever boolean, sexage double, "
     "sexnumpartnlife double, sexnumpartyear double, sexnumpartnlife_log1p double, sexnumpartyear_log1p double, "
     "sexage_z double"
 )
@@ -85,10 +96,13 @@ def read_cohort(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_typed(spark, path, COHORT_SCHEMA)
 
 
-def boxes_by(cohort: DataFrame, split: str) -> DataFrame:
-    """Box-plot figures of the onset age and both counts within each ``gender`` or ``age_bin``."""
+def _distribution(cohort: DataFrame, splits: Sequence[str], overall: bool) -> Distribution:
     binned = cohort.withColumn("age_bin", bin_by_edges(F.col("age"), AGE_EDGES, right=False))
-    return box_stats(Distribution.of_columns(binned.dropna(subset=[split]), [ONSET, *COUNTS], by=[split]))
+    return split_distribution(melt(binned, [ONSET, *COUNTS], splits, "variable", data_type="double"), splits, overall)
+
+
+def _of_split(figures: DataFrame, split: str) -> DataFrame:
+    return figures.where(F.col("split_by") == split).drop("split_by").withColumnRenamed("group_name", split)
 
 
 def predict_yearly_count(cohort: DataFrame) -> DataFrame:
@@ -110,14 +124,19 @@ def analyse_cohort(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     Returns the predictions.
     """
-    cohort = read_cohort(spark, source)
+    cohort = columnar(read_cohort(spark, source))
     correlated = [ONSET, *COUNTS, "age"]
-    reports = {
-        "histograms": lambda: histogram(Distribution.of_columns(cohort, [ONSET, *COUNTS])),
-        "boxes_by_gender": lambda: boxes_by(cohort, "gender"),
-        "boxes_by_age": lambda: boxes_by(cohort, "age_bin"),
-        "correlation_matrix": lambda: square_matrix(correlation_matrix(cohort, correlated), correlated),
-    }
+    reports = {"correlation_matrix": lambda: square_matrix(correlation_matrix(cohort, correlated), correlated)}
+
+    def charts() -> None:
+        values = _distribution(cohort, ["gender", "age_bin"], overall=True)
+        boxes = stash(box_stats(values), "boxes")
+        tables = {
+            "histograms": lambda: histogram(values.only(F.col("split_by") == "all")).drop("split_by", "group_name"),
+            "boxes_by_gender": lambda: _of_split(boxes, "gender"),
+            "boxes_by_age": lambda: _of_split(boxes, "age_bin"),
+        }
+        write_reports(spark, output, tables)
 
     def model() -> DataFrame:
         predictions = predict_yearly_count(cohort)
@@ -126,17 +145,18 @@ def analyse_cohort(spark: SparkSession, source: str, output: str) -> DataFrame:
         write_reports(spark, output, {"model_scores": lambda: named.coalesce(1)})
         return predictions
 
-    return together(spark, model, lambda: write_reports(spark, output, reports))[0]
+    return together(spark, model, charts, lambda: write_reports(spark, output, reports))[0]
 
 
 def behavior_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cohort job on the survey as CSV, and return the written cohort."""
-    return write_cohort(spark, survey_csv(spark, data_dir, INPUT_COLUMNS), scratch_folder(spark, "behavior"))
+    return with_stored_ids(write_cohort(spark, survey_csv(spark, data_dir), scratch_folder(spark, "behavior")))
 
 
 def behavior_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onset age and partner counts across the cohort's left-closed age bins."""
-    return boxes_by(build_cohort(survey_table(spark, data_dir)), "age_bin")
+    values = _distribution(build_cohort(survey_table(spark, data_dir)), ["age_bin"], overall=False)
+    return _of_split(box_stats(values), "age_bin")
 
 
 def behavior_correlation_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tablewright.operators.scaling import Scaler
 from tablewright.operators.trees import fit_forest
 from tablewright.plans.survey.source import CYCLE, first_cycle, parse_answers, read_survey, survey_csv, survey_table
 from tablewright.sources.csv_files import LINE, read_csv_typed, write_csv, write_reports
-from tablewright.workspace import scratch_folder, stash, together
+from tablewright.workspace import columnar, scratch_folder, stash, together
 
 MEASURES = ("age", "bmi", "physactivedays", "hhincomemid", "sleephrsnight")
 INPUT_COLUMNS = ("diabetes", "gender", *MEASURES, "alcoholyear", "smokenow")
@@ -100,29 +100,34 @@ def predict_diabetes(view: DataFrame, balance: bool = False) -> DataFrame:
 
 def analyse_view(view: DataFrame, output: str, balance: bool = False) -> DataFrame:
     """Replace the view's correlations, chart tables and hold-out scores in ``output``; return the predictions."""
-    spark = view.sparkSession
-    reports = {
-        "correlation_matrix": lambda: square_matrix(correlation_matrix(view, NUMERIC_COLUMNS), NUMERIC_COLUMNS),
-        "boxes": lambda: box_stats(Distribution.of_columns(view, NUMERIC_COLUMNS, ["gender"])),
-        "histograms": lambda: histogram(
-            Distribution.of_columns(view, NUMERIC_COLUMNS, ["diabetes"]), HISTOGRAM_BINS, "diabetes", [False, True]
-        ),
-    }
+    spark, view = view.sparkSession, columnar(view)
+    reports = {"correlation_matrix": lambda: square_matrix(correlation_matrix(view, NUMERIC_COLUMNS), NUMERIC_COLUMNS)}
+
+    def charts() -> None:
+        values = Distribution.of_columns(view, NUMERIC_COLUMNS, ["gender", "diabetes"])
+        tables = {
+            "boxes": lambda: box_stats(values.pooled(["variable", "gender"])),
+            "histograms": lambda: histogram(
+                values.pooled(["variable", "diabetes"]), HISTOGRAM_BINS, "diabetes", [False, True]
+            ),
+        }
+        write_reports(spark, output, tables)
 
     def model() -> DataFrame:
         predictions = predict_diabetes(view, balance)
         _write_scores({"logistic": predictions}, output)
         return predictions
 
-    return together(spark, model, lambda: write_reports(spark, output, reports))[0]
+    return together(spark, model, charts, lambda: write_reports(spark, output, reports))[0]
 
 
 def _write_scores(predictions: dict[str, DataFrame], output: str) -> None:
     matrices, scores = [], []
     for name, rows in predictions.items():
-        held_out, model = rows.where("is_test"), F.lit(name).alias("model")
-        matrices.append(confusion_matrix(held_out, "actual", "predicted", labels=[False, True]).select(model, "*"))
-        scores.append(classification_report(held_out, "actual", "predicted").select(model, "*"))
+        pairs = stash(rows.where("is_test").groupBy("actual", "predicted").count(), "pairs")
+        model, sides = F.lit(name).alias("model"), ("actual", "predicted")
+        matrices.append(confusion_matrix(pairs, *sides, labels=[False, True], weight="count").select(model, "*"))
+        scores.append(classification_report(pairs, *sides, weight="count").select(model, "*"))
     reports = {"confusion_matrix": lambda: stack(matrices), "class_scores": lambda: stack(scores)}
     write_reports(matrices[0].sparkSession, output, reports)
 
@@ -192,7 +197,7 @@ def score_survey(survey: DataFrame, folder: str) -> DataFrame:
 
 def diabetes_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model-ready view from the survey as CSV, and return it as written."""
-    return write_view(spark, survey_csv(spark, data_dir, INPUT_COLUMNS), scratch_folder(spark, "diabetes"))
+    return write_view(spark, survey_csv(spark, data_dir), scratch_folder(spark, "diabetes"))
 
 
 def diabetes_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tablewright.operators.reshape import for_every_column
 from tablewright.operators.sampling import sample_rows
 from tablewright.plans.survey.source import CYCLE, long_numbers, parse_answers, read_survey, survey_csv, survey_table
 from tablewright.sources.csv_files import LINE, write_csv, write_reports
-from tablewright.workspace import scratch_folder, stash, together
+from tablewright.workspace import scratch_folder, stash, stash_result, together
 
 KEY_MEASURES = ("bmi", "height", "pulse", "bpsysave", "bpdiaave", "totchol")
 SPLITS = ("gender", "agedecade")
@@ -32,7 +32,7 @@ PREVIEW_SEED = 7
 
 
 def _explore(survey: DataFrame) -> Exploration:
-    return Exploration(survey, text_columns(survey))
+    return Exploration(survey, text_columns(survey.drop("id")))
 
 
 def _key_measures(survey: DataFrame) -> Distribution:
@@ -54,7 +54,7 @@ def explore_csv(
     """Explore headed CSV files, replace a CSV table per finding in ``output``, and return the column summary.
 
     ``measures`` get dispersion, histogram and box tables, the last also within the classes of each of ``splits``.
-    Those that the files lack are skipped. The input is scanned three times in all.
+    Those that the files lack are skipped. The files are parsed once.
     """
     survey = read_survey(spark, source)
     found = _explore(survey)
@@ -90,7 +90,8 @@ def explore_csv(
 
 def survey_explore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole exploration on the survey as CSV, and return the summary of every column."""
-    return explore_csv(spark, survey_csv(spark, data_dir), scratch_folder(spark, "exploration"))
+    output = scratch_folder(spark, "exploration")
+    return stash_result(spark, lambda: explore_csv(spark, survey_csv(spark, data_dir), output), "summary")
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import MISSING_MARKERS
 from tablewright.operators.cleaning import (
-    drop_sparse_columns,
+    MAX_NULL_SHARE,
     duplicate_conflicts,
     fill_nulls,
     medians,
     modes,
     normalize_nulls,
 )
-from tablewright.operators.inference import infer_numeric_strict
-from tablewright.operators.profiling import constant_columns, distinct_profile, table_shape
-from tablewright.operators.reshape import stack
+from tablewright.operators.columns import text_columns
+from tablewright.operators.exploration import Exploration
+from tablewright.operators.profiling import constant_columns, distinct_profile
 from tablewright.plans.cleaner import audit_stages, clean_csv, type_and_deduplicate
 from tablewright.plans.survey.source import CYCLE, RESPONDENT, answer_columns, parse_answers, survey_csv, survey_table
 from tablewright.sources.csv_files import LINE
-from tablewright.workspace import scratch_folder, spread, stash, together
+from tablewright.workspace import scratch_folder, together
 
 IMPUTED_MEASURES = ("bmi", "totchol", "testosterone")
 IMPUTED_CATEGORIES = ("education", "maritalstatus")
@@ -40,11 +40,18 @@ def survey_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and gaps of the strictly typed answers, with ``all`` columns and with only the ``dense`` ones."""
-    answers = survey_table(spark, data_dir).drop(LINE, "id")
-    typed = stash(normalize_nulls(infer_numeric_strict(spread(answers), answers.columns)), "typed")
-    versions = {"all": typed, "dense": drop_sparse_columns(typed)}
-    return stack(table_shape(rows).select(F.lit(name).alias("columns"), "*") for name, rows in versions.items())
+    """The size and gaps of the survey as exploration types it, with ``all`` columns and with the ``dense`` ones."""
+    survey = survey_table(spark, data_dir)
+    dense, numeric = F.col("n_missing") <= MAX_NULL_SHARE * F.col("n_rows"), F.col("kind") == "numeric"
+    selections = F.explode(F.array_compact(F.array(F.lit("all"), F.when(dense, "dense"))))
+    kinds = Exploration(survey, text_columns(survey)).kinds().withColumn("columns", selections)
+    return kinds.groupBy("columns").agg(
+        F.max("n_rows").alias("n_rows"),
+        F.count("*").cast("int").alias("n_columns"),
+        F.count_if(numeric).cast("int").alias("n_numeric_columns"),
+        F.count_if(~numeric).cast("int").alias("n_other_columns"),
+        F.sum("n_missing").alias("n_null_cells"),
+    )
 
 
 def impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,15 @@ from tablewright.operators.outliers import tukey_outliers, winsorize
 from tablewright.operators.profiling import constant_columns, distinct_profile
 from tablewright.operators.reshape import literal_rows
 from tablewright.operators.scaling import Scaler
-from tablewright.plans.survey.source import CYCLE, RESPONDENT, parse_answers, read_survey, survey_csv, survey_table
+from tablewright.plans.survey.source import (
+    CYCLE,
+    RESPONDENT,
+    parse_answers,
+    read_survey,
+    survey_csv,
+    survey_table,
+    with_stored_ids,
+)
 from tablewright.sources.csv_files import LINE, read_csv_typed, write_csv, write_reports
 from tablewright.sources.text_files import write_text
 from tablewright.workspace import scratch_folder, stash, together
@@ -24,7 +32,7 @@ from tablewright.workspace import scratch_folder, stash, together
 HOURS, DAYS = "sleephrsnight", "daysmenthlthbad"
 INPUT_COLUMNS = (*RESPONDENT, "gender", "age", HOURS, DAYS)
 COHORT_SCHEMA = (
-    "line_no bigint, surveyyr string, id bigint, gender string, age double, sleephrsnight double, "
+    "line_no bigint, surveyyr string, id string, gender string, age double, sleephrsnight double, "
     "daysmenthlthbad double, sleephrsnight_z double, sleephrsnight_minmax double, daysmenthlthbad_z double, "
     "daysmenthlthbad_minmax double"
 )
@@ -133,7 +141,7 @@ def read_cohort(spark: SparkSession, path: str) -> DataFrame:
 
 def sleep_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cohort job on the survey as CSV, and return the written cohort."""
-    return write_cohort(spark, survey_csv(spark, data_dir, INPUT_COLUMNS), scratch_folder(spark, "sleep"))
+    return with_stored_ids(write_cohort(spark, survey_csv(spark, data_dir), scratch_folder(spark, "sleep")))
 
 
 def sleep_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

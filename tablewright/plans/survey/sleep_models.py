@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ from tablewright.operators.metrics import classification_report, confusion_matri
 from tablewright.operators.sampling import train_test_split
 from tablewright.operators.scaling import Scaler
 from tablewright.plans.survey.sleep import DAYS, HOURS, TESTED_PAIRS, build_cohort, read_cohort
-from tablewright.plans.survey.source import RESPONDENT, survey_table
+from tablewright.plans.survey.source import RESPONDENT, survey_table, with_stored_ids
 from tablewright.sources.csv_files import LINE, read_csv_typed, write_csv, write_reports
 from tablewright.sources.deliveries import deliver_csv
-from tablewright.workspace import scratch_folder, together
+from tablewright.workspace import columnar, scratch_folder, together
 
 RECOMMENDED_HOURS = (7, 9)
 # Right-closed bins of hours, with their names from very little sleep to much.
@@ -78,9 +79,18 @@ def predict_bad_days(cohort: DataFrame) -> DataFrame:
     return rows.withColumn("prediction", fit_linear(rows.where("NOT is_test"), features, "actual").score())
 
 
+def prediction_plot(predictions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The reports behind a plot of the hold-out: its points, and the lowest and highest actual value for a diagonal."""
+    held_out = predictions.where("is_test")
+    return {
+        "actual_against_predicted": lambda: held_out.select(LINE, "actual", "prediction"),
+        "actual_range": lambda: held_out.agg(F.min("actual").alias("lowest"), F.max("actual").alias("highest")),
+    }
+
+
 def analyse_cohort(cohort: DataFrame, output: str) -> DataFrame:
     """Replace the cohort's chart tables, correlation tests and model scores in ``output``; return the predictions."""
-    spark = cohort.sparkSession
+    spark, cohort = cohort.sparkSession, columnar(cohort)
     reports = {
         "histogram": lambda: histogram(Distribution.of_columns(cohort, [HOURS]), HISTOGRAM_BINS),
         "boxes": lambda: box_stats(Distribution.of_columns(cohort.dropna(subset=["gender"]), [HOURS], ["gender"])),
@@ -90,7 +100,8 @@ def analyse_cohort(cohort: DataFrame, output: str) -> DataFrame:
     def model() -> DataFrame:
         predictions = predict_bad_days(cohort)
         scores = regression_metrics(predictions.where("is_test"), "actual", ["prediction"])
-        write_csv(scores.select("mae", "r2"), f"{output}/model_scores.csv")
+        tables = {"model_scores": lambda: scores.select("mae", "r2"), **prediction_plot(predictions)}
+        write_reports(spark, output, tables)
         return predictions
 
     return together(spark, model, lambda: write_reports(spark, output, reports))[0]
@@ -146,7 +157,8 @@ def _written_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sleep_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cohort, derive the model-ready view from that, and return the written view."""
-    return write_feature_view(_written_cohort(spark, data_dir), scratch_folder(spark, "sleep-features"))
+    view = write_feature_view(_written_cohort(spark, data_dir), scratch_folder(spark, "sleep-features"))
+    return with_stored_ids(view)
 
 
 def sleep_model(spark: SparkSession, data_dir: str) -> DataFrame:

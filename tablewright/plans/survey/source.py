@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.cells import present, to_boolean, to_number
-from tablewright.operators.columns import standardize_names, text_columns
+from tablewright.functions.names import standard_name
+from tablewright.operators.columns import text_columns
 from tablewright.operators.reshape import melt
 from tablewright.sources.csv_files import LINE, read_csv_text
 from tablewright.sources.deliveries import deliver_csv
@@ -23,16 +24,21 @@ def survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "health_survey")
 
 
-def survey_csv(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> str:
-    """The stored survey, or some of its columns, as CSV files for a job that reads them."""
-    survey = survey_table(spark, data_dir)
-    return deliver_csv(survey if columns is None else survey.select(LINE, *columns))
+def survey_csv(spark: SparkSession, data_dir: str) -> str:
+    """The whole stored survey as CSV files, for a job that reads them."""
+    return deliver_csv(survey_table(spark, data_dir))
 
 
 def read_survey(spark: SparkSession, path: str, columns: Sequence[str] | None = None, strict: bool = True) -> DataFrame:
-    """The raw survey from headed CSV files, in the shape of ``survey_table``."""
-    rows = read_csv_text(spark, path, columns, strict, markers=(), rename=standardize_names, first_line=1)
-    return rows.withColumn("id", present(F.col("id")).cast("long")) if "id" in rows.columns else rows
+    """The raw survey from headed CSV files. ``id`` is text, in which a whole number has its plain spelling."""
+    rows = read_csv_text(spark, path, columns, strict, markers=(), rename=standard_name, first_line=1)
+    respondent = F.coalesce(F.col("id").try_cast("long").cast("string"), present(F.col("id")))
+    return rows.withColumn("id", respondent) if "id" in rows.columns else rows
+
+
+def with_stored_ids(rows: DataFrame) -> DataFrame:
+    """Rows of the stored survey that have been through CSV, with ``id`` as the number that it was."""
+    return rows.withColumn("id", F.col("id").cast("long"))
 
 
 def answer_columns(survey: DataFrame) -> list[str]:

@@ -63,15 +63,6 @@ SELECT s.stage_no, s.stage, s.n_rows, len(s.kept)::INT AS n_columns, s.n_null_ce
        coalesce(array_to_string(list_sort(list_filter(b.kept, lambda c: c NOT IN s.kept)), ','), '') AS dropped_columns
 FROM sizes s JOIN sizes b ON b.stage_no = greatest(s.stage_no - 1, 1)"""
 
-SURVEY_SHAPE = f"""
-SELECT "columns", max(n) AS n_rows, count(*)::INT AS n_columns, count(*) FILTER (is_numeric)::INT AS n_numeric_columns,
-       n_columns - n_numeric_columns AS n_other_columns, sum(n - n_present)::BIGINT AS n_null_cells
-FROM (
-    SELECT count(*) AS n, count({present("cell")}) AS n_present, count({number("cell")}) = n_present AS is_numeric,
-           unnest(if(2 * count({present("cell")}) >= count(*), ['all', 'dense'], ['all'])) AS "columns"
-    FROM {_CELLS} GROUP BY column_name
-) GROUP BY 1"""
-
 _MODE = "(SELECT {0} FROM answers WHERE {0} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
 _FILLS = {name: f"(SELECT median({name}) FROM answers)" for name in ("bmi", "totchol", "testosterone")}
 _FILLS |= {name: _MODE.format(name) for name in ("education", "maritalstatus")}
@@ -112,6 +103,16 @@ SELECT column_name, kind, count(text) AS n, 100 * (count(*) - n) / count(*) AS m
        quantile_cont(x, 0.75) AS q3, max(x) AS max_value, q3 - q1 AS iqr
 FROM known GROUP BY 1, 2"""
 
+SURVEY_SHAPE = f"""{_EXPLORED}
+SELECT "columns", max(n) AS n_rows, count(*)::INT AS n_columns,
+       count(*) FILTER (kind = 'numeric')::INT AS n_numeric_columns,
+       n_columns - n_numeric_columns AS n_other_columns, sum(n - n_present)::BIGINT AS n_null_cells
+FROM (
+    SELECT kind, count(*) AS n, count(text) AS n_present,
+           unnest(if(2 * count(text) >= count(*), ['all', 'dense'], ['all'])) AS "columns"
+    FROM known GROUP BY column_name, kind
+) GROUP BY 1"""
+
 DATA_DICTIONARY = f"""{_EXPLORED}
 SELECT column_name, kind, n_rows, n_missing,
        ((whole + (2 * rest > n_rows OR (2 * rest = n_rows AND whole % 2 = 1))::INT) * 0.01)::DECIMAL(5,2)

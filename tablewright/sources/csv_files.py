@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
@@ -13,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.cells import MISSING_MARKERS
-from tablewright.functions.constants import constant_array
 from tablewright.functions.names import quoted
+from tablewright.operators.aggregates import concat_ordered
 from tablewright.operators.cleaning import normalize_nulls
 from tablewright.operators.columns import require_columns, text_columns
 from tablewright.operators.inference import infer_numeric_strict
 from tablewright.operators.joins import lookup, measured
 from tablewright.operators.ordering import Order, cut_aggregate_into_ranges, running_totals
 from tablewright.sources import filesystem
+from tablewright.sources.csv_records import CsvRecords, read_csv_records
 from tablewright.sources.text_files import write_framed
 from tablewright.workspace import stash, together
 
@@ -62,24 +61,32 @@ def write_sorted_csv(rows: DataFrame, path: str, order: Order, columns: Sequence
     write_csv(ordered, path, columns=columns, keep_empty=True)
 
 
-def write_maps_as_csv(rows: DataFrame, path: str, maps: str, keys: Sequence[str], header: bool = True) -> None:
-    """Write a column of text ``maps`` as CSV with one field per key, empty where a row lacks it.
+def sparse_csv_lines(cells: DataFrame, record: Sequence[str], width: int) -> DataFrame:
+    """One CSV line of ``width`` fields per ``record``, from cells with a ``column_no``, from 1, and a ``value``.
 
-    The keys never become Spark columns, so there can be very many of them and they may differ in case alone.
+    The fields never become Spark columns, so there can be any number of them. A cell without a number adds nothing.
     """
-    texts = F.transform(constant_array(keys, "string"), lambda key: F.col(maps)[key])
-    line = F.array_join(F.transform(texts, _quoted_field), ",", "")
+    cell = F.when(F.col("column_no").isNotNull(), F.struct("column_no", csv_field(F.col("value")).alias("text")))
+    line = """array_join(transform(cells, (cell, place) ->
+        repeat(',', cell.column_no - coalesce(get(cells, place - 1).column_no, 1)) || coalesce(cell.text, '')), '')"""
+    padded = f"{line} || repeat(',', {width} - coalesce(try_element_at(cells, -1).column_no, 1)) AS line"
+    lines = cells.groupBy(*record).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    lines = lines.sortWithinPartitions(*record).selectExpr(padded)
     # Readers skip a blank line, so a lone empty field is written as a quoted one.
-    lines = rows.select(F.regexp_replace(line, r"\A\z", '""') if len(keys) == 1 else line)
-    if header:
-        titles = io.StringIO()
-        csv.writer(titles).writerow(keys)
-        write_framed(lines, path, opening=titles.getvalue().removesuffix("\r\n"))
-    else:
+    return lines.replace("", '""') if width == 1 else lines
+
+
+def write_csv_lines(lines: DataFrame, path: str, titles: DataFrame | None = None) -> None:
+    """Replace ``path`` by finished CSV ``lines``. ``titles``, rows of a title and its place, head every file."""
+    if titles is None:
         lines.write.mode("overwrite").text(path)
+    else:
+        header = concat_ordered(csv_field(F.col("title")), ["place"], ",")
+        write_framed(lines, path, opening=titles.toDF("title", "place").agg(header).first()[0])
 
 
-def _quoted_field(text: Column) -> Column:
+def csv_field(text: Column) -> Column:
+    """``text`` as a field of a CSV line, quoted only if it has to be."""
     quote = F.lit('"')
     return F.when(text.rlike('[",\\r\\n]'), F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
 
@@ -98,7 +105,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, hea
     filesystem.require(spark, path)
     # Naming a null text that no field holds is what makes Spark tell a quoted empty text from an empty field.
     reader = spark.read.schema(schema).options(**READ_OPTIONS, nullValue=uuid.uuid4().hex, enforceSchema=not header)
-    return reader.csv(path, header=header)
+    # Without a header line, Spark would guess the line ending from whatever the first value holds.
+    return reader.csv(path, header=header, lineSep=None if header else "\n")
 
 
 def read_csv_text(
@@ -107,34 +115,42 @@ def read_csv_text(
     columns: Sequence[str] | None = None,
     strict: bool = True,
     markers: Collection[str] = MISSING_MARKERS,
-    rename: Callable[[DataFrame], DataFrame] | None = None,
+    rename: Callable[[str], str] = str,
     first_line: int | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
-    """Read CSV files that share a header, every column as text, with empty fields and ``markers`` as null.
+    """Parse headed CSV files once, in splits, into a stored table of text with empty fields and ``markers`` as null.
 
-    ``rename`` tidies the headers first. Of ``columns``, absent ones are an error if ``strict`` and skipped if not.
-    ``first_line`` provides a ``line_no``: the files' own column of that name, or else the records counted from there.
-    A file that may have line breaks within values is read by one task; without ``multiline`` large files are split.
+    Columns are matched between files by name, after ``rename`` has tidied each. Of ``columns``, those that no file has
+    are an error if ``strict`` and skipped if not. Short records are padded with nulls, and an overlong one fails the
+    read. ``first_line`` adds a ``line_no``; see ``line_number``.
     """
-    filesystem.require(spark, path)
-    raw = spark.read.options(**READ_OPTIONS).csv(path, header=True, multiLine=multiline)
-    rows = rename(raw) if rename else raw
+    records = read_csv_records(spark, path, rename)
+    overlong = F.raise_error(F.format_string("Too many fields in %s: %s", "file", F.array_join("fields", ",", "")))
+    fitting = records.rows.withColumn("fields", F.when(records.surplus() > 0, overlong).otherwise(F.col("fields")))
+    cells = {} if first_line is None else {LINE: line_number(records, first_line)}
+    cells |= {name: records.cell(name) for name in records.names if name not in cells}
     if columns is not None:
-        wanted = require_columns(rows, *columns) if strict else columns
-        wanted = dict.fromkeys(wanted if first_line is None else [LINE, *wanted])
-        rows = rows.select([quoted(name) for name in wanted if name in rows.columns])
-    if first_line is not None and LINE in rows.columns:
-        rows = rows.withColumn(LINE, F.col(LINE).cast("long"))
-    elif first_line is not None:
-        rows = number_records(rows, LINE, first_line)
+        wanted = require_columns(fitting.select(*cells.values()), *columns) if strict else columns
+        cells = {name: cells[name] for name in (wanted if first_line is None else [LINE, *wanted]) if name in cells}
+    rows = stash(fitting.select(*cells.values()), "csv") if cells else fitting.select()
     return normalize_nulls(rows, markers) if markers else rows
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """``read_csv_text``, with the columns that hold nothing but numbers as doubles."""
-    rows = read_csv_text(spark, path, multiline=multiline)
-    return infer_numeric_strict(rows, text_columns(rows))
+def line_number(records: CsvRecords, first_line: int) -> Column:
+    """The files' own ``line_no`` if they all have one, and else the records counted from ``first_line``."""
+    numbered = records.headers and all(LINE in header for header in records.headers)
+    if not numbered:
+        return (F.col("record_no") + first_line).alias(LINE)
+    own = records.cell(LINE)
+    return F.when(records.surplus() > 0, own.try_cast("long")).otherwise(own.cast("long")).alias(LINE)
+
+
+def read_csv(
+    spark: SparkSession, path: str, texts: Collection[str] = (), markers: Collection[str] = MISSING_MARKERS
+) -> DataFrame:
+    """``read_csv_text``, with the columns that hold nothing but numbers as doubles, unless they are among ``texts``."""
+    rows = read_csv_text(spark, path, markers=markers)
+    return infer_numeric_strict(rows, [name for name in text_columns(rows) if name not in texts])
 
 
 def number_records(scan: DataFrame, name: str, start: int = 1) -> DataFrame:

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tablewright.functions.names import column, quoted, safe_name
 from tablewright.sources import filesystem
 from tablewright.sources.csv_files import READ_OPTIONS, write_csv
 from tablewright.sources.text_files import DOCUMENT_COLUMNS
@@ -23,7 +28,7 @@ def _rows_per_file(rows: DataFrame, files: int) -> int:
 def deliver_csv(rows: DataFrame) -> str:
     """Write ``rows`` as headed CSV files in a scratch folder, and return that folder."""
     folder = scratch_folder(rows.sparkSession, "delivery")
-    write_csv(rows, folder, rows_per_file=_rows_per_file(rows, useful_tasks(rows)))
+    write_csv(rows, folder, keep_empty=True, rows_per_file=_rows_per_file(rows, useful_tasks(rows)))
     return folder
 
 
@@ -56,11 +61,37 @@ class Inbox:
         return cls(folder, rows.schema, file_format, math.ceil(files / batches))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The arriving rows."""
-        reader = spark.readStream.format(self.file_format).schema(self.schema)
-        if self.file_format == "csv":
-            reader = reader.options(**READ_OPTIONS, header=True)
+        """The arriving rows. CSV columns are found by their SQL-safe names, in whatever order a file has them."""
+        reader = spark.readStream.format(self.file_format)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        rows = reader.load(self.folder)
+        if self.file_format == "csv":
+            schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+            return _csv_by_name(reader, self.folder, schema)
+        rows = reader.schema(self.schema).load(self.folder)
         return rows.selectExpr(*DOCUMENT_COLUMNS) if self.file_format == "binaryFile" else rows
+
+
+def _csv_by_name(reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+    """Short records are padded. A file with other columns than ``schema``, or an overlong record, stops the stream."""
+    names, wanted = schema.names, list(map(safe_name, schema.names))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {}
+        for batch in batches:
+            for file in pc.unique(batch["file"]).to_pylist():
+                rows = batch.filter(pc.equal(batch["file"], file)).drop_columns("file")
+                if rows.columns[-1].null_count < len(rows):
+                    raise ValueError(f"{file} has more than {len(names)} fields")
+                if file not in places:
+                    header, rows = [safe_name(cells[0].as_py() or "") for cells in rows.columns[:-1]], rows.slice(1)
+                    if sorted(header) != sorted(wanted):
+                        raise ValueError(f"{file} has the columns {header} instead of {wanted}")
+                    places[file] = [header.index(name) for name in wanted]
+                yield rows.select(places[file]).rename_columns(names)
+
+    by_place = ", ".join(f"field_{place} string" for place in range(len(names) + 1))
+    records = reader.schema(by_place).options(**READ_OPTIONS | {"mode": "PERMISSIVE"}).load(folder)
+    texts = records.selectExpr("_metadata.file_path AS file", "*")
+    texts = texts.mapInArrow(align, ", ".join(f"{quoted(name)} string" for name in names))
+    return texts.select([column(field.name).cast(field.dataType) for field in schema])

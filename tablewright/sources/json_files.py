@@ -13,7 +13,7 @@ from tablewright.functions.names import column
 from tablewright.operators.aggregates import collect_ordered
 from tablewright.operators.reshape import stack
 from tablewright.sources import filesystem
-from tablewright.sources.text_files import write_framed, write_text
+from tablewright.sources.text_files import ONE_FILE_PER_TASK, write_framed, write_text
 
 LAYOUTS = ("lines", "compact", "indented")
 
@@ -40,6 +40,28 @@ def write_json(rows: DataFrame, path: str, layout: str = "lines") -> None:
         write_framed(objects, path, "[", "]", ",")
 
 
+def write_paged_json(pages: DataFrame, path: str, key: str, layout: str = "lines") -> None:
+    """``write_json`` in the order of ``key``, for records whose last field is a list that may be too long for one row.
+
+    A record comes as rows that repeat its other fields, numbered by ``page`` from 1 to ``n_pages``, each with a part of
+    the list that is not empty. They are written as consecutive pieces of one object, which never leaves its file.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"The layout must be one of {', '.join(LAYOUTS)}")
+    schema, indented = pages.drop("page", "n_pages").schema, layout == "indented"
+    record, continues = _record(schema), F.col("page") < F.col("n_pages")
+    sequel = F.concat(F.substr(_json(record[schema.names[-1]], indented), F.lit(2)), F.lit("\n}" if indented else "}"))
+    piece = F.when(F.col("page") == 1, _json(record, indented)).otherwise(sequel)
+    piece = F.when(continues, F.regexp_replace(piece, r" ?\]\s*\}\z", "")).otherwise(piece)
+    ordered = pages.repartitionByRange(key).sortWithinPartitions(key, "page")
+    if layout == "lines":
+        # Every row ends with the writer's separator, so that is a blank and the pieces bring their own line ends.
+        ended = F.concat(piece, F.when(continues, ",").otherwise("\n"))
+        ordered.select(ended).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=" ")
+    else:
+        write_framed(ordered.select(piece), path, "[", "]", ",", ONE_FILE_PER_TASK)
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str, layout: str = "lines") -> DataFrame:
     """Read what ``write_json`` wrote."""
     return spark.read.schema(schema).json(path, multiLine=layout != "lines", mode="FAILFAST")
@@ -52,14 +74,18 @@ def read_json_records(spark: SparkSession, path: str, key: str, schema: StructTy
     ``parse_json_files``.
     """
     filesystem.require(spark, path)
-    records = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    text, strictly = F.col("value"), {"mode": "FAILFAST"}
-    enveloped = F.from_json(text, StructType([StructField(key, records)]), strictly)[key]
-    found = F.when(text.rlike(r"\A\s*\["), F.from_json(text, records, strictly)).otherwise(enveloped)
     problem = F.raise_error(F.concat(F.lit("No array of records in "), F.col("_metadata.file_path")))
+    found = json_records(F.col("value"), key, schema, "FAILFAST")
     return spark.read.text(path, wholetext=True).select(F.inline(F.coalesce(found, problem)))
 
 
+def json_records(text: Column, key: str, schema: StructType | str, mode: str = "PERMISSIVE") -> Column:
+    """The array of objects at the top of a JSON ``text``, or under its ``key``; null if there is none."""
+    records = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    enveloped = F.from_json(text, StructType([StructField(key, records)]), {"mode": mode})[key]
+    return F.when(text.rlike(r"\A\s*\["), F.from_json(text, records, {"mode": mode})).otherwise(enveloped)
+
+
 def write_json_report(report: DataFrame, path: str) -> None:
     """Replace the single file ``path`` by an indented array of a short report's lines, in the order of ``seq``."""
     entries = collect_ordered(_record(report.drop("seq").schema), ["seq"])

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import Order
 from tablewright.sources import filesystem
@@ -15,6 +16,7 @@ from tablewright.workspace import scratch_folder
 
 # Most JSON and XML readers hold a whole document in memory, so no document gets more records than this.
 RECORDS_PER_FILE = 50_000
+ONE_FILE_PER_TASK = 2**62
 
 DOCUMENT_COLUMNS = ("path AS file_id", "content AS body")
 
@@ -70,6 +72,18 @@ def write_framed(
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file that is not empty: its path as ``file_id`` and its bytes as ``body``, for a parser to decode."""
+    """One row per file: its path as ``file_id``, and as ``body`` its bytes for a parser to decode, null if none."""
     filesystem.require(spark, path)
-    return spark.read.format("binaryFile").load(path).selectExpr(*DOCUMENT_COLUMNS)
+    filled = spark.read.format("binaryFile").load(path).selectExpr(*DOCUMENT_COLUMNS)
+    return filled.unionByName(empty_documents(spark, path))
+
+
+def empty_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``read_documents`` for the files of no bytes, which Spark lists but never scans."""
+    scan, jvm = spark.read.format("binaryFile").load(path), spark._jvm
+    addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(addresses, as_text).toDF(), spark)
+    as_path = F.url_decode(F.replace(F.regexp_replace("value", r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    empty = listed.select(as_path.alias("file_id")).subtract(scan.select("path"))
+    return empty.withColumn("body", F.lit(None).cast("binary"))

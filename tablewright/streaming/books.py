@@ -14,6 +14,7 @@ from tablewright.sources.deliveries import Inbox
 from tablewright.sources.json_files import read_json, write_json
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import read_table
+from tablewright.sources.text_files import empty_documents
 from tablewright.streaming.runner import replay, start
 from tablewright.workspace import stash, together
 
@@ -32,6 +33,9 @@ def convert_catalogs(spark: SparkSession, inbox: Inbox, output: str, every: str
     handled = files_table(spark, output, dict(arrivals.dtypes)["file_id"])
 
     def store(files: DataFrame, batch: int) -> None:
+        if inbox.file_format == "binaryFile":
+            empty = empty_documents(spark, inbox.folder).join(handled.read(before=batch), "file_id", "left_anti")
+            files = files.unionByName(stash(empty, "empty"))
         parsed = stash(parse_catalogs(files), "books")
         broken = files.join(rejected_files(parsed), "file_id")
         together(

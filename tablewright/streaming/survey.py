@@ -12,7 +12,7 @@ from tablewright.functions.cells import present, to_number
 from tablewright.operators.cleaning import dedup_by_key
 from tablewright.operators.columns import text_columns
 from tablewright.operators.reshape import for_every_column, melt
-from tablewright.plans.survey.sleep import INPUT_COLUMNS, parse_sleep_answers
+from tablewright.plans.survey.sleep import parse_sleep_answers
 from tablewright.plans.survey.source import RESPONDENT, survey_table
 from tablewright.sources.csv_files import LINE
 from tablewright.sources.deliveries import Inbox
@@ -66,7 +66,7 @@ def profile_columns(spark: SparkSession, inbox: Inbox, output: str, every: str |
 
 def stream_survey_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the survey as deliveries, and return the final table of respondents."""
-    output = replay(survey_table(spark, data_dir).select(LINE, *INPUT_COLUMNS), partial(track_respondents, spark))
+    output = replay(survey_table(spark, data_dir), partial(track_respondents, spark))
     return respondents_table(spark, output).read()
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators.joins import BROADCAST_SETTING
 from tablewright.operators.reshape import literal_rows
 from tablewright.session import build_session
+from tablewright.workspace import settings
 from tests.rough_tables import write_rough_copy
-from tests.support import settings
 
 # With these, a few rows take the paths that only large tables otherwise do: many ranges, and shuffled joins.
 LARGE_TABLE_SETTINGS = {
@@ -40,16 +40,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     """Sample tables with enough rows to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

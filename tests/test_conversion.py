@@ -137,6 +137,12 @@ def test_the_sample_users_against_a_plain_reading(spark, larger_data_dir):
         assert trees[file_id, place].n_elements == len(list(element.iter()))
 
 
+def test_rejected_files_say_how_many_users_are_lost(files):
+    # The files, two of them cut short, are made up for the test.
+    found = users.losses(files('[{"id": 1}]', '[{"id": 1}, {"id": 2, "na', '[{"id": 1},', None)).drop("error")
+    assert_same_rows(found, [(2, 2, 1), (3, 1, 0), (4, 0, 0)])
+
+
 def test_where_a_books_fields_come_from(files):
     catalog = """<catalog><!-- <book id="no"/> -->
       <shelf><book id=" 1 "><id>2</id><TITULO> a &amp; <![CDATA[<b>]]> <i>c</i>d</TITULO><title>late</title>
