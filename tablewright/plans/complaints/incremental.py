@@ -11,11 +11,19 @@ from tablewright.operators.cleaning import dedup_by_key
 from tablewright.operators.columns import require_columns
 from tablewright.operators.encoding import build_dimensions
 from tablewright.plans.complaints.source import complaint_columns, read_complaints
-from tablewright.plans.complaints.warehouse import FACT_SOURCES, SURROGATE_KEYS, fact_columns, named_counts, to_fact
+from tablewright.plans.complaints.warehouse import (
+    FACT_SOURCES,
+    SOURCE_NAMES,
+    SURROGATE_KEYS,
+    fact_columns,
+    named_counts,
+    to_fact,
+)
+from tablewright.sources import filesystem
 from tablewright.sources.csv_files import LINE
 from tablewright.sources.deliveries import REPLAY_BATCHES
-from tablewright.sources.keyed_table import KeyedTable
-from tablewright.workspace import columnar, scratch_folder, stash, together
+from tablewright.sources.keyed_table import KeyedTable, by_text_range
+from tablewright.workspace import columnar, scratch_folder, stash, step, together
 
 LINES_PER_DELIVERY = 10**12
 
@@ -28,13 +36,15 @@ _DIMENSIONS = "dimension string, id bigint, name string"
 class IncrementalStar:
     """The stored dimensions, fact and counts in ``folder``, and the rows set aside for lack of a complaint id.
 
-    Deliveries are numbered upwards, and their ``line_no`` values run on from one to the next.
+    Deliveries are numbered, and their ``line_no`` values run on from one to the next. They may arrive in any order.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.receipts = f"{folder}/deliveries"
         self.dimensions = KeyedTable(spark, f"{folder}/dimensions", _DIMENSIONS, ["dimension", "id"], append_only=True)
-        self.fact = KeyedTable(spark, f"{folder}/fact", _FACT, ["complaint_id"])
+        id_ranges = by_text_range("complaint_id")
+        self.fact = KeyedTable(spark, f"{folder}/fact", _FACT, ["complaint_id"], partition=id_ranges)
         self.set_aside = KeyedTable(spark, f"{folder}/set_aside", _SET_ASIDE, [LINE])
         self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, list(SURROGATE_KEYS.values()))
 
@@ -44,34 +54,43 @@ class IncrementalStar:
         Every step starts from the tables as they were before this delivery, and the counts are written last. So a
         delivery that was stopped is simply merged again, and one that was completed is skipped.
         """
-        done = self.counts.last_version()
-        if done is not None and number <= done:
+        require_columns(delivery, LINE, "complaint_id", "date_received", *SOURCE_NAMES.values())
+        version = (self.counts.last_version() or 0) + 1
+        if any(merged_as < version for _, merged_as in self._receipts(number, "*")):
             return
-        begun = self.dimensions.last_version()
-        if begun not in (done, number):
-            raise ValueError(f"Delivery {begun} was stopped half-way; merge it again before delivery {number}")
-        require_columns(delivery, LINE, "complaint_id", "date_received")
-        rows = columnar(fact_columns(delivery))
-        known = self.dimensions.read(before=number)
+        for begun, _ in self._receipts("*", version):
+            if begun != number:
+                raise ValueError(f"Delivery {begun} was stopped half-way; merge it again before delivery {number}")
+        filesystem.touch(self.spark, f"{self.receipts}/{number}_as_{version}")
+        with step(self.spark):
+            self._store(columnar(fact_columns(delivery)), version)
+
+    def _receipts(self, number: int | str, version: int | str) -> list[tuple[int, ...]]:
+        """The begun deliveries that match, each as its number and the version of the tables that it makes."""
+        found = filesystem.matching(self.spark, f"{self.receipts}/{number}_as_{version}")
+        return [tuple(map(int, path.rsplit("/", 1)[1].split("_as_"))) for path in found]
+
+    def _store(self, rows: DataFrame, version: int) -> None:
+        known = self.dimensions.read(before=version)
         changes, *_ = together(
             self.spark,
-            lambda: self._newer_than_stored(rows.where("complaint_id IS NOT NULL"), number),
-            lambda: self.dimensions.upsert(build_dimensions(rows, list(SURROGATE_KEYS), LINE, known), number),
-            lambda: self.set_aside.upsert(rows.where("complaint_id IS NULL"), number),
+            lambda: self._newer_than_stored(rows.where("complaint_id IS NOT NULL"), version),
+            lambda: self.dimensions.upsert(build_dimensions(rows, list(SURROGATE_KEYS), LINE, known), version),
+            lambda: self.set_aside.upsert(rows.where("complaint_id IS NULL"), version),
         )
-        facts = self.fact.upsert(to_fact(changes, self.dimensions.read(before=number + 1)), number)
+        facts = self.fact.upsert(to_fact(changes, self.dimensions.read(before=version + 1)), version)
         added = facts.selectExpr("product_id", "channel_id", "1L AS complaints_count")
         replaced = changes.selectExpr("stored.product_id", "stored.channel_id", "-1L AS complaints_count")
-        self.counts.add(added.unionByName(replaced).dropna(), number)
+        self.counts.add(added.unionByName(replaced).dropna(), version)
 
     def merge_csv(self, source: str, number: int) -> None:
         """``merge`` for headed CSV files. Files without line numbers get some that follow all earlier deliveries'."""
         self.merge(read_complaints(self.spark, source, first_line=number * LINES_PER_DELIVERY + 1), number)
 
-    def _newer_than_stored(self, rows: DataFrame, number: int) -> DataFrame:
+    def _newer_than_stored(self, rows: DataFrame, version: int) -> DataFrame:
         """Each complaint's latest row, if it is later than the ``stored`` one that it then replaces."""
         latest = dedup_by_key(rows, ["complaint_id"], LINE, keep="last")
-        stored = self.fact.read(before=number, matching=rows).select("complaint_id", F.struct("*").alias("stored"))
+        stored = self.fact.read(before=version, matching=rows).select("complaint_id", F.struct("*").alias("stored"))
         newer = latest.join(stored, "complaint_id", "left").where("stored IS NULL OR line_no > stored.line_no")
         return stash(newer, "changes")
 

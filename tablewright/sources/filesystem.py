@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -71,3 +71,21 @@ def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
         yield path
     finally:
         system.delete(made, True)
+
+
+class OwnFolders:
+    """The folders that one writer created in this run, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, {}
+
+    def make(self, path: str) -> None:
+        """Create ``path`` unless it exists."""
+        with suppress(FileExistsError):
+            self._made[path] = _make_new_folder(self._spark, path)
+
+    def remove(self, path: str) -> None:
+        """Remove ``path`` if it was created here."""
+        if path in self._made:
+            system, made = self._made.pop(path)
+            system.delete(made, True)

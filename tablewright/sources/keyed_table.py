@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,19 @@ from tablewright.workspace import stash
 # Marker files that complete a version: it holds either the whole table or only changed rows.
 SNAPSHOT, CHANGES = "_is_snapshot", "_is_changes"
 
+PART = "part"
+MAX_PARTS = 256
+
+
+def by_number_range(key: str) -> str:
+    """A ``partition`` that keeps runs of a million consecutive numbers together."""
+    return f"{key} DIV 1000000"
+
+
+def by_text_range(key: str) -> str:
+    """A ``partition`` that keeps together the texts that differ only in their last six characters."""
+    return f"hash(left({key}, length({key}) - 6))"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -25,7 +38,11 @@ class KeyedTable:
 
     An upsert writes only its own rows, so its cost follows the batch and not the table; a read takes each key's
     latest row. After ``max_versions`` folders, the next upsert writes a full snapshot. A version counts only once its
-    marker is there, and writing it again replaces it. Superseded folders are left in place for running readers.
+    marker is there, and writing it again replaces it. Versions before the last two snapshots are retired if this
+    object wrote them; what earlier runs left stays.
+
+    ``partition`` is a SQL expression of the keys that gives a whole number, such as a month or a range of ids. Each
+    version is then cut into up to 256 folders by it, and looking up some keys reads only the folders that hold them.
 
     A table is ``append_only`` if no key is ever written twice, and reading it then needs no shuffle.
     """
@@ -36,6 +53,7 @@ class KeyedTable:
     keys: Sequence[str]
     append_only: bool = False
     max_versions: int = 16
+    partition: str | None = None
 
     def last_version(self) -> int | None:
         """The number of the latest complete version."""
@@ -44,7 +62,10 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they were ``before`` a version; all, or those with a key in ``matching``."""
         versions = self._versions_in_use(before)
-        rows = self._stored(versions)
+        parts = None
+        if matching is not None and self.partition and versions:
+            parts = [part for (part,) in matching.select(self._part).distinct().collect()]
+        rows = self._stored(versions, parts)
         if matching is not None:
             rows = rows.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
         return (self._latest(rows) if len(versions) > 1 else rows).select(*self._columns)
@@ -61,7 +82,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as the whole content of the table from ``version`` on."""
-        return self._write(rows, version, SNAPSHOT)
+        still_needed = min(self._versions_in_use(before=version), default=0)
+        stored = self._write(rows, version, SNAPSHOT)
+        for old in self._markers(before=still_needed):
+            self._own.remove(self._folder(old))
+        return stored
 
     def add(self, amounts: DataFrame, version: int) -> DataFrame:
         """Add ``amounts`` to a table whose other columns are all totals. Keys whose totals all reach 0 are dropped."""
@@ -78,6 +103,14 @@ class KeyedTable:
     def _columns(self) -> list[str]:
         return self._struct.names
 
+    @cached_property
+    def _own(self) -> filesystem.OwnFolders:
+        return filesystem.OwnFolders(self.spark)
+
+    @property
+    def _part(self) -> Column:
+        return F.expr(f"int(pmod(coalesce({self.partition}, 0), {MAX_PARTS}))")
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return rows if self.append_only else dedup_by_key(rows, self.keys, "version", keep="last")
 
@@ -85,22 +118,34 @@ class KeyedTable:
         return f"{self.path}/version={version}"
 
     def _write(self, rows: DataFrame, version: int, marker: str) -> DataFrame:
-        rows.to(self._struct).write.mode("overwrite").parquet(self._folder(version))
+        self._own.make(self._folder(version))
+        rows = rows.to(self._struct)
+        if self.partition:
+            rows = rows.withColumn(PART, self._part).hint("rebalance", PART)
+        rows.write.parquet(self._folder(version), "overwrite", partitionBy=PART if self.partition else None)
         filesystem.touch(self.spark, f"{self._folder(version)}/{marker}")
         return self._stored([version]).drop("version")
 
-    def _stored(self, versions: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, version bigint"
-        if not versions:
+    def _stored(self, versions: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
+        schema, folders = f"{self.schema}, version bigint", list(map(self._folder, versions))
+        if parts is not None:
+            wanted = f"{PART}={{{','.join(map(str, parts))}}}"
+            folders = [found for folder in folders for found in filesystem.matching(self.spark, f"{folder}/{wanted}")]
+        if not folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(PART)
 
-    def _versions_in_use(self, before: int | None = None) -> list[int]:
-        """The complete versions from the latest snapshot on."""
+    def _markers(self, before: int | None) -> dict[int, str]:
+        """The complete versions with their markers."""
         markers = {}
         for found in filesystem.matching(self.spark, f"{self.path}/version=*/_is_*"):
             version, marker = found.rsplit("version=", 1)[1].split("/")
             if before is None or int(version) < before:
                 markers[int(version)] = marker
+        return markers
+
+    def _versions_in_use(self, before: int | None = None) -> list[int]:
+        """The complete versions from the latest snapshot on."""
+        markers = self._markers(before)
         start = max((version for version, marker in markers.items() if marker == SNAPSHOT), default=0)
         return sorted(version for version in markers if version >= start)

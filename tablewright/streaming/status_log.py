@@ -16,7 +16,7 @@ from tablewright.operators.aggregates import first_event
 from tablewright.operators.joins import lookup
 from tablewright.plans.debt.tables import DebtTables, rename_log
 from tablewright.sources.deliveries import Inbox
-from tablewright.sources.keyed_table import KeyedTable
+from tablewright.sources.keyed_table import MAX_PARTS, KeyedTable, by_number_range
 from tablewright.streaming.runner import replay, start
 from tablewright.workspace import stash, together
 
@@ -50,6 +50,13 @@ def _agency_totals(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/agencies", "agency_id bigint, n_cases bigint, total_days bigint", ["agency_id"])
 
 
+def _near_cases_of(rows: DataFrame) -> str:
+    """A bounded number of id ranges that hold the cases of ``rows``, as a condition by which a scan can skip files."""
+    groups = rows.groupBy(F.expr(f"pmod({by_number_range('case_id')}, {MAX_PARTS})"))
+    ranges = groups.agg(F.min("case_id"), F.max("case_id")).collect()
+    return " OR ".join(f"(case_id >= {low} AND case_id <= {high})" for _, low, high in ranges) or "false"
+
+
 def track_closing_times(tables: DebtTables, inbox: Inbox, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each agency's number of paid cases and their total days to payment.
 
@@ -57,13 +64,15 @@ def track_closing_times(tables: DebtTables, inbox: Inbox, output: str, every: st
     so a batch never recomputes the cases that it does not mention.
     """
     spark = tables.statuses.sparkSession
-    spans = KeyedTable(spark, f"{output}/spans", "case_id bigint, days int", ["case_id"])
+    schema = "case_id bigint, days int"
+    spans = KeyedTable(spark, f"{output}/spans", schema, ["case_id"], partition=by_number_range("case_id"))
     totals = _agency_totals(spark, output)
 
     def store(entries: DataFrame, batch: int) -> None:
         paid = stash(first_event(entries, "case_id", "date", "paid_date"), "payments")
         known = spans.read(before=batch, matching=paid).withColumnRenamed("days", "known_days")
-        found = paid.join(tables.cases, "case_id").withColumn("days", F.datediff("paid_date", "start_date"))
+        cases = tables.cases.where(_near_cases_of(paid))
+        found = paid.join(cases, "case_id").withColumn("days", F.datediff("paid_date", "start_date"))
         shorter = found.join(known, "case_id", "left").where("days IS NOT NULL AND (days < known_days) IS NOT FALSE")
         changes = stash(shorter.select("case_id", "agency_id", "days", "known_days"), "spans")
         moves = changes.groupBy("agency_id").agg(
@@ -96,13 +105,13 @@ def count_by_month(tables: DebtTables, inbox: Inbox, output: str, every: str | N
     spark = tables.statuses.sparkSession
     key = ["month_start", "status_class", "case_id"]
     schema = "month_start date, status_class string, case_id bigint"
-    counted = KeyedTable(spark, f"{output}/counted", schema, key, append_only=True)
+    month = "12 * year(month_start) + month(month_start)"
+    counted = KeyedTable(spark, f"{output}/counted", schema, key, append_only=True, partition=month)
     months = monthly_table(spark, output)
 
     def store(entries: DataFrame, batch: int) -> None:
         activity = stash(entries.groupBy(*key).agg(F.count("*").alias("n_entries")), "activity")
-        touched = F.col("month_start").between(*activity.agg(F.min("month_start"), F.max("month_start")).collect()[0])
-        earlier = counted.read(before=batch).where(touched)
+        earlier = counted.read(before=batch, matching=activity)
         new_cases = counted.upsert(activity.where("case_id IS NOT NULL").join(earlier, key, "left_anti"), batch)
         amounts = activity.unionByName(new_cases.withColumn("n_cases", F.lit(1)), allowMissingColumns=True)
         months.add(amounts.fillna(0, ["n_entries", "n_cases"]), batch)

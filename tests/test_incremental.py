@@ -141,3 +141,23 @@ def test_merged_deliveries_keep_ids_and_the_latest_version(spark, frame, tmp_pat
     assert_same_rows(star.named_counts(), [(2, "a", 1, "web", 1)])
     assert values(star.dimensions.read().where("dimension = 'product'").orderBy("id")) == ["b", "a", "c"]
     assert values(star.set_aside.read(), "line_no") == [2]
+
+
+def test_a_delivery_that_arrives_late_is_still_merged(spark, frame, tmp_path):
+    schema = "line_no bigint, complaint_id string, product string, submitted_via string, date_received string"
+    for number in (1, 3, 2, 1):
+        rows = [(10 * number, "shared", f"p{number}", "web", None), (10 * number + 1, f"own{number}", "p", "web", None)]
+        IncrementalStar(spark, str(tmp_path)).merge(frame(schema, *rows), number)
+    fact = IncrementalStar(spark, str(tmp_path)).fact.read().select("complaint_id", "line_no")
+    assert_same_rows(fact, [("shared", 30), ("own1", 11), ("own2", 21), ("own3", 31)])
+
+
+def test_an_empty_catalog_is_rejected_once(spark, tmp_path):
+    inbox, output = Inbox.of_documents(str(tmp_path / "inbox")), str(tmp_path / "out")
+    (tmp_path / "inbox").mkdir()
+    for name, text in {"a.xml": "", "b.xml": "<book/>"}.items():
+        (tmp_path / "inbox" / name).write_text(text)
+        books.convert_catalogs(spark, inbox, output).awaitTermination()
+    statuses = books.conversion_status(spark, output, "string").orderBy("file_id")
+    assert values(statuses, "status") == ["rejected", "converted"]
+    assert spark.read.json(f"{output}/rejected").count() == 1

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tablewright.sources import csv_files, json_files, text_files, xml_files
 from tablewright.sources.databases import Database
-from tablewright.sources.keyed_table import KeyedTable
+from tablewright.sources.keyed_table import KeyedTable, by_number_range
 from tablewright.sources.tables import Warehouse, read_table
-from tests.support import assert_same_rows, part_texts, settings, values
+from tablewright.workspace import settings
+from tests.support import assert_same_rows, part_texts, values
 
 
 def _awkward_texts(alphabet, count=400):
@@ -56,12 +57,11 @@ def test_reading_csv_as_text_and_with_numbers(spark, tmp_path):
         csv_files.read_csv_text(spark, str(tmp_path / "absent.csv"))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_records_are_numbered_through_files_and_their_splits(spark, tmp_path, at_any_size, multiline):
+def test_records_are_numbered_through_files_and_their_splits(spark, tmp_path, at_any_size):
     for name, numbers in {"b": range(31, 900), "a": range(1, 31), "c": range(900, 905)}.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "\n".join(map(str, numbers)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = csv_files.read_csv_text(spark, str(tmp_path), first_line=1, multiline=multiline)
+        rows = csv_files.read_csv_text(spark, str(tmp_path), first_line=1)
         assert_same_rows(rows, [(number, str(number)) for number in range(1, 905)])
 
 
@@ -189,3 +189,38 @@ def test_a_version_without_its_marker_is_invisible(spark, frame, out):
     assert table.last_version() == 0
     table.add(frame("k int, n bigint", (1, 1), (2, -1)), 1)
     assert_same_rows(table.read(), [(1, 3)])
+
+
+def test_a_lookup_reads_only_the_parts_that_hold_its_keys(spark, frame, out):
+    table = KeyedTable(spark, out, "k bigint, v bigint", ["k"], partition=by_number_range("k"))
+    for version in range(2):
+        table.upsert(spark.range(0, 10**7, 10**5).selectExpr("id AS k", f"{version}L AS v"), version)
+    table.upsert(frame(table.schema), 2)
+    found = table.read(matching=frame("k bigint", 3 * 10**6, 99 * 10**6))
+    assert_same_rows(found, [(3 * 10**6, 1)])
+    assert {name.split("/")[-2] for name in found.inputFiles()} == {"part=3"} and table.read().count() == 100
+    assert table.read(matching=frame("k bigint")).isEmpty()
+
+
+def test_a_writer_retires_only_its_own_superseded_versions(spark, frame, tmp_path):
+    one = frame("k int, n bigint", (1, 1))
+    KeyedTable(spark, str(tmp_path), "k int, n bigint", ["k"]).add(one, 0)
+    table = KeyedTable(spark, str(tmp_path), "k int, n bigint", ["k"])
+    for version in (1, 2, 3, 3):
+        table.add(one, version)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=0", "version=2", "version=3"]
+    assert_same_rows(table.read(), [(1, 4)])
+
+
+def test_empty_files_are_documents_without_a_body(spark, tmp_path):
+    for name, text in {"full 1+1 é.xml": "<a/>", "empty 100%.xml": ""}.items():
+        (tmp_path / name).write_text(text)
+    expected = [(f"file:{tmp_path}/full 1+1 é.xml", b"<a/>"), (f"file:{tmp_path}/empty 100%.xml", None)]
+    assert_same_rows(text_files.read_documents(spark, str(tmp_path)), expected)
+
+
+def test_sparse_lines_may_have_millions_of_fields(frame):
+    rows = [(1, 2_000_000, "z"), (1, 1, 'a"'), (1, 3, None), (2, None, None)]
+    cells = frame("record int, column_no int, value string", *rows)
+    lines = values(csv_files.sparse_csv_lines(cells, ["record"], 2_000_001))
+    assert sorted(lines) == ['"a"""' + "," * 1_999_999 + "z,", "," * 2_000_000]
