@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from typing import Any, NamedTuple
 
@@ -17,15 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.columns import MissingColumnsError
 from tablewright.plans import cleaner, figures
-from tablewright.plans.complaints import incremental, warehouse
+from tablewright.plans.complaints import incremental, ragged, warehouse
 from tablewright.plans.conversion import books, export, users
-from tablewright.plans.debt import agencies, amounts, cases, countries, snapshot
+from tablewright.plans.debt import agencies, amounts, cases, countries, facts, progress, snapshot
 from tablewright.plans.debt.tables import SCHEMAS, DebtTables
 from tablewright.plans.survey import behavior, diabetes, exploration, sleep, sleep_models
+from tablewright.plans.survey.figures import write_study_figures
 from tablewright.plans.survey.source import read_survey
 from tablewright.session import build_session, sized_shuffles
 from tablewright.sources import json_files
-from tablewright.sources.csv_files import read_csv, write_csv
+from tablewright.sources.csv_files import read_csv, write_csv, write_reports
 from tablewright.sources.databases import Database, DatabaseWarehouse
 from tablewright.sources.deliveries import Inbox
 from tablewright.sources.filesystem import stored_bytes
@@ -35,9 +37,22 @@ from tablewright.streaming import status_log
 from tablewright.streaming.books import convert_catalogs
 from tablewright.streaming.complaints import count_complaints
 from tablewright.streaming.survey import profile_columns, track_respondents
+from tablewright.workspace import step
+
+NAME_KINDS = ("country", "type", "currency")
+CLEANING_OPTIONS = ("min_ratio", "mixed_dates", "null_tokens", "max_null_share", "fence_factor")
 
 OPTIONS = {
     "--key": {"action": "append", "default": [], "help": "a column that identifies rows and is not cleaned"},
+    "--min-ratio": {"type": float, "help": "the share of cells that must be dates or numbers for their column to be"},
+    "--ignore-missing": {"action": "store_true", "help": "leave missing cells out of that share"},
+    "--mixed-dates": {"action": "store_true", "help": "guess each date's form where no one layout prevails"},
+    "--null-token": {"action": "append", "dest": "null_tokens", "help": "a word for no answer, instead of the usual"},
+    "--max-null-share": {"type": float, "help": "drop the columns with a larger share of nulls"},
+    "--fence-factor": {"type": float, "help": "cap numbers this many interquartile ranges beyond the quartiles"},
+    "--sleep": {"required": True, "help": "the written sleep cohort"},
+    "--diabetes": {"required": True, "help": "the written diabetes view"},
+    "--names": {"nargs": 3, "metavar": NAME_KINDS, "help": "the tables of these names, if they are not in catalogos"},
     "--by": {"required": True, "help": "the column whose classes are compared"},
     "--measure": {"action": "append", "default": [], "help": "a numeric column to show; by default all that vary"},
     "--bins": {"type": int, "help": "the number of histogram bins; by default chosen from the data"},
@@ -48,7 +63,7 @@ OPTIONS = {
     "--label": {"default": DebtTables.agency_label, "help": "the column that names an agency"},
     "--balance": {"action": "store_true", "help": "redraw the smaller class of the training rows"},
     "--model": {"required": True, "help": "the folder that train-screening wrote"},
-    "--number": {"type": int, "required": True, "help": "the delivery's number; they must rise"},
+    "--number": {"type": int, "required": True, "help": "the delivery's number; one that was merged is skipped"},
     "--name": {"default": "rows", "help": "the name of the files and of the XML root"},
     "--row-tag": {"default": "row", "help": "the XML element of one row"},
     "--columns": {"required": True, "help": "the schema of the arriving files, such as 'id bigint, age string'"},
@@ -67,7 +82,8 @@ class Call(argparse.Namespace):
 
     @property
     def debts(self) -> DebtTables:
-        return DebtTables.in_folder(self.spark, self.source)
+        own_tables = dict(zip(NAME_KINDS, getattr(self, "names", None) or ()))
+        return replace(DebtTables.in_folder(self.spark, self.source), name_tables=own_tables)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -117,6 +133,17 @@ def _log_stream(summary: str, job: Callable[..., StreamingQuery]) -> Job:
     return Job(summary, run, ["--tables", "--format", "--every"])
 
 
+def _clean(call: Call) -> None:
+    given = {name: getattr(call, name) for name in CLEANING_OPTIONS if getattr(call, name) is not None}
+    rules = cleaner.CleaningRules(count_missing=not call.ignore_missing, **given)
+    cleaner.clean_csv(call.spark, call.source, call.output, call.key, rules)
+
+
+def _case_progress(call: Call) -> None:
+    reports = {"transitions": progress.transitions, "recovery_curves": progress.recovery_curves}
+    write_reports(call.spark, call.output, {name: partial(report, call.debts) for name, report in reports.items()})
+
+
 def _load_collections(call: Call) -> None:
     failed = snapshot.load_snapshot(call.database(call.source) or call.source, call.warehouse, call.keep_going).failed
     if failed:
@@ -143,8 +170,8 @@ def _score_screening(call: Call) -> None:
 JOBS = {
     "clean": Job(
         "type, fill, deduplicate and cap any headed CSV",
-        lambda call: cleaner.clean_csv(call.spark, call.source, call.output, call.key),
-        ["--key"],
+        _clean,
+        "--key --min-ratio --ignore-missing --mixed-dates --null-token --max-null-share --fence-factor".split(),
     ),
     "explore": Job("profile the columns of the survey CSV", _on_files(exploration.explore_csv)),
     "figures": Job(
@@ -177,29 +204,51 @@ JOBS = {
         "store a diabetes model of the survey CSV's first cycle", _on_rows(diabetes.train_screening_model, read_survey)
     ),
     "score-screening": Job("score a survey CSV by a stored model", _score_screening, ["--model"]),
+    "study-figures": Job(
+        "write the tables behind the studies' curves and plots; the source is the written behaviour cohort",
+        lambda call: write_study_figures(call.spark, call.source, call.sleep, call.diabetes, call.output),
+        ["--sleep", "--diabetes"],
+    ),
     "load-collections": Job(
         "load the collections tables from a Parquet folder or a JDBC address",
         _load_collections,
         ["--schema", "--keep-going", "--connection"],
     ),
-    "country-reports": Job("write the three debtor-country reports", _on_debts(countries.write_country_reports)),
+    "country-reports": Job(
+        "write the three debtor-country reports", _on_debts(countries.write_country_reports), ["--names"]
+    ),
     "agency-report": Job(
         "write the agency efficiency report",
         lambda call: agencies.write_agency_report(replace(call.debts, agency_label=call.label), call.output),
         ["--label"],
     ),
     "case-ledger": Job(
-        "export every case as JSON", lambda call: cases.write_ledger(call.debts, call.output, call.layout), ["--layout"]
+        "export every case as JSON",
+        lambda call: cases.write_ledger(call.debts, call.output, call.layout),
+        ["--layout", "--names"],
+    ),
+    "case-progress": Job("write the status transitions and each agency's recovery curve", _case_progress),
+    "component-facts": Job(
+        "store every component with its type, currency and countries",
+        lambda call: facts.store_component_facts(call.debts, call.warehouse),
+        ["--schema", "--names"],
     ),
     "case-features": Job(
         "store one row per case", lambda call: cases.store_features(call.debts, call.warehouse), ["--schema"]
     ),
-    "sorted-components": Job("export all components in one order", _on_debts(amounts.write_sorted_components)),
+    "sorted-components": Job(
+        "export all components in one order", _on_debts(amounts.write_sorted_components), ["--names"]
+    ),
     "load-complaints": Job(
         "load the complaints CSV into a star schema, in a folder or at a JDBC address",
         _load_complaints,
         ["--schema", "--connection"],
     ),
+    "load-ragged": Job(
+        "load CSV files with columns in any order, padding short records and setting overlong ones aside",
+        lambda call: ragged.load_ragged_csv(call.source, call.warehouse),
+        ["--schema"],
+    ),
     "merge-complaints": Job("merge one CSV delivery into a stored star schema", _merge_complaints, ["--number"]),
     "convert-users": Job("convert JSON user files", _on_rows(users.convert_users, read_documents)),
     "convert-books": Job("convert XML book catalogs", _on_rows(books.convert_books, read_documents)),
@@ -241,7 +290,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     # A database has no size on disk, and what a stream will receive cannot be told from its first files.
     measurable = not call.source.startswith("jdbc:") and "--every" not in job.options
     try:
-        with sized_shuffles(call.spark, stored_bytes(call.spark, call.source)) if measurable else nullcontext():
+        sized = sized_shuffles(call.spark, stored_bytes(call.spark, call.source)) if measurable else nullcontext()
+        with sized, step(call.spark):
             job.run(call)
     except (FileNotFoundError, MissingColumnsError) as problem:
         print(problem, file=sys.stderr)

@@ -86,12 +86,14 @@ def _pieces_per_slot(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [sizes.get(slot, 0) // piece + 1 for slot in range(KEY_SLOTS)]
 
 
-def join_chain(rows: DataFrame, *steps: tuple[DataFrame, str], keys_from: DataFrame | None = None) -> DataFrame:
-    """Follow references from table to table, each step a ``(table, key)``. Rows that lead nowhere drop out."""
+def join_chain(
+    rows: DataFrame, *steps: tuple[DataFrame, str], keys_from: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """Follow references through tables, each step a ``(table, key)``. Rows that lead nowhere stay only if ``left``."""
     sources = [rows] if keys_from is None else [keys_from, rows]
     for table, key in steps:
         origin = next((source for source in sources if key in source.columns), None)
-        rows = lookup(rows, table, key, keys_from=origin)
+        rows = lookup(rows, table, key, how, keys_from=origin)
     return rows
 
 

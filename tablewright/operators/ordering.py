@@ -157,6 +157,20 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str, a
     return counted.withColumn(name, F.col("_rows_before") + 1).drop("_rows", "_rows_before", "_rows_total")
 
 
+def with_next(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``next``, the ``order`` columns of the following row of the group, however large a group is.
+
+    ``rows`` must be distinct in ``by`` and ``order``. Each range borrows the first row of the range after it.
+    """
+    ranged = cut_aggregate_into_ranges(rows, order, by)
+    firsts = ranged.groupBy(RANGE).agg(F.min(F.struct(*by, *order)).alias("first"))
+    borrower = F.lag(RANGE).over(Window.orderBy(RANGE))
+    borrowed = firsts.select(borrower.alias(RANGE), "first.*", F.lit(True).alias("_lent"))
+    both = ranged.unionByName(borrowed.dropna(subset=[RANGE]), allowMissingColumns=True)
+    following = F.lead(F.struct(*order)).over(Window.partitionBy(RANGE, *by).orderBy(*order))
+    return _by_range(both).withColumn("next", following).where("_lent IS NULL").drop(RANGE, "_lent")
+
+
 def number_lines(report: DataFrame, order: Order) -> DataFrame:
     """Sort the lines of a report and number them from 1 as ``seq``.
 

@@ -12,12 +12,12 @@ from tablewright.operators.joins import anti_join, join_chain, join_roles, looku
 from tablewright.operators.ordering import ascending, number_within
 from tablewright.operators.profiling import describe_numeric
 from tablewright.plans.debt.tables import TOTAL_TYPE, DebtTables
-from tablewright.sources.json_files import write_json
+from tablewright.sources.json_files import write_paged_json
 from tablewright.sources.tables import Warehouse
-from tablewright.workspace import scratch_folder, spread, stash, together
+from tablewright.workspace import scratch_folder, spread, stash, stash_result, together
 
 COMPONENT_ORDER = ("date", "type_id", "component_id")
-# The most components in one record of the ledger, about six megabytes of text.
+# The most components that a task gathers at a time, about six megabytes of text.
 PAGE_SIZE = 100_000
 
 
@@ -35,9 +35,9 @@ def _parties(tables: DebtTables) -> DataFrame:
     )
 
 
-def _named_components(tables: DebtTables) -> DataFrame:
-    types, currencies = tables.names("type_id", "type"), tables.names("currency_id", "currency")
-    return join_chain(tables.components, (types, "type_id"), (currencies, "currency_id"))
+def _named(components: DataFrame, tables: DebtTables) -> DataFrame:
+    steps = [(tables.names(kind, f"{kind}_id", kind), f"{kind}_id") for kind in ("type", "currency")]
+    return join_chain(components, *steps)
 
 
 def _claims(components: DataFrame) -> DataFrame:
@@ -53,42 +53,44 @@ def ledger_pages(tables: DebtTables, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each case with its parties, their countries, both agencies, its total and the ordered list of its components.
 
     Only cases and components whose references all resolve appear, and the total adds up across currencies. A case
-    with more than ``page_size`` components continues over several rows, numbered by ``page``, each with the case's
+    with more than ``page_size`` components continues over ``n_pages`` rows, numbered by ``page``, each with the case's
     whole total. So no task gathers more than a page, however much of the table one case holds.
     """
-    components = _named_components(tables)
-    sizes = components.groupBy("case_id").agg(F.count("*").alias("n"), F.sum("amount").alias("case_total"))
+    components, one_page = tables.components, F.lit(1)
+    sizes = components.select("case_id").dropna().groupBy("case_id").count()
     cases, long_cases = together(
         components.sparkSession,
         lambda: stash(_parties(tables), "parties"),
-        lambda: stash(sizes.where(F.col("n") > page_size).drop("n"), "long-cases"),
+        lambda: stash(sizes.where(F.col("count") > page_size).select("case_id"), "long-cases"),
     )
+    short, long = (
+        _named(lookup(spread(components), long_cases, "case_id", how), tables) for how in ("left_anti", "left_semi")
+    )
+    pages = cases.join(_claims(short.withColumn("page", one_page)), "case_id").withColumn("n_pages", one_page)
     if long_cases.isEmpty():
-        return cases.join(_claims(spread(components).withColumn("page", F.lit(1))), "case_id")
+        return pages
 
-    short, long = (lookup(components, long_cases, "case_id", how) for how in ("left_anti", "left_semi"))
     numbered = number_within(long, ["case_id"], [ascending(name) for name in COMPONENT_ORDER], "line")
-    paged = _claims(numbered.withColumn("page", F.expr(f"int((line - 1) div {page_size}) + 1")))
-    headed = lookup(paged, stash(cases.join(long_cases, "case_id"), "parties"), "case_id", keys_from=components)
-    long_pages = headed.withColumn("total_amount", F.col("case_total").cast(TOTAL_TYPE)).drop("case_total")
-    return cases.join(_claims(short.withColumn("page", F.lit(1))), "case_id").unionByName(long_pages)
+    paged = stash(_claims(numbered.withColumn("page", F.expr(f"int((line - 1) div {page_size}) + 1"))), "pages")
+    totals = paged.groupBy("case_id").agg(F.sum("total_amount").alias("total_amount"), F.max("page").alias("n_pages"))
+    headings = stash(cases.join(totals, "case_id"), "parties")
+    return pages.unionByName(lookup(paged.drop("total_amount"), headings, "case_id"))
 
 
 def join_pages(pages: DataFrame) -> DataFrame:
     """One row per case with its complete list. That list is one value, so each case has to fit a task for this."""
-    continued = stash(pages.where("page = 2").select("case_id"), "long-cases")
-    if continued.isEmpty():
-        return pages.drop("page")
-    heading = pages.drop("page", "components").columns
+    whole = pages.where("n_pages = 1").drop("page", "n_pages")
     whole_list = F.flatten(collect_ordered(F.col("components"), ["page"])).alias("components")
-    joined = lookup(pages, continued, "case_id", "left_semi").groupBy(heading).agg(whole_list)
-    return lookup(pages, continued, "case_id", "left_anti").drop("page").unionByName(joined)
+    return whole.unionByName(pages.where("n_pages > 1").groupBy(whole.drop("components").columns).agg(whole_list))
+
 
+def write_ledger(tables: DebtTables, output: str, layout: str = "compact", page_size: int = PAGE_SIZE) -> DataFrame:
+    """Replace ``ledger.json`` in ``output`` by one record per case, in case order, and return the ``ledger_pages``.
 
-def write_ledger(tables: DebtTables, output: str, layout: str = "compact") -> DataFrame:
-    """Replace ``ledger.json`` in ``output`` by files that hold ``ledger_pages`` in case order, and return the pages."""
-    pages = stash(ledger_pages(tables), "ledger")
-    write_json(pages.orderBy("case_id", "page"), f"{output}/ledger.json", layout)
+    A long case streams into its record page by page, so ``page_size`` does not show in what is written.
+    """
+    pages = stash_result(tables.cases.sparkSession, lambda: ledger_pages(tables, page_size), "ledger")
+    write_paged_json(pages, f"{output}/ledger.json", "case_id", layout)
     return pages
 
 
@@ -127,7 +129,7 @@ def case_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_ledger_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger in pages of a hundred components, as a screen or a letter shows it."""
-    return ledger_pages(DebtTables.in_folder(spark, data_dir), page_size=100)
+    return ledger_pages(DebtTables.in_folder(spark, data_dir), page_size=100).drop("n_pages")
 
 
 def closed_unpaid_cases(spark: SparkSession, data_dir: str) -> DataFrame:

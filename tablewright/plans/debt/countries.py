@@ -43,7 +43,7 @@ def _rank_delays(cases: DataFrame, payments: DataFrame) -> DataFrame:
 def _rank_component_types(cases: DataFrame, tables: DebtTables) -> DataFrame:
     components = lookup(tables.components.select("case_id", "type_id"), cases.select("case_id", "country"), "case_id")
     by_id = components.groupBy("country", "type_id").count()
-    named = lookup(by_id, tables.names("type_id", "component_type"), "type_id")
+    named = lookup(by_id, tables.names("type", "type_id", "component_type"), "type_id")
     counts = named.groupBy("country", "component_type").agg(F.sum("count").alias("n_components"))
     leaders = group_max_rows(counts, ["country"], "n_components")
     ranked = number_lines(leaders, [ascending("country"), ascending("component_type")])
@@ -82,7 +82,7 @@ def defaults_per_currency(tables: DebtTables) -> DataFrame:
             F.count_distinct(F.when(in_default, F.col("debtor_id"))).alias("n_default_debtors"),
         )
     )
-    named = lookup(sums, tables.names("currency_id", "currency"), "currency_id")
+    named = lookup(sums, tables.names("currency", "currency_id", "currency"), "currency_id")
     return named.select("country", "currency_id", "currency", "total_amount", "default_amount", "n_default_debtors")
 
 

@@ -199,3 +199,28 @@ COLLECTIONS_REFERENCE_AUDIT = " UNION ALL ".join(
 )
 
 DATABASE_ROUND_TRIP = "SELECT id, proceso, tipo, divisa, monto, fecha FROM componentes"
+
+AGENCY_RECOVERY_CURVES = f"""{CASE_FACTS},
+spans AS (
+    SELECT agency_id, paid, (if(paid, paid_date, (SELECT max(fecha) FROM bitacora)) - start_date)::INT AS span
+    FROM received
+),
+steps AS (
+    SELECT agency_id, days, count(*) AS n_at_risk, count(*) FILTER (paid AND span = days) AS n_paid
+    FROM (SELECT DISTINCT agency_id, span AS days FROM spans WHERE paid) JOIN spans USING (agency_id)
+    WHERE span >= days GROUP BY ALL
+)
+SELECT *, 1 - product(1 - n_paid / n_at_risk) OVER (PARTITION BY agency_id ORDER BY days) AS paid_share FROM steps"""
+
+STATUS_TRANSITIONS = """
+WITH moves AS (
+    SELECT proceso, estado AS from_status, lead(estado) OVER log AS to_status, lead(fecha) OVER log - fecha AS days
+    FROM (
+        SELECT DISTINCT * FROM bitacora
+        WHERE proceso IS NOT NULL AND fecha IS NOT NULL AND estado IN (SELECT id FROM estados)
+    ) WINDOW log AS (PARTITION BY proceso ORDER BY fecha, estado)
+)
+SELECT from_status, to_status, count(*) AS n_moves, count(DISTINCT proceso) AS n_cases,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share,
+       avg(days) AS mean_days, quantile_cont(days, 0.5) AS median_days
+FROM moves WHERE to_status IS NOT NULL GROUP BY 1, 2"""

@@ -6,8 +6,8 @@ row per case, within each task first, before it meets any other large table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +60,20 @@ class DebtTables:
     """Views of the tables that ``read`` returns by their database names.
 
     ``agency_label`` is the column of ``empresas`` that names an agency. The default is a free notes field, which may
-    hold things that should not be printed.
+    hold things that should not be printed. ``name_tables`` says where the ``country``, ``type`` or ``currency`` names
+    are, for a database that keeps them in tables of their own instead of ``catalogos``.
     """
 
     read: Callable[[str], DataFrame]
     paid_status: str = PAID_STATUS
     default_classes: tuple[str, ...] = DEFAULT_CLASSES
     agency_label: str = "notas_conf"
+    name_tables: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> DebtTables:
         """The tables ``NAME.parquet`` of a folder."""
-        return cls(lambda name: read_table(spark, folder, name, SCHEMAS[name]))
+        return cls(lambda name: read_table(spark, folder, name, SCHEMAS.get(name)))
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -114,14 +116,14 @@ class DebtTables:
     def agencies(self) -> DataFrame:
         return self.read("empresas").select(F.col("id").alias("agency_id"), F.col(self.agency_label).alias("agency"))
 
-    def names(self, key: str, name: str) -> DataFrame:
-        """The names of countries, component types and currencies, as the columns ``key`` and ``name``."""
-        return self.read("catalogos").selectExpr(f"id AS {key}", f"nombre_es AS {name}")
+    def names(self, kind: str, key: str, name: str) -> DataFrame:
+        """The ``country``, ``type`` or ``currency`` names, as the columns ``key`` and ``name``."""
+        return self.read(self.name_tables.get(kind, "catalogos")).selectExpr(f"id AS {key}", f"nombre_es AS {name}")
 
-    def with_countries(self, cases: DataFrame, *roles: str, named: bool = False) -> DataFrame:
+    def with_countries(self, cases: DataFrame, *roles: str, named: bool = False, how: str = "inner") -> DataFrame:
         """Add ``ROLE_country_id`` and ``ROLE_country`` for the creditor or debtor, and ``ROLE_name`` if ``named``.
 
-        Cases whose party, zone or country is unknown drop out.
+        Cases whose party, zone or country is unknown drop out, unless ``how`` is ``left``.
         """
         parties, zones = self.read("datosloc"), self.read("zonas")
         steps = []
@@ -130,8 +132,8 @@ class DebtTables:
             name = [f"nombre AS {role}_name"] if named else []
             steps.append((parties.selectExpr(f"id AS {party}", f"zona AS {zone}", *name), party))
             steps.append((zones.selectExpr(f"id AS {zone}", f"pais AS {country}"), zone))
-            steps.append((self.names(country, f"{role}_country"), country))
-        return join_chain(cases, *steps)
+            steps.append((self.names("country", country, f"{role}_country"), country))
+        return join_chain(cases, *steps, how=how)
 
     def entries(self, flag: str) -> DataFrame:
         """The log entries whose status ``is_paid`` or ``is_default``."""

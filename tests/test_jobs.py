@@ -5,21 +5,25 @@ import shutil
 from pathlib import Path
 from xml.etree import ElementTree
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tablewright.cli import main
 from tablewright.operators.columns import MissingColumnsError
+from tablewright.plans.complaints.analysis import hand_typed_dates
 from tablewright.plans.complaints.incremental import IncrementalStar
 from tablewright.plans.debt import agencies, cases, snapshot, sql
 from tablewright.plans.debt.tables import SCHEMAS, DebtTables
 from tablewright.plans.survey import diabetes
+from tablewright.plans.survey import sql as survey_sql
+from tablewright.plans.survey.figures import study_figures
 from tablewright.sources.databases import Database
 from tablewright.sources.tables import Warehouse
 from tablewright.streaming.books import conversion_status
 from tablewright.streaming.complaints import counts_table
-from tablewright.workspace import stash
-from tests.support import assert_same_rows, assert_same_table, part_texts, read_report, settings, sql_result
+from tablewright.workspace import settings, stash
+from tests.support import assert_same_rows, assert_same_table, part_texts, read_report, sql_result
 
 
 @pytest.fixture
@@ -84,6 +88,7 @@ def test_the_sleep_study(run, survey_csv):
     assert _report_sizes(run("sleep-features", cohort)) == {"features": size}
     analysis = _report_sizes(run("sleep-model", cohort))
     assert analysis.items() >= {"histogram": 24, "correlation_tests": 3, "model_scores": 1}.items()
+    assert 0 < analysis["actual_against_predicted"] < size / 2 and analysis["actual_range"] == 1
     assert _report_sizes(run("sleep-burden", cohort)).items() >= {"confusion_matrix": 4, "class_scores": 5}.items()
     assert _report_sizes(run("sleep-segments", cohort))["segments"] == 4
 
@@ -243,3 +248,41 @@ def test_documents_are_read_in_their_own_encoding(run, tmp_path):
     (tmp_path / "a.json").write_bytes('[{"name": "Ñu"}]'.encode("utf-8-sig"))
     assert list(read_report(run("convert-books", tmp_path / "a.xml") / "books.csv")["Título"]) == ["Ñu"]
     assert list(read_report(run("convert-users", tmp_path / "a.json") / "users.csv")["name"]) == ["Ñu"]
+
+
+def test_the_study_figures_against_the_cohorts(spark, rough_dir):
+    found = study_figures(spark, rough_dir).toPandas().sort_values("point_no").set_index("figure")
+    plots = {
+        survey_sql.BEHAVIOR_COHORT: [("sexage", "sexnumpartnlife", "gender"), ("sexage", "sexnumpartyear", "gender")],
+        survey_sql.SLEEP_COHORT: [("sleephrsnight", "daysmenthlthbad", "gender")],
+        survey_sql.DIABETES_FEATURES: [("age_z", "physactivedays_z", "diabetes")],
+    }
+    for statement, figures in plots.items():
+        names, rows = sql_result(statement, rough_dir)
+        cohort = pd.DataFrame(rows, columns=names)
+        for x, y, by in figures:
+            points = cohort.groupby([by, x, y]).size().reset_index()
+            points.insert(1, "point_no", points.groupby(by).cumcount() + 1)
+            points[by] = points[by].map(lambda group: group if isinstance(group, str) else json.dumps(group))
+            assert_same_rows(found.loc[f"{x}_vs_{y}"].itertuples(index=False), points.itertuples(index=False))
+        for variable in found.index.unique().intersection(names):
+            known, curve = cohort[variable].dropna().to_numpy(), found.loc[variable]
+            grid, width = np.linspace(known.min(), known.max(), 200), known.std(ddof=1) * len(known) ** -0.2
+            heights = np.exp(-(((grid[:, None] - known) / width) ** 2) / 2).mean(axis=1) / width / np.sqrt(2 * np.pi)
+            assert np.allclose([curve.x, curve.y], [grid, heights]) and set(curve.n) == {len(known)}
+    assert found.index.nunique() == 8
+
+
+def test_the_cleaners_rules_can_be_set_on_the_command_line(run, tmp_path):
+    (tmp_path / "in.csv").write_text('day,note\n2020-03-14,-\n"March 15, 2020",-\n16.3.2020,-\n17-Mar-20,x\n')
+    output = run("clean", tmp_path / "in.csv", "--mixed-dates", "--null-token=-", "--max-null-share", "0.8")
+    clean = read_report(output / "clean.csv").sort_values("line_no")
+    assert list(clean.day) == [f"2020-03-{day}" for day in range(14, 18)] and clean.note.count() == 1
+
+
+def test_most_hand_typed_dates_are_recovered_as_pandas_reads_them(spark, data_dir):
+    cells = hand_typed_dates(spark, data_dir).where("column_name = 'date_incident' AND text IS NOT NULL").toPandas()
+    assert cells.date.count() > 0.85 * len(cells)
+    for cell in cells.dropna(subset="date").itertuples():
+        if any(letter in cell.text for letter in "JFMASOND") and str(cell.date.year) in cell.text:
+            assert pd.Timestamp(cell.text.strip()).date() == cell.date
