@@ -53,7 +53,7 @@ def find_leaks(
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + INDEX_BYTES_PER_ITEM)).first()
     weights, batches = _word_weights(items, count), max(math.ceil((size or 0) / batch_bytes), 1)
     texts = spread(docs.select("doc_id", "text"))
-    returns = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, similarity: double, word: long>>"
+    returns = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, similarity: double, word: long>>"
 
     def leaks_of(batch: int) -> DataFrame:
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == batch).toArrow()

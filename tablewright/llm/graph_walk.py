@@ -31,7 +31,7 @@ _MESSAGE = """query long, block int, target array<double>, bound double,
 def walk(nodes: DataFrame, starts: DataFrame, width: int, blocks: int) -> DataFrame:
     """Each ``query`` with the ``width`` nearest ``nodes`` that it meets, nearest first, ties to the smaller node.
 
-    ``nodes`` has ``node``, ``vector`` and ``links``. ``starts`` has each ``query``, a number, with its ``target`` vector
+    ``nodes`` has ``node``, ``vector`` and ``links``. ``starts`` has each ``query`` number with its ``target`` vector
     and the ``nodes`` that it sets out from.
     """
     schema = to_arrow_schema(StructType.fromDDL(_MESSAGE))
@@ -43,7 +43,8 @@ def walk(nodes: DataFrame, starts: DataFrame, width: int, blocks: int) -> DataFr
 
     # A query sets out with an empty beam, as if it had just met a node that links to its start nodes.
     empty = {"nodes": F.array().cast("array<long>"), "distances": F.array().cast("array<double>")}
-    state = advance(starts.withColumns({"links": F.array("nodes"), "target": F.col("target").cast("array<double>"), **empty}))
+    target = F.col("target").cast("array<double>")
+    state = advance(starts.withColumns({"links": F.array("nodes"), "target": target, **empty}))
     while not (requests := state.where("block IS NOT NULL")).isEmpty():
         asked = per_block(requests.unionByName(held, allowMissingColumns=True), blocks)
         replies = asked.applyInArrow(lambda block: _table(_measure(block, width), schema), _MESSAGE)
@@ -60,13 +61,14 @@ def _measure(block: pa.Table, width: int) -> Iterator[dict]:
     held, requests = block.filter(block["node"].is_valid()).sort_by("node"), block.filter(block["node"].is_null())
     numbers, vectors = held["node"].to_numpy(), from_lists(held["vector"])[1].reshape(len(held), -1)
     links = held["own_links"].to_numpy()
-    for query, target, bound, wanted in zip(*(requests[name].to_numpy() for name in ("query", "target", "bound", "nodes"))):
+    columns = [requests[name].to_numpy() for name in ("query", "target", "bound", "nodes")]
+    for query, target, bound, wanted in zip(*columns):
         rows = np.searchsorted(numbers, wanted)
         distances = np.square(vectors[rows] - target).sum(axis=1)
         near = np.flatnonzero(distances <= bound)
         near = near[np.argsort(distances[near], kind="stable")[:width]]
         if len(near):
-            yield {"query": query, "nodes": wanted[near], "distances": distances[near], "links": list(links[rows[near]])}
+            yield {"query": query, "nodes": wanted[near], "distances": distances[near], "links": [*links[rows[near]]]}
 
 
 def _advance(group: pa.Table, width: int, blocks: int) -> Iterator[dict]:

@@ -63,7 +63,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
 
     A to Z are lower-cased, and each run of other ASCII characters than letters and digits counts as one blank. A
     finding has the number of its first ``word``, from 0; ``start`` and ``end`` in code points of the original text; the
-    notice's ``label`` and ``phrase``; its ``edits``; and as ``score`` the share of the phrase that needed none. Findings
+    notice's ``label`` and ``phrase``; its ``edits``; and as ``score`` the unedited share of the phrase. Findings
     are in text order. All exact ones are listed, an inexact one unless it overlaps a better or earlier one of the same
     notice. A null or empty text has no words and no findings.
     """

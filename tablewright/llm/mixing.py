@@ -98,7 +98,8 @@ def _cuts(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     unfilled = targets.where("remainder > 0").select("source", "remainder")
     by = ["source", "remainder"]
     ranged = cut_into_ranges(lookup(keyed, unfilled, "source", nulls_match=True), ["key"], by)
-    at_cut = running_totals(ranged, ["key"], ["size"], by, "size_before < remainder AND remainder <= size_before + size")
+    holds_cut = "size_before < remainder AND remainder <= size_before + size"
+    at_cut = running_totals(ranged, ["key"], ["size"], by, holds_cut)
     at_cut = at_cut.selectExpr("source AS cut", "key AS cut_key", "(remainder - size_before) DIV ties AS cut_tokens")
     return targets.join(at_cut, F.col("source").eqNullSafe(F.col("cut")), "left").drop("cut", "remainder")
 

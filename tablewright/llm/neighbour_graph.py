@@ -111,7 +111,7 @@ def _compare(block: pa.Table, degree: int) -> pa.Table:
         distances[~(new[:, :, None] | new[:, None]) | np.eye(seated.shape[1], dtype=bool)] = np.inf
         cutoffs = np.partition(distances, few - 1)[:, :, few - 1 : few]
         hub, one, other = np.nonzero((distances <= cutoffs) & (distances < bounds[seated][:, :, None]))
-        found.append((seated[hub, one].astype(np.int32), seated[hub, other].astype(np.int32), distances[hub, one, other]))
+        found.append((*np.int32([seated[hub, one], seated[hub, other]]), distances[hub, one, other]))
     one, other, distances = map(np.concatenate, zip(*found))
     best = _nearest_of_each(one, other, distances, degree)
     return _as_graph(nodes[one[best]], nodes[other[best]], distances[best], np.ones(len(best), bool))

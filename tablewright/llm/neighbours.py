@@ -109,7 +109,8 @@ class NeighbourIndex:
         """Each query sets out from ``count`` evenly spaced nodes, and from that with its own vector if there is one."""
         size = max(self.size, 1)
         turns, first = min(count, size), F.pmod(F.xxhash64("query_id"), F.lit(size))
-        spaced = F.transform(F.sequence(F.lit(1), F.lit(turns).cast("long")), lambda n: (first + n * (size // turns)) % size)
+        steps = F.sequence(F.lit(1), F.lit(turns).cast("long"))
+        spaced = F.transform(steps, lambda step: (first + step * (size // turns)) % size)
         own = self.nodes.groupBy(F.xxhash64("vector").alias("digest")).agg(F.min("node").alias("own"))
         placed = asked.join(own, F.xxhash64("target") == F.col("digest"), "left")
         return placed.select("query", "target", F.array_compact(F.array_append(spaced, F.col("own"))).alias("nodes"))
@@ -118,7 +119,7 @@ class NeighbourIndex:
         """The answers that the first ``nodes`` of each list for a ``query`` give."""
         nearest = beams.select("query", F.explode(F.slice("nodes", 1, 2 * (self.k + 1))).alias("node"))
         pairs = nearest.join(self.nodes, "node").join(asked, "query")
-        rows = pairs.select("query_id", _distance("target", "vector").alias("distance"), F.explode("ids").alias("vec_id"))
+        rows = pairs.withColumn("distance", _distance("target", "vector")).withColumn("vec_id", F.explode("ids"))
         rows = rows.where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
         ranked = top_per_group(rows, ["query_id"], ["distance", "vec_id"], self.k)
         return ranked.select("query_id", F.col("seq").alias("rank"), "vec_id", "distance")

@@ -132,7 +132,8 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
 
     def located(matches: Column, gaps: Column) -> Column:
         def ends(length: Callable[[Column], Column]) -> Column:
-            return _running(F.transform(matches, lambda match, at: length(gaps[at]) + length(match)), lambda a, b: a + b)
+            advances = F.transform(matches, lambda match, at: length(gaps[at]) + length(match))
+            return _running(advances, lambda total, advance: total + advance)
 
         def span(end: Column, at: Column) -> Column:
             match, reach = matches[at], F.lit(CONTEXT_CHARACTERS)
@@ -151,7 +152,7 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
             confirmed = recognizer.confirm(match) if recognizer.confirm else F.lit(True)
             return F.when(confirmed, F.struct(*[value.alias(name) for name, value in fields.items()]))
 
-        both = F.zip_with(ends(F.length), ends(F.octet_length), lambda a, b: F.struct(a.alias("characters"), b.alias("bytes")))
+        both = F.arrays_zip(ends(F.length), ends(F.octet_length)).cast("array<struct<characters: int, bytes: int>>")
         return F.transform(both, span)
 
     def spans(matches: Column) -> Column:
@@ -207,5 +208,8 @@ def mask_personal_data(
     def mask(text: Column, spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _let(text.cast("binary"), lambda data: _masked(data, spans)))
 
-    masked = _let(whole_text(), lambda text: _let(_spans(text, recognizers, min_score), lambda spans: mask(text, spans)))
+    def masked_text(text: Column) -> Column:
+        return _let(_spans(text, recognizers, min_score), lambda spans: mask(text, spans))
+
+    masked = _let(whole_text(), masked_text)
     return docs.withColumn("text", F.coalesce(masked, F.col("text")))

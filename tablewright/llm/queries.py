@@ -89,7 +89,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near copies and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's class of near copies and number of links, at a Jaccard of 0.8 on five-word shingles."""
     return ChosenPathJoin().classes(_texts(spark, folder))
 
 
@@ -117,7 +117,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return find_personal_data(spread(_texts(spark, folder))).select(
         "doc_id",

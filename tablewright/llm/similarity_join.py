@@ -70,7 +70,8 @@ class ChosenPathJoin:
         """One row of each class, that with the smallest ``doc_id``, and all rows without an id."""
         classified = self._classified(docs)
         rows = pack(docs, doc_id=F.col("doc_id"), text_tag=text_tag())
-        kept = lookup(rows, stash(classified.where("class_id != doc_id OR n_rows > 1")[["doc_id"]]), "doc_id", "left_anti")
+        surplus = stash(classified.where("class_id != doc_id OR n_rows > 1").select("doc_id"), "surplus")
+        kept = lookup(rows, surplus, "doc_id", "left_anti")
         repeated = classified.where("class_id = doc_id AND n_rows > 1").select("doc_id", "text_tag")
         if not repeated.isEmpty():
             kept = kept.unionByName(lookup(rows, repeated, repeated.columns, "left_semi").dropDuplicates(["doc_id"]))
@@ -91,8 +92,8 @@ class ChosenPathJoin:
         texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
         def classify() -> DataFrame:
-            signed = spread(texts).withColumns({"it": _signature(self.shingle_words, self.seed), "text_tag": text_tag()})
-            signed = signed.select("doc_id", F.struct("it.*", "text_tag").alias("it"))
+            signed = spread(texts).withColumn("it", _signature(self.shingle_words, self.seed))
+            signed = signed.select("doc_id", F.struct("it.*", text_tag().alias("text_tag")).alias("it"))
             documents = signed.groupBy("doc_id").agg(F.max("it").alias("it"), F.count("*").alias("n_rows"))
             documents = stash(documents.select("doc_id", "it.*", "n_rows"), "signatures")
             first = F.min(F.struct(F.col("doc_id").alias("set_id"), "text_tag", "size", "tokens")).alias("it")

@@ -25,7 +25,7 @@ def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
 
 
 def encode_run(entries: Iterable[tuple[bytes, bytes]]) -> bytes:
-    """Front-code sorted keys, leaving out the prefix that each shares with the last, and compress them with their values."""
+    """Front-code sorted keys, leaving out what each shares with the last, and compress them with their values."""
     sizes, pieces, previous = [], [], b""
     for key, value in entries:
         shared = common_prefix(previous, key)

@@ -21,7 +21,7 @@ from tablewright.llm.arrays import changes
 from tablewright.llm.sorted_runs import common_prefix
 from tablewright.llm.words import eight_bytes
 
-# The key, which is the level as one byte and then the bytes from the anchor on; the bytes before; the anchor's position.
+# The key, which is the level as one byte and the bytes from the anchor on; the bytes before; the anchor's position.
 Suffix = tuple[bytes, bytes, int]
 
 SHORTEST_SEED = 32
@@ -59,7 +59,7 @@ class Anchoring:
                 yield row, (b"\0" + text[anchor:end], text[start:anchor], position)
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
-        """The anchor of every window of ``data``: a sliding minimum, by doubling, of hashes that end in their position."""
+        """The anchor of every window: a sliding minimum, by doubling, of hashes that end in their position."""
         hashed = min(self.seed_sizes[0] - 1, 8)
         ranks = eight_bytes(data)[:-1] << np.uint64(64 - 8 * hashed)
         ranks = (ranks ^ (ranks >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)

@@ -36,7 +36,7 @@ EXTRA_LENGTH = 20
 
 
 class _Order(NamedTuple):
-    """The n-grams of one length. Each table has a column for ordinary and for toxic, and a last row for unlisted keys."""
+    """The n-grams of one length. Each table has columns for ordinary and toxic, and a last row for unlisted keys."""
 
     ngrams: np.ndarray
     discounted: np.ndarray
@@ -83,7 +83,7 @@ class ToxicityModel:
         return per_text(prepare, "double")
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add the ``evidence`` and the ``toxicity``, from 0 to 1. A null or wordless text has no evidence, that is 0."""
+        """Add the ``evidence``, which is 0 for a null or wordless text, and the ``toxicity``, from 0 to 1."""
         toxicity = 1 / (1 + F.exp(-(self.slope * F.col("evidence") + self.intercept)))
         return unpack(pack(docs, evidence=self.evidence()).withColumn("toxicity", toxicity), "evidence", "toxicity")
 
@@ -100,7 +100,7 @@ def fit_toxicity(
     max_ngrams: int = 2_000_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the rows of ``examples`` whose ``label`` is 1, toxic, or 0. Near copies of a ``text`` count about once.
+    """Learn from the ``text`` of the ``examples`` whose ``label`` is 1, toxic, or 0. Near copies count about once.
 
     Each class is sampled down to about ``class_bytes`` of text, which Spark counts. The model lists the n-grams seen
     at least ``min_count`` times, or as many more as it takes to guarantee at most ``max_ngrams`` of each length; the
@@ -111,7 +111,8 @@ def fit_toxicity(
         sample = spread(stash(training_sample(examples, class_bytes, seed), "sample"))
         model = ToxicityModel(_estimate(_listed_ngrams(_document_counts(sample, order), order, min_count, max_ngrams)))
         # Rounding leaves a few thousand distinct values at most, since the evidence is a mean of bounded terms.
-        seen = sample.select(F.round(model.evidence(), 3).alias("evidence"), "label").groupBy("evidence", "label").count()
+        rounded = sample.select(F.round(model.evidence(), 3).alias("evidence"), "label")
+        seen = rounded.groupBy("evidence", "label").count()
         return _calibrated(model, *np.array(sorted(seen.collect()), float).reshape(-1, 3).T)
 
 
@@ -136,14 +137,15 @@ def _document_counts(sample: DataFrame, order: int) -> DataFrame:
                 first = first_in_list(owners, hash_sequences(columns[-length:], len(owners)))
                 labels = rows["label"].to_numpy()[owners[first]]
                 absent = [pa.nulls(len(labels), pa.int32())] * (order - length)
-                yield pa.record_batch([*absent, *[word[first] for word in columns[-length:]], labels], [*names, "label"])
+                words = [word[first] for word in columns[-length:]]
+                yield pa.record_batch([*absent, *words, labels], [*names, "label"])
 
     seen = sample.select("text", "label").mapInArrow(occurrences, ", ".join(f"{n} int" for n in [*names, "label"]))
     return stash(seen.groupBy(*names).agg(F.count("*").alias("documents"), F.sum("label").alias("toxic")), "ngrams")
 
 
 def _listed_ngrams(counts: DataFrame, order: int, min_count: int, max_ngrams: int) -> list[list[pa.Table]]:
-    """For each length, shortest first: the n-grams to list with their Kneser-Ney ``count``, and their contexts' totals."""
+    """By length, shortest first: the n-grams to list with their Kneser-Ney ``count``, and their contexts' totals."""
     names = _word_names(order)
     length_of = sum(F.col(name).isNotNull().cast("int") for name in names)
     ngrams = counts.where(length_of == order).withColumn("count", F.col("documents"))

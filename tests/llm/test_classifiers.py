@@ -50,7 +50,8 @@ def quality(spark):
 
 def test_a_toxic_word_and_a_toxic_pair_of_harmless_words_are_learnt(spark, toxicity):
     generator = random.Random(6)
-    docs = documents(spark, [with_phrases(generator, *each) for each in [("BLARG!", ""), ("Shut up", ""), ("up", "shut")]])
+    phrases = [("BLARG!", ""), ("Shut up", ""), ("up", "shut")]
+    docs = documents(spark, [with_phrases(generator, *pair) for pair in phrases])
     assert [score >= 0.5 for score in values(toxicity.score(docs))] == [True, True, False]
     assert values(toxicity.drop_toxic(docs), "doc_id") == [2]
 
@@ -74,7 +75,8 @@ def test_the_language_models_stay_within_their_bound(spark):
 
 def test_forward_backward_equals_summing_over_all_labellings():
     generator, lengths = np.random.default_rng(0), np.array([1, 7, 2, 5])
-    field, features = ChainField(generator.normal(size=3), generator.normal(size=(2, 2))), generator.normal(size=(15, 3))
+    field = ChainField(generator.normal(size=3), generator.normal(size=(2, 2)))
+    features = generator.normal(size=(15, 3))
     marginals, transitions, log_partition = [], np.zeros(4), 0.0
     for chain in np.split(features @ field.weights, np.cumsum(lengths)[:-1]):
         states = np.array(list(itertools.product((0, 1), repeat=len(chain))))
@@ -92,7 +94,8 @@ def test_lines_are_labelled_one_by_one_and_weigh_by_length(spark, quality):
     lines = [sentence(generator), sentence(generator), junk(generator), junk(generator), sentence(generator)]
     (row,) = quality.score(documents(spark, ["\n".join(lines)])).collect()
     assert [chance > 0.5 for chance in row.line_quality] == [True, True, False, False, True]
-    assert row.quality == pytest.approx(np.average(row.line_quality, weights=[len(line.encode()) + 1 for line in lines]))
+    sizes = [len(line.encode()) + 1 for line in lines]
+    assert row.quality == pytest.approx(np.average(row.line_quality, weights=sizes))
 
 
 def test_a_text_of_very_many_lines_is_scored_to_its_end(spark, quality):

@@ -15,7 +15,8 @@ BENCHMARK = "item_id long, text string"
 @pytest.mark.parametrize("width", [1, 20, 5_000])
 def test_sliding_fingerprints_equal_those_of_each_window_alone(width):
     generator = np.random.default_rng(0)
-    hashes, weights = generator.integers(1 << 64, size=9_000, dtype=np.uint64), generator.integers(1, 9, 9_000, np.uint8)
+    hashes = generator.integers(1 << 64, size=9_000, dtype=np.uint64)
+    weights = generator.integers(1, 9, 9_000, np.uint8)
     votes = (2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int) - 1) * weights[:, None]
     fingerprints = WindowHasher(hashes, weights, width).fingerprints(width)
     assert len(fingerprints) == 9_001 - width
@@ -28,7 +29,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     generator = random.Random(1)
     stored = [generator.getrandbits(64) for _ in range(100)]
     probes = [each ^ sum(1 << bit for bit in generator.sample(range(64), far)) for each in stored for far in range(14)]
-    near = {(i, j) for i, probe in enumerate(probes) for j, each in enumerate(stored) if (probe ^ each).bit_count() <= radius}
+    near = {(i, j) for i, a in enumerate(probes) for j, b in enumerate(stored) if (a ^ b).bit_count() <= radius}
     assert HammingIndex(np.array(stored, np.uint64), radius).search(np.array(probes, np.uint64)) == near
 
 
@@ -37,7 +38,7 @@ def test_verbatim_items_of_every_size_are_found_where_they_stand(spark, frame, b
     generator = random.Random(2)
     items = [prose(generator, size) for size in range(5, 200, 4)]
     leads = [0, *[generator.randrange(3_000) for _ in items[1:]]]
-    texts = [f"{prose(generator, lead)} “{item.upper()}” {prose(generator, lead % 3)}" for lead, item in zip(leads, items)]
+    texts = [f"{prose(generator, n)} “{item.upper()}” {prose(generator, n % 3)}" for n, item in zip(leads, items)]
     docs = documents(spark, texts + [prose(generator, 500) for _ in range(20)])
     leaks = find_leaks(docs, frame(BENCHMARK, *enumerate(items)), batch_bytes=batch_bytes).drop("text_tag")
     assert sorted(leaks.collect()) == [(n, n, 1.0, lead) for n, lead in enumerate(leads)]
@@ -70,7 +71,8 @@ def test_odd_rows_and_empty_tables(spark, frame, at_any_size):
     found = sorted(((row.doc_id, row.n_items, row.item_id) for row in rows if row.contaminated), key=repr)
     assert found == [(4, 1, 7), (6, 2, 4), (6, 2, 4), (7, 1, 6), (None, 1, None)]
     assert drop_contaminated(docs, leaks).count() == 6
-    assert find_leaks(docs, frame(BENCHMARK)).count() == find_leaks(docs.limit(0), frame(BENCHMARK, *items)).count() == 0
+    assert find_leaks(docs, frame(BENCHMARK)).isEmpty()
+    assert find_leaks(docs.limit(0), frame(BENCHMARK, *items)).isEmpty()
 
 
 def test_the_sample_documents_are_flagged_as_by_plain_containment(spark, larger_data_dir):

@@ -24,7 +24,8 @@ def edit_distance(one, other):
 def brute_force(text, notice):
     words, matches, kept = text.split(), [], []
     for first in range(len(words)):
-        tried = [(edit_distance(" ".join(words[first:after]), notice.phrase), first, after) for after in range(first + 1, len(words) + 1)]
+        ends = range(first + 1, len(words) + 1)
+        tried = [(edit_distance(" ".join(words[first:after]), notice.phrase), first, after) for after in ends]
         matches.append(min(tried))
     for edits, first, after in sorted(matches):
         if edits == 0 or (edits <= notice.max_edits and all(after <= a or b <= first for a, _, b in kept)):

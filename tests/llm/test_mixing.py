@@ -30,7 +30,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(frame, at_any_siz
     weights = frame("source string, weight double", ("a", 5.0), ("b", 2.0), ("c", 1.0), ("absent", 9.0))
     planned = plan_mix(frame("doc_id string, n int, source string", *rows), weights, 1.2514, 2, F.col("n")).collect()
     # Of 3003.36 tokens, a stops at 200; then b would get 1869 and stops at 1200; c takes the rest.
-    assert {row.source: row.target for row in planned} == pytest.approx({"a": 200, "b": 1200, "c": 1603.36, "unweighted": 0})
+    targets = {row.source: row.target for row in planned}
+    assert targets == pytest.approx({"a": 200, "b": 1200, "c": 1603.36, "unweighted": 0})
     assert taken_by_source(planned) == {"a": 200, "b": 1200, "c": 1603, "unweighted": 0}
     assert Counter(row.taken for row in planned if row.source == "c") == {20: 30, 13: 1, 10: 99}
 

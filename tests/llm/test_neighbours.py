@@ -24,14 +24,15 @@ def recall(found, points):
 def test_descent_turns_random_links_into_nearest_neighbours(frame):
     points = np.random.default_rng(0).normal(size=(3_000, 6))
     graph = build_graph(frame("node long, vector array<double>", *enumerate(points.tolist())), 3_000, 3, 12, 12, 0.01)
-    found = [len({other for other, _ in true_neighbours(points, row.node, 12)} & set(row.links)) for row in graph.collect()]
+    found = [len(dict(true_neighbours(points, row.node, 12)).keys() & row.links) for row in graph.collect()]
     assert len(found) == 3_000 and np.mean(found) / 12 >= 0.97
 
 
 def test_a_narrow_walk_finds_the_neighbours_of_queries_outside_the_index(frame):
     points = np.random.default_rng(1).normal(size=(4_050, 12))
     rows = frame(VECTORS, *enumerate(points.tolist()))
-    found = NeighbourIndex.build(rows.where("vec_id < 4000")).search(rows.where("vec_id >= 4000"), 20, recall=0).collect()
+    index = NeighbourIndex.build(rows.where("vec_id < 4000"))
+    found = index.search(rows.where("vec_id >= 4000"), 20, recall=0).collect()
     assert len(found) == 500 and recall(found, points) >= 0.95
 
 
@@ -45,7 +46,7 @@ def test_the_beam_widens_until_the_recall_is_met(frame):
 
 def test_ties_copies_and_unusable_vectors(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
-    rows = [(n, [1.0, 0.0]) for n in range(100)] + [(3, [1.0, 0.0]), (None, [1.0, 0.5]), (101, [1.0, 2.0]), (100, [1.0, 1.0])]
+    rows = [(n, [1.0, 0.0]) for n in [*range(100), 3]] + [(None, [1.0, 0.5]), (101, [1.0, 2.0]), (100, [1.0, 1.0])]
     table = frame(VECTORS, *rows, *enumerate(unusable, 200)).withColumns({"node": F.lit("x"), "vector": F.lit("y")})
     found = NeighbourIndex.build(table, k=3).search(table.where("vec_id = 1 OR vec_id >= 99")).collect()
     nearest = {1: [(0, 0), (2, 0), (3, 0)], 99: [(0, 0), (1, 0), (2, 0)], 100: [(0, 1), (1, 1), (2, 1)]}
@@ -61,7 +62,8 @@ def test_fewer_candidates_than_asked_for(frame, size):
 
 def test_the_sample_embeddings_get_exact_distances_in_order(spark, larger_data_dir):
     table = pd.read_parquet(f"{larger_data_dir}/embeddings.parquet").sort_values("vec_id")
-    points, found = np.stack(table.embedding).astype(float), sorted(nearest_neighbours(spark, larger_data_dir).collect())
-    assert [row[:2] for row in found] == [(query, rank) for query in range(0, len(points), 100) for rank in range(1, 11)]
+    points = np.stack(table.embedding).astype(float)
+    found = sorted(nearest_neighbours(spark, larger_data_dir).collect())
+    assert [row[:2] for row in found] == [(n, rank) for n in range(0, len(points), 100) for rank in range(1, 11)]
     distances = [np.linalg.norm(points[row.query_id] - points[row.vec_id]) for row in found]
     assert [row.score for row in found] == pytest.approx(distances, rel=1e-14) and recall(found, points) >= 0.9

@@ -40,7 +40,7 @@ def spans_of(spark, *texts):
 
 
 def test_spans_equal_those_of_the_plain_patterns_on_random_texts(spark):
-    pieces = [*"a@.+- ()1é😀\n", "25", "256", "0", "x@y.z", "1.2.3.4", "4111 1111 1111 1111", "+1 555 010", "000000000000"]
+    pieces = [*"a@.+- ()1é😀\n", "25", "256", "0", "x@y.z", "1.2.3.4", "4111 1111 1111 1111", "+1 555 010", "0" * 12]
     generator = random.Random(2)
     texts = ["".join(generator.choices(pieces, k=generator.randrange(30))) for _ in range(3_000)]
     texts += ["a@b.c+d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "00000000000001.2.3.4", "99999999999999999999.1.1.1"]
@@ -67,7 +67,8 @@ def test_checksums_confirm_and_context_adjusts(spark):
 
 
 def test_long_runs_and_very_many_matches(spark):
-    found = spans_of(spark, "7" * 400_001, "1 " * 200_000, "a" * 400_000 + "@", "a@b" + ".c" * 200_000, "é 1.2.3.4," * 30_000)
+    runs = ["7" * 400_001, "1 " * 200_000, "a" * 400_000 + "@", "a@b" + ".c" * 200_000]
+    found = spans_of(spark, *runs, "é 1.2.3.4," * 30_000)
     assert [len(spans) for spans in found] == [0, 0, 0, 1, 30_000]
     assert found[-1][-1].end == 299_999
 

@@ -55,7 +55,7 @@ def test_every_window_is_in_one_suffix_and_equal_windows_get_one_seed(texts, len
             for start in range(len(text) - length + 1):
                 windows.append((row, position - len(before) + start, text[start : start + length]))
                 seeds[windows[-1][2]].add((anchoring.seed(key), len(before) - start))
-    every = [(row, at, text[at : at + length]) for row, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    every = [(n, at, text[at : at + length]) for n, text in enumerate(texts) for at in range(len(text) - length + 1)]
     assert sorted(windows) == every and all(len(found) == 1 for found in seeds.values())
 
 

@@ -35,7 +35,11 @@ def brute_force(texts, threshold=0.8):
 
 
 @pytest.mark.parametrize(
-    "join", [ChosenPathJoin(recall=0.99999), ChosenPathJoin(0.6, recall=0.99999, bucket_size=4, depths=(1, 2, 3), part_sets=9)]
+    "join",
+    [
+        ChosenPathJoin(recall=0.99999),
+        ChosenPathJoin(0.6, recall=0.99999, bucket_size=4, depths=(1, 2, 3), part_sets=9),
+    ],
 )
 def test_classes_and_links_equal_those_of_comparing_all_pairs(spark, at_any_size, join):
     generator = random.Random(1)
@@ -46,7 +50,8 @@ def test_classes_and_links_equal_those_of_comparing_all_pairs(spark, at_any_size
     texts += [f"{passage} {prose(generator, generator.randrange(40))}" for _ in range(60)]
     texts += ["Two words", "two, WORDS!", "two words more", *[prose(generator, 30) for _ in range(20)]]
     generator.shuffle(texts)
-    assert sorted(join.classes(documents(spark, texts)).collect()) == brute_force(dict(enumerate(texts)), join.threshold)
+    expected = brute_force(dict(enumerate(texts)), join.threshold)
+    assert sorted(join.classes(documents(spark, texts)).collect()) == expected
 
 
 def test_the_threshold_itself_links(spark):

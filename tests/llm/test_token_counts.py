@@ -28,7 +28,7 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, at_any_size, dtyp
         (tmp_path / name).write_bytes(np.array(tokens, dtype).tobytes() + b"\x01" * (name == "mixed.bin"))
     rows = count_tokens(token_files(spark, str(tmp_path)), separator, dtype, block_tokens).collect()
     found = sorted((row.path.rsplit("/", 1)[1], *row[1:]) for row in rows)
-    assert found == sorted((name, *count) for name, tokens in files.items() for count in plain_counts(tokens, separator))
+    assert found == sorted((name, *count) for name in files for count in plain_counts(files[name], separator))
 
 
 def test_odd_listings_and_an_empty_one(frame, tmp_path):
