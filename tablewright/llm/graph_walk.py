@@ -7,6 +7,7 @@ A query's vector travels once to each block that it asks, and only nodes that ca
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -22,23 +23,30 @@ from tablewright.llm.arrays import changes, from_lists
 from tablewright.llm.neighbour_graph import block_of, per_block
 from tablewright.workspace import stash
 
+# The most measured nodes, each with its links, that a task should send or receive in a hop.
+NODES_PER_TASK = 200_000
+
 # One shape for all that a hop exchanges. A *request* has a block, a bound and the nodes to measure. A *reply* has
 # nodes with their distances and links. A *beam* has nodes with their distances, and the query's vector.
 _MESSAGE = """query long, block int, target array<double>, bound double,
     nodes array<long>, distances array<double>, links array<array<long>>"""
 
 
-def walk(nodes: DataFrame, starts: DataFrame, width: int, blocks: int) -> DataFrame:
+def walk(nodes: DataFrame, starts: DataFrame, width: int, blocks: int, max_links: int) -> DataFrame:
     """Each ``query`` with the ``width`` nearest ``nodes`` that it meets, nearest first, ties to the smaller node.
 
     ``nodes`` has ``node``, ``vector`` and ``links``. ``starts`` has each ``query`` number with its ``target`` vector
-    and the ``nodes`` that it sets out from.
+    and the ``nodes`` that it sets out from. A block that too many queries would ask is copied to several *lanes*.
     """
     schema = to_arrow_schema(StructType.fromDDL(_MESSAGE))
-    held = nodes.select(block_of("node", blocks), "node", "vector", F.col("links").alias("own_links"))
+    tasks = max(math.ceil(starts.count() * width * min(blocks, max_links) / NODES_PER_TASK), blocks)
+    lanes = math.ceil(tasks / blocks)
+    first_lane = block_of("node", blocks) * lanes
+    copies = F.explode(F.sequence(first_lane, first_lane + lanes - 1)).alias("block")
+    held = nodes.select(copies, "node", "vector", F.col("links").alias("own_links"))
 
     def advance(messages: DataFrame) -> DataFrame:
-        groups = per_block(messages.withColumn("block", block_of("query", blocks)), blocks)
+        groups = per_block(messages.withColumn("block", block_of("query", tasks)), tasks)
         return stash(groups.applyInArrow(lambda group: _table(_advance(group, width, blocks), schema), _MESSAGE), "hop")
 
     # A query sets out with an empty beam, as if it had just met a node that links to its start nodes.
@@ -46,7 +54,8 @@ def walk(nodes: DataFrame, starts: DataFrame, width: int, blocks: int) -> DataFr
     target = F.col("target").cast("array<double>")
     state = advance(starts.withColumns({"links": F.array("nodes"), "target": target, **empty}))
     while not (requests := state.where("block IS NOT NULL")).isEmpty():
-        asked = per_block(requests.unionByName(held, allowMissingColumns=True), blocks)
+        requests = requests.withColumn("block", F.col("block") * lanes + block_of("query", lanes))
+        asked = per_block(requests.unionByName(held, allowMissingColumns=True), blocks * lanes)
         replies = asked.applyInArrow(lambda block: _table(_measure(block, width), schema), _MESSAGE)
         state = advance(state.where("block IS NULL").unionByName(replies))
     return state.select("query", "nodes")

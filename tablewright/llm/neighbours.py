@@ -47,6 +47,7 @@ class NeighbourIndex:
     size: int
     dimensions: int
     blocks: int
+    max_links: int
     k: int
 
     @classmethod
@@ -76,7 +77,7 @@ class NeighbourIndex:
 
         with short_lived_shuffles(spark):
             nodes = stash_result(spark, link, "index")
-        return cls(nodes, nodes.count(), dimensions, blocks, k)
+        return cls(nodes, nodes.count(), dimensions, blocks, 2 * degree + LONG_LINKS, k)
 
     def search(self, queries: DataFrame, beam: int = 256, recall: float = 0.95) -> DataFrame:
         """Each query's ``k`` nearest found but itself: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
@@ -91,12 +92,12 @@ class NeighbourIndex:
         def answer() -> DataFrame:
             usable = usable_vectors(queries).where(F.size("vector") == self.dimensions)
             asked = usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("target"))
-            asked = stash(asked.withColumn("query", F.monotonically_increasing_id()), "queries")
+            asked = row_ids(asked, ["query_id"], "query")
             audited = asked.orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES).toArrow()
             truth = stash(self._ranked(self._scan(audited), asked), "truth")
             width, wanted = max(beam, self.k + 1), recall * truth.count()
             while True:
-                beams = walk(self.nodes, self._starts(asked, width), width, self.blocks)
+                beams = walk(self.nodes, self._starts(asked, width), width, self.blocks, self.max_links)
                 found = stash(self._ranked(beams, asked), "found")
                 if width >= self.size or truth.join(found, ["query_id", "vec_id"], "left_semi").count() >= wanted:
                     return found

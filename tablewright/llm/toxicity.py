@@ -110,7 +110,7 @@ def fit_toxicity(
     with step(spark), short_lived_shuffles(spark):
         sample = spread(stash(training_sample(examples, class_bytes, seed), "sample"))
         model = ToxicityModel(_estimate(_listed_ngrams(_document_counts(sample, order), order, min_count, max_ngrams)))
-        # Rounding leaves a few thousand distinct values at most, since the evidence is a mean of bounded terms.
+        # Rounding leaves a bounded number of distinct values, since the evidence is a mean of bounded terms.
         rounded = sample.select(F.round(model.evidence(), 3).alias("evidence"), "label")
         seen = rounded.groupBy("evidence", "label").count()
         return _calibrated(model, *np.array(sorted(seen.collect()), float).reshape(-1, 3).T)

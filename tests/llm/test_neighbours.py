@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import graph_walk
 from tablewright.llm.neighbour_graph import build_graph
 from tablewright.llm.neighbours import NeighbourIndex
 from tablewright.llm.queries import nearest_neighbours
@@ -28,7 +29,8 @@ def test_descent_turns_random_links_into_nearest_neighbours(frame):
     assert len(found) == 3_000 and np.mean(found) / 12 >= 0.97
 
 
-def test_a_narrow_walk_finds_the_neighbours_of_queries_outside_the_index(frame):
+def test_a_narrow_walk_finds_the_neighbours_of_queries_outside_the_index(frame, monkeypatch):
+    monkeypatch.setattr(graph_walk, "NODES_PER_TASK", 600)
     points = np.random.default_rng(1).normal(size=(4_050, 12))
     rows = frame(VECTORS, *enumerate(points.tolist()))
     index = NeighbourIndex.build(rows.where("vec_id < 4000"))
