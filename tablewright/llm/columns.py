@@ -32,8 +32,9 @@ def pack(docs: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, *results: str) -> DataFrame:
     """The columns that ``pack`` put away, then ``results``, which replace any of the same name."""
-    own = [name for name in packed.schema[ROW].dataType.names if name.lower() not in results]
-    return packed.select(*[F.col(ROW)[name].alias(name) for name in own], *results)
+    own = packed.schema[ROW].dataType.names
+    kept = [name.lower() if name.lower() in results else F.col(ROW)[name].alias(name) for name in own]
+    return packed.select(*kept, *[name for name in results if name not in map(str.lower, own)])
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
