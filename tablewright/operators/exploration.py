@@ -54,6 +54,17 @@ class Exploration:
         """Per column: ``kind``, ``n_rows``, ``n_missing`` and ``n_distinct``, numbers being compared by value."""
         return literal_rows(self.rows.sparkSession, self._kinds, _KINDS)
 
+    def shape(self, max_null_share: float = 1.0) -> DataFrame:
+        """The rows, the numeric and other columns and the null cells, leaving out columns with a larger null share."""
+        numeric = F.col("kind") == "numeric"
+        return self.kinds().where(F.col("n_missing") <= max_null_share * F.col("n_rows")).agg(
+            F.max("n_rows").alias("n_rows"),
+            F.count("*").cast("int").alias("n_columns"),
+            F.count_if(numeric).cast("int").alias("n_numeric_columns"),
+            F.count_if(~numeric).cast("int").alias("n_other_columns"),
+            F.sum("n_missing").alias("n_null_cells"),
+        )
+
     def of_kind(self, kind: str) -> list[str]:
         """The names of the ``numeric`` or the ``categorical`` columns."""
         return [found.column_name for found in self._kinds if found.kind == kind]

@@ -49,6 +49,11 @@ def with_sort_key(rows: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
     return rows, [name]
 
 
+def place_in_partition() -> Column:
+    """Each row's place, from 0, among those of its task."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
+
+
 def row_ids(rows: DataFrame, order: Order, name: str = "row_id") -> DataFrame:
     """Number all rows 1, 2, 3 and so on in ``order``, which must not have ties. Takes one shuffle."""
     return _numbered_ranges(rows, order, name).drop(RANGE)

@@ -28,7 +28,7 @@ from tablewright.operators.profiling import null_profile
 from tablewright.operators.reshape import literal_rows, melt, stack
 from tablewright.sources.csv_files import LINE, read_csv_text, write_csv
 from tablewright.sources.tables import write_parquet
-from tablewright.workspace import spread, stash, step, together
+from tablewright.workspace import columnar, spread, stash, step, together
 
 logger = logging.getLogger(__name__)
 
@@ -149,7 +149,7 @@ def clean_csv(
     with step(spark):
         raw = read_csv_text(spark, source, rename=standard_name, first_line=1, markers=())
         require_columns(raw, *keys)
-        table = clean_table(raw, keys, rules)
+        table = clean_table(columnar(raw), keys, rules)
         stored = write_parquet(table.rows, f"{output}/clean.parquet")
     together(
         spark,

@@ -19,7 +19,7 @@ from tablewright.operators.json_records import (
     without_indentation,
     xml_view,
 )
-from tablewright.operators.nested import flatten
+from tablewright.operators.nested import flatten, select_nested
 from tablewright.sources.csv_files import sparse_csv_lines, write_csv, write_csv_lines
 from tablewright.sources.formats import Exports
 from tablewright.sources.json_files import json_records
@@ -95,9 +95,9 @@ def write_users_xml(files: DataFrame, output: str) -> DataFrame:
 
 def contact_sheet(files: DataFrame) -> DataFrame:
     """Each user's name, email, city and company in flat columns. Files that hold no array of objects are skipped."""
-    records = spread(files).select(json_records(F.col("body").cast("string"), ENVELOPE, CONTACT_SHAPE).alias("users"))
+    records = spread(files).select(json_records(F.col("body").cast("string"), ENVELOPE, SHAPE).alias("users"))
     all_objects = F.forall("users", lambda user: user.isNotNull())
-    return flatten(records.select(F.inline(F.when(all_objects, F.col("users")))))
+    return flatten(select_nested(records.select(F.inline(F.when(all_objects, F.col("users")))), CONTACT_SHAPE))
 
 
 def losses(files: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tablewright.operators.scaling import Scaler
 from tablewright.operators.trees import fit_forest
 from tablewright.plans.survey.source import CYCLE, first_cycle, parse_answers, read_survey, survey_csv, survey_table
 from tablewright.sources.csv_files import LINE, read_csv_typed, write_csv, write_reports
-from tablewright.workspace import columnar, scratch_folder, stash, together
+from tablewright.workspace import columnar, scratch_folder, stash, step, together
 
 MEASURES = ("age", "bmi", "physactivedays", "hhincomemid", "sleephrsnight")
 INPUT_COLUMNS = ("diabetes", "gender", *MEASURES, "alcoholyear", "smokenow")
@@ -65,11 +65,10 @@ def build_view(survey: DataFrame) -> tuple[DataFrame, Scaler]:
 
 def write_view(spark: SparkSession, source: str, output: str) -> DataFrame:
     """From survey CSV files, replace ``features.csv`` and ``scaling.parquet`` in ``output``; return the view."""
-    view, scaler = build_view(read_survey(spark, source, INPUT_COLUMNS))
-    path = f"{output}/features.csv"
-    together(
-        spark, lambda: write_csv(view, path, keep_empty=True), lambda: scaler.save(spark, f"{output}/scaling.parquet")
-    )
+    path, scaling = f"{output}/features.csv", f"{output}/scaling.parquet"
+    with step(spark):
+        view, scaler = build_view(read_survey(spark, source, INPUT_COLUMNS))
+        together(spark, lambda: write_csv(view, path, keep_empty=True), lambda: scaler.save(spark, scaling))
     return read_view(spark, path)
 
 
@@ -174,7 +173,7 @@ def _fit_screening(train: DataFrame) -> LinearModel:
 def train_screening_model(survey: DataFrame, folder: str) -> str | None:
     """Fit a logistic model to the first cycle, store it with its scaling in ``folder``, and name that cycle."""
     spark = survey.sparkSession
-    answers = _screening_answers(survey)
+    answers = columnar(_screening_answers(survey))
     cycle = first_cycle(answers)
     train = stash(answers.where((F.col(CYCLE) == cycle) & F.col("diabetes").isNotNull()), "training")
     scaler = Scaler.fit(train, SCREENING_FEATURES)

@@ -17,7 +17,7 @@ from tablewright.operators.reshape import for_every_column
 from tablewright.operators.sampling import sample_rows
 from tablewright.plans.survey.source import CYCLE, long_numbers, parse_answers, read_survey, survey_csv, survey_table
 from tablewright.sources.csv_files import LINE, write_csv, write_reports
-from tablewright.workspace import scratch_folder, stash, stash_result, together
+from tablewright.workspace import columnar, scratch_folder, stash, stash_result, together
 
 KEY_MEASURES = ("bmi", "height", "pulse", "bpsysave", "bpdiaave", "totchol")
 SPLITS = ("gender", "agedecade")
@@ -56,16 +56,15 @@ def explore_csv(
     ``measures`` get dispersion, histogram and box tables, the last also within the classes of each of ``splits``.
     Those that the files lack are skipped. The files are parsed once.
     """
-    survey = read_survey(spark, source)
+    survey = columnar(read_survey(spark, source))
     found = _explore(survey)
     measures, splits = ([name for name in names if name in survey.columns] for names in (measures, splits))
 
     def describe_columns() -> DataFrame:
         kinds = found.kinds()
         summary, matrix = together(spark, lambda: stash(found.summary()), lambda: stash(found.correlations()))
-        n_numeric = F.count_if(F.col("kind") == "numeric").alias("n_numeric_columns")
         reports = {
-            "shape": lambda: kinds.agg(F.max("n_rows").alias("n_rows"), F.count("*").alias("n_columns"), n_numeric),
+            "shape": lambda: found.shape().select("n_rows", "n_columns", "n_numeric_columns"),
             "summary": lambda: summary.coalesce(1),
             "dictionary": lambda: profiling.data_dictionary(kinds, descriptions, NO_DESCRIPTION),
             "top_values": lambda: found.categories().coalesce(1),

@@ -17,6 +17,7 @@ from tablewright.operators.cleaning import (
 from tablewright.operators.columns import text_columns
 from tablewright.operators.exploration import Exploration
 from tablewright.operators.profiling import constant_columns, distinct_profile
+from tablewright.operators.reshape import stack
 from tablewright.plans.cleaner import audit_stages, clean_csv, type_and_deduplicate
 from tablewright.plans.survey.source import CYCLE, RESPONDENT, answer_columns, parse_answers, survey_csv, survey_table
 from tablewright.sources.csv_files import LINE
@@ -42,16 +43,8 @@ def survey_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and gaps of the survey as exploration types it, with ``all`` columns and with the ``dense`` ones."""
     survey = survey_table(spark, data_dir)
-    dense, numeric = F.col("n_missing") <= MAX_NULL_SHARE * F.col("n_rows"), F.col("kind") == "numeric"
-    selections = F.explode(F.array_compact(F.array(F.lit("all"), F.when(dense, "dense"))))
-    kinds = Exploration(survey, text_columns(survey)).kinds().withColumn("columns", selections)
-    return kinds.groupBy("columns").agg(
-        F.max("n_rows").alias("n_rows"),
-        F.count("*").cast("int").alias("n_columns"),
-        F.count_if(numeric).cast("int").alias("n_numeric_columns"),
-        F.count_if(~numeric).cast("int").alias("n_other_columns"),
-        F.sum("n_missing").alias("n_null_cells"),
-    )
+    found, limits = Exploration(survey, text_columns(survey)), {"all": 1.0, "dense": MAX_NULL_SHARE}
+    return stack(found.shape(limit).select(F.lit(name).alias("columns"), "*") for name, limit in limits.items())
 
 
 def impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tablewright.plans.survey.source import (
 )
 from tablewright.sources.csv_files import LINE, read_csv_typed, write_csv, write_reports
 from tablewright.sources.text_files import write_text
-from tablewright.workspace import scratch_folder, stash, together
+from tablewright.workspace import scratch_folder, stash, step, together
 
 HOURS, DAYS = "sleephrsnight", "daysmenthlthbad"
 INPUT_COLUMNS = (*RESPONDENT, "gender", "age", HOURS, DAYS)
@@ -122,14 +122,16 @@ def write_cohort(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     Replaces ``cohort.csv``, ``columns.csv`` with missing, distinct and constant counts, and ``report.txt``.
     """
-    cohort = build_cohort(read_survey(spark, source, INPUT_COLUMNS, strict=False))
-    columns = constant_columns(distinct_profile(cohort.rows.drop(LINE)), protect=RESPONDENT)
-    figures, (test,), _ = together(
-        spark,
-        cohort.figures,
-        lambda: correlation_tests(cohort.rows, [(HOURS, DAYS)]).collect(),
-        lambda: write_reports(spark, output, {"cohort": lambda: cohort.rows, "columns": lambda: columns.coalesce(1)}),
-    )
+    with step(spark):
+        cohort = build_cohort(read_survey(spark, source, INPUT_COLUMNS, strict=False))
+        columns = constant_columns(distinct_profile(cohort.rows.drop(LINE)), protect=RESPONDENT)
+        reports = {"cohort": lambda: cohort.rows, "columns": lambda: columns.coalesce(1)}
+        figures, (test,), _ = together(
+            spark,
+            cohort.figures,
+            lambda: correlation_tests(cohort.rows, [(HOURS, DAYS)]).collect(),
+            lambda: write_reports(spark, output, reports),
+        )
     write_report(spark, figures, f"{output}/report.txt", test)
     return read_cohort(spark, f"{output}/cohort.csv")
 

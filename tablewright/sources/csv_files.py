@@ -21,7 +21,7 @@ from tablewright.operators.ordering import Order, cut_aggregate_into_ranges, run
 from tablewright.sources import filesystem
 from tablewright.sources.csv_records import CsvRecords, read_csv_records
 from tablewright.sources.text_files import write_framed
-from tablewright.workspace import stash, together
+from tablewright.workspace import columnar, stash, together
 
 # The column that gives the source order of a file's rows.
 LINE = "line_no"
@@ -118,11 +118,11 @@ def read_csv_text(
     rename: Callable[[str], str] = str,
     first_line: int | None = None,
 ) -> DataFrame:
-    """Parse headed CSV files once, in splits, into a stored table of text with empty fields and ``markers`` as null.
+    """Read headed CSV files in splits, every column as text, with empty fields and ``markers`` as null.
 
     Columns are matched between files by name, after ``rename`` has tidied each. Of ``columns``, those that no file has
     are an error if ``strict`` and skipped if not. Short records are padded with nulls, and an overlong one fails the
-    read. ``first_line`` adds a ``line_no``; see ``line_number``.
+    read. ``first_line`` adds a ``line_no``; see ``line_number``. Rows that are used twice belong in ``columnar``.
     """
     records = read_csv_records(spark, path, rename)
     overlong = F.raise_error(F.format_string("Too many fields in %s: %s", "file", F.array_join("fields", ",", "")))
@@ -132,7 +132,7 @@ def read_csv_text(
     if columns is not None:
         wanted = require_columns(fitting.select(*cells.values()), *columns) if strict else columns
         cells = {name: cells[name] for name in (wanted if first_line is None else [LINE, *wanted]) if name in cells}
-    rows = stash(fitting.select(*cells.values()), "csv") if cells else fitting.select()
+    rows = fitting.select(*cells.values())
     return normalize_nulls(rows, markers) if markers else rows
 
 
@@ -149,7 +149,7 @@ def read_csv(
     spark: SparkSession, path: str, texts: Collection[str] = (), markers: Collection[str] = MISSING_MARKERS
 ) -> DataFrame:
     """``read_csv_text``, with the columns that hold nothing but numbers as doubles, unless they are among ``texts``."""
-    rows = read_csv_text(spark, path, markers=markers)
+    rows = columnar(read_csv_text(spark, path, markers=markers))
     return infer_numeric_strict(rows, [name for name in text_columns(rows) if name not in texts])
 
 

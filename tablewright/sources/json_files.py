@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tablewright.functions.markup import json_safe
 from tablewright.functions.names import column
 from tablewright.operators.aggregates import collect_ordered
+from tablewright.operators.ordering import place_in_partition
 from tablewright.operators.reshape import stack
 from tablewright.sources import filesystem
 from tablewright.sources.text_files import ONE_FILE_PER_TASK, write_framed, write_text
@@ -55,9 +56,11 @@ def write_paged_json(pages: DataFrame, path: str, key: str, layout: str = "lines
     piece = F.when(continues, F.regexp_replace(piece, r" ?\]\s*\}\z", "")).otherwise(piece)
     ordered = pages.repartitionByRange(key).sortWithinPartitions(key, "page")
     if layout == "lines":
-        # Every row ends with the writer's separator, so that is a blank and the pieces bring their own line ends.
-        ended = F.concat(piece, F.when(continues, ",").otherwise("\n"))
-        ordered.select(ended).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=" ")
+        # The writer ends every row with its separator, so that is a blank and each record opens its own line.
+        opening = F.when((F.col("page") == 1) & (F.col("_place") > 0), "\n")
+        text = F.concat_ws("", opening, piece, F.when(continues, ","))
+        lines = ordered.withColumn("_place", place_in_partition()).select(text)
+        lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=" ")
     else:
         write_framed(ordered.select(piece), path, "[", "]", ",", ONE_FILE_PER_TASK)
 

@@ -16,7 +16,7 @@ from tablewright.sources.csv_records import read_csv_records
 from tablewright.sources.deliveries import Inbox
 from tablewright.sources.tables import Warehouse
 from tablewright.streaming import complaints
-from tablewright.workspace import settings
+from tablewright.workspace import settings, stash
 from tests.support import assert_same_rows, values
 
 
@@ -46,7 +46,7 @@ def test_one_file_with_quoted_line_breaks_is_read_in_splits(spark, folder, endin
     header, *expected = filter(None, csv.reader(io.StringIO(text, newline="")))
     small = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with settings(spark, small):
-        rows = read_csv_text(spark, folder(one=text), markers=(), first_line=1)
+        rows = stash(read_csv_text(spark, folder(one=text), markers=(), first_line=1))
     assert rows.columns == ["line_no", *header] and (len(rows.inputFiles()) > 10) == (split_bytes == 300)
     assert_same_rows(rows.fillna(""), [(number, *record) for number, record in enumerate(expected, 1)])
 
@@ -61,7 +61,7 @@ def test_columns_are_matched_by_name_and_short_records_padded(spark, folder):
 
 def test_overlong_records_and_open_quotes_are_reported(spark, folder):
     with pytest.raises(PySparkException, match=r"Too many fields in .*a\.csv: 1,2,3"):
-        read_csv_text(spark, folder(a="x,y\n1,2,3\n"))
+        read_csv_text(spark, folder(a="x,y\n1,2,3\n")).collect()
     with pytest.raises(ValueError, match=r"a\.csv ends within a quoted value"):
         read_csv_records(spark, folder(a='x,y\n1,"2\n3,4\n'))
 
