@@ -1,5 +1,6 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pandas as pd
 import pytest
@@ -25,13 +26,14 @@ def smallest_reachable(nodes, edges):
 
 
 def brute_force(texts, threshold=0.8):
-    sets = {doc_id: shingle_set(text) for doc_id, text in texts.items()}
-    links = {
-        one: [other for other, b in sets.items() if other != one and (n := len(a & b)) and n / len(a | b) >= threshold]
-        for one, a in sets.items()
-    }
-    roots = smallest_reachable(sets, [(one, other) for one in links for other in links[one]])
-    return sorted((doc_id, roots[doc_id], len(links[doc_id])) for doc_id in sets)
+    sets = {doc_id: set(map(hash, shingle_set(text))) for doc_id, text in texts.items()}
+    pairs = [
+        (one, other)
+        for (one, a), (other, b) in combinations(sets.items(), 2)
+        if (shared := len(a & b)) and shared / len(a | b) >= threshold
+    ]
+    roots, links = smallest_reachable(sets, pairs), Counter(doc_id for pair in pairs for doc_id in pair)
+    return sorted((doc_id, roots[doc_id], links[doc_id]) for doc_id in sets)
 
 
 @pytest.mark.parametrize(
