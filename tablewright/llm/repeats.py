@@ -25,8 +25,7 @@ from tablewright.llm.columns import pack, text_tag, unpack
 from tablewright.llm.sorted_runs import Entry, decode_run, encode_run, merge_runs
 from tablewright.llm.suffixes import Anchoring, Suffix
 from tablewright.llm.words import flat_bytes
-from tablewright.operators.joins import lookup
-from tablewright.workspace import columnar, stash_result
+from tablewright.workspace import columnar, short_lived_shuffles, stash_result
 
 # Suffix bytes that a task sorts at a time.
 RUN_BYTES = 48 << 20
@@ -70,9 +69,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, range_bytes: int = 48
         spans = ranges.applyInArrow(lambda received: sort.merge(received), "doc long, tag int, start int, end int")
         return spans.groupBy("doc", "tag").agg(F.collect_set(F.array("start", "end")).alias("spans"))
 
-    marked = lookup(rows, stash_result(docs.sparkSession, find_spans, "repeats"), ["doc", "tag"], "left")
+    with short_lived_shuffles(docs.sparkSession):
+        marked = rows.join(stash_result(docs.sparkSession, find_spans, "repeats"), ["doc", "tag"], "left")
     cut = marked.withColumn("cut", _cut_out(F.when(F.col("spans").isNotNull(), F.col("data")), F.col("spans")))
-    return unpack(cut.withColumns({"kept": F.coalesce("cut.kept", "data"), "removed": F.col("cut.removed")}), "kept", "removed")
+    results = {"kept": F.coalesce("cut.kept", "data"), "removed": F.col("cut.removed")}
+    return unpack(cut.withColumns(results), *results)
 
 
 def _suffixes(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterator[tuple[int, int, Suffix]]:
@@ -167,7 +168,8 @@ class _SuffixSort:
             for member, back, ahead in self.anchoring.repeats([shared - 1 for shared, _, _ in group], befores):
                 doc, tag, position = struct.unpack_from(_PLACE, group[member][2])
                 found.append((doc, tag, position - back, position + ahead))
-        spans = np.concatenate([np.array(found, _SPAN), np.frombuffer(b"".join(received["settled"].to_pylist()), _SPAN)])
+        settled = np.frombuffer(b"".join(received["settled"].to_pylist()), _SPAN)
+        spans = np.concatenate([np.array(found, _SPAN), settled])
         return pa.table({name: spans[name] for name in _SPAN.names})
 
     def _same_seed(self, entries: Iterable[Entry]) -> Iterator[list[Entry]]:
