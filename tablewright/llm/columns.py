@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 from tablewright.llm.words import chunks
 
 ROW = "_row"
+BATCH_BYTES = 8 << 20
 
 
 def whole_text() -> Column:
@@ -43,11 +44,18 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unpack(packed.select(ROW, "result.*"), *packed.schema["result"].dataType.names)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have texts travel to Python a few megabytes at a time, unless the session has chosen a size of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or BATCH_BYTES)
+
+
 def per_text(prepare: Callable[[], Callable[[pa.Array], pa.Array | list]], returns: str) -> Column:
     """One value of type ``returns`` for each text. Only the texts travel to Python.
 
     ``prepare`` runs once per task and gives the function that is then called with about a megabyte of texts at a time.
     """
+    keep_batches_small(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
