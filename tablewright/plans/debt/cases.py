@@ -56,25 +56,27 @@ def ledger_pages(tables: DebtTables, page_size: int = PAGE_SIZE) -> DataFrame:
     with more than ``page_size`` components continues over ``n_pages`` rows, numbered by ``page``, each with the case's
     whole total. So no task gathers more than a page, however much of the table one case holds.
     """
-    components, one_page = tables.components, F.lit(1)
+    components = tables.components
     sizes = components.select("case_id").dropna().groupBy("case_id").count()
     cases, long_cases = together(
         components.sparkSession,
         lambda: stash(_parties(tables), "parties"),
         lambda: stash(sizes.where(F.col("count") > page_size).select("case_id"), "long-cases"),
     )
-    short, long = (
-        _named(lookup(spread(components), long_cases, "case_id", how), tables) for how in ("left_anti", "left_semi")
-    )
-    pages = cases.join(_claims(short.withColumn("page", one_page)), "case_id").withColumn("n_pages", one_page)
+
+    def single_pages(short: DataFrame) -> DataFrame:
+        claims = _claims(_named(short, tables).withColumn("page", F.lit(1)))
+        return cases.join(claims, "case_id").withColumn("n_pages", F.lit(1))
+
     if long_cases.isEmpty():
-        return pages
+        return single_pages(spread(components))
 
-    numbered = number_within(long, ["case_id"], [ascending(name) for name in COMPONENT_ORDER], "line")
+    short, long = (lookup(components, long_cases, "case_id", how) for how in ("left_anti", "left_semi"))
+    numbered = number_within(_named(long, tables), ["case_id"], [ascending(name) for name in COMPONENT_ORDER], "line")
     paged = stash(_claims(numbered.withColumn("page", F.expr(f"int((line - 1) div {page_size}) + 1"))), "pages")
     totals = paged.groupBy("case_id").agg(F.sum("total_amount").alias("total_amount"), F.max("page").alias("n_pages"))
     headings = stash(cases.join(totals, "case_id"), "parties")
-    return pages.unionByName(lookup(paged.drop("total_amount"), headings, "case_id"))
+    return single_pages(short).unionByName(lookup(paged.drop("total_amount"), headings, "case_id"))
 
 
 def join_pages(pages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tablewright.functions.names import column, quoted, safe_name
 from tablewright.sources import filesystem
 from tablewright.sources.csv_files import READ_OPTIONS, write_csv
 from tablewright.sources.text_files import DOCUMENT_COLUMNS
-from tablewright.workspace import scratch_folder, useful_tasks
+from tablewright.workspace import scratch_folder, spread, useful_tasks
 
 REPLAY_BATCHES = 3
 
@@ -28,7 +28,7 @@ def _rows_per_file(rows: DataFrame, files: int) -> int:
 def deliver_csv(rows: DataFrame) -> str:
     """Write ``rows`` as headed CSV files in a scratch folder, and return that folder."""
     folder = scratch_folder(rows.sparkSession, "delivery")
-    write_csv(rows, folder, keep_empty=True, rows_per_file=_rows_per_file(rows, useful_tasks(rows)))
+    write_csv(spread(rows), folder, keep_empty=True)
     return folder
 
 

@@ -16,6 +16,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert "Range" not in physical_plan(stored)
 
 
+def test_a_stashed_result_outlives_the_results_that_it_was_made_from(spark):
+    made = []
+
+    def compute():
+        made.append(workspace.stash(spark.range(3)))
+        return made[0].where("id > 0")
+
+    assert workspace.stash_result(spark, compute).count() == 2
+    assert not filesystem.matching(spark, made[0].inputFiles()[0])
+
+
 def test_a_step_removes_its_own_results_and_no_others(spark):
     earlier = workspace.stash(spark.range(1))
     with workspace.step(spark):
