@@ -4,7 +4,8 @@ A text's evidence is the difference of its two log-likelihoods per word. Two mod
 differ by chance on every word, and that noise would drown the few words that matter. So they share their counts: an
 n-gram's count is divided between the classes as it was seen only if that is significantly unlike what the shorter
 n-grams within it suggest, and otherwise as they suggest. The count set aside for backing off is shared likewise.
-An n-gram counts once per document, so that no single text can teach much.
+A rare or unknown word in turn follows its stem, so that a new form of a known insult is no blank slate.
+An n-gram or a stem counts once per document, so that no single text can teach much.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ DISCOUNT = 0.75
 SIGNIFICANCE = 15.0
 # What the models assume for a word that they do not list.
 UNKNOWN_WORD_PROBABILITY = 1e-7
+# The first letters of a word, which stand for its stem in any language. Shorter words have none.
+STEM_LETTERS = 5
 # Words added to every length, so that one word cannot give a very short text an extreme score.
 EXTRA_LENGTH = 20
 
@@ -46,19 +49,25 @@ class _Order(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models, shortest n-grams first, and the logistic curve that turns evidence into a score."""
+    """Both language models, shortest n-grams first, and the logistic curve that turns evidence into a score.
+
+    ``unknown`` has an unlisted word's probability in both models: a row for each of ``stems``, and one for any other.
+    """
 
     orders: Sequence[_Order]
+    stems: np.ndarray
+    unknown: np.ndarray
     slope: float = 0.0
     intercept: float = -np.inf
 
     def word_probabilities(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function that gives, for each word of some texts, its text's number and its probability in both models."""
         indexed = [(pd.Index(order.ngrams), pd.Index(order.contexts), order) for order in self.orders]
+        telling_stems = pd.Index(self.stems)
 
         def compute(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            owners, columns = _ngrams(texts, len(indexed))
-            chances = np.full((len(owners), 2), UNKNOWN_WORD_PROBABILITY)
+            owners, stems, columns = _ngrams(texts, len(indexed))
+            chances = self.unknown.take(telling_stems.get_indexer(stems), axis=0)
             for length, (ngrams, contexts, order) in enumerate(indexed, 1):
                 ngram = ngrams.get_indexer(hash_sequences(columns[-length:], len(owners)))
                 context = contexts.get_indexer(hash_sequences(columns[-length:-1], len(owners) if length > 1 else 1))
@@ -109,7 +118,7 @@ def fit_toxicity(
     spark = examples.sparkSession
     with step(spark), short_lived_shuffles(spark):
         sample = spread(stash(training_sample(examples, class_bytes, seed), "sample"))
-        model = ToxicityModel(_estimate(_listed_ngrams(_document_counts(sample, order), order, min_count, max_ngrams)))
+        model = _estimate(*_listed(_document_counts(sample, order), order, min_count, max_ngrams))
         # Rounding leaves a bounded number of distinct values, since the evidence is a mean of bounded terms.
         rounded = sample.select(F.round(model.evidence(), 3).alias("evidence"), "label")
         seen = rounded.groupBy("evidence", "label").count()
@@ -120,35 +129,47 @@ def _word_names(order: int) -> list[str]:
     return [f"back_{back}" for back in range(order - 1, -1, -1)]
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For each word: its text's number, its stem or else 0, and the n-gram that it ends, as one array per place."""
     words = Words.of(texts)
     owners, places = expand(np.diff(words.bounds))
-    return owners, ngram_columns(words.hashes().astype(np.int32), places, order)
+    stems, hashes = words.stem_hashes(STEM_LETTERS).astype(np.int32), words.hashes().astype(np.int32)
+    return owners, stems, ngram_columns(hashes, places, order)
 
 
 def _document_counts(sample: DataFrame, order: int) -> DataFrame:
-    """For the n-grams of every length, the number of ``documents`` and of ``toxic`` ones. Absent words are null."""
+    """For the n-grams of every length, the number of ``documents`` and of ``toxic`` ones. Absent words are null.
+
+    A single word comes with its ``stem``, and a row without any word counts the stem itself.
+    """
     names = _word_names(order)
+    fields = [*names, "stem", "label"]
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
-            owners, columns = _ngrams(rows["text"], order)
-            for length in range(1, order + 1):
-                first = first_in_list(owners, hash_sequences(columns[-length:], len(owners)))
+            owners, stems, columns = _ngrams(rows["text"], order)
+            for length in range(order + 1):
+                words = columns[order - length :]
+                first = first_in_list(owners, hash_sequences(words or [stems], len(owners)))
                 labels = rows["label"].to_numpy()[owners[first]]
-                absent = [pa.nulls(len(labels), pa.int32())] * (order - length)
-                words = [word[first] for word in columns[-length:]]
-                yield pa.record_batch([*absent, *words, labels], [*names, "label"])
+                absent = pa.nulls(len(labels), pa.int32())
+                ngram = [absent] * (order - length) + [word[first] for word in words]
+                yield pa.record_batch([*ngram, stems[first] if length <= 1 else absent, labels], fields)
 
-    seen = sample.select("text", "label").mapInArrow(occurrences, ", ".join(f"{n} int" for n in [*names, "label"]))
-    return stash(seen.groupBy(*names).agg(F.count("*").alias("documents"), F.sum("label").alias("toxic")), "ngrams")
+    seen = sample.select("text", "label").mapInArrow(occurrences, ", ".join(f"{name} int" for name in fields))
+    sums = F.count("*").alias("documents"), F.sum("label").alias("toxic")
+    return stash(seen.groupBy(*names, "stem").agg(*sums), "ngrams")
 
 
-def _listed_ngrams(counts: DataFrame, order: int, min_count: int, max_ngrams: int) -> list[list[pa.Table]]:
-    """By length, shortest first: the n-grams to list with their Kneser-Ney ``count``, and their contexts' totals."""
+def _listed(counts: DataFrame, order: int, min_count: int, max_ngrams: int) -> tuple[pa.Table, list[list[pa.Table]]]:
+    """The stems to list, and by rising length the n-grams with their Kneser-Ney ``count`` and the contexts' totals."""
     names = _word_names(order)
     length_of = sum(F.col(name).isNotNull().cast("int") for name in names)
+    merged = [F.min("stem").alias("stem"), *[F.sum(name).alias(name) for name in ("count", "documents", "toxic")]]
     ngrams = counts.where(length_of == order).withColumn("count", F.col("documents"))
+    if order == 1:
+        # Two words with one hash may differ in their stems.
+        ngrams = ngrams.groupBy(*names).agg(*merged)
     total = ngrams.agg(F.sum("count")).first()[0] or 0
     listed = F.col("documents") >= max(min_count, total / max_ngrams)
     tables = []
@@ -160,9 +181,8 @@ def _listed_ngrams(counts: DataFrame, order: int, min_count: int, max_ngrams: in
             # A listed n-gram adds one context to the count of its ending; any other hands over its whole count.
             endings = ngrams.select(*words[1:], F.when(listed, 1).otherwise(F.col("count")).alias("count"))
             shorter = endings.unionByName(counts.where(length_of == length - 1), allowMissingColumns=True)
-            sums = [F.sum(name).alias(name) for name in ("count", "documents", "toxic")]
-            ngrams = stash(shorter.groupBy(*words[1:]).agg(*sums), "ngrams")
-    return tables[::-1]
+            ngrams = stash(shorter.groupBy(*words[1:]).agg(*merged), "ngrams")
+    return counts.where((length_of == 0) & (F.col("stem") != 0) & listed).toArrow(), tables[::-1]
 
 
 def _keys(table: pa.Table, words: Sequence[str]) -> np.ndarray:
@@ -176,10 +196,12 @@ def _toxic_shares(documents: np.ndarray, toxic: np.ndarray, expected: np.ndarray
     return np.where(g >= SIGNIFICANCE, (toxic + expected) / (documents + 1), expected)
 
 
-def _estimate(tables: Sequence[Sequence[pa.Table]]) -> list[_Order]:
+def _estimate(stems: pa.Table, tables: Sequence[Sequence[pa.Table]]) -> ToxicityModel:
     single_words = tables[0][0]
     overall = (single_words["toxic"].to_numpy().sum() + 1) / (single_words["documents"].to_numpy().sum() + 2)
     orders, known_odds = [], [pd.Series(overall / (1 - overall), hash_sequences([], 1))]
+    by_stem = _toxic_shares(stems["documents"].to_numpy(), stems["toxic"].to_numpy(), overall)
+    by_stem = pd.Series(by_stem, stems["stem"].to_numpy())[by_stem != overall].sort_index()
 
     def odds_of(table: pa.Table, words: Sequence[str]) -> np.ndarray:
         return known_odds[len(words)].reindex(_keys(table, words), fill_value=known_odds[0].item()).to_numpy()
@@ -189,7 +211,8 @@ def _estimate(tables: Sequence[Sequence[pa.Table]]) -> list[_Order]:
         ngrams = ngrams.sort_by([(word, "ascending") for word in words])
         keys, context_keys = _keys(ngrams, words), _keys(contexts, words[:-1])
         odds = odds_of(ngrams, words[:-1]) * odds_of(ngrams, words[1:]) / odds_of(ngrams, words[1:-1])
-        expected = np.clip(odds / (1 + odds), 1e-9, 1 - 1e-9)
+        expected = by_stem.reindex(ngrams["stem"].to_numpy(), fill_value=overall) if length == 1 else odds / (1 + odds)
+        expected = np.clip(np.asarray(expected), 1e-9, 1 - 1e-9)
         shares = _toxic_shares(ngrams["documents"].to_numpy(), ngrams["toxic"].to_numpy(), expected)
         known_odds.append(pd.Series(shares / (1 - shares), keys))
 
@@ -204,7 +227,9 @@ def _estimate(tables: Sequence[Sequence[pa.Table]]) -> list[_Order]:
         orders.append(
             _Order(keys, np.vstack([own / totals[context], [0, 0]]), context_keys, np.vstack([shared / totals, [1, 1]]))
         )
-    return orders
+    shares = np.append(by_stem, overall)
+    unknown = UNKNOWN_WORD_PROBABILITY * np.column_stack([(1 - shares) / (1 - overall), shares / overall])
+    return ToxicityModel(orders, by_stem.index.to_numpy(), unknown)
 
 
 def _calibrated(model: ToxicityModel, evidence: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> ToxicityModel:

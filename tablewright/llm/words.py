@@ -95,6 +95,17 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return hash_spans(self.data, self.starts, self.ends)
 
+    def stem_hashes(self, letters: int) -> np.ndarray:
+        """A 64-bit hash of the first ``letters`` characters of each word, and 0 for a shorter word."""
+        continues, ends = (self.data & 0xC0) == 0x80, self.starts
+        for _ in range(letters):
+            long_enough, ends = ends < self.ends, np.minimum(ends + 1, self.ends)
+            within = np.flatnonzero(continues[ends])
+            while len(within):
+                ends[within] += 1
+                within = within[continues[ends[within]]]
+        return hash_spans(self.data, self.starts, ends) * long_enough
+
 
 def ngram_columns(hashes: np.ndarray, places: np.ndarray, width: int) -> list[np.ndarray]:
     """The ``width`` words that end at each word, oldest first. Those before the start of a text are 0."""

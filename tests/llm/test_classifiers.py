@@ -56,6 +56,16 @@ def test_a_toxic_word_and_a_toxic_pair_of_harmless_words_are_learnt(spark, toxic
     assert values(toxicity.drop_toxic(docs), "doc_id") == [2]
 
 
+@pytest.mark.parametrize("order", [1, 2])
+def test_a_new_form_of_a_toxic_stem_is_toxic_but_a_known_harmless_one_is_not(spark, order):
+    generator = random.Random(11)
+    rows = [(with_phrases(generator, "глюмпер" if n < 40 else ""), 0) for n in range(400)]
+    rows += [(with_phrases(generator, f"глюмп{n}"), 1) for n in range(80)]
+    model = fit_toxicity(literal_rows(spark, rows, EXAMPLES), order)
+    docs = documents(spark, [with_phrases(generator, word) for word in ("Глюмпище", "глюмпер", "глюмище", "глюм")])
+    assert [score >= 0.5 for score in values(model.score(docs))] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_both_language_models_are_probability_distributions(spark, order):
     generator, vocabulary = random.Random(7), list("abcdef")
