@@ -10,15 +10,16 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bounds_of, expand, first_in_list, to_lists
-from tablewright.llm.columns import pack, per_text, text_tag, unpack, whole_text
+from tablewright.llm.columns import pack, per_text, unpack, whole_text
 from tablewright.llm.simhash import MAX_WEIGHT, HammingIndex, WindowHasher
 from tablewright.llm.words import Words
 from tablewright.operators.joins import lookup
@@ -33,59 +34,67 @@ INDEX_BYTES_PER_ITEM = 5_000
 STRETCH = 2_048
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    radius: int = 11,
-    batch_bytes: int = 32 << 20,
-) -> DataFrame:
-    """One row per document and item in it: ``doc_id``, ``text_tag``, ``item_id``, ``similarity`` and ``word``.
+@dataclass(frozen=True)
+class LeakSearch:
+    """Looks for the items of ``benchmark``, which has ``item_id`` and ``text``, in documents.
 
-    The similarity is the cosine of the weighted shingle counts of the item and of the best window, which starts at
-    ``word``. Case and punctuation do not matter. A verbatim item is always found, an edited one if its fingerprint
-    moved by at most ``radius`` bits. Items with fewer words than a shingle, null ones included, match nothing.
+    The similarity is the cosine of the weighted shingle counts of an item and of its best window. Case and punctuation
+    do not matter. A verbatim item is always found, an edited one if its fingerprint moved by at most ``radius`` bits.
+    Items and texts with fewer words than a shingle, null ones included, match nothing. Every row is judged by its own
+    text, whatever its ``doc_id``, and a repeated item counts once.
 
-    Tasks hold about ``batch_bytes`` of the benchmark at most: a larger one takes several passes over the documents.
+    Each row is searched where it is read, so nothing is shuffled however many leak. Tasks hold about ``batch_bytes``
+    of the benchmark at most: each further batch takes a pass of its own, and what those find is joined to the rows.
     """
-    items = stash(benchmark.select("item_id", whole_text().alias("text")).distinct(), "items")
-    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + INDEX_BYTES_PER_ITEM)).first()
-    weights, batches = _word_weights(items, count), max(math.ceil((size or 0) / batch_bytes), 1)
-    texts = spread(docs.select("doc_id", "text"))
-    returns = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, similarity: double, word: long>>"
 
-    def leaks_of(batch: int) -> DataFrame:
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == batch).toArrow()
-        matcher = partial(_Matcher, held, weights, threshold, shingle_words, radius)
-        matched = texts.select("doc_id", text_tag().alias("text_tag"), per_text(matcher, returns).alias("leaks"))
-        return stash(matched.select("doc_id", "text_tag", F.inline("leaks")).distinct(), "leaks")
-
-    return stack(leaks_of(batch) for batch in range(batches))
-
-
-def mark_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Add ``contaminated``, ``n_items``, and the closest item's ``item_id`` and ``similarity``, else null and 0.
-
-    ``leaks`` come from ``find_leaks``. Of equally close items, the one with the smallest id is named.
-    """
-    closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "item_id"))["item_id"]
-    per_document = leaks.groupBy("doc_id", "text_tag").agg(
-        F.count("*").alias("n_items"), closest.alias("item_id"), F.max("similarity").alias("similarity")
-    )
-    marked = _joined(docs, per_document, "left").fillna(0, ["n_items", "similarity"])
-    marked = marked.withColumn("contaminated", F.col("n_items") > 0)
-    return unpack(marked, "contaminated", "n_items", "item_id", "similarity")
-
-
-def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have none of the ``leaks`` from ``find_leaks``."""
-    return unpack(_joined(docs, leaks.select("doc_id", "text_tag"), "left_anti"))
-
-
-def _joined(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    rows = pack(docs, doc_id=F.col("doc_id"), text_tag=text_tag())
-    return lookup(rows, table, ["doc_id", "text_tag"], how, nulls_match=True)
+    benchmark: DataFrame
+    threshold: float = 0.8
+    shingle_words: int = 5
+    radius: int = 11
+    batch_bytes: int = 32 << 20
+
+    def leaks(self, docs: DataFrame) -> DataFrame:
+        """A row per row and item in it: ``doc_id``, ``item_id``, ``similarity`` and the ``word`` at which it starts."""
+        return unpack(self._searched(docs.select("doc_id", "text")), "leaks").select("doc_id", F.inline("leaks"))
+
+    def mark_contaminated(self, docs: DataFrame) -> DataFrame:
+        """Add ``contaminated``, ``n_items``, and the closest item's ``item_id`` and ``similarity``, else null and 0.
+
+        Of equally close items, the one with the smallest id is named.
+        """
+        by_distance = F.transform("leaks", lambda leak: F.struct(-leak["similarity"], leak["item_id"].alias("item_id")))
+        results = {
+            "contaminated": F.size("leaks") > 0,
+            "n_items": F.size("leaks").cast("long"),
+            "item_id": F.array_min(by_distance)["item_id"],
+            "similarity": F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)),
+        }
+        return unpack(self._searched(docs).withColumns(results), *results)
+
+    def drop_contaminated(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs``, unchanged, that hold no item."""
+        return unpack(self._searched(docs).where(F.size("leaks") == 0))
+
+    def _searched(self, docs: DataFrame) -> DataFrame:
+        """The packed rows of ``docs``, each with the array of its ``leaks``."""
+        items = stash(self.benchmark.select("item_id", whole_text().alias("text")).distinct(), "items")
+        count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + INDEX_BYTES_PER_ITEM)).first()
+        weights, batches = _word_weights(items, count), max(math.ceil((size or 0) / self.batch_bytes), 1)
+        returns = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, similarity: double, word: long>>"
+
+        def search(batch: int) -> Column:
+            held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == batch).toArrow()
+            return per_text(partial(_Matcher, held, weights, self.threshold, self.shingle_words, self.radius), returns)
+
+        docs, keys = spread(docs), {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text")}
+        rows, leaks = pack(docs, **keys, leaks=search(0)), F.col("leaks")
+        if batches > 1:
+            passes = (pack(docs, **keys, leaks=search(batch)) for batch in range(1, batches))
+            found = stack(stash(each.select(*keys, F.explode("leaks").alias("leak")), "leaks") for each in passes)
+            further = stash(found.groupBy(*keys).agg(F.collect_set("leak").alias("further")), "leaks")
+            rows = lookup(rows, further, list(keys), "left", nulls_match=True, keys_from=pack(docs, **keys))
+            leaks = F.concat(leaks, F.coalesce("further", F.array()))
+        return rows.withColumn("leaks", F.array_distinct(leaks))
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

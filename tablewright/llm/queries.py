@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.decontamination import find_leaks, mark_contaminated
+from tablewright.llm.decontamination import LeakSearch
 from tablewright.llm.licenses import COMMON_NOTICES, scan_licenses
 from tablewright.llm.mixing import cyclic_weights, plan_mix
 from tablewright.llm.neighbours import NeighbourIndex
@@ -51,8 +51,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the closest one."""
-    docs = _texts(spark, folder)
-    return mark_contaminated(docs, find_leaks(docs, read_table(spark, folder, "benchmark"))).drop("text")
+    return LeakSearch(read_table(spark, folder, "benchmark")).mark_contaminated(_texts(spark, folder)).drop("text")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
+from tablewright.llm.decontamination import LeakSearch
 from tablewright.llm.queries import benchmark_contamination
 from tablewright.llm.simhash import HammingIndex, WindowHasher
 from tests.llm.corpus import assert_passed_through, documents, edited, odd_documents, odd_rows, prose, shingle_set
@@ -40,7 +40,7 @@ def test_verbatim_items_of_every_size_are_found_where_they_stand(spark, frame, b
     leads = [0, *[generator.randrange(3_000) for _ in items[1:]]]
     texts = [f"{prose(generator, n)} “{item.upper()}” {prose(generator, n % 3)}" for n, item in zip(leads, items)]
     docs = documents(spark, texts + [prose(generator, 500) for _ in range(20)])
-    leaks = find_leaks(docs, frame(BENCHMARK, *enumerate(items)), batch_bytes=batch_bytes).drop("text_tag")
+    leaks = LeakSearch(frame(BENCHMARK, *enumerate(items)), batch_bytes=batch_bytes).leaks(docs)
     assert sorted(leaks.collect()) == [(n, n, 1.0, lead) for n, lead in enumerate(leads)]
 
 
@@ -49,7 +49,8 @@ def test_edited_items_are_found_but_halves_are_not(spark, frame):
     items = [prose(generator, 50) for _ in range(40)]
     texts = [f"{prose(generator, 40)} {edited(generator, item, 1)} {prose(generator, 40)}" for item in items]
     halves = [half for item in items for half in (item[: len(item) // 2], item[len(item) // 2 :])]
-    leaks = find_leaks(documents(spark, texts + halves).coalesce(1), frame(BENCHMARK, *enumerate(items))).collect()
+    search = LeakSearch(frame(BENCHMARK, *enumerate(items)))
+    leaks = search.leaks(documents(spark, texts + halves).coalesce(1)).collect()
     assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == [(n, n) for n in range(40)]
     assert all(0.8 <= leak.similarity < 1 for leak in leaks)
 
@@ -58,21 +59,30 @@ def test_wording_common_to_all_items_counts_for_little(spark, frame):
     generator = random.Random(4)
     template = prose(generator, 60)
     benchmark = frame(BENCHMARK, *[(n, f"{template} {prose(generator, 10)}") for n in range(100)])
-    assert find_leaks(documents(spark, [f"{template} {prose(generator, 10)}"]), benchmark).collect() == []
+    assert LeakSearch(benchmark).leaks(documents(spark, [f"{template} {prose(generator, 10)}"])).collect() == []
 
 
-def test_odd_rows_and_empty_tables(spark, frame, at_any_size):
+def test_texts_are_neither_joined_nor_shuffled_however_many_leak(spark, frame, as_if_large):
+    item = prose(random.Random(5), 30)
+    kept = LeakSearch(frame(BENCHMARK, (1, item))).drop_contaminated(documents(spark, [item] * 50 + ["other"]))
+    assert kept.collect() == [(50, "other")]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("batch_bytes", [32 << 20, 15_000])
+def test_odd_rows_and_empty_tables(spark, frame, at_any_size, batch_bytes):
     docs, texts = odd_documents(spark), [row[1] for row in odd_rows()]
     ending = " ".join(texts[3].split()[-20:])
     items = [(1, None), (2, ""), (3, "ba"), (4, texts[5]), (4, texts[5]), (5, texts[5]), (6, texts[7]), (7, ending)]
-    leaks = find_leaks(docs, frame(BENCHMARK, *items, (None, texts[9])))
-    rows = mark_contaminated(docs, leaks).collect()
+    search = LeakSearch(frame(BENCHMARK, *items, (None, texts[9])), batch_bytes=batch_bytes)
+    rows = search.mark_contaminated(docs).collect()
     assert_passed_through(rows)
     found = sorted(((row.doc_id, row.n_items, row.item_id) for row in rows if row.contaminated), key=repr)
     assert found == [(4, 1, 7), (6, 2, 4), (6, 2, 4), (7, 1, 6), (None, 1, None)]
-    assert drop_contaminated(docs, leaks).count() == 6
-    assert find_leaks(docs, frame(BENCHMARK)).isEmpty()
-    assert find_leaks(docs.limit(0), frame(BENCHMARK, *items)).isEmpty()
+    assert search.drop_contaminated(docs).count() == 6
+    assert LeakSearch(frame(BENCHMARK)).leaks(docs).isEmpty()
+    assert search.leaks(docs.limit(0)).isEmpty()
 
 
 def test_the_sample_documents_are_flagged_as_by_plain_containment(spark, larger_data_dir):
