@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.decontamination import drop_contaminated, find_leaks
+from tablewright.llm.decontamination import LeakSearch
 from tablewright.llm.mixing import mixed_documents
 from tablewright.llm.personal_data import mask_personal_data
 from tablewright.llm.queries import standard_mix, toxicity_model
@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return LeakSearch(read_table(spark, sf_dir, "benchmark")).drop_contaminated(docs)
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
