@@ -99,11 +99,13 @@ def read_csv_records(spark: SparkSession, path: str, rename: Callable[[str], str
 def _fields(record: Column) -> Column:
     def value(field: Column) -> Column:
         unquoted = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unquoted).when(field != "", field)
+        return F.when(~field.startswith('"'), F.when(field != "", field)).when(field == '""', "").otherwise(unquoted)
 
     text = F.rtrim(record, F.lit("\r"))
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
-    return F.transform(F.when(record.contains('"'), with_quotes).otherwise(F.split(text, ",")), value)
+    # Only an unpaired quote can put a comma inside a value.
+    may_hide_commas = F.replace(record, F.lit('""')).contains('"')
+    return F.transform(F.when(may_hide_commas, with_quotes).otherwise(F.split(text, ",")), value)
 
 
 def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.Array]]]:

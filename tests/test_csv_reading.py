@@ -51,6 +51,12 @@ def test_one_file_with_quoted_line_breaks_is_read_in_splits(spark, folder, endin
     assert_same_rows(rows.fillna(""), [(number, *record) for number, record in enumerate(expected, 1)])
 
 
+def test_paired_quotes_never_hide_a_comma(spark, folder):
+    text = 'a,b,c\n"","""",""\n""",""",x"",""y\n"""""",",",""\n'
+    rows = read_csv_text(spark, folder(a=text), markers=())
+    assert_same_rows(rows, [("", '"', ""), ('","', 'x""', "y"), ('""', ",", "")])
+
+
 def test_columns_are_matched_by_name_and_short_records_padded(spark, folder):
     folder(c="", d="via\n")
     path = folder(a='Product Name,Via\nLoan,Web\nCard\n"",\n', b="VIA,extra,product-name\nFax,1,Debt\n")
