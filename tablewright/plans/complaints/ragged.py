@@ -9,17 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column, safe_name
+from tablewright.functions.names import quoted, safe_name
 from tablewright.operators.cleaning import normalize_nulls
 from tablewright.sources.csv_files import LINE, line_number
-from tablewright.sources.csv_records import read_csv_records
+from tablewright.sources.csv_records import UTF8, read_csv_records
 from tablewright.sources.tables import Warehouse
-from tablewright.workspace import stash, step, together
+from tablewright.workspace import observed, stash, step, together
 
 logger = logging.getLogger(__name__)
 
 LOADED = "complaints_loaded"
 SET_ASIDE = "complaints_set_aside"
+STATUSES = ("complete", "padded", "rejected")
 
 
 @dataclass(frozen=True)
@@ -37,30 +38,29 @@ class RaggedLoad:
         return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
-def load_ragged_csv(source: str, warehouse: Warehouse) -> RaggedLoad:
+def load_ragged_csv(source: str, warehouse: Warehouse, encoding: str = UTF8) -> RaggedLoad:
     """Replace two tables from headed CSV files whose columns are matched by their SQL-safe names.
 
     Short records are padded with nulls and loaded with the complete ones, each with its ``_status`` and ``_n_fields``.
     In an overlong record no field can be trusted to be in its place, so it is set aside with its file and all its
     fields. Missing markers become null; other cells stay as they are.
     """
-    records = read_csv_records(warehouse.spark, source, safe_name)
-    names, surplus = [name for name in records.names if name != LINE], records.surplus()
-    judged = records.rows.select(
+    records = read_csv_records(warehouse.spark, source, safe_name, encoding)
+    names, surplus, status = [name for name in records.names if name != LINE], F.col("surplus"), F.col("_status")
+    judged = records.rows(records.names, keep_overlong=True).select(
         line_number(records, first_line=1),
         F.when(surplus < 0, "padded").when(surplus > 0, "rejected").otherwise("complete").alias("_status"),
-        F.size("fields").alias("_n_fields"),
-        *map(records.cell, names),
-        F.when(surplus > 0, F.struct("file", "fields")).alias("_record"),
+        F.col("n_fields").alias("_n_fields"),
+        *[f"cells.{quoted(name)}" for name in names],
+        F.col("overlong").alias("_record"),
     )
     with step(warehouse.spark):
-        judged, rejected = stash(judged, "records"), column("_status") == "rejected"
-        loaded, set_aside, found = together(
+        judged, counts = observed(judged, stash, **{name: F.count_if(status == name) for name in STATUSES})
+        rejected = status == "rejected"
+        loaded, set_aside = together(
             warehouse.spark,
             lambda: warehouse.replace(LOADED, normalize_nulls(judged.where(~rejected).drop("_record"), columns=names)),
             lambda: warehouse.replace(SET_ASIDE, judged.where(rejected).select(LINE, "_record.*")),
-            judged.groupBy("_status").count().collect,
         )
-    counts = dict.fromkeys(("complete", "padded", "rejected"), 0) | dict(found)
     logger.info("Records: %(complete)d complete, %(padded)d padded, %(rejected)d rejected", counts)
     return RaggedLoad(loaded, set_aside, counts)

@@ -19,7 +19,7 @@ from tablewright.operators.inference import infer_numeric_strict
 from tablewright.operators.joins import lookup, measured
 from tablewright.operators.ordering import Order, cut_aggregate_into_ranges, running_totals
 from tablewright.sources import filesystem
-from tablewright.sources.csv_records import CsvRecords, read_csv_records
+from tablewright.sources.csv_records import UTF8, CsvRecords, read_csv_records
 from tablewright.sources.text_files import write_framed
 from tablewright.workspace import columnar, stash, together
 
@@ -117,22 +117,27 @@ def read_csv_text(
     markers: Collection[str] = MISSING_MARKERS,
     rename: Callable[[str], str] = str,
     first_line: int | None = None,
+    encoding: str = UTF8,
 ) -> DataFrame:
     """Read headed CSV files in splits, every column as text, with empty fields and ``markers`` as null.
 
     Columns are matched between files by name, after ``rename`` has tidied each. Of ``columns``, those that no file has
     are an error if ``strict`` and skipped if not. Short records are padded with nulls, and an overlong one fails the
-    read. ``first_line`` adds a ``line_no``; see ``line_number``. Rows that are used twice belong in ``columnar``.
+    read. A file that is not in ``encoding`` fails at once; see ``read_csv_records``. ``first_line`` adds a ``line_no``;
+    see ``line_number``. Rows that are used twice belong in ``columnar``.
     """
-    records = read_csv_records(spark, path, rename)
-    overlong = F.raise_error(F.format_string("Too many fields in %s: %s", "file", F.array_join("fields", ",", "")))
-    fitting = records.rows.withColumn("fields", F.when(records.surplus() > 0, overlong).otherwise(F.col("fields")))
-    cells = {} if first_line is None else {LINE: line_number(records, first_line)}
-    cells |= {name: records.cell(name) for name in records.names if name not in cells}
+    records = read_csv_records(spark, path, rename, encoding)
+    numbering = [] if first_line is None else [LINE]
+    names = [name for name in records.names if name not in numbering]
     if columns is not None:
-        wanted = require_columns(fitting.select(*cells.values()), *columns) if strict else columns
-        cells = {name: cells[name] for name in (wanted if first_line is None else [LINE, *wanted]) if name in cells}
-    rows = fitting.select(*cells.values())
+        if strict:
+            titles = [f"NULL AS {quoted(name)}" for name in numbering + names]
+            columns = require_columns(spark.range(0).selectExpr(*titles), *columns)
+        names = [name for name in dict.fromkeys(columns) if name in names]
+    rows = records.rows(numbering + names)
+    if numbering:
+        rows = rows.withColumn(LINE, line_number(records, first_line))
+    rows = rows.selectExpr(*numbering, *[f"cells.{quoted(name)}" for name in names])
     return normalize_nulls(rows, markers) if markers else rows
 
 
@@ -141,15 +146,19 @@ def line_number(records: CsvRecords, first_line: int) -> Column:
     numbered = records.headers and all(LINE in header for header in records.headers)
     if not numbered:
         return (F.col("record_no") + first_line).alias(LINE)
-    own = records.cell(LINE)
-    return F.when(records.surplus() > 0, own.try_cast("long")).otherwise(own.cast("long")).alias(LINE)
+    own = F.col("cells")[LINE]
+    return F.when(F.col("surplus") > 0, own.try_cast("long")).otherwise(own.cast("long")).alias(LINE)
 
 
 def read_csv(
-    spark: SparkSession, path: str, texts: Collection[str] = (), markers: Collection[str] = MISSING_MARKERS
+    spark: SparkSession,
+    path: str,
+    texts: Collection[str] = (),
+    markers: Collection[str] = MISSING_MARKERS,
+    encoding: str = UTF8,
 ) -> DataFrame:
     """``read_csv_text``, with the columns that hold nothing but numbers as doubles, unless they are among ``texts``."""
-    rows = columnar(read_csv_text(spark, path, markers=markers))
+    rows = columnar(read_csv_text(spark, path, markers=markers, encoding=encoding))
     return infer_numeric_strict(rows, [name for name in text_columns(rows) if name not in texts])
 
 

@@ -1,182 +1,271 @@
 """Reading CSV files in splits, although a quoted value may hold line breaks and a split cannot see what came before.
 
-A first scan works out for every split how it ends and how many records start in it, both if it begins outside quotes
-and if it begins inside. Chaining those few numbers tells each split its true state and the number of its first record.
-The second scan then joins lines into records. Only a record that crosses splits is shuffled.
+A first scan checks the encoding of every block and finds where records start in it, both if it begins outside quotes
+and if it begins inside. Chaining these few numbers through each file tells which case is true, and so gives byte ranges
+of whole records. Each task of the second scan gets its own ranges and hands them to Arrow's CSV parser. No record is
+shuffled, and only the parsed columns that were asked for reach the JVM.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import codecs
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.csv as arrow_csv
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tablewright.functions.constants import constant_array
 from tablewright.functions.names import distinct_names, quoted
-from tablewright.operators.aggregates import concat_ordered
-from tablewright.sources import filesystem
+from tablewright.sources.file_ranges import (
+    Range,
+    StoredRanges,
+    check_record_size,
+    examine,
+    file_blocks,
+    line_start,
+    list_files,
+    read_chunks,
+    read_ranges,
+    whole_lines,
+)
+from tablewright.workspace import input_bytes
 
-# A line that ends within a quoted value. A quote opens a value only at the start of a field.
-_LEFT_OPEN = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
-# A field with the comma before it, and the parts of a quoted field.
-_FIELD = r',((?:"(?:[^"]++|"")*+"?+)?+[^,]*+)'
-_QUOTED_FIELD = r'\A"((?:[^"]++|"")*+)"'
+UTF8 = "utf-8"
 
-_SPLIT_FIGURES = "file string, start long, header string, ends_inside array<boolean>, n_records array<long>"
+_LINE_ENDS = b"\r\n"
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+# Encodings in which what a byte means depends on a shift sequence that may lie far before it.
+_SHIFTING_ENCODINGS = ("iso2022", "utf-7", "hz")
+
+_BLOCKS = """file string, length long, start long, problem string,
+    first_start array<long>, n_records array<long>, ends_inside array<boolean>"""
+_RANGES = "file string, start long, end long, size long, n_records long, header array<string>, problem string"
+
+
+class UnreadableCsvError(ValueError):
+    """A file is not in its encoding, or ends within a quoted value."""
+
+    def __init__(self, file: str, reason: str) -> None:
+        super().__init__(f"{file} {reason}")
+        self.file, self.reason = file, reason
 
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """Records as ``file``, ``record_no`` from 0 over all files, ``fields``, and ``layout``, their place in ``headers``.
-
-    An empty field is null unless it is quoted.
-    """
+    """Headed CSV files that were found readable, with their different ``headers`` in order of first appearance."""
 
-    rows: DataFrame
+    ranges: StoredRanges
     headers: Sequence[Sequence[str]]
+    encoding: str
 
     @property
     def names(self) -> list[str]:
         """The columns of all files, in order of first appearance."""
         return list(dict.fromkeys(name for header in self.headers for name in header))
 
-    def cell(self, name: str) -> Column:
-        """The field under ``name`` in each record's own file; null if the file or the record lacks it."""
-        places = ", ".join(str(header.index(name) if name in header else -1) for header in self.headers)
-        place = places if len(self.headers) == 1 else f"array({places})[layout]"
-        return F.expr(f"get(fields, {place}) AS {quoted(name)}")
+    def rows(self, names: Sequence[str], keep_overlong: bool = False) -> DataFrame:
+        """Each record's ``record_no``, from 0 over all files, and the struct ``cells`` of its fields under ``names``.
+
+        A cell is null if it is empty and not quoted, or if the file or the record lacks it. ``n_fields`` is the
+        record's length and ``surplus`` how much longer that is than its header. An overlong record fails the read;
+        with ``keep_overlong`` it has its ``file`` and all its ``fields`` in the struct ``overlong`` instead.
+        """
+        places = [f"cell_{place}" for place in range(len(names))]
+        own = ["record_no long", "n_fields int", "surplus int", "overlong struct<file: string, fields: array<string>>"]
+        read = partial(_read, encoding=self.encoding, wanted=dict(zip(places, names)), keep_overlong=keep_overlong)
+        scan = read_ranges(self.ranges, read, ", ".join(own + [f"{place} string" for place in places]))
+        cells = ", ".join(f"{place} AS {quoted(name)}" for place, name in zip(places, names))
+        return scan.selectExpr("record_no", "n_fields", "surplus", "overlong", f"struct({cells}) AS cells")
+
+
+def read_csv_records(
+    spark: SparkSession, path: str, rename: Callable[[str], str] = str, encoding: str = UTF8
+) -> CsvRecords:
+    """Scan headed CSV files for where their records are. ``rename`` tidies each title of a header.
+
+    Records end in LF, CRLF or CR, and blank lines and a byte-order mark are skipped. A file with a single byte that is
+    not in ``encoding``, or one that ends within quotes, raises ``UnreadableCsvError``. A compressed file, and one in an
+    encoding that does not extend ASCII such as UTF-16, streams through one task.
+    """
+    encoding = codecs.lookup(encoding).name.removesuffix("-sig")
+    files, arrow_schema = list_files(spark, path), to_arrow_schema(StructType.fromDDL(_RANGES))
+
+    def ranges_of_file(blocks: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_chain(blocks.sort_by("start").to_pylist(), encoding, rename), arrow_schema)
+
+    blocks = examine(file_blocks(files, _extends_ascii(encoding)), partial(_examine, encoding=encoding), _BLOCKS)
+    ranges = StoredRanges.of(blocks.groupBy("file").applyInArrow(ranges_of_file, _RANGES), input_bytes(files))
+    layouts = sorted(ranges.rows.groupBy("header").agg(F.min(F.struct("file", "problem"))).collect(), key=lambda x: x[1])
+    for _, (file, problem) in layouts:
+        if problem:
+            raise UnreadableCsvError(file, problem)
+    return CsvRecords(ranges, [header for header, _ in layouts], encoding)
+
+
+def _extends_ascii(encoding: str) -> bool:
+    return '",\r\n'.encode(encoding) == b'",\r\n' and not encoding.startswith(_SHIFTING_ENCODINGS)
 
-    def surplus(self) -> Column:
-        """How many more fields a record has than its header."""
-        return F.size("fields") - constant_array(map(len, self.headers), "int")[F.col("layout")]
 
+def _lines(file: str, start: int, end: int | None, encoding: str) -> tuple[Iterator[bytes], str]:
+    """Chunks of whole lines in which commas, quotes and line ends are single bytes, and the encoding of the chunks."""
+    chunks = read_chunks(file, start, end)
+    if not _extends_ascii(encoding):
+        chunks, encoding = map(str.encode, codecs.iterdecode(chunks, encoding)), UTF8
+    if start == 0 and encoding == UTF8:
+        first = next(chunks, b"")
+        # Blank lines take the place of the mark, so that all positions stay those of the file.
+        chunks = chain([first.removeprefix(codecs.BOM_UTF8).rjust(len(first), b"\n")], chunks)
+    return whole_lines(chunks, _LINE_ENDS), encoding
 
-def read_csv_records(spark: SparkSession, path: str, rename: Callable[[str], str] = str) -> CsvRecords:
-    """The records of headed UTF-8 CSV files, counted through the files in name order. ``rename`` tidies each header.
 
-    Lines end in LF or CRLF, and blank ones are skipped. Raises ``ValueError`` if a file ends within quotes.
+def _in_quotes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether quotes are open at ``places`` of some whole lines: row 0 if they start closed, row 1 if open.
+
+    Quotes in pairs change nothing. An unpaired one flips the state at the start of a field. Anywhere else it either
+    closes a value or is an ordinary character, so the quotes are closed after it whatever they were.
     """
-    filesystem.require(spark, path)
-    # Both scans must cut the same splits, which would otherwise follow the number of executors at the time.
-    setting = "spark.sql.files.minPartitionNum"
-    spark.conf.set(setting, spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS start", "make_valid_utf8(value) AS line"
-    )
-    splits, layouts, n_records = {}, {}, 0
-    for file, figures in groupby(sorted(lines.mapInArrow(_survey, _SPLIT_FIGURES).collect()), itemgetter(0)):
-        inside, layout = False, None
-        for split in figures:
-            has_header = layout is None and split.header is not None
-            if has_header:
-                titles = next(csv.reader(io.StringIO(split.header, newline="")))
-                header = distinct_names(rename(title) or f"_c{place}" for place, title in enumerate(titles))
-                layout = layouts.setdefault(tuple(header), len(layouts))
-            splits[file, split.start] = (inside, has_header, n_records, layout)
-            inside, n_records = split.ends_inside[inside], n_records + split.n_records[inside] - has_header
-        if inside:
-            raise ValueError(f"{file} ends within a quoted value")
-
-    schema = "file string, layout int, record_no long, piece long, text string"
-    records = lines.mapInArrow(lambda batches: _assemble(batches, splits), schema)
-    if any(inside for inside, *_ in splits.values()):
-        pieces = records.where("piece IS NOT NULL").groupBy("file", "layout", "record_no")
-        joined = pieces.agg(concat_ordered(F.col("text"), ["piece"], "\n").alias("text"))
-        records = records.where("piece IS NULL").drop("piece").unionByName(joined)
-    fields = _fields(F.col("text")).alias("fields")
-    return CsvRecords(records.select("file", "record_no", fields, "layout"), list(layouts))
-
-
-def _fields(record: Column) -> Column:
-    def value(field: Column) -> Column:
-        unquoted = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(~field.startswith('"'), F.when(field != "", field)).when(field == '""', "").otherwise(unquoted)
-
-    text = F.rtrim(record, F.lit("\r"))
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
-    # Only an unpaired quote can put a comma inside a value.
-    may_hide_commas = F.replace(record, F.lit('""')).contains('"')
-    return F.transform(F.when(may_hide_commas, with_quotes).otherwise(F.split(text, ",")), value)
-
-
-def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.Array]]]:
-    """Each split of a task, as its file and start, with its lines in several arrays."""
-
-    def parts() -> Iterator[tuple[tuple[str, int], pa.Array]]:
-        for files, starts, lines in (batch.columns for batch in batches):
-            changed = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
-            for first, after in pairwise([0, *(np.flatnonzero(changed) + 1), len(lines)]):
-                yield (files[first].as_py(), starts[first].as_py()), lines[first:after].cast(pa.string())
-
-    return ((split, map(itemgetter(1), group)) for split, group in groupby(parts(), itemgetter(0)))
-
-
-def _quote_states(lines: pa.Array) -> np.ndarray:
-    """Whether quotes are open before each line and after the last: row 0 if they start closed, row 1 if open."""
-    from_outside, from_inside = np.zeros(len(lines) + 1, bool), np.ones(len(lines) + 1, bool)
-    quoting = np.flatnonzero(pc.match_substring(lines, '"'))
-    for ends_open, lead in ((from_outside, ""), (from_inside, '"')):
-        texts = pc.binary_join_element_wise(lead, lines.take(quoting), "")
-        ends_open[quoting + 1] = pc.match_substring_regex(texts, _LEFT_OPEN)
-    # A line keeps the state, flips it, or decides it whatever it was. Only the flips since the last decision count.
-    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
-    decided = np.maximum.accumulate(np.arange(len(flipped)) * (from_outside == from_inside))
-    return np.stack([from_outside[decided], from_inside[decided]]) ^ flipped ^ flipped[decided]
-
-
-def _record_starts(lines: pa.Array, states: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(~states[:-1] & ~np.asarray(pc.is_in(lines, pa.array(["", "\r"]))))
-
-
-def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (file, start), parts in _by_split(batches):
-        header, ends_inside, n_records = None, [False, True], [0, 0]
-        for lines in parts:
-            for case, states in enumerate(_quote_states(lines)[np.array(ends_inside, int)]):
-                starts = _record_starts(lines, states)
-                if start == case == 0 and header is None and len(starts):
-                    header = "\n".join(lines[starts[0] :][: 1 + states[starts[0] + 1 :].argmin()].to_pylist())
-                ends_inside[case], n_records[case] = bool(states[-1]), n_records[case] + len(starts)
-        figures = [[file], [start], pa.array([header], pa.string()), [ends_inside], [n_records]]
-        yield pa.record_batch(figures, ["file", "start", "header", "ends_inside", "n_records"])
-
-
-def _assemble(batches: Iterable[pa.RecordBatch], splits: Mapping[tuple[str, int], tuple]) -> Iterator[pa.RecordBatch]:
-    """The records of each split. One that it holds only a piece of has the split's start as ``piece``."""
-    for (file, start), parts in _by_split(batches):
-        inside, has_header, first, layout = splits[file, start]
-        number = first - (inside or has_header)
-        for texts, whole in _whole_records(parts, inside):
-            numbers, number = np.arange(number, number + len(texts)), number + len(texts)
-            columns = {
-                "file": pa.repeat(file, len(texts)),
-                "layout": np.full(len(texts), layout or 0, np.int32),
-                "record_no": numbers,
-                "piece": pa.array(np.full(len(texts), start), mask=whole & (numbers >= first)),
-                "text": texts,
-            }
-            yield pa.record_batch(columns).filter(inside | (numbers >= first))
-
-
-def _whole_records(parts: Iterable[pa.Array], inside: bool) -> Iterator[tuple[pa.Array, bool]]:
-    """The lines of a split joined into records, and whether those end within the split."""
-    waiting = pa.array([], pa.string())
-    for part in parts:
-        lines = pa.concat_arrays([waiting, part])
-        bounds = np.append(0, np.flatnonzero(~_quote_states(lines)[int(inside), 1:]) + 1)
-        if len(bounds) > 1:
-            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n")
-            yield texts.filter(pc.invert(pc.is_in(texts, pa.array(["", "\r"])))), True
-            inside = False
+    quotes = np.flatnonzero(data == _QUOTE)
+    runs = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+    unpaired = quotes[runs[np.diff(runs, append=len(quotes)) % 2 == 1]]
+    closes = np.append(False, (unpaired > 0) & ~np.isin(data[unpaired - 1], (_COMMA, _CR, _LF)))
+    seen = np.arange(len(closes))
+    flips = seen - np.maximum.accumulate(np.where(closes, seen, [[0], [-1]]), axis=1)
+    return (flips % 2 == 1)[:, np.searchsorted(unpaired, places)]
+
+
+def _line_states(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the lines start that are not blank, and ``_in_quotes`` there and, as a last column, after them all."""
+    data = np.frombuffer(lines, np.uint8)
+    ends_line = (data == _LF) | (data == _CR)
+    starts = np.flatnonzero(~ends_line & np.append(True, ends_line[:-1]))
+    return starts, _in_quotes(data, np.append(starts, len(data)))
+
+
+def _examine(block: Range, encoding: str) -> Iterator[dict]:
+    """What the lines that start in a block hold, if it begins outside quotes and if it begins inside."""
+    first_start, n_records, ends_inside, problem = [None, None], [0, 0], [False, True], None
+    try:
+        position, end = (line_start(block.file, edge, _LINE_ENDS) for edge in (block.start, block.end))
+        chunks, spelling = _lines(block.file, position, end, encoding)
+        for lines in chunks:
+            lines.decode(spelling)
+            starts, states = _line_states(lines)
+            for case, inside in enumerate(states[np.array(ends_inside, int)]):
+                records = starts[~inside[:-1]]
+                if len(records) and not n_records[case]:
+                    first_start[case] = position + int(records[0])
+                n_records[case], ends_inside[case] = n_records[case] + len(records), bool(inside[-1])
+            position += len(lines)
+    except UnicodeDecodeError as error:
+        place = f" at byte {position + error.start}" if _extends_ascii(encoding) else ""
+        problem = f"is not {encoding}: {error.reason} 0x{error.object[error.start : error.end].hex()}{place}"
+    except ValueError as error:
+        problem = f"cannot be read: {error}"
+    yield vars(block) | {"problem": problem, "first_start": first_start, "n_records": n_records, "ends_inside": ends_inside}
+
+
+def _chain(blocks: Sequence[dict], encoding: str, rename: Callable[[str], str]) -> list[dict]:
+    """The ranges of whole records that the ordered blocks of one file make up, or else one row with its problem."""
+    file, length, inside, starts, counts = blocks[0]["file"], blocks[0]["length"], False, [], []
+    for block in blocks:
+        if block["problem"]:
+            return [{"file": file, "problem": block["problem"]}]
+        if block["n_records"][inside]:
+            starts.append(block["first_start"][inside] if starts else 0)
+            counts.append(block["n_records"][inside] - (not counts))
+        inside = block["ends_inside"][inside]
+    if inside:
+        return [{"file": file, "problem": "ends within a quoted value"}]
+    if not starts:
+        return []
+    ends = [*starts[1:], None]
+    first = next(_records(file, 0, ends[0], encoding))[:1]
+    titles = [title[0].as_py() or "" for title in _parse(first, _field_counts(first)[0]).columns]
+    header = distinct_names(rename(title) or f"_c{place}" for place, title in enumerate(titles))
+    return [
+        {"file": file, "start": start, "end": end, "size": (end or length) - start, "n_records": n, "header": header}
+        for start, end, n in zip(starts, ends, counts)
+    ]
+
+
+def _records(file: str, start: int, end: int | None, encoding: str) -> Iterator[pa.Array]:
+    """The records of a range, some at a time, in UTF-8 and each with its line end."""
+    (chunks, spelling), waiting = _lines(file, start, end, encoding), b""
+    for chunk in chunks:
+        lines = waiting + (chunk if spelling == UTF8 else chunk.decode(spelling).encode())
+        starts, (inside, _) = _line_states(lines)
+        bounds = np.append(starts, len(lines))[~inside]
         waiting = lines[bounds[-1] :]
-    if len(waiting):
-        yield pa.array(["\n".join(waiting.to_pylist())]), False
+        check_record_size(len(waiting))
+        if len(bounds) > 1:
+            yield pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, lines))])
+
+
+def _end_to_end(records: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``records``, and where each record starts and the last one ends."""
+    _, offsets, data = records.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[records.offset :][: len(records) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _field_counts(records: pa.Array) -> np.ndarray:
+    data, bounds = _end_to_end(records)
+    commas = np.flatnonzero(data == _COMMA)
+    return np.diff(np.searchsorted(commas[~_in_quotes(data, commas)[0]], bounds)) + 1
+
+
+def _parse(records: pa.Array, width: int, places: Sequence[int] = ()) -> pa.Table:
+    """The fields at ``places``, by default all, named by place. Raises ``ArrowInvalid`` unless all have ``width``."""
+    # The blank line keeps Arrow from taking a first character for a byte-order mark.
+    text, names = b"".join([b"\n", _end_to_end(records)[0].data, b"\n"]), list(map(str, range(width)))
+    cells = arrow_csv.ConvertOptions(
+        include_columns=list(map(str, places)),
+        column_types=dict.fromkeys(names, pa.string()),
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+    )
+    layout = arrow_csv.ReadOptions(column_names=names, block_size=len(text) + 1, use_threads=False)
+    return arrow_csv.read_csv(pa.BufferReader(text), layout, arrow_csv.ParseOptions(newlines_in_values=True), cells)
+
+
+def _read(own: Range, encoding: str, wanted: dict[str, str], keep_overlong: bool) -> Iterator[pa.RecordBatch]:
+    place_of = {name: place for place, name in enumerate(own.header)}
+    overlong_type = pa.struct({"file": pa.string(), "fields": pa.list_(pa.string())})
+
+    def of_width(records: pa.Array, numbers: np.ndarray, width: int) -> pa.Table:
+        present = {name: place_of[name] for name in wanted.values() if place_of.get(name, width) < width}
+        surplus, overlong = width - len(own.header), pa.nulls(len(records), overlong_type)
+        fields = _parse(records, width, () if surplus > 0 else sorted({0, *present.values()}))
+        if surplus > 0:
+            whole = [{"file": own.file, "fields": list(record.values())} for record in fields.to_pylist()]
+            if not keep_overlong:
+                raise ValueError(f"Too many fields in {own.file}: {records[0].as_py().decode().rstrip()[:1000]}")
+            overlong = pa.array(whole, overlong_type)
+        lengths = {"n_fields": np.int32(width).repeat(len(records)), "surplus": np.int32(surplus).repeat(len(records))}
+        absent = pa.nulls(len(records), pa.string())
+        cells = {cell: fields[str(present[name])] if name in present else absent for cell, name in wanted.items()}
+        return pa.table({"record_no": numbers, **lengths, "overlong": overlong, **cells})
+
+    def of_any_width(records: pa.Array, numbers: np.ndarray) -> pa.Table:
+        try:
+            return of_width(records, numbers, len(own.header))
+        except pa.ArrowInvalid:
+            widths = _field_counts(records)
+        alike = (of_width(records.filter(widths == n), numbers[widths == n], n) for n in np.unique(widths).tolist())
+        return pa.concat_tables(alike).sort_by("record_no")
+
+    number, headers = own.first_record, int(own.start == 0)
+    for records in _records(own.file, own.start, own.end, encoding):
+        if count := len(records) - headers:
+            yield from of_any_width(records[headers:], np.arange(number, number + count)).to_batches()
+        number, headers = number + count, 0
+    if number != own.first_record + own.n_records:
+        raise ValueError(f"{own.file} changed while it was read")

@@ -14,6 +14,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same in every process."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     system, path = _resolve(spark, pattern)

@@ -12,7 +12,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sources import filesystem
@@ -100,6 +100,16 @@ def stash(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed(rows: DataFrame, write: Callable[[DataFrame], Any], **measures: Column) -> tuple[Any, dict[str, Any]]:
+    """What ``write(rows)`` returns, and aggregates of the rows that it wrote, taken on their way at no further pass.
+
+    ``write`` must run one action and add no shuffle: Spark counts a repeated task once only in a job's last stage.
+    """
+    observation = Observation()
+    written = write(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    return written, observation.get
+
+
 def stash_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str = "result") -> DataFrame:
     """``stash`` what ``compute`` returns, and remove the intermediate results that it stored on the way."""
     path = scratch_folder(spark, label)
