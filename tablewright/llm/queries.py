@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import LeakSearch
+from tablewright.llm.divergence import audit_sources
 from tablewright.llm.licenses import COMMON_NOTICES, scan_licenses
 from tablewright.llm.mixing import cyclic_weights, plan_mix
 from tablewright.llm.neighbours import NeighbourIndex
@@ -15,8 +16,10 @@ from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.similarity_join import ChosenPathJoin
 from tablewright.llm.toxicity import ToxicityModel, fit_toxicity
 from tablewright.llm.training import in_fold, labelled_texts
+from tablewright.llm.warc import archived_pages, write_warc
+from tablewright.llm.warc_members import normalise_archives, read_index, read_records
 from tablewright.sources.tables import read_table
-from tablewright.workspace import spread
+from tablewright.workspace import scratch_folder, spread, step
 
 # The remainder and the divisor that pick the documents whose labels are kept for evaluation.
 QUALITY_HOLD_OUT = (1, 3)
@@ -132,3 +135,19 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "embeddings")
     found = NeighbourIndex.build(rows).search(rows.where(F.col("vec_id") % QUERY_SPACING == 0))
     return found.withColumnRenamed("distance", "score")
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, give the archives a member per record and an index, and return what those say of each page."""
+    indexed = scratch_folder(spark, "archives")
+    with step(spark):
+        whole_streams = scratch_folder(spark, "streams")
+        write_warc(read_table(spark, folder, "pages"), whole_streams)
+        if damaged := normalise_archives(spark, whole_streams, indexed).where("error IS NOT NULL").first():
+            raise OSError(f"{damaged.source} is damaged {damaged.error}")
+    return archived_pages(read_records(read_index(spark, indexed))).drop("url", "payload")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from every other of its language, and the ten terms that mark it most."""
+    return audit_sources(read_table(spark, folder, "documents"))

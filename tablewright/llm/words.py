@@ -31,11 +31,11 @@ def terminated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_bytes(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type)))
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut ``texts`` into stretches of at most ``CHUNK_BYTES``, or of one longer text."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut ``texts`` into stretches of at most ``size`` bytes, or of one longer text."""
     offsets, start = flat_bytes(texts)[1], 0
     while start < len(texts):
-        stop = max(int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1, start + 1)
+        stop = max(int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
 
