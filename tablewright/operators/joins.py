@@ -19,6 +19,8 @@ KEY_SLOTS = 8_192
 # A hot slot is split into pieces of one part in this many of the table, if those have enough rows to be worth it.
 PIECES_PER_TABLE = 4_096
 MIN_PIECE_ROWS = 100
+# The 64-bit words of the filter that ``lookup_rare`` broadcasts, at most.
+FILTER_WORDS = 1 << 19
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -65,6 +67,21 @@ def lookup(
     return rows.join(table, equal, how).drop("_salt", "_match_salt", *twins.values())
 
 
+def lookup_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join bulky ``rows`` to a stored ``table`` that matches few of them, without shuffling the others.
+
+    A bit filter of the table's keys is broadcast, and only the rows that pass it meet the table. However large the
+    table, the filter keeps its size and merely lets more through. ``rows`` are read twice.
+    """
+    digest = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS)), F.pmod(digest, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    marks = F.broadcast(stash(table.groupBy(word.alias("_word")).agg(bits.alias("_bits")), "filter"))
+    marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    matched = rows.join(marks, marked, "left_semi").join(table.hint("merge"), list(keys), "left")
+    return matched.unionByName(rows.join(marks, marked, "left_anti"), allowMissingColumns=True)
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, twins: Mapping[str, str], pieces: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
