@@ -49,7 +49,7 @@ def audit_sources(
 
     def kept_terms() -> DataFrame:
         in_language = Window.partitionBy("lang", "term")
-        counts = count_terms(docs, GROUP).select(
+        counts = count_terms(docs, GROUP, min_documents).select(
             *GROUP,
             "term",
             F.col("n_occurrences").alias("n"),

@@ -8,6 +8,7 @@ divided among several tasks.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.constants import constant_array
 from tablewright.llm.columns import whole_text
 from tablewright.llm.letter_trie import COUNT_BITS, GROUPS, LetterTrie, count_vectors
-from tablewright.llm.term_counts import ascii_lower
 from tablewright.operators.joins import lookup
 from tablewright.workspace import observed, short_lived_shuffles, spread, stash, stash_result
 
@@ -44,7 +44,8 @@ def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
     """
     runs = F.regexp_extract_all(whole_text(), F.lit(f"[{LETTERS}]{{{max(min_length, 1)},}}+"), 0)
     found = spread(docs.select("doc_id", "text")).select("doc_id", F.explode(runs).alias("word"))
-    return found.withColumn("word", ascii_lower(F.col("word")))
+    lowered = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
+    return found.withColumn("word", F.when(F.col("word").rlike("[A-Z]"), lowered).otherwise(F.col("word")))
 
 
 def group_variants(

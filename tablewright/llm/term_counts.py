@@ -3,14 +3,14 @@
 A corpus has far fewer distinct whitespace chunks than it has words. So documents are only split at white space, each
 chunk that occurs anywhere is tokenized once, and its terms are joined back to the documents that hold it.
 
-Documents travel in blocks. A block lists each of its chunks once, and keeps which document holds which chunk how often
-as one compressed table of small numbers. The join therefore moves a row per block and chunk instead of one per document
-and chunk, and the most frequent chunk weighs no more in it than any other that every block has.
+Documents are taken in *blocks*. A block lists each of its chunks once, and keeps which document holds which chunk how
+often as one compressed table of small numbers. Chunks, and later terms, are divided into *shards* by their hash. What
+passes between a block and a shard is one row, with the chunks or terms between blanks, and the most frequent chunk
+weighs no more there than any other that every block has.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -18,63 +18,69 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
 from tablewright.llm.arrays import bounds_of, changes, expand, from_lists, to_lists
 from tablewright.llm.columns import whole_text
-from tablewright.llm.words import chunks
+from tablewright.llm.words import chunks, flat_bytes, hash_spans
 from tablewright.workspace import short_lived_shuffles, spread, stash, stash_result
 
-# A term is a run of ASCII letters and of anything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]++"
+# What lies between terms: everything in ASCII but the letters.
+TERM_BREAK = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
+FIGURES = ("n_documents", "n_occurrences")
+# Counts from blocks that a task gathers before it adds them to its totals.
+COUNTS_PER_SUM = 1 << 20
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with only A to Z in lower case."""
-    return F.when(text.rlike("[A-Z]"), F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(text)
+Tokenizer = Callable[[pa.Array], pa.Array]
 
 
-def letter_terms(chunk: Column) -> Column:
-    """The terms of ``chunk``, with A to Z in lower case."""
-    return F.regexp_extract_all(ascii_lower(chunk), F.lit(TERM), 0)
+def letter_terms(texts: pa.Array) -> pa.Array:
+    """For each text, its runs of ASCII letters and of anything beyond ASCII, with A to Z in lower case."""
+    return pc.split_pattern_regex(pc.ascii_lower(texts), TERM_BREAK)
 
 
 def count_terms(
     docs: DataFrame,
     by: Sequence[str],
-    tokenize: Callable[[Column], Column] = letter_terms,
+    min_documents: int = 1,
+    tokenize: Tokenizer = letter_terms,
     block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Per group and ``term``: ``n_documents`` that hold it, and ``n_occurrences``. The result is stored.
 
-    The groups are the values of one or more columns ``by``, as text, null being empty. ``tokenize`` gives the array of
-    terms of a chunk. Every row is a document, so a repeated row counts twice, and a null or empty text adds nothing.
-    Other columns are ignored. A task holds about ``block_bytes`` of text at a time, or one longer text.
+    The groups are the values of one or more columns ``by``, as text, null being empty. A term must be in
+    ``min_documents`` over all groups. ``tokenize`` gives a list of terms without white space for each of some chunks;
+    empty ones are skipped.
+
+    Every row is a document, so a repeated row counts twice, and a null or empty text adds nothing. Other columns are
+    ignored. A task holds about ``block_bytes`` of text at a time, or one longer text.
     """
     spark, keys = docs.sparkSession, [f"key_{place}" for place in range(len(by))]
     groups = [F.coalesce(column(name).cast("string"), F.lit("")).alias(key) for name, key in zip(by, keys)]
-    texts = spread(docs.select(*groups, whole_text().alias("text")))
-    figures = ["n_documents", "n_occurrences"]
-
-    def per_block() -> DataFrame:
-        schema = "block long, chunk_no int, chunk string, postings binary"
-        blocks = stash(texts.mapInArrow(partial(_factorize, block_bytes=block_bytes), schema), "blocks")
-        uses = blocks.where("chunk_no IS NOT NULL").drop("postings")
-        dictionary = uses.select("chunk").distinct().withColumn("term", F.explode_outer(tokenize(F.col("chunk"))))
-        terms = stash(uses.join(dictionary.hint("merge"), "chunk").select("block", "chunk_no", "term"), "terms")
-        postings = blocks.where("chunk_no IS NULL").select("block", "postings")
-        schema = ", ".join([f"{name} string" for name in (*keys, "term")] + [f"{name} long" for name in figures])
-        both = terms.where("term IS NOT NULL").groupBy("block").cogroup(postings.groupBy("block"))
-        return both.applyInArrow(lambda terms, postings: _multiply_out(terms, postings), schema)
+    texts, key_types = spread(docs.select(*groups, whole_text().alias("text"))), [f"{key} string" for key in keys]
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    shards = max(size // block_bytes, spark.sparkContext.defaultParallelism)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _add_up(batches, keys, min_documents).to_batches()
 
     def totals() -> DataFrame:
-        counts = stash_result(spark, per_block, "block-counts").groupBy(*keys, "term")
-        return counts.agg(*[F.sum(name).alias(name) for name in figures])
+        factorize = partial(_factorize, block_bytes=block_bytes, shards=shards)
+        blocks = stash(texts.mapInArrow(factorize, "block long, shard int, chunks string, postings binary"), "blocks")
+        listed = blocks.where("shard IS NOT NULL").drop("postings").groupBy("shard")
+        terms = listed.applyInArrow(lambda shard: _tokenize(shard, tokenize), "block long, shard int, terms string")
+        postings = blocks.where("shard IS NULL").select("block", "postings")
+        schema = ", ".join([*key_types, "shard int, terms string", *[f"{name} array<int>" for name in FIGURES]])
+        both = terms.groupBy("block").cogroup(postings.groupBy("block"))
+        counts = both.applyInArrow(lambda terms, postings: _multiply_out(terms, postings, shards), schema)
+        schema = ", ".join([*key_types, "term string", *[f"{name} long" for name in FIGURES]])
+        return counts.groupBy("shard").applyInArrow(add_up, schema)
 
     with short_lived_shuffles(spark):
-        return stash_result(spark, totals, "term-counts").toDF(*by, "term", *figures)
+        return stash_result(spark, totals, "term-counts").toDF(*by, "term", *FIGURES)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
@@ -88,50 +94,101 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
-def _factorize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """For each block: a row per distinct chunk, and a last one with the chunk numbers and counts of every document."""
+def _numbered_by_shard(texts: pa.Array, shards: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The place of each text among the distinct ones, those in order of their shards, and the shard of each of them."""
+    coded = texts.dictionary_encode()
+    data, offsets = flat_bytes(coded.dictionary)
+    shard = (hash_spans(data, offsets[:-1], offsets[1:]) % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    return np.argsort(order)[coded.indices.to_numpy()], coded.dictionary.take(order), shard[order]
+
+
+def _joined(texts: pa.Array, bounds: np.ndarray, separator: str = " ") -> pa.Array:
+    return pc.binary_join(to_lists(bounds, texts.cast(pa.string())), separator)
+
+
+def _factorize(batches: Iterator[pa.RecordBatch], block_bytes: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """For each block: its distinct chunks shard by shard, and a last row with every document's chunks and counts."""
     for number, block in enumerate(_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
         block = block.sort_by([(key, "ascending") for key in block.column_names[:-1]])
         pieces = pc.ascii_split_whitespace(block["text"].combine_chunks())
-        coded = pieces.flatten().dictionary_encode()
-        owners = pc.list_parent_indices(pieces).to_numpy()
-        held, counts = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+        places, distinct, shard = _numbered_by_shard(pieces.flatten(), shards)
+        held, counts = np.unique(pc.list_parent_indices(pieces).to_numpy() << 32 | places, return_counts=True)
         bounds = np.searchsorted(held >> 32, np.arange(len(block) + 1))
-        postings = block.drop_columns("text").append_column("chunks", to_lists(bounds, held.astype(np.int32)))
+        # The steps between rising chunk numbers compress much better than the numbers.
+        steps = np.diff(held.astype(np.int32), prepend=np.int32(0))
+        postings = block.drop_columns("text").append_column("steps", to_lists(bounds, steps))
         postings = postings.append_column("counts", to_lists(bounds, counts.astype(np.int32)))
 
-        packed, size = pa.BufferOutputStream(), len(coded.dictionary)
+        packed, firsts = pa.BufferOutputStream(), np.flatnonzero(changes(shard))
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         with pa.ipc.new_stream(packed, postings.schema, options=options) as writer:
             writer.write_table(postings)
         columns = {
-            "block": np.full(size + 1, number),
-            "chunk_no": pa.array(np.arange(size + 1, dtype=np.int32), mask=np.arange(size + 1) == size),
-            "chunk": pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.nulls(1, pa.string())]),
-            "postings": pa.concat_arrays([pa.nulls(size, pa.binary()), pa.array([packed.getvalue().to_pybytes()])]),
+            "block": np.full(len(firsts) + 1, number),
+            "shard": pa.concat_arrays([pa.array(shard[firsts]), pa.nulls(1, pa.int32())]),
+            "chunks": pa.concat_arrays([_joined(distinct, np.append(firsts, len(shard))), pa.nulls(1, pa.string())]),
+            "postings": pa.array([None] * len(firsts) + [packed.getvalue().to_pybytes()]),
         }
         yield pa.record_batch(columns)
 
 
-def _multiply_out(terms: pa.Table, packed: pa.Table) -> pa.Table:
-    """The counts of one block, from the terms of each chunk and the chunks of each document.
+def _tokenize(shard: pa.Table, tokenize: Tokenizer) -> pa.Table:
+    """The rows of one shard, with the terms of each chunk, between tabs, in its place. A chunk is tokenized once."""
+    listed = pc.split_pattern(shard["chunks"].combine_chunks(), " ")
+    coded = listed.flatten().dictionary_encode()
+    terms = tokenize(coded.dictionary)
+    spelt = _joined(terms.flatten(), terms.offsets.to_numpy(), "\t").take(coded.indices)
+    return shard.drop_columns("chunks").append_column("terms", _joined(spelt, listed.offsets.to_numpy()))
+
+
+def _multiply_out(tokenized: pa.Table, packed: pa.Table, shards: int) -> pa.Table:
+    """The counts of one block by shard and group, from the terms of each chunk and the chunks of each document.
 
     Two chunks of a document may hold the same term, so documents are counted only after the terms are in place.
     """
     postings = pa.ipc.open_stream(packed["postings"][0].as_buffer()).read_all()
-    (docs, chunk_nos), (_, counts) = from_lists(postings["chunks"]), from_lists(postings["counts"])
-    groups = postings.drop_columns(["chunks", "counts"])
+    (docs, steps), (_, counts) = from_lists(postings["steps"]), from_lists(postings["counts"])
+    groups, chunk_nos = postings.drop_columns(["steps", "counts"]), np.cumsum(steps)
     group_of = np.cumsum(np.any([changes(key.to_numpy()) for key in groups.columns], axis=0))
 
-    coded, owners = terms["term"].combine_chunks().dictionary_encode(), terms["chunk_no"].to_numpy()
-    sizes = np.bincount(owners, minlength=chunk_nos.max(initial=0) + 1)
-    posting, place = expand(sizes[chunk_nos])
-    term = coded.indices.to_numpy()[np.argsort(owners)][bounds_of(sizes)[chunk_nos][posting] + place]
+    spelt = pc.split_pattern(tokenized.sort_by("shard")["terms"].combine_chunks(), " ").flatten()
+    of_chunks = pc.split_pattern(spelt, "\t")
+    filled = pc.not_equal(of_chunks.flatten(), "")
+    places, terms, shard = _numbered_by_shard(of_chunks.flatten().filter(filled), shards)
+    sizes = np.bincount(pc.list_parent_indices(of_chunks).filter(filled).to_numpy(), minlength=len(of_chunks))
 
-    pairs = term.astype(np.int64) << 32 | docs[posting]
+    posting, nth = expand(sizes[chunk_nos])
+    pairs = places[bounds_of(sizes)[chunk_nos][posting] + nth] << 32 | docs[posting]
     order = np.argsort(pairs)
-    term, doc = term[order], docs[posting[order]]
-    firsts = np.flatnonzero(changes(term) | changes(group_of[doc]))
-    counted = groups.take(doc[firsts]).append_column("term", coded.dictionary.take(term[firsts]))
-    counted = counted.append_column("n_documents", [np.add.reduceat(changes(pairs[order]), firsts, dtype=np.int64)])
-    return counted.append_column("n_occurrences", [np.add.reduceat(counts[posting[order]], firsts, dtype=np.int64)])
+    pairs, posting = pairs[order], posting[order]
+    firsts = np.flatnonzero(changes(pairs >> 32) | changes(group_of[docs[posting]]))
+    sums = [np.add.reduceat(weights, firsts, dtype=np.int32) for weights in (changes(pairs), counts[posting])]
+
+    term, doc = pairs[firsts] >> 32, docs[posting[firsts]]
+    order = np.lexsort((group_of[doc], shard[term]))
+    term, doc = term[order], doc[order]
+    firsts = np.flatnonzero(changes(shard[term]) | changes(group_of[doc]))
+    bounds = np.append(firsts, len(term))
+    lists = [shard[term[firsts]], _joined(terms.take(term), bounds), *[to_lists(bounds, each[order]) for each in sums]]
+    return pa.table([*groups.take(doc[firsts]).columns, *lists], [*groups.column_names, "shard", "terms", *FIGURES])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], keys: Sequence[str], min_documents: int) -> pa.Table:
+    """The totals of one shard. They are added up as they arrive, so a term that every block has takes no more room."""
+
+    def summed(parts: list[pa.Table], by: Sequence[str]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by(by, use_threads=False).aggregate([(name, "sum") for name in FIGURES])
+        return sums.rename_columns([*by, *FIGURES])
+
+    parts, waiting = [], 0
+    for batch in batches:
+        terms = pc.split_pattern(batch["terms"], " ")
+        owners = batch.select(keys).take(pc.list_parent_indices(terms))
+        figures = [batch[name].flatten().cast(pa.int64()) for name in FIGURES]
+        parts.append(pa.table([*owners.columns, terms.flatten(), *figures], [*keys, "term", *FIGURES]))
+        if (waiting := waiting + len(owners)) > COUNTS_PER_SUM:
+            parts, waiting = [summed(parts, [*keys, "term"])], 0
+    totals = summed(parts, [*keys, "term"])
+    common = summed([totals], ["term"]).filter(pc.field("n_documents") >= min_documents)
+    return totals.filter(pc.is_in(totals["term"], common["term"]))
