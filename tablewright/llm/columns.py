@@ -26,6 +26,11 @@ def text_tag() -> Column:
     return F.hash(F.col("text"))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. Spark would repeat it for every element of an enclosing array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def pack(docs: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, and all columns of ``docs`` out of the way in one struct."""
     return docs.select(F.struct("*").alias(ROW), *[value.alias(name) for name, value in working.items()])

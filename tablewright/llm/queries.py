@@ -12,7 +12,7 @@ from tablewright.llm.mixing import cyclic_weights, plan_mix
 from tablewright.llm.neighbours import NeighbourIndex
 from tablewright.llm.personal_data import find_personal_data
 from tablewright.llm.quality import fit_quality
-from tablewright.llm.repeats import remove_repeats
+from tablewright.llm.repeats import remove_repeats, shared_passages
 from tablewright.llm.similarity_join import ChosenPathJoin
 from tablewright.llm.toxicity import ToxicityModel, fit_toxicity
 from tablewright.llm.training import in_fold, labelled_texts
@@ -102,14 +102,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from each document, and a checksum of what is left."""
-    return remove_repeats(_texts(spark, folder)).selectExpr(
+    """What removing all repeated strings of 400 bytes takes from each document, and a checksum of what is left.
+
+    A passage of over 50 short words may stay below that length, so the words in those that another document has too
+    are counted beside it.
+    """
+    docs = _texts(spark, folder)
+    shared = shared_passages(docs).groupBy("doc_id").agg(F.expr("sum(end - start)").alias("n_shared_words"))
+    removed = remove_repeats(docs).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    both = removed.join(shared, removed.doc_id.eqNullSafe(shared.doc_id), "left").drop(shared.doc_id)
+    return both.fillna(0, "n_shared_words").withColumn("has_shared_passage", F.col("n_shared_words") > 0)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

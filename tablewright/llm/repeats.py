@@ -2,8 +2,8 @@
 
 Each task sorts the suffixes of its texts into runs, cuts the runs at splitters from a sample, and sends them
 front-coded to the tasks that own the ranges. Those merge them with loser trees, which yield the common prefix of
-neighbouring suffixes on the way, and read the repeats off these lengths. Only bytes are compared, so no hash collision
-can change a result. ``suffixes.py`` says why about one suffix in 190 is enough.
+neighbouring suffixes on the way, and read the repeats off these lengths. ``suffixes.py`` says why about one suffix in 190
+is enough. Texts are compared byte by byte; only the rows that they come from are told apart by a 128-bit hash.
 """
 
 from __future__ import annotations
@@ -13,18 +13,20 @@ import struct
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.columns import pack, text_tag, unpack
+from tablewright.llm.columns import ROW, let, pack, unpack
 from tablewright.llm.sorted_runs import Entry, decode_run, encode_run, merge_runs
 from tablewright.llm.suffixes import Anchoring, Suffix
-from tablewright.llm.words import flat_bytes
+from tablewright.llm.words import chunks, flat_bytes, hash_spans
+from tablewright.operators.joins import lookup_rare
 from tablewright.workspace import columnar, short_lived_shuffles, stash_result
 
 # Suffix bytes that a task sorts at a time.
@@ -33,12 +35,15 @@ SAMPLES_PER_RANGE = 64
 MAX_SAMPLED_RANGES = 1_024
 # The sample keeps one in this many suffixes of the texts that it reads.
 THINNING = 8
+# Where passages are measured in words, a word is this many bytes of its hash.
+WORD_BYTES = 5
 
-# The hashes of a document's id and text, and a position in it.
-_PLACE = "<qii"
+# The two halves of the hash of a document's id and text, and a position in it.
+_PLACE = "<qqi"
 _PLACE_BYTES = struct.calcsize(_PLACE)
-_SPAN = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("end", "<i4")])
-_CUT = "struct<kept: binary, removed: array<struct<start: int, end: int>>>"
+# The place of a suffix whose occurrences are all settled as repeats, and which travels only for others to meet it.
+_SETTLED = (0, 0, 0)
+_SPAN = np.dtype([("doc", "<i8"), ("tag", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, range_bytes: int = 48 << 20) -> DataFrame:
@@ -46,51 +51,100 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, range_bytes: int = 48
 
     A byte goes if it lies in a string of ``min_length`` bytes that also starts anywhere else in any row, its own
     included. All occurrences go, overlapping ones count, and no string crosses rows. A cut may fall inside a character.
-    A null text is empty. Every row is a document whatever its ``doc_id``, so repeated rows remove each other.
+    A null text is empty. Every row is a document whatever its ``doc_id``, so repeated rows remove each other. Columns
+    named like the two results are replaced.
 
     A task merges about ``range_bytes`` of suffixes. Equal suffixes of a run travel once, and a passage that occurs in
-    many different surroundings is spread over the ranges by longer seeds.
+    many different surroundings is spread over the ranges by longer seeds. Texts that lose nothing are not shuffled.
     """
     if min_length < 1:
         raise ValueError("A repeat needs at least one byte")
+    rows = _identified(docs)
+    marked = lookup_rare(rows, _repeated_runs(rows, _Reading(Anchoring(min_length)), range_bytes), ["doc", "tag"])
+    results = {"kept": _cut_out(F.col("data"), F.col("runs")), "removed": F.coalesce("runs", F.array())}
+    return unpack(marked.withColumns(results), *results)
+
+
+def shared_passages(docs: DataFrame, min_words: int = 51, range_bytes: int = 48 << 20) -> DataFrame:
+    """A row per maximal run of words that lie in passages of ``min_words`` that another document has too.
+
+    Gives ``doc_id``, and ``start`` and ``end`` in words from 0. Words are what lies between ASCII white space, and are
+    compared by 40 bits of their hash. A passage that only its own document repeats is not listed. Rows that agree in
+    both id and text are one document, a null or empty text has no passages, and other columns are ignored.
+    """
+    if min_words < 1:
+        raise ValueError("A passage needs at least one word")
+    rows = _identified(docs.select("doc_id", "text"))
+    reading = _Reading(Anchoring(min_words * WORD_BYTES), _word_codes, WORD_BYTES, across_documents=True)
+    owners = rows.select(f"{ROW}.doc_id", "doc", "tag").distinct()
+    return owners.join(_repeated_runs(rows, reading, range_bytes), ["doc", "tag"]).select("doc_id", F.inline("runs"))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
     # Read from Parquet, a retried task meets its rows in the same order and so makes the same runs.
-    rows = pack(
-        columnar(docs),
-        doc=F.xxhash64("doc_id"),
-        tag=text_tag(),
-        data=F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"),
-    )
-    texts = rows.select("doc", "tag", "data")
-
-    def find_spans() -> DataFrame:
-        sort = _SuffixSort.planned(texts, Anchoring(min_length), range_bytes)
+    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    return pack(columnar(docs), doc=F.xxhash64("doc_id", data), tag=F.xxhash64(F.lit(1), "doc_id", data), data=data)
+
+
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``flat_bytes`` for texts in which every word is replaced by ``WORD_BYTES`` of its hash."""
+    pieces = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+    data, offsets = flat_bytes(pieces.flatten())
+    words = np.flatnonzero(np.diff(offsets))
+    codes = hash_spans(data, offsets[words], offsets[words + 1]).view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
+    return codes.ravel(), np.searchsorted(words, pieces.offsets.to_numpy()) * WORD_BYTES
+
+
+@dataclass(frozen=True)
+class _Reading:
+    """What counts as a repeat: windows over the ``symbols`` of the texts, ``unit`` bytes each, found where."""
+
+    anchoring: Anchoring
+    symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = flat_bytes
+    unit: int = 1
+    across_documents: bool = False
+
+    def suffixes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Suffix]]:
+        for rows in (batch[part] for batch in batches for part in chunks(batch["data"])):
+            docs, tags = rows["doc"].to_pylist(), rows["tag"].to_pylist()
+            for row, suffix in self.anchoring.suffixes(*self.symbols(rows["data"])):
+                yield docs[row], tags[row], suffix
+
+
+def _repeated_runs(rows: DataFrame, reading: _Reading, range_bytes: int) -> DataFrame:
+    """For each ``doc`` and ``tag`` that has any, the maximal ``runs`` of symbols that repeated windows cover."""
+    texts, unit = rows.select("doc", "tag", "data"), reading.unit
+
+    def find_runs() -> DataFrame:
+        sort = _SuffixSort.planned(texts, reading, range_bytes)
         runs = texts.mapInArrow(sort.runs, "range int, run binary, settled binary")
         ranges = runs.repartitionById(sort.ranges, "range").groupBy("range")
-        spans = ranges.applyInArrow(lambda received: sort.merge(received), "doc long, tag int, start int, end int")
-        return spans.groupBy("doc", "tag").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+        spans = ranges.applyInArrow(lambda received: sort.merge(received), "doc long, tag long, start int, end int")
+        ends = f"int((start + {unit - 1}) DIV {unit}) AS start", f"int(end DIV {unit}) AS end"
+        return _united(spans.selectExpr("doc", "tag", *ends))
 
-    with short_lived_shuffles(docs.sparkSession):
-        marked = rows.join(stash_result(docs.sparkSession, find_spans, "repeats"), ["doc", "tag"], "left")
-    cut = marked.withColumn("cut", _cut_out(F.when(F.col("spans").isNotNull(), F.col("data")), F.col("spans")))
-    results = {"kept": F.coalesce("cut.kept", "data"), "removed": F.col("cut.removed")}
-    return unpack(cut.withColumns(results), *results)
+    with short_lived_shuffles(rows.sparkSession):
+        return stash_result(rows.sparkSession, find_runs, "repeats")
 
 
-def _suffixes(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterator[tuple[int, int, Suffix]]:
-    for batch in batches:
-        docs, tags = batch["doc"].to_pylist(), batch["tag"].to_pylist()
-        for row, suffix in anchoring.suffixes(*flat_bytes(batch["data"])):
-            yield docs[row], tags[row], suffix
+def _united(spans: DataFrame) -> DataFrame:
+    """Unite the spans of each document that overlap or touch."""
+    in_order = Window.partitionBy("doc", "tag").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = spans.withColumn("after_gap", F.col("start") > reach)
+    runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy("doc", "tag", "run")
+    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    return runs.groupBy("doc", "tag").agg(F.sort_array(F.collect_list("span")).alias("runs"))
 
 
-def _sample(texts: DataFrame, anchoring: Anchoring, share: float, size: int) -> list[Suffix]:
+def _sample(texts: DataFrame, reading: _Reading, share: float, size: int) -> list[Suffix]:
     """About a ``share`` of all suffixes, and no more than ``size``."""
     of_texts = min(share * THINNING, 1.0)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = [
             {"draw": draw, "key": key, "before": before}
-            for doc, tag, (key, before, position) in _suffixes(batches, anchoring)
+            for doc, tag, (key, before, position) in reading.suffixes(batches)
             if (draw := zlib.crc32(struct.pack(_PLACE, doc, tag, position))) < share / of_texts * 2**32
         ]
         if drawn:
@@ -105,13 +159,14 @@ def _sample(texts: DataFrame, anchoring: Anchoring, share: float, size: int) ->
 class _SuffixSort:
     """The two sides of the exchange. More ranges than the sample can tell apart are made as ``lanes``, by seed hash."""
 
-    anchoring: Anchoring
+    reading: _Reading
     crowded: frozenset[bytes]
     splitters: Sequence[bytes]
     lanes: int
 
     @classmethod
-    def planned(cls, texts: DataFrame, anchoring: Anchoring, range_bytes: int) -> _SuffixSort:
+    def planned(cls, texts: DataFrame, reading: _Reading, range_bytes: int) -> _SuffixSort:
+        anchoring = reading.anchoring
         gap = (anchoring.reaches[0] + 1) / 2
         suffixes = max((texts.agg(F.sum(F.length("data"))).first()[0] or 0) / gap, 1)
         cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -119,39 +174,42 @@ class _SuffixSort:
         lanes = math.ceil(wanted / MAX_SAMPLED_RANGES)
         size = SAMPLES_PER_RANGE * math.ceil(wanted / lanes)
 
-        sample = _sample(texts, anchoring, min(2 * size / suffixes, 1.0), size)
+        sample = _sample(texts, reading, min(2 * size / suffixes, 1.0), size)
         crowded = frozenset(anchoring.crowded_seeds(sample, SAMPLES_PER_RANGE // 8))
         pieces = {piece[:2] for suffix in sample for piece in anchoring.avoiding(suffix, crowded)}
         seeds = sorted(anchoring.seed(key) for key, _ in pieces)
-        return cls(anchoring, crowded, seeds[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE], lanes)
+        return cls(reading, crowded, seeds[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE], lanes)
 
     @property
     def ranges(self) -> int:
         return (len(self.splitters) + 1) * self.lanes
 
     def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort a task's suffixes, a bounded number at a time. Those that it meets twice are settled as repeats."""
-        places, settled, held = {}, set(), 0
-        for doc, tag, suffix in _suffixes(batches, self.anchoring):
-            for key, before, position in self.anchoring.avoiding(suffix, self.crowded):
-                place = (doc, tag, position)
-                if (first := places.setdefault((key, before), place)) is not place:
-                    settled.update((*owner, at - len(before), at + len(key) - 1) for *owner, at in (first, place))
-                held += len(key) + len(before) + 256
+        """Sort a task's suffixes, a bounded number at a time."""
+        places, held = defaultdict(list), 0
+        for doc, tag, suffix in self.reading.suffixes(batches):
+            for key, before, position in self.reading.anchoring.avoiding(suffix, self.crowded):
+                places[key, before].append((doc, tag, position))
+                held += len(key) + len(before) + 320
             if held >= RUN_BYTES:
-                yield self._cut_into_ranges(places, settled)
-                places, settled, held = {}, set(), 0
+                yield self._cut_into_ranges(places)
+                places, held = defaultdict(list), 0
         if places:
-            yield self._cut_into_ranges(places, settled)
+            yield self._cut_into_ranges(places)
 
-    def _cut_into_ranges(self, places: dict, settled: Iterable[tuple[int, ...]]) -> pa.RecordBatch:
+    def _cut_into_ranges(self, places: dict) -> pa.RecordBatch:
+        """A suffix that is a repeat within the run already is settled here, and travels once."""
         runs, spans = defaultdict(list), defaultdict(list)
-        for (key, before), place in sorted(places.items(), key=lambda entry: entry[0][0]):
-            seed = self.anchoring.seed(key)
+        for (key, before), seen in sorted(places.items(), key=lambda entry: entry[0][0]):
+            if len(seen) > 1:
+                seen = sorted(set(seen))
+                if seen[0][:2] != seen[-1][:2] or not self.reading.across_documents:
+                    for doc, tag, position in seen:
+                        spans[doc % self.ranges].append((doc, tag, position - len(before), position + len(key) - 1))
+                    seen = [_SETTLED]
+            seed = self.reading.anchoring.seed(key)
             target = bisect_right(self.splitters, seed) * self.lanes + zlib.crc32(seed) % self.lanes
-            runs[target].append((key, struct.pack(_PLACE, *place) + before))
-        for span in settled:
-            spans[span[0] % self.ranges].append(span)
+            runs[target] += [(key, struct.pack(_PLACE, *place) + before) for place in seen]
         targets = sorted({*runs, *spans})
         columns = {
             "range": pa.array(targets, pa.int32()),
@@ -162,19 +220,44 @@ class _SuffixSort:
 
     def merge(self, received: pa.Table) -> pa.Table:
         """The repeated spans that the runs of one range reveal, and those that came with them settled."""
-        found = []
-        for group in self._same_seed(merge_runs([decode_run(run.as_py()) for run in received["run"]])):
-            befores = [value[_PLACE_BYTES:] for _, _, value in group]
-            for member, back, ahead in self.anchoring.repeats([shared - 1 for shared, _, _ in group], befores):
-                doc, tag, position = struct.unpack_from(_PLACE, group[member][2])
-                found.append((doc, tag, position - back, position + ahead))
+        merged = merge_runs([decode_run(run.as_py()) for run in received["run"]])
+        found = [span for group in self._same_seed(merged) for span in self._repeats(group)]
         settled = np.frombuffer(b"".join(received["settled"].to_pylist()), _SPAN)
         spans = np.concatenate([np.array(found, _SPAN), settled])
         return pa.table({name: spans[name] for name in _SPAN.names})
 
+    def _repeats(self, group: Sequence[Entry]) -> Iterator[tuple[int, int, int, int]]:
+        places = [struct.unpack_from(_PLACE, value) for _, _, value in group]
+        befores = [value[_PLACE_BYTES:] for _, _, value in group]
+        owners = [place[:2] for place in places if place != _SETTLED]
+        if self.reading.across_documents and len(set(owners)) < len(owners):
+            reaches = self._between_documents(places, befores, [key for _, key, _ in group])
+        else:
+            reaches = self.reading.anchoring.repeats([shared - 1 for shared, _, _ in group], befores)
+        for member, back, ahead in reaches:
+            if places[member] != _SETTLED:
+                doc, tag, position = places[member]
+                yield doc, tag, position - back, position + ahead
+
+    def _between_documents(self, places: Sequence, befores: Sequence, keys: Sequence) -> Iterator[tuple[int, int, int]]:
+        """``Anchoring.repeats`` window by window, for a seed under which a document might match itself."""
+        length, unit, holders = self.reading.anchoring.length, self.reading.unit, {}
+
+        def windows() -> Iterator[tuple[int, int, bytes]]:
+            for member, (place, before, key) in enumerate(zip(places, befores, keys)):
+                text, known = before + key[1:], place != _SETTLED
+                first, step = ((len(before) - place[2]) % unit, unit) if known else (0, 1)
+                for start in range(first, len(text) - length + 1, step):
+                    yield member, len(before) - start, text[start : start + length]
+
+        for member, _, window in windows():
+            if holders.setdefault(window, places[member][:2]) != places[member][:2]:
+                holders[window] = None
+        return ((member, back, length - back) for member, back, window in windows() if holders[window] is None)
+
     def _same_seed(self, entries: Iterable[Entry]) -> Iterator[list[Entry]]:
         """The groups of two or more neighbouring entries whose common prefix covers their seed."""
-        group, seed_sizes = [], self.anchoring.seed_sizes
+        group, seed_sizes = [], self.reading.anchoring.seed_sizes
         for entry in entries:
             if entry[0] < seed_sizes[entry[1][0]]:
                 if len(group) > 1:
@@ -185,21 +268,11 @@ class _SuffixSort:
             yield group
 
 
-def _cut_out(data: Column, spans: Column) -> Column:
-    def cut(text: bytes | None, marked: list[list[int]] | None) -> dict:
-        kept, removed = [], []
-        for start, end in sorted(marked or ()):
-            done = removed[-1]["end"] if removed else 0
-            if removed and start <= done:
-                removed[-1]["end"] = max(done, end)
-            else:
-                kept.append(text[done:start])
-                removed.append({"start": start, "end": end})
-        return {"kept": b"".join([*kept, text[removed[-1]["end"] :]]) if removed else None, "removed": removed}
-
-    def over_texts(texts: pa.Array, marked: pa.Array) -> pa.Array:
-        span = pa.struct({"start": pa.int32(), "end": pa.int32()})
-        cuts = list(map(cut, texts.to_pylist(), marked.to_pylist()))
-        return pa.array(cuts, pa.struct({"kept": pa.binary(), "removed": pa.list_(span)}))
-
-    return F.arrow_udf(over_texts, _CUT)(data, spans)
+def _cut_out(data: Column, runs: Column) -> Column:
+    """``data`` without the ordered byte ``runs``, which may be null. Spark joins the pieces without decoding them."""
+
+    def pieces(whole: Column) -> Column:
+        starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.length(whole))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
+    return F.when(runs.isNull(), data).otherwise(F.array_join(let(data, pieces), "").cast("binary"))

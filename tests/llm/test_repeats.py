@@ -9,13 +9,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablewright.llm.queries import repeated_passages
-from tablewright.llm.repeats import remove_repeats
+from tablewright.llm.repeats import remove_repeats, shared_passages
 from tablewright.llm.sorted_runs import decode_run, encode_run, merge_runs
 from tablewright.llm.suffixes import Anchoring
 from tablewright.llm.words import flat_bytes
 from tests.llm.corpus import assert_passed_through, documents, edited, odd_documents, prose
+from tests.support import assert_same_rows
 
 
 def brute_force(texts, length):
@@ -33,6 +35,21 @@ def brute_force(texts, length):
     return results
 
 
+def plain_passages(rows, length):
+    """The ``doc_id``, start and end of each run of words in windows that another of the distinct ``rows`` has."""
+    split, holders = {row: tuple((row[1] or "").encode().split()) for row in rows}, defaultdict(set)
+    for row, words in split.items():
+        for start in range(len(words) - length + 1):
+            holders[words[start : start + length]].add(row)
+    for row, words in split.items():
+        shared = np.zeros(len(words), bool)
+        for start in range(len(words) - length + 1):
+            if len(holders[words[start : start + length]]) > 1:
+                shared[start : start + length] = True
+        edges = np.flatnonzero(np.diff(shared, prepend=False, append=False)).tolist()
+        yield from ((row[0], start, end) for start, end in zip(edges[::2], edges[1::2]))
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.lists(st.sampled_from([b"\0", b"a", b"b" * 17]), max_size=5).map(b"".join)), max_size=9))
 def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
@@ -92,4 +109,30 @@ def test_the_report_on_the_sample_documents(spark, data_dir):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
         for doc_id, text, (kept, removed) in zip(docs.doc_id, docs.text, brute_force(docs.text, 400))
     ]
-    assert sorted(repeated_passages(spark, data_dir).collect()) == expected
+    shared = Counter()
+    for doc_id, start, end in plain_passages(list(zip(docs.doc_id, docs.text)), 51):
+        shared[doc_id] += end - start
+    expected = [(*row, shared[row[0]], row[0] in shared) for row in expected]
+    assert sorted(repeated_passages(spark, data_dir).collect()) == expected and shared
+
+
+@pytest.mark.parametrize("length", [3, 51])
+def test_shared_passages_equal_comparing_every_window_of_words(frame, length):
+    generator = random.Random(length)
+    passage, refrain, chorus = prose(generator, 200).split(), prose(generator, 60), prose(generator, 51)
+    texts = [f"{refrain} x {refrain}", f"{chorus} y {chorus}\n{chorus}", "z " + chorus.replace(" ", " \t"), None, ""]
+    texts += ["tick tock " * 150, "tock tick " * 25, "ding " * 300, "ding " * 51, " ".join(chorus.split()[:50])]
+    for _ in range(100):
+        part = " ".join(passage[generator.randrange(150) :][: generator.randrange(40, 70)])
+        texts.append(" ".join([prose(generator, 20), *[part] * generator.randint(1, 2), prose(generator, 5)]))
+    twice, nameless = prose(generator, 80), prose(generator, 70)
+    rows = [*enumerate(texts), (500, twice), (500, twice), (None, nameless), (None, f"{nameless} more")]
+    found = shared_passages(frame("doc_id long, text string", *rows), length, range_bytes=20_000)
+    assert_same_rows(found, plain_passages(rows, length))
+
+
+def test_texts_whose_short_hashes_collide_keep_their_own_spans(spark):
+    texts = spark.range(300_000).selectExpr("concat(md5(string(id)), md5(string(-id))) AS text")
+    one, other = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("all")).where("size(all) = 2").first()[1]
+    rows = documents(spark, [one, one, other]).withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(row.kept for row in remove_repeats(rows, 20).collect()) == [b"", b"", other.encode()]
