@@ -11,6 +11,7 @@ from tablewright.operators.columns import select_by_type
 from tablewright.operators.joins import anti_join, join_chain, join_roles, lookup
 from tablewright.operators.ordering import ascending, number_within
 from tablewright.operators.profiling import describe_numeric
+from tablewright.plans.debt.snapshot import load_snapshot
 from tablewright.plans.debt.tables import TOTAL_TYPE, DebtTables
 from tablewright.sources.json_files import write_paged_json
 from tablewright.sources.tables import Warehouse
@@ -115,13 +116,27 @@ def features(tables: DebtTables) -> DataFrame:
 def written_off(tables: DebtTables) -> DataFrame:
     """The cases flagged closed that were never paid in full, with their agency and what they claimed."""
     closed = tables.cases.where("closed").select("case_id", "agency_id", "start_date")
-    unpaid = anti_join(closed, tables.entries("is_paid"), "case_id")
+    unpaid = anti_join(closed, tables.cases_with("is_paid"), "case_id")
     return unpaid.join(tables.claims(), "case_id", "left").fillna(0, "n_components")
 
 
 def store_features(tables: DebtTables, warehouse: Warehouse) -> DataFrame:
-    """Replace the table ``case_features`` and return it."""
-    return warehouse.replace("case_features", features(tables))
+    """Replace the table ``case_features`` and return it. It is bucketed like the cases, if they are."""
+    buckets = tables.case_buckets and tables.case_buckets._replace(key="case_id")
+    return warehouse.replace("case_features", features(tables), buckets)
+
+
+def outcome_figures(tables: DebtTables) -> DataFrame:
+    """Cases, log entries, claims and mean days to payment, for each outcome with and without a default."""
+    return (
+        features(tables)
+        .groupBy("outcome", "in_default")
+        .agg(
+            F.count("*").alias("n_cases"),
+            *[F.sum(name).alias(name) for name in ("n_entries", "n_components", "total_amount")],
+            F.avg("days_to_paid").alias("mean_days"),
+        )
+    )
 
 
 def case_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +164,10 @@ def case_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = select_by_type(features(DebtTables.in_folder(spark, data_dir)).drop("case_id"))
     figures = ["n", "missing_pct", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
     return describe_numeric(stash(measures, "measures")).select("column_name", *figures)
+
+
+def warehouse_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the collections tables into a scratch warehouse, and sum up the outcomes from its bucketed cases."""
+    warehouse = Warehouse.scratch(spark, "collections")
+    load_snapshot(data_dir, warehouse)
+    return outcome_figures(DebtTables.in_folder(spark, warehouse.folder))

@@ -19,24 +19,28 @@ DELAYS_FILE = "closing_delay_by_country.json"
 COMPONENTS_FILE = "top_components_by_country.xml"
 
 
+def _by_country(tables: DebtTables, cases: DataFrame) -> DataFrame:
+    """``cases`` with the debtor's ``country``. This moves them, so joins by case come first."""
+    return tables.with_countries(cases, "debtor").select(*cases.columns, F.col("debtor_country").alias("country"))
+
+
 def _cases_by_country(tables: DebtTables) -> DataFrame:
-    located = tables.with_countries(tables.cases.select("case_id", "debtor_id", "start_date"), "debtor")
-    return located.select("case_id", "debtor_id", "start_date", F.col("debtor_country").alias("country"))
+    return _by_country(tables, tables.cases.select("case_id", "debtor_id", "start_date"))
 
 
-def _rank_defaults(cases: DataFrame, defaults: DataFrame, claims: DataFrame) -> DataFrame:
-    totals = (
-        semi_join(cases, defaults, "case_id")
-        .join(claims, "case_id")
-        .groupBy("country")
-        .agg(F.count_distinct("debtor_id").alias("n_debtors"), F.sum("total_amount").alias("total_amount"))
-    )
+def _defaulted(cases: DataFrame, defaults: DataFrame, claims: DataFrame) -> DataFrame:
+    return semi_join(cases, defaults, "case_id").join(claims, "case_id")
+
+
+def _rank_defaults(defaulted: DataFrame) -> DataFrame:
+    figures = F.count_distinct("debtor_id").alias("n_debtors"), F.sum("total_amount").alias("total_amount")
+    totals = defaulted.groupBy("country").agg(*figures)
     ranked = number_lines(totals, [descending("n_debtors"), descending("total_amount"), ascending("country")])
     return ranked.select("seq", "country", "n_debtors", "total_amount")
 
 
-def _rank_delays(cases: DataFrame, payments: DataFrame) -> DataFrame:
-    delays = mean_duration(cases.join(payments, "case_id"), ["country"], "start_date", "paid_date")
+def _rank_delays(paid: DataFrame) -> DataFrame:
+    delays = mean_duration(paid, ["country"], "start_date", "paid_date")
     return number_lines(delays, [descending("mean_days"), ascending("country")]).select("seq", "country", "mean_days")
 
 
@@ -55,12 +59,13 @@ def defaults_ranking(tables: DebtTables) -> DataFrame:
 
     Cases without components do not count. Amounts are added across currencies; see ``defaults_per_currency``.
     """
-    return _rank_defaults(_cases_by_country(tables), tables.entries("is_default"), tables.claims())
+    defaulted = _defaulted(tables.cases, tables.cases_with("is_default"), tables.claims())
+    return _rank_defaults(_by_country(tables, defaulted))
 
 
 def delay_ranking(tables: DebtTables) -> DataFrame:
     """Debtor countries by the mean days from a case's start to its first payment in full, slowest first."""
-    return _rank_delays(_cases_by_country(tables), tables.payments())
+    return _rank_delays(_by_country(tables, tables.cases.join(tables.payments(), "case_id")))
 
 
 def leading_component_types(tables: DebtTables) -> DataFrame:
@@ -70,8 +75,8 @@ def leading_component_types(tables: DebtTables) -> DataFrame:
 
 def defaults_per_currency(tables: DebtTables) -> DataFrame:
     """Per debtor country and currency: all that is claimed, the part in default, and the debtors in default."""
-    defaults = tables.entries("is_default").select("case_id").distinct().withColumn("in_default", F.lit(True))
-    cases = _cases_by_country(tables).drop("start_date").join(defaults, "case_id", "left")
+    defaults = tables.cases_with("is_default").withColumn("in_default", F.lit(True))
+    cases = _by_country(tables, tables.cases.select("case_id", "debtor_id").join(defaults, "case_id", "left"))
     in_default = F.col("in_default")
     sums = (
         lookup(tables.components.select("case_id", "currency_id", "amount"), cases, "case_id")
@@ -88,9 +93,9 @@ def defaults_per_currency(tables: DebtTables) -> DataFrame:
 
 def flows_between_countries(tables: DebtTables) -> DataFrame:
     """Cases, parties and outcomes for each pair of creditor country and debtor country that occurs."""
-    cases = tables.with_countries(tables.cases.select("case_id", "creditor_id", "debtor_id"), "creditor", "debtor")
+    cases = tables.cases.select("case_id", "creditor_id", "debtor_id").join(tables.history(), "case_id", "left")
     flows = (
-        cases.join(tables.history(), "case_id", "left")
+        tables.with_countries(cases, "creditor", "debtor")
         .groupBy("creditor_country_id", "debtor_country_id")
         .agg(
             F.count("*").alias("n_cases"),
@@ -107,11 +112,11 @@ def write_country_reports(tables: DebtTables, output: str) -> None:
     """Replace the three debtor-country documents in ``output``. The log and the parties are read once for all."""
     spark = tables.cases.sparkSession
     cases, history = together(spark, lambda: stash(_cases_by_country(tables)), lambda: stash(tables.history()))
-    defaults = _rank_defaults(cases, history.where("in_default"), tables.claims())
+    defaults = _rank_defaults(_defaulted(cases, history.where("in_default"), tables.claims()))
     together(
         spark,
         lambda: write_json_report(defaults, f"{output}/{DEFAULTS_FILE}"),
-        lambda: write_json_report(_rank_delays(cases, history), f"{output}/{DELAYS_FILE}"),
+        lambda: write_json_report(_rank_delays(cases.join(history, "case_id")), f"{output}/{DELAYS_FILE}"),
         lambda: write_grouped_xml(
             _rank_component_types(cases, tables),
             f"{output}/{COMPONENTS_FILE}",

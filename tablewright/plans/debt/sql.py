@@ -122,6 +122,11 @@ SELECT id AS case_id, n_entries, coalesce(n, 0) AS n_components, total_amount, s
        days AS days_to_paid, in_default, if(paid, 'paid', if(cerrado, 'closed_unpaid', 'open')) AS outcome
 FROM facts LEFT JOIN {_CLAIMS} USING (id)"""
 
+WAREHOUSE_CASE_OUTCOMES = f"""
+SELECT outcome, in_default, count(*) AS n_cases, sum(n_entries)::BIGINT AS n_entries,
+       sum(n_components)::BIGINT AS n_components, sum(total_amount) AS total_amount, avg(days_to_paid) AS mean_days
+FROM ({CASE_FEATURES}) GROUP BY ALL"""
+
 CASE_FEATURE_SUMMARY = f"""
 SELECT column_name, count(x) AS n, 100 * (count(*) - n) / count(*) AS missing_pct, avg(x) AS mean,
        stddev_samp(x) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,

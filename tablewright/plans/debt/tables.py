@@ -1,7 +1,8 @@
 """The collections database as the reports see it: English names, and the facts per case that they share.
 
 The log is by far the largest table and one catch-all case can hold much of it. It is therefore always reduced to one
-row per case, within each task first, before it meets any other large table.
+row per case, within each task first, before it meets any other large table. For the same reason it is not bucketed by
+case. The cases are, once loaded, and then only those reduced rows move in a join.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.aggregates import ForeignKey, first_event
 from tablewright.operators.joins import join_chain, lookup
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import Buckets, read_buckets
 
 SCHEMAS = {
     "procesos": "id bigint, acreedor bigint, deudorpos bigint, remitente bigint, receptor bigint, "
@@ -29,6 +30,9 @@ SCHEMAS = {
     "empresas": "id bigint, notas_conf string",
 }
 
+# The tables that are large and have a unique key by which they are joined.
+BUCKET_KEYS = {"procesos": "id", "datosloc": "id"}
+
 FOREIGN_KEYS = (
     ForeignKey("procesos", "acreedor", "datosloc"),
     ForeignKey("procesos", "deudorpos", "datosloc"),
@@ -61,7 +65,8 @@ class DebtTables:
 
     ``agency_label`` is the column of ``empresas`` that names an agency. The default is a free notes field, which may
     hold things that should not be printed. ``name_tables`` says where the ``country``, ``type`` or ``currency`` names
-    are, for a database that keeps them in tables of their own instead of ``catalogos``.
+    are, for a database that keeps them in tables of their own instead of ``catalogos``. ``case_buckets`` are those of
+    ``procesos``, if it has any.
     """
 
     read: Callable[[str], DataFrame]
@@ -69,11 +74,17 @@ class DebtTables:
     default_classes: tuple[str, ...] = DEFAULT_CLASSES
     agency_label: str = "notas_conf"
     name_tables: Mapping[str, str] = field(default_factory=dict)
+    case_buckets: Buckets | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> DebtTables:
         """The tables ``NAME.parquet`` of a folder."""
-        return cls(lambda name: read_table(spark, folder, name, SCHEMAS.get(name)))
+        buckets = Buckets.of_table(spark, folder, "procesos")
+        return cls(lambda name: read_buckets(spark, folder, name, SCHEMAS.get(name)), case_buckets=buckets)
+
+    def per_case(self, reduced: DataFrame) -> DataFrame:
+        """Rows that were aggregated by ``case_id``, ready to be joined to the cases where those lie."""
+        return self.case_buckets.aligned(reduced, "case_id") if self.case_buckets else reduced
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -133,15 +144,19 @@ class DebtTables:
             steps.append((parties.selectExpr(f"id AS {party}", f"zona AS {zone}", *name), party))
             steps.append((zones.selectExpr(f"id AS {zone}", f"pais AS {country}"), zone))
             steps.append((self.names("country", country, f"{role}_country"), country))
-        return join_chain(cases, *steps, how=how)
+        return join_chain(cases, *steps, keys_from=self.cases, how=how)
 
     def entries(self, flag: str) -> DataFrame:
         """The log entries whose status ``is_paid`` or ``is_default``."""
         return lookup(self.log, self.statuses.where(flag).select("status_id"), "status_id", "left_semi")
 
+    def cases_with(self, flag: str) -> DataFrame:
+        """The ``case_id`` of each case that has such ``entries``."""
+        return self.per_case(self.entries(flag).select("case_id").distinct())
+
     def payments(self) -> DataFrame:
         """One row per case that was ever paid, with the first such ``paid_date``; null if no entry is dated."""
-        return first_event(self.entries("is_paid"), "case_id", "date", "paid_date")
+        return self.per_case(first_event(self.entries("is_paid"), "case_id", "date", "paid_date"))
 
     def history(self, count_all: bool = False) -> DataFrame:
         """``ever_paid``, ``paid_date`` and ``in_default`` per case that has a paid or a default entry.
@@ -158,13 +173,12 @@ class DebtTables:
             F.min(F.when(F.col("is_paid"), F.col("date"))).alias("paid_date"),
             F.bool_or("is_default").alias("in_default"),
         )
-        return history if count_all else history.drop("n_entries")
+        return self.per_case(history if count_all else history.drop("n_entries"))
 
     def claims(self) -> DataFrame:
         """``n_components`` and their ``total_amount``, across currencies, per case that has any."""
-        return self.components.groupBy("case_id").agg(
-            F.count("*").alias("n_components"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount")
-        )
+        total = F.sum("amount").cast(TOTAL_TYPE).alias("total_amount")
+        return self.per_case(self.components.groupBy("case_id").agg(F.count("*").alias("n_components"), total))
 
     def spans(self) -> DataFrame:
         """The ``days`` from start to first payment of each case that has both dates, with its ``agency_id``."""

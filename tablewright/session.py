@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Buckets are written as one sorted file each, which spares a join the sort as well as the shuffle.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Streams keep a row per case or respondent for ever, which the default store would hold on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

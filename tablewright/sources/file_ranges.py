@@ -110,7 +110,7 @@ def whole_lines(chunks: Iterable[bytes], line_ends: bytes) -> Iterator[bytes]:
 def check_record_size(size: int) -> None:
     """Raise ``ValueError`` if an unfinished record has grown beyond what a task should hold."""
     if size > MAX_RECORD_BYTES:
-        raise ValueError(f"has a record of more than {MAX_RECORD_BYTES >> 20} MiB")
+        raise ValueError(f"a record has more than {MAX_RECORD_BYTES >> 20} MiB")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -125,9 +125,12 @@ def task_bytes(spark: SparkSession, total: int) -> int:
     return min(share, spark._jconf.filesMaxPartitionBytes())
 
 
-def file_blocks(files: DataFrame, can_cut: bool = True) -> DataFrame:
-    """The rows of ``list_files`` cut into blocks from ``start`` to ``end``, which is null in a file's last block."""
-    total = input_bytes(files)
+def file_blocks(files: DataFrame, can_cut: bool = True, total: int | None = None) -> DataFrame:
+    """The rows of ``list_files`` cut into blocks from ``start`` to ``end``, which is null in a file's last block.
+
+    ``total`` is the size of all files, which a listing that has been stored no longer tells by itself.
+    """
+    total = input_bytes(files) if total is None else total
     size = task_bytes(files.sparkSession, total)
     count = F.when(F.lit(can_cut) & ~F.col("file").rlike(COMPRESSED), F.round(F.col("length") / size)).cast("long")
     blocks = files.withColumn("last", (F.greatest(count, F.lit(1)) - 1) * size)

@@ -2,13 +2,53 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.names import quoted
+from tablewright.functions.names import column, quoted
+from tablewright.sources import filesystem
 from tablewright.workspace import scratch_folder
 
+# One task reads a whole bucket.
+ROWS_PER_BUCKET = 4_000_000
+
+# The start of the name of an empty file that says how the table beside it is bucketed.
+_BUCKETS_MARKER = "_buckets-"
+
+
+class Buckets(NamedTuple):
+    """A table as ``number`` files, by the hash of ``key`` and each sorted by it, so that joins need not shuffle it.
+
+    The key should be unique or nearly so, since all rows of one value lie in one file.
+    """
+
+    key: str
+    number: int
+
+    @classmethod
+    def for_rows(cls, spark: SparkSession, key: str, n_rows: int) -> Buckets:
+        """Enough buckets to keep each small and every core busy."""
+        number = max(math.ceil(n_rows / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+        return cls(key, min(number, spark._jconf.bucketingMaxBuckets()))
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, folder: str, name: str) -> Buckets | None:
+        """The buckets in which a ``Warehouse`` stored the table, if any."""
+        for marker in filesystem.matching(spark, f"{table_path(folder, name)}/{_BUCKETS_MARKER}*"):
+            number, key = marker.rpartition(f"/{_BUCKETS_MARKER}")[2].split("-", 1)
+            return cls(unquote(key), int(number))
+        return None
+
+    def aligned(self, rows: DataFrame, key: str) -> DataFrame:
+        """The result of an aggregation by ``key``, divided like the buckets so that a join moves only it."""
+        as_shuffled = rows.sparkSession._jconf.numShufflePartitions() == self.number
+        return rows if as_shuffled else rows.repartition(self.number, column(key))
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in ``folder``."""
@@ -21,6 +61,22 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return reader.parquet(table_path(folder, name))
 
 
+def read_buckets(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """``read_table``, with a scan that knows the table's buckets, whichever session or catalog wrote them."""
+    rows = read_table(spark, folder, name, schema)
+    if not (buckets := Buckets.of_table(spark, folder, name)):
+        return rows
+    # Spark learns of buckets only from a catalog. Dropping an entry for files that lie elsewhere leaves them alone.
+    entry, key = f"tablewright_{uuid.uuid4().hex}", quoted(buckets.key)
+    layout = f"USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.number} BUCKETS"
+    location = filesystem.qualified(spark, table_path(folder, name)).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {entry} ({rows.schema.toDDL()}) {layout} LOCATION '{location}'")
+    try:
+        return spark.table(entry)
+    finally:
+        spark.sql(f"DROP TABLE {entry}")
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` by a typed copy of ``rows``, and return that copy."""
     rows.write.mode("overwrite").parquet(path)
@@ -41,11 +97,18 @@ class Warehouse:
         folder = scratch_folder(spark, label)
         return cls(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Replace the table ``name``, and whatever a stopped run left of it, and return the stored table."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} LOCATION {{folder}}", folder=self.folder)
-        writer = rows.write.format("parquet").mode("overwrite").option("path", table_path(self.folder, name))
-        writer.saveAsTable(self._full_name(name))
+        folder = filesystem.qualified(self.spark, self.folder)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} LOCATION {{folder}}", folder=folder)
+        path, writer = table_path(folder, name), rows.write
+        if buckets:
+            # Shuffled like this, each task holds one bucket and so writes one file.
+            writer = rows.repartition(buckets.number, column(buckets.key)).write
+            writer = writer.bucketBy(buckets.number, buckets.key).sortBy(buckets.key)
+        writer.format("parquet").mode("overwrite").option("path", path).saveAsTable(self._full_name(name))
+        if buckets:
+            filesystem.touch(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets.number}-{quote(buckets.key, safe='')}")
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
