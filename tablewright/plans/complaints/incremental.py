@@ -21,6 +21,7 @@ from tablewright.plans.complaints.warehouse import (
 )
 from tablewright.sources import filesystem
 from tablewright.sources.csv_files import LINE
+from tablewright.sources.csv_records import UTF8
 from tablewright.sources.deliveries import REPLAY_BATCHES
 from tablewright.sources.keyed_table import KeyedTable, by_text_range
 from tablewright.workspace import columnar, scratch_folder, stash, step, together
@@ -44,7 +45,7 @@ class IncrementalStar:
         self.receipts = f"{folder}/deliveries"
         self.dimensions = KeyedTable(spark, f"{folder}/dimensions", _DIMENSIONS, ["dimension", "id"], append_only=True)
         id_ranges = by_text_range("complaint_id")
-        self.fact = KeyedTable(spark, f"{folder}/fact", _FACT, ["complaint_id"], partition=id_ranges)
+        self.fact = KeyedTable(spark, f"{folder}/fact", _FACT, ["complaint_id"], cluster=id_ranges)
         self.set_aside = KeyedTable(spark, f"{folder}/set_aside", _SET_ASIDE, [LINE])
         self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, list(SURROGATE_KEYS.values()))
 
@@ -83,9 +84,9 @@ class IncrementalStar:
         replaced = changes.selectExpr("stored.product_id", "stored.channel_id", "-1L AS complaints_count")
         self.counts.add(added.unionByName(replaced).dropna(), version)
 
-    def merge_csv(self, source: str, number: int) -> None:
+    def merge_csv(self, source: str, number: int, encoding: str = UTF8) -> None:
         """``merge`` for headed CSV files. Files without line numbers get some that follow all earlier deliveries'."""
-        self.merge(read_complaints(self.spark, source, first_line=number * LINES_PER_DELIVERY + 1), number)
+        self.merge(read_complaints(self.spark, source, number * LINES_PER_DELIVERY + 1, encoding), number)
 
     def _newer_than_stored(self, rows: DataFrame, version: int) -> DataFrame:
         """Each complaint's latest row, if it is later than the ``stored`` one that it then replaces."""

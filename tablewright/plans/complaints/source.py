@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.names import safe_name
 from tablewright.operators.cleaning import normalize_nulls
 from tablewright.sources.csv_files import LINE, read_csv_text
+from tablewright.sources.csv_records import UTF8
 from tablewright.sources.deliveries import deliver_csv
 from tablewright.sources.tables import read_table
 
@@ -27,6 +28,6 @@ def complaints_csv(spark: SparkSession, data_dir: str) -> str:
     return deliver_csv(rows.toDF(*[name.replace("_", " ").title() for name in rows.columns]))
 
 
-def read_complaints(spark: SparkSession, path: str, first_line: int = 1) -> DataFrame:
+def read_complaints(spark: SparkSession, path: str, first_line: int = 1, encoding: str = UTF8) -> DataFrame:
     """Headed CSV files as text under SQL-safe names, with missing markers as null and a ``line_no``."""
-    return read_csv_text(spark, path, rename=safe_name, first_line=first_line)
+    return read_csv_text(spark, path, rename=safe_name, first_line=first_line, encoding=encoding)

@@ -15,34 +15,42 @@ from tablewright.operators.reshape import literal_rows
 from tablewright.sources import filesystem
 from tablewright.workspace import stash
 
-# Marker files that complete a version: it holds either the whole table or only changed rows.
-SNAPSHOT, CHANGES = "_is_snapshot", "_is_changes"
+# Marker files that complete a version. It holds the whole table, only its own changes, or all since an earlier version.
+SNAPSHOT, CHANGES, CHANGES_SINCE = "_is_snapshot", "_is_changes", "_is_changes_since_"
 
-PART = "part"
-MAX_PARTS = 256
+CLUSTER = "_cluster"
+# Parquet skips or reads this many rows at a time.
+ROWS_PER_GROUP = 100_000
+# A lookup names its keys, and its clusters, to Parquet if there are no more than this. The join finds them either way.
+MAX_NAMED_KEYS = 1_000
+MAX_NAMED_CLUSTERS = 20_000
+# How often a row group's Bloom filter claims a key that it lacks.
+FALSE_POSITIVES = 0.05 / MAX_NAMED_KEYS
 
 
 def by_number_range(key: str) -> str:
-    """A ``partition`` that keeps runs of a million consecutive numbers together."""
-    return f"{key} DIV 1000000"
+    """A ``cluster`` of each run of 100,000 consecutive numbers."""
+    return f"{key} DIV 100000"
 
 
 def by_text_range(key: str) -> str:
-    """A ``partition`` that keeps together the texts that differ only in their last six characters."""
-    return f"hash(left({key}, length({key}) - 6))"
+    """A ``cluster`` of the texts that differ only in their last five characters."""
+    return f"hash(left({key}, length({key}) - 5))"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as numbered folders ``version=N`` under ``path``.
+    """One row per key, stored as numbered partitions ``version=N`` under ``path``.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table; a read takes each key's
-    latest row. After ``max_versions`` folders, the next upsert writes a full snapshot. A version counts only once its
-    marker is there, and writing it again replaces it. Versions before the last two snapshots are retired if this
-    object wrote them; what earlier runs left stays.
+    An upsert overwrites only its own partition, with its own rows; a read takes each key's latest row. A version counts
+    only once its marker is there, and writing it again replaces it. When ``max_versions`` are in use, the next upsert
+    takes in the latest ones, as far back as each is at most twice as large as all that follow it. So a large version is
+    rewritten only after changes of half its size, and what is written follows the batches and not the table. Versions
+    that nothing needs any more are retired if this object wrote them; what earlier runs left stays.
 
-    ``partition`` is a SQL expression of the keys that gives a whole number, such as a month or a range of ids. Each
-    version is then cut into up to 256 folders by it, and looking up some keys reads only the folders that hold them.
+    ``cluster`` is a SQL expression of the keys that gives a whole number, such as a month or a range of ids. Rows are
+    then stored in its order, with a Bloom filter of the last key in every row group. A lookup reads only the row groups
+    that hold one of its clusters and may hold one of its keys.
 
     A table is ``append_only`` if no key is ever written twice, and reading it then needs no shuffle.
     """
@@ -53,20 +61,19 @@ class KeyedTable:
     keys: Sequence[str]
     append_only: bool = False
     max_versions: int = 16
-    partition: str | None = None
+    cluster: str | None = None
 
     def last_version(self) -> int | None:
         """The number of the latest complete version."""
-        return max(self._versions_in_use(), default=None)
+        return max(self._complete(), default=None)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they were ``before`` a version; all, or those with a key in ``matching``."""
         versions = self._versions_in_use(before)
-        parts = None
-        if matching is not None and self.partition and versions:
-            parts = [part for (part,) in matching.select(self._part).distinct().collect()]
-        rows = self._stored(versions, parts)
+        rows = self._stored(versions)
         if matching is not None:
+            if self.cluster and versions:
+                rows = rows.where(self._may_match(matching))
             rows = rows.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
         return (self._latest(rows) if len(versions) > 1 else rows).select(*self._columns)
 
@@ -75,17 +82,16 @@ class KeyedTable:
         earlier = self._versions_in_use(before=version)
         if len(earlier) < self.max_versions:
             return self._write(rows, version, CHANGES)
-        changes = stash(rows.select(*self._columns), "changes")
-        both = self._stored(earlier).unionByName(changes.withColumn("version", F.lit(version)))
-        self.replace(self._latest(both), version)
+        changes, taken = stash(rows.select(*self._columns), "changes"), self._worth_merging(earlier)
+        both = self._stored(taken).drop(CLUSTER).unionByName(changes.withColumn("version", F.lit(version)))
+        self._write(self._latest(both), version, f"{CHANGES_SINCE}{taken[0]}")
+        self._retire(earlier, version)
         return changes
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as the whole content of the table from ``version`` on."""
-        still_needed = min(self._versions_in_use(before=version), default=0)
         stored = self._write(rows, version, SNAPSHOT)
-        for old in self._markers(before=still_needed):
-            self._own.remove(self._folder(old))
+        self._retire(self._versions_in_use(before=version), version)
         return stored
 
     def add(self, amounts: DataFrame, version: int) -> DataFrame:
@@ -108,8 +114,34 @@ class KeyedTable:
         return filesystem.OwnFolders(self.spark)
 
     @property
-    def _part(self) -> Column:
-        return F.expr(f"int(pmod(coalesce({self.partition}, 0), {MAX_PARTS}))")
+    def _cluster(self) -> Column:
+        return F.expr(f"bigint(coalesce({self.cluster}, 0)) AS {CLUSTER}")
+
+    def _may_match(self, wanted: DataFrame) -> str:
+        """A condition that Parquet can test against its statistics, dictionaries and Bloom filters."""
+        key = self._struct[self.keys[-1]]
+        spelt = F.hex(F.col(key.name).cast(key.dataType).cast("string"))
+        named = wanted.select(self._cluster, spelt).dropna().distinct().limit(MAX_NAMED_KEYS + 1).collect()
+        conditions = ["true" if named else "false"]
+        if len(named) > MAX_NAMED_KEYS:
+            named = wanted.select(self._cluster).distinct().limit(MAX_NAMED_CLUSTERS + 1).collect()
+        elif named:
+            keys = (f"CAST(string(X'{digits}') AS {key.dataType.simpleString()})" for _, digits in named)
+            conditions.append(f"{key.name} IN ({', '.join(keys)})")
+        if 0 < len(named) <= MAX_NAMED_CLUSTERS:
+            # Versions that were written without a cluster have none to test.
+            conditions.append(f"({CLUSTER} IS NULL OR {CLUSTER} IN ({', '.join({str(row[0]) for row in named})}))")
+        return " AND ".join(conditions)
+
+    def _worth_merging(self, versions: Sequence[int]) -> Sequence[int]:
+        sizes, first = [filesystem.stored_bytes(self.spark, self._folder(each)) for each in versions], len(versions) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return versions[first:]
+
+    def _retire(self, needed_to_repeat: Sequence[int], version: int) -> None:
+        for old in self._complete(before=version).keys() - set(needed_to_repeat):
+            self._own.remove(self._folder(old))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return rows if self.append_only else dedup_by_key(rows, self.keys, "version", keep="last")
@@ -119,33 +151,40 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, marker: str) -> DataFrame:
         self._own.make(self._folder(version))
-        rows = rows.to(self._struct)
-        if self.partition:
-            rows = rows.withColumn(PART, self._part).hint("rebalance", PART)
-        rows.write.parquet(self._folder(version), "overwrite", partitionBy=PART if self.partition else None)
+        rows, layout = rows.to(self._struct), {}
+        if self.cluster:
+            rows = rows.select("*", self._cluster).hint("rebalance", CLUSTER).sortWithinPartitions(CLUSTER, *self.keys)
+            layout = {
+                "parquet.block.row.count.limit": ROWS_PER_GROUP,
+                f"parquet.bloom.filter.enabled#{self.keys[-1]}": True,
+                f"parquet.bloom.filter.fpp#{self.keys[-1]}": FALSE_POSITIVES,
+                # Of several sizes, Parquet keeps the smallest filter that the row group's keys fit.
+                "parquet.bloom.filter.adaptive.enabled": True,
+                f"parquet.bloom.filter.candidates.number#{self.keys[-1]}": 10,
+            }
+        rows.write.options(**layout).parquet(self._folder(version), "overwrite")
         filesystem.touch(self.spark, f"{self._folder(version)}/{marker}")
-        return self._stored([version]).drop("version")
-
-    def _stored(self, versions: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
-        schema, folders = f"{self.schema}, version bigint", list(map(self._folder, versions))
-        if parts is not None:
-            wanted = f"{PART}={{{','.join(map(str, parts))}}}"
-            folders = [found for folder in folders for found in filesystem.matching(self.spark, f"{folder}/{wanted}")]
-        if not folders:
+        return self._stored([version]).select(*self._columns)
+
+    def _stored(self, versions: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, {CLUSTER} bigint, version bigint"
+        if not versions:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(PART)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
 
-    def _markers(self, before: int | None) -> dict[int, str]:
-        """The complete versions with their markers."""
-        markers = {}
+    def _complete(self, before: int | None = None) -> dict[int, float]:
+        """The complete versions, each with the first one whose changes it holds."""
+        since = {}
         for found in filesystem.matching(self.spark, f"{self.path}/version=*/_is_*"):
             version, marker = found.rsplit("version=", 1)[1].split("/")
             if before is None or int(version) < before:
-                markers[int(version)] = marker
-        return markers
+                since[int(version)] = float({SNAPSHOT: "-inf", CHANGES: version}.get(marker, marker.rpartition("_")[2]))
+        return since
 
     def _versions_in_use(self, before: int | None = None) -> list[int]:
-        """The complete versions from the latest snapshot on."""
-        markers = self._markers(before)
-        start = max((version for version, marker in markers.items() if marker == SNAPSHOT), default=0)
-        return sorted(version for version in markers if version >= start)
+        """The complete versions that no later one has taken in, oldest first."""
+        since, in_use = self._complete(before), []
+        for version in sorted(since, reverse=True):
+            if not in_use or version < since[in_use[0]]:
+                in_use.insert(0, version)
+        return in_use

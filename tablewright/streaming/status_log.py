@@ -16,10 +16,13 @@ from tablewright.operators.aggregates import first_event
 from tablewright.operators.joins import lookup
 from tablewright.plans.debt.tables import DebtTables, rename_log
 from tablewright.sources.deliveries import Inbox
-from tablewright.sources.keyed_table import MAX_PARTS, KeyedTable, by_number_range
+from tablewright.sources.keyed_table import KeyedTable, by_number_range
 from tablewright.streaming.runner import replay, start
 from tablewright.workspace import stash, together
 
+# The most ranges of case ids that a batch names to the scan of the cases.
+MAX_ID_RANGES = 256
+
 
 def cases_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``track_cases`` keeps."""
@@ -52,7 +55,7 @@ def _agency_totals(spark: SparkSession, output: str) -> KeyedTable:
 
 def _near_cases_of(rows: DataFrame) -> str:
     """A bounded number of id ranges that hold the cases of ``rows``, as a condition by which a scan can skip files."""
-    groups = rows.groupBy(F.expr(f"pmod({by_number_range('case_id')}, {MAX_PARTS})"))
+    groups = rows.groupBy(F.expr(f"pmod(case_id DIV 1000000, {MAX_ID_RANGES})"))
     ranges = groups.agg(F.min("case_id"), F.max("case_id")).collect()
     return " OR ".join(f"(case_id >= {low} AND case_id <= {high})" for _, low, high in ranges) or "false"
 
@@ -65,7 +68,7 @@ def track_closing_times(tables: DebtTables, inbox: Inbox, output: str, every: st
     """
     spark = tables.statuses.sparkSession
     schema = "case_id bigint, days int"
-    spans = KeyedTable(spark, f"{output}/spans", schema, ["case_id"], partition=by_number_range("case_id"))
+    spans = KeyedTable(spark, f"{output}/spans", schema, ["case_id"], cluster=by_number_range("case_id"))
     totals = _agency_totals(spark, output)
 
     def store(entries: DataFrame, batch: int) -> None:
@@ -106,7 +109,7 @@ def count_by_month(tables: DebtTables, inbox: Inbox, output: str, every: str | N
     key = ["month_start", "status_class", "case_id"]
     schema = "month_start date, status_class string, case_id bigint"
     month = "12 * year(month_start) + month(month_start)"
-    counted = KeyedTable(spark, f"{output}/counted", schema, key, append_only=True, partition=month)
+    counted = KeyedTable(spark, f"{output}/counted", schema, key, append_only=True, cluster=month)
     months = monthly_table(spark, output)
 
     def store(entries: DataFrame, batch: int) -> None:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.workspace import settings
 
 MISSING = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None"]
 
@@ -90,3 +93,18 @@ def plain_flag(cell: str | None) -> bool | None:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def file_traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the bytes that Spark has ``read`` from and ``written`` to files in it, shuffles apart."""
+
+    def so_far() -> dict[str, int]:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        return {"read": counters.getLong("bytesRead"), "written": counters.getLong("bytesWritten")}
+
+    before, traffic = so_far(), {}
+    # Vectored reads bypass the counters.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        yield traffic
+    traffic.update({name: total - before[name] for name, total in so_far().items()})

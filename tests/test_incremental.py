@@ -12,7 +12,7 @@ from tablewright.plans.debt.tables import PAID_STATUS, SCHEMAS, DebtTables
 from tablewright.sources import filesystem
 from tablewright.sources.deliveries import Inbox
 from tablewright.streaming import books, complaints, status_log, survey
-from tests.support import assert_same_rows, part_texts, values
+from tests.support import assert_same_rows, file_traffic, part_texts, values
 
 PAID, SUED, OTHER = 1, 2, 3
 
@@ -152,6 +152,24 @@ def test_a_delivery_that_arrives_late_is_still_merged(spark, frame, tmp_path):
     assert_same_rows(fact, [("shared", 30), ("own1", 11), ("own2", 21), ("own3", 31)])
 
 
+def test_forty_small_deliveries_cost_their_own_size_and_not_the_tables(spark, tmp_path):
+    def complaints_with(ids, number):
+        names = "concat('p', id % 3) AS product", "'web' AS submitted_via", "sha2(string(id), 256) AS date_received"
+        return ids.selectExpr(f"id + {number * 10**7} AS line_no", "string(id) AS complaint_id", *names)
+
+    star, first_new, costs = IncrementalStar(spark, str(tmp_path)), 4 * 10**6, []
+    star.merge(complaints_with(spark.range(10**6, first_new), 0), 0)
+    size = filesystem.stored_bytes(spark, star.fact.path)
+    for number in range(1, 41):
+        one_old_and_new_ones = f"IF(id = 0, {10**6 + number * 70_001}, {first_new + 100 * number} + id) AS id"
+        with file_traffic(spark) as traffic:
+            star.merge(complaints_with(spark.range(0, 100, 1, 1).selectExpr(one_old_and_new_ones), number), number)
+        costs.append(traffic)
+    # A corrected complaint is looked up in its row group, which is one of thirty.
+    assert max(cost["read"] for cost in costs) < size / 10 and max(cost["written"] for cost in costs) < size / 500
+    assert sum(values(star.counts.read())) == star.fact.read().count() == 3 * 10**6 + 40 * 99
+
+
 def test_an_empty_catalog_is_rejected_once(spark, tmp_path):
     inbox, output = Inbox.of_documents(str(tmp_path / "inbox")), str(tmp_path / "out")
     (tmp_path / "inbox").mkdir()

@@ -12,12 +12,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tablewright.sources import csv_files, json_files, text_files, xml_files
+from tablewright.sources import csv_files, filesystem, json_files, text_files, xml_files
 from tablewright.sources.databases import Database
 from tablewright.sources.keyed_table import KeyedTable, by_number_range
 from tablewright.sources.tables import Warehouse, read_table
 from tablewright.workspace import settings
-from tests.support import assert_same_rows, part_texts, values
+from tests.support import assert_same_rows, file_traffic, part_texts, values
 
 
 def _awkward_texts(alphabet, count=400):
@@ -191,15 +191,34 @@ def test_a_version_without_its_marker_is_invisible(spark, frame, out):
     assert_same_rows(table.read(), [(1, 3)])
 
 
-def test_a_lookup_reads_only_the_parts_that_hold_its_keys(spark, frame, out):
-    table = KeyedTable(spark, out, "k bigint, v bigint", ["k"], partition=by_number_range("k"))
-    for version in range(2):
-        table.upsert(spark.range(0, 10**7, 10**5).selectExpr("id AS k", f"{version}L AS v"), version)
+def test_a_lookup_reads_only_the_row_groups_that_hold_its_keys(spark, frame, out):
+    table = KeyedTable(spark, out, "k bigint, v bigint, note string", ["k"], cluster=by_number_range("k"))
+    for version, step in enumerate((2, 10**5)):
+        rows = spark.range(0, 4 * 10**6, step).selectExpr("id AS k", f"{version}L AS v", "md5(string(id)) AS note")
+        table.upsert(rows, version)
     table.upsert(frame(table.schema), 2)
-    found = table.read(matching=frame("k bigint", 3 * 10**6, 99 * 10**6))
-    assert_same_rows(found, [(3 * 10**6, 1)])
-    assert {name.split("/")[-2] for name in found.inputFiles()} == {"part=3"} and table.read().count() == 100
-    assert table.read(matching=frame("k bigint")).isEmpty()
+    size = filesystem.stored_bytes(spark, out)
+
+    def share_read(wanted, expected):
+        with file_traffic(spark) as traffic:
+            assert sorted(row[:2] for row in table.read(matching=wanted.toDF("k")).collect()) == expected
+        return traffic["read"] / size
+
+    assert 0.02 < share_read(frame("k bigint", 3 * 10**6, 99 * 10**6, None), [(3 * 10**6, 1)]) < 0.15
+    # Absent keys in every cluster cost only the Bloom filters, and too many keys to name only their cluster.
+    assert share_read(spark.range(1, 4 * 10**6, 50_000), []) < 0.2
+    assert share_read(spark.range(2, 4_000), [(k, 0) for k in range(2, 4_000, 2)]) < 0.15
+    assert table.read().count() == 2 * 10**6 and table.read(matching=frame("k bigint")).isEmpty()
+
+
+def test_small_versions_are_merged_without_rewriting_a_large_one(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k bigint, v bigint", ["k"], max_versions=3)
+    table.upsert(spark.range(50_000).selectExpr("id AS k", "0L AS v"), 0)
+    for version in (1, 2, 3, 3, 4, 5):
+        table.upsert(frame(table.schema, (version, version), (0, version)), version)
+    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["0", "3", "4", "5"]
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"version=0", "version=5"}
+    assert_same_rows(table.read().where("v > 0"), [(0, 5), *((n, n) for n in range(1, 6))])
 
 
 def test_a_writer_retires_only_its_own_superseded_versions(spark, frame, tmp_path):
