@@ -1,58 +1,218 @@
-"""Splitting whole documents into records, without letting one broken document stop the rest."""
+"""Splitting documents of any size into records, without letting one broken document stop the rest.
+
+A document is parsed as a stream, so a task holds a few megabytes of it however long it is. Whether it is well-formed is
+known only at its end, so records are stored as they come and each document's verdict is applied to them afterwards.
+
+A large file is also shared between tasks. Each of its blocks guesses a place at which a record starts, and the *piece*
+between two such cuts is made a document of its own by an opening and a closing. The guesses need not be trusted: a
+piece is well-formed only if the cut at its end was right, so the first piece vouches for the second, and so on. A piece
+that fails at its closing is parsed again together with the following ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import islice
-from typing import Any
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from itertools import count
+from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tablewright.workspace import spread
+from tablewright.operators.joins import lookup
+from tablewright.operators.reshape import stack
+from tablewright.sources.file_ranges import Range, examine, file_blocks, in_batches, read_chunks, task_bytes
+from tablewright.workspace import observed, spread, stash
+
+# What is read to find a document's frame or a cut, and what a parser is given at a time.
+LOOK_BYTES = 1 << 20
+NO_CONTENT = "the file has no content"
+
+_OUTCOME = "n_records long, n_void long, error string, at_closing boolean"
+
+
+class Frame(NamedTuple):
+    """The bytes before and after a piece that make it a document, and how to guess a cut in some bytes of it."""
+
+    opening: bytes
+    closing: bytes
+    find_cut: Callable[[bytes], int | None]
+
+
+class DocumentFormat(Protocol):
+    """How documents of one kind become records with some ``fields``, which are given by name and type."""
+
+    fields: Mapping[str, str]
+
+    def records(self, chunks: Iterable[bytes | str], framed: bool = False) -> Iterator[dict[str, Any] | None]:
+        """The records of a document, in order. None voids those so far, and ``ValueError`` rejects the document.
+
+        ``framed`` says that the chunks end in the closing of a ``Frame``.
+        """
 
-RECORDS_PER_BATCH = 2_000
+    def frame(self, head: bytes) -> Frame | None:
+        """The frame for pieces of a document that begins with ``head``, unless it cannot be cut."""
 
 
-def split_documents(
-    files: DataFrame, parse: Callable[[str | bytes], list[dict[str, Any]]], fields: Mapping[str, str]
-) -> DataFrame:
-    """Parse each ``body`` once, in the task that reads it, into ``file_id``, ``record_no``, ``error`` and ``fields``.
+def split_documents(files: DataFrame, kind: DocumentFormat) -> DataFrame:
+    """Parse each document into rows of ``file_id``, ``record_no`` from 1, ``error`` and the fields of its ``kind``.
 
-    ``parse`` returns a document's records, or raises ``ValueError`` to reject it whole. A document without records
-    gives one row with a null ``record_no``, and the reason as ``error`` if it was rejected.
+    ``files`` either holds the documents, as ``file_id`` and ``body``, or comes from ``list_documents`` and only names
+    them. A document without records gives one row with a null ``record_no``. So does one that is rejected, whatever
+    intact records it has, with the reason as ``error``.
     """
+    return _split_bodies(files, kind) if "body" in files.columns else _split_files(files, kind)
+
+
+def accepted_records(split: DataFrame) -> DataFrame:
+    """The records among the rows of ``split_documents``."""
+    return split.where("record_no IS NOT NULL").drop("error")
+
+
+def rejected_files(split: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``error`` of each document that ``split_documents`` rejected."""
+    return split.where("error IS NOT NULL").select("file_id", "error")
+
+
+def _field_types(kind: DocumentFormat) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in kind.fields.items())
+
+
+def _split_bodies(files: DataFrame, kind: DocumentFormat) -> DataFrame:
+    """A body is in memory already, so its records wait there for the verdict and nothing has to be stored."""
     identity = StructField("file_id", files.schema["file_id"].dataType)
-    types = {"record_no": "int", "error": "string", **fields}
-    schema = StructType([identity, *StructType.fromDDL(", ".join(f"{name} {types[name]}" for name in types))])
+    schema = StructType([identity, *StructType.fromDDL(f"record_no int, error string, {_field_types(kind)}")])
     arrow_schema = to_arrow_schema(schema)
 
     def rows_of(file_id: Any, body: str | bytes | None) -> list[dict[str, Any]]:
         if body is None:
-            return [{"file_id": file_id, "error": "the file has no content"}]
+            return [{"file_id": file_id, "error": NO_CONTENT}]
+        rows = []
         try:
-            records = parse(body)
+            for record in kind.records([body]):
+                if record is None:
+                    rows.clear()
+                else:
+                    rows.append({"file_id": file_id, "record_no": len(rows) + 1, **record})
         except (ValueError, RecursionError) as problem:
             return [{"file_id": file_id, "error": str(problem)}]
-        numbered = [{"file_id": file_id, "record_no": number, **record} for number, record in enumerate(records, 1)]
-        return numbered or [{"file_id": file_id}]
+        return rows or [{"file_id": file_id}]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (pair for batch in batches for pair in zip(*batch.columns))
         rows = (row for file_id, body in documents for row in rows_of(file_id.as_py(), body.as_py()))
-        while chunk := list(islice(rows, RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        return in_batches(rows, arrow_schema)
 
     return spread(files.select("file_id", "body")).mapInArrow(split, schema)
 
 
-def accepted_records(split: DataFrame) -> DataFrame:
-    """The records among the rows of ``split_documents``."""
-    return split.where("record_no IS NOT NULL").drop("error")
+def _split_files(files: DataFrame, kind: DocumentFormat) -> DataFrame:
+    listed, seen = observed(files.selectExpr("file_id AS file", "length"), stash, size=F.sum("length"))
+    total = seen["size"] or 1
+    tasks = math.ceil(total / task_bytes(files.sparkSession, total))
+    schema = f"piece long, place long, {_OUTCOME}, {_field_types(kind)}"
 
+    cuts = examine(file_blocks(listed, total=total), partial(_guess_cut, kind=kind), "file string, start long")
+    pieces, settled, records = cuts.withColumn("end", F.lead("start").over(_in_order())), [], []
+    for attempt in count():
+        numbered = stash(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+        parsed = stash(examine(numbered.repartition(tasks), partial(_parse_piece, kind=kind), schema), "records")
+        parsed = parsed.withColumn("attempt", F.lit(attempt))
+        records.append(parsed.where("place IS NOT NULL").select("attempt", "piece", "place", *kind.fields))
 
-def rejected_files(split: DataFrame) -> DataFrame:
-    """The ``file_id`` and ``error`` of each document that ``split_documents`` rejected."""
-    return split.where("error IS NOT NULL").select("file_id", "error")
+        # Only a file's first failure means anything: all cuts before it have been vouched for.
+        fresh = numbered.join(parsed.where("place IS NULL").drop("place", *kind.fields), "piece")
+        outcomes = stack([*settled, fresh]).withColumn("in_doubt", _first_in_file("at_closing"))
+        outcomes, seen = observed(outcomes, stash, in_doubt=F.count_if("in_doubt"))
+        if not seen["in_doubt"]:
+            return _with_verdicts(stack(records), outcomes)
+        pieces, kept = _unite_doubtful(outcomes, following=4**attempt)
+        settled = [kept.select(fresh.columns)]
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("file").orderBy("start")
+
+
+def _first_in_file(name: str) -> Column:
+    whole = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.first(name, ignorenulls=True).over(whole)
+
+
+def _unite_doubtful(outcomes: DataFrame, following: int) -> tuple[DataFrame, DataFrame]:
+    """New pieces, each a failed one of a file in doubt with those ``following`` it, and the outcomes of all others."""
+    marked = outcomes.withColumn("swallowed", F.count("error").over(_in_order().rowsBetween(-following, -1)) > 0)
+    marked = marked.withColumn("run", F.count_if(~F.col("swallowed")).over(_in_order()))
+    again = F.expr("(in_doubt AND (swallowed OR error IS NOT NULL)) IS TRUE")
+    united = marked.where(again).groupBy("file", "run").agg(F.min("start"), F.max_by("end", "start"))
+    return united.drop("run").toDF("file", "start", "end"), marked.where(~again)
+
+
+def _with_verdicts(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The records of the pieces that count, numbered through their files, and a row for each file without any."""
+    in_file = Window.partitionBy("file")
+    placed = outcomes.withColumn("before", F.sum("n_records").over(_in_order()) - F.col("n_records"))
+    void = F.coalesce(F.max(F.col("before") + F.col("n_void")).over(in_file), F.lit(0))
+    verdicts = placed.select(
+        F.col("file").alias("file_id"),
+        "start",
+        "attempt",
+        "piece",
+        _first_in_file("error").alias("error"),
+        (F.col("before") - void).alias("shift"),
+        (F.sum("n_records").over(in_file) - void).alias("n_records"),
+    )
+    verdicts = stash(verdicts, "verdicts")
+    fields = records.drop("attempt", "piece", "place").columns
+    accepted = lookup(records, verdicts.where("error IS NULL"), ["attempt", "piece"])
+    accepted = accepted.select("file_id", F.expr("place + shift AS record_no"), "error", *fields)
+    others = verdicts.where("start = 0 AND (error IS NOT NULL OR n_records = 0)").select("file_id", "error")
+    return stack([accepted.where("record_no > 0"), others])
+
+
+def _frame_of(file: str, kind: DocumentFormat) -> Frame | None:
+    return kind.frame(b"".join(read_chunks(file, 0, LOOK_BYTES)))
+
+
+def _guess_cut(block: Range, kind: DocumentFormat) -> Iterator[dict]:
+    if block.start == 0:
+        yield {"file": block.file, "start": 0}
+    elif frame := _frame_of(block.file, kind):
+        end = min(block.start + LOOK_BYTES, block.end or block.length)
+        if (cut := frame.find_cut(b"".join(read_chunks(block.file, block.start, end)))) is not None:
+            yield {"file": block.file, "start": block.start + cut}
+
+
+def _parse_piece(piece: Range, kind: DocumentFormat) -> Iterator[dict]:
+    """A row for each record with its ``place`` in the piece, and a last one without a place that says how it went."""
+    frame = _frame_of(piece.file, kind) if piece.start or piece.end else None
+    outcome, at_closing = {"piece": piece.piece, "n_records": 0}, False
+
+    def chunks() -> Iterator[bytes]:
+        nonlocal at_closing
+        if piece.start:
+            yield frame.opening
+        chunk = None
+        for chunk in read_chunks(piece.file, piece.start, piece.end, LOOK_BYTES):
+            yield chunk
+        if chunk is None:
+            raise ValueError(NO_CONTENT)
+        if piece.end:
+            at_closing = True
+            yield frame.closing
+
+    try:
+        for record in kind.records(chunks(), framed=bool(piece.end)):
+            if record is None:
+                outcome["n_void"] = outcome["n_records"]
+            else:
+                outcome["n_records"] += 1
+                yield {"piece": piece.piece, "place": outcome["n_records"], **record}
+    except (ValueError, RecursionError) as problem:
+        origin = f", counting from about byte {piece.start}" if piece.start else ""
+        outcome |= {"error": f"{problem}{origin}", "at_closing": at_closing}
+    yield outcome

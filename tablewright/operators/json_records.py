@@ -1,12 +1,11 @@
 """Records from JSON documents that share no schema.
 
 Spark's JSON reader needs one type per key, and its variant type rewrites numbers and refuses repeated keys. To keep
-each value as it was written, documents are tokenized by the standard parser within the tasks.
+each value as it was written, records are decoded one at a time by the standard parser within the tasks.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -20,6 +19,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 from tablewright.functions.markup import REPLACEMENT_CHARACTER, xml_name, xml_text
 from tablewright.operators.documents import split_documents
 from tablewright.operators.joins import lookup
+from tablewright.operators.json_stream import JsonRecords, Number
 from tablewright.operators.ordering import row_ids
 
 _WHOLE_NUMBER = re.compile(r"-?\d{1,19}")
@@ -33,29 +33,17 @@ class View(NamedTuple):
     derive: Callable[[dict[str, Any]], Any]
 
 
-class _Number(str):
-    """A JSON number as it was written."""
-
-
-def parse_json_files(files: DataFrame, envelope: str, views: Mapping[str, View]) -> DataFrame:
+def parse_json_files(files: DataFrame, envelope: str | None, views: Mapping[str, View]) -> DataFrame:
     """``split_documents`` for JSON, with one column per view.
 
     A document is an array of objects, or an object with such an array under the key ``envelope``; anything else is
     rejected. Of a repeated key, the last counts.
     """
 
-    def parse(body: str | bytes) -> list[dict[str, Any]]:
-        document = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-        records = document.get(envelope) if isinstance(document, dict) else document
-        if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
-            raise ValueError(f"expected an array of objects, at the top or under the key {envelope}")
-        return [{name: view.derive(record) for name, view in views.items()} for record in records]
-
-    return split_documents(files, parse, {name: view.data_type for name, view in views.items()})
-
+    def read(record: dict[str, Any], _: str) -> dict[str, Any]:
+        return {name: view.derive(record) for name, view in views.items()}
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    return split_documents(files, JsonRecords(envelope, {name: view.data_type for name, view in views.items()}, read))
 
 
 def _scalar_text(value: str | bool | None) -> str | None:
@@ -88,7 +76,7 @@ def _as_string(value: Any) -> str | None:
 
 
 def _as_integer(value: Any) -> int | None:
-    whole = isinstance(value, _Number) and _WHOLE_NUMBER.fullmatch(value)
+    whole = isinstance(value, Number) and _WHOLE_NUMBER.fullmatch(value)
     return int(value) if whole and -(2**63) <= int(value) < 2**63 else None
 
 

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import chain
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
 
 from tablewright.functions.text import WHITE_SPACE
 from tablewright.operators.documents import split_documents
+from tablewright.operators.json_records import leaves_view
+from tablewright.operators.xml_stream import XmlRecords
 
 
 class XmlField(NamedTuple):
@@ -44,11 +46,30 @@ def extract_xml_fields(files: DataFrame, row_tag: str, fields: Mapping[str, XmlF
             values[name] = record.attrib.get(field.attribute) or next(texts, "")
         return values
 
-    def parse(body: str | bytes) -> list[dict[str, str]]:
-        try:
-            root = ElementTree.fromstring(body)
-        except (ElementTree.ParseError, LookupError) as problem:
-            raise ValueError(f"not well-formed XML: {problem}") from problem
-        return [read(root)] if root.tag.lower() == row_tag.lower() else list(map(read, root.iter(row_tag)))
+    return split_documents(files, XmlRecords(row_tag, dict.fromkeys(fields, "string"), read))
 
-    return split_documents(files, parse, dict.fromkeys(fields, "string"))
+
+def xml_leaves(files: DataFrame, row_tag: str) -> DataFrame:
+    """``split_documents`` for XML, with all texts of a record, untrimmed, in the map ``leaves``.
+
+    A path is made of tags, such as ``details.price``. Repeated tags are numbered from 0, an attribute is ``@NAME``, and
+    the leading text of an element with attributes or children is ``#text``. An empty element is null.
+    """
+    view = leaves_view()
+
+    def read(record: ElementTree.Element) -> dict[str, Any]:
+        members = _nested(record)
+        return {"leaves": view.derive({"#text": members} if isinstance(members, str) else members or {})}
+
+    return split_documents(files, XmlRecords(row_tag, {"leaves": view.data_type}, read))
+
+
+def _nested(element: ElementTree.Element) -> dict[str, Any] | str | None:
+    if not len(element) and not element.keys():
+        return element.text
+    members = {f"@{name}": [value] for name, value in element.items()}
+    if element.text and not (len(element) and element.text.isspace()):
+        members["#text"] = [element.text]
+    for child in element:
+        members.setdefault(child.tag, []).append(_nested(child))
+    return {name: values if len(values) > 1 else values[0] for name, values in members.items()}

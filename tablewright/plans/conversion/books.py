@@ -26,7 +26,7 @@ DISPLAY_NAMES = ("Id", "Título", "Autor", "Género", "Precio", "Fecha de public
 
 
 def parse_catalogs(files: DataFrame) -> DataFrame:
-    """The books and the rejections among XML files that each have a ``file_id`` and a ``body``."""
+    """The books and the rejections among the XML documents that ``files`` holds or names."""
     return extract_xml_fields(files, "book", FIELDS)
 
 

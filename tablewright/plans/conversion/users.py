@@ -46,7 +46,7 @@ def _parse(files: DataFrame, views: Mapping[str, View]) -> DataFrame:
 def convert_users(files: DataFrame, output: str) -> DataFrame:
     """Replace the six ``users`` exports and ``rejected.csv`` in ``output``, and return the selected fields, flat.
 
-    ``files`` has a ``file_id`` and a ``body`` per JSON file, and each is parsed once for all outputs.
+    ``files`` holds or names the JSON documents, as for ``split_documents``. Each is parsed once for all outputs.
     """
     parsed = _parse(files, {"fields": fields_view(SHAPE), "leaves": leaves_view(), "xml": xml_view(RECORD, INDENT)})
     records, exports = accepted_records(parsed), Exports(output, ENVELOPE, RECORD)

@@ -11,10 +11,11 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tablewright.functions.markup import json_safe
 from tablewright.functions.names import column
 from tablewright.operators.aggregates import collect_ordered
+from tablewright.operators.documents import split_documents
+from tablewright.operators.json_stream import JsonRecords
 from tablewright.operators.ordering import place_in_partition
 from tablewright.operators.reshape import stack
-from tablewright.sources import filesystem
-from tablewright.sources.text_files import ONE_FILE_PER_TASK, write_framed, write_text
+from tablewright.sources.text_files import ONE_FILE_PER_TASK, list_documents, write_framed, write_text
 
 LAYOUTS = ("lines", "compact", "indented")
 
@@ -71,15 +72,16 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str, layout:
 
 
 def read_json_records(spark: SparkSession, path: str, key: str, schema: StructType | str) -> DataFrame:
-    """The records of files that each hold an array of objects, at the top or under ``key``.
+    """The records of files, of any size, that each hold an array of objects, at the top or under ``key``.
 
-    Reading fails on a file of any other shape. To set such files aside instead, or to do without a schema, see
-    ``parse_json_files``.
+    Reading fails on a file of any other shape, and on a record that does not fit ``schema``. To set such files aside
+    instead, or to do without a schema, see ``parse_json_files``.
     """
-    filesystem.require(spark, path)
-    problem = F.raise_error(F.concat(F.lit("No array of records in "), F.col("_metadata.file_path")))
-    found = json_records(F.col("value"), key, schema, "FAILFAST")
-    return spark.read.text(path, wholetext=True).select(F.inline(F.coalesce(found, problem)))
+    as_written = JsonRecords(key, {"text": "string"}, lambda _, text: {"text": text})
+    problem = F.raise_error(F.format_string("No array of records in %s: %s", "file_id", "error"))
+    record = F.when(F.col("error").isNull(), F.from_json("text", schema, {"mode": "FAILFAST"})).otherwise(problem)
+    rows = split_documents(list_documents(spark, path), as_written).where("text IS NOT NULL OR error IS NOT NULL")
+    return rows.select(F.inline(F.array(record)))
 
 
 def json_records(text: Column, key: str, schema: StructType | str, mode: str = "PERMISSIVE") -> Column:

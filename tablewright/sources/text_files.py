@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import Order
 from tablewright.sources import filesystem
+from tablewright.sources.file_ranges import list_files
 from tablewright.workspace import scratch_folder
 
 # Most JSON and XML readers hold a whole document in memory, so no document gets more records than this.
@@ -71,6 +72,12 @@ def write_framed(
     framed.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).text(path)
 
 
+def list_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file, of any size: its path as ``file_id``, and its ``length``. None is opened."""
+    filled = list_files(spark, path).toDF("file_id", "length")
+    return filled.union(empty_documents(spark, path).selectExpr("file_id", "0L"))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: its path as ``file_id``, and as ``body`` its bytes for a parser to decode, null if none."""
     filesystem.require(spark, path)
