@@ -14,7 +14,7 @@ from tablewright.functions.cells import present, to_boolean, to_number
 from tablewright.functions.dates import DATE_LAYOUTS, bare_date_text, best_reading, date_readings, guess_date, to_date
 from tablewright.functions.names import quoted
 from tablewright.operators.joins import lookup, measured
-from tablewright.operators.reshape import for_every_column, map_columns, melt, scan_cells
+from tablewright.operators.reshape import for_every_column, map_columns, melt, scan_cells, stack
 from tablewright.workspace import stash
 
 MIN_RATIO = 0.8
@@ -31,13 +31,29 @@ def _read_date(cell: Column, layout: str) -> Column:
     return guess_date(cell) if layout == MIXED_LAYOUT else to_date(cell, layout)
 
 
-def _stand_in(cell: Column, tokens: Collection[str]) -> Column:
+def _stand_in(cell: Column, tokens: Collection[str], keep_numbers: bool = False) -> Column:
     """A short text that gets the same votes as ``cell``. A long cell can only be a token, a number or free text."""
     is_number = to_number(cell, decimal_comma=True).isNotNull()
-    long = F.when(cell.isin(*tokens), cell).when(~is_number, "text").when(cell.contains(","), "2,5").otherwise("2.5")
+    number = cell if keep_numbers else F.when(cell.contains(","), "2,5").otherwise("2.5")
+    long = F.when(cell.isin(*tokens), cell).when(~is_number, "text").otherwise(number)
     return F.when(F.octet_length(cell) > _LONGEST_DATE, long).otherwise(cell)
 
 
+def count_texts(
+    rows: DataFrame,
+    columns: Sequence[str],
+    mixed_dates: bool = False,
+    tokens: Collection[str] = (),
+    keep_numbers: bool = False,
+) -> DataFrame:
+    """The ``count`` of each ``value`` in each ``column_name``, which is all that ``infer_types`` needs of a table.
+
+    Long texts are replaced by a stand-in, except for numbers with ``keep_numbers`` and for all with ``mixed_dates``.
+    """
+    text = F.col("value") if mixed_dates else _stand_in(F.col("value"), tokens, keep_numbers)
+    return scan_cells(rows, columns).groupBy("column_name", text.alias("value")).count()
+
+
 def _votes(condition: str) -> Column:
     """The number of cells, among counted texts, that meet a condition."""
     return F.expr(f"sum(IF({condition}, count, 0))")
@@ -55,6 +71,7 @@ def infer_types(
     count_missing: bool = True,
     mixed_dates: bool = False,
     tokens: Collection[str] = (),
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per text column with its ``kind`` and the votes behind it, from one scan.
 
@@ -68,12 +85,11 @@ def infer_types(
 
     Missing cells count against the ratio unless ``count_missing`` is false. ``mixed_dates`` adds a last layout that
     guesses each value's form. ``n_typed`` is the number of cells that survive the cast, and ``n_tokens`` the number
-    that equal one of ``tokens``.
+    that equal one of ``tokens``. A caller that has the ``texts`` of ``count_texts`` already is spared the scan.
     """
     cell = F.col("value")
     layouts = [*DATE_LAYOUTS, MIXED_LAYOUT] if mixed_dates else list(DATE_LAYOUTS)
-    text = (cell if mixed_dates else _stand_in(cell, tokens)).alias("value")
-    texts = scan_cells(rows, columns).groupBy("column_name", text).count()
+    texts = count_texts(rows, columns, mixed_dates, tokens) if texts is None else texts
     readings = texts.select(
         "column_name",
         "count",
@@ -147,17 +163,22 @@ def infer_numeric_strict(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return map_columns(rows, [name for name in columns if name not in text], to_number)
 
 
-def parse_dates(rows: DataFrame, columns: Sequence[str], min_ratio: float = MIN_RATIO) -> DataFrame:
-    """Turn text columns into dates, each by the first layout that reads ``min_ratio`` of all its rows.
-
-    Cells that do not fit their column's layout become null, and so does a whole column that no layout fits.
-    """
+def date_layouts(rows: DataFrame, columns: Sequence[str], min_ratio: float = MIN_RATIO) -> dict[str, str]:
+    """For each text column that has one, the first layout that reads ``min_ratio`` of all its rows."""
     cell = F.col("value")
     short = F.when(F.octet_length(cell) <= _LONGEST_DATE, cell).alias("value")
     texts = scan_cells(rows, columns).groupBy("column_name", short).count()
     dates = texts.withColumns({layout: to_date(cell, layout) for layout in DATE_LAYOUTS})
     layout = _first_layout(DATE_LAYOUTS, F.lit(Decimal(str(min_ratio))) * _votes("true"))
-    layouts = dict(dates.groupBy("column_name").agg(layout).collect())
+    return {name: found for name, found in dates.groupBy("column_name").agg(layout).collect() if found}
+
+
+def parse_dates(rows: DataFrame, columns: Sequence[str], min_ratio: float = MIN_RATIO) -> DataFrame:
+    """Turn text columns into dates, each by the first layout that reads ``min_ratio`` of all its rows.
+
+    Cells that do not fit their column's layout become null, and so does a whole column that no layout fits.
+    """
+    layouts = date_layouts(rows, columns, min_ratio)
     return rows.withColumns(
         {
             name: to_date(F.col(quoted(name)), layouts[name]) if layouts.get(name) else F.lit(None).cast("date")
@@ -190,3 +211,23 @@ def guess_dates(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
         (day_first != month_first).alias("ambiguous"),
     )
     return lookup(cells, measured(guesses), ["column_name", "text"], "left").fillna(False, "ambiguous")
+
+
+def recover_dates(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str], min_ratio: float = MIN_RATIO
+) -> DataFrame:
+    """One row per cell with its ``date``, read by its column's ``layout`` or, where none prevails, ``guessed``.
+
+    ``is_date_column`` says whether ``min_ratio`` of the column's rows have a date and all its dates are in plausible
+    years. The dates are given either way.
+    """
+    layouts, parts = date_layouts(rows, columns, min_ratio), []
+    for name, layout in layouts.items():
+        read = {"layout": F.lit(layout), "date": to_date(F.col("value"), layout)}
+        parts.append(melt(rows, [name], keep).withColumns(read))
+    if mixed := [name for name in columns if name not in layouts]:
+        parts.append(guess_dates(rows, mixed, keep).withColumn("layout", F.lit("guessed")))
+    cells = stash(stack(part.select(*keep, "column_name", "layout", "date") for part in parts), "dates")
+    enough = F.count("date") >= F.lit(Decimal(str(min_ratio))) * F.count("*")
+    verdicts = cells.groupBy("column_name").agg(enough & F.every(F.year("date").between(*PLAUSIBLE_YEARS))).collect()
+    return cells.withColumn("is_date_column", F.col("column_name").isin([name for name, holds in verdicts if holds]))

@@ -11,24 +11,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.cells import MISSING_MARKERS
+from tablewright.functions.cells import MISSING_MARKERS, to_number
 from tablewright.functions.names import quoted, standard_name
 from tablewright.operators.cleaning import (
     GENDER_SYNONYMS,
     MAX_NULL_SHARE,
     dedup_rows,
-    impute_median,
+    fill_nulls,
     normalize_categories,
     normalize_nulls,
 )
 from tablewright.operators.columns import require_columns, text_columns
-from tablewright.operators.inference import MIN_RATIO, cast_columns, infer_types
+from tablewright.operators.distribution import Distribution
+from tablewright.operators.inference import MIN_RATIO, cast_columns, count_texts, infer_types
 from tablewright.operators.outliers import FENCE_FACTOR, cap_iqr
-from tablewright.operators.profiling import null_profile
 from tablewright.operators.reshape import literal_rows, melt, stack
 from tablewright.sources.csv_files import LINE, read_csv_text, write_csv
+from tablewright.sources.csv_records import UTF8
 from tablewright.sources.tables import write_parquet
-from tablewright.workspace import columnar, spread, stash, step, together
+from tablewright.workspace import columnar, observed, spread, stash, step, together
 
 logger = logging.getLogger(__name__)
 
@@ -99,11 +100,14 @@ def audit_stages(spark: SparkSession, stages: Sequence[Stage]) -> DataFrame:
 def type_and_deduplicate(raw: DataFrame, keys: Sequence[str], rules: CleaningRules = CleaningRules()) -> CleanTable:
     """The first part of ``clean_table``: every step that can change which rows, columns and nulls there are.
 
-    The votes that decide the types also tell each column's nulls, so sparse columns are never cast or stored.
+    The table is read twice. The first pass counts each column's distinct texts, which decide its type and also tell its
+    nulls and its median, so sparse columns are never cast or stored. The second casts, fills and deduplicates, and the
+    rows and nulls that remain are counted while they are written.
     """
     columns = [name for name in text_columns(raw) if name not in keys]
     options = {"min_ratio": rules.min_ratio, "count_missing": rules.count_missing, "mixed_dates": rules.mixed_dates}
-    types = infer_types(raw, columns, tokens=rules.null_tokens, **options).collect()
+    counted = stash(count_texts(raw, columns, rules.mixed_dates, rules.null_tokens, keep_numbers=True), "texts")
+    types = infer_types(raw, columns, tokens=rules.null_tokens, texts=counted, **options).collect()
     types = {found.column_name: found for found in types}
     n_rows = max((found.n_rows for found in types.values()), default=0)
 
@@ -120,9 +124,10 @@ def type_and_deduplicate(raw: DataFrame, keys: Sequence[str], rules: CleaningRul
     typed = normalize_nulls(typed, (*MISSING_MARKERS, *rules.null_tokens), texts)
 
     numbers = [name for name in dense if kinds[name] == "number"]
-    distinct = stash(dedup_rows(impute_median(typed, numbers), LINE), "distinct")
-    remaining = {found.column_name: found for found in null_profile(distinct).collect()}
-    last = Stage("deduplicated", remaining[LINE].n_rows, {name: remaining[name].n_missing for name in dense})
+    unique = dedup_rows(fill_nulls(typed, _medians(counted, numbers)), LINE)
+    nulls = F.expr(f"array({', '.join(f'count_if({quoted(name)} IS NULL)' for name in dense)})")
+    distinct, written = observed(unique, stash, n_rows=F.count("*"), nulls=nulls)
+    last = Stage("deduplicated", written["n_rows"], dict(zip(dense, written["nulls"])))
 
     earlier = {"read": as_read, "typed": as_typed, "tokens": without_tokens, "sparse": dense, "imputed": filled}
     stages = [Stage(name, n_rows, nulls) for name, nulls in earlier.items()]
@@ -130,6 +135,14 @@ def type_and_deduplicate(raw: DataFrame, keys: Sequence[str], rules: CleaningRul
     return CleanTable(distinct, kinds, [*stages, last, last._replace(name="categories"), last._replace(name="capped")])
 
 
+def _medians(counted: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The exact median of each of ``columns``, from its counted texts instead of the table."""
+    numbers = counted.where(F.col("column_name").isin(*columns))
+    numbers = numbers.withColumn("value", to_number(F.col("value"), decimal_comma=True))
+    found = Distribution.of(numbers, "value", ["column_name"], weight="count").quantiles({"median": 0.5})
+    return dict(found.select("column_name", "median").collect())
+
+
 def clean_table(raw: DataFrame, keys: Sequence[str] = (), rules: CleaningRules = CleaningRules()) -> CleanTable:
     """Clean the text columns of a table that has a ``line_no``. The ``keys`` are only compared, never changed.
 
@@ -143,11 +156,16 @@ def clean_table(raw: DataFrame, keys: Sequence[str] = (), rules: CleaningRules =
 
 
 def clean_csv(
-    spark: SparkSession, source: str, output: str, keys: Sequence[str] = (), rules: CleaningRules = CleaningRules()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    keys: Sequence[str] = (),
+    rules: CleaningRules = CleaningRules(),
+    encoding: str = UTF8,
 ) -> CleanTable:
     """Clean headed CSV files, replacing ``clean.parquet``, ``clean.csv`` and ``audit.csv`` in ``output``."""
     with step(spark):
-        raw = read_csv_text(spark, source, rename=standard_name, first_line=1, markers=())
+        raw = read_csv_text(spark, source, rename=standard_name, first_line=1, markers=(), encoding=encoding)
         require_columns(raw, *keys)
         table = clean_table(columnar(raw), keys, rules)
         stored = write_parquet(table.rows, f"{output}/clean.parquet")

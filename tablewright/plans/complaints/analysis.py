@@ -14,7 +14,7 @@ from tablewright.operators.columns import text_columns
 from tablewright.operators.distribution import Distribution
 from tablewright.operators.encoding import build_dimensions, find_levels, indicator_flags, ordinal_encode, write_one_hot
 from tablewright.operators.headers import name_headers
-from tablewright.operators.inference import guess_dates, parse_dates
+from tablewright.operators.inference import guess_dates, parse_dates, recover_dates
 from tablewright.plans.cleaner import clean_csv
 from tablewright.plans.complaints.source import complaint_columns, complaints_csv, complaints_table
 from tablewright.sources.csv_files import LINE
@@ -67,9 +67,8 @@ def parse_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guess_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the three date columns read by its own form, which recovers those that fit no common layout."""
-    guesses = guess_dates(complaint_columns(spark, data_dir, *DATE_COLUMNS), DATE_COLUMNS, keep=[LINE])
-    return guesses.select(LINE, "column_name", "text", "date", "form", "ambiguous")
+    """The dates typed on complaint forms as the cleaner recovers them, with its verdict on each whole column."""
+    return recover_dates(read_table(spark, data_dir, "complaint_dates"), TYPED_DATE_COLUMNS, keep=[LINE])
 
 
 def hand_typed_dates(spark: SparkSession, data_dir: str) -> DataFrame:

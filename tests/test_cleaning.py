@@ -6,9 +6,16 @@ import pytest
 
 from tablewright.operators import cleaning, columns, inference
 from tablewright.operators.headers import name_headers
-from tablewright.plans.cleaner import CleaningRules, clean_csv, clean_table
-from tablewright.plans.complaints.analysis import guess_free_form_dates, parse_date_columns, standardize_headers
-from tests.support import assert_same_rows, raw_table, read_report, values
+from tablewright.plans.cleaner import CleaningRules, clean_csv, clean_table, type_and_deduplicate
+from tablewright.plans.complaints.analysis import (
+    DATE_COLUMNS,
+    guess_free_form_dates,
+    hand_typed_dates,
+    parse_date_columns,
+    standardize_headers,
+)
+from tablewright.plans.complaints.source import complaint_columns
+from tests.support import assert_same_rows, file_traffic, raw_table, read_report, values
 
 
 def test_headers_are_tidied_and_kept_distinct(frame):
@@ -111,12 +118,39 @@ def test_ambiguous_dates_follow_their_columns_habit(frame, at_any_size):
 def test_guessing_keeps_every_parsed_date_and_recovers_more(spark, larger_data_dir):
     parsed = parse_date_columns(spark, larger_data_dir).collect()
     known = {(row.line_no, name): day for row in parsed for name, day in list(row.asDict().items())[1:] if day}
-    guesses = guess_free_form_dates(spark, larger_data_dir).collect()
+    cells = complaint_columns(spark, larger_data_dir, *DATE_COLUMNS)
+    guesses = inference.guess_dates(cells, DATE_COLUMNS, ["line_no"]).collect()
     guessed = {(row.line_no, row.column_name): row.date for row in guesses}
     assert len(guessed) == 3 * len(parsed)
     assert known.items() < {cell: day for cell, day in guessed.items() if day}.items()
 
 
+def test_a_prevailing_layout_is_used_alone_and_one_early_date_spoils_a_column(frame):
+    ruled, mixed = ["13/1/2020"] * 4 + ["2020-1-13"], ["13/1/2020", "2020-1-13", "13 Jan 2020", "20200113", "NA"]
+    cells = zip(range(5), ruled, mixed, [*mixed[:4], "1899-12-31"], [*mixed[:3], None, "word"])
+    rows = frame("line int, ruled string, mixed string, early string, few string", *cells)
+    found = inference.recover_dates(rows, rows.columns[1:], ["line"]).where("date IS NOT NULL")
+    expected = [("ruled", "day-first", True, 4), ("mixed", "guessed", True, 4)]
+    expected += [("early", "guessed", False, 5), ("few", "guessed", False, 3)]
+    assert_same_rows(found.groupBy("column_name", "layout", "is_date_column").count(), expected)
+
+
+def test_the_hand_typed_columns_have_no_layout_and_so_are_guessed(spark, data_dir):
+    guessed = hand_typed_dates(spark, data_dir).selectExpr("line_no", "column_name", "'guessed'", "date")
+    assert_same_rows(guess_free_form_dates(spark, data_dir).drop("is_date_column"), guessed.collect())
+
+
+def test_types_medians_and_the_audit_take_two_passes_and_none_over_the_result(spark, tmp_path):
+    cells = "concat('t', sha2(string(id), 256)) AS t", "IF(id = 7, NULL, concat(id % 5, '.0000000001')) AS x"
+    raw = spark.range(0, 200_000, 1, 8).selectExpr("id AS line_no", *cells)
+    raw.write.parquet(str(tmp_path / "raw"))
+    with file_traffic(spark) as traffic:
+        table = type_and_deduplicate(spark.read.parquet(str(tmp_path / "raw")), keys=[])
+    assert 1.8 < traffic["read"] / sum(file.stat().st_size for file in (tmp_path / "raw").glob("part-*")) < 2.2
+    assert table.stages[5] == ("deduplicated", 200_000, {"t": 0, "x": 0})
+    assert values(table.rows.where("line_no = 7")) == [2.0000000001]
+
+
 def test_exactly_half_null_is_not_sparse(frame):
     rows = frame("half int, most int", (1, None), (None, None))
     assert cleaning.drop_sparse_columns(rows).columns == ["half"]
