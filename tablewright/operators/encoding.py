@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.dataset import dataset
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, distinct_names
+from tablewright.operators.aggregates import collect_ordered
 from tablewright.operators.joins import lookup, measured
 from tablewright.operators.ordering import number_within, row_ids
 from tablewright.operators.reshape import melt
-from tablewright.workspace import stash
+from tablewright.sources import filesystem
+from tablewright.sources.file_ranges import file_system_of, write_whole
+from tablewright.workspace import scratch_folder, stash
 
 # Spark plans much wider tables only slowly.
 INDICATORS_PER_BLOCK = 500
+ROWS_PER_BLOCK_FILE = 1 << 20
 
 
 def ordinal_encode(rows: DataFrame, name: str, code: str, levels: DataFrame | None = None) -> DataFrame:
@@ -48,20 +60,87 @@ def write_one_hot(
 ) -> list[str]:
     """Write ``rows`` with a boolean ``COLUMN_CODE_LEVEL`` for each of any number of ``levels``; return the paths.
 
-    The table is cut into blocks of ``block_size`` indicators, ``block-N.parquet``, that join on ``key``. The first
-    has the original columns too. Only one block's levels are in memory at a time.
+    The table is cut into blocks of ``block_size`` indicators that join on ``key``. The first has the original columns
+    too and replaces ``indicators.parquet`` in ``folder``; the others lie under it, so that they are replaced with it.
+
+    ``rows`` are read once for all blocks. Each gets the places of its levels, one number per column, and the task that
+    writes it to the first block expands those numbers into the others.
     """
-    numbered, paths = row_ids(levels, ["column_name", "code"], "place"), []
-    for block, start in enumerate(range(0, max(numbered.count(), 1), block_size)):
-        wanted = numbered.where(F.col("place").between(start + 1, start + block_size)).collect()
-        wanted.sort(key=lambda found: found.place)
-        names = distinct_names([*rows.columns, *(f"{each.column_name}_{each.code}_{each.level}" for each in wanted)])
-        flags = [column(found.column_name).eqNullSafe(found.level) for found in wanted]
-        kept = [key] if block else rows.columns
-        paths.append(f"{folder}/block-{block}.parquet")
-        wide = rows.select(*map(column, kept), *flags).toDF(*kept, *names[len(rows.columns) :])
-        wide.write.parquet(paths[-1], "overwrite")
-    return paths
+    numbered, path = row_ids(levels, ["column_name", "code"], "place"), f"{folder}/indicators.parquet"
+    numbered = numbered.withColumn("name", F.concat_ws("_", "column_name", "code", "level"))
+    first, wide = numbered.where(F.col("place") <= block_size).orderBy("place").collect(), rows
+    further = range(1, math.ceil(numbered.count() / block_size))
+    if further:
+        target = filesystem.qualified(rows.sparkSession, path)
+        blocks = _FurtherBlocks(_store_names(numbered, block_size), target, key, rows.columns, block_size)
+        wide = _with_places(rows, numbered).mapInArrow(blocks.pass_through, rows.schema)
+    flags = [column(found.column_name).eqNullSafe(found.level) for found in first]
+    names = distinct_names([*rows.columns, *(found.name for found in first)])
+    wide.select("*", *flags).toDF(*names).write.parquet(path, "overwrite")
+    return [path, *(_block_path(path, block) for block in further)]
+
+
+def _block_path(path: str, block: int) -> str:
+    return f"{path}/_blocks/block-{block}.parquet"
+
+
+def _store_names(numbered: DataFrame, block_size: int) -> str:
+    """Store the column names of each further block where the tasks can read them a few blocks at a time."""
+    spark = numbered.sparkSession
+    folder = filesystem.qualified(spark, scratch_folder(spark, "names"))
+    blocks = numbered.withColumn("block", F.expr(f"(place - 1) DIV {block_size}")).where("block > 0").groupBy("block")
+    blocks.agg(collect_ordered(F.col("name"), ["place"]).alias("names")).write.parquet(folder)
+    return folder
+
+
+def _with_places(rows: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The sparse form of the indicators: after the columns of ``rows``, the place of each encoded column's level."""
+    placed = rows
+    for number, (name,) in enumerate(numbered.select("column_name").distinct().collect()):
+        places = numbered.where(F.col("column_name") == name).select("level", "place").toDF(name, f"_place_{number}")
+        placed = lookup(placed, places, name, "left", keys_from=rows)
+    return placed
+
+
+@dataclass(frozen=True)
+class _FurtherBlocks:
+    """Writes all blocks but the first. A file is named by its task and turn, so a repeated task replaces its own."""
+
+    names_folder: str
+    path: str
+    key: str
+    columns: Sequence[str]
+    block_size: int
+
+    def pass_through(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, turns, width = None, count(), len(self.columns)
+        for batch in batches:
+            yield batch.select(range(width))
+            sparse = pa.table(batch.select([self.columns.index(self.key), *range(width, batch.num_columns)]))
+            held = sparse if held is None else pa.concat_tables([held, sparse]).combine_chunks()
+            while len(held) > ROWS_PER_BLOCK_FILE:
+                self._write(held[:ROWS_PER_BLOCK_FILE], next(turns))
+                held = held[ROWS_PER_BLOCK_FILE:]
+        if held is not None:
+            self._write(held, next(turns))
+
+    def _write(self, sparse: pa.Table, turn: int) -> None:
+        keys, *encoded = sparse.columns
+        places = np.concatenate([own.fill_null(0).to_numpy() for own in encoded])
+        order = np.argsort(places)
+        places, holders = places[order], order % len(keys)
+        system, folder = file_system_of(self.names_folder)
+        for some in dataset(folder, filesystem=system).to_batches(batch_size=16):
+            for block, names in zip(some["block"].to_pylist(), some["names"].to_pylist()):
+                table = {self.key: keys}
+                bounds = np.searchsorted(places, block * self.block_size + 1 + np.arange(len(names) + 1))
+                for name, start, end in zip(distinct_names([*self.columns, *names])[-len(names) :], bounds, bounds[1:]):
+                    flags = np.zeros(len(keys), bool)
+                    flags[holders[start:end]] = True
+                    table[name] = pa.array(flags)
+                file = f"part-{TaskContext.get().partitionId():05}-{turn:03}.parquet"
+                with write_whole(f"{_block_path(self.path, block)}/{file}") as stream:
+                    pq.write_table(pa.table(table), stream)
 
 
 def one_hot(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> tuple[DataFrame, dict[str, list[str]]]:

@@ -1,7 +1,9 @@
 """Scaling, encoding, sampling and scoring."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tablewright.operators import encoding, metrics, sampling
@@ -54,6 +56,31 @@ def test_indicators_are_written_in_blocks_that_join_on_the_key(spark, frame, tmp
     assert_same_rows(first.join(second, "line"), expected)
 
 
+def test_ten_thousand_levels_take_one_scan_and_a_rerun_leaves_no_block_behind(spark, tmp_path):
+    categories = "nullif(format_string('%05d', id), '10001') AS x", "string(id % 2) AS y"
+    table = spark.range(0, 10_002, 1, 3).selectExpr("id", *categories)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    levels = encoding.find_levels(table, ["x", "y"])
+    paths = encoding.write_one_hot(table.mapInArrow(counted, table.schema), levels, "id", str(tmp_path))
+    assert len(paths) == 21 and rows_read.value == 10_002
+    marked = {}
+    for block in map(pq.read_table, paths):
+        flags = [name for name in block.column_names if name not in table.columns]
+        assert len(block) == 10_002
+        marked |= {name: sorted(block["id"].filter(block[name]).to_pylist()) for name in flags}
+    parities = {f"y_{n + 1}_{n}": list(range(n, 10_002, 2)) for n in range(2)}
+    assert marked == {f"x_{n + 1}_{n:05}": [n] for n in range(10_001)} | parities
+
+    encoding.write_one_hot(table, levels.where("column_name = 'y'"), "id", str(tmp_path))
+    assert [Path(path).exists() for path in paths[:2]] == [True, False]
+
+
 def test_oversampling_takes_any_number_of_classes(spark):
     rows = spark.range(3_002).selectExpr("id", "least(id, 2999) AS label")
     sizes = sampling.oversample(rows, "label", "id").groupBy("label").agg(F.sort_array(F.collect_list("slot")))
