@@ -19,6 +19,11 @@ from tablewright.workspace import stash
 
 SMALLEST_DENSITY = 1e-12
 
+# The fast Gauss transform: boxes per bandwidth, moments per box, and the bandwidths over which a box is felt.
+BOXES_PER_BANDWIDTH = 4
+MOMENTS = 18
+REACH = 12
+
 
 def histogram(
     values: Distribution, bins: int | None = None, split: str | None = None, classes: Sequence[Any] | None = None
@@ -78,27 +83,40 @@ def _automatic_bin_count() -> Column:
 def density(values: Distribution, points: int = 200) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth at equally spaced ``points``, for each group that varies.
 
-    The work is ``points`` kernel values per distinct value, summed within each task before the shuffle.
+    This is a fast Gauss transform (Yang, Duraiswami, Gumerov and Davis, 2003). Values fall into narrow boxes, and in
+    bandwidths from its box's centre, the kernel of a value s at a point t is exp(-t^2/2) exp(-s^2/2) exp(ts). The
+    series of the last factor lets a few moments stand for all values of a box, so each value is touched once, and only
+    the boxes are spread over the points.
+
+    With |s| <= 1/8 and |t| <= 12, the terms left out are less than 5e-12 of a kernel's value. What a box would add
+    beyond that reach is less than 1e-30 of a kernel's peak.
     """
-    bandwidth = F.col("std") * F.pow("n", -0.2)
+    bandwidth = (F.col("std") * F.pow("n", -0.2)).alias("bandwidth")
+    step = ((F.col("max_value") - F.col("min_value")) / (points - 1)).alias("step")
     grids = values.summary().where("n_distinct > 1")
-    grids = grids.select(*values.by, "min_value", "max_value", F.col("n").alias("size"), bandwidth.alias("bandwidth"))
-    step = (F.col("max_value") - F.col("min_value")) / (points - 1)
-    x = F.when(F.col("point_no") < points, F.col("min_value") + (F.col("point_no") - 1) * step).otherwise(
-        F.col("max_value")
-    )
-    distance = (F.col("x") - F.col("value")) / F.col("bandwidth")
-    height = F.exp(-0.5 * distance * distance) / (math.sqrt(2 * math.pi) * F.col("bandwidth"))
-    return (
-        lookup(values.counts, measured(grids), values.by, nulls_match=True)
-        .withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
-        .withColumn("x", x)
-        .groupBy(*values.by, "point_no")
-        .agg(
-            F.max("x").alias("x"),
-            zero_below(F.sum(height * F.col("n") / F.col("size")), SMALLEST_DENSITY).alias("density"),
-        )
-    )
+    grids = stash(grids.select(*values.by, "min_value", "max_value", F.col("n").alias("size"), bandwidth, step))
+
+    place = (F.col("value") - F.col("min_value")) / F.col("bandwidth")
+    centre = (F.floor(place * BOXES_PER_BANDWIDTH) + 0.5) / BOXES_PER_BANDWIDTH
+    boxed = lookup(values.counts, grids, values.by, nulls_match=True)
+    boxed = boxed.withColumns({"centre": centre, "s": place - centre})
+    moments = ", ".join(f"sum(weight{' * s' * power}) / {math.factorial(power)}" for power in reversed(range(MOMENTS)))
+    boxes = boxed.withColumn("weight", F.expr("n / size * exp(-s * s / 2)")).groupBy(*grids.columns, "centre")
+    boxes = boxes.agg(F.expr(f"array({moments}) AS moments"))
+
+    spacing = F.col("step") / F.col("bandwidth")
+    first = F.greatest(F.ceil((F.col("centre") - REACH) / spacing), F.lit(0))
+    last = F.least(F.floor((F.col("centre") + REACH) / spacing), F.lit(points - 1))
+    t = F.col("point") * spacing - F.col("centre")
+    series = F.aggregate("moments", F.lit(0.0), lambda higher, moment: higher * F.col("t") + moment)
+    felt = boxes.withColumn("point", F.explode(F.when(first <= last, F.sequence(first, last)))).withColumn("t", t)
+    felt = felt.withColumn("height", series * F.expr(f"exp(-t * t / 2) / bandwidth / {math.sqrt(2 * math.pi)}D"))
+
+    every_point = grids.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    x = F.expr(f"IF(point < {points - 1}, min_value + point * step, max_value)")
+    curve = felt.unionByName(every_point.withColumn("height", F.lit(0.0)), allowMissingColumns=True)
+    curve = curve.groupBy(*values.by, (F.col("point") + 1).cast("int").alias("point_no"))
+    return curve.agg(F.max(x).alias("x"), zero_below(F.sum("height"), SMALLEST_DENSITY).alias("density"))
 
 
 def box_stats(values: Distribution) -> DataFrame:

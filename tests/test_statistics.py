@@ -6,6 +6,7 @@ from statistics import quantiles
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,17 @@ def test_density_is_the_mean_kernel(frame):
     assert_same_rows(found.select("x", "density"), heights.items())
 
 
+def test_the_density_of_a_million_distinct_values_equals_the_direct_sum(spark):
+    generator = np.random.default_rng(3)
+    points = np.concatenate([generator.lognormal(size=900_000), generator.normal(-40, 0.01, 99_999), [300.0]])
+    found = charts.density(Distribution.of_columns(spark.createDataFrame(pa.table({"x": points})), ["x"]))
+    curve, bandwidth = found.orderBy("point_no").toPandas(), points.std(ddof=1) * len(points) ** -0.2
+    direct = [np.exp(-0.5 * ((x - points) / bandwidth) ** 2).mean() for x in np.linspace(points.min(), 300, 200)]
+    direct = np.array(direct) / (bandwidth * np.sqrt(2 * np.pi))
+    assert list(curve.density) == pytest.approx(np.where(direct < 1e-12, 0, direct), rel=1e-9, abs=0)
+    assert 0 < curve.density[curve.density > 0].min() < 1e-10
+
+
 def test_capping_skips_columns_without_spread_or_coverage(frame):
     columns = [[1, 2, 3, 4, 100, None], [1, 1, 1, 1, 9, 1], [1, 2, 3, 100, None, None]]
     capped = outliers.cap_iqr(frame("a int, b int, c int", *zip(*columns)), ["a", "b", "c"])
