@@ -15,8 +15,18 @@ from tablewright.operators.distribution import Distribution
 from tablewright.operators.exploration import Exploration
 from tablewright.operators.reshape import for_every_column
 from tablewright.operators.sampling import sample_rows
-from tablewright.plans.survey.source import CYCLE, long_numbers, parse_answers, read_survey, survey_csv, survey_table
+from tablewright.plans.survey.source import (
+    CYCLE,
+    NO_DESCRIPTION,
+    long_numbers,
+    parse_answers,
+    read_codebook,
+    read_survey,
+    survey_csv,
+    survey_table,
+)
 from tablewright.sources.csv_files import LINE, write_csv, write_reports
+from tablewright.sources.csv_records import UTF8
 from tablewright.workspace import columnar, scratch_folder, stash, stash_result, together
 
 KEY_MEASURES = ("bmi", "height", "pulse", "bpsysave", "bpdiaave", "totchol")
@@ -25,7 +35,6 @@ RISK_FACTORS = ("age", "bmi", "physactivedays", "hhincomemid", "sleephrsnight",
 RISK_BINS = 30
 
 DESCRIPTIONS = {"age": "Age in years", "bmi": "Body mass index"}
-NO_DESCRIPTION = "See the codebook"
 
 PREVIEW_ROWS = 5
 PREVIEW_SEED = 7
@@ -50,13 +59,18 @@ def explore_csv(
     measures: Sequence[str] = KEY_MEASURES,
     splits: Sequence[str] = SPLITS,
     descriptions: Mapping[str, str] = DESCRIPTIONS,
+    codebook: str | None = None,
+    encoding: str = UTF8,
 ) -> DataFrame:
     """Explore headed CSV files, replace a CSV table per finding in ``output``, and return the column summary.
 
     ``measures`` get dispersion, histogram and box tables, the last also within the classes of each of ``splits``.
-    Those that the files lack are skipped. The files are parsed once.
+    Those that the files lack are skipped. A ``codebook`` file adds to the ``descriptions``. The files are parsed once.
     """
-    survey = columnar(read_survey(spark, source))
+    survey = read_survey(spark, source, encoding=encoding)
+    if codebook:
+        descriptions = {**descriptions, **read_codebook(spark, codebook, survey.columns)}
+    survey = columnar(survey)
     found = _explore(survey)
     measures, splits = ([name for name in names if name in survey.columns] for names in (measures, splits))
 

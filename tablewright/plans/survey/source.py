@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import present, to_boolean, to_number
 from tablewright.functions.names import standard_name
-from tablewright.operators.columns import text_columns
+from tablewright.operators.columns import MissingColumnsError, text_columns
 from tablewright.operators.reshape import melt
 from tablewright.sources.csv_files import LINE, read_csv_text
+from tablewright.sources.csv_records import UTF8, read_csv_records
 from tablewright.sources.deliveries import deliver_csv
 from tablewright.sources.tables import read_table
 
 CYCLE = "surveyyr"
 RESPONDENT = (CYCLE, "id")
+NO_DESCRIPTION = "See the codebook"
 
 
 def survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +31,28 @@ def survey_csv(spark: SparkSession, data_dir: str) -> str:
     return deliver_csv(survey_table(spark, data_dir))
 
 
-def read_survey(spark: SparkSession, path: str, columns: Sequence[str] | None = None, strict: bool = True) -> DataFrame:
+def read_survey(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, strict: bool = True, encoding: str = UTF8
+) -> DataFrame:
     """The raw survey from headed CSV files. ``id`` is text, in which a whole number has its plain spelling."""
-    rows = read_csv_text(spark, path, columns, strict, markers=(), rename=standard_name, first_line=1)
+    rows = read_csv_text(spark, path, columns, strict, (), standard_name, first_line=1, encoding=encoding)
     respondent = F.coalesce(F.col("id").try_cast("long").cast("string"), present(F.col("id")))
     return rows.withColumn("id", respondent) if "id" in rows.columns else rows
 
 
+def read_codebook(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, str]:
+    """What a codebook says of ``columns``. It is a headed CSV file of exact column names and their descriptions.
+
+    Of several entries for one column, the first that has a description counts.
+    """
+    codebook = read_csv_records(spark, path)
+    if len(codebook.names) < 2:
+        raise MissingColumnsError([f"the descriptions in {path}"])
+    entries = codebook.rows(codebook.names[:2]).select("record_no", "cells.*").toDF("record_no", "name", "description")
+    wanted = entries.where(F.col("name").isin(*columns) & (F.col("description") != ""))
+    return dict(wanted.groupBy("name").agg(F.min_by("description", "record_no")).collect())
+
+
 def with_stored_ids(rows: DataFrame) -> DataFrame:
     """Rows of the stored survey that have been through CSV, with ``id`` as the number that it was."""
     return rows.withColumn("id", F.col("id").cast("long"))
