@@ -18,21 +18,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.columns import MissingColumnsError
 from tablewright.plans import cleaner, figures
-from tablewright.plans.complaints import incremental, ragged, warehouse
-from tablewright.plans.conversion import books, export, users
+from tablewright.plans.complaints import encoded, incremental, ragged, warehouse
+from tablewright.plans.conversion import books, documents, export, users
 from tablewright.plans.debt import agencies, amounts, cases, countries, facts, progress, snapshot
 from tablewright.plans.debt.tables import SCHEMAS, DebtTables
-from tablewright.plans.survey import behavior, diabetes, exploration, sleep, sleep_models
+from tablewright.plans.survey import behavior, cycles, diabetes, exploration, sleep, sleep_models
 from tablewright.plans.survey.figures import write_study_figures
 from tablewright.plans.survey.source import read_survey
 from tablewright.session import build_session, sized_shuffles
 from tablewright.sources import json_files
 from tablewright.sources.csv_files import read_csv, write_csv, write_reports
+from tablewright.sources.csv_records import UTF8, UnreadableCsvError
 from tablewright.sources.databases import Database, DatabaseWarehouse
 from tablewright.sources.deliveries import Inbox
 from tablewright.sources.filesystem import stored_bytes
+from tablewright.sources.sql_dump import MalformedDumpError
 from tablewright.sources.tables import Warehouse
-from tablewright.sources.text_files import read_documents
+from tablewright.sources.text_files import list_documents
 from tablewright.streaming import status_log
 from tablewright.streaming.books import convert_catalogs
 from tablewright.streaming.complaints import count_complaints
@@ -43,6 +45,11 @@ NAME_KINDS = ("country", "type", "currency")
 CLEANING_OPTIONS = ("min_ratio", "mixed_dates", "null_tokens", "max_null_share", "fence_factor")
 
 OPTIONS = {
+    "--encoding": {"default": UTF8, "help": "the encoding of the CSV files; any byte that is not in it is an error"},
+    "--also": {"nargs": 2, "action": "append", "metavar": ("PATH", "ENCODING"), "help": "a further delivery"},
+    "--set-aside": {"action": "store_true", "help": "report an unreadable delivery and load the others"},
+    "--codebook": {"help": "a headed CSV file of column names and their descriptions"},
+    "--envelope": {"help": "the key under which a JSON object holds its array of records"},
     "--key": {"action": "append", "default": [], "help": "a column that identifies rows and is not cleaned"},
     "--min-ratio": {"type": float, "help": "the share of cells that must be dates or numbers for their column to be"},
     "--ignore-missing": {"action": "store_true", "help": "leave missing cells out of that share"},
@@ -94,8 +101,8 @@ class Call(argparse.Namespace):
         properties = json.loads(Path(self.connection).read_text()) if self.connection else {}
         return Database(address, properties) if address.startswith("jdbc:") else None
 
-    def read(self, reader: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        return reader(self.spark, self.source)
+    def read(self, reader: Callable[..., DataFrame]) -> DataFrame:
+        return reader(self.spark, self.source, **({"encoding": self.encoding} if "encoding" in self else {}))
 
 
 class Job(NamedTuple):
@@ -136,7 +143,7 @@ def _log_stream(summary: str, job: Callable[..., StreamingQuery]) -> Job:
 def _clean(call: Call) -> None:
     given = {name: getattr(call, name) for name in CLEANING_OPTIONS if getattr(call, name) is not None}
     rules = cleaner.CleaningRules(count_missing=not call.ignore_missing, **given)
-    cleaner.clean_csv(call.spark, call.source, call.output, call.key, rules)
+    cleaner.clean_csv(call.spark, call.source, call.output, call.key, rules, call.encoding)
 
 
 def _case_progress(call: Call) -> None:
@@ -144,19 +151,38 @@ def _case_progress(call: Call) -> None:
     write_reports(call.spark, call.output, {name: partial(report, call.debts) for name, report in reports.items()})
 
 
+def _require_all(result: snapshot.LoadResult) -> None:
+    if result.failed:
+        raise SystemExit(f"Not loaded: {', '.join(result.failed)}")
+
+
 def _load_collections(call: Call) -> None:
-    failed = snapshot.load_snapshot(call.database(call.source) or call.source, call.warehouse, call.keep_going).failed
-    if failed:
-        raise SystemExit(f"Not loaded: {', '.join(failed)}")
+    _require_all(snapshot.load_snapshot(call.database(call.source) or call.source, call.warehouse, call.keep_going))
 
 
 def _load_complaints(call: Call) -> None:
     database = call.database(call.output)
-    warehouse.load_csv(call.source, DatabaseWarehouse(call.spark, database) if database else call.warehouse)
+    target = DatabaseWarehouse(call.spark, database) if database else call.warehouse
+    warehouse.load_csv(call.source, target, call.encoding)
+
+
+def _load_deliveries(call: Call) -> None:
+    deliveries = [encoded.Delivery(*given) for given in [(call.source, call.encoding), *(call.also or ())]]
+    encoded.load_deliveries(deliveries, call.warehouse, call.set_aside)
 
 
 def _merge_complaints(call: Call) -> None:
-    incremental.IncrementalStar(call.spark, call.output).merge_csv(call.source, call.number)
+    incremental.IncrementalStar(call.spark, call.output).merge_csv(call.source, call.number, call.encoding)
+
+
+def _explore(call: Call) -> None:
+    exploration.explore_csv(call.spark, call.source, call.output, codebook=call.codebook, encoding=call.encoding)
+
+
+def _compare_cycles(call: Call) -> None:
+    if not call.codebook:
+        raise SystemExit("compare-cycles needs a --codebook")
+    cycles.write_cycle_report(call.spark, call.source, call.codebook, call.output, call.encoding)
 
 
 def _stream_books(call: Call) -> None:
@@ -171,13 +197,17 @@ JOBS = {
     "clean": Job(
         "type, fill, deduplicate and cap any headed CSV",
         _clean,
-        "--key --min-ratio --ignore-missing --mixed-dates --null-token --max-null-share --fence-factor".split(),
+        ["--encoding", "--key", "--min-ratio", "--ignore-missing", "--mixed-dates", "--null-token"]
+        + ["--max-null-share", "--fence-factor"],
+    ),
+    "explore": Job("profile the columns of the survey CSV", _explore, ["--codebook", "--encoding"]),
+    "compare-cycles": Job(
+        "report how the columns of the survey CSV differ between cycles", _compare_cycles, ["--codebook", "--encoding"]
     ),
-    "explore": Job("profile the columns of the survey CSV", _on_files(exploration.explore_csv)),
     "figures": Job(
         "write the tables behind the usual figures of any headed CSV",
         lambda call: figures.write_figure_tables(call.read(read_csv), call.output, call.by, call.measure, call.bins),
-        ["--by", "--measure", "--bins"],
+        ["--by", "--measure", "--bins", "--encoding"],
     ),
     "behavior-cohort": Job("build the behaviour cohort from the survey CSV", _on_files(behavior.write_cohort)),
     "behavior-models": Job("analyse a written behaviour cohort", _on_files(behavior.analyse_cohort)),
@@ -214,6 +244,11 @@ JOBS = {
         _load_collections,
         ["--schema", "--keep-going", "--connection"],
     ),
+    "restore-dump": Job(
+        "restore the tables of a plain SQL dump, without a database",
+        lambda call: _require_all(snapshot.restore_dump(call.source, call.warehouse, call.keep_going)),
+        ["--schema", "--keep-going"],
+    ),
     "country-reports": Job(
         "write the three debtor-country reports", _on_debts(countries.write_country_reports), ["--names"]
     ),
@@ -242,16 +277,28 @@ JOBS = {
     "load-complaints": Job(
         "load the complaints CSV into a star schema, in a folder or at a JDBC address",
         _load_complaints,
-        ["--schema", "--connection"],
+        ["--schema", "--connection", "--encoding"],
+    ),
+    "load-deliveries": Job(
+        "load CSV deliveries that each have their own encoding and line ends",
+        _load_deliveries,
+        ["--schema", "--encoding", "--also", "--set-aside"],
     ),
     "load-ragged": Job(
         "load CSV files with columns in any order, padding short records and setting overlong ones aside",
-        lambda call: ragged.load_ragged_csv(call.source, call.warehouse),
-        ["--schema"],
+        lambda call: ragged.load_ragged_csv(call.source, call.warehouse, call.encoding),
+        ["--schema", "--encoding"],
+    ),
+    "merge-complaints": Job(
+        "merge one CSV delivery into a stored star schema", _merge_complaints, ["--number", "--encoding"]
+    ),
+    "convert-documents": Job(
+        "convert JSON and XML documents of any size to CSV",
+        lambda call: documents.convert_documents(call.spark, [call.source], call.output, call.row_tag, call.envelope),
+        ["--row-tag", "--envelope"],
     ),
-    "merge-complaints": Job("merge one CSV delivery into a stored star schema", _merge_complaints, ["--number"]),
-    "convert-users": Job("convert JSON user files", _on_rows(users.convert_users, read_documents)),
-    "convert-books": Job("convert XML book catalogs", _on_rows(books.convert_books, read_documents)),
+    "convert-users": Job("convert JSON user files", _on_rows(users.convert_users, list_documents)),
+    "convert-books": Job("convert XML book catalogs", _on_rows(books.convert_books, list_documents)),
     "export": Job(
         "export a Parquet table as CSV, JSON and XML",
         lambda call: export.export_table(call.spark.read.parquet(call.source), call.output, call.name, call.row_tag),
@@ -293,7 +340,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         sized = sized_shuffles(call.spark, stored_bytes(call.spark, call.source)) if measurable else nullcontext()
         with sized, step(call.spark):
             job.run(call)
-    except (FileNotFoundError, MissingColumnsError) as problem:
+    except (FileNotFoundError, MissingColumnsError, UnreadableCsvError, MalformedDumpError) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

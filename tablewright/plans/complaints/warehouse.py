@@ -17,6 +17,7 @@ from tablewright.operators.ordering import row_ids
 from tablewright.operators.reshape import stack
 from tablewright.plans.complaints.source import complaint_columns, complaints_csv, read_complaints
 from tablewright.sources.csv_files import LINE
+from tablewright.sources.csv_records import UTF8
 from tablewright.sources.databases import DatabaseWarehouse
 from tablewright.sources.tables import Warehouse
 from tablewright.workspace import stash, step, together
@@ -103,14 +104,14 @@ def store_star(star: Star, warehouse: Warehouse | DatabaseWarehouse) -> Star:
     return Star(star.dimensions, fact)
 
 
-def stage_csv(source: str, warehouse: Warehouse | DatabaseWarehouse) -> DataFrame:
+def stage_csv(source: str, warehouse: Warehouse | DatabaseWarehouse, encoding: str = UTF8) -> DataFrame:
     """Replace the staging table by headed CSV files, unless they lack a required column. No value is changed."""
-    rows = read_complaints(warehouse.spark, source)
+    rows = read_complaints(warehouse.spark, source, encoding=encoding)
     require_columns(rows, *SOURCE_NAMES.values())
     return warehouse.replace(STAGING, rows)
 
 
-def load_csv(source: str, warehouse: Warehouse | DatabaseWarehouse) -> DataFrame:
+def load_csv(source: str, warehouse: Warehouse | DatabaseWarehouse, encoding: str = UTF8) -> DataFrame:
     """Replace staging, both dimensions, the fact and the counts from headed CSV files, and return the stored counts.
 
     The CSV is parsed once, into staging. Every table is a function of the source alone and is replaced whole, so
@@ -118,7 +119,7 @@ def load_csv(source: str, warehouse: Warehouse | DatabaseWarehouse) -> DataFrame
     and those ids are listed in a report table.
     """
     with step(warehouse.spark):
-        star = store_star(build_star(stage_csv(source, warehouse)), warehouse)
+        star = store_star(build_star(stage_csv(source, warehouse, encoding)), warehouse)
         counts, n_violations = together(
             warehouse.spark,
             lambda: warehouse.replace(COUNTS, count_complaints(star)),

@@ -102,7 +102,8 @@ def read_csv_records(
 
     blocks = examine(file_blocks(files, _extends_ascii(encoding)), partial(_examine, encoding=encoding), _BLOCKS)
     ranges = StoredRanges.of(blocks.groupBy("file").applyInArrow(ranges_of_file, _RANGES), input_bytes(files))
-    layouts = sorted(ranges.rows.groupBy("header").agg(F.min(F.struct("file", "problem"))).collect(), key=lambda x: x[1])
+    layouts = ranges.rows.groupBy("header").agg(F.min(F.struct("file", "problem")).alias("first")).collect()
+    layouts.sort(key=lambda layout: layout.first.file)
     for _, (file, problem) in layouts:
         if problem:
             raise UnreadableCsvError(file, problem)
@@ -168,7 +169,7 @@ def _examine(block: Range, encoding: str) -> Iterator[dict]:
         problem = f"is not {encoding}: {error.reason} 0x{error.object[error.start : error.end].hex()}{place}"
     except ValueError as error:
         problem = f"cannot be read: {error}"
-    yield vars(block) | {"problem": problem, "first_start": first_start, "n_records": n_records, "ends_inside": ends_inside}
+    yield dict(vars(block), problem=problem, first_start=first_start, n_records=n_records, ends_inside=ends_inside)
 
 
 def _chain(blocks: Sequence[dict], encoding: str, rename: Callable[[str], str]) -> list[dict]:

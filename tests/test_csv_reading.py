@@ -1,18 +1,22 @@
 """Reading CSV: any file in splits, columns by name, and records of the wrong length. The files are made up."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
+from tablewright.cli import main
 from tablewright.functions.names import safe_name
 from tablewright.plans.cleaner import clean_csv
+from tablewright.plans.complaints.encoded import LOADED, Delivery, load_deliveries
 from tablewright.plans.complaints.ragged import load_ragged_csv
 from tablewright.plans.survey import sleep
+from tablewright.sources import file_ranges
 from tablewright.sources.csv_files import read_csv_text, read_csv_typed, write_csv
-from tablewright.sources.csv_records import read_csv_records
+from tablewright.sources.csv_records import UnreadableCsvError, read_csv_records
 from tablewright.sources.deliveries import Inbox
 from tablewright.sources.tables import Warehouse
 from tablewright.streaming import complaints
@@ -31,7 +35,7 @@ def folder(tmp_path):
     return write
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 @pytest.mark.parametrize("split_bytes", [300, 10**6])
 def test_one_file_with_quoted_line_breaks_is_read_in_splits(spark, folder, ending, split_bytes):
     chance = random.Random(3)
@@ -51,6 +55,56 @@ def test_one_file_with_quoted_line_breaks_is_read_in_splits(spark, folder, endin
     assert_same_rows(rows.fillna(""), [(number, *record) for number, record in enumerate(expected, 1)])
 
 
+def test_a_task_is_told_only_of_its_own_split(spark, folder, monkeypatch):
+    readers, dumps = [], file_ranges.cloudpickle.dumps
+
+    def keep_readers(value, *options):
+        if hasattr(value, "bytes_per_task"):
+            readers.append(value)
+        return dumps(value, *options)
+
+    monkeypatch.setattr(file_ranges.cloudpickle, "dumps", keep_readers)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        for records in (1, 2_000):
+            read_csv_text(spark, folder(a="x,y\n" + '1,"a\nb"\n' * records))
+    few, many = readers
+    tasks = [partition.value for partition in many.partitions()]
+    assert len(tasks) > 30 and {len(ranges) for ranges in tasks} == {1}
+    assert [own.end for (own,) in tasks] == [own.start for (own,) in tasks[1:]] + [None]
+    assert len(dumps(many)) == pytest.approx(len(dumps(few)), abs=20)
+
+
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "latin-1", "shift_jis", "utf-16", "gzip"])
+def test_any_encoding_and_mixed_line_ends_load_exactly(spark, tmp_path, encoding):
+    word = {"latin-1": "José\x85", "shift_jis": "表ソ"}.get(encoding, "\ufeffé😀")
+    text = f'"a",{word}b\r' + f'{word},"1\r2\r\n"\r\n\r,\0\n{word}\r' * 40
+    data = gzip.compress(text.encode()) if encoding == "gzip" else text.encode(encoding)
+    (tmp_path / ("a.csv.gz" if encoding == "gzip" else "a.csv")).write_bytes(data)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "201"}):
+        rows = read_csv_text(spark, str(tmp_path), encoding=encoding.replace("gzip", "utf-8"))
+    assert rows.columns == ["a", f"{word}b"] and rows.collect() == [(word, "1\r2\r\n"), (None, "\0"), (word, None)] * 40
+
+
+def test_a_delivery_in_the_wrong_encoding_fails_the_load_or_is_set_aside_whole(spark, tmp_path, capsys):
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "1.csv").write_bytes(b"Company\nfine\n")
+    (tmp_path / "bad" / "2.csv").write_bytes("Company\nJosé\n".encode("latin-1"))
+    (tmp_path / "good.csv").write_bytes("Zip Code,Company\r\nNA, é \r\n".encode())
+    good, bad, warehouse = f"{tmp_path}/good.csv", f"{tmp_path}/bad", Warehouse(spark, "sent", f"{tmp_path}/out")
+    assert main(["load-deliveries", good, warehouse.folder, "--schema", "sent", "--also", bad, "latin-1"]) == 0
+    assert main(["load-deliveries", bad, warehouse.folder, "--schema", "sent"]) == 1
+    assert "2.csv is not utf-8: invalid continuation byte 0xe9 at byte 11" in capsys.readouterr().err
+    assert sorted(values(warehouse.table(LOADED), "company")) == [" é ", "José", "fine"]
+
+    load = load_deliveries([Delivery(bad), Delivery(good)], warehouse, set_aside=True)
+    assert_same_rows(load.outcomes(), [(0, 0, "rejected", None, None), (1, 1, "loaded", None, " é ")])
+    assert values(load.rejected, "file") == [f"file:{bad}/2.csv"]
+    with pytest.raises(FileNotFoundError):
+        load_deliveries([Delivery(good), Delivery(f"{bad}/3.csv")], warehouse, set_aside=True)
+    with pytest.raises(UnreadableCsvError):
+        clean_csv(spark, bad, str(tmp_path / "clean"))
+
+
 def test_paired_quotes_never_hide_a_comma(spark, folder):
     text = 'a,b,c\n"","""",""\n""",""",x"",""y\n"""""",",",""\n'
     rows = read_csv_text(spark, folder(a=text), markers=())

@@ -122,3 +122,11 @@ def test_ties_share_their_mean_rank(frame, at_any_size):
     ranks = pd.Series(amounts).dropna().rank()
     ranked = ordering.average_rank(frame("id int, x decimal(20,6)", *enumerate(amounts)), "x", "id")
     assert_same_rows(ranked, [(place, amount, ranks.get(place)) for place, amount in enumerate(amounts)])
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 19])
+def test_a_rare_lookup_is_a_left_join_however_full_its_filter(spark, frame, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    rows = spark.range(500).selectExpr("nullif(id % 400, 0) AS k", "id")
+    table = frame("k bigint, note string", *[(k, f"n{k}") for k in range(-90, 90, 3)], (None, "none"))
+    assert_same_rows(joins.lookup_rare(rows, table, ["k"]), rows.join(table, "k", "left").collect())
