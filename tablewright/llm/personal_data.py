@@ -13,17 +13,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.columns import whole_text
+from tablewright.llm.columns import let, whole_text
 
 CONTEXT_CHARACTERS = 40
 SUPPORT, DOUBT = 0.3, 0.2
 DOUBTING_WORDS = ("example", "sample", "dummy", "version", "serial", "isbn", "order", "invoice")
 MIN_SCORE = 0.4
 
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once. Spark would repeat it for every element of an enclosing array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+# The countries whose IBANs have each length, from the ISO 13616 registry.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# Words that announce a credential.
+SECRET_WORDS = ("token", "key", "apikey", "secret", "password", "passwd", "credential", "authorization", "bearer")
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -36,7 +55,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def scan(counts: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(counts) + 1).cast("int")), counts, doubled)
 
-    return _let(values.cast("array<int>"), scan)
+    return let(values.cast("array<int>"), scan)
 
 
 def _digits(value: Column) -> Column:
@@ -65,6 +84,21 @@ def is_iban(value: Column) -> Column:
     return F.size(symbols).between(15, 34) & (F.aggregate(symbols, F.lit(0), absorb) == 1)
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends after its country's length, whatever follows. Otherwise it is taken to its last group."""
+    known = [
+        f"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    ]
+    groups = "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return f"[A-Z](?<![A-Za-z0-9]{{2}})[A-Z][0-9]{{2}}(?:{'|'.join([*known, groups])})(?![A-Za-z0-9])"
+
+
+def looks_random(value: Column) -> Column:
+    """Whether ``value`` changes between letters and digits several times, as a key does and a name does not."""
+    return F.regexp_count(value, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")) >= 2
+
+
 def is_ip_address(value: Column) -> Column:
     """Whether every dotted part of ``value`` is at most 255."""
     return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
@@ -105,13 +139,7 @@ RECOGNIZERS = (
     Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.6, ("ip", "address", "host"), is_ip_address),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.6, ("card", "credit", "visa", "mastercard"), is_card_number),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, ("phone", "tel", "call", "mobile"), is_phone_number, "+"),
-    Recognizer(
-        "iban",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        0.7,
-        ("iban", "account", "bank", "transfer"),
-        is_iban,
-    ),
+    Recognizer("iban", _iban_pattern(), 0.7, ("iban", "account", "bank", "transfer"), is_iban),
     Recognizer(
         "ssn",
         r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -120,11 +148,13 @@ RECOGNIZERS = (
         is_social_security_number,
         "-",
     ),
+    Recognizer("secret", r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+=*+", 0.3, SECRET_WORDS, looks_random),
 )
 
 
 def _mentions(context: Column, words: Sequence[str]) -> Column:
-    return context.rlike(rf"(?iu)\b(?:{'|'.join(map(re.escape, words))})\b").cast("int") if words else F.lit(0)
+    listed = "|".join(map(re.escape, words))
+    return context.rlike(rf"(?iu)(?:\b|_)(?:{listed})(?:\b|_)").cast("int") if words else F.lit(0)
 
 
 def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
@@ -156,11 +186,11 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
         return F.transform(both, span)
 
     def spans(matches: Column) -> Column:
-        found = _let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        found = let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
         return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    return _let(F.when(text.contains(recognizer.hint), proposed).otherwise(F.array()), spans)
+    return let(F.when(text.contains(recognizer.hint), proposed).otherwise(F.array()), spans)
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
@@ -177,9 +207,10 @@ def find_personal_data(
     A span has ``start`` and ``end`` in code points, end exclusive, ``kind``, ``score``, ``byte_start`` and
     ``byte_end``. Matches of one kind are leftmost and do not overlap, and one that fails its check is not tried again
     shorter. Different kinds may overlap. With the defaults, context never drops a confirmed email, IP address, card,
-    phone number or IBAN, while a social security number needs a supporting word. A null or empty text has no spans.
+    phone number or IBAN, while a social security number or a secret needs a supporting word. A null or empty text has
+    no spans, and a column named ``spans`` is replaced.
     """
-    return docs.withColumn("spans", _let(whole_text(), lambda text: _spans(text, recognizers, min_score)))
+    return docs.withColumn("spans", let(whole_text(), lambda text: _spans(text, recognizers, min_score)))
 
 
 def _masked(data: Column, spans: Column) -> Column:
@@ -194,7 +225,7 @@ def _masked(data: Column, spans: Column) -> Column:
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(covered), F.length(data)))
 
-    return _let(_running(spans["byte_end"], F.greatest), pieces)
+    return let(_running(spans["byte_end"], F.greatest), pieces)
 
 
 def mask_personal_data(
@@ -206,10 +237,10 @@ def mask_personal_data(
     """
 
     def mask(text: Column, spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, _let(text.cast("binary"), lambda data: _masked(data, spans)))
+        return F.when(F.size(spans) > 0, let(text.cast("binary"), lambda data: _masked(data, spans)))
 
     def masked_text(text: Column) -> Column:
-        return _let(_spans(text, recognizers, min_score), lambda spans: mask(text, spans))
+        return let(_spans(text, recognizers, min_score), lambda spans: mask(text, spans))
 
-    masked = _let(whole_text(), masked_text)
+    masked = let(whole_text(), masked_text)
     return docs.withColumn("text", F.coalesce(masked, F.col("text")))

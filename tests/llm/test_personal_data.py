@@ -1,4 +1,4 @@
-"""All addresses, card numbers and account numbers here are made up for the tests."""
+"""All addresses, card numbers, account numbers and keys here are made up for the tests."""
 
 import hashlib
 import random
@@ -66,6 +66,19 @@ def test_checksums_confirm_and_context_adjusts(spark):
     ]
 
 
+def test_an_iban_ends_at_its_countrys_length(spark):
+    texts = ["IBAN BE68 5390 0754 7034 BIC GKCCBEBB", "ES91 2100 0418 4502 0005 1332 EUR", "NO9386011117947 2024"]
+    masked = values(mask_personal_data(documents(spark, texts)))
+    assert masked == ["IBAN [IBAN] BIC GKCCBEBB", "[IBAN] EUR", "[IBAN] 2024"]
+
+
+def test_a_random_string_is_a_secret_only_beside_a_word_that_says_so(spark):
+    key = "9f3a7c1e5b2d8046aa17c3e9"
+    texts = [f'token = "{key}"', f"API_KEY={key}==", f"sample: Bearer {key}", f"commit {key}", "key reconfigurations2"]
+    masked = values(mask_personal_data(documents(spark, texts)))
+    assert masked == ['token = "[SECRET]"', "API_KEY=[SECRET]", "sample: Bearer [SECRET]", *texts[3:]]
+
+
 def test_long_runs_and_very_many_matches(spark):
     runs = ["7" * 400_001, "1 " * 200_000, "a" * 400_000 + "@", "a@b" + ".c" * 200_000]
     found = spans_of(spark, *runs, "é 1.2.3.4," * 30_000)
@@ -93,5 +106,8 @@ def test_the_report_on_the_sample_documents_needs_no_python(spark, larger_data_d
         spans = plain_spans(texts[row.doc_id])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PLAIN]
-        assert (row.base_sha256, row.spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        spans += [("secret", *key.span(1)) for key in re.finditer('(?i)token = "([0-9a-f]{40})"', texts[row.doc_id])]
+        listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+        assert (row.spans, row.n_spans) == (listed, len(spans))
     assert "Python" not in physical_plan(report)
