@@ -23,11 +23,15 @@ from tablewright.llm.words import Words
 
 
 class Notice(NamedTuple):
-    """A phrase that announces a license, and the number of bytes that may be inserted, deleted or replaced in it."""
+    """A phrase that announces a license, and the number of bytes that may be inserted, deleted or replaced in it.
+
+    Its first ``exact_lead`` bytes allow no edit. That is for a name so short that one edit makes an ordinary word.
+    """
 
     phrase: str
     label: str
     max_edits: int
+    exact_lead: int = 0
 
 
 # The names of the most common licenses.
@@ -35,7 +39,7 @@ COMMON_NOTICES = (
     Notice("gnu general public license", "gpl", 3),
     Notice("apache license", "apache", 2),
     Notice("cc by", "cc-by", 0),
-    Notice("mit license", "mit", 1),
+    Notice("mit license", "mit", 1, len("mit ")),
 )
 # With further license names, and the opening words of some license texts.
 NOTICES = (
@@ -44,7 +48,7 @@ NOTICES = (
     Notice("gnu affero general public license", "agpl", 3),
     Notice("mozilla public license", "mpl", 2),
     Notice("eclipse public license", "epl", 2),
-    Notice("bsd license", "bsd", 1),
+    Notice("bsd license", "bsd", 1, len("bsd ")),
     Notice("creative commons attribution", "cc-by", 3),
     Notice("cc by nc", "cc-by-nc", 0),
     Notice("cc by nd", "cc-by-nd", 0),
@@ -65,7 +69,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     finding has the number of its first ``word``, from 0; ``start`` and ``end`` in code points of the original text; the
     notice's ``label`` and ``phrase``; its ``edits``; and as ``score`` the unedited share of the phrase. Findings
     are in text order. All exact ones are listed, an inexact one unless it overlaps a better or earlier one of the same
-    notice. A null or empty text has no words and no findings.
+    notice. A null or empty text has no words and no findings. Columns named like the results are replaced.
     """
     notices = tuple(notices)
     _Scanner(notices)
@@ -94,9 +98,8 @@ class _Scanner:
             if not 0 <= notice.max_edits < len(phrase):
                 raise ValueError(f"{notice.phrase!r} needs more characters than it is allowed edits")
             self.lengths.append(len(phrase))
-            self.patterns.append(
-                [regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}") for edits in range(notice.max_edits + 1)]
-            )
+            exact, rest = (regex.escape(part) for part in (phrase[: notice.exact_lead], phrase[notice.exact_lead :]))
+            self.patterns.append([regex.compile(f"{exact}(?:{rest}){{e<={n}}}") for n in range(notice.max_edits + 1)])
             cuts = [len(padded) * piece // (notice.max_edits + 1) for piece in range(notice.max_edits + 2)]
             for start, end in pairwise(cuts):
                 seeds[padded[start:end]].append((number, end - 2))

@@ -50,6 +50,12 @@ def test_spans_point_into_the_original_text(spark):
     ]
 
 
+def test_a_three_letter_name_allows_no_edit(spark):
+    texts = ["a bad license plate", "does it license music", "the mitt license", "MIT licence", "BSD licenses"]
+    found = values(scan_licenses(documents(spark, texts)))
+    assert [[match.label for match in matches] for matches in found] == [[], [], [], ["mit"], ["bsd"]]
+
+
 def test_a_notice_never_continues_in_the_next_text(spark):
     assert values(scan_licenses(documents(spark, ["the mit", "license", "cc", "by"]).coalesce(1))) == [[]] * 4
 
