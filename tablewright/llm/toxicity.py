@@ -92,12 +92,18 @@ class ToxicityModel:
         return per_text(prepare, "double")
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add the ``evidence``, which is 0 for a null or wordless text, and the ``toxicity``, from 0 to 1."""
+        """Add the ``evidence``, which is 0 for a null or wordless text, and the ``toxicity``, from 0 to 1.
+
+        Columns of those two names are replaced.
+        """
         toxicity = 1 / (1 + F.exp(-(self.slope * F.col("evidence") + self.intercept)))
         return unpack(pack(docs, evidence=self.evidence()).withColumn("toxicity", toxicity), "evidence", "toxicity")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows of ``docs``, unchanged, whose toxicity is below ``threshold``."""
+        """The rows of ``docs``, unchanged, whose toxicity is below ``threshold``.
+
+        A null or wordless text has no evidence, and stays unless most examples without any were toxic.
+        """
         return docs.where(self.slope * self.evidence() + self.intercept < float(np.log(threshold / (1 - threshold))))
 
 
@@ -106,19 +112,18 @@ def fit_toxicity(
     order: int = 2,
     class_bytes: int = 128 << 20,
     min_count: int = 3,
-    max_ngrams: int = 2_000_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the ``examples`` whose ``label`` is 1, toxic, or 0. Near copies count about once.
 
-    Each class is sampled down to about ``class_bytes`` of text, which Spark counts. The model lists the n-grams seen
-    at least ``min_count`` times, or as many more as it takes to guarantee at most ``max_ngrams`` of each length; the
-    counts of the others go to their backoff. Without toxic examples every text scores 0, and with nothing else 1.
+    Each class is sampled down to about ``class_bytes`` of text, which Spark counts; that alone bounds the model. It
+    lists every n-gram seen in ``min_count`` documents, however much other text there is, and the counts of the rarer
+    ones go to their backoff. Without toxic examples every text scores 0, and with nothing else 1.
     """
     spark = examples.sparkSession
     with step(spark), short_lived_shuffles(spark):
         sample = spread(stash(training_sample(examples, class_bytes, seed), "sample"))
-        model = _estimate(*_listed(_document_counts(sample, order), order, min_count, max_ngrams))
+        model = _estimate(*_listed(_document_counts(sample, order), order, min_count))
         # Rounding leaves a bounded number of distinct values, since the evidence is a mean of bounded terms.
         rounded = sample.select(F.round(model.evidence(), 3).alias("evidence"), "label")
         seen = rounded.groupBy("evidence", "label").count()
@@ -161,7 +166,7 @@ def _document_counts(sample: DataFrame, order: int) -> DataFrame:
     return stash(seen.groupBy(*names, "stem").agg(*sums), "ngrams")
 
 
-def _listed(counts: DataFrame, order: int, min_count: int, max_ngrams: int) -> tuple[pa.Table, list[list[pa.Table]]]:
+def _listed(counts: DataFrame, order: int, min_count: int) -> tuple[pa.Table, list[list[pa.Table]]]:
     """The stems to list, and by rising length the n-grams with their Kneser-Ney ``count`` and the contexts' totals."""
     names = _word_names(order)
     length_of = sum(F.col(name).isNotNull().cast("int") for name in names)
@@ -170,8 +175,7 @@ def _listed(counts: DataFrame, order: int, min_count: int, max_ngrams: int) -> t
     if order == 1:
         # Two words with one hash may differ in their stems.
         ngrams = ngrams.groupBy(*names).agg(*merged)
-    total = ngrams.agg(F.sum("count")).first()[0] or 0
-    listed = F.col("documents") >= max(min_count, total / max_ngrams)
+    listed = F.col("documents") >= min_count
     tables = []
     for length in range(order, 0, -1):
         words = names[-length:]

@@ -3,6 +3,7 @@
 import itertools
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -77,10 +78,15 @@ def test_both_language_models_are_probability_distributions(spark, order):
         assert chances[:-1].sum(axis=0) + unknown_words * chances[-1] == pytest.approx([1, 1])
 
 
-def test_the_language_models_stay_within_their_bound(spark):
+def test_every_ngram_of_three_documents_is_listed_however_much_text_there_is(spark):
     generator = random.Random(8)
-    rows = literal_rows(spark, [(prose(generator, 100), n % 2) for n in range(200)], EXAMPLES)
-    assert all(len(order.ngrams) <= 300 for order in fit_toxicity(rows, min_count=1, max_ngrams=300).orders)
+    rows = [(prose(generator, 300), 0) for _ in range(3_000)]
+    rows += [(with_phrases(generator, "zorch" if n < 8 else "blarg"), 1) for n in range(100)]
+    model, texts = fit_toxicity(literal_rows(spark, rows, EXAMPLES)), [text.split() for text, _ in rows]
+    singles = Counter(word for text in texts for word in set(text))
+    pairs = Counter(pair for text in texts for pair in set(itertools.pairwise([None, *text])))
+    assert [len(order.ngrams) for order in model.orders] == [sum(n >= 3 for n in c.values()) for c in (singles, pairs)]
+    assert values(model.score(documents(spark, [with_phrases(generator, "zorch")])))[0] > 0.9
 
 
 def test_forward_backward_equals_summing_over_all_labellings():
