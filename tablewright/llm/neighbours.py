@@ -17,6 +17,7 @@ from tablewright.llm.arrays import from_lists
 from tablewright.llm.graph_walk import walk
 from tablewright.llm.neighbour_graph import block_count, build_graph, neighbourhoods, random_nodes
 from tablewright.operators.ordering import row_ids, top_per_group
+from tablewright.operators.reshape import stack
 from tablewright.workspace import short_lived_shuffles, stash, stash_result
 
 # Random links of every node, by which a search can leave a cluster that links only to itself.
@@ -54,13 +55,15 @@ class NeighbourIndex:
     def build(
         cls, rows: DataFrame, k: int = 10, degree: int = 24, max_rounds: int = 12, settled: float = 0.1
     ) -> NeighbourIndex:
-        """Index all ``usable_vectors`` of the most frequent length, for searches of up to ``k`` neighbours.
+        """Index all ``usable_vectors``, for searches of up to ``k`` neighbours. They must have one length.
 
         Equal vectors are one node, however many there are: only their ``k`` + 1 smallest ids can ever be an answer.
         """
         spark, vectors = rows.sparkSession, usable_vectors(rows)
-        commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-        dimensions, count = commonest or (0, 0)
+        count, dimensions, longest = vectors.agg(F.count("*"), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+        if dimensions != longest:
+            raise ValueError(f"Vectors have from {dimensions} to {longest} components; see search_by_length")
+        dimensions = dimensions or 0
         part_bytes = 4 if vectors.schema["vector"].dataType.simpleString() == "array<float>" else 8
         blocks = block_count(spark, count, dimensions * part_bytes, degree)
 
@@ -137,3 +140,10 @@ class NeighbourIndex:
                     yield pa.record_batch({"query": [query], "nodes": [nodes[order[:count]]]})
 
         return self.nodes.select("node", "vector").mapInArrow(nearest, "query long, nodes array<long>")
+
+
+def search_by_length(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """``NeighbourIndex.search`` where vectors may differ in length: a query meets all ``rows`` of its own length."""
+    lengths = sorted(length for (length,) in usable_vectors(queries).select(F.size("vector")).distinct().collect())
+    alike = (rows.where(F.size("embedding") == length) for length in lengths or [0])
+    return stack(NeighbourIndex.build(vectors, k).search(queries) for vectors in alike)

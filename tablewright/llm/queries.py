@@ -9,7 +9,7 @@ from tablewright.llm.decontamination import LeakSearch
 from tablewright.llm.divergence import audit_sources
 from tablewright.llm.licenses import COMMON_NOTICES, scan_licenses
 from tablewright.llm.mixing import cyclic_weights, plan_mix
-from tablewright.llm.neighbours import NeighbourIndex
+from tablewright.llm.neighbours import search_by_length
 from tablewright.llm.personal_data import find_personal_data
 from tablewright.llm.quality import fit_quality
 from tablewright.llm.repeats import remove_repeats, shared_passages
@@ -135,13 +135,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASIC_PERSONAL_DATA],
         F.sha2(listed(of_kinds(*BASIC_PERSONAL_DATA)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one, with their Euclidean distance as ``score``."""
     rows = read_table(spark, folder, "embeddings")
-    found = NeighbourIndex.build(rows).search(rows.where(F.col("vec_id") % QUERY_SPACING == 0))
+    found = search_by_length(rows, rows.where(F.col("vec_id") % QUERY_SPACING == 0))
     return found.withColumnRenamed("distance", "score")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import graph_walk
 from tablewright.llm.neighbour_graph import build_graph
-from tablewright.llm.neighbours import NeighbourIndex
+from tablewright.llm.neighbours import NeighbourIndex, search_by_length
 from tablewright.llm.queries import nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -47,12 +47,15 @@ def test_the_beam_widens_until_the_recall_is_met(frame):
 
 
 def test_ties_copies_and_unusable_vectors(frame):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(n, [1.0, 0.0]) for n in [*range(100), 3]] + [(None, [1.0, 0.5]), (101, [1.0, 2.0]), (100, [1.0, 1.0])]
+    rows += [(110, [1.0, 1.0, 1.0]), (111, [1.0, 1.0, 4.0])]
     table = frame(VECTORS, *rows, *enumerate(unusable, 200)).withColumns({"node": F.lit("x"), "vector": F.lit("y")})
-    found = NeighbourIndex.build(table, k=3).search(table.where("vec_id = 1 OR vec_id >= 99")).collect()
+    with pytest.raises(ValueError, match="from 2 to 3 components"):
+        NeighbourIndex.build(table)
+    found = search_by_length(table, table.where("vec_id = 1 OR vec_id >= 99"), k=3).collect()
     nearest = {1: [(0, 0), (2, 0), (3, 0)], 99: [(0, 0), (1, 0), (2, 0)], 100: [(0, 1), (1, 1), (2, 1)]}
-    nearest[101] = [(100, 1), (0, 2), (1, 2)]
+    nearest |= {101: [(100, 1), (0, 2), (1, 2)], 110: [(111, 3)], 111: [(110, 3)]}
     assert sorted(found) == [(query, rank, *hit) for query in nearest for rank, hit in enumerate(nearest[query], 1)]
 
 
