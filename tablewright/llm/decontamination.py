@@ -11,7 +11,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bounds_of, expand, first_in_list, to_lists
 from tablewright.llm.columns import pack, per_text, unpack, whole_text
-from tablewright.llm.simhash import MAX_WEIGHT, HammingIndex, WindowHasher
+from tablewright.llm.simhash import MAX_WEIGHT, HammingIndex, WindowHasher, expected_distance
 from tablewright.llm.words import Words
 from tablewright.operators.joins import lookup
 from tablewright.operators.reshape import stack
@@ -29,19 +29,24 @@ from tablewright.workspace import spread, stash
 # Word frequencies are counted in a table of this many bits of their hash, whatever the size of the benchmark.
 WEIGHT_TABLE_BITS = 20
 # What an item's entries in the Hamming index add to its text.
-INDEX_BYTES_PER_ITEM = 5_000
+INDEX_BYTES_PER_ITEM = 7_000
 # Window starts that are fingerprinted at a time, so that their counters stay in the processor's cache.
 STRETCH = 2_048
+# A text hardly longer than an item has few windows, or none, to come near it. So such a text is also fingerprinted
+# whole, and may then be this many standard deviations further from the item than is usual at the threshold.
+SPARE_WORDS = 8
+WHOLE_TEXT_DEVIATIONS = 2.0
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """Looks for the items of ``benchmark``, which has ``item_id`` and ``text``, in documents.
 
-    The similarity is the cosine of the weighted shingle counts of an item and of its best window. Case and punctuation
-    do not matter. A verbatim item is always found, an edited one if its fingerprint moved by at most ``radius`` bits.
-    Items and texts with fewer words than a shingle, null ones included, match nothing. Every row is judged by its own
-    text, whatever its ``doc_id``, and a repeated item counts once.
+    The similarity is the cosine of the weighted shingle counts of an item and of its best window; a text shorter than
+    the item is its own window. Case and punctuation do not matter. A verbatim item is always found, an edited one if
+    its fingerprint moved by at most ``radius`` bits: by default, as far as is usual at the ``threshold``. An item with
+    fewer words than a shingle is one shingle. Null and wordless items and texts match nothing. Every row is judged by
+    its own text, whatever its ``doc_id``, a repeated item counts once, and columns named like a result are replaced.
 
     Each row is searched where it is read, so nothing is shuffled however many leak. Tasks hold about ``batch_bytes``
     of the benchmark at most: each further batch takes a pass of its own, and what those find is joined to the rows.
@@ -50,8 +55,8 @@ class LeakSearch:
     benchmark: DataFrame
     threshold: float = 0.8
     shingle_words: int = 5
-    radius: int = 11
-    batch_bytes: int = 32 << 20
+    radius: int | None = None
+    batch_bytes: int = 160 << 20
 
     def leaks(self, docs: DataFrame) -> DataFrame:
         """A row per row and item in it: ``doc_id``, ``item_id``, ``similarity`` and the ``word`` at which it starts."""
@@ -81,10 +86,11 @@ class LeakSearch:
         count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + INDEX_BYTES_PER_ITEM)).first()
         weights, batches = _word_weights(items, count), max(math.ceil((size or 0) / self.batch_bytes), 1)
         returns = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, similarity: double, word: long>>"
+        radius = expected_distance(self.threshold) if self.radius is None else self.radius
 
         def search(batch: int) -> Column:
             held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == batch).toArrow()
-            return per_text(partial(_Matcher, held, weights, self.threshold, self.shingle_words, self.radius), returns)
+            return per_text(partial(_Matcher, held, weights, self.threshold, self.shingle_words, radius), returns)
 
         docs, keys = spread(docs), {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text")}
         rows, leaks = pack(docs, **keys, leaks=search(0)), F.col("leaks")
@@ -129,40 +135,55 @@ class _Matcher:
         self.ids = items["item_id"].to_pylist()
         words = Words.of(items["text"].combine_chunks())
         self.items = np.split(words.hashes(), words.bounds[1:-1])
+        self.longest = max(map(len, self.items))
+        self.item_shingles = lru_cache(maxsize=1_024)(self._item_shingles)
 
         # An item that is longer than its window is filed twice, by its first and by its last words.
-        filed = defaultdict(dict)
+        filed, whole = defaultdict(dict), {}
         for item, hashes in enumerate(self.items):
-            if len(hashes) >= shingle_words:
-                width = window_width(len(hashes))
-                fingerprints = WindowHasher(hashes, weights[_slots(hashes)], width).fingerprints(width)
+            if len(hashes):
+                hasher, width = WindowHasher(hashes, weights[_slots(hashes)], len(hashes)), window_width(len(hashes))
+                fingerprints, whole[item] = hasher.fingerprints(width), hasher.fingerprints(len(hashes))[0]
                 filed[width] |= {(item, lead): fingerprints[lead] for lead in (0, len(hashes) - width)}
         self.entries = {width: list(entries) for width, entries in filed.items()}
-        self.indexes = {width: HammingIndex(np.array([*entries.values()]), radius) for width, entries in filed.items()}
+        self.whole_items, self.whole_fingerprints = np.array([*whole], int), np.array([*whole.values()], np.uint64)
+        self.whole_radius = max(expected_distance(threshold, WHOLE_TEXT_DEVIATIONS), radius)
+        # A single shingle matches verbatim or not at all.
+        self.indexes = {
+            width: HammingIndex(np.array([*entries.values()]), radius * (width > shingle_words))
+            for width, entries in filed.items()
+        }
 
     def __call__(self, texts: pa.Array) -> list[list[dict]]:
         words = Words.of(texts)
-        hashes = words.hashes()
-        best = [{} for _ in range(len(texts))]
+        hashes, bounds = words.hashes(), words.bounds.tolist()
+        best, searched = [{} for _ in range(len(texts))], {}
         for row, item, start in sorted(set(self._candidates(hashes, words.bounds))):
-            so_far = best[row].get(item, {"similarity": 0.0})["similarity"]
-            if so_far < 1:
-                first, last = max(start, words.bounds[row]), min(start + len(self.items[item]), words.bounds[row + 1])
-                similarity = self._similarity(hashes[first:last], self.items[item])
-                if similarity >= self.threshold and similarity > so_far:
-                    word = int(first - words.bounds[row])
+            # The nearest fingerprint need not be that of the best window, so all that overlap it by half are measured.
+            size = min(len(self.items[item]), bounds[row + 1] - bounds[row])
+            last = min(max(start, bounds[row]) + size // 2, bounds[row + 1] - size)
+            first = max(min(start - size // 2, last), searched.get((row, item), bounds[row]))
+            searched[row, item] = last + 1
+            for place, similarity in self._similarities(hashes[first : last + size], size, item):
+                if similarity >= self.threshold and similarity > best[row].get(item, {"similarity": 0})["similarity"]:
+                    word = first + place - bounds[row]
                     best[row][item] = {"item_id": self.ids[item], "similarity": similarity, "word": word}
         return [list(leaks.values()) for leaks in best]
 
     def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text and the item of each near fingerprint, and the word at which the item would start."""
-        widest, weights = max(self.indexes, default=0), self.weights[_slots(hashes)]
+        widest, weights = self.longest + SPARE_WORDS, self.weights[_slots(hashes)]
+        short = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) <= widest))
         fingerprints = defaultdict(list)
         for first in range(0, len(hashes), STRETCH):
             part = slice(first, first + STRETCH + widest)
             hasher = WindowHasher(hashes[part], weights[part], widest)
             for width in self.indexes:
                 fingerprints[width].append(hasher.fingerprints(width)[:STRETCH])
+            rows = short[slice(*np.searchsorted(bounds[short], [first, first + STRETCH]))]
+            for row, own in zip(rows.tolist(), hasher.of_spans(bounds[rows] - first, bounds[rows + 1] - first)):
+                near = self.whole_items[np.bitwise_count(self.whole_fingerprints ^ own) <= self.whole_radius]
+                yield from ((row, item, int(bounds[row])) for item in near.tolist())
         for width, parts in fingerprints.items():
             for start, entry in self.indexes[width].search(np.concatenate(parts)):
                 row = int(np.searchsorted(bounds, start, "right")) - 1
@@ -170,15 +191,31 @@ class _Matcher:
                     item, lead = self.entries[width][entry]
                     yield row, item, start - lead
 
-    def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        one, other = self._weighted_shingles(window), self._weighted_shingles(item)
-        squares = sum(weight**2 for weight in one.values()) * sum(weight**2 for weight in other.values())
-        return sum(weight * other[shingle] for shingle, weight in one.items()) / math.sqrt(squares or 1)
-
-    def _weighted_shingles(self, hashes: np.ndarray) -> Counter:
-        """Each occurrence of a shingle adds the weights of its words."""
-        words, weights, width = hashes.tolist(), self.weights[_slots(hashes)].tolist(), self.shingle_words
-        weighted = Counter()
-        for start in range(len(words) - width + 1):
-            weighted[tuple(words[start : start + width])] += sum(weights[start : start + width])
+    def _similarities(self, stretch: np.ndarray, size: int, item: int) -> Iterator[tuple[int, float]]:
+        """The start and the exact similarity of every window of ``size`` words, unless none shares a shingle."""
+        width = min(self.shingle_words, len(self.items[item]))
+        if not width <= size <= len(stretch):
+            return
+        wanted, (shingles, weights) = self.item_shingles(item), self._weighted_shingles(stretch, width)
+        if wanted.keys().isdisjoint(shingles):
+            return
+        held, product, squares, span = Counter(), 0, 0, size - width + 1
+        item_squares = sum(weight**2 for weight in wanted.values())
+        for newest in range(len(shingles)):
+            for place, sign in ((newest, 1), (newest - span, -1)) if newest >= span else ((newest, 1),):
+                shingle, change = shingles[place], sign * weights[place]
+                product, squares = product + change * wanted[shingle], squares + change * (2 * held[shingle] + change)
+                held[shingle] += change
+            if newest + 1 >= span:
+                yield newest + 1 - span, product / math.sqrt(squares * item_squares)
+
+    def _item_shingles(self, item: int) -> Counter:
+        hashes, weighted = self.items[item], Counter()
+        for shingle, weight in zip(*self._weighted_shingles(hashes, min(self.shingle_words, len(hashes)))):
+            weighted[shingle] += weight
         return weighted
+
+    def _weighted_shingles(self, hashes: np.ndarray, width: int) -> tuple[list[tuple], list[int]]:
+        """Every run of ``width`` words, and the sum of the weights of each one's words."""
+        words, totals = hashes.tolist(), bounds_of(self.weights[_slots(hashes)])
+        return list(zip(*(words[skipped:] for skipped in range(width)))), (totals[width:] - totals[:-width]).tolist()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
-from tablewright.llm.arrays import bounds_of, expand
+from tablewright.llm.arrays import bounds_of
 
 MAX_WEIGHT = 8
 BLOCKS = 4
@@ -28,31 +30,48 @@ class WindowHasher:
         votes = (self.sums[width:] - self.sums[:-width]).ravel().view(self.counter)
         return np.packbits(votes > width * MAX_WEIGHT).view(np.uint64)
 
+    def of_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The fingerprints of some runs of words, each no longer than the widest window."""
+        votes = (self.sums[ends] - self.sums[starts]).view(self.counter)
+        return np.packbits(votes > (ends - starts)[:, None] * MAX_WEIGHT).view(np.uint64)
+
+
+def expected_distance(similarity: float, deviations: float = 0.0) -> int:
+    """The bits in which fingerprints of this cosine ``similarity`` differ, on average or some ``deviations`` above."""
+    chance = math.acos(similarity) / math.pi
+    return round(64 * chance + deviations * math.sqrt(64 * chance * (1 - chance)))
+
 
 class HammingIndex:
-    """Multi-index hashing: fingerprints within ``radius`` bits are within a quarter of that in one of four blocks.
+    """Multi-index hashing: fingerprints within ``radius`` bits are about a quarter as far in one of four blocks.
 
-    Each fingerprint is filed under every block value that near to its own, so a search needs one look per block.
+    Each fingerprint is filed under every block value that near to its own, so a search needs one look per block. The
+    blocks' radii, each plus one, add up to more than ``radius``, so no fingerprint can escape them all.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self.fingerprints, self.radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // BLOCKS)
         self.tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, BLOCKS).T:
-            values = (block[:, None] ^ flips).ravel()
+        for place, block in enumerate(fingerprints.view(np.uint16).reshape(-1, BLOCKS).T[: radius + 1]):
+            flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= (radius - place) // BLOCKS)
+            values = (block[:, None] ^ flips.astype(np.uint16)).ravel()
             sizes = np.bincount(values, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(values) // len(flips)).astype(np.int32)
+            entries = (np.argsort(values, kind="stable") // len(flips)).astype(np.min_scalar_type(len(block)))
             self.tables.append((sizes > 0, bounds_of(sizes).astype(np.int32), entries))
 
     def search(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The positions of every probe and fingerprint that are within the radius of each other."""
         found = set()
         for block, (used, bounds, entries) in zip(probes.view(np.uint16).reshape(-1, BLOCKS).T, self.tables):
-            hits = np.flatnonzero(used.take(block))
-            values = block[hits].astype(np.intp)
-            owners, places = expand(bounds[values + 1] - bounds[values])
-            probe, entry = hits[owners], entries[bounds[values][owners] + places]
-            near = np.bitwise_count(probes[probe] ^ self.fingerprints[entry]) <= self.radius
-            found.update(zip(probe[near].tolist(), entry[near].tolist()))
+            probe = np.flatnonzero(used.take(block))
+            values = block.take(probe).astype(np.intp)
+            own, at, end = probes.take(probe), bounds.take(values), bounds.take(values + 1)
+            # All probes look at their first entry, then those that have one at their second, and so on.
+            while len(probe):
+                entry = entries.take(at)
+                near = np.flatnonzero(np.bitwise_count(own ^ self.fingerprints.take(entry)) <= self.radius)
+                found.update(zip(probe[near].tolist(), entry[near].tolist()))
+                at += 1
+                more = np.flatnonzero(at < end)
+                probe, own, at, end = (column.take(more) for column in (probe, own, at, end))
         return found

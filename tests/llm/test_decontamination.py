@@ -1,13 +1,26 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tablewright.llm.decontamination import LeakSearch
+from tablewright.llm.decontamination import WEIGHT_TABLE_BITS, LeakSearch
 from tablewright.llm.queries import benchmark_contamination
 from tablewright.llm.simhash import HammingIndex, WindowHasher
-from tests.llm.corpus import assert_passed_through, documents, edited, odd_documents, odd_rows, prose, shingle_set
+from tablewright.llm.words import Words
+from tests.llm.corpus import (
+    assert_passed_through,
+    documents,
+    edited,
+    odd_documents,
+    odd_rows,
+    prose,
+    shingle_set,
+    words,
+)
 
 BENCHMARK = "item_id long, text string"
 
@@ -24,11 +37,11 @@ def test_sliding_fingerprints_equal_those_of_each_window_alone(width):
         assert fingerprints[start] == np.packbits(votes[start : start + width].sum(axis=0) > 0).view(np.uint64)[0]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 8, 11])
+@pytest.mark.parametrize("radius", [0, 3, 8, 11, 13])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     generator = random.Random(1)
     stored = [generator.getrandbits(64) for _ in range(100)]
-    probes = [each ^ sum(1 << bit for bit in generator.sample(range(64), far)) for each in stored for far in range(14)]
+    probes = [each ^ sum(1 << bit for bit in generator.sample(range(64), far)) for each in stored for far in range(16)]
     near = {(i, j) for i, a in enumerate(probes) for j, b in enumerate(stored) if (a ^ b).bit_count() <= radius}
     assert HammingIndex(np.array(stored, np.uint64), radius).search(np.array(probes, np.uint64)) == near
 
@@ -55,6 +68,53 @@ def test_edited_items_are_found_but_halves_are_not(spark, frame):
     assert all(0.8 <= leak.similarity < 1 for leak in leaks)
 
 
+def plain_leaks(texts, items):
+    """The best similarity over all windows of each text to the item of its own number, where that reaches 0.8."""
+    vocabulary = sorted({word for text in (*texts, *items) for word in text})
+    slot = dict(zip(vocabulary, (Words.of(pa.array(vocabulary)).hashes() >> 64 - WEIGHT_TABLE_BITS).tolist()))
+    holders = Counter(slot[word] for item in items for word in set(item))
+
+    def weighted(words):
+        weights = [min(max(round(math.log2((len(items) + 1) / holders.get(slot[word], 1))), 1), 8) for word in words]
+        shingles = Counter()
+        for start in range(len(words) - 4):
+            shingles[tuple(words[start : start + 5])] += sum(weights[start : start + 5])
+        return shingles
+
+    for number, (text, item) in enumerate(zip(texts, items)):
+        wanted, starts = weighted(item), range(max(len(text) - len(item), 0) + 1)
+        windows = [weighted(text[start : start + len(item)]) for start in starts]
+        best = max(sum(n * wanted[key] for key, n in own.items()) / math.hypot(*own.values()) for own in windows)
+        if (similarity := best / math.hypot(*wanted.values())) >= 0.8:
+            yield number, similarity
+
+
+EDITS = {
+    "a sixth cut": lambda item: item[: -len(item) // 6],
+    "a third cut": lambda item: item[len(item) * 3 // 10 :],
+    "inserted": lambda item: [*item[:20], "new1", "new2", "new3", *item[20:]],
+    "replaced": lambda item: [*item[:9], "new1", *item[10:30], "new2", *item[31:]],
+}
+
+
+@pytest.mark.parametrize(("edit", "context"), [*zip(EDITS, (30, 0, 30, 30)), ("inserted", 0), ("replaced", 1)])
+def test_recall_near_the_threshold_against_measuring_every_window(spark, frame, edit, context):
+    generator = random.Random(6)
+    items = [words(generator, generator.randrange(40, 70)) for _ in range(200)]
+    texts = [words(generator, context) + EDITS[edit](item) + words(generator, context) for item in items]
+    search = LeakSearch(frame(BENCHMARK, *enumerate(map(" ".join, items))))
+    leaks = search.leaks(documents(spark, list(map(" ".join, texts)))).collect()
+    found, truth = {leak.doc_id: leak.similarity for leak in leaks}, dict(plain_leaks(texts, items))
+    assert all(similarity == pytest.approx(truth.get(number)) for number, similarity in found.items())
+    assert len(found.keys() & truth) >= 0.9 * len(truth) > 50, (len(found), len(truth))
+
+
+def test_items_shorter_than_a_shingle_are_found_verbatim(spark, frame):
+    search = LeakSearch(frame(BENCHMARK, (1, "Zebra?"), (2, "two plus two")))
+    leaks = search.leaks(documents(spark, ["zebra", "is two plus two, zebra", "two plus", "two two plus"]))
+    assert sorted(leaks.collect()) == [(0, 1, 1.0, 0), (1, 1, 1.0, 4), (1, 2, 1.0, 1)]
+
+
 def test_wording_common_to_all_items_counts_for_little(spark, frame):
     generator = random.Random(4)
     template = prose(generator, 60)
@@ -74,7 +134,7 @@ def test_texts_are_neither_joined_nor_shuffled_however_many_leak(spark, frame, a
 def test_odd_rows_and_empty_tables(spark, frame, at_any_size, batch_bytes):
     docs, texts = odd_documents(spark), [row[1] for row in odd_rows()]
     ending = " ".join(texts[3].split()[-20:])
-    items = [(1, None), (2, ""), (3, "ba"), (4, texts[5]), (4, texts[5]), (5, texts[5]), (6, texts[7]), (7, ending)]
+    items = [(1, None), (2, ""), (3, "absent"), (4, texts[5]), (4, texts[5]), (5, texts[5]), (6, texts[7]), (7, ending)]
     search = LeakSearch(frame(BENCHMARK, *items, (None, texts[9])), batch_bytes=batch_bytes)
     rows = search.mark_contaminated(docs).collect()
     assert_passed_through(rows)
