@@ -78,7 +78,7 @@ def audit_sources(
 
 
 def _sources(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Every source with its ``total`` of kept terms, and its language's ``lang_total``, ``n_terms`` and ``n_sources``."""
+    """Each source's ``total`` of kept terms, and its language's ``lang_total``, ``n_terms`` and ``n_sources``."""
     occurring = docs.select([F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP])
     both = kept.select(*GROUP, "n", "is_first").union(occurring.select(*GROUP, F.lit(0), F.lit(False)))
     sizes = stash(both.groupBy(*GROUP).agg(F.sum("n").alias("total"), F.count_if("is_first").alias("firsts")), "sizes")

@@ -43,7 +43,7 @@ def count_vectors(words: pa.Array, group_of: np.ndarray) -> np.ndarray:
 
 
 class LetterTrie:
-    """Words sorted by vector. A node is a prefix of vectors, and its children or words are a stretch of the next level."""
+    """Words sorted by vector. A node is a prefix of vectors, whose children or words are a stretch one level down."""
 
     def __init__(self, words: pa.Array, vectors: np.ndarray) -> None:
         self.rows = np.argsort(vectors)

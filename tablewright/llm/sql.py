@@ -20,7 +20,8 @@ shares AS (
 sums AS (
     SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
     FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
-pairs AS (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source),
+pairs AS (
+    SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source),
 parts AS (
     SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
     FROM pairs LEFT JOIN sums USING (lang, source, item)

@@ -36,7 +36,7 @@ def payload_digest(payload: Column) -> Column:
 
 
 def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: str = UNKNOWN_DATE) -> None:
-    """Replace ``folder`` by gzip archives, one per task, with a record for each row's ``page_id``, ``url`` and ``html``.
+    """Replace ``folder`` by gzip archives, one per task, with a record per row of ``page_id``, ``url`` and ``html``.
 
     The payload is the html in UTF-8, null being empty. Of pages with equal payloads of at least ``min_revisit_bytes``,
     the one with the smallest id is a ``response``, and the others are ``revisit`` records that refer to it and leave

@@ -125,7 +125,7 @@ def _read_block(stream: BinaryIO, length: str) -> Iterator[bytes]:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    """The fields after the first line of a WARC or HTTP head, by lower-case name. An indented line continues a field."""
+    """The fields after the first line of a WARC or HTTP head, by lower-case name. Indented lines continue one."""
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     return {name.lower(): value.strip(" \t") for name, colon, value in (line.partition(":") for line in lines) if colon}
 

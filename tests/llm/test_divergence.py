@@ -11,6 +11,7 @@ from tablewright.llm.term_counts import count_terms
 from tests.llm.corpus import odd_rows, words
 from tests.support import assert_same_rows, assert_same_table, sql_result
 
+BETWEEN_WORDS = [" ", " ", ", ", "-", "7", "\n", "\N{NO-BREAK SPACE}", "\x1c", "😀 "]
 CLASHING = ["term", "chunk", "block", "key_0", "n", "p", "value"]
 SCHEMA = ", ".join(f"{name} string" for name in ["lang", "source", "text", *CLASHING])
 
@@ -45,13 +46,14 @@ def rows():
 
     def text():
         spelt = (chance.choice([str, str, str.upper, str.title])(word) for word in words(chance, chance.randrange(60)))
-        return "".join(word + chance.choice([" ", " ", ", ", "-", "7", "\n", " ", "\x1c", "😀 "]) for word in spelt)
+        return "".join(word + chance.choice(BETWEEN_WORDS) for word in spelt)
 
-    sources = ["hot"] * 5 + [None, "", "é", "z", "😀", "￮", "a", "b"]
+    sources = ["hot"] * 5 + [None, "", "é", "z", "😀", "\N{HALFWIDTH WHITE CIRCLE}", "a", "b"]
     made = [(chance.choice(["en", "de", None]), chance.choice(sources), text()) for _ in range(400)]
     odd = [("en", source, text) for _, text, source in odd_rows()]
     ties = [("tie", source, text) for source, text in {"a": "x y", "b": "v w", "c": "v w"}.items()] * 3
-    return [*made, *odd, *ties, ("en", "wordless", "12 !"), ("rare", "a", "once"), ("rare", "b", None), ("lone", "a", "")]
+    termless = [("en", "wordless", "12 !"), ("rare", "a", "once"), ("rare", "b", None), ("lone", "a", "")]
+    return [*made, *odd, *ties, *termless]
 
 
 @pytest.mark.parametrize("block_bytes", [2_000, 16 << 20])

@@ -133,6 +133,7 @@ def test_shared_passages_equal_comparing_every_window_of_words(frame, length):
 
 def test_texts_whose_short_hashes_collide_keep_their_own_spans(spark):
     texts = spark.range(300_000).selectExpr("concat(md5(string(id)), md5(string(-id))) AS text")
-    one, other = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("all")).where("size(all) = 2").first()[1]
+    alike = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    one, other = alike.where("size(texts) = 2").first().texts
     rows = documents(spark, [one, one, other]).withColumn("doc_id", F.lit(None).cast("long"))
     assert sorted(row.kept for row in remove_repeats(rows, 20).collect()) == [b"", b"", other.encode()]

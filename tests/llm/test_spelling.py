@@ -88,7 +88,8 @@ def test_forms_chain_ties_go_to_the_smaller_and_long_words_are_compared_whole(fr
 
 
 def test_runs_keep_their_accents_and_only_ascii_is_lowered(spark):
-    assert values(letter_runs(documents(spark, ["ÉCOLE d'Été a×b łódź x1yz"]), 2)) == ["École", "Été", "a×b", "ód", "yz"]
+    runs = letter_runs(documents(spark, ["ÉCOLE d'Été a×b łódź x1yz"]), min_length=2)
+    assert values(runs) == ["École", "Été", "a×b", "ód", "yz"]
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -114,6 +114,7 @@ def test_a_damaged_archive_is_reported_and_leaves_no_file(normalised, tmp_path):
 def test_the_round_trip_equals_its_sql_on_sample_odd_and_no_pages(spark, frame, data_dir, tmp_path):
     for name, rows in {"odd": PAGES, "empty": []}.items():
         (tmp_path / name).mkdir()
-        pq.write_table(frame("page_id long, url string, html string", *rows).toArrow(), tmp_path / name / "pages.parquet")
+        pages = frame("page_id long, url string, html string", *rows).toArrow()
+        pq.write_table(pages, tmp_path / name / "pages.parquet")
     for folder in (data_dir, str(tmp_path / "odd"), str(tmp_path / "empty")):
         assert_same_table(warc_round_trip(spark, folder).toArrow(), sql_result(WARC_ROUND_TRIP, folder))
