@@ -62,4 +62,5 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int
         rawPredictionCol="_votes",
         seed=DEFAULT_SEED,
     )
-    return TreeModel(estimator.fit(with_feature_vector(train, features, label)), features)
+    # A copy has no training summary. That holds the session, which cannot go to the tasks once it has observed a write.
+    return TreeModel(estimator.fit(with_feature_vector(train, features, label)).copy(), features)
