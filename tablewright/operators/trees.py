@@ -2,58 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
 from tablewright.operators.linear_models import class_sizes, with_feature_vector
+from tablewright.operators.ordering import cut_aggregate_into_ranges, running_totals
 from tablewright.operators.sampling import DEFAULT_SEED
+from tablewright.workspace import stash
 
-# Thresholds tried per feature of a single tree. A feature with fewer distinct values is split exactly.
-TREE_THRESHOLDS = 512
+
+@dataclass(frozen=True)
+class RegressionTree:
+    """Nodes are numbered from 1, the children of n being 2n and 2n + 1.
+
+    ``splits`` gives an inner node's feature, by its place, and the threshold below which rows go to the first child.
+    """
+
+    features: Sequence[str]
+    splits: Mapping[int, tuple[int, float]]
+    means: Mapping[int, float]
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the mean of each row's leaf; null if nothing was learned or a feature on the way there is null."""
+        values = [column(feature) for feature in self.features]
+        return rows.withColumn(name, _descend(self.splits, values, self.means.get).cast("double"))
+
+
+def _descend(splits: Mapping, values: Sequence[Column] | Column, at_leaf: Callable, node: int = 1) -> Column:
+    if node not in splits:
+        return F.lit(at_leaf(node))
+    (feature, threshold), children = splits[node], (2 * node, 2 * node + 1)
+    below, above = (_descend(splits, values, at_leaf, child) for child in children)
+    return F.when(values[feature] < threshold, below).when(values[feature].isNotNull(), above)
+
+
+def fit_tree(train: DataFrame, features: Sequence[str], target: str, max_depth: int = 4) -> RegressionTree:
+    """The exact greedy squared-error tree of the complete rows, with thresholds midway between neighbouring values.
+
+    A level takes one pass for all its nodes. Rows are summed per node, feature and value, and running totals over those
+    sums score every possible split, however many values a feature has.
+    """
+    numbers = [F.nanvl(column(name).cast("double"), F.lit(None)) for name in (target, *features)]
+    rows = train.select(numbers[0].alias("y"), F.array(*numbers[1:]).alias("point"))
+    complete = rows.where("y IS NOT NULL AND size(array_compact(point)) = size(point)").groupBy("point")
+    points, splits = stash(complete.agg(F.count("*").alias("n"), F.sum("y").alias("y")), "points"), {}
+
+    def cells() -> DataFrame:
+        node = _descend(splits, F.col("point"), int).alias("node")
+        return points.select(node, "n", "y", F.posexplode("point").alias("feature", "value"))
+
+    by, difference = ["node", "feature"], "y_before / n_before - (y_total - y_before) / (n_total - n_before)"
+    # Single precision keeps the order of summing from deciding between equally good splits.
+    gain = f"float(n_before / n_total * (n_total - n_before) * pow({difference}, 2))"
+    for depth in range(max_depth):
+        sums = cells().where(F.col("node") >= 2**depth).groupBy(*by, "value").agg(*[F.sum(w).alias(w) for w in "ny"])
+        totals = running_totals(cut_aggregate_into_ranges(sums, ["value"], by), ["value"], ["n", "y"], by)
+        best = totals.where("n_before > 0").groupBy("node").agg(F.expr(f"max(struct({gain}, feature, value))"))
+        if not (found := {node: (feature, value) for node, (score, feature, value) in best.collect() if score > 0}):
+            break
+        splits |= found
+
+    leaves = cells().groupBy(*by).agg(F.max("value"), F.sum("y") / F.sum("n")).collect()
+    highest = {(node, feature): value for node, feature, value, _ in leaves}
+    for node in sorted(splits, reverse=True):
+        for feature in range(len(features)):
+            highest[node, feature] = max(highest[2 * node, feature], highest[2 * node + 1, feature])
+        feature, above = splits[node]
+        middle = (highest[2 * node, feature] + above) / 2
+        splits[node] = feature, middle if middle > highest[2 * node, feature] else above
+    return RegressionTree(features, splits, {node: mean for node, _, _, mean in leaves})
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """A fitted tree or forest; ``fitted`` is ``None`` if nothing could be learned."""
+class Forest:
+    """A fitted random forest; ``fitted`` is ``None`` if nothing could be learned."""
 
     fitted: Model | None
     features: Sequence[str]
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted value, or a classifier's chance of the true class; null if nothing was learned."""
+        """Add the chance of the true class; null if nothing was learned."""
         if self.fitted is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
         scored = self.fitted.transform(with_feature_vector(rows, self.features))
-        value = vector_to_array(F.col("_chances"))[1] if "_chances" in scored.columns else F.col("_value")
-        return scored.select(*map(column, rows.columns), value.alias(name))
-
-
-def fit_tree(train: DataFrame, features: Sequence[str], target: str, max_depth: int = 4) -> TreeModel:
-    """A squared-error regression tree whose leaves predict the mean of their training rows.
-
-    Rows with equal features are merged into one weighted row first, which changes neither splits nor leaves.
-    """
-    if train.isEmpty():
-        return TreeModel(None, features)
-    points = train.groupBy(*features).agg(F.avg(target).alias("_target"), F.count("*").alias("_weight"))
-    estimator = DecisionTreeRegressor(
-        maxDepth=max_depth, maxBins=TREE_THRESHOLDS, weightCol="_weight", predictionCol="_value", seed=DEFAULT_SEED
-    )
-    return TreeModel(estimator.fit(with_feature_vector(points, features, "_target")), features)
+        return scored.select(*map(column, rows.columns), vector_to_array(F.col("_chances"))[1].alias(name))
 
 
-def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int = 30, max_depth: int = 5) -> TreeModel:
+def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int = 30, max_depth: int = 5) -> Forest:
     """A random forest for a boolean ``label``. It needs both classes."""
     if 0 in class_sizes(train, label):
-        return TreeModel(None, features)
+        return Forest(None, features)
     estimator = RandomForestClassifier(
         numTrees=trees,
         maxDepth=max_depth,
@@ -63,4 +108,4 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int
         seed=DEFAULT_SEED,
     )
     # A copy has no training summary. That holds the session, which cannot go to the tasks once it has observed a write.
-    return TreeModel(estimator.fit(with_feature_vector(train, features, label)).copy(), features)
+    return Forest(estimator.fit(with_feature_vector(train, features, label)).copy(), features)

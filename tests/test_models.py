@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.functions.significance import two_sided_p
 from tablewright.operators import clustering, linear_models, trees
 from tablewright.plans.survey import behavior, diabetes, sleep, sleep_models, sql
+from tablewright.workspace import observed, stash
 from tests.support import assert_same_rows, plain_flag, plain_number, raw_table, sql_result, values
 
 
@@ -71,6 +73,37 @@ def test_collinear_features_still_predict_but_have_no_unique_line(frame):
     assert_same_rows(linear_models.fit_linear_per_group(rows, ["a"], "y", ["g"]), [(1, 5, 1.0, 3.0, 0.0, 1.0)])
 
 
+def _plain_tree(points, targets, asked, depth):
+    """What the greedy tree that tries every threshold predicts for the rows ``asked``."""
+    tried = []
+    for feature, own in enumerate(points.T if depth else ()):
+        for threshold in np.convolve(np.unique(own), [0.5, 0.5])[1:-1]:
+            error = sum(len(side) * side.var() for side in (targets[own < threshold], targets[own >= threshold]))
+            tried.append((error, feature, threshold))
+    if not tried:
+        return np.full(len(asked), targets.mean())
+    _, feature, threshold = min(tried)
+    below = points[:, feature] < threshold
+    sides = [_plain_tree(points[side], targets[side], asked, depth - 1) for side in (below, ~below)]
+    return np.where(asked[:, feature] < threshold, *sides)
+
+
+def test_the_tree_is_the_exact_greedy_one_on_thousands_of_distinct_values(frame, at_any_size):
+    generator = np.random.default_rng(5)
+    points = np.column_stack([generator.normal(size=(3_000, 2)), generator.integers(2, size=3_000)])
+    targets = np.sin(2 * points[:, 0]) + points[:, 1] * points[:, 2] + generator.normal(size=3_000)
+    table = np.column_stack([np.arange(3_000), points, targets]).tolist()
+    rows = frame("line double, `a.b` double, n double, point double, y double", *map(tuple, table))
+    tree = trees.fit_tree(rows.where("line < 2000"), ["a.b", "n", "point"], "y")
+    expected = _plain_tree(points[:2_000], targets[:2_000], points, 4)
+    assert values(tree.predict(rows, "predicted")) == pytest.approx(expected)
+
+
+def test_a_forest_predicts_in_a_session_that_has_observed_a_write(frame):
+    rows, _ = observed(frame("x double, label boolean", *[(1.0, True), (9.0, False)] * 9), stash, n=F.count("*"))
+    assert values(trees.fit_forest(rows, ["x"], "label").predict(rows, "chance").orderBy("x"))[::9] == [1, 0]
+
+
 def test_nothing_is_learned_from_one_class_or_no_rows(frame):
     rows = frame("x double, label boolean", (1.0, True), (2.0, True))
     for fit in (linear_models.fit_logistic, linear_models.fit_svm):
