@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tablewright.functions.names import column, quoted, safe_name
 from tablewright.sources import filesystem
 from tablewright.sources.csv_files import READ_OPTIONS, write_csv
-from tablewright.sources.text_files import DOCUMENT_COLUMNS
+from tablewright.sources.text_files import DOCUMENT_COLUMNS, FILE_LISTING
 from tablewright.workspace import scratch_folder, spread, useful_tasks
 
 REPLAY_BATCHES = 3
@@ -44,8 +44,7 @@ class Inbox:
     @classmethod
     def of_documents(cls, folder: str, files_per_batch: int | None = None) -> Inbox:
         """An inbox of whole files, each arriving as in ``read_documents``."""
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return cls(folder, schema, "binaryFile", files_per_batch)
+        return cls(folder, FILE_LISTING, "binaryFile", files_per_batch)
 
     @classmethod
     def replaying(cls, rows: DataFrame, file_format: str = "parquet", batches: int = REPLAY_BATCHES) -> Inbox:

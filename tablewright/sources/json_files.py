@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -15,10 +17,15 @@ from tablewright.operators.documents import split_documents
 from tablewright.operators.json_stream import JsonRecords
 from tablewright.operators.ordering import place_in_partition
 from tablewright.operators.reshape import stack
-from tablewright.sources.text_files import ONE_FILE_PER_TASK, list_documents, write_framed, write_text
+from tablewright.sources.file_ranges import read_chunks, whole_lines
+from tablewright.sources.text_files import FILE_LISTING, ONE_FILE_PER_TASK, list_documents, write_framed, write_text
+from tablewright.workspace import scratch_folder
 
 LAYOUTS = ("lines", "compact", "indented")
 
+# JSON never holds this byte unescaped.
+_PAGE_END = b"\0"
+
 
 def _record(schema: StructType) -> Column:
     return F.struct(*[json_safe(column(field.name), field.dataType).alias(field.name) for field in schema])
@@ -47,6 +54,7 @@ def write_paged_json(pages: DataFrame, path: str, key: str, layout: str = "lines
 
     A record comes as rows that repeat its other fields, numbered by ``page`` from 1 to ``n_pages``, each with a part of
     the list that is not empty. They are written as consecutive pieces of one object, which never leaves its file.
+    The pages of long records are sorted and rendered by many tasks; the task that owns the file only copies them in.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"The layout must be one of {', '.join(LAYOUTS)}")
@@ -55,15 +63,47 @@ def write_paged_json(pages: DataFrame, path: str, key: str, layout: str = "lines
     sequel = F.concat(F.substr(_json(record[schema.names[-1]], indented), F.lit(2)), F.lit("\n}" if indented else "}"))
     piece = F.when(F.col("page") == 1, _json(record, indented)).otherwise(sequel)
     piece = F.when(continues, F.regexp_replace(piece, r" ?\]\s*\}\z", "")).otherwise(piece)
-    ordered = pages.repartitionByRange(key).sortWithinPartitions(key, "page")
+    ordered = _in_order(pages, key, piece)
     if layout == "lines":
         # The writer ends every row with its separator, so that is a blank and each record opens its own line.
-        opening = F.when((F.col("page") == 1) & (F.col("_place") > 0), "\n")
-        text = F.concat_ws("", opening, piece, F.when(continues, ","))
-        lines = ordered.withColumn("_place", place_in_partition()).select(text)
+        opening = F.when(~F.col("opens"), ",").when(F.col("_place") > 0, "\n")
+        lines = ordered.withColumn("_place", place_in_partition()).select(F.concat_ws("", opening, "text"))
         lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=" ")
     else:
-        write_framed(ordered.select(piece), path, "[", "]", ",", ONE_FILE_PER_TASK)
+        write_framed(ordered.select("text"), path, "[", "]", ",", ONE_FILE_PER_TASK)
+
+
+def _in_order(pages: DataFrame, key: str, piece: Column) -> DataFrame:
+    """The ``text`` of every page and whether it ``opens`` its record, in order, each record within one partition."""
+    long = pages.where("n_pages > 1")
+    if long.isEmpty():
+        return pages.orderBy(key).select(piece.alias("text"), F.lit(True).alias("opens"))
+
+    folder = scratch_folder(pages.sparkSession, "pages")
+    rendered = long.repartitionByRange(key, "page").sortWithinPartitions(key, "page").select(key, piece)
+    rendered.write.partitionBy(key).option("maxRecordsPerFile", 0).text(folder, "none", lineSep=_PAGE_END.decode())
+    listing = StructType.fromDDL(FILE_LISTING).add(pages.schema[key])
+    files = pages.sparkSession.read.format("binaryFile").schema(listing).load(folder)
+    stretches = files.select(F.col("path").alias("_file"), key)
+    both = pages.where("n_pages = 1").unionByName(stretches, allowMissingColumns=True)
+    ordered = both.repartitionByRange(key).sortWithinPartitions(key, F.length("_file"), "_file")
+    texts = ordered.select(column(key).alias("key"), F.when(F.col("_file").isNull(), piece).alias("text"), "_file")
+    return texts.mapInArrow(_copy_pages_in, "text string, opens boolean")
+
+
+def _copy_pages_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass short records on, and replace each row that names a file by the rendered pages in that file."""
+    last_key = object()
+    for batch in batches:
+        start = 0
+        for place in [*np.flatnonzero(batch["_file"].is_valid()), len(batch)]:
+            yield pa.record_batch({"text": batch["text"][start:place], "opens": np.ones(place - start, bool)})
+            start = place + 1
+            for stretch in batch[place:start].to_pylist():
+                for chunk in whole_lines(read_chunks(stretch["_file"]), _PAGE_END):
+                    texts = pa.array(chunk.split(_PAGE_END)[:-1], batch["text"].type)
+                    opens, last_key = (np.arange(len(texts)) == 0) & (stretch["key"] != last_key), stretch["key"]
+                    yield pa.record_batch({"text": texts, "opens": opens})
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str, layout: str = "lines") -> DataFrame:

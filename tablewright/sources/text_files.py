@@ -19,6 +19,7 @@ from tablewright.workspace import scratch_folder
 RECORDS_PER_FILE = 50_000
 ONE_FILE_PER_TASK = 2**62
 
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 DOCUMENT_COLUMNS = ("path AS file_id", "content AS body")
 
 

@@ -16,7 +16,7 @@ from tablewright.sources import csv_files, filesystem, json_files, text_files, x
 from tablewright.sources.databases import Database
 from tablewright.sources.keyed_table import KeyedTable, by_number_range
 from tablewright.sources.tables import Warehouse, read_table
-from tablewright.workspace import settings
+from tablewright.workspace import scratch_folder, settings, step
 from tests.support import assert_same_rows, file_traffic, part_texts, values
 
 
@@ -243,3 +243,16 @@ def test_sparse_lines_may_have_millions_of_fields(frame):
     cells = frame("record int, column_no int, value string", *rows)
     lines = values(csv_files.sparse_csv_lines(cells, ["record"], 2_000_001))
     assert sorted(lines) == ['"a"""' + "," * 1_999_999 + "z,", "," * 2_000_000]
+
+
+@pytest.mark.parametrize("layout", json_files.LAYOUTS)
+def test_a_long_record_is_rendered_by_many_tasks_and_still_written_as_one(spark, frame, out, as_if_large, layout):
+    sizes = {1: 1, 2: 300, 3: 2, 4: 1, 5: 40}
+    rows = [(key, page, n, [f"{page}\0,", "]"]) for key, n in sizes.items() for page in range(n, 0, -1)]
+    with step(spark):
+        json_files.write_paged_json(frame("k long, page int, n_pages int, list array<string>", *rows), out, "k", layout)
+        scratch = scratch_folder(spark, "any").rpartition("/")[0]
+        assert len(filesystem.matching(spark, f"{scratch}/pages-*/k=2/part-*")) >= 6
+    parse = (lambda text: map(json.loads, text.splitlines())) if layout == "lines" else json.loads
+    expected = [{"k": key, "list": [x for p in range(1, n + 1) for x in (f"{p}\0,", "]")]} for key, n in sizes.items()]
+    assert [record for text in part_texts(out) for record in parse(text)] == expected
