@@ -107,7 +107,11 @@ def type_and_deduplicate(raw: DataFrame, keys: Sequence[str], rules: CleaningRul
     columns = [name for name in text_columns(raw) if name not in keys]
     options = {"min_ratio": rules.min_ratio, "count_missing": rules.count_missing, "mixed_dates": rules.mixed_dates}
     counted = stash(count_texts(raw, columns, rules.mixed_dates, rules.null_tokens, keep_numbers=True), "texts")
-    types = infer_types(raw, columns, tokens=rules.null_tokens, texts=counted, **options).collect()
+    types, medians = together(
+        raw.sparkSession,
+        lambda: infer_types(raw, columns, tokens=rules.null_tokens, texts=counted, **options).collect(),
+        lambda: _medians(counted),
+    )
     types = {found.column_name: found for found in types}
     n_rows = max((found.n_rows for found in types.values()), default=0)
 
@@ -123,8 +127,7 @@ def type_and_deduplicate(raw: DataFrame, keys: Sequence[str], rules: CleaningRul
     texts = [name for name in dense if kinds[name] == "text"]
     typed = normalize_nulls(typed, (*MISSING_MARKERS, *rules.null_tokens), texts)
 
-    numbers = [name for name in dense if kinds[name] == "number"]
-    unique = dedup_rows(fill_nulls(typed, _medians(counted, numbers)), LINE)
+    unique = dedup_rows(fill_nulls(typed, {name: medians[name] for name in dense if kinds[name] == "number"}), LINE)
     nulls = F.expr(f"array({', '.join(f'count_if({quoted(name)} IS NULL)' for name in dense)})")
     distinct, written = observed(unique, stash, n_rows=F.count("*"), nulls=nulls)
     last = Stage("deduplicated", written["n_rows"], dict(zip(dense, written["nulls"])))
@@ -135,10 +138,9 @@ def type_and_deduplicate(raw: DataFrame, keys: Sequence[str], rules: CleaningRul
     return CleanTable(distinct, kinds, [*stages, last, last._replace(name="categories"), last._replace(name="capped")])
 
 
-def _medians(counted: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each of ``columns``, from its counted texts instead of the table."""
-    numbers = counted.where(F.col("column_name").isin(*columns))
-    numbers = numbers.withColumn("value", to_number(F.col("value"), decimal_comma=True))
+def _medians(counted: DataFrame) -> dict[str, float]:
+    """The exact median of the numbers in each column, from its counted texts instead of the table."""
+    numbers = counted.withColumn("value", to_number(F.col("value"), decimal_comma=True))
     found = Distribution.of(numbers, "value", ["column_name"], weight="count").quantiles({"median": 0.5})
     return dict(found.select("column_name", "median").collect())
 
