@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and a folder of Parquet tables with the
 ``documents``, ``labels`` and ``benchmark``. Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
+
+Every stage reads texts of any length whole, judges a repeated row like its twin unless it says otherwise, passes
+further columns through whatever their names, and gives no rows for none. Only the last adds columns, replacing any of
+the same name.
 """
 
 from __future__ import annotations
@@ -23,7 +27,10 @@ from tablewright.workspace import stash_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the model learnt from the folder's labels calls toxic. Without toxic labels, none."""
+    """Drop the rows that the model learnt from the folder's labels calls toxic. Without toxic labels, none.
+
+    A null or empty text gives no evidence either way.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -38,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags such as ``[EMAIL]``. Every row stays, and a null text stays null."""
+    """Replace personal data and secrets by tags such as ``[EMAIL]``. Every row stays, and a null text stays null."""
     return _recounted(mask_personal_data(docs))
 
 
