@@ -52,7 +52,7 @@ def plan_mix(
 
     ``size`` counts a row's tokens, by default its words; null or less than 0 is 0. Null is a source like any other. A
     source without a positive weight gives nothing. Rows equal in source, ``doc_id`` and size are treated alike: if the
-    cut falls among them they share it evenly, rounded down.
+    cut falls among them they share it evenly, rounded down. Columns named like the results are replaced.
     """
     tokens = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     rows = pack(docs, source=F.col("source"), size=tokens, doc_id=F.col("doc_id"))

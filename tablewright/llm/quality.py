@@ -81,7 +81,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``line_quality``, each line's probability of being good, and ``quality``, their mean by length.
 
-        Lines end at line feeds, and weigh their bytes plus one. A null or empty text is one empty line.
+        Lines end at line feeds, and weigh their bytes plus one. A null or empty text is one empty line. Columns of the
+        two names are replaced.
         """
         return with_fields(docs, per_text(lambda: self._score, "struct<quality: double, line_quality: array<double>>"))
 

@@ -1,7 +1,9 @@
 """The insults and the junk in these texts are made up for the tests."""
 
+import functools
 import itertools
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -11,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from tablewright.llm.chains import ChainField
-from tablewright.llm.quality import fit_quality
+from tablewright.llm.quality import CHARACTER_KINDS, fit_quality
 from tablewright.llm.queries import quality_scores, toxicity_scores
 from tablewright.llm.toxicity import UNKNOWN_WORD_PROBABILITY, fit_toxicity
 from tablewright.llm.training import training_sample
@@ -89,6 +91,94 @@ def test_every_ngram_of_three_documents_is_listed_however_much_text_there_is(spa
     assert values(model.score(documents(spark, [with_phrases(generator, "zorch")])))[0] > 0.9
 
 
+def plain_word_probability(rows):
+    """The two-word models as dictionaries: a function of the word before, the word and the class."""
+    seen, toxic = Counter(), Counter()
+    for text, label in rows:
+        singles = text.split()
+        own = {*zip(singles), *itertools.pairwise([None, *singles]), *(word[:5] for word in singles if len(word) >= 5)}
+        seen.update(own)
+        toxic.update(own if label else ())
+    ngrams = [key for key in seen if isinstance(key, tuple)]
+    counts = Counter({pair: seen[pair] for pair in ngrams if len(pair) == 2})
+    for pair in list(counts):
+        counts[pair[1:]] += 1 if seen[pair] >= 3 else seen[pair]
+    listed = [ngram for ngram in ngrams if len(ngram) == 1 and seen[ngram] >= 3]
+    overall = (sum(toxic[word] for word in listed) + 1) / (sum(seen[word] for word in listed) + 2)
+
+    @functools.cache
+    def share(key):
+        if seen[key] < 3:
+            return overall
+        expected = overall if isinstance(key, str) else share(key[-1][:5])
+        if isinstance(key, tuple) and len(key) == 2:
+            first, second, base = (part / (1 - part) for part in (share(key[:1]), share(key[1:]), overall))
+            expected = 1 / (1 + base / first / second)
+        cells = ((toxic[key], expected), (seen[key] - toxic[key], 1 - expected))
+        g = 2 * sum(n * np.log(n / seen[key] / chance) for n, chance in cells if n)
+        return (toxic[key] + expected) / (seen[key] + 1) if g >= 15 else expected
+
+    def of_class(key, label):
+        return share(key) if label else 1 - share(key)
+
+    @functools.cache
+    def masses(context, label):
+        following = [ngram for ngram in ngrams if ngram[:-1] == context]
+        kept = {ngram: counts[ngram] - 0.75 for ngram in following if seen[ngram] >= 3}
+        set_aside = (sum(counts[ngram] for ngram in following) - sum(kept.values())) or 1
+        own = {ngram[-1]: n * of_class(ngram, label) for ngram, n in kept.items()}
+        return own, set_aside * of_class(context, label)
+
+    def probability(before, word, label):
+        chance = 1e-7 * of_class(word[:5], label) / of_class((), label)
+        for own, shared in (masses((), label), masses((before,), label)):
+            chance = (own.get(word, 0) + shared * chance) / (sum(own.values()) + shared)
+        return chance
+
+    return probability
+
+
+def test_the_evidence_equals_that_of_plainly_counted_models(spark):
+    generator = random.Random(12)
+    rows = [(with_phrases(generator, "shut", "up"), 0) for _ in range(300)]
+    rows += [(with_phrases(generator, "shut up", f"blarg{n % 30}"), 1) for n in range(70)]
+    texts = [with_phrases(generator, phrase) for phrase in ("shut up", "blarg1", "blargish", "up shut", "")]
+    probability, expected = plain_word_probability(rows), []
+    for text in texts:
+        ratios = [probability(*pair, 1) / probability(*pair, 0) for pair in itertools.pairwise([None, *text.split()])]
+        expected.append(np.log(ratios).sum() / (len(ratios) + 20))
+    scored = fit_toxicity(literal_rows(spark, rows, EXAMPLES)).score(documents(spark, texts))
+    assert values(scored, "evidence") == pytest.approx(expected)
+
+
+def plain_line_features(text):
+    lines = text.encode().split(b"\n")
+    for number, line in enumerate(lines):
+        own = re.findall(rb"[a-z0-9\x80-\xff]+", line.lower())
+        lengths, count = list(map(len, own)), max(len(own), 1)
+        shares = [sum(chr(byte) in kind for byte in line) / (len(line) + 1) for kind in CHARACTER_KINDS]
+        shares += [sum(n <= 3 for n in lengths) / count, sum(n >= 15 for n in lengths) / count]
+        shares += [sum(a == b for a, b in itertools.pairwise(own)) / count, (len(own) - len(set(own))) / count]
+        ends_well = bool(re.search(rb"""[.!?"']\r?\Z""", line))
+        sizes = np.log1p([len(own), sum(lengths) / count])
+        yield [*shares, *np.sqrt(shares), *sizes, ends_well, line in lines[:number]]
+
+
+def test_quality_equals_weighing_every_labelling_of_plainly_described_lines(spark, quality):
+    generator = random.Random(13)
+    lines = [sentence(generator), junk(generator), "", "the the (end) 42.\r", "x" * 20 + " é é"]
+    texts, expected = ["\n".join(generator.choices(lines, k=count)) for count in (1, 2, 5, 7, 7)], []
+    for text in texts:
+        own = (np.array([*plain_line_features(text)]) - quality.means) / quality.deviations
+        padded = np.pad(own, ((1, 1), (0, 0)))
+        scores = np.column_stack([own, padded[:-2], padded[2:], np.ones(len(own))]) @ quality.field.weights
+        states = np.array(list(itertools.product((0, 1), repeat=len(own))))
+        weights = np.exp(states @ scores + quality.field.transitions[states[:, :-1], states[:, 1:]].sum(axis=1))
+        sizes = [len(line) + 1 for line in text.encode().split(b"\n")]
+        expected.append(np.average(weights @ states / weights.sum(), weights=sizes))
+    assert values(quality.score(documents(spark, texts)), "quality") == pytest.approx(expected)
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     generator, lengths = np.random.default_rng(0), np.array([1, 7, 2, 5])
     field = ChainField(generator.normal(size=3), generator.normal(size=(2, 2)))

@@ -36,6 +36,25 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(frame, at_any_siz
     assert Counter(row.taken for row in planned if row.source == "c") == {20: 30, 13: 1, 10: 99}
 
 
+def test_the_standard_mix_equals_filling_each_source_document_by_document(frame):
+    generator, sources = random.Random(2), [*"aaaaabbcdeeeeeeeeeefg", None]
+    rows = [(n, prose(generator, generator.randrange(30)), generator.choice(sources)) for n in range(600)]
+    planned = standard_mix(frame(DOCUMENTS, *rows)).orderBy(F.xxhash64(F.lit(0), "doc_id", "size")).collect()
+
+    weights = dict(zip([*"abcdefg", None], [5, 2, 1] * 3))
+    most = {name: 2 * sum(len(text.split()) for _, text, source in rows if source == name) for name in weights}
+    full = set()
+    for _ in weights:
+        rest = 0.75 * sum(most.values()) - sum(most[name] for name in full)
+        level = rest / sum(weights[name] for name in weights.keys() - full)
+        full = {name for name in weights if level * weights[name] > most[name]}
+    left, taken = {name: int(min(level * weights[name], most[name]) + 0.5) for name in weights}, Counter()
+    for row in planned * 2:
+        words = min(len(row.text.split()), left[row.source])
+        left[row.source], taken[row.doc_id] = left[row.source] - words, taken[row.doc_id] + words
+    assert {row.doc_id: row.taken for row in planned} == taken and len(full) > 1
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(frame):
     generator = random.Random(1)
     docs = frame(DOCUMENTS, *[(n, prose(generator, n % 17), "s") for n in range(200)])
