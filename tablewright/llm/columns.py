@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tablewright.llm.words import chunks
+from tablewright.workspace import settings
 
 ROW = "_row"
 BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -49,10 +52,14 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unpack(packed.select(ROW, "result.*"), *packed.schema["result"].dataType.names)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, have texts travel to Python a few megabytes at a time, unless the session has a size of its own."""
+    return settings(spark, {_BATCH_SETTING: spark.conf.get(_BATCH_SETTING, None) or str(BATCH_BYTES)})
+
+
 def keep_batches_small(spark: SparkSession) -> None:
-    """Have texts travel to Python a few megabytes at a time, unless the session has chosen a size of its own."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, None) or BATCH_BYTES)
+    """``small_batches`` from now on, for a result that is computed only when the caller asks for it."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or BATCH_BYTES)
 
 
 def per_text(prepare: Callable[[], Callable[[pa.Array], pa.Array | list]], returns: str) -> Column:

@@ -2,8 +2,8 @@
 
 Each task sorts the suffixes of its texts into runs, cuts the runs at splitters from a sample, and sends them
 front-coded to the tasks that own the ranges. Those merge them with loser trees, which yield the common prefix of
-neighbouring suffixes on the way, and read the repeats off these lengths. ``suffixes.py`` says why about one suffix in 190
-is enough. Texts are compared byte by byte; only the rows that they come from are told apart by a 128-bit hash.
+neighbouring suffixes on the way, and read the repeats off these lengths. ``suffixes.py`` says why about one suffix in
+190 is enough. Texts are compared byte by byte; only the rows that they come from are told apart by a 128-bit hash.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.columns import ROW, let, pack, unpack
+from tablewright.llm.columns import ROW, let, pack, small_batches, unpack
 from tablewright.llm.sorted_runs import Entry, decode_run, encode_run, merge_runs
 from tablewright.llm.suffixes import Anchoring, Suffix
 from tablewright.llm.words import chunks, flat_bytes, hash_spans
@@ -123,7 +125,7 @@ def _repeated_runs(rows: DataFrame, reading: _Reading, range_bytes: int) -> Data
         ends = f"int((start + {unit - 1}) DIV {unit}) AS start", f"int(end DIV {unit}) AS end"
         return _united(spans.selectExpr("doc", "tag", *ends))
 
-    with short_lived_shuffles(rows.sparkSession):
+    with short_lived_shuffles(rows.sparkSession), small_batches(rows.sparkSession):
         return stash_result(rows.sparkSession, find_runs, "repeats")
 
 
@@ -186,30 +188,34 @@ class _SuffixSort:
 
     def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort a task's suffixes, a bounded number at a time."""
-        places, held = defaultdict(list), 0
+        anchoring, held, size = self.reading.anchoring, [], 0
         for doc, tag, suffix in self.reading.suffixes(batches):
-            for key, before, position in self.reading.anchoring.avoiding(suffix, self.crowded):
-                places[key, before].append((doc, tag, position))
-                held += len(key) + len(before) + 320
-            if held >= RUN_BYTES:
-                yield self._cut_into_ranges(places)
-                places, held = defaultdict(list), 0
-        if places:
-            yield self._cut_into_ranges(places)
-
-    def _cut_into_ranges(self, places: dict) -> pa.RecordBatch:
+            for key, before, position in anchoring.avoiding(suffix, self.crowded) if self.crowded else (suffix,):
+                held.append((key, before, struct.pack(_PLACE, doc, tag, position)))
+                size += len(key) + len(before) + 200
+            if size >= RUN_BYTES:
+                yield self._cut_into_ranges(held)
+                held, size = [], 0
+        if held:
+            yield self._cut_into_ranges(held)
+
+    def _cut_into_ranges(self, suffixes: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
         """A suffix that is a repeat within the run already is settled here, and travels once."""
-        runs, spans = defaultdict(list), defaultdict(list)
-        for (key, before), seen in sorted(places.items(), key=lambda entry: entry[0][0]):
-            if len(seen) > 1:
-                seen = sorted(set(seen))
+        runs, spans, seed_sizes = defaultdict(list), defaultdict(list), self.reading.anchoring.seed_sizes
+        suffixes.sort()
+        for (key, before), equal in groupby(suffixes, itemgetter(0, 1)):
+            places = [place for _, _, place in equal]
+            if len(places) > 1:
+                places = sorted(set(places))
+                seen = [struct.unpack(_PLACE, place) for place in places]
                 if seen[0][:2] != seen[-1][:2] or not self.reading.across_documents:
                     for doc, tag, position in seen:
                         spans[doc % self.ranges].append((doc, tag, position - len(before), position + len(key) - 1))
-                    seen = [_SETTLED]
-            seed = self.reading.anchoring.seed(key)
-            target = bisect_right(self.splitters, seed) * self.lanes + zlib.crc32(seed) % self.lanes
-            runs[target] += [(key, struct.pack(_PLACE, *place) + before) for place in seen]
+                    places = [struct.pack(_PLACE, *_SETTLED)]
+            seed = key[: seed_sizes[key[0]]]
+            run = runs[bisect_right(self.splitters, seed) * self.lanes + zlib.crc32(seed) % self.lanes]
+            for place in places:
+                run.append((key, place + before))
         targets = sorted({*runs, *spans})
         columns = {
             "range": pa.array(targets, pa.int32()),

@@ -11,17 +11,22 @@ import zstandard
 Entry = tuple[int, bytes, bytes]
 
 _EXHAUSTED = (-1, b"", b"")
-_FIRST_LOOK = 16
+_FIRST_LOOK = 8
 
 
 def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
     """The length of the common prefix of two strings, of which the first ``known`` bytes are not looked at."""
+    # Most strings part within a few bytes. The others are compared all at once, as two numbers.
+    stop = known + _FIRST_LOOK
+    try:
+        while known < stop:
+            if one[known] != other[known]:
+                return known
+            known += 1
+    except IndexError:
+        return known
     end = min(len(one), len(other))
-    for stop in (min(known + _FIRST_LOOK, end), end):
-        if difference := int.from_bytes(one[known:stop]) ^ int.from_bytes(other[known:stop]):
-            return stop - (difference.bit_length() + 7) // 8
-        known = stop
-    return end
+    return end - ((int.from_bytes(one[known:end]) ^ int.from_bytes(other[known:end])).bit_length() + 7) // 8
 
 
 def encode_run(entries: Iterable[tuple[bytes, bytes]]) -> bytes:
