@@ -64,11 +64,15 @@ class ChosenPathJoin:
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Each ``doc_id``, the smallest one connected to it as ``class_id``, and its ``n_links`` to other documents."""
-        return self._classified(docs).select("doc_id", "class_id", "n_links")
+        return self._classified(docs, count_links=True).select("doc_id", "class_id", "n_links")
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
-        """One row of each class, that with the smallest ``doc_id``, and all rows without an id."""
-        classified = self._classified(docs)
+        """One row of each class, that with the smallest ``doc_id``, and all rows without an id.
+
+        This needs no count of links, so sets that are known to be connected are not compared with each other. The work
+        on a family of near copies then grows with its size, not with the square of it.
+        """
+        classified = self._classified(docs, count_links=False)
         rows = pack(docs, doc_id=F.col("doc_id"), text_tag=text_tag())
         surplus = stash(classified.where("class_id != doc_id OR n_rows > 1").select("doc_id"), "surplus")
         kept = lookup(rows, surplus, "doc_id", "left_anti")
@@ -88,7 +92,7 @@ class ChosenPathJoin:
             together = 1 - lost**children * (1 - extra + extra * lost)
         return next(runs for runs in count(1) if np.dot(chances, (1 - together) ** runs) <= 1 - self.recall)
 
-    def _classified(self, docs: DataFrame) -> DataFrame:
+    def _classified(self, docs: DataFrame, count_links: bool) -> DataFrame:
         texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
         def classify() -> DataFrame:
@@ -100,9 +104,7 @@ class ChosenPathJoin:
             sets = documents.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
             sets = stash(sets.select("digest", "it.*", "copies"), "sets")
 
-            tiles = self._tiles(texts, sets, self._final_buckets(sets))
-            compared = stash(_compare(tiles, self.shingle_words, self.threshold), "compared")
-            roots = connected_components(compared.select("set_id", "root")).withColumnRenamed("node", "set_id")
+            compared, roots = self._connect(texts, sets, count_links)
             links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
             linked = sets.join(links, "set_id", "left").where("copies > 1 OR links > 0").join(roots, "set_id", "left")
             linked = stash(linked.select("digest", "set_id", "root", "copies", "links"), "linked")
@@ -142,26 +144,60 @@ class ChosenPathJoin:
             paths = in_company.where(goes_on).join(tokens, "set_id")
         return stack(final).groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
 
-    def _tiles(self, texts: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFrame:
-        """The texts to compare, each once for every ``leader`` and pair of parts, ``low`` and ``high``, that it is in.
+    def _connect(self, texts: DataFrame, sets: DataFrame, count_links: bool) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``_compare``, whose links are complete only with ``count_links``, and each set's final ``root``.
 
         The runs find the same small groups over and over. Buckets with one leader are therefore compared as one.
         """
-        members = stash(buckets.join(sets.select("set_id", "text_tag", "size", "copies"), "set_id"), "members")
-        load = F.greatest(F.col("size") / self.part_shingles, F.lit(1 / self.part_sets))
-        parts = members.select(F.explode("leaders").alias("leader"), F.least(load, F.lit(1.0)).alias("load"))
-        parts = stash(parts.groupBy("leader").agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1"), "parts")
-
-        rows = texts.select(F.col("doc_id").alias("set_id"), text_tag().alias("text_tag"), "text")
-        rows = lookup(rows, members, ["set_id", "text_tag"]).dropDuplicates(["set_id"])
-        led = members.select(F.explode("leaders").alias("leader"))
-        rows = lookup(rows.withColumn("leader", F.explode("leaders")), parts, "leader", "left", keys_from=led)
-        rows = rows.fillna(1, ["parts"]).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
-        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        tile = ["leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-        earlier = F.filter("leaders", lambda leader: leader < F.col("leader"))
-        earlier = F.transform(earlier, lambda leader: F.xxhash64(leader)).alias("earlier")
-        return rows.select(*tile, "part", "set_id", "copies", earlier, whole_text().alias("text"))
+        load = F.least(F.greatest(F.col("size") / self.part_shingles, F.lit(1 / self.part_sets)), F.lit(1.0))
+        members = self._final_buckets(sets).join(sets.select("set_id", "text_tag", "size", "copies"), "set_id")
+        members = stash(members, "members")
+        seats = members.select("set_id", F.explode("leaders").alias("leader"), load.alias("load"))
+        parts = stash(seats.groupBy("leader").agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1"), "parts")
+
+        def seated(chosen: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
+            rows = texts.select(F.col("doc_id").alias("set_id"), text_tag().alias("text_tag"), "text")
+            rows = lookup(rows, chosen, ["set_id", "text_tag"]).dropDuplicates(["set_id"])
+            return lookup(rows.withColumn("leader", F.explode("leaders")), buckets, "leader", how, keys_from=seats)
+
+        def compare(rows: DataFrame, part: str, others: str) -> DataFrame:
+            return stash(_compare(_tiles(rows, part, others), self.shingle_words, self.threshold), "compared")
+
+        def connected(*links: DataFrame) -> DataFrame:
+            return connected_components(stack(links).select("set_id", "root")).withColumnRenamed("node", "set_id")
+
+        others = "0, parts - 1" if count_links else "greatest(part - 1, 0), least(part + 1, parts - 1)"
+        compared = compare(seated(members, parts, "left").fillna(1, ["parts"]), "pmod(xxhash64(set_id), parts)", others)
+        roots = connected(compared)
+        if count_links or parts.where("parts > 2").isEmpty():
+            return compared, roots
+
+        # Comparing neighbouring parts has connected most of a family. Only the sets outside its main component are
+        # left to meet all others, so they are put in the first parts and the main component meets only those.
+        root = F.coalesce("root", "set_id").alias("root")
+        large = stash(lookup(seats, parts.where("parts > 2"), "leader").join(roots, "set_id", "left"), "seats")
+        components = large.groupBy("leader", "parts", root).agg(F.sum("load").alias("load"))
+        figures = F.max_by("root", "load").alias("main"), F.ceil(F.sum("load") - F.max("load")).alias("open")
+        divided = stash(components.groupBy("leader", "parts").agg(*figures).where("open > 0"), "divided")
+        if divided.isEmpty():
+            return compared, roots
+        involved = lookup(large, divided.select("leader"), "leader", "left_semi").select("set_id", root).distinct()
+        rows = seated(stash(members.join(involved, "set_id"), "members"), divided, "inner")
+        part = "IF(root = main, open + pmod(xxhash64(set_id), parts), pmod(xxhash64(set_id), open))"
+        further = compare(rows, part, "0, open - 1 + IF(root = main, 0, parts)")
+        return compared.union(further), connected(roots, further)
+
+
+def _tiles(rows: DataFrame, part: str, others: str) -> DataFrame:
+    """The texts to compare, each once for every ``leader`` and pair of parts, ``low`` and ``high``, that it is in.
+
+    ``part`` is the expression for a row's own part, and ``others`` are those for the first and last part that it meets.
+    """
+    rows = rows.withColumn("part", F.expr(part)).withColumn("other", F.expr(f"explode(sequence({others}))"))
+    tile = ["leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    earlier = F.filter("leaders", lambda leader: leader < F.col("leader"))
+    earlier = F.transform(earlier, lambda leader: F.xxhash64(leader)).alias("earlier")
+    return rows.select(*tile, "part", "set_id", "copies", earlier, whole_text().alias("text"))
 
 
 def _signature(shingle_words: int, seed: int) -> Column:

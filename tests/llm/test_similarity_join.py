@@ -5,10 +5,12 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
+from tablewright.llm import similarity_join
 from tablewright.llm.components import connected_components
 from tablewright.llm.queries import near_duplicate_classes
 from tablewright.llm.similarity_join import ChosenPathJoin
 from tests.llm.corpus import CLASHING, documents, edited, odd_documents, prose, shingle_set
+from tests.support import values
 
 
 def smallest_reachable(nodes, edges):
@@ -56,6 +58,27 @@ def test_classes_and_links_equal_those_of_comparing_all_pairs(spark, at_any_size
     assert sorted(join.classes(documents(spark, texts)).collect()) == expected
 
 
+def test_dropping_keeps_the_classes_of_all_pairs_although_it_compares_fewer(spark):
+    generator = random.Random(3)
+    base = prose(generator, 150)
+    texts = [edited(generator, base, generator.choice([1, *[2, 3, 3, 4] * 9])) for _ in range(300)]
+    kept = ChosenPathJoin(recall=0.99999, part_sets=12).drop_near_duplicates(documents(spark, texts))
+    assert sorted(values(kept, "doc_id")) == sorted({root for _, root, _ in brute_force(dict(enumerate(texts)))})
+
+
+def test_dropping_ships_each_text_of_a_family_a_fixed_number_of_times(spark, monkeypatch):
+    generator, shipped, compare = random.Random(4), [], similarity_join._compare
+    base = prose(generator, 300)
+
+    def counting(tiles, *settings):
+        shipped.extend(values(tiles.groupBy("leader", "set_id").count()))
+        return compare(tiles, *settings)
+
+    monkeypatch.setattr(similarity_join, "_compare", counting)
+    family = documents(spark, [edited(generator, base, 1) for _ in range(1_000)])
+    assert values(ChosenPathJoin(part_sets=25).drop_near_duplicates(family), "doc_id") == [0] and max(shipped) == 3
+
+
 def test_the_threshold_itself_links(spark):
     text = [f"w{n}" for n in range(104)]
     texts = [" ".join(text), " ".join(text[:84]), " ".join(text[21:])]
