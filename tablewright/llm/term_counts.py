@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
 from tablewright.llm.arrays import bounds_of, changes, expand, from_lists, to_lists
-from tablewright.llm.columns import whole_text
+from tablewright.llm.columns import small_batches, whole_text
 from tablewright.llm.words import chunks, flat_bytes, hash_spans
 from tablewright.workspace import short_lived_shuffles, spread, stash, stash_result
 
@@ -32,7 +32,7 @@ TERM_BREAK = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 FIGURES = ("n_documents", "n_occurrences")
 # Counts from blocks that a task gathers before it adds them to its totals.
-COUNTS_PER_SUM = 1 << 20
+COUNTS_PER_SUM = 1 << 19
 
 Tokenizer = Callable[[pa.Array], pa.Array]
 
@@ -47,7 +47,7 @@ def count_terms(
     by: Sequence[str],
     min_documents: int = 1,
     tokenize: Tokenizer = letter_terms,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Per group and ``term``: ``n_documents`` that hold it, and ``n_occurrences``. The result is stored.
 
@@ -79,7 +79,7 @@ def count_terms(
         schema = ", ".join([*key_types, "term string", *[f"{name} long" for name in FIGURES]])
         return counts.groupBy("shard").applyInArrow(add_up, schema)
 
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), small_batches(spark):
         return stash_result(spark, totals, "term-counts").toDF(*by, "term", *FIGURES)
 
 
