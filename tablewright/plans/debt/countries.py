@@ -24,14 +24,6 @@ def _by_country(tables: DebtTables, cases: DataFrame) -> DataFrame:
     return tables.with_countries(cases, "debtor").select(*cases.columns, F.col("debtor_country").alias("country"))
 
 
-def _cases_by_country(tables: DebtTables) -> DataFrame:
-    return _by_country(tables, tables.cases.select("case_id", "debtor_id", "start_date"))
-
-
-def _defaulted(cases: DataFrame, defaults: DataFrame, claims: DataFrame) -> DataFrame:
-    return semi_join(cases, defaults, "case_id").join(claims, "case_id")
-
-
 def _rank_defaults(defaulted: DataFrame) -> DataFrame:
     figures = F.count_distinct("debtor_id").alias("n_debtors"), F.sum("total_amount").alias("total_amount")
     totals = defaulted.groupBy("country").agg(*figures)
@@ -45,8 +37,7 @@ def _rank_delays(paid: DataFrame) -> DataFrame:
 
 
 def _rank_component_types(cases: DataFrame, tables: DebtTables) -> DataFrame:
-    components = lookup(tables.components.select("case_id", "type_id"), cases.select("case_id", "country"), "case_id")
-    by_id = components.groupBy("country", "type_id").count()
+    by_id = cases.select("country", F.inline("types")).groupBy("country", "type_id").agg(F.sum("count").alias("count"))
     named = lookup(by_id, tables.names("type", "type_id", "component_type"), "type_id")
     counts = named.groupBy("country", "component_type").agg(F.sum("count").alias("n_components"))
     leaders = group_max_rows(counts, ["country"], "n_components")
@@ -54,12 +45,18 @@ def _rank_component_types(cases: DataFrame, tables: DebtTables) -> DataFrame:
     return ranked.select("seq", "country", "component_type", "n_components")
 
 
+def country_cases(tables: DebtTables) -> DataFrame:
+    """One row per case with a debtor's ``country``, holding all that the three country reports need of the case."""
+    cases = tables.cases.select("case_id", "debtor_id", "start_date").join(tables.history(), "case_id", "left")
+    return _by_country(tables, cases.join(tables.typed_claims(), "case_id", "left"))
+
+
 def defaults_ranking(tables: DebtTables) -> DataFrame:
     """Countries by their debtors who broke a promise or were sued, with the amount that those cases claim.
 
     Cases without components do not count. Amounts are added across currencies; see ``defaults_per_currency``.
     """
-    defaulted = _defaulted(tables.cases, tables.cases_with("is_default"), tables.claims())
+    defaulted = semi_join(tables.cases, tables.cases_with("is_default"), "case_id").join(tables.claims(), "case_id")
     return _rank_defaults(_by_country(tables, defaulted))
 
 
@@ -70,7 +67,7 @@ def delay_ranking(tables: DebtTables) -> DataFrame:
 
 def leading_component_types(tables: DebtTables) -> DataFrame:
     """The most frequent component types in each named debtor country, with all ties."""
-    return _rank_component_types(_cases_by_country(tables), tables)
+    return _rank_component_types(_by_country(tables, tables.cases.join(tables.typed_claims(), "case_id")), tables)
 
 
 def defaults_per_currency(tables: DebtTables) -> DataFrame:
@@ -109,14 +106,13 @@ def flows_between_countries(tables: DebtTables) -> DataFrame:
 
 
 def write_country_reports(tables: DebtTables, output: str) -> None:
-    """Replace the three debtor-country documents in ``output``. The log and the parties are read once for all."""
-    spark = tables.cases.sparkSession
-    cases, history = together(spark, lambda: stash(_cases_by_country(tables)), lambda: stash(tables.history()))
-    defaults = _rank_defaults(_defaulted(cases, history.where("in_default"), tables.claims()))
+    """Replace the three debtor-country documents in ``output``. Each large table is joined once for all three."""
+    cases = stash(country_cases(tables), "cases")
+    defaults = _rank_defaults(cases.where("in_default AND n_components > 0"))
     together(
-        spark,
+        cases.sparkSession,
         lambda: write_json_report(defaults, f"{output}/{DEFAULTS_FILE}"),
-        lambda: write_json_report(_rank_delays(cases.join(history, "case_id")), f"{output}/{DELAYS_FILE}"),
+        lambda: write_json_report(_rank_delays(cases), f"{output}/{DELAYS_FILE}"),
         lambda: write_grouped_xml(
             _rank_component_types(cases, tables),
             f"{output}/{COMPONENTS_FILE}",

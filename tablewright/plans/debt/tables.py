@@ -180,6 +180,22 @@ class DebtTables:
         total = F.sum("amount").cast(TOTAL_TYPE).alias("total_amount")
         return self.per_case(self.components.groupBy("case_id").agg(F.count("*").alias("n_components"), total))
 
+    def typed_claims(self) -> DataFrame:
+        """``claims`` with ``types``: each ``type_id`` that the case has, with the ``count`` of such components.
+
+        Only types that the name list knows are listed, so the list stays short however many components a case has.
+        """
+        known = self.names("type", "type_id", "type").select("type_id", F.col("type_id").alias("known_id"))
+        per_type = lookup(self.components, known, "type_id", "left").groupBy("case_id", "known_id")
+        per_type = per_type.agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
+        entry = F.when(F.col("known_id").isNotNull(), F.struct(F.col("known_id").alias("type_id"), "count"))
+        claims = per_type.groupBy("case_id").agg(
+            F.sum("count").alias("n_components"),
+            F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"),
+            F.collect_list(entry).alias("types"),
+        )
+        return self.per_case(claims)
+
     def spans(self) -> DataFrame:
         """The ``days`` from start to first payment of each case that has both dates, with its ``agency_id``."""
         paid = self.cases.join(self.payments(), "case_id").dropna(subset=["start_date", "paid_date"])

@@ -80,7 +80,14 @@ def test_each_bucket_is_one_sorted_file(spark, loaded):
 @pytest.mark.parametrize("partitions", [None, 3, 50])
 @pytest.mark.parametrize(
     "report",
-    [cases.features, cases.written_off, agencies.agency_figures, countries.defaults_ranking, countries.delay_ranking],
+    [
+        cases.features,
+        cases.written_off,
+        agencies.agency_figures,
+        countries.defaults_ranking,
+        countries.delay_ranking,
+        countries.country_cases,
+    ],
     ids=lambda report: report.__name__,
 )
 def test_cases_are_joined_where_they_lie_and_the_log_is_reduced_first(spark, loaded, rough_dir, report, partitions):
@@ -96,8 +103,20 @@ def test_cases_are_joined_where_they_lie_and_the_log_is_reduced_first(spark, loa
     assert to_plain_cases.index("Exchange") < to_plain_cases.index("SortMergeJoin")
 
 
+def test_components_are_counted_per_case_before_they_meet_the_cases(spark, loaded):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = countries.leading_component_types(DebtTables.in_folder(spark, loaded))
+        (to_cases,), (to_components,) = paths_to_scans(rows, "procesos"), paths_to_scans(rows, "componentes")
+    assert not {"Exchange", "Sort"} & set(to_cases[: to_cases.index("SortMergeJoin")])
+    assert to_components.index("HashAggregate") < to_components.index("Exchange")
+
+
 def test_reports_on_buckets_equal_their_sql(spark, loaded, rough_dir, as_if_large):
-    specified = {cases.case_features: sql.CASE_FEATURES, countries.country_debt_flows: sql.COUNTRY_DEBT_FLOWS}
+    specified = {
+        cases.case_features: sql.CASE_FEATURES,
+        countries.country_debt_flows: sql.COUNTRY_DEBT_FLOWS,
+        countries.country_reports: sql.COUNTRY_REPORTS,
+    }
     with settings(spark, {"spark.sql.shuffle.partitions": "11"}):
         for query, text in specified.items():
             assert_same_table(query(spark, loaded).toArrow(), sql_result(text, rough_dir))
