@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, directly or not, with the smallest of its component as ``root``.
 
     ``edges`` has two columns of nodes. Every round moves both ends of each edge to their smallest neighbour and keeps
-    a link from each node to its own, which about halves all chains. It ends when only stars are left.
+    a link from each node to its own, which about halves all chains. It ends when only stars are left. An edge never
+    becomes two, so repeated ones are carried along rather than shuffled out in every round.
     """
     links = _oriented(edges)
     while True:
@@ -22,14 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         of_root = parents.select(F.col("node").alias("root"), F.col("parent").alias("grandparent"))
         moves = stash(lookup(lookup(links, parents, "node"), of_root, "root", "left", keys_from=links), "moves")
         if moves.where("parent != root OR grandparent IS NOT NULL").isEmpty():
-            return links
+            return parents.withColumnRenamed("parent", "root")
         near_end = F.when(F.col("parent") == F.col("root"), F.col("node")).otherwise(F.col("parent"))
         links = _oriented(moves.select(near_end, F.coalesce("grandparent", "root")))
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("a", "b").where("a != b")
-    return stash(pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
+    return pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
 
 
 def local_roots(linked: np.ndarray) -> np.ndarray:

@@ -97,14 +97,14 @@ class ChosenPathJoin:
 
         def classify() -> DataFrame:
             signed = spread(texts).withColumn("it", _signature(self.shingle_words, self.seed))
-            signed = signed.select("doc_id", F.struct("it.*", text_tag().alias("text_tag")).alias("it"))
-            documents = signed.groupBy("doc_id").agg(F.max("it").alias("it"), F.count("*").alias("n_rows"))
-            documents = stash(documents.select("doc_id", "it.*", "n_rows"), "signatures")
+            signed = stash(signed.select("doc_id", "it.*", text_tag().alias("text_tag")), "signatures")
+            ids_repeat = signed.agg(F.count("*") > F.count_distinct("doc_id")).first()[0]
+            documents = _one_per_id(signed) if ids_repeat else signed.withColumn("n_rows", F.lit(1))
             first = F.min(F.struct(F.col("doc_id").alias("set_id"), "text_tag", "size", "tokens")).alias("it")
             sets = documents.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
             sets = stash(sets.select("digest", "it.*", "copies"), "sets")
 
-            compared, roots = self._connect(texts, sets, count_links)
+            compared, roots = self._connect(texts, sets, count_links, ids_repeat)
             links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
             linked = sets.join(links, "set_id", "left").where("copies > 1 OR links > 0").join(roots, "set_id", "left")
             linked = stash(linked.select("digest", "set_id", "root", "copies", "links"), "linked")
@@ -144,7 +144,9 @@ class ChosenPathJoin:
             paths = in_company.where(goes_on).join(tokens, "set_id")
         return stack(final).groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
 
-    def _connect(self, texts: DataFrame, sets: DataFrame, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    def _connect(
+        self, texts: DataFrame, sets: DataFrame, count_links: bool, ids_repeat: bool
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows of ``_compare``, whose links are complete only with ``count_links``, and each set's final ``root``.
 
         The runs find the same small groups over and over. Buckets with one leader are therefore compared as one.
@@ -157,7 +159,8 @@ class ChosenPathJoin:
 
         def seated(chosen: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
             rows = texts.select(F.col("doc_id").alias("set_id"), text_tag().alias("text_tag"), "text")
-            rows = lookup(rows, chosen, ["set_id", "text_tag"]).dropDuplicates(["set_id"])
+            rows = lookup(rows, chosen, ["set_id", "text_tag"])
+            rows = rows.dropDuplicates(["set_id"]) if ids_repeat else rows
             return lookup(rows.withColumn("leader", F.explode("leaders")), buckets, "leader", how, keys_from=seats)
 
         def compare(rows: DataFrame, part: str, others: str) -> DataFrame:
@@ -188,6 +191,13 @@ class ChosenPathJoin:
         return compared.union(further), connected(roots, further)
 
 
+def _one_per_id(signed: DataFrame) -> DataFrame:
+    """The greatest signature of each ``doc_id``, and its ``n_rows``."""
+    greatest = F.max(F.struct(*signed.drop("doc_id").columns)).alias("it")
+    documents = signed.groupBy("doc_id").agg(greatest, F.count("*").alias("n_rows"))
+    return stash(documents.select("doc_id", "it.*", "n_rows"), "documents")
+
+
 def _tiles(rows: DataFrame, part: str, others: str) -> DataFrame:
     """The texts to compare, each once for every ``leader`` and pair of parts, ``low`` and ``high``, that it is in.
 
