@@ -2,7 +2,8 @@
 
 A query keeps a *beam* of the nearest nodes that it has met. In each hop it asks the blocks that hold the links of the
 beam's newcomers to measure those nodes, and takes in the ones that are nearer. It is done when there are no newcomers.
-A query's vector travels once to each block that it asks, and only nodes that can enter the beam travel back.
+A query's vector travels once to each block that it asks, and only nodes that can enter the beam travel back. The graph
+itself never travels: it is stored block by block, and a task reads the block that its requests are for.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,10 +23,15 @@ from pyspark.sql.types import StructType
 
 from tablewright.llm.arrays import changes, from_lists
 from tablewright.llm.neighbour_graph import block_of, per_block
+from tablewright.sources.file_ranges import file_system_of
+from tablewright.sources.filesystem import qualified
 from tablewright.workspace import stash
 
 # The most measured nodes, each with its links, that a task should send or receive in a hop.
 NODES_PER_TASK = 200_000
+# In one hop a block offers a query this many times its even share of the beam, and may always offer the minimum.
+SHARE_SLACK = 1.5
+MIN_SHARE = 32
 
 # One shape for all that a hop exchanges. A *request* has a block, a bound and the nodes to measure. A *reply* has
 # nodes with their distances and links. A *beam* has nodes with their distances, and the query's vector.
@@ -32,18 +39,28 @@ _MESSAGE = """query long, block int, target array<double>, bound double,
     nodes array<long>, distances array<double>, links array<array<long>>"""
 
 
-def walk(nodes: DataFrame, starts: DataFrame, width: int, blocks: int, max_links: int) -> DataFrame:
+def store_blocks(nodes: DataFrame, folder: str, blocks: int) -> DataFrame:
+    """Write ``nodes``, which have ``node``, ``vector`` and ``links``, to a new ``folder`` and read them back."""
+    dealt = nodes.withColumn("block", block_of("node", blocks))
+    dealt.repartitionById(blocks, "block").write.partitionBy("block").parquet(folder)
+    return nodes.sparkSession.read.schema(dealt.schema).parquet(folder).drop("block")
+
+
+def walk(folder: str, starts: DataFrame, width: int, blocks: int, max_links: int) -> DataFrame:
     """Each ``query`` with the ``width`` nearest ``nodes`` that it meets, nearest first, ties to the smaller node.
 
-    ``nodes`` has ``node``, ``vector`` and ``links``. ``starts`` has each ``query`` number with its ``target`` vector
-    and the ``nodes`` that it sets out from. A block that too many queries would ask is copied to several *lanes*.
+    ``folder`` comes from ``store_blocks``. ``starts`` has each ``query`` number with its ``target`` vector and the
+    ``nodes`` that it sets out from. A block that too many queries would ask is read by several tasks, its *lanes*.
+    A query that sets out from all nodes, with a beam as wide as that, gets its exact neighbours.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_MESSAGE))
+    schema, folder = to_arrow_schema(StructType.fromDDL(_MESSAGE)), qualified(starts.sparkSession, folder)
     tasks = max(math.ceil(starts.count() * width * min(blocks, max_links) / NODES_PER_TASK), blocks)
-    lanes = math.ceil(tasks / blocks)
-    first_lane = block_of("node", blocks) * lanes
-    copies = F.explode(F.sequence(first_lane, first_lane + lanes - 1)).alias("block")
-    held = nodes.select(copies, "node", "vector", F.col("links").alias("own_links"))
+    lanes, share = math.ceil(tasks / blocks), min(max(math.ceil(SHARE_SLACK * width / blocks), MIN_SHARE), width)
+
+    def answer(requests: pa.Table) -> pa.Table:
+        system, path = file_system_of(f"{folder}/block={requests['block'][0].as_py() // lanes}")
+        held = pq.read_table(path, columns=["node", "vector", "links"], filesystem=system, use_threads=False)
+        return _table(_measure(held.sort_by("node"), requests, share), schema)
 
     def advance(messages: DataFrame) -> DataFrame:
         groups = per_block(messages.withColumn("block", block_of("query", tasks)), tasks)
@@ -55,8 +72,7 @@ def walk(nodes: DataFrame, starts: DataFrame, width: int, blocks: int, max_links
     state = advance(starts.withColumns({"links": F.array("nodes"), "target": target, **empty}))
     while not (requests := state.where("block IS NOT NULL")).isEmpty():
         requests = requests.withColumn("block", F.col("block") * lanes + block_of("query", lanes))
-        asked = per_block(requests.unionByName(held, allowMissingColumns=True), blocks * lanes)
-        replies = asked.applyInArrow(lambda block: _table(_measure(block, width), schema), _MESSAGE)
+        replies = per_block(requests, blocks * lanes).applyInArrow(answer, _MESSAGE)
         state = advance(state.where("block IS NULL").unionByName(replies))
     return state.select("query", "nodes")
 
@@ -65,17 +81,16 @@ def _table(messages: Iterator[dict], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist(list(messages), schema)
 
 
-def _measure(block: pa.Table, width: int) -> Iterator[dict]:
-    """The replies of a block of nodes to the requests that came with it."""
-    held, requests = block.filter(block["node"].is_valid()).sort_by("node"), block.filter(block["node"].is_null())
+def _measure(held: pa.Table, requests: pa.Table, share: int) -> Iterator[dict]:
+    """The replies of a block of nodes: to each request, the nearest ``share`` of those within its bound."""
     numbers, vectors = held["node"].to_numpy(), from_lists(held["vector"])[1].reshape(len(held), -1)
-    links = held["own_links"].to_numpy()
+    links = held["links"].to_numpy()
     columns = [requests[name].to_numpy() for name in ("query", "target", "bound", "nodes")]
     for query, target, bound, wanted in zip(*columns):
         rows = np.searchsorted(numbers, wanted)
         distances = np.square(vectors[rows] - target).sum(axis=1)
         near = np.flatnonzero(distances <= bound)
-        near = near[np.argsort(distances[near], kind="stable")[:width]]
+        near = near[np.argsort(distances[near], kind="stable")[:share]]
         if len(near):
             yield {"query": query, "nodes": wanted[near], "distances": distances[near], "links": [*links[rows[near]]]}
 

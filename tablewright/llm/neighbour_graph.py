@@ -1,13 +1,16 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour of a neighbour is likely a neighbour. Starting from random links, every round joins each node, as a *hub*,
-to the vectors of the nodes that it links to or from, compares those with one another, and lets every node keep the
-nearest that it has met. Hubs are handled in blocks, so that a vector travels once to each block that needs it.
+A neighbour of a neighbour is likely a neighbour. Every round joins each node, as a *hub*, to the vectors of the nodes
+that it links to or from, compares those with one another, and lets every node keep the nearest that it has met. Hubs
+are handled in blocks, so that a vector travels once to each block that needs it, and as a short code.
+
+The first links are random ones and a few from the leaves of random projection trees, which spares most of the rounds.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +19,18 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bounds_of, changes, expand, from_lists, to_lists
-from tablewright.operators.ordering import top_per_group
+from tablewright.llm.vector_codes import code_type, decode, encode
+from tablewright.operators.ordering import row_ids, top_per_group
 from tablewright.workspace import stash
 
 # The most bytes that the members of a block of hubs can need, and what a member needs beside its vector.
 BLOCK_BYTES = 96 << 20
 _MEMBER_BYTES = 200
-# How many of the other members of a hub are proposed to each in one round.
+# How many of the other members of a hub, or of a leaf, are proposed to each.
 PROPOSALS = 6
+# The most nodes in a leaf, and the planes that order a tree's nodes.
+LEAF_NODES = 2_048
+_PLANES = 48
 _HUBS_AT_A_TIME = 64
 _GRAPH = "node long, links array<long>, distances array<float>, fresh array<boolean>"
 
@@ -33,50 +40,58 @@ def random_nodes(draw: Column, count: int, size: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(count)), lambda turn: F.pmod(F.xxhash64(draw, turn), F.lit(size)))
 
 
-def build_graph(nodes: DataFrame, size: int, blocks: int, degree: int, max_rounds: int, settled: float) -> DataFrame:
-    """Each ``node`` with its ``degree`` nearest found, nearest first, as ``links`` and squared ``distances``.
+def build_graph(
+    nodes: DataFrame, size: int, blocks: int, degree: int, max_rounds: int, settled: float, trees: int = 0
+) -> DataFrame:
+    """Each ``node`` with its ``degree`` nearest found, nearest first, as ``links`` and their codes' ``distances``.
 
     ``nodes`` has a ``vector`` for each ``node`` from 0 to ``size`` - 1. The rounds end when one renews no more than the
-    share ``settled`` of the links.
+    share ``settled`` of the links. Without ``trees`` they start from random links alone.
     """
-    graph = nodes.select(
+
+    def merged(known: DataFrame, proposals: DataFrame) -> DataFrame:
+        met = known.unionByName(proposals).select("*", block_of("node", blocks))
+        return stash(per_block(met, blocks).applyInArrow(lambda block: _keep_nearest(block, degree), _GRAPH), "graph")
+
+    codes = stash(encode(nodes, size), "codes")
+    graph = codes.select(
         "node",
         random_nodes(F.col("node"), degree, size).alias("links"),
         F.array_repeat(F.lit(float("inf")).cast("float"), degree).alias("distances"),
         F.array_repeat(F.lit(True), degree).alias("fresh"),
     )
+    if trees:
+        graph = merged(graph, _leaf_neighbours(codes, size, blocks, trees))
     for turn in range(max_rounds):
-        memberships = neighbourhoods(graph, degree, F.xxhash64("hub", "node", F.lit(turn)))
+        forward = _edges(graph).select(F.col("node").alias("hub"), F.col("links").alias("node"), "fresh")
+        memberships = forward.unionByName(reverse_links(graph, degree, F.xxhash64("hub", "node", F.lit(turn))))
         memberships = memberships.groupBy("node", block_of("hub", blocks)).agg(
             F.collect_list(2 * F.col("hub") + F.col("fresh").cast("long")).alias("hubs")
         )
         bounds = graph.select("node", F.get("distances", degree - 1).alias("bound"))
-        members = memberships.join(nodes.select("node", "vector"), "node").join(bounds, "node")
+        members = memberships.join(codes, "node").join(bounds, "node")
         proposals = per_block(members, blocks).applyInArrow(lambda block: _compare(block, degree), _GRAPH)
 
-        known = graph.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False)))
-        met = known.unionByName(proposals).select("*", block_of("node", blocks))
-        graph = stash(per_block(met, blocks).applyInArrow(lambda block: _keep_nearest(block, degree), _GRAPH), "graph")
+        graph = merged(graph.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False))), proposals)
         if (graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0) <= settled * size * degree:
             break
     return graph
 
 
-def neighbourhoods(graph: DataFrame, degree: int, preference: Column) -> DataFrame:
-    """Each ``hub`` with every ``node`` that it links to, and by ``preference`` as many that link to it.
+def reverse_links(graph: DataFrame, degree: int, preference: Column) -> DataFrame:
+    """Each ``hub`` with every ``node`` that links to it, the first ``degree`` by ``preference``, and ``fresh``.
 
     Spark applies that limit before the shuffle too, so a node that very many link to overloads no task.
     """
-    links = graph.select("node", F.inline(F.arrays_zip("links", "distances", "fresh")))
-    both_ways = F.expr("stack(2, node, links, false, links, node, true) AS (hub, other, reverse)")
-    ends = links.select("distances", "fresh", both_ways).withColumnRenamed("other", "node")
-    return top_per_group(ends, ["hub"], ["reverse", preference, "node"], 2 * degree)
+    ends = _edges(graph).withColumnRenamed("links", "hub")
+    return top_per_group(ends, ["hub"], [preference, "node"], degree).select("hub", "node", "fresh")
 
 
-def block_count(spark: SparkSession, size: int, vector_bytes: int, degree: int) -> int:
+def block_count(spark: SparkSession, size: int, dimensions: int, degree: int) -> int:
     """Enough blocks for ``size`` nodes that each fits a task, and that the cores have work if there is enough."""
     busy_cores = min(spark.sparkContext.defaultParallelism, size // 1_000 + 1)
-    return max(math.ceil(size * 2 * degree * (vector_bytes + _MEMBER_BYTES) / BLOCK_BYTES), busy_cores)
+    member_bytes = code_type(dimensions).itemsize + _MEMBER_BYTES
+    return max(math.ceil(size * 2 * degree * member_bytes / BLOCK_BYTES), busy_cores)
 
 
 def block_of(name: str, blocks: int) -> Column:
@@ -89,11 +104,50 @@ def per_block(rows: DataFrame, blocks: int) -> GroupedData:
     return rows.repartitionById(blocks, "block").groupBy("block")
 
 
+def _edges(graph: DataFrame) -> DataFrame:
+    return graph.select("node", F.inline(F.arrays_zip("links", "distances", "fresh")))
+
+
+def _leaf_neighbours(codes: DataFrame, size: int, blocks: int, trees: int) -> DataFrame:
+    """For each node and tree, the nearest few in its leaf.
+
+    A tree sorts the nodes by the sides of its planes that they lie on. Leaves are equal stretches of that order, so a
+    dense cluster makes many leaves and never a large one.
+    """
+
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = decode(batch["code"])
+            for tree in range(trees):
+                planes = np.random.default_rng(tree).normal(size=(points.shape[1], _PLANES))
+                cells = (points @ planes > 0) @ (1 << np.arange(_PLANES))
+                yield pa.record_batch({"tree": np.full(len(batch), tree), "cell": cells, "node": batch["node"]})
+
+    leaves = math.ceil(size / LEAF_NODES)
+    placed = row_ids(codes.mapInArrow(sides, "tree long, cell long, node long"), ["tree", "cell", "node"], "place")
+    placed = placed.selectExpr("node", f"tree * {leaves} + (place - 1) % {size} div {math.ceil(size / leaves)} AS leaf")
+    members = placed.join(codes, "node").select("*", block_of("leaf", blocks)).repartitionById(blocks, "block")
+    return members.groupBy("block", "leaf").applyInArrow(_compare_leaf, _GRAPH)
+
+
+def _compare_leaf(leaf: pa.Table) -> pa.Table:
+    leaf = leaf.sort_by("node")
+    nodes, points, few = leaf["node"].to_numpy(), decode(leaf["code"]), min(PROPOSALS, len(leaf) - 1)
+    points -= np.median(points, axis=0)
+    # Each row lacks its own square, which changes no order in it.
+    apart = points @ (-2 * points.T)
+    apart += np.square(points).sum(axis=1)
+    np.fill_diagonal(apart, np.inf)
+    one, other = np.repeat(np.arange(len(leaf)), few), np.argpartition(apart, few)[:, :few].ravel()
+    distances = np.square(points[one] - points[other]).sum(axis=1)
+    return _as_graph(nodes[one], nodes[other], distances, np.ones(len(one), bool))
+
+
 def _compare(block: pa.Table, degree: int) -> pa.Table:
     """Compare the members of each hub, unless neither link is fresh, and propose those nearer than a node's last."""
     order = pc.sort_indices(block["node"]).to_numpy()
     nodes, bounds = block["node"].to_numpy()[order], block["bound"].fill_null(np.inf).to_numpy()[order]
-    vectors = from_lists(block["vector"])[1].reshape(len(block), -1)
+    vectors = decode(block["code"])
     rows, marks = from_lists(block["hubs"].take(order))
     by_hub = np.argsort(marks >> 1, kind="stable")
     rows, hubs, marks = rows[by_hub], marks[by_hub] >> 1, marks[by_hub] & 1

@@ -5,6 +5,7 @@ The graph and the vectors stay distributed, both while the index is built and wh
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import from_lists
-from tablewright.llm.graph_walk import walk
-from tablewright.llm.neighbour_graph import block_count, build_graph, neighbourhoods, random_nodes
+from tablewright.llm.graph_walk import store_blocks, walk
+from tablewright.llm.neighbour_graph import block_count, build_graph, random_nodes, reverse_links
 from tablewright.operators.ordering import row_ids, top_per_group
 from tablewright.operators.reshape import stack
-from tablewright.workspace import short_lived_shuffles, stash, stash_result
+from tablewright.workspace import scratch_folder, short_lived_shuffles, stash, stash_result, step
+
+log = logging.getLogger(__name__)
 
 # Random links of every node, by which a search can leave a cluster that links only to itself.
 LONG_LINKS = 2
@@ -42,9 +45,13 @@ def _distance(one: str, other: str) -> Column:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``nodes`` has a row per distinct ``vector``: its number as ``node``, its smallest ``ids``, and its ``links``."""
+    """``nodes`` has a row per distinct ``vector``: its number as ``node``, its smallest ``ids``, and its ``links``.
+
+    They lie in ``folder``, divided into ``blocks``.
+    """
 
     nodes: DataFrame
+    folder: str
     size: int
     dimensions: int
     blocks: int
@@ -53,7 +60,7 @@ class NeighbourIndex:
 
     @classmethod
     def build(
-        cls, rows: DataFrame, k: int = 10, degree: int = 24, max_rounds: int = 12, settled: float = 0.1
+        cls, rows: DataFrame, k: int = 10, degree: int = 24, max_rounds: int = 12, settled: float = 0.1, trees: int = 8
     ) -> NeighbourIndex:
         """Index all ``usable_vectors``, for searches of up to ``k`` neighbours. They must have one length.
 
@@ -64,8 +71,7 @@ class NeighbourIndex:
         if dimensions != longest:
             raise ValueError(f"Vectors have from {dimensions} to {longest} components; see search_by_length")
         dimensions = dimensions or 0
-        part_bytes = 4 if vectors.schema["vector"].dataType.simpleString() == "array<float>" else 8
-        blocks = block_count(spark, count, dimensions * part_bytes, degree)
+        blocks, folder = block_count(spark, count, dimensions, degree), scratch_folder(spark, "index")
 
         def link() -> DataFrame:
             fitting = vectors.where(F.size("vector") == dimensions).distinct()
@@ -73,14 +79,16 @@ class NeighbourIndex:
             distinct = stash(copies.agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
             nodes = row_ids(distinct, [F.col("ids")[0], F.xxhash64("vector")], "node")
             nodes, size = nodes.withColumn("node", F.col("node") - 1), max(nodes.count(), 1)
-            graph = build_graph(nodes, size, blocks, degree, max_rounds, settled)
-            links = F.array_union(F.collect_set("node"), random_nodes(-1 - F.col("hub"), LONG_LINKS, size))
-            linked = neighbourhoods(graph, degree, F.col("distances")).groupBy("hub").agg(links)
-            return nodes.join(linked.toDF("node", "links"), "node")
+            graph = build_graph(nodes, size, blocks, degree, max_rounds, settled, trees)
+            back = reverse_links(graph, degree, F.col("distances")).groupBy("hub").agg(F.collect_list("node"))
+            linked = graph.select("node", "links").join(back.toDF("node", "back"), "node", "left")
+            own = F.concat("links", random_nodes(-1 - F.col("node"), LONG_LINKS, size))
+            links = F.array_union(own, F.coalesce("back", F.array())).alias("links")
+            return nodes.join(linked.select("node", links), "node")
 
-        with short_lived_shuffles(spark):
-            nodes = stash_result(spark, link, "index")
-        return cls(nodes, nodes.count(), dimensions, blocks, 2 * degree + LONG_LINKS, k)
+        with short_lived_shuffles(spark), step(spark):
+            nodes = store_blocks(link(), folder, blocks)
+        return cls(nodes, folder, nodes.count(), dimensions, blocks, 2 * degree + LONG_LINKS, k)
 
     def search(self, queries: DataFrame, beam: int = 256, recall: float = 0.95) -> DataFrame:
         """Each query's ``k`` nearest found but itself: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
@@ -89,7 +97,7 @@ class NeighbourIndex:
         one id the smallest vector counts. Distances are exact, in double precision, and ties go to the smaller id.
 
         A query keeps its ``beam`` nearest nodes. The beam is doubled until a sample of the queries, compared with a
-        full scan, reaches ``recall``.
+        full scan, reaches ``recall``. A wider beam goes on from what the last one found.
         """
 
         def answer() -> DataFrame:
@@ -98,26 +106,32 @@ class NeighbourIndex:
             asked = row_ids(asked, ["query_id"], "query")
             audited = asked.orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES).toArrow()
             truth = stash(self._ranked(self._scan(audited), asked), "truth")
-            width, wanted = max(beam, self.k + 1), recall * truth.count()
+            width, known, beams = max(beam, self.k + 1), truth.count(), self._own_nodes(asked)
             while True:
-                beams = walk(self.nodes, self._starts(asked, width), width, self.blocks, self.max_links)
+                beams = walk(self.folder, self._starts(asked, beams, width), width, self.blocks, self.max_links)
                 found = stash(self._ranked(beams, asked), "found")
-                if width >= self.size or truth.join(found, ["query_id", "vec_id"], "left_semi").count() >= wanted:
+                hits = truth.join(found, ["query_id", "vec_id"], "left_semi").count()
+                log.info("A beam of %d found %d of the audited queries' %d true neighbours", width, hits, known)
+                if width >= self.size or hits >= recall * known:
                     return found
                 width *= 2
 
         with short_lived_shuffles(queries.sparkSession):
             return stash_result(queries.sparkSession, answer, "neighbours")
 
-    def _starts(self, asked: DataFrame, count: int) -> DataFrame:
-        """Each query sets out from ``count`` evenly spaced nodes, and from that with its own vector if there is one."""
+    def _own_nodes(self, asked: DataFrame) -> DataFrame:
+        """For each ``query`` whose vector is in the index, a list of ``nodes`` with that one."""
+        own = self.nodes.groupBy(F.xxhash64("vector").alias("digest")).agg(F.array(F.min("node")).alias("nodes"))
+        return asked.select("query", F.xxhash64("target").alias("digest")).join(own, "digest").drop("digest")
+
+    def _starts(self, asked: DataFrame, known: DataFrame, count: int) -> DataFrame:
+        """Each query sets out from ``count`` evenly spaced nodes, and from its ``nodes`` in ``known``."""
         size = max(self.size, 1)
         turns, first = min(count, size), F.pmod(F.xxhash64("query_id"), F.lit(size))
         steps = F.sequence(F.lit(1), F.lit(turns).cast("long"))
-        spaced = F.transform(steps, lambda step: (first + step * (size // turns)) % size)
-        own = self.nodes.groupBy(F.xxhash64("vector").alias("digest")).agg(F.min("node").alias("own"))
-        placed = asked.join(own, F.xxhash64("target") == F.col("digest"), "left")
-        return placed.select("query", "target", F.array_compact(F.array_append(spaced, F.col("own"))).alias("nodes"))
+        spaced = F.transform(steps, lambda turn: (first + turn * (size // turns)) % size)
+        nodes = F.concat(spaced, F.coalesce("nodes", F.array())).alias("nodes")
+        return asked.join(known, "query", "left").select("query", "target", nodes)
 
     def _ranked(self, beams: DataFrame, asked: DataFrame) -> DataFrame:
         """The answers that the first ``nodes`` of each list for a ``query`` give."""

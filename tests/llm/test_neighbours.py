@@ -3,10 +3,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm import graph_walk
+from tablewright.llm import graph_walk, neighbour_graph
 from tablewright.llm.neighbour_graph import build_graph
 from tablewright.llm.neighbours import NeighbourIndex, search_by_length
 from tablewright.llm.queries import nearest_neighbours
+from tablewright.llm.vector_codes import decode, encode
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -29,6 +30,37 @@ def test_descent_turns_random_links_into_nearest_neighbours(frame):
     assert len(found) == 3_000 and np.mean(found) / 12 >= 0.97
 
 
+def test_trees_give_the_descent_a_better_start_which_it_still_improves(frame, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "LEAF_NODES", 50)
+    points = np.random.default_rng(3).normal(size=(1_000, 8))
+    nodes = frame("node long, vector array<double>", *enumerate(points.tolist()))
+
+    def true_share(rounds):
+        graph = build_graph(nodes, 1_000, 2, 10, rounds, 0, trees=4).collect()
+        return np.mean([len(dict(true_neighbours(points, row.node, 10)).keys() & row.links) for row in graph]) / 10
+
+    assert 0.4 < true_share(0) < 0.85 and true_share(1) > 0.9
+
+
+@pytest.mark.parametrize(("scale", "shift"), [(1.0, 0.0), (1e-200, 0.0), (1e200, 0.0), (1.0, 1e9)])
+def test_codes_keep_relative_distances_at_any_scale_and_beside_an_outlier(frame, scale, shift):
+    points = np.random.default_rng(4).normal(size=(60, 16))
+    vectors = [*(points * scale + shift).tolist(), [1.7e308] * 16]
+    codes = encode(frame("node long, vector array<double>", *enumerate(vectors)), 61).toArrow().sort_by("node")
+    decoded = decode(codes["code"])
+    ratios = np.linalg.norm(decoded[1:60] - decoded[0], axis=1) / np.linalg.norm(points[1:] - points[0], axis=1)
+    assert ratios == pytest.approx(ratios[0], rel=1e-4) and np.isfinite(np.square(decoded).sum())
+
+
+def test_a_walk_from_all_nodes_is_exact_although_each_block_offers_only_its_share(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph_walk, "MIN_SHARE", 1)
+    rows = [(n, [1_000.0 * (n % 5) + n], [n]) for n in range(100)]
+    graph_walk.store_blocks(frame("node long, vector array<double>, links array<long>", *rows), f"{tmp_path}/a b", 5)
+    starts = frame("query long, target array<double>, nodes array<long>", (1, [0.0], list(range(100))))
+    (beam,) = graph_walk.walk(f"{tmp_path}/a b", starts, 100, 5, 1).collect()
+    assert beam.nodes == sorted(range(100), key=lambda n: (n % 5, n))
+
+
 def test_a_narrow_walk_finds_the_neighbours_of_queries_outside_the_index(frame, monkeypatch):
     monkeypatch.setattr(graph_walk, "NODES_PER_TASK", 600)
     points = np.random.default_rng(1).normal(size=(4_050, 12))
@@ -41,7 +73,7 @@ def test_a_narrow_walk_finds_the_neighbours_of_queries_outside_the_index(frame,
 def test_the_beam_widens_until_the_recall_is_met(frame):
     points = np.random.default_rng(2).normal(size=(800, 40))
     rows = frame(VECTORS, *enumerate(points.tolist()))
-    index, queries = NeighbourIndex.build(rows, degree=4, max_rounds=1), rows.where("vec_id < 40")
+    index, queries = NeighbourIndex.build(rows, degree=4, max_rounds=1, trees=0), rows.where("vec_id < 40")
     assert recall(index.search(queries, 60, recall=0).collect(), points) < 0.9
     assert recall(index.search(queries, 60, recall=0.9).collect(), points) >= 0.9
 
