@@ -42,7 +42,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 def _sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -58,6 +58,12 @@ def larger_data_dir() -> str:
     return _sample_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_data_dir() -> str:
+    """Sample tables with enough rows to measure recall on a rare class."""
+    return _sample_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest tables with nulls, repeats, hot keys and awkward texts mixed in."""
