@@ -242,3 +242,9 @@ def test_held_out_accuracy_on_the_sample_documents(spark, larger_data_dir, query
     held_out = scored[scored.held_out].merge(pd.read_parquet(f"{larger_data_dir}/labels.parquet"))
     assert (held_out.predicted == held_out[label]).mean() >= accuracy
     assert held_out.groupby(label).predicted.mean().round().tolist() == [0, 1]
+
+
+def test_nine_in_ten_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, largest_data_dir):
+    scored = toxicity_scores(spark, largest_data_dir).where("held_out").toPandas()
+    flagged = scored.merge(pd.read_parquet(f"{largest_data_dir}/labels.parquet")).groupby("toxic").predicted.mean()
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01

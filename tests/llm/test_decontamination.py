@@ -57,6 +57,22 @@ def test_verbatim_items_of_every_size_are_found_where_they_stand(spark, frame, b
     assert sorted(leaks.collect()) == [(n, n, 1.0, lead) for n, lead in enumerate(leads)]
 
 
+def test_twenty_thousand_items_take_one_pass_over_the_documents(spark):
+    generator, rows_read = random.Random(9), spark.sparkContext.accumulator(0)
+    items = [prose(generator, generator.randrange(20, 80)) for _ in range(20_000)]
+    texts = [f"{prose(generator, 30)} {item} {prose(generator, 30)}" for item in items[::500]]
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts)
+    benchmark = spark.createDataFrame(pa.table({"item_id": range(len(items)), "text": items}))
+    leaks = LeakSearch(benchmark).leaks(docs.mapInArrow(counted, docs.schema)).collect()
+    assert sorted(leaks) == [(n, 500 * n, 1.0, 30) for n in range(len(texts))] and rows_read.value == len(texts)
+
+
 def test_edited_items_are_found_but_halves_are_not(spark, frame):
     generator = random.Random(3)
     items = [prose(generator, 50) for _ in range(40)]

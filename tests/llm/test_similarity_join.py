@@ -79,6 +79,12 @@ def test_dropping_ships_each_text_of_a_family_a_fixed_number_of_times(spark, mon
     assert values(ChosenPathJoin(part_sets=25).drop_near_duplicates(family), "doc_id") == [0] and max(shipped) == 3
 
 
+def test_a_repeated_row_is_one_document_in_the_count_of_links(spark):
+    text = [f"w{n}" for n in range(104)]
+    docs = documents(spark, [" ".join(text), " ".join(text[:100])])
+    assert sorted(ChosenPathJoin().classes(docs.union(docs.where("doc_id = 1"))).collect()) == [(0, 0, 1), (1, 0, 1)]
+
+
 def test_the_threshold_itself_links(spark):
     text = [f"w{n}" for n in range(104)]
     texts = [" ".join(text), " ".join(text[:84]), " ".join(text[21:])]
