@@ -25,7 +25,15 @@ from pyspark.sql.types import StructField, StructType
 
 from tablewright.operators.joins import lookup
 from tablewright.operators.reshape import stack
-from tablewright.sources.file_ranges import Range, examine, file_blocks, in_batches, read_chunks, task_bytes
+from tablewright.sources.file_ranges import (
+    END_OF_BATCH,
+    Range,
+    examine,
+    file_blocks,
+    in_batches,
+    read_chunks,
+    task_bytes,
+)
 from tablewright.workspace import observed, spread, stash
 
 # What is read to find a document's frame or a cut, and what a parser is given at a time.
@@ -103,9 +111,9 @@ def _split_bodies(files: DataFrame, kind: DocumentFormat) -> DataFrame:
         return rows or [{"file_id": file_id}]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = (pair for batch in batches for pair in zip(*batch.columns))
-        rows = (row for file_id, body in documents for row in rows_of(file_id.as_py(), body.as_py()))
-        return in_batches(rows, arrow_schema)
+        for batch in batches:
+            rows = (row for file_id, body in zip(*batch.columns) for row in rows_of(file_id.as_py(), body.as_py()))
+            yield from in_batches(rows, arrow_schema)
 
     return spread(files.select("file_id", "body")).mapInArrow(split, schema)
 
@@ -116,7 +124,9 @@ def _split_files(files: DataFrame, kind: DocumentFormat) -> DataFrame:
     tasks = math.ceil(total / task_bytes(files.sparkSession, total))
     schema = f"piece long, place long, {_OUTCOME}, {_field_types(kind)}"
 
-    cuts = examine(file_blocks(listed, total=total), partial(_guess_cut, kind=kind), "file string, start long")
+    empty = listed.where("length = 0").select(F.col("file").alias("file_id"), F.lit(NO_CONTENT).alias("error"))
+    blocks = file_blocks(listed.where("length > 0"), total=total)
+    cuts = examine(blocks, partial(_guess_cut, kind=kind), "file string, start long")
     pieces, settled, records = cuts.withColumn("end", F.lead("start").over(_in_order())), [], []
     for attempt in count():
         numbered = stash(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
@@ -129,7 +139,7 @@ def _split_files(files: DataFrame, kind: DocumentFormat) -> DataFrame:
         outcomes = stack([*settled, fresh]).withColumn("in_doubt", _first_in_file("at_closing"))
         outcomes, seen = observed(outcomes, stash, in_doubt=F.count_if("in_doubt"))
         if not seen["in_doubt"]:
-            return _with_verdicts(stack(records), outcomes)
+            return stack([_with_verdicts(stack(records), outcomes), empty])
         pieces, kept = _unite_doubtful(outcomes, following=4**attempt)
         settled = [kept.select(fresh.columns)]
 
@@ -187,17 +197,21 @@ def _guess_cut(block: Range, kind: DocumentFormat) -> Iterator[dict]:
             yield {"file": block.file, "start": block.start + cut}
 
 
-def _parse_piece(piece: Range, kind: DocumentFormat) -> Iterator[dict]:
-    """A row for each record with its ``place`` in the piece, and a last one without a place that says how it went."""
+def _parse_piece(piece: Range, kind: DocumentFormat) -> Iterator[dict | None]:
+    """A row for each record with its ``place`` in the piece, and a last one without a place that says how it went.
+
+    Rows are sent on chunk by chunk, so that long records do not pile up in a batch.
+    """
     frame = _frame_of(piece.file, kind) if piece.start or piece.end else None
-    outcome, at_closing = {"piece": piece.piece, "n_records": 0}, False
+    outcome, at_closing, unsent_bytes = {"piece": piece.piece, "n_records": 0}, False, 0
 
     def chunks() -> Iterator[bytes]:
-        nonlocal at_closing
+        nonlocal at_closing, unsent_bytes
         if piece.start:
             yield frame.opening
         chunk = None
         for chunk in read_chunks(piece.file, piece.start, piece.end, LOOK_BYTES):
+            unsent_bytes += len(chunk)
             yield chunk
         if chunk is None:
             raise ValueError(NO_CONTENT)
@@ -212,6 +226,9 @@ def _parse_piece(piece: Range, kind: DocumentFormat) -> Iterator[dict]:
             else:
                 outcome["n_records"] += 1
                 yield {"piece": piece.piece, "place": outcome["n_records"], **record}
+            if unsent_bytes >= LOOK_BYTES:
+                unsent_bytes = 0
+                yield END_OF_BATCH
     except (ValueError, RecursionError) as problem:
         origin = f", counting from about byte {piece.start}" if piece.start else ""
         outcome |= {"error": f"{problem}{origin}", "at_closing": at_closing}

@@ -50,7 +50,7 @@ _RANGES = "file string, start long, end long, size long, n_records long, header
 
 
 class UnreadableCsvError(ValueError):
-    """A file is not in its encoding, or ends within a quoted value."""
+    """A file is not in its encoding, cannot be inflated, or ends within a quoted value."""
 
     def __init__(self, file: str, reason: str) -> None:
         super().__init__(f"{file} {reason}")

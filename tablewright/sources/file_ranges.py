@@ -3,7 +3,7 @@
 A job cuts the files into blocks, looks at each block in some task, and works out from the findings which ranges hold
 whole records. ``read_ranges`` then makes those ranges the input partitions of a data source, so that a task is told
 about its own ranges and no others. Tasks open the files through PyArrow, which reaches mounted folders, HDFS, S3, GCS
-and Azure.
+and Azure. Files in any other store are first copied to the shared folder by Spark's own reader.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain
 from types import SimpleNamespace
 from urllib.parse import quote
 from weakref import WeakSet
@@ -39,9 +39,13 @@ CHUNK_BYTES = 4 << 20
 # A longer line or record is reported as an error, instead of exhausting the worker's memory.
 MAX_RECORD_BYTES = 256 << 20
 ROWS_PER_BATCH = 2_000
+# Among rows, this sends on those so far without waiting for their batch to fill.
+END_OF_BATCH = None
 
 # The endings of files that are inflated while they are read, and so cannot be cut.
 COMPRESSED = r"\.(gz|bz2|zst)$"
+# How PyArrow's messages begin if such a file's bytes are at fault, and not the store that holds it.
+_DAMAGE = ("Truncated compressed stream", "zlib inflate failed", "bz2 decompress failed", "ZSTD decompress failed")
 
 # One row of a table of ranges: ``file``, ``start``, ``end`` or None for the file's end, and what the job adds.
 Range = SimpleNamespace
@@ -70,9 +74,12 @@ def write_whole(path: str) -> Iterator[pa.NativeFile]:
 
 
 def read_chunks(file: str, start: int = 0, end: int | None = None, size: int = CHUNK_BYTES) -> Iterator[bytes]:
-    """The bytes of ``file`` from ``start`` up to ``end``. Positions in a compressed file count inflated bytes."""
-    system, name = file_system_of(file)
-    with system.open_input_stream(name) if re.search(COMPRESSED, file) else system.open_input_file(name) as stream:
+    """The bytes of ``file`` from ``start`` up to ``end``. Positions in a compressed file count inflated bytes.
+
+    One that is truncated or damaged raises ``ValueError``, like any malformed content. ``OSError`` is left to a store
+    that fails, where another attempt of the task may succeed.
+    """
+    with _opened(file) as stream:
         position = stream.seek(start) if stream.seekable() else 0
         while position < start and (skipped := stream.read(min(size, start - position))):
             position += len(skipped)
@@ -81,6 +88,18 @@ def read_chunks(file: str, start: int = 0, end: int | None = None, size: int = C
             yield chunk
 
 
+@contextmanager
+def _opened(file: str) -> Iterator[pa.NativeFile]:
+    system, name = file_system_of(file)
+    try:
+        with system.open_input_stream(name) if re.search(COMPRESSED, file) else system.open_input_file(name) as stream:
+            yield stream
+    except OSError as error:
+        if not str(error).startswith(_DAMAGE):
+            raise
+        raise ValueError(f"the compressed data is damaged: {error}") from error
+
+
 def line_start(file: str, position: int | None, line_ends: bytes) -> int | None:
     """The first place from ``position`` on that follows one of the bytes ``line_ends``, or else the end of the file."""
     if not position:
@@ -114,9 +133,44 @@ def check_record_size(size: int) -> None:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` and ``length`` of all files in a folder or matching a pattern, except empty ones. None is opened."""
+    """The ``file`` and ``length`` of all files in a folder or matching a pattern, except empty ones.
+
+    None is opened, unless only Hadoop knows their store or has its credentials. Then tasks copy them to the shared
+    folder, for which each has to fit a task, and the copies are listed. Their paths end in those of the originals.
+    """
     filesystem.require(spark, path)
-    return spark.read.format("binaryFile").load(path).selectExpr("path AS file", "length")
+    files = spark.read.format("binaryFile").load(path)
+    if not _within_reach(filesystem.qualified(spark, path)):
+        files = _copies(files)
+    return files.selectExpr("path AS file", "length")
+
+
+def _within_reach(path: str) -> bool:
+    try:
+        system, name = file_system_of(path)
+        system.get_file_info(name)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _copies(files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
+    folder = filesystem.qualified(spark, scratch_folder(spark, "copies"))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns):
+                with write_whole(folder + name.as_py()) as stream:
+                    stream.write(content.as_buffer())
+            yield batch.select(["name"])
+
+    within_store = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", "")
+    # A listing would skip the folders whose names start with a point or an underscore.
+    name = F.regexp_replace(within_store, "/(?=[._])", "/-")
+    copied = files.select(name.alias("name"), "content").mapInArrow(copy, "name string")
+    copied.write.text(f"{folder}/_copied")
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
 
 
 def task_bytes(spark: SparkSession, total: int) -> int:
@@ -139,7 +193,7 @@ def file_blocks(files: DataFrame, can_cut: bool = True, total: int | None = None
     return blocks.repartition(max(math.ceil(total / size), 1))
 
 
-def examine(ranges: DataFrame, look: Callable[[Range], Iterable[dict]], schema: str) -> DataFrame:
+def examine(ranges: DataFrame, look: Callable[[Range], Iterable[dict | None]], schema: str) -> DataFrame:
     """The rows of ``schema`` that ``look`` gives for each of ``ranges``, in the task that holds it."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -150,10 +204,15 @@ def examine(ranges: DataFrame, look: Callable[[Range], Iterable[dict]], schema:
     return ranges.mapInArrow(look_at_all, schema)
 
 
-def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """``rows`` a few thousand at a time. A field that a row lacks is null."""
-    while some := list(islice(rows, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, schema)
+def in_batches(rows: Iterable[dict | None], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``rows`` a few thousand at a time, or up to an ``END_OF_BATCH``. A field that a row lacks is null."""
+    waiting = []
+    for row in chain(rows, [END_OF_BATCH]):
+        if row is not END_OF_BATCH:
+            waiting.append(row)
+        if waiting and (row is END_OF_BATCH or len(waiting) == ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting = []
 
 
 @dataclass(frozen=True)

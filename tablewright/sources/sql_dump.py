@@ -57,7 +57,7 @@ _COPY = re.compile(rf"COPY {_TABLE}\s*(?:\((?P<columns>.*)\))?\s*FROM stdin;")
 _INSERT = re.compile(rf"^INSERT INTO {_TABLE}", re.MULTILINE)
 _MARKER = re.compile(rb"\n(COPY [^\n]* FROM stdin;|\\\.)\r?(?=\n|\Z)")
 _CONSTRAINT = re.compile(r"(?:CONSTRAINT|PRIMARY|UNIQUE|CHECK|FOREIGN|EXCLUDE)\b", re.IGNORECASE)
-_BLOCKS = """file string, start long, end long, broken_off boolean,
+_BLOCKS = """file string, start long, end long, broken_off boolean, damage string,
     markers array<struct<start long, end long, text string>>"""
 
 # A file of the dump, and a byte in it.
@@ -91,7 +91,10 @@ class SqlDump:
         """
         files = list_files(spark, path)
         ends = {"last": F.max("file"), "broken_off": F.min(F.when(F.col("broken_off"), F.col("file")))}
-        blocks, seen = observed(examine(file_blocks(files), _find_markers, _BLOCKS), stash, **ends)
+        surveyed = examine(file_blocks(files), _survey, _BLOCKS)
+        blocks, seen = observed(surveyed, stash, damage=F.min("damage"), **ends)
+        if seen["damage"]:
+            raise MalformedDumpError(seen["damage"])
         if seen["broken_off"] not in (None, seen["last"]):
             raise MalformedDumpError(f"{seen['broken_off']} ends within a line")
         data = list(_data_blocks(sorted(blocks.select("file", F.inline("markers")).collect())))
@@ -132,7 +135,14 @@ class SqlDump:
         return lines.select([values.get(own, F.lit(None)).cast(kind).alias(own) for own, kind in types.items()])
 
 
-def _find_markers(block: Range) -> Iterator[dict]:
+def _survey(block: Range) -> Iterator[dict]:
+    try:
+        yield _find_markers(block)
+    except ValueError as error:
+        yield {"file": block.file, "damage": f"{block.file} cannot be read: {error}"}
+
+
+def _find_markers(block: Range) -> dict:
     """The lines that start in a block, and among them those that may open or close data."""
     start, end = (line_start(block.file, edge, b"\n") for edge in (block.start, block.end))
     position, markers, lines = start, [], b"\n"
@@ -143,7 +153,7 @@ def _find_markers(block: Range) -> Iterator[dict]:
             if not (markers and markers[-1]["text"].startswith("COPY") and text.startswith("COPY")):
                 markers.append({"start": position + found.start(), "end": position + found.end(), "text": text})
         position += len(lines)
-    yield {"file": block.file, "start": start, "end": position, "broken_off": lines[-1:] != b"\n", "markers": markers}
+    return {"file": block.file, "start": start, "end": position, "broken_off": lines[-1:] != b"\n", "markers": markers}
 
 
 def _data_blocks(markers: Sequence[tuple[str, int, int, str]]) -> Iterator[_DataBlock]:

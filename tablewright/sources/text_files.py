@@ -74,7 +74,7 @@ def write_framed(
 
 
 def list_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, of any size: its path as ``file_id``, and its ``length``. None is opened."""
+    """One row per file, of any size: its path as ``file_id``, and its ``length``. See ``list_files``."""
     filled = list_files(spark, path).toDF("file_id", "length")
     return filled.union(empty_documents(spark, path).selectExpr("file_id", "0L"))
 
