@@ -19,7 +19,7 @@ KEY_SLOTS = 8_192
 # A hot slot is split into pieces of one part in this many of the table, if those have enough rows to be worth it.
 PIECES_PER_TABLE = 4_096
 MIN_PIECE_ROWS = 100
-# The 64-bit words of the filter that ``lookup_rare`` broadcasts, at most.
+# The 64-bit words of the filter that ``lookup_rare`` and ``lookup_bulky`` broadcast, at most.
 FILTER_WORDS = 1 << 19
 
 
@@ -73,13 +73,33 @@ def lookup_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     A bit filter of the table's keys is broadcast, and only the rows that pass it meet the table. However large the
     table, the filter keeps its size and merely lets more through. ``rows`` are read twice.
     """
-    digest = F.xxhash64(*keys)
+    passing, others = _sifted(rows, table, keys)
+    return passing.join(table.hint("merge"), list(keys), "left").unionByName(others, allowMissingColumns=True)
+
+
+def lookup_bulky(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` of ``rows`` that are costly to shuffle, such as long texts, in a stored ``table``.
+
+    Beyond the broadcast limit, only the rows that pass the bit filter of ``lookup_rare`` are shuffled. A table with
+    more rows than the filter has bits would let most of them through, and is joined without it.
+    """
+    if fits_broadcast(table) or table.count() > 64 * FILTER_WORDS:
+        return lookup(rows, table, keys, how)
+    passing, others = _sifted(rows, table, keys)
+    joined = lookup(passing, table, keys, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def _sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have a match in ``table``, and those that surely have none."""
+    # Equal numbers hash alike only in one type.
+    compared_as = rows.select(*keys).union(table.select(*keys)).schema
+    digest = F.xxhash64(*[column(key.name).cast(key.dataType) for key in compared_as])
     word, bit = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS)), F.pmod(digest, F.lit(64)).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     marks = F.broadcast(stash(table.groupBy(word.alias("_word")).agg(bits.alias("_bits")), "filter"))
     marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    matched = rows.join(marks, marked, "left_semi").join(table.hint("merge"), list(keys), "left")
-    return matched.unionByName(rows.join(marks, marked, "left_anti"), allowMissingColumns=True)
+    return rows.join(marks, marked, "left_semi"), rows.join(marks, marked, "left_anti")
 
 
 def _salted(

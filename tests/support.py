@@ -108,3 +108,17 @@ def file_traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
     with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
         yield traffic
     traffic.update({name: total - before[name] for name, total in so_far().items()})
+
+
+@contextmanager
+def shuffle_traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the bytes that its shuffles have ``written``."""
+
+    def so_far() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before, traffic = so_far(), {}
+    yield traffic
+    traffic["written"] = so_far() - before

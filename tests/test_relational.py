@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import aggregates, joins, ordering
 from tablewright.workspace import file_count, stash
-from tests.support import assert_same_rows, physical_plan, values
+from tests.support import assert_same_rows, physical_plan, shuffle_traffic, values
 
 
 @pytest.fixture
@@ -130,3 +130,21 @@ def test_a_rare_lookup_is_a_left_join_however_full_its_filter(spark, frame, monk
     rows = spark.range(500).selectExpr("nullif(id % 400, 0) AS k", "id")
     table = frame("k bigint, note string", *[(k, f"n{k}") for k in range(-90, 90, 3)], (None, "none"))
     assert_same_rows(joins.lookup_rare(rows, table, ["k"]), rows.join(table, "k", "left").collect())
+
+
+@pytest.mark.parametrize(
+    ("how", "filter_words"), [("inner", 1 << 19), ("left", 4), ("left_semi", 1), ("left_anti", 4), ("left_anti", 1)]
+)
+def test_a_bulky_lookup_equals_a_plain_join(frame, skewed, as_if_large, monkeypatch, how, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    table = frame("k bigint, note string", *[(k, f"n{k}") for k in range(1, 300, 3)], (None, "none"), (2**40, "far"))
+    rows = skewed.coalesce(4).select("k", "id")
+    assert_same_rows(joins.lookup_bulky(rows, table, ["k"], how), rows.join(table, "k", how).collect())
+
+
+def test_a_bulky_lookup_shuffles_little_more_than_the_rows_that_match(spark, as_if_large):
+    text = "array_join(transform(sequence(1, 20), n -> sha2(concat(id, ':', n), 256)), ' ') AS text"
+    rows, table = stash(spark.range(5_000).selectExpr("id", text)), stash(spark.range(0, 5_000, 50))
+    with shuffle_traffic(spark) as traffic:
+        kept = stash(joins.lookup_bulky(rows, table, ["id"], "left_anti"))
+    assert kept.count() == 4_900 and 100 * 1_000 < traffic["written"] < 200 * 1_300
