@@ -52,6 +52,9 @@ INDEXED_FIELDS = {
 }
 
 _BLANK_LINE = b"\r\n\r\n"
+# A status or request line, and the lines up to a blank one. Servers do not all end them as they should.
+_HTTP_HEAD = re.compile(rb"\s*+((?:HTTP/|[A-Z]++ \S++ HTTP/).*?)(?:\r?\n\r?\n|\Z)", re.DOTALL)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _REPORT = "source string, file string, n_records long, error string"
 _RECORDS = "file string, offset long, headers map<string, string>, http_headers map<string, string>, payload binary"
@@ -62,8 +65,8 @@ def normalise_archives(spark: SparkSession, source: str, folder: str, level: int
 
     The records keep their bytes and their order, whatever their type and size; ``level`` is zlib's. Returns a row per
     archive with its ``source``, its new ``file`` and ``n_records``. A damaged or truncated archive gets no file and
-    says why as ``error``, and a file of no bytes is skipped. An archive always gets the same name and appears only
-    when it is complete, so a repeated task or run replaces it and doubles nothing.
+    says why as ``error``. Spare blank lines between records and a file of no bytes are skipped. An archive always gets
+    the same name and appears only when it is complete, so a repeated task or run replaces it and doubles nothing.
     """
     archives = file_blocks(list_files(spark, source), can_cut=False)
     normalise = partial(_normalise, folder=filesystem.qualified(spark, folder), level=level)
@@ -101,7 +104,8 @@ def _normalise(archive: Range, folder: str, level: int) -> Iterator[dict]:
 
 def _read_head(stream: BinaryIO) -> bytes:
     """The next record's version line and fields, with the blank line after them; nothing at the end of the archive."""
-    head = bytearray(stream.readline(MAX_HEAD_BYTES))
+    lines = iter(partial(stream.readline, MAX_HEAD_BYTES), b"")
+    head = bytearray(next((line for line in lines if not line.isspace()), b""))
     if head and not head.startswith(b"WARC/"):
         raise ValueError("no record starts where one should")
     while head and not head.endswith(_BLANK_LINE):
@@ -126,7 +130,7 @@ def _read_block(stream: BinaryIO, length: str) -> Iterator[bytes]:
 
 def _fields(head: bytes) -> dict[str, str]:
     """The fields after the first line of a WARC or HTTP head, by lower-case name. Indented lines continue one."""
-    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    lines = re.sub(r"\n[ \t]+", " ", head.decode(errors="replace").replace("\r\n", "\n")).split("\n")[1:]
     return {name.lower(): value.strip(" \t") for name, colon, value in (line.partition(":") for line in lines) if colon}
 
 
@@ -142,8 +146,9 @@ def read_records(index: DataFrame) -> DataFrame:
     """The records that some rows of ``read_index`` point to, each of which must fit a task.
 
     Gives ``file``, ``offset``, and the ``headers`` by lower-case name. The content of an HTTP message is divided into
-    ``http_headers`` and ``payload``; any other content is all payload. Tasks take equal stretches of the index,
-    whatever the sizes of the archives, and fetch neighbouring members in one read.
+    ``http_headers`` and ``payload``, with the chunks in which it was sent joined up. Any other content, also an answer
+    without a status line, is all payload. Tasks take equal stretches of the index, whatever the sizes of the archives,
+    and fetch neighbouring members in one read.
     """
     places = index.select("file", "offset", "length")
     total = places.agg(F.sum("length")).first()[0] or 0
@@ -170,7 +175,24 @@ def _members(file: str, bounds: list[int]) -> Iterator[dict]:
         record = zlib.decompress(data[start - bounds[0] : end - bounds[0]], _GZIP_FORMAT)
         head, _, content = record[: -len(_BLANK_LINE)].partition(_BLANK_LINE)
         fields, http_fields = _fields(head), None
-        if fields.get("content-type", "").startswith("application/http"):
-            http_head, _, content = content.partition(_BLANK_LINE)
-            http_fields = _fields(http_head)
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            http_fields, content = _http_message(content)
         yield {"file": file, "offset": start, "headers": fields, "http_headers": http_fields, "payload": content}
+
+
+def _http_message(content: bytes) -> tuple[dict[str, str] | None, bytes]:
+    if not (head := _HTTP_HEAD.match(content)):
+        return None, content
+    fields, body = _fields(head[1]), content[head.end() :]
+    return fields, _joined_chunks(body) if fields.get("transfer-encoding", "").lower().endswith("chunked") else body
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body that is not complete chunks stays as it is: some crawlers join them and still keep the field."""
+    chunks, place = [], 0
+    while line := _CHUNK_SIZE.match(body, place):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        place = line.end() + size
+        chunks.append(body[line.end() : place])
+    return body

@@ -111,6 +111,25 @@ def test_a_damaged_archive_is_reported_and_leaves_no_file(normalised, tmp_path):
     assert index.count() == 2 and len(list((tmp_path / "out put").iterdir())) == 4
 
 
+def test_untidy_archives_and_http_messages_lose_no_payload(normalised):
+    chunked = b"HTTP/1.1 200 OK\r\nServer: s\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    messages = {
+        b"HTTP/1.0 200 OK\nServer: s\n\npage\r\n\r\nmore": ("s", b"page\r\n\r\nmore"),
+        b"HTTP/1.0 200 OK\r\nServer: two\n lines\n\r\n\npage": ("two lines", b"\npage"),
+        b"HTTP/1.1 304 Not Modified\r\nServer: s\r\n": ("s", b""),
+        b"POST /form HTTP/1.1\r\nServer: s\r\n\r\na=1": ("s", b"a=1"),
+        b"<p>Server: no head\r\n\r\nat all": (None, b"<p>Server: no head\r\n\r\nat all"),
+        chunked + b"4\r\n0\r\n.\r\nA;x=y\r\n0123456789\r\n0\r\nTrailer: t\r\n\r\n": ("s", b"0\r\n.0123456789"),
+        chunked + b"bad\nweather, joined already": ("s", b"bad\nweather, joined already"),
+        chunked + b"9\r\nbroken": ("s", b"9\r\nbroken"),
+    }
+    records = [record("response", message, "Content-Type: application/http") for message in messages]
+    report, index = normalised(untidy=gzip.compress(b"\r\n".join([b"", *records, b"\n"])))
+    assert values(report, "n_records") == [len(messages)]
+    found = read_records(index).orderBy("offset").selectExpr("http_headers['server']", "payload")
+    assert found.collect() == list(messages.values())
+
+
 def test_the_round_trip_equals_its_sql_on_sample_odd_and_no_pages(spark, frame, data_dir, tmp_path):
     for name, rows in {"odd": PAGES, "empty": []}.items():
         (tmp_path / name).mkdir()
