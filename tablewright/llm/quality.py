@@ -94,12 +94,15 @@ class QualityModel:
         return pa.StructArray.from_arrays([quality, to_lists(bounds_of(lengths), good)], ["quality", "line_quality"])
 
 
-def fit_quality(examples: DataFrame, max_lines: int = 50_000, seed: int = 0) -> QualityModel:
+def fit_quality(
+    examples: DataFrame, max_lines: int = 50_000, seed: int = 0, labels: DataFrame | None = None
+) -> QualityModel:
     """Learn from the rows of ``examples`` whose ``label`` is 1, good, or 0. Near copies of a ``text`` count about once.
 
     Spark describes the lines of a random sample of the texts, and the field is fitted on at most ``max_lines`` of them.
     A line takes the label of its document. The documents are laid end to end, so that the field also meets changes
-    between good and bad lines. Without examples, every text scores 0.5.
+    between good and bad lines. Without examples, every text scores 0.5. The ``labels`` may also come as a table of
+    their own; see ``training_sample``.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
@@ -107,7 +110,7 @@ def fit_quality(examples: DataFrame, max_lines: int = 50_000, seed: int = 0) ->
         lines = to_lists(np.arange(len(features) + 1) * FEATURES_PER_LINE, features.astype(np.float32).ravel())
         return to_lists(bounds_of(lengths), lines)
 
-    sample = training_sample(examples, max_lines * BYTES_PER_LINE, seed)
+    sample = training_sample(examples, max_lines * BYTES_PER_LINE, seed, labels)
     described = sample.select("draw", "label", per_text(lambda: describe, "array<array<float>>").alias("lines"))
     lines = described.select("draw", "label", F.posexplode("lines").alias("line", "features"))
     lines = lines.orderBy("draw", "label", "line").limit(max_lines).toArrow()

@@ -15,7 +15,7 @@ from tablewright.llm.quality import fit_quality
 from tablewright.llm.repeats import remove_repeats, shared_passages
 from tablewright.llm.similarity_join import ChosenPathJoin
 from tablewright.llm.toxicity import ToxicityModel, fit_toxicity
-from tablewright.llm.training import in_fold, labelled_texts
+from tablewright.llm.training import in_fold
 from tablewright.llm.warc import archived_pages, write_warc
 from tablewright.llm.warc_members import normalise_archives, read_index, read_records
 from tablewright.sources.tables import read_table
@@ -33,8 +33,8 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
-def _examples(spark: SparkSession, folder: str, label: str, hold_out: tuple[int, int]) -> DataFrame:
-    return labelled_texts(_texts(spark, folder), read_table(spark, folder, "labels").where(~in_fold(*hold_out)), label)
+def _labels(spark: SparkSession, folder: str, name: str, hold_out: tuple[int, int]) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~in_fold(*hold_out)).select("doc_id", F.col(name).alias("label"))
 
 
 def _predictions(scored: DataFrame, score: str, hold_out: tuple[int, int]) -> DataFrame:
@@ -44,7 +44,7 @@ def _predictions(scored: DataFrame, score: str, hold_out: tuple[int, int]) -> Da
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learnt from the documents of ``folder`` that have a toxicity label and are not held out."""
-    return fit_toxicity(_examples(spark, folder, "toxic", TOXICITY_HOLD_OUT))
+    return fit_toxicity(_texts(spark, folder), labels=_labels(spark, folder, "toxic", TOXICITY_HOLD_OUT))
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality from 0 to 1, whether that makes it good, and whether its label was held out."""
-    model = fit_quality(_examples(spark, folder, "quality", QUALITY_HOLD_OUT))
+    model = fit_quality(_texts(spark, folder), labels=_labels(spark, folder, "quality", QUALITY_HOLD_OUT))
     return _predictions(model.score(spread(_texts(spark, folder))), "quality", QUALITY_HOLD_OUT)
 
 

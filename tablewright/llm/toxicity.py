@@ -113,16 +113,18 @@ def fit_toxicity(
     class_bytes: int = 128 << 20,
     min_count: int = 3,
     seed: int = 0,
+    labels: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the ``examples`` whose ``label`` is 1, toxic, or 0. Near copies count about once.
 
     Each class is sampled down to about ``class_bytes`` of text, which Spark counts; that alone bounds the model. It
     lists every n-gram seen in ``min_count`` documents, however much other text there is, and the counts of the rarer
-    ones go to their backoff. Without toxic examples every text scores 0, and with nothing else 1.
+    ones go to their backoff. Without toxic examples every text scores 0, and with nothing else 1. The ``labels`` may
+    also come as a table of their own; see ``training_sample``.
     """
     spark = examples.sparkSession
     with step(spark), short_lived_shuffles(spark):
-        sample = spread(stash(training_sample(examples, class_bytes, seed), "sample"))
+        sample = spread(stash(training_sample(examples, class_bytes, seed, labels), "sample"))
         model = _estimate(*_listed(_document_counts(sample, order), order, min_count))
         # Rounding leaves a bounded number of distinct values, since the evidence is a mean of bounded terms.
         rounded = sample.select(F.round(model.evidence(), 3).alias("evidence"), "label")

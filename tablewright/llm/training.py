@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.columns import per_text, whole_text
 from tablewright.llm.words import shingles
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, lookup_bulky
+from tablewright.workspace import stash
 
 SHINGLE_WORDS = 5
 _DRAWS = 1 << 40
@@ -20,28 +21,41 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
-    """The ``text`` and ``label`` of each document to which the column ``name`` of ``labels`` gives a 0 or a 1."""
-    known = labels.select("doc_id", F.col(name).try_cast("int").alias("label")).where("label IN (0, 1)")
-    return lookup(docs.select("doc_id", "text"), known.distinct(), "doc_id").select("text", "label")
-
-
-def training_sample(examples: DataFrame, class_bytes: int, seed: int) -> DataFrame:
+def training_sample(examples: DataFrame, class_bytes: int, seed: int, labels: DataFrame | None = None) -> DataFrame:
     """Rows of ``text`` and ``label``, thinned to about ``class_bytes`` of text for each label, 0 and 1.
 
     Each row has the number that was drawn for it as ``draw``. It depends on the text alone, so reruns agree. Of the
     texts with one label and one MinHash only one stays: the wording of a much-copied text must not pass for a trait of
     its class.
+
+    With ``labels``, a table of ``doc_id`` and ``label``, the examples need only ``doc_id`` and ``text``, and the sample
+    is that of their join. It is drawn from hashes and sizes, so that the texts are not shuffled to meet the labels.
     """
-    label = F.col("label")
-    rows = examples.select(whole_text().alias("text"), label.try_cast("int").alias("label")).where(label.isin(0, 1))
-    sizes = dict(rows.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
-    shares = [min(class_bytes / sizes.get(value, 1), 1.0) for value in (0, 1)]
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAWS)) / _DRAWS / F.lit(shares)[label]
-    drawn = rows.withColumn("draw", draw).where("draw < 1").withColumn("family", per_text(lambda: _min_hash, "long"))
+    text, digest = whole_text().alias("text"), F.xxhash64(F.lit(seed), "text")
+    measures = {"digest": digest, "size": F.octet_length("text") + 1}
+    if labels is None:
+        drawn = _drawn(_labelled(examples, text).withColumns(measures), class_bytes)
+    else:
+        texts, known = examples.select("doc_id", text), _labelled(labels, "doc_id").distinct()
+        tickets = stash(lookup(texts.withColumns(measures).drop("text"), known, "doc_id"), "tickets")
+        winners = _drawn(tickets, class_bytes).groupBy("label", "digest", "draw").agg(F.min("doc_id").alias("doc_id"))
+        drawn = lookup_bulky(texts, stash(winners, "winners"), ["doc_id"]).where(digest == F.col("digest"))
+    drawn = drawn.withColumn("family", per_text(lambda: _min_hash, "long"))
     return drawn.groupBy("label", "family").agg(F.min(F.struct("draw", "text")).alias("it")).select("label", "it.*")
 
 
+def _labelled(rows: DataFrame, kept: Column | str) -> DataFrame:
+    return rows.select(kept, F.col("label").try_cast("int").alias("label")).where("label IN (0, 1)")
+
+
+def _drawn(rows: DataFrame, class_bytes: int) -> DataFrame:
+    """The rows whose ``digest`` falls in the share that brings the ``size`` of their class down to ``class_bytes``."""
+    sizes = dict(rows.groupBy("label").agg(F.sum("size")).collect())
+    shares = [min(class_bytes / sizes.get(value, 1), 1.0) for value in (0, 1)]
+    draw = F.pmod("digest", F.lit(_DRAWS)) / _DRAWS / F.lit(shares)[F.col("label")]
+    return rows.withColumn("draw", draw).where("draw < 1")
+
+
 def _min_hash(texts: pa.Array) -> np.ndarray:
     owners, hashes = shingles(texts, SHINGLE_WORDS)
     smallest = np.full(len(texts), np.iinfo(np.int64).max)

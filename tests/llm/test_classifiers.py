@@ -18,8 +18,9 @@ from tablewright.llm.queries import quality_scores, toxicity_scores
 from tablewright.llm.toxicity import UNKNOWN_WORD_PROBABILITY, fit_toxicity
 from tablewright.llm.training import training_sample
 from tablewright.operators.reshape import literal_rows
+from tablewright.workspace import stash
 from tests.llm.corpus import assert_passed_through, documents, odd_documents, prose, words
-from tests.support import values
+from tests.support import assert_same_rows, shuffle_traffic, values
 
 EXAMPLES = "text string, label int"
 
@@ -232,6 +233,27 @@ def test_the_sample_bounds_each_class_by_itself(spark):
     assert sizes[1] == 50 and 400 < sizes[0] < 600
 
 
+def test_a_table_of_labels_gives_the_sample_of_its_join(spark, frame, at_any_size):
+    plain = frame("doc_id long, text string", *[(n, f"{n % 300:099}") for n in range(100, 600)])
+    docs = odd_documents(spark).unionByName(plain, allowMissingColumns=True)
+    odd_labels = [(6, 0), (6, 1), (None, 1), (590, 7)]
+    labels = frame("doc_id int, label int", *[(n, int(n < 120)) for n in range(550)], *odd_labels)
+    for class_bytes in (10_000, 10**9):
+        joined = training_sample(docs.select("doc_id", "text").join(labels, "doc_id"), class_bytes, 3).collect()
+        assert len(joined) > 40
+        assert_same_rows(training_sample(docs, class_bytes, 3, labels), joined)
+    assert training_sample(docs, 10_000, 3, labels.limit(0)).isEmpty()
+
+
+def test_texts_are_not_shuffled_to_meet_their_labels(spark, as_if_large):
+    text = "array_join(transform(sequence(1, 40), n -> sha2(concat(id, ':', n), 256)), ' ') AS text"
+    docs = stash(spark.range(4_000).selectExpr("id AS doc_id", text))
+    labels = spark.range(4_000).selectExpr("id AS doc_id", "id % 2 AS label")
+    with shuffle_traffic(spark) as traffic:
+        sample = training_sample(docs, 100_000, 0, labels).collect()
+    assert 50 < len(sample) < 110 and traffic["written"] < 4_000 * 2_600 / 10
+
+
 @pytest.mark.parametrize(
     ("query", "label", "folds", "fold", "accuracy"),
     [(quality_scores, "quality", 3, 1, 0.97), (toxicity_scores, "toxic", 5, 0, 0.9)],
