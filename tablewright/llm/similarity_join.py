@@ -25,7 +25,7 @@ from tablewright.llm.arrays import bounds_of, changes, first_in_list, from_lists
 from tablewright.llm.columns import pack, per_text, text_tag, unpack, whole_text
 from tablewright.llm.components import connected_components, local_roots
 from tablewright.llm.words import shingles
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, lookup_bulky
 from tablewright.operators.reshape import stack
 from tablewright.workspace import spread, stash, stash_result
 
@@ -75,7 +75,7 @@ class ChosenPathJoin:
         classified = self._classified(docs, count_links=False)
         rows = pack(docs, doc_id=F.col("doc_id"), text_tag=text_tag())
         surplus = stash(classified.where("class_id != doc_id OR n_rows > 1").select("doc_id"), "surplus")
-        kept = lookup(rows, surplus, "doc_id", "left_anti")
+        kept = lookup_bulky(rows, surplus, ["doc_id"], "left_anti")
         repeated = classified.where("class_id = doc_id AND n_rows > 1").select("doc_id", "text_tag")
         if not repeated.isEmpty():
             kept = kept.unionByName(lookup(rows, repeated, repeated.columns, "left_semi").dropDuplicates(["doc_id"]))

@@ -109,7 +109,7 @@ def test_components_of_long_chains_and_large_stars(frame):
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
-def test_odd_rows_and_an_empty_table(spark):
+def test_odd_rows_and_an_empty_table(spark, at_any_size):
     docs, join = odd_documents(spark), ChosenPathJoin()
     assert sorted(join.classes(docs).collect()) == [(n, n, 0) for n in range(1, 8)]
     kept = join.drop_near_duplicates(docs).collect()
