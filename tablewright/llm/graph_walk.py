@@ -4,112 +4,194 @@ A query keeps a *beam* of the nearest nodes that it has met. In each hop it asks
 beam's newcomers to measure those nodes, and takes in the ones that are nearer. It is done when there are no newcomers.
 A query's vector travels once to each block that it asks, and only nodes that can enter the beam travel back. The graph
 itself never travels: it is stored block by block, and a task reads the block that its requests are for.
+
+A task holds one block or one query at a time, and passes on what it makes as it goes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tablewright.llm.arrays import changes, from_lists
-from tablewright.llm.neighbour_graph import block_of, per_block
+from tablewright.llm.arrays import changes
+from tablewright.llm.messages import map_groups, map_messages, number_type, runs
+from tablewright.llm.neighbour_graph import block_of, busy_cores
+from tablewright.operators.reshape import stack
 from tablewright.sources.file_ranges import file_system_of
 from tablewright.sources.filesystem import qualified
-from tablewright.workspace import stash
+from tablewright.workspace import rolling_stash, stash
 
+# The bytes of the vectors and links of a stored block.
+STORED_BLOCK_BYTES = 16 << 20
 # The most measured nodes, each with its links, that a task should send or receive in a hop.
 NODES_PER_TASK = 200_000
+# The queries that set out in the same hop are offered about this many nodes a hop, or half the graph if that is more.
+NODES_PER_COHORT = 1_000_000
 # In one hop a block offers a query this many times its even share of the beam, and may always offer the minimum.
 SHARE_SLACK = 1.5
 MIN_SHARE = 32
 
-# One shape for all that a hop exchanges. A *request* has a block, a bound and the nodes to measure. A *reply* has
-# nodes with their distances and links. A *beam* has nodes with their distances, and the query's vector.
-_MESSAGE = """query long, block int, target array<double>, bound double,
-    nodes array<long>, distances array<double>, links array<array<long>>"""
+# A *request* has a block, a bound and the addresses of the nodes to measure. A *beam* has no block, and nodes with
+# their distances. Both have the query's vector, and as ``load`` what they add to a hop, counted in offered nodes.
+_MESSAGE = "query long, block int, load double, target binary, bound double, nodes binary"
+# A *reply* has nodes with their distances and the addresses of their links.
+_REPLY = "query long, nodes binary"
+
+
+def stored_block_count(spark: SparkSession, size: int, dimensions: int, max_links: int) -> int:
+    """The number of blocks in which to store ``size`` nodes."""
+    return max(math.ceil(size * 8 * (dimensions + max_links) / STORED_BLOCK_BYTES), busy_cores(spark, size))
 
 
 def store_blocks(nodes: DataFrame, folder: str, blocks: int) -> DataFrame:
-    """Write ``nodes``, which have ``node``, ``vector`` and ``links``, to a new ``folder`` and read them back."""
+    """Write ``nodes``, which have ``node`` from 0, ``vector`` and ``links``, to a new ``folder`` and read them back."""
     dealt = nodes.withColumn("block", block_of("node", blocks))
     dealt.repartitionById(blocks, "block").write.partitionBy("block").parquet(folder)
     return nodes.sparkSession.read.schema(dealt.schema).parquet(folder).drop("block")
 
 
-def walk(folder: str, starts: DataFrame, width: int, blocks: int, max_links: int) -> DataFrame:
+def walk(folder: str, starts: DataFrame, width: int, blocks: int, max_links: int, keep: int | None = None) -> DataFrame:
     """Each ``query`` with the ``width`` nearest ``nodes`` that it meets, nearest first, ties to the smaller node.
 
     ``folder`` comes from ``store_blocks``. ``starts`` has each ``query`` number with its ``target`` vector and the
     ``nodes`` that it sets out from. A block that too many queries would ask is read by several tasks, its *lanes*.
     A query that sets out from all nodes, with a beam as wide as that, gets its exact neighbours.
-    """
-    schema, folder = to_arrow_schema(StructType.fromDDL(_MESSAGE)), qualified(starts.sparkSession, folder)
-    tasks = max(math.ceil(starts.count() * width * min(blocks, max_links) / NODES_PER_TASK), blocks)
-    lanes, share = math.ceil(tasks / blocks), min(max(math.ceil(SHARE_SLACK * width / blocks), MIN_SHARE), width)
 
-    def answer(requests: pa.Table) -> pa.Table:
-        system, path = file_system_of(f"{folder}/block={requests['block'][0].as_py() // lanes}")
+    The first hops of a query are its heaviest, so many queries set out in *cohorts*, a hop apart. Given ``keep``, only
+    that many nodes of a finished beam are carried along and returned.
+    """
+    spark = starts.sparkSession
+    size = spark.read.schema("node long").parquet(folder).count()
+    queries, dimensions = starts.agg(F.count("*"), F.max(F.size("target"))).first()
+    share = min(max(math.ceil(SHARE_SLACK * width / blocks), MIN_SHARE), width)
+    search = _Search(qualified(spark, folder), blocks, size // blocks + 1, max_links, width, share, keep or width)
+    heaviest = blocks * (share + 8 * (dimensions or 0) / search.offer_type.itemsize)
+    cohorts = max(math.ceil(queries * heaviest / max(NODES_PER_COHORT, size / 2)), 1)
+
+    def set_out(cohort: int) -> DataFrame:
+        chosen = starts.where(F.pmod(F.xxhash64("query"), F.lit(cohorts)) == cohort).select("query", "target", "nodes")
+        return map_messages(chosen, search.set_out, _MESSAGE)
+
+    def hop(state: DataFrame, load: float) -> DataFrame:
+        tasks = max(math.ceil(load / NODES_PER_TASK), busy_cores(spark, size))
+        lanes = math.ceil(tasks / blocks)
+        requests = state.where("block IS NOT NULL").select("block", "query", "target", "bound", "nodes")
+        lane, readers = F.col("block") * lanes + block_of("query", lanes), min(tasks, blocks) * lanes
+        replies = map_groups(requests, lane, readers, ["block"], search.measure, _REPLY)
+        beams = state.where("block IS NULL").select("query", "target", "nodes")
+        met = beams.unionByName(replies, allowMissingColumns=True)
+        return map_groups(met, F.col("query"), tasks, ["query"], search.advance, _MESSAGE)
+
+    with rolling_stash(spark, "hop") as store:
+        state = store(set_out(0))
+        for cohort in count(1):
+            requests, load = state.agg(F.count("block"), F.sum("load")).first()
+            waiting = [set_out(cohort)] if cohort < cohorts else []
+            if not requests and not waiting:
+                break
+            state = store(stack([hop(state, load or 0), *waiting]))
+        beams = map_messages(state.select("query", "nodes"), search.result, "query long, nodes array<long>")
+        return stash(beams, "beams")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks of a walk do. A node's *address* is its block times ``stride`` plus its row in the block."""
+
+    folder: str
+    blocks: int
+    stride: int
+    max_links: int
+    width: int
+    share: int
+    keep: int
+
+    @cached_property
+    def number(self) -> np.dtype:
+        return np.dtype(number_type(self.blocks * self.stride))
+
+    @cached_property
+    def beam_type(self) -> np.dtype:
+        return np.dtype([("node", self.number), ("distance", "<f8")])
+
+    @cached_property
+    def offer_type(self) -> np.dtype:
+        return np.dtype([*self.beam_type.descr, ("links", self.number, (self.max_links,))])
+
+    def set_out(self, query: int, vector: list[float], nodes: list[int]) -> Iterator[tuple]:
+        """A query's empty beam, and its requests for the ``nodes`` that it starts from."""
+        target = np.array(vector, "<f8").tobytes()
+        yield self._beam(query, target, b"")
+        yield from self._requests(query, target, np.inf, np.unique(self._addresses(np.array(nodes))))
+
+    def measure(self, block: int, requests: Iterable[tuple]) -> Iterator[tuple]:
+        """The replies of a block of nodes: to each request, the nearest ``share`` of those within its bound."""
+        vectors, offers = self._read(block)
+        for query, target, bound, wanted in requests:
+            rows = np.frombuffer(wanted, self.number) - block * self.stride
+            differences = vectors.take(rows, axis=0)
+            differences -= np.frombuffer(target, "<f8")
+            distances = np.einsum("nd,nd->n", differences, differences)
+            near = np.flatnonzero(distances <= bound)
+            if len(near) > self.share:
+                near = near[distances[near] <= np.partition(distances[near], self.share - 1)[self.share - 1]]
+                near = near[np.argsort(distances[near], kind="stable")[: self.share]]
+            if len(near):
+                reply = offers.take(rows[near])
+                reply["distance"] = distances[near]
+                yield query, reply.tobytes()
+
+    def advance(self, query: int, messages: Iterable[tuple]) -> Iterator[tuple]:
+        """A query's new beam, from its old one and its replies, and its next requests."""
+        (target, packed), *replies = sorted(messages, key=lambda message: message[0] is None)
+        if not replies:
+            yield self._beam(query, b"", packed[: self.keep * self.beam_type.itemsize])
+            return
+        known = np.frombuffer(packed, self.beam_type)
+        offered = np.frombuffer(b"".join(reply for _, reply in replies), self.offer_type)
+        met = np.concatenate([known, offered[["node", "distance"]].astype(self.beam_type)])
+        beam = np.lexsort((met["node"], met["distance"]))[: self.width]
+        yield self._beam(query, target, met.take(beam).tobytes())
+
+        measured, newcomers = self._addresses(met["node"]), beam[beam >= len(known)] - len(known)
+        reached = np.sort(np.concatenate([measured, offered["links"][newcomers].ravel()]))
+        unmet = changes(reached)
+        unmet[np.searchsorted(reached, np.sort(measured))] = False
+        bound = met["distance"][beam[-1]] if len(beam) == self.width else np.inf
+        yield from self._requests(query, target, float(bound), reached[unmet])
+
+    def result(self, query: int, packed: bytes) -> Iterator[tuple]:
+        """The nodes of a finished beam."""
+        yield query, np.frombuffer(packed, self.beam_type)["node"][: self.keep].astype(np.int64)
+
+    def _addresses(self, nodes: np.ndarray) -> np.ndarray:
+        return (nodes % self.blocks * self.stride + nodes // self.blocks).astype(self.number)
+
+    def _beam(self, query: int, target: bytes, packed: bytes) -> tuple:
+        return query, None, (len(target) + len(packed)) / self.offer_type.itemsize, target, None, packed
+
+    def _requests(self, query: int, target: bytes, bound: float, addresses: np.ndarray) -> Iterator[tuple]:
+        for block, wanted in runs(addresses // self.stride, addresses):
+            load = min(len(wanted), self.share) + len(target) / self.offer_type.itemsize
+            yield query, block, load, target, bound, wanted.tobytes()
+
+    def _read(self, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """A block's vectors, and its nodes as they are offered. A node with few links fills up with its own address."""
+        system, path = file_system_of(f"{self.folder}/block={block}")
         held = pq.read_table(path, columns=["node", "vector", "links"], filesystem=system, use_threads=False)
-        return _table(_measure(held.sort_by("node"), requests, share), schema)
-
-    def advance(messages: DataFrame) -> DataFrame:
-        groups = per_block(messages.withColumn("block", block_of("query", tasks)), tasks)
-        return stash(groups.applyInArrow(lambda group: _table(_advance(group, width, blocks), schema), _MESSAGE), "hop")
-
-    # A query sets out with an empty beam, as if it had just met a node that links to its start nodes.
-    empty = {"nodes": F.array().cast("array<long>"), "distances": F.array().cast("array<double>")}
-    target = F.col("target").cast("array<double>")
-    state = advance(starts.withColumns({"links": F.array("nodes"), "target": target, **empty}))
-    while not (requests := state.where("block IS NOT NULL")).isEmpty():
-        requests = requests.withColumn("block", F.col("block") * lanes + block_of("query", lanes))
-        replies = per_block(requests, blocks * lanes).applyInArrow(answer, _MESSAGE)
-        state = advance(state.where("block IS NULL").unionByName(replies))
-    return state.select("query", "nodes")
-
-
-def _table(messages: Iterator[dict], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist(list(messages), schema)
-
-
-def _measure(held: pa.Table, requests: pa.Table, share: int) -> Iterator[dict]:
-    """The replies of a block of nodes: to each request, the nearest ``share`` of those within its bound."""
-    numbers, vectors = held["node"].to_numpy(), from_lists(held["vector"])[1].reshape(len(held), -1)
-    links = held["links"].to_numpy()
-    columns = [requests[name].to_numpy() for name in ("query", "target", "bound", "nodes")]
-    for query, target, bound, wanted in zip(*columns):
-        rows = np.searchsorted(numbers, wanted)
-        distances = np.square(vectors[rows] - target).sum(axis=1)
-        near = np.flatnonzero(distances <= bound)
-        near = near[np.argsort(distances[near], kind="stable")[:share]]
-        if len(near):
-            yield {"query": query, "nodes": wanted[near], "distances": distances[near], "links": [*links[rows[near]]]}
-
-
-def _advance(group: pa.Table, width: int, blocks: int) -> Iterator[dict]:
-    """Each query's new beam, from its old one and its replies, and its next requests."""
-    columns = [group[name].to_numpy() for name in ("query", "target", "nodes", "distances", "links")]
-    for query, messages in groupby(sorted(zip(*columns), key=lambda row: (row[0], row[1] is None)), itemgetter(0)):
-        (_, target, known, measured, first_links), *replies = messages
-        nodes = np.concatenate([known, *(reply[2] for reply in replies)])
-        distances = np.concatenate([measured, *(reply[3] for reply in replies)])
-        beam = np.lexsort((nodes, distances))[:width]
-        yield {"query": query, "target": target, "nodes": nodes[beam], "distances": distances[beam]}
-
-        offered = [links for reply in replies for links in reply[4]]
-        onward = [offered[place] for place in beam - len(known) if place >= 0] if first_links is None else first_links
-        reached = np.sort(np.concatenate([known[:0], *onward]))
-        reached = reached[changes(reached) & ~np.isin(reached, nodes)]
-        bound = distances[beam[-1]] if len(beam) == width else np.inf
-        reached = reached[np.argsort(reached % blocks, kind="stable")]
-        for wanted in np.split(reached, np.flatnonzero(changes(reached % blocks)))[1:]:
-            yield {"query": query, "block": wanted[0] % blocks, "target": target, "bound": bound, "nodes": wanted}
+        held = held.sort_by("node")
+        offers = np.zeros(len(held), self.offer_type)
+        offers["node"] = held["node"].to_numpy()
+        offers["links"] = self._addresses(offers["node"])[:, None]
+        linked = np.arange(self.max_links) < pc.list_value_length(held["links"]).to_numpy()[:, None]
+        offers["links"][linked] = self._addresses(pc.list_flatten(held["links"]).to_numpy().astype(self.number))
+        return pc.list_flatten(held["vector"]).to_numpy().astype(np.float64).reshape(len(held), -1), offers

@@ -2,37 +2,53 @@
 
 A neighbour of a neighbour is likely a neighbour. Every round joins each node, as a *hub*, to the vectors of the nodes
 that it links to or from, compares those with one another, and lets every node keep the nearest that it has met. Hubs
-are handled in blocks, so that a vector travels once to each block that needs it, and as a short code.
+are handled in blocks, so that a vector travels once to each block that needs it, and as a short code. All
+that one block has for another travels as one row, a *parcel*, and codes are unpacked for a few hubs at a time.
 
 The first links are random ones and a few from the leaves of random projection trees, which spares most of the rounds.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bounds_of, changes, expand, from_lists, to_lists
-from tablewright.llm.vector_codes import code_type, decode, encode
+from tablewright.llm.lots import draw_lots
+from tablewright.llm.messages import map_groups, map_messages, number_type, runs
+from tablewright.llm.vector_codes import code_records, code_type, decode, encode, points_of
 from tablewright.operators.ordering import row_ids, top_per_group
-from tablewright.workspace import stash
+from tablewright.operators.reshape import stack
+from tablewright.workspace import rolling_stash, stash, step
+
+log = logging.getLogger(__name__)
 
 # The most bytes that the members of a block of hubs can need, and what a member needs beside its vector.
 BLOCK_BYTES = 96 << 20
 _MEMBER_BYTES = 200
+# The blocks take turns, in *waves*, so that a shuffle holds at most these bytes of codes, or this many copies of all.
+WAVE_BYTES = 1 << 30
+WAVE_COPIES = 4
 # How many of the other members of a hub, or of a leaf, are proposed to each.
 PROPOSALS = 6
 # The most nodes in a leaf, and the planes that order a tree's nodes.
 LEAF_NODES = 2_048
 _PLANES = 48
-_HUBS_AT_A_TIME = 64
+# The components of the vectors that are unpacked at a time.
+_UNPACKED = 200_000
 _GRAPH = "node long, links array<long>, distances array<float>, fresh array<boolean>"
+_BLOCK = "block int, points binary, links binary, n_fresh long"
+_PARCEL = "block long, kind long, records binary"
+# The kinds of parcels, in the order in which a block gets them.
+_KINDS = _POINTS, _LINKS, _BACK_LINKS, _OLD_LINKS = range(4)
 
 
 def random_nodes(draw: Column, count: int, size: int) -> Column:
@@ -48,34 +64,41 @@ def build_graph(
     ``nodes`` has a ``vector`` for each ``node`` from 0 to ``size`` - 1. The rounds end when one renews no more than the
     share ``settled`` of the links. Without ``trees`` they start from random links alone.
     """
-
-    def merged(known: DataFrame, proposals: DataFrame) -> DataFrame:
-        met = known.unionByName(proposals).select("*", block_of("node", blocks))
-        return stash(per_block(met, blocks).applyInArrow(lambda block: _keep_nearest(block, degree), _GRAPH), "graph")
-
-    codes = stash(encode(nodes, size), "codes")
-    graph = codes.select(
-        "node",
-        random_nodes(F.col("node"), degree, size).alias("links"),
-        F.array_repeat(F.lit(float("inf")).cast("float"), degree).alias("distances"),
-        F.array_repeat(F.lit(True), degree).alias("fresh"),
-    )
-    if trees:
-        graph = merged(graph, _leaf_neighbours(codes, size, blocks, trees))
-    for turn in range(max_rounds):
-        forward = _edges(graph).select(F.col("node").alias("hub"), F.col("links").alias("node"), "fresh")
-        memberships = forward.unionByName(reverse_links(graph, degree, F.xxhash64("hub", "node", F.lit(turn))))
-        memberships = memberships.groupBy("node", block_of("hub", blocks)).agg(
-            F.collect_list(2 * F.col("hub") + F.col("fresh").cast("long")).alias("hubs")
-        )
-        bounds = graph.select("node", F.get("distances", degree - 1).alias("bound"))
-        members = memberships.join(codes, "node").join(bounds, "node")
-        proposals = per_block(members, blocks).applyInArrow(lambda block: _compare(block, degree), _GRAPH)
-
-        graph = merged(graph.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False))), proposals)
-        if (graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0) <= settled * size * degree:
-            break
-    return graph
+    spark = nodes.sparkSession
+    (dimensions,) = nodes.select(F.size("vector")).first() or (1,)
+    descent = _Descent(size, dimensions, blocks, degree)
+
+    def wave_count(copies: int) -> int:
+        all_codes = size * descent.point_type.itemsize
+        return min(math.ceil(copies * all_codes / max(WAVE_BYTES, WAVE_COPIES * all_codes)), blocks)
+
+    def proposals(graph: DataFrame, turn: int, wave: range) -> DataFrame:
+        ends = map_messages(graph.select("block", "links"), partial(descent.link_ends, turn, wave), _PARCEL)
+        seats = _per_block(ends, len(wave), descent.seats)
+        members = _per_block(seats.union(_stored(graph, _POINTS, "points")), blocks, descent.members)
+        return _per_block(members, len(wave), descent.compare, per_task=1)
+
+    def merged(known: DataFrame, waves: list[DataFrame]) -> DataFrame:
+        proposed = waves if len(waves) == 1 else [stash(wave, "proposals") for wave in waves]
+        return _per_block(stack([known, *proposed]), blocks, descent.keep_nearest, _BLOCK)
+
+    with rolling_stash(spark, "graph") as store:
+        with step(spark):
+            codes = stash(encode(nodes, size), "codes")
+            drawn = codes.withColumn("links", random_nodes(F.col("node"), degree, size))
+            seeds = _leaf_neighbours(codes, descent, trees, wave_count(trees)) if trees else []
+            graph = store(merged(drawn.mapInArrow(descent.first_parcels, _PARCEL), seeds))
+        count = wave_count(2 * degree)
+        waves = [range(wave * blocks // count, (wave + 1) * blocks // count) for wave in range(count)]
+        for turn in range(max_rounds):
+            with step(spark):
+                known = _stored(graph, _POINTS, "points").union(_stored(graph, _OLD_LINKS, "links"))
+                graph = store(merged(known, [proposals(graph, turn, wave) for wave in waves]))
+            renewed = graph.agg(F.sum("n_fresh")).first()[0] or 0
+            log.info("The descent renewed %d of %d links", renewed, size * degree)
+            if renewed <= settled * size * degree:
+                break
+        return stash(graph.select("links").mapInArrow(descent.as_lists, _GRAPH), "graph")
 
 
 def reverse_links(graph: DataFrame, degree: int, preference: Column) -> DataFrame:
@@ -89,9 +112,13 @@ def reverse_links(graph: DataFrame, degree: int, preference: Column) -> DataFram
 
 def block_count(spark: SparkSession, size: int, dimensions: int, degree: int) -> int:
     """Enough blocks for ``size`` nodes that each fits a task, and that the cores have work if there is enough."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // 1_000 + 1)
     member_bytes = code_type(dimensions).itemsize + _MEMBER_BYTES
-    return max(math.ceil(size * 2 * degree * member_bytes / BLOCK_BYTES), busy_cores)
+    return max(math.ceil(size * 2 * degree * member_bytes / BLOCK_BYTES), busy_cores(spark, size))
+
+
+def busy_cores(spark: SparkSession, size: int) -> int:
+    """How many cores ``size`` nodes give work to."""
+    return min(spark.sparkContext.defaultParallelism, size // 1_000 + 1)
 
 
 def block_of(name: str, blocks: int) -> Column:
@@ -99,17 +126,25 @@ def block_of(name: str, blocks: int) -> Column:
     return F.pmod(name, F.lit(blocks)).cast("int").alias("block")
 
 
-def per_block(rows: DataFrame, blocks: int) -> GroupedData:
-    """Each ``block`` in a task of its own. Blocks are equal in size, so dealing them by number beats hashing."""
-    return rows.repartitionById(blocks, "block").groupBy("block")
-
-
 def _edges(graph: DataFrame) -> DataFrame:
     return graph.select("node", F.inline(F.arrays_zip("links", "distances", "fresh")))
 
 
-def _leaf_neighbours(codes: DataFrame, size: int, blocks: int, trees: int) -> DataFrame:
-    """For each node and tree, the nearest few in its leaf.
+def _stored(graph: DataFrame, kind: int, name: str) -> DataFrame:
+    """Column ``name`` of each block, as a parcel to itself."""
+    return graph.select("block", F.lit(kind).alias("kind"), F.col(name).alias("records"))
+
+
+def _per_block(
+    parcels: DataFrame, blocks: int, work: Callable[..., Iterable[tuple]], schema: str = _PARCEL, per_task: int = 8
+) -> DataFrame:
+    """``work`` on the ``parcels`` of consecutive ``blocks``. They are equal in size, so dealing beats hashing."""
+    tasks = max(math.ceil(blocks / per_task), min(blocks, parcels.sparkSession.sparkContext.defaultParallelism))
+    return map_groups(parcels, F.col("block"), tasks, ["block", "kind"], work, schema)
+
+
+def _leaf_neighbours(codes: DataFrame, descent: _Descent, trees: int, waves: int) -> list[DataFrame]:
+    """For each node and tree, the nearest few in its leaf, as the parcels of some ``waves``.
 
     A tree sorts the nodes by the sides of its planes that they lie on. Leaves are equal stretches of that order, so a
     dense cluster makes many leaves and never a large one.
@@ -123,63 +158,186 @@ def _leaf_neighbours(codes: DataFrame, size: int, blocks: int, trees: int) -> Da
                 cells = (points @ planes > 0) @ (1 << np.arange(_PLANES))
                 yield pa.record_batch({"tree": np.full(len(batch), tree), "cell": cells, "node": batch["node"]})
 
+    size, tasks = descent.size, max(descent.blocks // (4 * waves), busy_cores(codes.sparkSession, descent.size))
     leaves = math.ceil(size / LEAF_NODES)
     placed = row_ids(codes.mapInArrow(sides, "tree long, cell long, node long"), ["tree", "cell", "node"], "place")
     placed = placed.selectExpr("node", f"tree * {leaves} + (place - 1) % {size} div {math.ceil(size / leaves)} AS leaf")
-    members = placed.join(codes, "node").select("*", block_of("leaf", blocks)).repartitionById(blocks, "block")
-    return members.groupBy("block", "leaf").applyInArrow(_compare_leaf, _GRAPH)
-
-
-def _compare_leaf(leaf: pa.Table) -> pa.Table:
-    leaf = leaf.sort_by("node")
-    nodes, points, few = leaf["node"].to_numpy(), decode(leaf["code"]), min(PROPOSALS, len(leaf) - 1)
-    points -= np.median(points, axis=0)
-    # Each row lacks its own square, which changes no order in it.
-    apart = points @ (-2 * points.T)
-    apart += np.square(points).sum(axis=1)
-    np.fill_diagonal(apart, np.inf)
-    one, other = np.repeat(np.arange(len(leaf)), few), np.argpartition(apart, few)[:, :few].ravel()
-    distances = np.square(points[one] - points[other]).sum(axis=1)
-    return _as_graph(nodes[one], nodes[other], distances, np.ones(len(one), bool))
-
-
-def _compare(block: pa.Table, degree: int) -> pa.Table:
-    """Compare the members of each hub, unless neither link is fresh, and propose those nearer than a node's last."""
-    order = pc.sort_indices(block["node"]).to_numpy()
-    nodes, bounds = block["node"].to_numpy()[order], block["bound"].fill_null(np.inf).to_numpy()[order]
-    vectors = decode(block["code"])
-    rows, marks = from_lists(block["hubs"].take(order))
-    by_hub = np.argsort(marks >> 1, kind="stable")
-    rows, hubs, marks = rows[by_hub], marks[by_hub] >> 1, marks[by_hub] & 1
-    once = np.flatnonzero(changes(hubs) | changes(rows))
-    hubs, seats = expand(np.unique(hubs[once], return_counts=True)[1])
-    members, fresh = np.full((hubs[-1] + 1, seats.max() + 1), -1), np.zeros((hubs[-1] + 1, seats.max() + 1), bool)
-    members[hubs, seats], fresh[hubs, seats] = rows[once], np.maximum.reduceat(marks, once)
-
-    found, few = [], min(PROPOSALS, members.shape[1])
-    for start in range(0, len(members), _HUBS_AT_A_TIME):
-        seated, new = members[start : start + _HUBS_AT_A_TIME], fresh[start : start + _HUBS_AT_A_TIME]
-        points = vectors[order[seated]] - vectors[order[seated[:, :1]]]
-        squares = np.where(seated >= 0, np.einsum("hid,hid->hi", points, points), np.inf)
-        distances = np.abs(squares[:, :, None] + squares[:, None] - 2 * points @ points.transpose(0, 2, 1))
-        distances[~(new[:, :, None] | new[:, None]) | np.eye(seated.shape[1], dtype=bool)] = np.inf
-        cutoffs = np.partition(distances, few - 1)[:, :, few - 1 : few]
-        hub, one, other = np.nonzero((distances <= cutoffs) & (distances < bounds[seated][:, :, None]))
-        found.append((*np.int32([seated[hub, one], seated[hub, other]]), distances[hub, one, other]))
-    one, other, distances = map(np.concatenate, zip(*found))
-    best = _nearest_of_each(one, other, distances, degree)
-    return _as_graph(nodes[one[best]], nodes[other[best]], distances[best], np.ones(len(best), bool))
-
-
-def _keep_nearest(block: pa.Table, degree: int) -> pa.Table:
-    """Each node's nearest among its known and its proposed links. One that is proposed again does not become fresh."""
-    rows, links = from_lists(block["links"])
-    distances, fresh = from_lists(block["distances"])[1], from_lists(block["fresh"])[1]
-    nodes, owners = np.unique(block["node"].to_numpy(), return_inverse=True)
-    measured_first = np.argsort(np.where(np.isinf(distances), 2, fresh).astype(np.uint8), kind="stable")
-    owners = owners.astype(np.int32)[rows]
-    best = measured_first[_nearest_of_each(*(each[measured_first] for each in (owners, links, distances)), degree)]
-    return _as_graph(nodes[owners[best]], links[best], distances[best], fresh[best])
+
+    def compared(wave: int) -> DataFrame:
+        members = placed.where(f"leaf * {waves} div {trees * leaves} = {wave}").join(codes, "node")
+        dealt = members.select("*", block_of("leaf", tasks)).repartitionById(tasks, "block")
+        return dealt.groupBy("block", "leaf").applyInArrow(lambda leaf: descent.compare_leaf(leaf), _PARCEL)
+
+    return [compared(wave) for wave in range(waves)]
+
+
+@dataclass(frozen=True)
+class _Descent:
+    """What the tasks of a descent do. A *point* is a node's code, with the distance of its last link as ``bound``."""
+
+    size: int
+    dimensions: int
+    blocks: int
+    degree: int
+
+    @cached_property
+    def point_type(self) -> np.dtype:
+        return np.dtype([("node", number_type(self.size)), ("bound", "<f4"), ("code", code_type(self.dimensions))])
+
+    @cached_property
+    def link_type(self) -> np.dtype:
+        number = number_type(self.size)
+        return np.dtype([("node", number), ("link", number), ("distance", "<f4"), ("fresh", "?")])
+
+    def first_parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``code`` and the unmeasured ``links`` of each ``node``, for its block."""
+        for batch in batches:
+            points, (rows, links) = np.zeros(len(batch), self.point_type), from_lists(batch["links"])
+            points["node"], points["code"] = batch["node"].to_numpy(), code_records(batch["code"])
+            yield self._batch(_POINTS, points)
+            yield self._batch(_LINKS, self._links(points["node"][rows], links, np.inf))
+
+    def compare_leaf(self, leaf: pa.Table) -> pa.Table:
+        """Propose to each node of a leaf the nearest few of the others."""
+        leaf = leaf.sort_by("node")
+        nodes, points, few = leaf["node"].to_numpy(), decode(leaf["code"]), min(PROPOSALS, len(leaf) - 1)
+        points -= np.median(points, axis=0)
+        # Each row lacks its own square, which changes no order in it.
+        apart = points @ (-2 * points.T)
+        apart += np.square(points).sum(axis=1)
+        np.fill_diagonal(apart, np.inf)
+        found = np.empty((few, len(leaf)), self.link_type)
+        for proposed in found:
+            other = apart.argmin(axis=1)
+            apart[np.arange(len(leaf)), other] = np.inf
+            proposed[:] = self._links(nodes, nodes[other], np.square(points - points[other]).sum(axis=1))
+        return pa.table(self._batch(_LINKS, found.ravel()))
+
+    def link_ends(self, turn: int, wave: range, block: int, packed: bytes) -> Iterator[tuple]:
+        """A block's links, for the hubs of a ``wave`` at either end.
+
+        A hub takes ``degree`` of the nodes that link to it, by lots that stand in for distances. That limit is applied
+        before the shuffle too, so a node that very many link to overloads no task.
+        """
+        if block in wave:
+            yield block, _LINKS, packed
+        links = np.frombuffer(packed, self.link_type)
+        ends = links["link"] % self.blocks
+        links = links.compress((ends >= wave.start) & (ends < wave.stop))
+        lots = draw_lots(links["link"], links["node"], turn)
+        back = self._links(links["link"], links["node"], lots, links["fresh"])
+        yield from self._parcels(_BACK_LINKS, self._nearest(back))
+
+    def seats(self, _: int, parcels: Iterable[tuple]) -> Iterator[tuple]:
+        """A link from each hub to each of its members, for the member's block. Hubs with nothing fresh sit out."""
+        held = self._opened(parcels)
+        seats = np.concatenate([held[_LINKS], self._nearest(held[_BACK_LINKS])])
+        hubs = seats["node"] // self.blocks
+        return self._parcels(_LINKS, seats.compress(np.bincount(hubs, seats["fresh"])[hubs] > 0), to="link")
+
+    def members(self, _: int, parcels: Iterator[tuple]) -> Iterator[tuple]:
+        """Send each parcel of seats back to its hubs, with the points that it asks for."""
+        points = np.frombuffer(next(parcels)[1], self.point_type)
+        for kind, packed in parcels:
+            seats = np.frombuffer(packed, self.link_type)
+            block, rows = int(seats["node"][0]) % self.blocks, np.sort(seats["link"] // self.blocks)
+            yield block, kind, packed
+            yield block, _POINTS, points.take(rows[changes(rows)]).tobytes()
+
+    def compare(self, _: int, parcels: Iterable[tuple]) -> Iterator[tuple]:
+        """Compare each hub's members, unless neither link is fresh, and propose those nearer than a node's last."""
+        held = self._opened(parcels)
+        points, seats = held[_POINTS], held[_LINKS]
+        order = np.argsort(points["node"])
+        places = np.searchsorted(points["node"][order], seats["link"])
+        members, fresh = _seating(seats["node"] // self.blocks, places, seats["fresh"])
+        members = np.where(members >= 0, order[members], -1)
+
+        found, at_a_time = [], max(_UNPACKED // (members.shape[1] * max(self.dimensions, members.shape[1])), 1)
+        for start in range(0, len(members), at_a_time):
+            seated, new = members[start : start + at_a_time], fresh[start : start + at_a_time]
+            found.append(self._links(*_nearest_seated(points.take(seated), seated >= 0, new)))
+        del held, points, seats
+        return self._parcels(_LINKS, self._nearest(np.concatenate(found)))
+
+    def keep_nearest(self, block: int, parcels: Iterable[tuple]) -> Iterator[tuple]:
+        """Each node's nearest among its old and its proposed links. One that is proposed again does not turn fresh."""
+        held = self._opened(parcels)
+        held[_OLD_LINKS]["fresh"] = False
+        met = np.concatenate([held.pop(_OLD_LINKS), held.pop(_LINKS)])
+        links = self._nearest(met.take(np.argsort(np.isinf(met["distance"]), kind="stable")))
+        points = held[_POINTS].take(np.argsort(held[_POINTS]["node"]))
+        sizes = np.bincount(links["node"] // self.blocks)
+        points["bound"] = np.where(sizes == self.degree, links["distance"][np.cumsum(sizes) - 1], np.inf)
+        yield block, points.tobytes(), links.tobytes(), int(links["fresh"].sum())
+
+    def as_lists(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each node, from the packed ``links`` of blocks."""
+        for packed in (packed for batch in batches for packed in batch["links"]):
+            links = np.frombuffer(packed.as_buffer(), self.link_type)
+            nodes, sizes = np.unique(links["node"].astype(np.int64), return_counts=True)
+            lists = {"links": links["link"].astype(np.int64), "distances": links["distance"], "fresh": links["fresh"]}
+            columns = {name: to_lists(bounds_of(sizes), values.copy()) for name, values in lists.items()}
+            yield pa.record_batch({"node": nodes} | columns)
+
+    def _links(
+        self, nodes: np.ndarray, others: np.ndarray, distances: np.ndarray | float, fresh: np.ndarray | bool = True
+    ) -> np.ndarray:
+        links = np.empty(len(nodes), self.link_type)
+        links["node"], links["link"], links["distance"], links["fresh"] = nodes, others, distances, fresh
+        return links
+
+    def _nearest(self, links: np.ndarray) -> np.ndarray:
+        owners = np.unique(links["node"], return_inverse=True)[1]
+        return links.take(_nearest_of_each(owners, links["link"], links["distance"], self.degree))
+
+    def _parcels(self, kind: int, records: np.ndarray, to: str = "node") -> Iterator[tuple]:
+        """``records`` for the blocks of the nodes in their field ``to``."""
+        blocks = (records[to] % self.blocks).astype(np.min_scalar_type(self.blocks))
+        order = np.argsort(blocks, kind="stable")
+        return ((block, kind, part.tobytes()) for block, part in runs(blocks[order], records.take(order)))
+
+    def _batch(self, kind: int, records: np.ndarray) -> pa.RecordBatch:
+        fields = pa.struct({"block": pa.int64(), "kind": pa.int64(), "records": pa.binary()})
+        return pa.RecordBatch.from_struct_array(pa.array(list(self._parcels(kind, records)), fields))
+
+    def _opened(self, parcels: Iterable[tuple]) -> dict[int, np.ndarray]:
+        """All records of a block's ``parcels``, by kind."""
+        held = {kind: bytearray() for kind in _KINDS}
+        for kind, packed in parcels:
+            held[kind] += packed
+        types = dict.fromkeys(_KINDS, self.link_type) | {_POINTS: self.point_type}
+        return {kind: np.frombuffer(held[kind], types[kind]) for kind in _KINDS}
+
+
+def _seating(hubs: np.ndarray, members: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hub a row of its distinct members, filled up with -1, and one that says which have a fresh link."""
+    marks = np.sort(hubs.astype(np.int64) << 32 | members << 1 | ~fresh)
+    marks = marks[changes(marks >> 1)]
+    rows, seats = expand(np.unique(marks >> 32, return_counts=True)[1])
+    seated, new = np.full((rows[-1] + 1, seats.max() + 1), -1), np.zeros((rows[-1] + 1, seats.max() + 1), bool)
+    seated[rows, seats], new[rows, seats] = marks.astype(np.uint32) >> 1, marks & 1 == 0
+    return seated, new
+
+
+def _nearest_seated(seated: np.ndarray, taken: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Nodes, those proposed to them and the distances, from a row of points per hub. Ties go to the earlier seat."""
+    points, seats = points_of(seated["code"]), np.arange(seated.shape[1], dtype=np.uint32)
+    points -= points[:, :1].copy()
+    squares = np.where(taken, np.einsum("hid,hid->hi", points, points), np.inf)
+    distances = -2 * points @ points.transpose(0, 2, 1)
+    distances += squares[:, :, None]
+    distances += squares[:, None]
+    np.abs(distances, out=distances)
+    stale = np.where(new, np.float32(0), np.inf)
+    distances += np.minimum(stale[:, :, None], stale[:, None])
+    distances[:, seats, seats] = np.inf
+    # With the seat in place of its last few bits, a sorted distance still says whose it is.
+    low = np.uint32((1 << len(seats).bit_length()) - 1)
+    others = np.sort(distances.view(np.uint32) & ~low | seats)[:, :, :PROPOSALS] & low
+    nearest = np.take_along_axis(distances, others, axis=2)
+    hub, one, _ = chosen = np.nonzero(nearest < seated["bound"][:, :, None])
+    return seated["node"][hub, one], seated["node"][hub, others[chosen]], nearest[chosen]
 
 
 def _nearest_of_each(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
@@ -190,9 +348,3 @@ def _nearest_of_each(owners: np.ndarray, others: np.ndarray, distances: np.ndarr
     # The bits of a float that is not negative sort as the float does.
     ranks = owners[first].astype(np.int64) << 32 | distances[first].astype(np.float32).view(np.uint32)
     return first[np.argsort(ranks, kind="stable")][expand(np.bincount(owners[first]))[1] < count]
-
-
-def _as_graph(nodes: np.ndarray, links: np.ndarray, distances: np.ndarray, fresh: np.ndarray) -> pa.Table:
-    distinct, sizes = np.unique(nodes, return_counts=True)
-    lists = {"links": links, "distances": distances.astype(np.float32), "fresh": fresh}
-    return pa.table({"node": distinct} | {name: to_lists(bounds_of(sizes), values) for name, values in lists.items()})

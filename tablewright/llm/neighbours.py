@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import from_lists
-from tablewright.llm.graph_walk import store_blocks, walk
+from tablewright.llm.graph_walk import store_blocks, stored_block_count, walk
+from tablewright.llm.messages import small_batches
 from tablewright.llm.neighbour_graph import block_count, build_graph, random_nodes, reverse_links
 from tablewright.operators.ordering import row_ids, top_per_group
 from tablewright.operators.reshape import stack
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 LONG_LINKS = 2
 # Queries whose true neighbours are found by a full scan, to measure the recall.
 AUDITED_QUERIES = 100
+# Queries, the audited among them, that try ever wider beams. The others only use the last.
+TRIAL_QUERIES = 1_000
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ class NeighbourIndex:
         def link() -> DataFrame:
             fitting = vectors.where(F.size("vector") == dimensions).distinct()
             copies = top_per_group(fitting, ["vector"], ["vec_id"], k + 1).groupBy("vector")
-            distinct = stash(copies.agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
+            distinct = copies.agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
             nodes = row_ids(distinct, [F.col("ids")[0], F.xxhash64("vector")], "node")
             nodes, size = nodes.withColumn("node", F.col("node") - 1), max(nodes.count(), 1)
             graph = build_graph(nodes, size, blocks, degree, max_rounds, settled, trees)
@@ -86,9 +89,11 @@ class NeighbourIndex:
             links = F.array_union(own, F.coalesce("back", F.array())).alias("links")
             return nodes.join(linked.select("node", links), "node")
 
-        with short_lived_shuffles(spark), step(spark):
-            nodes = store_blocks(link(), folder, blocks)
-        return cls(nodes, folder, nodes.count(), dimensions, blocks, 2 * degree + LONG_LINKS, k)
+        max_links = 2 * degree + LONG_LINKS
+        stored_blocks = stored_block_count(spark, count, dimensions, max_links)
+        with short_lived_shuffles(spark), small_batches(spark), step(spark):
+            nodes = store_blocks(link(), folder, stored_blocks)
+        return cls(nodes, folder, nodes.count(), dimensions, stored_blocks, max_links, k)
 
     def search(self, queries: DataFrame, beam: int = 256, recall: float = 0.95) -> DataFrame:
         """Each query's ``k`` nearest found but itself: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
@@ -97,28 +102,41 @@ class NeighbourIndex:
         one id the smallest vector counts. Distances are exact, in double precision, and ties go to the smaller id.
 
         A query keeps its ``beam`` nearest nodes. The beam is doubled until a sample of the queries, compared with a
-        full scan, reaches ``recall``. A wider beam goes on from what the last one found.
+        full scan, reaches ``recall``. A wider beam goes on from what the last one found. Queries beyond the first
+        ``TRIAL_QUERIES`` of a random order wait until the width is known.
         """
 
         def answer() -> DataFrame:
             usable = usable_vectors(queries).where(F.size("vector") == self.dimensions)
             asked = usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("target"))
-            asked = row_ids(asked, ["query_id"], "query")
-            audited = asked.orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES).toArrow()
+            asked, query = row_ids(asked, [F.xxhash64("query_id"), "query_id"], "query"), F.col("query")
+            trial, others = asked.where(query <= TRIAL_QUERIES), asked.where(query > TRIAL_QUERIES)
+            audited = trial.where(query <= AUDITED_QUERIES).toArrow()
             truth = stash(self._ranked(self._scan(audited), asked), "truth")
-            width, known, beams = max(beam, self.k + 1), truth.count(), self._own_nodes(asked)
+            width, known = max(beam, self.k + 1), truth.count()
+            beams = own = stash(self._own_nodes(asked), "own")
             while True:
-                beams = walk(self.folder, self._starts(asked, beams, width), width, self.blocks, self.max_links)
+                beams = walk(self.folder, self._starts(trial, beams, width), width, self.blocks, self.max_links)
                 found = stash(self._ranked(beams, asked), "found")
                 hits = truth.join(found, ["query_id", "vec_id"], "left_semi").count()
                 log.info("A beam of %d found %d of the audited queries' %d true neighbours", width, hits, known)
                 if width >= self.size or hits >= recall * known:
-                    return found
+                    break
                 width *= 2
+            if others.isEmpty():
+                return found
+            starts = self._starts(others, own, width)
+            beams = walk(self.folder, starts, width, self.blocks, self.max_links, self._shortlist)
+            return found.unionByName(self._ranked(beams, asked))
 
-        with short_lived_shuffles(queries.sparkSession):
+        with short_lived_shuffles(queries.sparkSession), small_batches(queries.sparkSession):
             return stash_result(queries.sparkSession, answer, "neighbours")
 
+    @property
+    def _shortlist(self) -> int:
+        """How many nodes of a beam are ranked exactly."""
+        return 2 * (self.k + 1)
+
     def _own_nodes(self, asked: DataFrame) -> DataFrame:
         """For each ``query`` whose vector is in the index, a list of ``nodes`` with that one."""
         own = self.nodes.groupBy(F.xxhash64("vector").alias("digest")).agg(F.array(F.min("node")).alias("nodes"))
@@ -135,7 +153,7 @@ class NeighbourIndex:
 
     def _ranked(self, beams: DataFrame, asked: DataFrame) -> DataFrame:
         """The answers that the first ``nodes`` of each list for a ``query`` give."""
-        nearest = beams.select("query", F.explode(F.slice("nodes", 1, 2 * (self.k + 1))).alias("node"))
+        nearest = beams.select("query", F.explode(F.slice("nodes", 1, self._shortlist)).alias("node"))
         pairs = nearest.join(self.nodes, "node").join(asked, "query")
         rows = pairs.withColumn("distance", _distance("target", "vector")).withColumn("vec_id", F.explode("ids"))
         rows = rows.where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))

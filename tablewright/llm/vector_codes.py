@@ -50,9 +50,18 @@ def encode(nodes: DataFrame, size: int) -> DataFrame:
 
 def decode(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One point for each of ``codes``, in single precision."""
+    return points_of(code_records(codes))
+
+
+def code_records(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """``codes`` as records of their ``code_type``."""
     data = flat_bytes(codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes)[0]
-    fields = data.view(code_type((len(data) // len(codes) - code_type(0).itemsize) // 2))
-    return fields["parts"] * fields["step"][:, None]
+    return data.view(code_type((len(data) // len(codes) - code_type(0).itemsize) // 2))
+
+
+def points_of(records: np.ndarray) -> np.ndarray:
+    """``decode`` for records of a ``code_type``, in any shape."""
+    return records["parts"] * records["step"][..., None]
 
 
 def _halved(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

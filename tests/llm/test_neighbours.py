@@ -1,9 +1,13 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.llm import graph_walk, neighbour_graph
+from tablewright.llm.lots import draw_lots
 from tablewright.llm.neighbour_graph import build_graph
 from tablewright.llm.neighbours import NeighbourIndex, search_by_length
 from tablewright.llm.queries import nearest_neighbours
@@ -78,6 +82,63 @@ def test_the_beam_widens_until_the_recall_is_met(frame):
     assert recall(index.search(queries, 60, recall=0.9).collect(), points) >= 0.9
 
 
+def test_many_queries_are_all_answered_by_tasks_that_take_and_give_small_batches(frame, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(3_000, 16))
+    rows = frame(VECTORS, *enumerate(points.tolist()))
+    map_batches, map_groups = type(rows).mapInArrow, GroupedData.applyInArrow
+
+    def small(batch):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(f"{batch.nbytes} bytes at once")
+        return batch
+
+    def map_small_batches(self, work, schema):
+        return map_batches(self, lambda batches: map(small, work(map(small, batches))), schema)
+
+    def map_small_groups(self, work, schema):
+        return map_groups(self, lambda group: small(work(small(group))), schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", map_small_batches)
+    monkeypatch.setattr(GroupedData, "applyInArrow", map_small_groups)
+    found = sorted(NeighbourIndex.build(rows).search(rows).collect())
+    assert [row[:2] for row in found] == [(n, rank) for n in range(3_000) for rank in range(1, 11)]
+    assert recall([row for row in found if row.query_id % 10 == 0], points) >= 0.99
+
+
+def test_tasks_draw_the_lots_that_spark_would(spark):
+    pairs = spark.range(50).selectExpr("id", "id * 98765432101 AS other")
+    ones, others, hashes = np.array(pairs.selectExpr("*", "xxhash64(id, other, 3)").collect()).T
+    assert [lot - 2**63 for lot in draw_lots(ones, others, 3).tolist()] == hashes.tolist()
+
+
+def test_a_descent_in_waves_leaves_out_no_hub(frame, monkeypatch):
+    points = np.random.default_rng(6).normal(size=(900, 8))
+    nodes = frame("node long, vector array<double>", *enumerate(points.tolist()))
+    monkeypatch.setattr(neighbour_graph, "LEAF_NODES", 20)
+
+    def links():
+        return {row.node: set(row.links) for row in build_graph(nodes, 900, 5, 6, 1, 0, trees=5).collect()}
+
+    at_once = links()
+    monkeypatch.setattr(neighbour_graph, "WAVE_BYTES", 1)
+    assert len(at_once) == 900 and links() == at_once
+
+
+def test_a_block_of_equidistant_members_is_compared_in_little_memory():
+    descent = neighbour_graph._Descent(size=96_000, dimensions=64, blocks=48, degree=24)
+    points, seats = np.zeros(96_000, descent.point_type), np.ones(96_000, descent.link_type)
+    points["node"] = seats["link"] = np.arange(96_000)
+    points["bound"], seats["node"] = np.inf, seats["link"] // 48 * 48
+    parcels = [(neighbour_graph._POINTS, points.tobytes()), (neighbour_graph._LINKS, seats.tobytes())]
+    tracemalloc.start()
+    try:
+        proposed = sum(len(records) for *_, records in descent.compare(0, parcels)) // descent.link_type.itemsize
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert proposed == 96_000 * neighbour_graph.PROPOSALS and peak < 80 << 20
+
+
 def test_ties_copies_and_unusable_vectors(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(n, [1.0, 0.0]) for n in [*range(100), 3]] + [(None, [1.0, 0.5]), (101, [1.0, 2.0]), (100, [1.0, 1.0])]

@@ -1,12 +1,15 @@
 """Where intermediate results go, and when inputs are spread."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tablewright import workspace
 from tablewright.plans.debt.agencies import top_agencies_paid
 from tablewright.session import sized_shuffles
 from tablewright.sources import filesystem
-from tablewright.workspace import settings
+from tablewright.workspace import rolling_stash, settings
 from tests.support import physical_plan
 
 
@@ -81,3 +84,14 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(top_agencies_paid(spark, data_dir))
     assert "struct<id:bigint,receptor:bigint>" in plan and "struct<proceso:bigint,estado:bigint>" in plan
+
+
+def test_a_rolling_stash_keeps_only_its_latest_result(spark):
+    with rolling_stash(spark) as store:
+        rows = store(spark.range(3))
+        parent = Path(urlparse(rows.inputFiles()[0]).path).parents[2]
+        for _ in range(2):
+            rows = store(rows.selectExpr("id + 1 AS id"))
+            assert len(list(parent.iterdir())) == 1
+        assert sorted(row.id for row in rows.collect()) == [2, 3, 4]
+    assert not parent.exists()
