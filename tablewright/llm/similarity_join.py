@@ -141,7 +141,9 @@ class ChosenPathJoin:
             final.append(in_company.where(~goes_on))
             if in_company.where(goes_on).isEmpty():
                 break
-            paths = in_company.where(goes_on).join(tokens, "set_id")
+            # Only the sets in crowded buckets go on, so the tokens of all others stay out of the shuffle.
+            onward = in_company.where(goes_on).groupBy("set_id").agg(F.collect_list("path").alias("paths"))
+            paths = lookup_bulky(tokens, stash(onward, "onward"), ["set_id"]).withColumn("path", F.explode("paths"))
         return stack(final).groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
 
     def _connect(

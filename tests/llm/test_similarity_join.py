@@ -10,7 +10,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.queries import near_duplicate_classes
 from tablewright.llm.similarity_join import ChosenPathJoin
 from tests.llm.corpus import CLASHING, documents, edited, odd_documents, prose, shingle_set
-from tests.support import values
+from tests.support import shuffle_traffic, values
 
 
 def smallest_reachable(nodes, edges):
@@ -79,6 +79,29 @@ def test_dropping_ships_each_text_of_a_family_a_fixed_number_of_times(spark, mon
     assert values(ChosenPathJoin(part_sets=25).drop_near_duplicates(family), "doc_id") == [0] and max(shipped) == 3
 
 
+def test_splitting_a_crowded_bucket_does_not_shuffle_the_tokens_of_other_sets(spark, frame, as_if_large):
+    generator, size = random.Random(6), 2 * similarity_join.TOKENS
+    crowd, others = [generator.randbytes(size)] * 20, [generator.randbytes(size) for _ in range(10_000)]
+    sets = frame("set_id long, tokens binary", *enumerate(crowd + others))
+
+    def shuffled(depths):
+        with shuffle_traffic(spark) as traffic:
+            seated = ChosenPathJoin(recall=0.5, bucket_size=8, depths=depths)._final_buckets(sets).collect()
+        assert sorted(seated) == [(n, [0]) for n in range(20)]
+        return traffic["written"]
+
+    assert shuffled((3, 4)) - shuffled((4,)) < size * len(others) / 10
+
+
+def test_odd_rows_beside_a_crowded_bucket(spark, frame, at_any_size):
+    generator = random.Random(7)
+    base = prose(generator, 200)
+    family = [(n, edited(generator, base, generator.randrange(5))) for n in range(40)]
+    docs = frame("doc_id long, text string", *family, *family[:3], (None, base), (None, None), (40, None), (41, ""))
+    found = ChosenPathJoin(recall=0.99999, bucket_size=4, depths=(2, 3), part_sets=16).classes(docs)
+    assert sorted(found.collect()) == brute_force(dict(family) | {40: None, 41: ""})
+
+
 def test_a_repeated_row_is_one_document_in_the_count_of_links(spark):
     text = [f"w{n}" for n in range(104)]
     docs = documents(spark, [" ".join(text), " ".join(text[:100])])
