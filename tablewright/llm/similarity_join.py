@@ -151,11 +151,12 @@ class ChosenPathJoin:
     ) -> tuple[DataFrame, DataFrame]:
         """The rows of ``_compare``, whose links are complete only with ``count_links``, and each set's final ``root``.
 
-        The runs find the same small groups over and over. Buckets with one leader are therefore compared as one.
+        The runs find the same groups over and over. Buckets with one leader are therefore compared as one, and so are
+        those that ``_merged`` finds to hold mostly the same sets.
         """
         load = F.least(F.greatest(F.col("size") / self.part_shingles, F.lit(1 / self.part_sets)), F.lit(1.0))
-        members = self._final_buckets(sets).join(sets.select("set_id", "text_tag", "size", "copies"), "set_id")
-        members = stash(members, "members")
+        members = _merged(stash(self._final_buckets(sets), "leaders"))
+        members = stash(members.join(sets.select("set_id", "text_tag", "size", "copies"), "set_id"), "members")
         seats = members.select("set_id", F.explode("leaders").alias("leader"), load.alias("load"))
         parts = stash(seats.groupBy("leader").agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1"), "parts")
 
@@ -200,6 +201,27 @@ def _one_per_id(signed: DataFrame) -> DataFrame:
     return stash(documents.select("doc_id", "it.*", "n_rows"), "documents")
 
 
+def _merged(members: DataFrame) -> DataFrame:
+    """Each set with the fewer ``leaders`` to compare it under, and with those that it came with as ``bucket_leaders``.
+
+    A family of near copies fills many buckets with different leaders, and its texts would be shipped and compared
+    under each. So if over half of a leader's sets have the same smallest leader, that one hosts them all.
+    """
+    seats = members.select("set_id", F.array_min("leaders").alias("smallest"), F.explode("leaders").alias("leader"))
+    votes = seats.groupBy("leader", "smallest").count()
+    agreed = (2 * F.max("count") > F.sum("count")).alias("agreed")
+    hosts = votes.groupBy("leader").agg(F.max_by("smallest", "count").alias("host"), agreed)
+    hosts = stash(hosts.where("agreed AND host != leader").drop("agreed"), "hosts")
+    return (
+        lookup(seats, hosts, "leader", "left")
+        .groupBy("set_id")
+        .agg(
+            F.collect_set(F.coalesce("host", "leader")).alias("leaders"),
+            F.collect_set("leader").alias("bucket_leaders"),
+        )
+    )
+
+
 def _tiles(rows: DataFrame, part: str, others: str) -> DataFrame:
     """The texts to compare, each once for every ``leader`` and pair of parts, ``low`` and ``high``, that it is in.
 
@@ -209,7 +231,8 @@ def _tiles(rows: DataFrame, part: str, others: str) -> DataFrame:
     tile = ["leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
     earlier = F.filter("leaders", lambda leader: leader < F.col("leader"))
     earlier = F.transform(earlier, lambda leader: F.xxhash64(leader)).alias("earlier")
-    return rows.select(*tile, "part", "set_id", "copies", earlier, whole_text().alias("text"))
+    buckets = F.transform("bucket_leaders", lambda leader: F.xxhash64(leader)).alias("buckets")
+    return rows.select(*tile, "part", "set_id", "copies", earlier, buckets, whole_text().alias("text"))
 
 
 def _signature(shingle_words: int, seed: int) -> Column:
@@ -241,6 +264,8 @@ def _compare(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFram
         sizes, shared = np.bincount(owners[first]), _overlaps(owners[first], hashes[first], len(tile))
         linked = shared >= threshold * (sizes[:, None] + sizes - shared) - 1e-9
 
+        # Sharing a host does not make two sets candidates; sharing the leader of a bucket does.
+        linked &= _overlaps(*from_lists(tile["buckets"]), len(tile)) > 0
         # A pair counts once: under the smallest leader that both have, in the tile of their two parts.
         linked &= _overlaps(*from_lists(tile["earlier"]), len(tile)) == 0
         sides = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else tile["part"].to_numpy()

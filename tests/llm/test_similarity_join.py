@@ -79,6 +79,28 @@ def test_dropping_ships_each_text_of_a_family_a_fixed_number_of_times(spark, mon
     assert values(ChosenPathJoin(part_sets=25).drop_near_duplicates(family), "doc_id") == [0] and max(shipped) == 3
 
 
+def test_a_family_in_many_buckets_is_shipped_about_once(spark, monkeypatch):
+    generator, shipped, compare = random.Random(8), [], similarity_join._compare
+    base = prose(generator, 300)
+    texts = [base, *[edited(generator, base, generator.randrange(1, 9)) for _ in range(400)]]
+
+    def counting(tiles, *settings):
+        shipped.append(tiles.count())
+        return compare(tiles, *settings)
+
+    monkeypatch.setattr(similarity_join, "_compare", counting)
+    found = ChosenPathJoin(recall=0.99999).classes(documents(spark, texts))
+    assert sorted(found.collect()) == brute_force(dict(enumerate(texts))) and sum(shipped) < 2 * len(texts)
+
+
+def test_sets_that_share_only_a_host_are_not_linked(spark, frame, monkeypatch):
+    base = prose(random.Random(9), 200)
+    leaders = frame("set_id long, leaders array<long>", (0, [0]), (1, [0, 1]), (2, [0, 1]), (3, [1]))
+    monkeypatch.setattr(ChosenPathJoin, "_final_buckets", lambda *_: leaders)
+    found = ChosenPathJoin().classes(documents(spark, [f"{base} end{n}" for n in range(4)]))
+    assert sorted(found.collect()) == [(0, 0, 2), (1, 0, 3), (2, 0, 3), (3, 0, 2)]
+
+
 def test_splitting_a_crowded_bucket_does_not_shuffle_the_tokens_of_other_sets(spark, frame, as_if_large):
     generator, size = random.Random(6), 2 * similarity_join.TOKENS
     crowd, others = [generator.randbytes(size)] * 20, [generator.randbytes(size) for _ in range(10_000)]
