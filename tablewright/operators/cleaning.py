survey_duplicate_conflicts: keep whole rows and missing cells out of shuffles

Symptom: Finding repeated respondents shuffled 176 MB, written and read, for a table of 0.02 GB.
Evidence: Grouping by all 73 answers to count versions wrote 127 MB, and the cells of disputed respondents, missing ones included, were shuffled twice for another 44 MB.
Fix: Versions are grouped by a SHA-256 digest. Only present cells are counted, and those that all of a respondent's rows share are dropped after one shuffle. Beyond the broadcast limit, a fixed-size bit filter keeps undisputed rows out of the join.
Effect: at 1 GB of input CPU 393 -> 359 s, shuffle 1.80 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 319 -> 176 MB; at 6 GB of input CPU 1726 -> 1232 s, shuffle 19.37 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.44 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 906 -> 782 MB; with hot keys, at 1 GB of input CPU 536 -> 441 s, shuffle 2.98 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -15,7 +15,7 @@ from tablewright.functions.text import clean_text
 from tablewright.operators.aggregates import concat_ordered
 from tablewright.operators.columns import text_columns
 from tablewright.operators.distribution import Distribution
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup_bulky
 from tablewright.operators.profiling import null_profile, top_values, value_counts
 from tablewright.operators.reshape import cell_array, map_columns, melt
 from tablewright.workspace import stash
@@ -103,23 +103,33 @@ def normalize_categories(
 def duplicate_conflicts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str) -> DataFrame:
     """For each repeated key: ``first_line``, ``n_rows``, ``n_versions`` and the text ``columns`` that disagree.
 
-    Missing markers equal each other and differ from any text. Only the keys with several versions are looked at cell
-    by cell, and only column names are gathered, so no task ever holds all rows of a key.
+    Missing markers equal each other and differ from any text. Versions are told apart by a SHA-256 digest, so whole
+    rows are not shuffled for that. Only the keys with several versions are looked at cell by cell, and only column
+    names are gathered, so no task ever holds all rows of a key.
     """
-    answers = F.transform(cell_array(columns), lambda cell: present(cell))
-    versions = rows.groupBy(*keys, answers).agg(F.min(order).alias("line"), F.count("*").alias("n"))
+    versions = rows.groupBy(*keys, _answers_digest(columns)).agg(F.min(order).alias("line"), F.count("*").alias("n"))
     sizes = versions.groupBy(*keys).agg(
         F.min("line").alias("first_line"), F.sum("n").alias("n_rows"), F.count("*").alias("n_versions")
     )
     repeated = stash(sizes.where("n_rows > 1"), "repeated")
 
-    disputed = lookup(rows, repeated.where("n_versions > 1").select(*keys, "first_line"), keys, nulls_match=True)
-    spellings = melt(disputed, columns, ["first_line"]).withColumn("value", present(F.col("value"))).distinct()
+    in_dispute = repeated.where("n_versions > 1").select(*keys, "first_line", F.col("n_rows").alias("_n_rows"))
+    cells = melt(lookup_bulky(rows, in_dispute, keys, nulls_match=True), columns, ["first_line", "_n_rows"])
+    # A column disagrees if some text is in fewer than all rows of the key, so missing cells need not be counted.
     conflicts = (
-        spellings.groupBy("first_line", "column_name")
+        cells.where(present(F.col("value")).isNotNull())
+        .groupBy("first_line", "_n_rows", "column_name", "value")
         .count()
-        .where("count > 1")
+        .where("count < _n_rows")
+        .select("first_line", "column_name")
+        .distinct()
         .groupBy("first_line")
         .agg(concat_ordered(F.col("column_name"), ["column_name"], ",").alias("conflicting_columns"))
     )
     return repeated.join(conflicts, "first_line", "left").fillna("", "conflicting_columns")
+
+
+def _answers_digest(columns: Sequence[str]) -> Column:
+    """A digest of a row's text ``columns``. Commas within cells are doubled, so a lone one always parts two cells."""
+    cells = F.transform(cell_array(columns), lambda cell: F.replace(present(cell), F.lit(","), F.lit(",,")))
+    return F.unhex(F.sha2(F.array_join(cells, " , ", null_replacement=""), 256))

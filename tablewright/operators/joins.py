@@ -77,16 +77,18 @@ def lookup_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return passing.join(table.hint("merge"), list(keys), "left").unionByName(others, allowMissingColumns=True)
 
 
-def lookup_bulky(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_bulky(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
     """``lookup`` of ``rows`` that are costly to shuffle, such as long texts, in a stored ``table``.
 
     Beyond the broadcast limit, only the rows that pass the bit filter of ``lookup_rare`` are shuffled. A table with
     more rows than the filter has bits would let most of them through, and is joined without it.
     """
     if fits_broadcast(table) or table.count() > 64 * FILTER_WORDS:
-        return lookup(rows, table, keys, how)
+        return lookup(rows, table, keys, how, nulls_match)
     passing, others = _sifted(rows, table, keys)
-    joined = lookup(passing, table, keys, how)
+    joined = lookup(passing, table, keys, how, nulls_match)
     return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 

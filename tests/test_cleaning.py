@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import cleaning, columns, inference
 from tablewright.operators.headers import name_headers
@@ -15,7 +16,8 @@ from tablewright.plans.complaints.analysis import (
     standardize_headers,
 )
 from tablewright.plans.complaints.source import complaint_columns
-from tests.support import assert_same_rows, file_traffic, raw_table, read_report, values
+from tablewright.workspace import stash
+from tests.support import assert_same_rows, file_traffic, raw_table, read_report, shuffle_traffic, values
 
 
 def test_headers_are_tidied_and_kept_distinct(frame):
@@ -202,3 +204,30 @@ def test_the_cleaner_can_guess_mixed_dates(frame):
     rows = frame("line_no bigint, seen string", (1, "2020-01-02"), (2, "3 May 2021"))
     table = clean_table(rows, rules=CleaningRules(mixed_dates=True))
     assert_same_rows(table.rows, [(1, date(2020, 1, 2)), (2, date(2021, 5, 3))])
+
+
+def test_conflicts_of_null_keys_repeated_rows_and_cells_that_could_run_together(frame, at_any_size):
+    rows = frame(
+        "line long, id long, a string, b string",
+        *[(1, None, "x", "NA"), (2, None, "x", "y"), (3, None, "x", None)],
+        *[(4, 1, "a , b", "c"), (5, 1, "a", "b , c")],
+        *[(6, 2, "x", None), (7, 2, None, "x")],
+        *[(8, 3, "", "null"), (9, 3, None, "N/A")],
+        *[(10, 4, "x", "y"), (10, 4, "x", "y"), (11, 4, "x ", "y")],
+        *[(12, 5, ",", "x"), (13, 5, ",,", "x")],
+        (14, 6, "x", "y"),
+    )
+    expected = [(1, None, 3, 2, "b"), (4, 1, 2, 2, "a,b"), (6, 2, 2, 2, "a,b"), (8, 3, 2, 1, "")]
+    expected += [(10, 4, 3, 2, "a"), (12, 5, 2, 2, "a")]
+    assert_same_rows(cleaning.duplicate_conflicts(rows, ["id"], ["a", "b"], "line"), expected)
+    assert_same_rows(cleaning.duplicate_conflicts(rows.limit(0), ["id"], ["a", "b"], "line"), [])
+
+
+def test_finding_conflicts_does_not_shuffle_whole_rows(spark, at_any_size):
+    names = [f"c{n}" for n in range(20)]
+    answers = [F.md5(F.concat("id", F.lit(name))).alias(name) for name in names]
+    rows = stash(spark.range(10_000).select(F.col("id").alias("line"), (F.col("id") % 9_990).alias("key"), *answers))
+    with shuffle_traffic(spark) as traffic:
+        found = cleaning.duplicate_conflicts(rows, ["key"], names, "line").collect()
+    assert_same_rows(found, [(n, n, 2, 2, ",".join(sorted(names))) for n in range(10)])
+    assert traffic["written"] < 10_000 * len(names) * 32 / 4
