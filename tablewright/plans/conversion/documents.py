@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.json_records import leaves_view, parse_json_files
 from tablewright.operators.reshape import stack
 from tablewright.operators.xml_records import xml_leaves
+from tablewright.session import MAX_SHUFFLE_PARTITIONS
 from tablewright.sources import filesystem
 from tablewright.sources.csv_files import csv_field, write_csv
 from tablewright.sources.file_ranges import COMPRESSED
@@ -70,12 +72,34 @@ def _name() -> Column:
     return F.substring_index("file_id", "/", -1)
 
 
+def _layouts(records: DataFrame) -> DataFrame:
+    """The ``columns``, in order of first appearance, and ``n_records`` of each document that has any column."""
+    shapes = records.groupBy("file_id", F.map_keys("leaves").alias("paths"))
+    shapes = shapes.agg(F.min("record_no").alias("first"), F.max("record_no").alias("last"))
+    paths = shapes.select("file_id", "first", "last", F.posexplode_outer("paths").alias("place", "path"))
+    paths = paths.groupBy("file_id", "path")
+    paths = paths.agg(F.min(F.struct("first", "place")).alias("seen"), F.max("last").alias("last"))
+    columns = collect_ordered(F.col("path"), ["seen"], where=F.col("path").isNotNull()).alias("columns")
+    return paths.groupBy("file_id").agg(columns, F.max("last").alias("n_records")).where("size(columns) > 0")
+
+
+def _task_of_record(tasks: int, records_per_file: int) -> Column:
+    """Deal a document's files, in their order, to a run of tasks that starts at a place drawn from its name."""
+    run = f"least(n_files, {tasks})"
+    start = F.pmod(F.xxhash64(_name()), F.expr(f"{tasks} - {run} + 1"))
+    return (start + F.expr(f"(record_no - 1) DIV {records_per_file} * {run} DIV n_files")).cast("int")
+
+
 def _write_records(records: DataFrame, path: str, records_per_file: int) -> None:
-    """All documents in one write. A task gets the records of whole files, and each first one brings the header."""
-    shapes = records.groupBy("file_id", F.map_keys("leaves").alias("paths")).agg(F.min("record_no").alias("first"))
-    paths = shapes.select("file_id", "first", F.posexplode("paths").alias("place", "path")).groupBy("file_id", "path")
-    paths = paths.agg(F.min(F.struct("first", "place")).alias("seen"))
-    columns = stash(paths.groupBy("file_id").agg(collect_ordered(F.col("path"), ["seen"]).alias("columns")), "columns")
+    """All documents in one write. A task gets the records of whole files, and each first one brings the header.
+
+    The documents' sizes tell which task writes which file, so the lines need not be stored and sampled for ranges.
+    """
+    layouts = _layouts(records).withColumn("n_files", F.ceil(F.col("n_records") / records_per_file))
+    layouts, total = observed(layouts, stash, records=F.sum("n_records"), files=F.sum("n_files"))
+    full_files = math.ceil((total["records"] or 0) / records_per_file)
+    wanted = max(full_files, records.sparkSession._jconf.numShufflePartitions())
+    tasks = min(wanted, total["files"] or 1, MAX_SHUFFLE_PARTITIONS)
 
     def line(cells: Column) -> Column:
         # Readers skip a blank line, so a lone empty field is written as a quoted one.
@@ -83,8 +107,8 @@ def _write_records(records: DataFrame, path: str, records_per_file: int) -> None
 
     header = F.when((F.col("record_no") - 1) % records_per_file == 0, line(F.col("columns")))
     own = line(F.transform("columns", lambda name: F.col("leaves")[name]))
-    rows = lookup(records, columns, "file_id").withColumn("document", _name())
-    rows = rows.select("document", "record_no", F.concat_ws("\n", header, own).alias("line"))
-    files = stash(rows, "lines").repartitionByRange("document", F.expr(f"(record_no - 1) DIV {records_per_file}"))
+    rows = lookup(records, layouts, "file_id").withColumn("task", _task_of_record(tasks, records_per_file))
+    rows = rows.select(_name().alias("document"), "record_no", "task", F.concat_ws("\n", header, own).alias("line"))
+    files = rows.repartitionById(tasks, "task").drop("task")
     writer = files.sortWithinPartitions("document", "record_no").drop("record_no").write.partitionBy("document")
     writer.options(maxRecordsPerFile=records_per_file, partitionOverwriteMode="static").mode("overwrite").text(path)

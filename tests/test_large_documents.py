@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import json
+import random
 import tracemalloc
 from collections import Counter
 from itertools import chain, repeat
@@ -21,7 +22,7 @@ from tablewright.operators.json_stream import JsonRecords
 from tablewright.operators.xml_stream import XmlRecords
 from tablewright.plans.conversion.documents import convert_documents
 from tablewright.sources.text_files import list_documents
-from tests.support import assert_same_rows, part_texts, read_report, values
+from tests.support import assert_same_rows, file_traffic, part_texts, read_report, values
 
 AS_WRITTEN = JsonRecords("rows", {"text": "string"}, lambda _, text: {"text": text})
 NUMBERED = XmlRecords("row", {"text": "string"}, lambda record: {"text": record.get("n")})
@@ -189,3 +190,32 @@ def test_each_document_becomes_headed_csv_with_its_own_columns(spark, tmp_path):
     assert sorted(read_report(output / "rejected.csv").file_id.str.split("/").str[-1]) == ["notes.txt", "stale.json"]
     with pytest.raises(FileNotFoundError, match="absent.xml"):
         convert_documents(spark, [str(source), str(source / "absent.xml")], str(output))
+
+
+def test_files_keep_their_order_and_their_lines_are_not_stored_on_the_way(spark, tmp_path):
+    source, generator = tmp_path / "in", random.Random(1)
+    source.mkdir()
+    sizes = {"long.json": 2_050, "exact.json": 300, "short.json": 1}
+    texts = {name: [generator.randbytes(500).hex() for _ in range(size)] for name, size in sizes.items()}
+    for name, own in texts.items():
+        (source / name).write_text(json.dumps([{"t": text} for text in own]))
+    with file_traffic(spark) as traffic:
+        convert_documents(spark, [str(source)], str(tmp_path / "out"), records_per_file=100)
+    for name, own in texts.items():
+        files = [text.split() for text in part_texts(tmp_path / "out" / "records.csv" / f"document={name}")]
+        assert files == [["t", *own[start : start + 100]] for start in range(0, len(own), 100)]
+    # Once as parsed records, and once as CSV.
+    assert traffic["written"] < 2.5 * 1_000 * sum(sizes.values())
+
+
+def test_records_without_values_and_documents_without_any(spark, tmp_path, at_any_size):
+    source, output = tmp_path / "in", tmp_path / "out" / "records.csv"
+    source.mkdir()
+    for name, text in {"blank.json": "[{}, {}]", "none.json": "[]", "cut.json": "[{}", "empty.xml": ""}.items():
+        (source / name).write_text(text)
+    convert_documents(spark, [str(source)], str(output.parent))
+    assert not list(output.glob("document=*"))
+    (source / "gaps.json").write_text('[{}, {"a": null}, {"a": 1}, {"a": 1}, {}, {}, {}]')
+    convert_documents(spark, [str(source)], str(output.parent), records_per_file=2)
+    assert [folder.name for folder in output.glob("document=*")] == ["document=gaps.json"]
+    assert part_texts(output / "document=gaps.json") == ['a\n""\n""\n', "a\n1\n1\n", 'a\n""\n""\n', 'a\n""\n']
